@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidsift.functions.labels import STATE_SPELLINGS
-from bidsift.functions.text import WHITE_SPACE, look_up, squeeze
+from bidsift.functions.text import WHITE_SPACE, look_up, trim_to_null
 
 # Honorifics, legal forms and generic words that do not tell two vendors apart.
 VENDOR_NOISE_WORDS = (
@@ -33,8 +33,9 @@ CHAIN_SEPARATOR = "||"
 
 
 def without_words(text: Column, words: Sequence[str]) -> Column:
-    """Lower-case ASCII text without the given whole words, or null if nothing is left."""
-    return squeeze(F.regexp_replace(text, rf"\b(?:{'|'.join(words)})\b", ""))
+    """Space-separated text without the given words and without surplus spaces, or null if nothing is left."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return trim_to_null(F.regexp_replace(padded, f" (?:{'|'.join(words)})?(?= )", ""))
 
 
 def digest(*columns: str) -> Column:

@@ -53,6 +53,13 @@ def load_register(spark: SparkSession, register_csv: str, table_dir: str) -> Dat
     return write_table(crosswalk.type_register(read_register_csv(spark, register_csv)), table_dir)
 
 
+def apply_delivery(spark: SparkSession, delivery_dir: str, table_dir: str, delivery: int) -> DataFrame:
+    """Merge the two raw award tables in a folder into the stored award table, and return that table."""
+    snapshot, table = Snapshot(spark, delivery_dir), award_table(spark, table_dir)
+    merge_delivery(table, *map(snapshot.read_for_parsing, AWARD_TABLES), delivery)
+    return table.read().drop("award_key")
+
+
 def award_table(spark: SparkSession, table_dir: str) -> UpsertTable:
     """The table that ``merge_delivery`` keeps: the award fact's columns, ``award_key`` and ``first_delivery``."""
     return UpsertTable(spark, table_dir, "award_key")

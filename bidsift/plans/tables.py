@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidsift.operators import crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, skew, staging
 from bidsift.sources.release import Release
@@ -245,11 +246,15 @@ class Tables:
             return vendors.join(self.vendor_company.drop("name_raw"), "vendor_id", "left")
         return crosswalk.look_up_companies(self.dim_vendor, self.company_match_keys)
 
-    def with_flags(self, awards: DataFrame) -> DataFrame:
-        """Add their flags and ``risk_score`` to any rows of ``fact_award``."""
-        if self.release.has("flag_award"):
-            return awards.join(self.flag_award.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
-        return self._work_out_flags(awards)
+    def with_flags(self, awards: DataFrame, org_id: str | None = None) -> DataFrame:
+        """Add their flags and ``risk_score`` to any rows of ``fact_award``.
+
+        If all the rows belong to one organisation, naming it saves reading the flags of the others.
+        """
+        if not self.release.has("flag_award"):
+            return self._work_out_flags(awards)
+        published = self.flag_award if org_id is None else self.flag_award.where(F.col("org_id") == org_id)
+        return awards.join(published.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
 
     def _work_out_flags(self, awards: DataFrame) -> DataFrame:
         return flags.with_flags(awards, self.notice_collapse, self.tender_counts)

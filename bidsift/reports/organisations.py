@@ -95,7 +95,8 @@ def org_flagged_awards(
 ) -> DataFrame:
     """An organisation's riskiest awards, marking values that are an exact number of lakh."""
     tables = Tables.open(spark, data_dir)
-    flagged = tables.with_flags(narrowed(tables.fact_award, "org_id", org_id)).where(F.col("risk_score") >= min_score)
+    awards = narrowed(tables.fact_award, "org_id", org_id)
+    flagged = tables.with_flags(awards, org_id).where(F.col("risk_score") >= min_score)
     return for_display(top_per_group(flagged, ["org_id"], riskiest_first(), limit)).select(
         "org_id", "rank_no", "internal_id", "title", "value_cr", "bids", "risk_score",
         is_whole_lakh(F.col("contract_value_inr")).alias("round_number"), F.col("contract_at").alias("award_date"),

@@ -51,7 +51,8 @@ def central_top_awards(spark: SparkSession, data_dir: str, *, org_id: str | None
     tables = Tables.open(spark, data_dir)
     awards = narrowed(tables.awards_with_sub_unit, "org_id", org_id)
     largest = _largest_at_both_levels(awards, "org_id", "sub_unit", limit)
-    return for_display(tables.with_flags(largest.join(tables.central_org_ids, "org_id", "left_semi"))).select(
+    of_central_bodies = largest.join(tables.central_org_ids, "org_id", "left_semi")
+    return for_display(tables.with_flags(of_central_bodies, org_id)).select(
         "internal_id", "org_id", "sub_unit", F.col("rank_in_parent").alias("rank_in_org"), "rank_in_unit",
         *LISTED_COLUMNS,
     )

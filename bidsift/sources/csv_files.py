@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,22 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-
-
-def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    if not Location(spark, path).exists():
-        raise SourceError(f"there are no CSV files at {path}")
-    # With enforceSchema off, Spark compares each file's header with the schema and fails if they differ.
-    return spark.read.options(**CSV_DIALECT, **options).csv(path, schema, multiLine=True, enforceSchema=False)
+HEADER_BYTES = 1024
 
 
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw company register from a CSV file or a folder of them, without the e-mail column.
 
     Reading fails on a file whose header is not the declared one. Cells may hold line breaks, so each
-    file is read by one task: deliver a very large register as several files.
+    file is read by one task: deliver a very large register as several files with the same line ends.
     """
     declared = RAW_SCHEMAS["company_register"]
     header = StructType([StructField(field.name.upper(), field.dataType) for field in declared])
-    return _read(spark, path, header, columnPruning="false").toDF(*declared.names).drop(*PERSONAL_COLUMNS)
+    # Left to detect Windows line ends itself, Spark would also rewrite those inside cells.
+    windows_header = re.search(rb'STATEMENT"?\r\n', _first_file(spark, path).head(HEADER_BYTES))
+    line_ends = {"lineSep": "\r\n"} if windows_header else {}
+    rows = _read(spark, path, header, columnPruning="false", **line_ends)
+    return rows.toDF(*declared.names).drop(*PERSONAL_COLUMNS)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -54,3 +53,16 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The rows that ``export_csv`` wrote, exactly. Reading fails on a row that does not fit the schema."""
     # Empty cells are null whatever the marker is; a marker that no text equals keeps "" from being null too.
     return _read(spark, path, schema, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    # With enforceSchema off, Spark compares each file's header with the schema and fails if they differ.
+    return spark.read.options(**CSV_DIALECT, **options).csv(path, schema, multiLine=True, enforceSchema=False)
+
+
+def _first_file(spark: SparkSession, path: str) -> Location:
+    place = Location(spark, path)
+    files = [place] if place.is_file() else [file for file in place.children() if not file.name.startswith(("_", "."))]
+    if not files:
+        raise SourceError(f"there are no CSV files at {path}")
+    return files[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -26,6 +27,16 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._resolve()
+        return files.isFile(path)
+
+    def head(self, n_bytes: int) -> bytes:
+        """The first bytes of this file."""
+        files, path = self._resolve()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()

@@ -55,9 +55,9 @@ class StreamJob:
             return self._upserts().read()
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self._table_dir)
 
-    def catch_up(self) -> DataFrame:
-        """Work through all that has arrived so far, and return the stored table."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """``start``, wait for the end, and return the stored table."""
+        self.start(every).awaitTermination()
         return self.read()
 
     @property
