@@ -29,7 +29,10 @@ def squeeze(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """The text without entity debris and stray white space, or null if nothing is left."""
-    return squeeze(F.regexp_replace(text, ENTITY_DEBRIS, " "))
+    # Most texts need no repair, and looking costs far less than rewriting.
+    needs_repair = F.contains(text, F.lit("  ")) | F.rlike(text, F.lit(r"[&\t\n\f\r]"))
+    repaired = F.regexp_replace(text, f"(?:{ENTITY_DEBRIS}|{WHITE_SPACE})++", " ")
+    return trim_to_null(F.coalesce(F.when(needs_repair, repaired), text))
 
 
 def repair_url(url: Column | str) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidsift.functions.evaluation import evaluated_once
 from bidsift.functions.keys import LEGAL_FORM_WORDS, without_words
 from bidsift.functions.parsing import AMOUNT_TYPE
 from bidsift.functions.text import ENTITY_DEBRIS, squeeze
@@ -28,7 +29,10 @@ from bidsift.session import materialize
 FIRM_NOISE_WORDS = ("m s", "messrs", "the", "and", *LEGAL_FORM_WORDS)
 NO_WINNER_KEYS = ("na", "nil", "none", "null", "notapplicable", "notavailable")
 ACCENTED_LETTERS, PLAIN_LETTERS = "àáâäãåçèéêëìíîïñòóôöõùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
-FIRM_SEPARATOR = r"(?i)[,;]| (?:in )?(?:jv|joint venture|consortium) with "
+FIRM_SEPARATOR = r"(?i) ?[,;] ?| (?:in )?(?:jv|joint venture|consortium) with "
+# What cleaning leaves in names: entity debris in capitals, and no-break spaces.
+LEFTOVER_DEBRIS = rf"(?i){ENTITY_DEBRIS}|\xA0"
+_NOISE_PATTERNS = tuple(phrase.replace(" ", " +") for phrase in FIRM_NOISE_WORDS)
 
 MAX_EDITS = 2
 CHARS_PER_EDIT = 6
@@ -62,11 +66,11 @@ def entity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def firm_key(name: Column | str) -> Column:
-    """A firm's name as letters and digits of any script, without noise words; null for a placeholder."""
-    plain = F.translate(F.lower(name), ACCENTED_LETTERS, PLAIN_LETTERS)
-    words = without_words(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "), FIRM_NOISE_WORDS)
-    joined = F.replace(words, F.lit(" "), F.lit(""))
-    return F.nullif(F.regexp_replace(joined, rf"\A(?:{'|'.join(NO_WINNER_KEYS)})\z", ""), F.lit(""))
+    """A firm's name as letters and digits of any script, without noise words; null if nothing is left."""
+    lower = F.lower(name)
+    unaccented = F.when(F.octet_length(name) > F.length(name), F.translate(lower, ACCENTED_LETTERS, PLAIN_LETTERS))
+    words = F.regexp_replace(unaccented.otherwise(lower), r"[^ \p{L}\p{M}\p{N}]+", " ")
+    return F.replace(without_words(words, _NOISE_PATTERNS), F.lit(" "), F.lit(""))
 
 
 def firm_mentions(awards: DataFrame) -> DataFrame:
@@ -74,29 +78,26 @@ def firm_mentions(awards: DataFrame) -> DataFrame:
 
     A text is a list only if each firm in it has several words, so that "Sharma, Gupta & Co" stays whole.
     """
-
-    def firm(name: Column) -> Column:
-        return F.struct(F.trim(name).alias("firm_name"), firm_key(name).alias("firm_key"))
-
     winner = F.col("winner")
-    pieces = F.filter(F.transform(F.split(winner, FIRM_SEPARATOR), firm), lambda one: one["firm_key"].isNotNull())
-    is_list = (F.array_size("pieces") > 1) & F.forall("pieces", lambda one: one["firm_name"].contains(" "))
+    pieces = F.filter(F.split(winner, FIRM_SEPARATOR), lambda piece: firm_key(piece).isNotNull())
+    is_list = (F.array_size("pieces") > 1) & F.forall("pieces", lambda piece: piece.contains(" "))
+    firms = F.when(is_list, F.col("pieces")).otherwise(F.array(winner))
     return (
-        awards.withColumn("winner", squeeze(F.regexp_replace("winner_name_raw", f"(?i){ENTITY_DEBRIS}| ", " ")))
-        .withColumn("pieces", F.when(winner.rlike(FIRM_SEPARATOR), pieces))
+        awards.withColumn("winner", evaluated_once(squeeze(F.regexp_replace("winner_name_raw", LEFTOVER_DEBRIS, " "))))
+        .withColumn("pieces", evaluated_once(F.when(winner.rlike(FIRM_SEPARATOR), pieces)))
+        .select("*", F.posexplode(firms).alias("position", "firm_name"))
         .select(
             "internal_id",
             "vendor_id",
             "org_id",
-            usable_address("winner_addr_raw").alias("address"),
+            "position",
+            "firm_name",
+            evaluated_once(firm_key("firm_name")).alias("firm_key"),
+            # The address on a joint award is taken to be that of the firm named first.
+            F.when(F.col("position") == 0, usable_address("winner_addr_raw")).alias("address"),
             F.when(~F.col("value_is_suspect"), F.col("contract_value_inr")).alias("disclosed_value"),
-            F.posexplode(F.when(is_list, F.col("pieces")).otherwise(F.array(firm(winner)))).alias("position", "firm"),
         )
-        # The address on a joint award is that of the firm named first.
-        .withColumn("address", F.when(F.col("position") == 0, F.col("address")))
-        .select("*", "firm.*")
-        .where(F.isnotnull("firm_key"))
-        .drop("firm")
+        .where(~F.col("firm_key").isin(*NO_WINNER_KEYS))
     )
 
 
@@ -159,10 +160,11 @@ def _merges(firms: DataFrame, mentions: DataFrame) -> DataFrame:
         .join(standings.toDF("partner_key", "partner"), "partner_key")
         .where(F.col("own") < F.col("partner"))
     )
-    traits = mentions.unpivot("firm_key", ["address", "org_id"], "kind", "trait").dropna().distinct()
+    traits = mentions.unpivot("firm_key", ["address", "org_id"], "kind", "trait").distinct()
     partner_traits = traits.toDF("partner_key", "kind", "trait").withColumn("shared", F.col("kind"))
+    trait_counts = firms.select("firm_key", F.col("mentions").alias("n_rows"))
     compared = (
-        candidates.join(traits, "firm_key", "left")
+        salted_join(traits, candidates, "firm_key", row_id="trait", counts=trait_counts)
         .join(partner_traits, ["partner_key", "kind", "trait"], "left")
         .groupBy("firm_key", "partner_key", "distance", "partner")
         .agg(F.collect_set("shared").alias("shared"))

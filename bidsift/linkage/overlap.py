@@ -15,49 +15,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsift.functions.evaluation import evaluated_once
 from bidsift.operators.skew import salted_join
 from bidsift.operators.tallies import stack
 from bidsift.session import materialize
 
 # Trigrams are hashed to this many codes, which bounds their broadcast counts. A collision only adds candidates.
 TRIGRAM_CODES = 2**18
-MASK_WORDS = 2
+MASKS = ("mask0", "mask1", "mask2", "mask3")
 MAX_SPLITS = 4
 # Shuffling one more bucket entry costs about as much as comparing this many masks.
 COMPARISONS_PER_ENTRY = 60
 
 
-def trigrams(text: str) -> Column:
-    """The distinct three-character substrings of the named column. Shorter texts have none."""
+def trigrams(text: Column | str) -> Column:
+    """The distinct three-character substrings of a text. Shorter texts have none."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
 
 
 def overlapping_pairs(
-    texts: DataFrame, left_slack: Column, right_slack: Column, comparisons_per_entry: float = COMPARISONS_PER_ENTRY
+    texts: DataFrame,
+    own_trigrams: Column,
+    left_slack: Column,
+    right_slack: Column,
+    comparisons_per_entry: float = COMPARISONS_PER_ENTRY,
 ) -> DataFrame:
     """Pairs of different texts, ``left`` and ``right``, that include every pair within both slacks.
 
-    ``texts`` has a unique column ``text`` and is read several times, so it should be stored. The slacks are
-    expressions over it and over ``size``, a text's number of trigrams. A null slack keeps a text off that side.
+    ``texts`` has a unique column ``text`` and is read several times, so it should be stored. The three
+    expressions are over its columns, and the slacks may also use ``size``, the number of a text's trigrams.
+    A null slack keeps a text off that side.
     """
     texts = texts.withColumn("id", F.xxhash64("text"))
-    sized = texts.withColumn("trigrams", trigrams("text")).withColumn("size", F.array_size("trigrams"))
-    sides = F.array(*(_side(is_left, slack) for is_left, slack in ((True, left_slack), (False, right_slack))))
-    profiles = materialize(_profiles(sized.select("id", "text", "size", "trigrams", sides.alias("sides"))), "trigrams")
+    sides = F.array(_side(True, left_slack), _side(False, right_slack))
+    described = texts.withColumn("trigrams", evaluated_once(own_trigrams)).withColumn("size", F.array_size("trigrams"))
+    profiles = materialize(_profiles(described.withColumn("sides", sides)), "trigram-profiles")
 
     entries, crowded = _bucket_entries(profiles, comparisons_per_entry)
-    member = F.struct("id", "size", "slack", *(f"mask{word}" for word in range(MASK_WORDS)))
-    left = entries.where("is_left").select("bucket", "id", member.alias("l"))
-    right = entries.where(~F.col("is_left")).select("bucket", member.alias("r"))
-    ids = (
-        salted_join(left, right, "bucket", row_id="id", counts=crowded)
-        .where(_may_be_within_slack("l", "r") & _may_be_within_slack("r", "l"))
-        .select(F.col("l.id").alias("left_id"), F.col("r.id").alias("right_id"))
+    left = entries.where("is_left").select("bucket", *_member("left"))
+    right = entries.where(~F.col("is_left")).select("bucket", *_member("right"))
+    pairs = (
+        salted_join(left, right, "bucket", row_id="left_id", counts=crowded)
+        .where(_may_be_within_slack("left", "right") & _may_be_within_slack("right", "left"))
+        .where(F.col("left_id") != F.col("right_id"))
+        .select("left_id", "right_id")
         .distinct()
     )
     for side in ("left", "right"):
-        ids = ids.join(texts.select("id", "text").toDF(f"{side}_id", side), f"{side}_id")
-    return ids.select("left", "right").where(F.col("left") != F.col("right"))
+        pairs = pairs.join(texts.select("id", "text").toDF(f"{side}_id", side), f"{side}_id")
+    return pairs.select("left", "right")
 
 
 def _side(is_left: bool, slack: Column) -> Column:
@@ -66,28 +72,27 @@ def _side(is_left: bool, slack: Column) -> Column:
 
 def _profiles(texts: DataFrame) -> DataFrame:
     """One row per text and side, with its masks and, as ``rest``, the rarest trigrams that buckets can need."""
-    occurrences = texts.withColumn("trigram", F.explode_outer("trigrams")).select(
-        "id", "text", "size", "sides",
-        F.when(F.isnotnull("trigram"), F.pmod(F.hash("trigram"), F.lit(TRIGRAM_CODES))).alias("code"),
-    )
+    codes = F.transform("trigrams", lambda trigram: F.pmod(F.hash(trigram), F.lit(TRIGRAM_CODES)))
+    occurrences = texts.select("id", "text", "size", "sides", F.explode_outer(codes).alias("code"))
     code = F.col("code")
     rarity = occurrences.groupBy(code).agg((F.count("*") * TRIGRAM_CODES + code).alias("token"))
-    bit = F.expr(f"shiftleft(1L, code div {MASK_WORDS} % 64)")
-    masks = [F.bit_or(F.when(code % MASK_WORDS == word, bit).otherwise(0)).alias(f"mask{word}") for word in range(MASK_WORDS)]
+
+    bit, word = F.expr("shiftleft(1L, code % 64)"), F.shiftright(code, 6) % len(MASKS)
+    masks = (F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(MASKS))
     # All texts end in the same filler tokens, so that partners with very few shared trigrams survive splits.
     filler = F.sequence(F.lit(-1).cast("bigint"), F.lit(-1 - MAX_SPLITS))
     return (
         occurrences.join(F.broadcast(rarity), "code", "left")
         .groupBy("id", "text", "size", "sides")
         .agg(F.concat(F.sort_array(F.collect_set("token")), filler).alias("tokens"), *masks)
-        .select("*", F.inline("sides"))
+        .select("id", "size", "tokens", *MASKS, F.inline("sides"))
         .where(F.isnotnull("slack"))
         .withColumns({
             "bucket": F.lit(0).cast("bigint"),
             "spare": F.col("slack"),
             "rest": F.slice("tokens", 1, F.col("slack") + 1 + MAX_SPLITS),
         })
-        .drop("text", "sides", "tokens")
+        .drop("tokens")
     )
 
 
@@ -104,15 +109,18 @@ def _bucket_entries(profiles: DataFrame, comparisons_per_entry: float) -> tuple[
 
 
 def _next_buckets(entries: DataFrame) -> DataFrame:
+    """One entry for each trigram that could be the next shared one. Skipping a trigram uses up ``spare`` slack."""
     choices = F.posexplode(F.slice("rest", 1, F.col("spare") + 1)).alias("skipped", "token")
-    return entries.select("*", choices).withColumns({
+    moved_on = {
         "bucket": F.xxhash64("bucket", "token"),
         "spare": F.col("spare") - F.col("skipped"),
         "rest": F.slice("rest", F.col("skipped") + 2, F.array_size("rest")),
-    }).drop("skipped", "token")
+    }
+    return entries.select("*", choices).withColumns(moved_on).drop("skipped", "token")
 
 
 def _crowded_buckets(entries: DataFrame, comparisons_per_entry: float) -> DataFrame:
+    """The buckets that are cheaper to split than to compare, with their left members as ``n_rows``."""
     buckets = entries.groupBy("bucket").agg(
         F.count_if("is_left").alias("n_rows"),
         F.count_if(~F.col("is_left")).alias("n_right"),
@@ -123,11 +131,12 @@ def _crowded_buckets(entries: DataFrame, comparisons_per_entry: float) -> DataFr
     return materialize(crowded.select("bucket", "n_rows"), "crowded-buckets")
 
 
+def _member(side: str) -> list[Column]:
+    return [F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "slack", *MASKS)]
+
+
 def _may_be_within_slack(own: str, other: str) -> Column:
     """Each bit that only one's own mask has stands for at least one trigram that the other text lacks."""
-    slack = F.col(f"{own}.slack")
-    lacking = sum(
-        F.bit_count(F.col(f"{own}.mask{word}").bitwiseAND(F.bitwise_not(f"{other}.mask{word}")))
-        for word in range(MASK_WORDS)
-    )
-    return (F.col(f"{own}.size") - F.col(f"{other}.size") <= slack) & (lacking <= slack)
+    own_bits = (F.col(f"{own}_{mask}").bitwiseAND(F.bitwise_not(f"{other}_{mask}")) for mask in MASKS)
+    lacking = F.greatest(sum(map(F.bit_count, own_bits)), F.col(f"{own}_size") - F.col(f"{other}_size"))
+    return lacking <= F.col(f"{own}_slack")

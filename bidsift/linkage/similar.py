@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.functions.evaluation import evaluated_once
 from bidsift.linkage.overlap import overlapping_pairs, trigrams
 from bidsift.operators import crosswalk
 from bidsift.operators.tallies import stack
@@ -24,13 +25,14 @@ def jaccard_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     # The left text is the one with fewer trigrams, and can therefore afford to have fewer unshared.
     smaller_slack = F.floor(size * (1 - threshold) / (1 + threshold) + _EPSILON)
     larger_slack = F.floor(size * (1 - threshold) + _EPSILON)
-    sets = F.struct(trigrams("left").alias("own"), trigrams("right").alias("other"))
-    candidates = overlapping_pairs(texts, smaller_slack, larger_slack).select("*", F.inline(F.array(sets)))
+    candidates = overlapping_pairs(texts, trigrams("text"), smaller_slack, larger_slack)
 
     n_own, n_other = F.array_size("own"), F.array_size("other")
     shared = F.array_size(F.array_intersect("own", "other"))
     return (
-        candidates.where((n_own < n_other) | ((n_own == n_other) & (F.col("left") < F.col("right"))))
+        candidates.withColumn("own", evaluated_once(trigrams("left")))
+        .withColumn("other", evaluated_once(trigrams("right")))
+        .where((n_own < n_other) | ((n_own == n_other) & (F.col("left") < F.col("right"))))
         .select("left", "right", (shared / (n_own + n_other - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -48,7 +50,9 @@ def edit_pairs(texts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFra
 
     edits = allowed(F.length("text") + max_edits)
     slack = F.when(edits > 0, edits * TRIGRAMS_PER_EDIT)
-    candidates = overlapping_pairs(texts, F.when(F.col("is_left"), slack), F.when(F.col("is_right"), slack))
+    # Marking both ends gives short texts more trigrams to be told apart by, at the same slack.
+    marked = trigrams(F.concat(F.lit("^^"), "text", F.lit("$$")))
+    candidates = overlapping_pairs(texts, marked, F.when(F.col("is_left"), slack), F.when(F.col("is_right"), slack))
     measured = candidates.withColumn("distance", F.levenshtein("left", "right", max_edits))
     return measured.where(F.col("distance").between(1, allowed(F.greatest(F.length("left"), F.length("right")))))
 

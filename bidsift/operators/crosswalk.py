@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions import keys, labels, parsing
+from bidsift.functions.evaluation import evaluated_once
 from bidsift.operators.tallies import every_row, stack, tally
 
 COMPANY_COLUMNS = ("cin", "company_name", "status", "reg_date", "reg_state", "paidup_capital")
@@ -40,17 +41,17 @@ def company_match_keys(companies: DataFrame) -> DataFrame:
     ]
     preference = F.struct(*(part for criterion in criteria for part in (criterion.isNull(), criterion)))
     return (
-        companies.withColumn("match_key", keys.company_key("company_name"))
+        companies.withColumn("match_key", evaluated_once(keys.company_key("company_name")))
+        .where(F.isnotnull("match_key"))
         .groupBy("match_key")
-        .agg(F.min_by(F.struct(*COMPANY_COLUMNS), preference).alias("chosen"), F.count("match_key").alias("namesakes"))
-        .where(F.col("namesakes") > 0)
+        .agg(F.min_by(F.struct(*COMPANY_COLUMNS), preference).alias("chosen"), F.count("*").alias("namesakes"))
         .select("match_key", "chosen.*", "namesakes")
     )
 
 
 def vendor_match_keys(vendors: DataFrame) -> DataFrame:
     """Each vendor's id and name, with the ``match_key`` of that name, which may be null."""
-    return vendors.select("vendor_id", "name_raw", keys.company_key("name_raw").alias("match_key"))
+    return vendors.select("vendor_id", "name_raw", evaluated_once(keys.company_key("name_raw")).alias("match_key"))
 
 
 def look_up_companies(vendors: DataFrame, match_keys: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions import keys, labels
+from bidsift.functions.evaluation import evaluated_once
 
 TYPES_THAT_NAME_A_LEVEL = ("Central", "State", "PSU", "Bank")
 PORTALS_THAT_NAME_A_LEVEL = ("central", "state")
@@ -19,13 +20,12 @@ GOVT_LEVELS = ("central", "state", "psu", "bank", "other")
 def org_name_keys(award_listings: DataFrame, notice_listings: DataFrame) -> DataFrame:
     """Each distinct cleaned buyer name of both feeds with its top body, key, id and number of listings."""
     names = award_listings.select("org_name_raw").union(notice_listings.select("org_name_raw"))
-    counted = names.groupBy("org_name_raw").agg(F.count("org_name_raw").alias("n_listings"))
-    return counted.where(F.col("n_listings") > 0).select(
+    return _with_key(names.groupBy("org_name_raw").count(), keys.org_key("org_name_raw")).select(
         "org_name_raw",
         keys.top_org_name("org_name_raw").alias("top_name"),
-        keys.org_key("org_name_raw").alias("name_norm"),
-        keys.org_id("org_name_raw").alias("org_id"),
-        "n_listings",
+        "name_norm",
+        F.md5("name_norm").alias("org_id"),
+        F.col("count").alias("n_listings"),
     )
 
 
@@ -48,12 +48,9 @@ def describe_orgs(award_listings: DataFrame, notices: DataFrame, key: Column, di
     mentions = notices.select("org_name_raw", "portal_type", "org_type_raw").unionByName(
         award_listings.select("org_name_raw", "portal_type"), allowMissingColumns=True
     )
-    ballots = (
-        mentions.groupBy("org_name_raw", "portal_type", "org_type_raw")
-        .agg(F.count("org_name_raw").alias("votes"))
-        .where(F.col("votes") > 0)
-        .groupBy(key.alias("name_norm"), labels.org_type("org_type_raw").alias("org_type"))
-        .agg(F.sum("votes").alias("votes"), F.min(display_name).alias("name"), F.max("portal_type").alias("portal"))
+    spellings = _with_key(mentions.groupBy("org_name_raw", "portal_type", "org_type_raw").count(), key)
+    ballots = spellings.groupBy("name_norm", labels.org_type("org_type_raw").alias("org_type")).agg(
+        F.sum("count").alias("votes"), F.min(display_name).alias("name"), F.max("portal_type").alias("portal")
     )
     standing = F.when(F.isnotnull("org_type"), F.struct(F.negative("votes"), "org_type"))
     orgs = ballots.groupBy("name_norm").agg(
@@ -73,9 +70,7 @@ def describe_orgs(award_listings: DataFrame, notices: DataFrame, key: Column, di
 
 def with_vendor_key(spellings: DataFrame) -> DataFrame:
     """The rows whose ``winner_name_raw`` has a vendor key, with that key as ``name_norm``."""
-    # A filter on a plain column would be pushed below the caller's aggregation and run once per capture.
-    keyed = spellings.withColumn("name_norm", F.explode(F.array(keys.vendor_key("winner_name_raw"))))
-    return keyed.where(F.isnotnull("name_norm"))
+    return _with_key(spellings, keys.vendor_key("winner_name_raw"))
 
 
 def winner_spellings(captures: DataFrame) -> DataFrame:
@@ -101,3 +96,7 @@ def with_org_name(rows: DataFrame, orgs: DataFrame, alias: str) -> DataFrame:
     partitions of large buyers.
     """
     return rows.join(orgs.select("org_id", F.col("org_name_raw").alias(alias)), "org_id", "left")
+
+
+def _with_key(spellings: DataFrame, key: Column) -> DataFrame:
+    return spellings.withColumn("name_norm", evaluated_once(key)).where(F.isnotnull("name_norm"))

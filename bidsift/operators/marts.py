@@ -36,8 +36,8 @@ def by_month(awards: DataFrame) -> DataFrame:
 def by_org_and_vendor(awards: DataFrame) -> DataFrame:
     """Additive totals per buyer and vendor, null ids included.
 
-    Summaries per buyer and per vendor both start here: distinct counts become plain counts, and a large
-    buyer or vendor is spread over as many groups as it has partners.
+    From here distinct counts are plain counts, and a large buyer or vendor is spread over as many groups
+    as it has partners.
     """
     return awards.groupBy("org_id", "vendor_id").agg(
         F.count("*").alias("awards"),
@@ -48,21 +48,20 @@ def by_org_and_vendor(awards: DataFrame) -> DataFrame:
     )
 
 
-def vendor_totals(awards: DataFrame) -> DataFrame:
-    """Awards, disclosed value, single-bid share and number of buyers per ``vendor_id``, null included."""
-    return by_org_and_vendor(awards).groupBy("vendor_id").agg(
-        F.sum("awards").alias("n_awards"),
-        F.sum("disclosed_value").alias("total_value"),
-        F.sum("single_bids").alias("n_single_bid"),
-        percentage(F.sum("single_bids"), F.sum("awards")).alias("single_bid_pct"),
-        F.count("org_id").alias("n_orgs"),
-    )
-
+def by_vendor(awards: DataFrame) -> DataFrame:
+    """Awards, disclosed value, single-bid share and number of buyers per vendor.
 
-def by_vendor(awards: DataFrame, vendors: DataFrame) -> DataFrame:
-    """``vendor_totals`` with each vendor's name."""
-    names = vendors.select("vendor_id", F.col("name_raw").alias("vendor_name"))
-    return names.join(vendor_totals(awards), "vendor_id")
+    De-duplication keeps every spelling of a winner, so the smallest one here is the dimension's name.
+    """
+    totals = awards.groupBy("vendor_id").agg(
+        F.min("winner_name_raw").alias("vendor_name"),
+        F.count("vendor_id").alias("n_awards"),
+        measures.disclosed_value().alias("total_value"),
+        measures.single_bid_count().alias("n_single_bid"),
+        measures.single_bid_pct().alias("single_bid_pct"),
+        F.count_distinct("org_id").alias("n_orgs"),
+    )
+    return totals.where(F.col("n_awards") > 0)
 
 
 def org_totals(awards: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+from bidsift.functions.evaluation import evaluated_once
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def read_fields(details: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -17,8 +19,9 @@ def read_fields(details: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
     A blob is valid if it is exactly one complete JSON object. All fields of any other blob are null.
     """
-    parse, columns = _page_reader(tuple(fields.items()))
-    return details.select("*", parse).withColumns(columns).drop("_page", "_broken")
+    envelope, page, columns = _page_reader(tuple(fields.items()))
+    parsed = details.withColumn("_envelope", envelope).withColumn("_page", page)
+    return parsed.select(*details.columns, *columns)
 
 
 def as_written(field: str, key: str) -> Column:
@@ -28,14 +31,14 @@ def as_written(field: str, key: str) -> Column:
 
 
 @cache
-def _page_reader(fields: tuple[tuple[str, str], ...]) -> tuple[Column, dict[str, Column]]:
-    page = StructType([StructField(key, StringType()) for _, key in fields])
-    envelope = StructType([StructField("_page", ArrayType(page)), StructField("_broken", StringType())])
+def _page_reader(fields: tuple[tuple[str, str], ...]) -> tuple[Column, Column, list[Column]]:
+    page_type = StructType([StructField(key, StringType()) for _, key in fields])
+    envelope_type = StructType([StructField("items", ArrayType(page_type)), StructField("broken", StringType())])
     # Spark stops reading at the end of the first object. Inside a list, whatever follows it is an error.
-    wrapped = F.concat(F.lit('{"_page":['), "details_json", F.lit(",null]}"))
-    # Filters cannot be pushed through a generator, so they cannot cause a blob to be parsed twice.
-    parse = F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
+    wrapped = F.concat(F.lit('{"items":['), "details_json", F.lit(",null]}"))
+    envelope = evaluated_once(F.from_json(wrapped, envelope_type, _STRICT_JSON))
 
-    content, end = F.get("_page", 0), F.get("_page", 1)
-    is_valid = F.isnull("_broken") & content.isNotNull() & end.isNull() & (F.array_size("_page") == 2)
-    return parse, {"is_valid": is_valid, **{name: F.when(is_valid, content[key]) for name, key in fields}}
+    items = F.col("_envelope.items")
+    page = F.when(F.isnull("_envelope.broken") & (F.array_size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    texts = [F.col("_page")[key].alias(name) for name, key in fields]
+    return envelope, page, [F.isnotnull("_page").alias("is_valid"), *texts]

@@ -23,9 +23,9 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join many rows to a lookup with one row per key, when either side may be too large to broadcast.
+    """Join many rows to a lookup with few rows per key, when either side may be too large to broadcast.
 
-    The rows of a frequent key are dealt into lanes by a hash of ``row_id``, and its lookup row is repeated
+    The rows of a frequent key are dealt into lanes by a hash of ``row_id``, and its lookup rows are repeated
     once per lane. Other keys are not repeated, and rows with a null key are scattered. The result equals
     a plain inner or left join. ``counts`` (see ``key_counts``) only sizes the lanes, so an estimate
     from a cheaper source will do.

@@ -17,7 +17,7 @@ from bidsift.operators.tallies import labelled
 from bidsift.plans.build import Build, Stage
 from bidsift.session import scratch_dir, side_by_side
 from bidsift.sources.release import Release, write_table
-from bidsift.sources.schemas import SourceError
+from bidsift.sources.schemas import SCRAPED_TABLES, SourceError
 from bidsift.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -36,16 +36,13 @@ def validate_sources(spark: SparkSession, source_dir: str, quarantine_dir: str |
     ``quarantine_dir`` receives a copy of those rows for each table, with their problems, and the table
     ``problem_counts``. The sources stay as they are, and builds still use every row.
     """
-    snapshot = Snapshot(spark, source_dir)
+    awards, award_pages, notices, notice_pages = Snapshot(spark, source_dir).read_feed(SCRAPED_TABLES)
     quarantine_dir = quarantine_dir or scratch_dir(spark, "quarantine")
-    read = snapshot.read_for_parsing
     faulty = {
-        "award_listings": quality.faulty_listings(read("award_listings"), read("award_details"), "org_name"),
-        "award_details": quality.faulty_award_pages(read("award_details"), read("award_listings")),
-        "notice_listings": quality.faulty_listings(
-            read("notice_listings"), read("notice_details"), "organisation_name"
-        ),
-        "notice_details": quality.faulty_notice_pages(read("notice_details"), read("notice_listings")),
+        "award_listings": quality.faulty_listings(awards, award_pages, "org_name"),
+        "award_details": quality.faulty_award_pages(award_pages, awards),
+        "notice_listings": quality.faulty_listings(notices, notice_pages, "organisation_name"),
+        "notice_details": quality.faulty_notice_pages(notice_pages, notices),
     }
 
     def quarantine(table: str) -> DataFrame:

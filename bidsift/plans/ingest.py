@@ -56,7 +56,7 @@ def load_register(spark: SparkSession, register_csv: str, table_dir: str) -> Dat
 def apply_delivery(spark: SparkSession, delivery_dir: str, table_dir: str, delivery: int) -> DataFrame:
     """Merge the two raw award tables in a folder into the stored award table, and return that table."""
     snapshot, table = Snapshot(spark, delivery_dir), award_table(spark, table_dir)
-    merge_delivery(table, *map(snapshot.read_for_parsing, AWARD_TABLES), delivery)
+    merge_delivery(table, *snapshot.read_feed(AWARD_TABLES), delivery)
     return table.read().drop("award_key")
 
 

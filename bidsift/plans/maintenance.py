@@ -16,6 +16,7 @@ from bidsift.operators.tallies import labelled, stack
 from bidsift.plans.build import Build
 from bidsift.session import materialize
 from bidsift.sources.release import Release
+from bidsift.sources.schemas import AWARD_TABLES
 from bidsift.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -122,7 +123,7 @@ def backfill_portal_ids(spark: SparkSession, source_dir: str, release_dir: str)
     snapshot, release = Snapshot(spark, source_dir), Release(spark, release_dir)
     release.finish_swaps()
     awards = release.read("fact_award").drop(*PORTAL_ID_COLUMNS)
-    captures = staging.stage_awards(*map(snapshot.read_for_parsing, ("award_listings", "award_details")))
+    captures = staging.stage_awards(*snapshot.read_feed(AWARD_TABLES))
     widened = facts.with_portal_ids(awards.join(captures.select("internal_id", "ref_no"), "internal_id", "left"))
     release.swap_in(
         {"fact_award": widened.select(*facts.AWARD_FACT_COLUMNS)},

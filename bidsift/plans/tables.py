@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bidsift.operators import crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, skew, staging
 from bidsift.sources.release import Release
+from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES
 from bidsift.sources.snapshot import Snapshot
 
 MODEL_TABLES = ("dim_org", "dim_vendor", "fact_award", "fact_tender", "flag_award")
@@ -51,11 +52,11 @@ class Tables:
 
     @publishable
     def stg_award(self) -> DataFrame:
-        return staging.stage_awards(self._raw("award_listings"), self._raw("award_details"))
+        return staging.stage_awards(*self.snapshot.read_feed(AWARD_TABLES))
 
     @publishable
     def stg_tender(self) -> DataFrame:
-        return staging.stage_notices(self._raw("notice_listings"), self._raw("notice_details"))
+        return staging.stage_notices(*self.snapshot.read_feed(NOTICE_TABLES))
 
     @publishable
     def dim_org(self) -> DataFrame:
@@ -89,7 +90,7 @@ class Tables:
 
     @publishable
     def sum_vendor(self) -> DataFrame:
-        return marts.by_vendor(self.fact_award, self.dim_vendor)
+        return marts.by_vendor(self.fact_award)
 
     @publishable
     def sum_org(self) -> DataFrame:
@@ -162,14 +163,14 @@ class Tables:
         """The listing columns of ``stg_award``, for which no page has to be parsed."""
         if self.release.has("stg_award"):
             return self.stg_award
-        return staging.type_award_listings(self._raw("award_listings"))
+        return staging.type_award_listings(self.snapshot.read_for_parsing("award_listings"))
 
     @cached_property
     def notice_listings(self) -> DataFrame:
         """The listing columns of ``stg_tender``, for which no page has to be parsed."""
         if self.release.has("stg_tender"):
             return self.stg_tender
-        return staging.type_notice_listings(self._raw("notice_listings"))
+        return staging.type_notice_listings(self.snapshot.read_for_parsing("notice_listings"))
 
     @cached_property
     def notice_ids(self) -> DataFrame:
@@ -201,11 +202,6 @@ class Tables:
         """At least the id and the figures of ``sum_org``."""
         return self.sum_org if self.release.has("sum_org") else marts.org_totals(self.fact_award)
 
-    @cached_property
-    def vendor_totals(self) -> DataFrame:
-        """At least the id and the figures of ``sum_vendor``."""
-        return self.sum_vendor if self.release.has("sum_vendor") else marts.vendor_totals(self.fact_award)
-
     @cached_property
     def central_org_ids(self) -> DataFrame:
         """The ``org_id`` of every body in ``sum_central``."""
@@ -262,6 +258,3 @@ class Tables:
     @cached_property
     def _kept_captures(self) -> DataFrame:
         return facts.with_award_facts(dedup.keep_best_captures(self.stg_award))
-
-    def _raw(self, table: str) -> DataFrame:
-        return self.snapshot.read_for_parsing(table)

@@ -100,11 +100,11 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, *, org_id: str |
 
     Quantile sketches are merged across tasks, so a large buyer's values are never sorted in one place.
     """
-    disclosed = narrowed(Tables.open(spark, data_dir).fact_award, "org_id", org_id).where(~F.col("value_is_suspect"))
-    quantiles = F.percentile_approx("contract_value_inr", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return disclosed.groupBy("org_id").agg(
-        F.count("*").alias("n_values"), *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES))
-    )
+    awards = narrowed(Tables.open(spark, data_dir).fact_award, "org_id", org_id)
+    disclosed = F.when(~F.col("value_is_suspect"), F.col("contract_value_inr"))
+    sketch = F.percentile_approx(disclosed, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (sketch[position].alias(name) for position, name in enumerate(QUANTILES))
+    return awards.groupBy("org_id").agg(F.count(disclosed).alias("n_values"), *quantiles).where(F.col("n_values") > 0)
 
 
 def _chosen_anomalies(tables: Tables, tiers: str | Sequence[str], only_sequence: bool) -> DataFrame:

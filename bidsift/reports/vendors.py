@@ -40,7 +40,7 @@ def vendor_leaderboard(
 def vendor_profile(spark: SparkSession, data_dir: str, *, vendor_id: str | None = None) -> DataFrame:
     """A vendor's card: name, address and key figures, with the total spelled out in crore."""
     tables = Tables.open(spark, data_dir)
-    return narrowed(tables.dim_vendor, "vendor_id", vendor_id).join(tables.vendor_totals, "vendor_id").select(
+    return narrowed(tables.dim_vendor, "vendor_id", vendor_id).join(tables.sum_vendor, "vendor_id").select(
         "vendor_id", "name_raw", "address_raw", "n_awards", "total_value",
         rupee_label(F.col("total_value")).alias("total_value_label"), "single_bid_pct", "n_orgs",
     )
@@ -135,7 +135,7 @@ def repeat_single_bid_winners(
 ) -> DataFrame:
     """Vendors that keep winning from one buyer without a rival bid, and whether they are live companies."""
     tables = Tables.open(spark, data_dir)
-    pairs = marts.by_org_and_vendor(tables.fact_award.dropna(subset=["org_id", "vendor_id"]))
+    pairs = marts.by_org_and_vendor(tables.fact_award.where(F.isnotnull("org_id") & F.isnotnull("vendor_id")))
     # The window holds one row per buyer of a vendor, and the number of buyers does not grow with the data.
     pairs = pairs.withColumn("sole_buyer", F.count("*").over(Window.partitionBy("vendor_id")) == 1)
     awards = F.col("awards")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bidsift.session import side_by_side
 from bidsift.sources.csv_files import read_register_csv
 from bidsift.sources.schemas import PERSONAL_COLUMNS, RAW_SCHEMAS, SourceError, check_schema
 from bidsift.sources.storage import Location
@@ -51,3 +54,7 @@ class Snapshot:
         if len(rows.inputFiles()) < cores and self.location(table).size() < cores * ROW_GROUP_BYTES:
             return rows.repartition(cores, "internal_id")
         return rows
+
+    def read_feed(self, tables: Sequence[str]) -> list[DataFrame]:
+        """``read_for_parsing`` for several tables, whose files are listed and checked side by side."""
+        return side_by_side(self.spark, self.read_for_parsing, tables)

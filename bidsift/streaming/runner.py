@@ -40,11 +40,18 @@ class StreamJob:
     output_dir: str
     key: str | None = None
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Runs a batch ``every`` so often ("10 minutes"), or else until the inbox is done."""
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. Runs a batch ``every`` so often ("10 minutes"), or else until the inbox is done.
+
+        The first start fixes ``state_partitions`` for good; the default is the session's shuffle partitions.
+        """
         writer = self.rows.writeStream.option("checkpointLocation", f"{self.output_dir}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.rows.sparkSession, STATE_ON_DISK):
+        spark = self.rows.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _while_starting(spark, settings):
             if self.key:
                 return writer.outputMode("update").foreachBatch(self._upserts().upsert).start()
             return writer.outputMode("append").format("parquet").start(self._table_dir)
@@ -55,9 +62,9 @@ class StreamJob:
             return self._upserts().read()
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self._table_dir)
 
-    def run(self, every: str | None = None) -> DataFrame:
+    def run(self, every: str | None = None, state_partitions: int | None = None) -> DataFrame:
         """``start``, wait for the end, and return the stored table."""
-        self.start(every).awaitTermination()
+        self.start(every, state_partitions).awaitTermination()
         return self.read()
 
     @property
@@ -69,13 +76,16 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a starting query needs to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -66,7 +66,7 @@ def test_an_empty_export_reads_back_empty(spark, odd_release):
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 def test_the_register_is_typed_as_specified(spark, odd_dir, tmp_path, encoding):
     file = write_register(tmp_path / "register.csv", odd_snapshot_rows()["companies"], encoding=encoding)
-    expected(odd_dir).check("load_company_register", ingest.load_register(spark, file, str(tmp_path / "table")))
+    expected(odd_dir).check("typed_register", ingest.load_register(spark, file, str(tmp_path / "table")))
     assert "email_addr" not in read_register_csv(spark, file).columns
 
 

@@ -24,7 +24,7 @@ def test_fields_of_valid_blobs(spark):
         ' {"x": {"Ref. No. (s)": "inner"}, "Ref. No. (s)": 12}\n': "12",
         '{"Ref. No. (s)": true}': "true",
         '{"Ref. No. (s)": null}': None,
-        '{"ref. no. (s)": "other case", "_broken": "x", "_page": []}': None,
+        '{"ref. no. (s)": "other case", "broken": "x", "items": []}': None,
         "{}": None,
     }
     assert read(spark, list(cases)) == {blob: (True, field) for blob, field in cases.items()}
