@@ -1,4 +1,4 @@
-"""Percentages and Indian money units. Everything rounds half up, and only once."""
+"""Percentages and Indian money units. Everything is rounded half up, and only once."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def weighted_percentage(pct: str, weight: str) -> Column:
 
 
 def _in_units(rupees: Column | str, unit_digits: int, digits: int) -> Column:
-    # Rounding comes first because dividing a wide decimal already rounds at the sixth place.
+    # Rounding comes first because dividing a wide decimal keeps only six places.
     return F.round(rupees, digits - unit_digits) / 10**unit_digits
 
 

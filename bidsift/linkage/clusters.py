@@ -13,7 +13,7 @@ from bidsift.linkage.components import with_component
 from bidsift.operators import dimensions
 from bidsift.operators.skew import salted_join
 from bidsift.plans.tables import Tables
-from bidsift.session import materialize, materialize_all
+from bidsift.session import materialize, materialize_all, spread
 
 # Anything shorter is a placeholder such as "NA" or "-".
 MIN_ADDRESS_LENGTH = 5
@@ -44,7 +44,7 @@ def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows how far typing slips split one winner's awards over several vendors.
     """
     vendors = materialize(_vendors(Tables.open(spark, data_dir)), "vendors")
-    links = one_edit_links(vendors.where(F.length("name_norm") >= MIN_NAME_LENGTH))
+    links = one_edit_links(spread(vendors, "vendor_id").where(F.length("name_norm") >= MIN_NAME_LENGTH))
     return _clusters(vendors, links, cluster_id=F.min_by("vendor_id", F.struct(F.negative("n_awards"), "vendor_id")))
 
 

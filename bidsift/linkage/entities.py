@@ -20,7 +20,6 @@ from bidsift.functions.text import ENTITY_DEBRIS, squeeze
 from bidsift.linkage.clusters import usable_address
 from bidsift.linkage.components import with_component
 from bidsift.linkage.similar import edit_pairs
-from bidsift.operators import crosswalk
 from bidsift.operators.ranking import best_per_group
 from bidsift.operators.skew import salted_join
 from bidsift.plans.tables import Tables
@@ -50,7 +49,7 @@ def vendor_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = Tables.open(spark, source_dir)
     mentions = materialize(firm_mentions(tables.fact_award), "firm-mentions")
-    firms = resolve_firms(mentions, crosswalk.type_register(tables.snapshot.read("company_register")))
+    firms = resolve_firms(mentions, tables.companies)
     return share_awards(salted_join(mentions, firms, "firm_key", row_id="internal_id"))
 
 

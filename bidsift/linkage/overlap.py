@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bidsift.functions.evaluation import evaluated_once
 from bidsift.operators.skew import salted_join
 from bidsift.operators.tallies import stack
-from bidsift.session import materialize
+from bidsift.session import materialize, spread
 
 # Trigrams are hashed to this many codes, which bounds their broadcast counts. A collision only adds candidates.
 TRIGRAM_CODES = 2**18
@@ -48,8 +48,9 @@ def overlapping_pairs(
     """
     texts = texts.withColumn("id", F.xxhash64("text"))
     sides = F.array(_side(True, left_slack), _side(False, right_slack))
-    described = texts.withColumn("trigrams", evaluated_once(own_trigrams)).withColumn("size", F.array_size("trigrams"))
-    profiles = materialize(_profiles(described.withColumn("sides", sides)), "trigram-profiles")
+    described = spread(texts, "id").withColumn("trigrams", evaluated_once(own_trigrams))
+    described = described.withColumn("size", F.array_size("trigrams")).withColumn("sides", sides)
+    profiles = materialize(_profiles(described), "trigram-profiles")
 
     entries, crowded = _bucket_entries(profiles, comparisons_per_entry)
     left = entries.where("is_left").select("bucket", *_member("left"))

@@ -2,7 +2,8 @@
 -- needs: dim_vendor
 WITH grams AS (
     SELECT vendor_id, name_norm, len(own) AS size, unnest(own) AS gram
-    FROM (SELECT *, list_distinct([name_norm[i : i + 2] FOR i IN range(1, length(name_norm) - 1)]) AS own FROM dim_vendor)
+    FROM (SELECT *, list_distinct([name_norm[i : i + 2] FOR i IN range(1, length(name_norm) - 1)]) AS own
+          FROM dim_vendor)
 )
 SELECT one.vendor_id, other.vendor_id AS other_vendor_id, one.name_norm, other.name_norm AS other_name_norm,
        count() / (one.size + other.size - count()) AS similarity

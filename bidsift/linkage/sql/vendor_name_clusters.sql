@@ -10,7 +10,8 @@ WITH RECURSIVE ends AS (
     SELECT vendor_id, vendor_id FROM sum_vendor
     UNION ALL
     SELECT target, min(offered.smallest)
-    FROM labels AS offered JOIN links ON source = offered.vendor_id JOIN recurring.labels AS held ON held.vendor_id = target
+    FROM labels AS offered JOIN links ON source = offered.vendor_id
+    JOIN recurring.labels AS held ON held.vendor_id = target
     WHERE offered.smallest < held.smallest GROUP BY target
 )
 SELECT vendor_id, first(vendor_id ORDER BY n_awards DESC, vendor_id) OVER members AS cluster_id,

@@ -136,5 +136,5 @@ def _page_problems() -> dict[str, Column]:
 def _with_problems(rows: DataFrame, partners: DataFrame, problems: Mapping[str, Column], keep: list[str]) -> DataFrame:
     partner_ids = partners.select("internal_id", F.lit(True).alias("has_partner")).hint("merge")
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
-    judged = rows.join(partner_ids, "internal_id", "left").select(*keep, found.alias("problems"))
-    return judged.where(F.array_size("problems") > 0)
+    checked = rows.join(partner_ids, "internal_id", "left").select(*keep, found.alias("problems"))
+    return checked.where(F.array_size("problems") > 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,14 @@ def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
+def names(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """One row per name. Stacked onto data before grouping, it makes groups without data show."""
+    return spark.sql("SELECT explode(:names)", {"names": list(values)}).toDF(column)
+
+
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """``metric`` and ``v``: each frame's name and number of rows, counted in a single stage."""
     spark = next(iter(frames.values())).sparkSession
-    zeros = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(frames))).alias("metric"), F.lit(0).alias("v"))
+    zeros = names(spark, "metric", frames).withColumn("v", F.lit(0))
     ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in frames.items())
     return reduce(lambda upper, lower: upper.union(lower), ones, zeros).groupBy("metric").agg(F.sum("v").alias("v"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.operators import facts, flags, quality, remap, staging
-from bidsift.operators.tallies import labelled, stack
+from bidsift.operators.tallies import labelled, names, stack
 from bidsift.plans.build import Build
 from bidsift.session import materialize
 from bidsift.sources.release import Release
@@ -65,8 +65,8 @@ def refresh_release(spark: SparkSession, source_dir: str, release_dir: str) -> D
 
 def _model_keys(release: Release, marker: str) -> DataFrame:
     """One marked row per key of each published model table, and an unmarked one so that empty tables show."""
-    names = release.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(MODEL_KEYS))).alias("table_name"))
-    unmarked = names.withColumns({"key": F.lit(None).cast("string"), marker: F.lit(None).cast("boolean")})
+    blanks = {"key": F.lit(None).cast("string"), marker: F.lit(None).cast("boolean")}
+    unmarked = names(release.spark, "table_name", MODEL_KEYS).withColumns(blanks)
     marked = (
         release.read(table).select(F.lit(table), F.col(key).cast("string"), F.lit(True)).toDF(*unmarked.columns)
         for table, key in MODEL_KEYS.items()

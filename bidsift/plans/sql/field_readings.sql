@@ -10,7 +10,8 @@ WITH cells AS (
 )
 SELECT feed, internal_id, map_from_entries(list((label, {
     'raw': raw,
-    'cleaned': nullif(trim(regexp_replace(raw, '(&[a-z]*amp[a-z]*#?x?[0-9a-fA-F]*;?|[ \t\n\f\r])+', ' ', 'g'), ' '), ''),
+    'cleaned': nullif(trim(regexp_replace(raw, '(&[a-z]*amp[a-z]*#?x?[0-9a-fA-F]*;?|[ \t\n\f\r])+', ' ', 'g'), ' '),
+        ''),
     'rupees': try(array_to_string(regexp_extract_all(raw, '[0-9.]'), '')::DECIMAL(18, 2)),
     'number': try(array_to_string(regexp_extract_all(raw, '[0-9]'), '')::INTEGER),
     'moment': if(raw SIMILAR TO '(?i) *\d\d?-[a-z]{3}-\d{4} \d\d?:\d\d [ap]m *',

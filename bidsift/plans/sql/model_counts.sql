@@ -10,7 +10,8 @@ WITH marks AS (
         'matched_to_notice': nullif(tender_id, '') IN (SELECT tender_id FROM notice_listings)
     } AS marks FROM fact_award
     UNION ALL
-    SELECT 'fact_tender', MAP {'rows': true, 'has_detail': has_detail, 'short_window': bid_window_days < 7} FROM fact_tender
+    SELECT 'fact_tender', MAP {'rows': true, 'has_detail': has_detail, 'short_window': bid_window_days < 7}
+    FROM fact_tender
     UNION ALL
     SELECT 'flag_award', MAP {'rows': true, 'single_bid': f_single_bid, 'zero_bid': f_zero_bid} FROM flag_award
     UNION ALL SELECT 'dim_vendor', MAP {'rows': true} FROM dim_vendor

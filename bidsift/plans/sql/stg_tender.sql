@@ -5,7 +5,8 @@ SELECT internal_id, tender_id, source_url, status, portal_type, cleaned.title, o
        field['Work Description'].cleaned AS work_description, field['Tender Category'].raw AS tender_category,
        field['Tender Type'].raw AS tender_type_raw, field['Organisation Type'].raw AS org_type_raw,
        field['Product Category'].cleaned AS product_category, field['Product Sub-Category'].cleaned AS product_subcat,
-       field['Location'].cleaned AS location, field['EMD'].rupees AS emd_inr, field['Tender Fee'].rupees AS tender_fee_inr,
+       field['Location'].cleaned AS location, field['EMD'].rupees AS emd_inr,
+       field['Tender Fee'].rupees AS tender_fee_inr,
        ifnull(field['ePublished Date'].moment, field['e_published_date'].moment) AS epublished_at,
        ifnull(field['Bid Opening Date'].moment, field['tender_opening_date'].moment) AS bid_open_at,
        field['Bid Submission Start Date'].moment AS bid_start_at,

@@ -11,7 +11,8 @@ UNION SELECT feed || '_listings', internal_id, 'no_org' FROM clean_listing_text
 UNION SELECT feed || '_details', internal_id, 'no_listing'
       FROM valid_pages ANTI JOIN clean_listing_text USING (feed, internal_id)
 UNION SELECT feed || '_details', internal_id, 'invalid_json' FROM valid_pages WHERE page IS NULL
-UNION SELECT 'award_details', internal_id, 'bad_value' FROM award_fields WHERE label = 'Contract Value' AND rupees IS NULL
+UNION SELECT 'award_details', internal_id, 'bad_value' FROM award_fields
+      WHERE label = 'Contract Value' AND rupees IS NULL
 UNION SELECT 'award_details', internal_id, 'bad_bids'
       FROM award_fields WHERE label = 'Number of bids received' AND number IS NULL
 UNION SELECT 'award_details', internal_id, 'bad_date'

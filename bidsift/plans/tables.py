@@ -230,9 +230,14 @@ class Tables:
             return self.fact_award.join(self.central_award, "internal_id", "left")
         return hierarchy.with_sub_unit(self._kept_captures)
 
+    @cached_property
+    def companies(self) -> DataFrame:
+        """The typed register, which only a snapshot has."""
+        return crosswalk.type_register(self.snapshot.read_for_parsing("company_register"))
+
     @cached_property
     def company_match_keys(self) -> DataFrame:
-        return crosswalk.company_match_keys(crosswalk.type_register(self.snapshot.read("company_register")))
+        return crosswalk.company_match_keys(self.companies)
 
     @cached_property
     def vendors_with_company(self) -> DataFrame:

@@ -96,7 +96,7 @@ def near_duplicate_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str, *, org_id: str | None = None) -> DataFrame:
-    """An organisation's median, 90th and 99th percentile disclosed value, to judge what is large for it.
+    """An organisation's median, 90th and 99th percentile disclosed value, to tell what is large for it.
 
     Quantile sketches are merged across tasks, so a large buyer's values are never sorted in one place.
     """

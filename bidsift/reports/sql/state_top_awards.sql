@@ -1,7 +1,8 @@
 -- The 300 largest awards of every state and of every unit in it.
 -- needs: listed_awards, state_award
 SELECT internal_id, state, unit,
-       nullif(least(row_number() OVER (PARTITION BY state ORDER BY contract_value_inr DESC, internal_id), 301), 301)::INTEGER
+       nullif(least(row_number() OVER (PARTITION BY state ORDER BY contract_value_inr DESC, internal_id), 301),
+           301)::INTEGER
            AS rank_in_state,
        nullif(least(row_number() OVER (PARTITION BY state, unit ORDER BY contract_value_inr DESC, internal_id)
                     + if(unit IS NULL, 300, 0), 301), 301)::INTEGER AS rank_in_unit,

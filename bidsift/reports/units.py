@@ -62,7 +62,8 @@ def _largest_at_both_levels(awards: DataFrame, parent: str, unit: str, limit: in
     """Rank each award within its parent and within its unit in one pass, by entering it in both contests."""
     whole_parent = F.lit(None).cast("string")
     contests = F.explode(F.array_distinct(F.array(whole_parent, unit))).alias("contest")
-    winners = top_per_group(awards.select(parent, unit, *CARRIED_FACTS, contests), [parent, "contest"], largest_first(), limit)
+    entries = awards.select(parent, unit, *CARRIED_FACTS, contests)
+    winners = top_per_group(entries, [parent, "contest"], largest_first(), limit)
     return winners.groupBy(parent, unit, *CARRIED_FACTS).agg(
         F.min(F.when(F.isnull("contest"), F.col("rank_no"))).alias("rank_in_parent"),
         F.min(F.when(F.isnotnull("contest"), F.col("rank_no"))).alias("rank_in_unit"),

@@ -120,7 +120,9 @@ def shared_address_vendors(
     if vendor_id is not None:
         vendors = vendors.join(narrowed(vendors, "vendor_id", vendor_id), "address_hash", "left_semi")
     vendors = materialize(vendors, "vendor-addresses")
-    shared = first_peers(vendors, "address_hash", row_id="vendor_id", order=["vendor_id"], limit=limit, show=["name_raw"])
+    shared = first_peers(
+        vendors, "address_hash", row_id="vendor_id", order=["vendor_id"], limit=limit, show=["name_raw"]
+    )
     return narrowed(shared, "vendor_id", vendor_id).withColumn("peer", F.explode("peers")).select(
         "vendor_id",
         F.col("peer.vendor_id").alias("other_vendor_id"),

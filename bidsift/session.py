@@ -68,6 +68,12 @@ def materialize_all(frames: dict[str, DataFrame]) -> list[DataFrame]:
     return side_by_side(spark, lambda purpose: materialize(frames[purpose], purpose), frames)
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Stored rows dealt over all cores, if they lie in too few files to keep the cores busy with costly work."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` that sends the function's code along, so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(bidsift)

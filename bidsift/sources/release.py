@@ -18,6 +18,24 @@ from bidsift.sources.storage import Location
 
 STAGING_TABLES = ("stg_award", "stg_tender")
 
+# The order of rows inside each file, which costs no shuffle. It makes the facts a fifth smaller and lets
+# a drill-down skip most of their pages; a small summary is one file and simply reads in order.
+ROW_ORDER = {
+    "fact_award": ("org_id", "vendor_id"),
+    "flag_award": ("org_id", "vendor_id"),
+    "fact_tender": ("org_id",),
+    "dim_vendor": ("vendor_id",),
+    "sum_year": ("award_year",),
+    "sum_month": ("award_year", "award_month"),
+    "sum_risk": ("risk_score",),
+    "sum_value_quality": ("value_quality",),
+    "sum_value_anomaly": ("value_quality",),
+    "sum_state": ("state",),
+    "sum_state_unit": ("state",),
+    "sum_central": ("org_name",),
+    "sum_central_unit": ("org_id",),
+}
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of an earlier table, and return them as read from the new files."""
@@ -49,8 +67,9 @@ class Release:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish rows in place of an earlier table of that name, and return them as published."""
+        order = [column for column in ROW_ORDER.get(table, ()) if column in rows.columns]
         self._scans.pop(table, None)
-        self._scans[table] = write_table(rows, self.location(table).uri)
+        self._scans[table] = write_table(rows.sortWithinPartitions(order) if order else rows, self.location(table).uri)
         return self._scans[table]
 
     def swap_in(self, tables: Mapping[str, DataFrame], verify: Callable[[Release], None] | None = None) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsift.session import side_by_side
+from bidsift.session import side_by_side, spread
 from bidsift.sources.csv_files import read_register_csv
 from bidsift.sources.schemas import PERSONAL_COLUMNS, RAW_SCHEMAS, SourceError, check_schema
 from bidsift.sources.storage import Location
@@ -43,17 +43,15 @@ class Snapshot:
         return self._scans[table]
 
     def read_for_parsing(self, table: str) -> DataFrame:
-        """A scraped table, spread over all cores.
+        """A raw table, on all cores.
 
         Parquet splits no finer than a row group, so a small table would be parsed by a few cores only.
-        It is spread by ``internal_id``, and the join of listings and pages then reuses that shuffle.
-        A large table is parsed where it is read, so that only the needed fields are ever shuffled.
+        It is spread by its id, and the join of listings and pages then reuses that shuffle. A large
+        table is parsed where it is read, so that only the needed fields are ever shuffled.
         """
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and self.location(table).size() < cores * ROW_GROUP_BYTES:
-            return rows.repartition(cores, "internal_id")
-        return rows
+        rows, files = self.read(table), self.location(table)
+        is_large = files.exists() and files.size() >= self.spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+        return rows if is_large else spread(rows, rows.columns[0])
 
     def read_feed(self, tables: Sequence[str]) -> list[DataFrame]:
         """``read_for_parsing`` for several tables, whose files are listed and checked side by side."""

@@ -65,7 +65,8 @@ def read_sqlite_tables(
 def _read_table(slices: DataFrame, table: str, n_slices: int) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     tasks = slices.where(F.col("source_table") == table).repartition(n_slices)
-    cells = map_batches(tasks, partial(_read_slices, schema.names), ", ".join(f"{name} binary" for name in schema.names))
+    as_bytes = ", ".join(f"{name} binary" for name in schema.names)
+    cells = map_batches(tasks, partial(_read_slices, schema.names), as_bytes)
     return cells.select(*(_typed(table, field) for field in schema))
 
 
@@ -109,7 +110,8 @@ def _statements(database: sqlite3.Connection, table: str, columns: list[str], ro
 def _locate(database: sqlite3.Connection, table: str, columns: list[str]) -> tuple[str, list[str]]:
     """The names that this file has for a declared table and its columns."""
     for stored_table in (table, SCRAPER_TABLE_NAMES.get(table, table)):
-        present = {name for (name,) in database.execute("SELECT lower(name) FROM pragma_table_info(?)", (stored_table,))}
+        listed = database.execute("SELECT name FROM pragma_table_info(?)", (stored_table,))
+        present = {name.lower() for (name,) in listed}
         if present:
             stored = {name: name if name in present else SCRAPER_COLUMN_NAMES.get(name) for name in columns}
             missing = [name for name in columns if stored[name] not in present]

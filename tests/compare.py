@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,12 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def exported(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV export in the order of its files, read without Spark."""
+    texts = (StringIO(file.read_text(encoding="utf-8")) for file in sorted(folder.glob("part-*.csv")))
+    return [row for text in texts for row in csv.DictReader(text)]
+
+
 def published(release_dir: str | Path) -> dict[str, Counter]:
     """The rows of every table in a release, read without Spark."""
     tables = Path(release_dir).glob("*.parquet")

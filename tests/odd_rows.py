@@ -9,20 +9,23 @@ from tests.builders import FROM_FIELDS, NO_PAGE, Capture, award, company, notice
 
 TENDER_IDS = [None, "", " ", "NA", "4000123", " 2021_PWD_1_1", *(f"2021_PWD_{n}_1" for n in range(40))]
 BUYERS = [
-    None, "", " &amp; ", "||Zone", "Odisha", "Odisha", " ORISSA ", "odisha", "Telegana", "NCT of Delhi", "Daman and Diu",
-    "Dadra and Nagar Haveli (UT)", "Grid Power Ltd||North|| Depot\t1", "GRID POWER LTD||North", "Grid Power Ltd||",
+    None, "", " &amp; ", "||Zone", "Odisha", "Odisha", " ORISSA ", "odisha", "Telegana", "NCT of Delhi",
+    "Daman and Diu", "Dadra and Nagar Haveli (UT)",
+    "Grid Power Ltd||North|| Depot\t1", "GRID POWER LTD||North", "Grid Power Ltd||",
     "Grid Power Ltd||a||", "Grid Power Ltd|||b", "Röad &amp; Rail Board||Café", "जल निगम", "Nowhere Pradesh",
 ]
 PORTALS = ["state", "state", "state", "central", "central", "central", "Central", "org", None]
 TITLES = [None, "", "Road repair", "ROAD\r\n  REPAIR", "Broadband &ampamp#x0d cable", "100% pure_ghee", "a\x0bb\xa0c"]
 WINNERS = [
-    None, "", "-", "NA", "M/s", "ठेकेदार", "Alpha Infra Pvt. Ltd.", "M/s ALPHA INFRA", "M. S. Alpha Infra", "Alpha Infrb",
+    None, "", "-", "NA", "M/s", "ठेकेदार",
+    "Alpha Infra Pvt. Ltd.", "M/s ALPHA INFRA", "M. S. Alpha Infra", "Alpha Infrb",
     "Beta Builders and Co", "Beta Builders &amp; Co", "Beta Builder", "Gamma Engineering Works LLP",
     "Gamma Enginering Works", "Delta Constructions (P) Ltd", 'Epsilon "Quoted", Sons\\', "Zeta Traders, Eta Pumps Ltd",
 ]
 ADDRESSES = [None, "", "NA", "-", "1 Mill Road", "1 MILL ROAD", "1, Mill Road", *(f"{n} Fort Lane" for n in range(60))]
 AMOUNTS = [
-    None, "", "nil", ".", "0", "99.994", "99.995", "-10", "1.2.3", "Rs. 4,82,000/-", "₹ 4,82,000", " 482000.5 ", 2500000,
+    None, "", "nil", ".", "0", "99.994", "99.995", "-10", "1.2.3",
+    "Rs. 4,82,000/-", "₹ 4,82,000", " 482000.5 ", 2500000,
     12500000.5, "1000000", "1000000.01", "4999999.99", "123456", "0123456", "1123456.50", "777777", "12345678",
     "1,23,45,678", "10000000000", "10000000000.01", "100000000000.01", "9999999999999999.99", "9999999999999999.995",
 ]
@@ -34,7 +37,9 @@ TIMES = [
     "17-Aug-2005 11:59 PM", "18-Aug-2005 12:00 AM", "31-Dec-2091 11:59 PM",
 ]
 TYPES = [None, "", " ", "Works", " works ", "GOODS", "Services", "open/ADVERTISED", "Single ", "7", " 12 ", 3, "1.5"]
-ORG_TYPES = [None, "", " STATE GOVERNMENT", "Public Sector Undertakings", "Public Sector Banks", "Autonomous Bos", "Guild"]
+ORG_TYPES = [
+    None, "", " STATE GOVERNMENT", "Public Sector Undertakings", "Public Sector Banks", "Autonomous Bos", "Guild",
+]
 SCRAPES = [None, datetime(2026, 4, 1), datetime(2026, 5, 15), datetime(2026, 5, 15, 0, 0, 0, 1), datetime(2026, 6, 1)]
 BLOBS = [*[FROM_FIELDS] * 30, NO_PAGE, NO_PAGE, None, "", "[]", "{}", "null", "<html>", '{"EMD": "5', '{"EMD": "5"} x']
 
@@ -45,7 +50,8 @@ def odd_snapshot_rows() -> dict[str, list]:
 
     def award_cells() -> dict:
         return {
-            "tender_id": pick(TENDER_IDS), "org_name": pick(BUYERS), "portal_type": pick(PORTALS), "title": pick(TITLES),
+            "tender_id": pick(TENDER_IDS), "org_name": pick(BUYERS),
+            "portal_type": pick(PORTALS), "title": pick(TITLES),
             "listing_year": pick([None, 0, 2009, 2010, 2020, 2021, 2026, 2027]), "ref_no": pick([None, "", " R/1 "]),
             "page_ref": pick([None, "", "P/1"]), "closing_date": pick(TIMES), "winner": pick(WINNERS),
             "value": pick(AMOUNTS), "bids": pick(BIDS), "dated": pick(TIMES), "kind": pick(TYPES),
@@ -57,13 +63,16 @@ def odd_snapshot_rows() -> dict[str, list]:
     copies = [pick(originals) for _ in range(100)] + [originals[0]] * 300
     without_id = [{**cells, "tender_id": lost} for cells in originals[:60] for lost in (None, "")]
     awards = [
-        award(2**40 + 3 * number + pick([0, 1, 2]), **cells, address=pick(ADDRESSES), scraped_at=pick(SCRAPES), blob=pick(BLOBS))
+        award(
+            2**40 + 3 * number + pick([0, 1, 2]),
+            **cells, address=pick(ADDRESSES), scraped_at=pick(SCRAPES), blob=pick(BLOBS),
+        )
         for number, cells in enumerate(originals + busy_buyer + copies + without_id)
     ]
     notices = [
         notice(
             number, tender_id=pick(TENDER_IDS), organisation_name=pick([*BUYERS, "Notices Only Power Board"]),
-            portal_type=pick(PORTALS), title=pick(TITLES), corrigendum_url=pick([None, "", " &amp; ", "https://x.example"]),
+            portal_type=pick(PORTALS), title=pick(TITLES), corrigendum_url=pick([None, "", " &amp; ", "/amended"]),
             e_published_date=pick(TIMES), bid_submission_closing_date=pick(TIMES), scraped_at=pick(SCRAPES),
             org_type=pick(ORG_TYPES), kind=pick(TYPES), emd=pick(DEPOSITS), fee=pick(DEPOSITS), published=pick(TIMES),
             closes=pick(TIMES), blob=pick(BLOBS),
@@ -85,5 +94,7 @@ def odd_snapshot_rows() -> dict[str, list]:
         "awards": [*awards, Capture(None, award(1).page), Capture(None, award(2, blob="{").page)],
         "notices": [*notices, Capture(None, notice(999).page)],
         "companies": companies,
-        "regions": ["Odisha", "Odisha", "Telangana", "Delhi", "Dadra and Nagar Haveli and Daman and Diu", "Empty", None],
+        "regions": [
+            "Odisha", "Odisha", "Telangana", "Delhi", "Dadra and Nagar Haveli and Daman and Diu", "Empty", None,
+        ],
     }

@@ -28,12 +28,18 @@ def test_a_release_has_all_tables_and_no_e_mail_address(odd_release):
 
 def test_every_id_in_a_fact_is_in_its_dimension(spark, odd_release):
     read = Release(spark, odd_release).read
-    links = [("fact_award", "dim_org", "org_id"), ("fact_tender", "dim_org", "org_id"), ("fact_award", "dim_vendor", "vendor_id")]
+    links = [
+        ("fact_award", "dim_org", "org_id"),
+        ("fact_tender", "dim_org", "org_id"),
+        ("fact_award", "dim_vendor", "vendor_id"),
+    ]
     for fact, dimension, key in links:
         assert read(fact).dropna(subset=key).join(read(dimension), key, "anti").isEmpty()
 
 
-def test_a_stopped_build_over_another_release_reruns_to_a_clean_one(spark, odd_dir, odd_release, sample_release, tmp_path, monkeypatch):
+def test_a_stopped_build_over_another_release_reruns_to_a_clean_one(
+    spark, odd_dir, odd_release, sample_release, tmp_path, monkeypatch
+):
     folder = str(shutil.copytree(sample_release, tmp_path / "release"))
     sources = contents(odd_dir)
     write = Release.write
@@ -65,13 +71,15 @@ def test_later_stages_read_the_published_model_and_leave_it_alone(spark, odd_rel
     build.dq_report(spark, str(tmp_path / "no-raw-tables"), str(folder))
     assert model_files.items() <= contents(folder).items()
     whole = published(odd_release)
-    assert published(folder) == {table: whole[table] for table in (*build.CORE.tables, *build.MARTS.tables, "dq_report")}
+    built = (*build.CORE.tables, *build.MARTS.tables, "dq_report")
+    assert published(folder) == {table: whole[table] for table in built}
 
 
 def test_empty_sources_without_a_register_give_empty_tables_and_no_crosswalk(spark, tmp_path):
     inventory = build.build_release(spark, write_snapshot(tmp_path, companies=None)).collect()
     assert len(inventory) == 21
-    assert {row.table_name: row.n_rows for row in inventory if row.n_rows} == {"sum_flag": 6, "sum_overview": 1, "dq_report": 19}
+    with_rows = {row.table_name: row.n_rows for row in inventory if row.n_rows}
+    assert with_rows == {"sum_flag": 6, "sum_overview": 1, "dq_report": 19}
 
 
 def test_the_register_may_come_as_csv(spark, odd_dir, odd_release, tmp_path):
@@ -87,7 +95,10 @@ def test_the_register_may_come_as_csv(spark, odd_dir, odd_release, tmp_path):
     [
         (lambda file: file.unlink(), "table notice_listings is missing"),
         (lambda file: pq.write_table(pq.read_table(file).drop(["title"]), file), "column title is missing"),
-        (lambda file: pq.write_table(pq.read_table(file).set_column(0, "internal_id", [["1"]]), file), "string instead of bigint"),
+        (
+            lambda file: pq.write_table(pq.read_table(file).set_column(0, "internal_id", [["1"]]), file),
+            "string instead of bigint",
+        ),
     ],
 )
 def test_a_faulty_source_fails_before_anything_is_written(spark, tmp_path, damage, message):

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import csv
-
 import pytest
 
 from bidsift.cli import commands, main
+from tests.compare import exported
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -14,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_a_report_takes_options_and_is_exported_in_rank_order(odd_release, tmp_path):
     options = ["--years", "2021", "2021", "--flags", "--min-score", "2", "--limit", "12"]
     assert main(["red_flag_explorer", odd_release, *options, "--csv", str(tmp_path)]) == 0
-    rows = [row for file in sorted(tmp_path.glob("*.csv")) for row in csv.DictReader(file.read_text("utf-8").split("\n"))]
+    rows = exported(tmp_path)
     assert [(row["rank_no"], row["award_year"]) for row in rows] == [(str(rank), "2021") for rank in range(1, 13)]
 
 

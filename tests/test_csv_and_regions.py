@@ -16,7 +16,7 @@ from bidsift.reports import anomalies, states
 from bidsift.sources.csv_files import export_csv, read_export, read_register_csv
 from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
 from tests.builders import company
-from tests.compare import bag, expected
+from tests.compare import bag, expected, exported
 from tests.odd_rows import odd_snapshot_rows
 
 PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "₹", "null", "\\N"]
@@ -33,14 +33,16 @@ def write_register(path, companies, header=REGISTER_COLUMNS, line_end="\r\n", en
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    rows = spark.createDataFrame([(text, number, text) for number, text in enumerate(AWKWARD_TEXTS)], "a string, n int, z string")
+    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(AWKWARD_TEXTS)], "a string, n int, z string")
     export_csv(rows, str(tmp_path))
     assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
 
 
 def test_typed_values_survive_and_replace_an_earlier_export(spark, tmp_path):
-    values = (2**63 - 1, Decimal("9999999999999999.99"), 0.1 + 0.2, True, date(1900, 1, 1), datetime(2021, 3, 14, 2, 30, 0, 1))
-    rows = spark.createDataFrame([values, (None,) * 6], "a long, b decimal(18,2), c double, d boolean, e date, f timestamp_ntz")
+    numbers = (2**63 - 1, Decimal("9999999999999999.99"), 0.1 + 0.2, True)
+    times = (date(1900, 1, 1), datetime(2021, 3, 14, 2, 30, 0, 1))
+    schema = "a long, b decimal(18,2), c double, d boolean, e date, f timestamp_ntz"
+    rows = spark.createDataFrame([(*numbers, *times), (None,) * 6], schema)
     export_csv(spark.range(100), str(tmp_path))
     export_csv(rows, str(tmp_path))
     assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
@@ -52,7 +54,7 @@ def test_exported_anomalies_are_in_order_across_files(spark, odd_dir, odd_releas
     anomalies.export_anomalies_csv(many_files, odd_release, str(tmp_path))
 
     files = sorted(tmp_path.glob("part-*.csv"))
-    written = [int(row["internal_id"]) for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines())]
+    written = [int(row["internal_id"]) for row in exported(tmp_path)]
     specified = expected(odd_dir).rows("sum_value_anomaly")
     specified.sort(key=lambda row: (row["value_quality"], -row["contract_value_inr"], row["internal_id"]))
     assert len(files) > 1

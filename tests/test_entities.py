@@ -50,7 +50,8 @@ def winners(spark, source) -> dict[str, list]:
 def test_spellings_and_supported_slips_are_one_entity(winners):
     cases = ["usual", "noisy", "slip at the address", "slip with the buyer"]
     assert {winners[case][0].entity_name for case in cases} == {"Kovira Menal Builders Pvt Ltd"}
-    assert [winners[case][0].evidence for case in cases] == [None, None, "two_edits, same_address", "one_edit, same_buyer"]
+    evidence = [winners[case][0].evidence for case in cases]
+    assert evidence == [None, None, "two_edits, same_address", "one_edit, same_buyer"]
 
 
 def test_a_close_name_alone_merges_nothing(winners):
@@ -99,15 +100,22 @@ def test_known_firms_are_recovered_from_noisy_names(spark, tmp_path):
     def respell(name):
         at = draw.randrange(len(name))
         slipped = name[:at] + draw.choice(["", "x", "h"]) + name[at + draw.randint(0, 1):]
-        return draw.choice(["", "M/s ", "Messrs "]) + draw.choice([name, name, name.upper(), slipped]) + draw.choice(["", " Ltd"])
+        choices = ["", "M/s ", "Messrs "], [name, name, name.upper(), slipped], ["", " Ltd"]
+        return "".join(map(draw.choice, choices))
 
     firms = [f"{word()} {word()} {draw.choice(['Builders', 'Traders'])}" for _ in range(150)]
     truth = {number: number % len(firms) for number in range(6 * len(firms))}
     awards = [
-        award(number, winner=respell(firms[firm]), address=draw.choice([f"{firm} Fort Lane"] * 4 + [""]), org_name=f"Board {firm % 20}")
+        award(
+            number,
+            winner=respell(firms[firm]),
+            address=draw.choice([f"{firm} Fort Lane"] * 4 + [""]),
+            org_name=f"Board {firm % 20}",
+        )
         for number, firm in truth.items()
     ]
-    resolved = dict(entities.vendor_entity_resolution(spark, write_snapshot(tmp_path, awards=awards)).select("internal_id", "entity_id").collect())
+    winners = entities.vendor_entity_resolution(spark, write_snapshot(tmp_path, awards=awards))
+    resolved = dict(winners.select("internal_id", "entity_id").collect())
 
     def pairs(labels):
         return {(a, b) for a, b in combinations(sorted(labels), 2) if labels[a] == labels[b]}

@@ -19,7 +19,8 @@ def tier(raw):
 
 TEXT_CASES = {
     text.clean_text: {
-        "AT&amp;T  x &ampamp#x0d y": "AT T x y", " a\t\r\n\fb ": "a b", "a\x0bb\xa0": "a\x0bb\xa0", "&AMP; &lt;": "&AMP; &lt;",
+        "AT&amp;T  x &ampamp#x0d y": "AT T x y", " a\t\r\n\fb ": "a b",
+        "a\x0bb\xa0": "a\x0bb\xa0", "&AMP; &lt;": "&AMP; &lt;",
         "&ampface": None, "a" + " " * 60_000 + "b": "a b", "a\tb": "a b", "a\fb": "a b", "a\rb": "a b", "a\nb": "a b",
         " \n": None, "": None, None: None,
     },
@@ -46,21 +47,26 @@ TEXT_CASES = {
     keys.org_key: {"Orissa ||Dept": "odisha", "GRID Ltd||a||b": "grid ltd", "||Zone": "", "ÖL": "öl", None: None},
     keys.vendor_key: {
         "M/s. The Alpha Constructions (India) Pvt.Ltd": "alpha", "M. S. Alpha": "m s alpha", "Beta and Co": "beta",
-        "Beta and Company": "beta and", "Coco Incline": "coco incline", "m ltd s": "m s", "Café": "caf", "ठेकेदार": None,
-        "M/s": None, None: None,
+        "Beta and Company": "beta and", "Coco Incline": "coco incline", "m ltd s": "m s", "Café": "caf",
+        "ठेकेदार": None, "M/s": None, None: None,
     },
     keys.company_key: {
         " M / S. Alpha Constructions (P) Ltd": "alpha constructions", "Ms Beta Corp": "beta", "M/s.Beta": "m s beta",
         "Beta M/s Gamma": "beta m s gamma", "Private Limited": None, None: None,
     },
-    keys.is_standard_tender_id: {"2021_PWD_1_1": True, "1821_PWD": False, " 2021_PWD": False, "2021_1": False, None: False},
-    labels.award_tender_type: {" wORKS ": "Works", "Open/Advertised": "Open/Advertised", " 12 ": None, "1\n": "1\n", "": None},
+    keys.is_standard_tender_id: {
+        "2021_PWD_1_1": True, "1821_PWD": False, " 2021_PWD": False, "2021_1": False, None: False,
+    },
+    labels.award_tender_type: {
+        " wORKS ": "Works", "Open/Advertised": "Open/Advertised", " 12 ": None, "1\n": "1\n", "": None,
+    },
     labels.notice_tender_type: {"open/advertised ": "Open", "12": "12", " ": None, None: None},
     labels.org_type: {" STATUTORY BOS": "Statutory Body", " Guild ": "Guild", "": None},
     labels.state_name: {" ORISSA ": "Odisha", " odisha ": " odisha ", None: None},
     labels.region_name: {"NCT of Delhi": "Delhi", "nct of delhi": "nct of delhi"},
     tier: {
-        **dict(values.TIER_TRUTH_TABLE), "1,23,45,678": "clean", "100": "clean", "99.995": "clean", "000000": "too_small",
+        **dict(values.TIER_TRUTH_TABLE),
+        "1,23,45,678": "clean", "100": "clean", "99.995": "clean", "000000": "too_small",
         "10000000000": "clean", "100000000000": "review", "100000000000.01": "junk_magnitude", "0123456": "clean",
         "₹ 1,23,456.78": "suspect_placeholder", "99999": "clean", "999999.5": "suspect_placeholder", "9999990": "clean",
     },
@@ -111,5 +117,6 @@ def test_keywords_are_literal_unless_wildcards_are_asked_for(spark):
 
 
 def test_digests_tell_null_from_empty_and_columns_from_each_other(spark):
-    rows = spark.createDataFrame([(None, "a"), ("a", None), ("", "a"), ("a", ""), ('a","y":"', None)], "x string, y string")
+    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ('a","y":"', None)]
+    rows = spark.createDataFrame(pairs, "x string, y string")
     assert rows.select(keys.digest("x", "y")).distinct().count() == 5

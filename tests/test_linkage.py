@@ -50,7 +50,8 @@ def names() -> list[str]:
 
 @pytest.fixture(params=[1e9, 0.5], ids=["unsplit", "split"])
 def splitting(request, monkeypatch):
-    monkeypatch.setattr(similar, "overlapping_pairs", partial(overlap.overlapping_pairs, comparisons_per_entry=request.param))
+    join = partial(overlap.overlapping_pairs, comparisons_per_entry=request.param)
+    monkeypatch.setattr(similar, "overlapping_pairs", join)
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])

@@ -6,7 +6,6 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from bidsift.operators import flags
 from bidsift.plans import build, maintenance
@@ -80,7 +79,8 @@ def unmerged(spark, tmp_path) -> str:
     ]
     columns = "org_id string, org_name_raw string, name_norm string, org_type string, govt_level string"
     release.write("dim_org", spark.createDataFrame(orgs, columns))
-    members = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, None, "z")], "internal_id long, org_id string, note string")
+    rows = [(1, "a", "x"), (2, "b", "y"), (3, None, "z")]
+    members = spark.createDataFrame(rows, "internal_id long, org_id string, note string")
     for table in maintenance.TABLES_WITH_ORG_IDS:
         release.write(table, members)
     return release.folder.uri

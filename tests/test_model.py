@@ -13,22 +13,27 @@ from tests.compare import bag, published
 from tests.odd_rows import odd_snapshot_rows
 
 
+def kept_ids(spark, source) -> list[int]:
+    return sorted(row.internal_id for row in model.fact_award(spark, source).collect())
+
+
 def test_the_latest_scrape_is_kept_and_ties_go_to_the_smallest_id(spark, tmp_path):
     early, late = datetime(2026, 4, 1), datetime(2026, 4, 1, 0, 0, 0, 1)
     scrapes = {1: None, 2: early, 3: late, 4: late}
-    copies = [award(number, tender_id="T", title=f"Road{' ' * number}repair", scraped_at=at) for number, at in scrapes.items()]
+    copies = [award(n, tender_id="T", title=f"Road{' ' * n}repair", scraped_at=at) for n, at in scrapes.items()]
     traced = model.award_dedup(spark, write_snapshot(tmp_path, awards=copies))
     assert set(bag(traced)) == {(1, 3, False, 4), (2, 3, False, 4), (3, 3, True, 4), (4, 3, False, 4)}
 
 
 def test_a_capture_with_any_page_beats_one_without(spark, tmp_path):
     copies = [award(1, tender_id="T", blob=NO_PAGE), award(2, tender_id="T", blob="<html>", scraped_at=None)]
-    assert [row.internal_id for row in model.fact_award(spark, write_snapshot(tmp_path, awards=copies)).collect()] == [2]
+    assert kept_ids(spark, write_snapshot(tmp_path, awards=copies)) == [2]
 
 
 def test_null_equals_null_but_not_empty_text(spark, tmp_path):
-    captures = [award(1, tender_id=None), award(2, tender_id=None), award(3, tender_id=""), award(4, tender_id="", value="500000.0")]
-    assert {row.internal_id for row in model.fact_award(spark, write_snapshot(tmp_path, awards=captures)).collect()} == {1, 3, 4}
+    captures = [award(1, tender_id=None), award(2, tender_id=None), award(3, tender_id="")]
+    same_amount_in_other_words = award(4, tender_id="", value="500000.0")
+    assert kept_ids(spark, write_snapshot(tmp_path, awards=[*captures, same_amount_in_other_words])) == [1, 3, 4]
 
 
 def test_de_duplicating_twice_drops_nothing_more(spark, odd_release):
@@ -60,9 +65,12 @@ def test_type_and_level_of_organisations(spark, tmp_path):
         notice(number, organisation_name=name, org_type=kind, portal_type=portal)
         for number, (name, kind, portal) in enumerate(votes)
     ]
-    orgs = model.dim_org(spark, write_snapshot(tmp_path, notices=notices)).select("org_name_raw", "org_type", "govt_level")
-    assert set(bag(orgs)) == {
-        ("Tied", "Bank", "bank"), ("Silent", "Autonomous Body", "central"), ("Mixed", None, "state"), ("Stray", None, "other"),
+    orgs = model.dim_org(spark, write_snapshot(tmp_path, notices=notices))
+    assert set(bag(orgs.select("org_name_raw", "org_type", "govt_level"))) == {
+        ("Tied", "Bank", "bank"),
+        ("Silent", "Autonomous Body", "central"),
+        ("Mixed", None, "state"),
+        ("Stray", None, "other"),
     }
 
 
@@ -76,15 +84,18 @@ def test_concentration_of_an_exact_half_goes_up(spark, tmp_path):
 
 def test_every_combination_of_flag_inputs(spark):
     values = [None, Decimal(1_000_000), Decimal(2_000_000)]
-    terms = list(product([None, -1, 6, 7], [None, Decimal("9999.99"), Decimal(10_000)], [None, Decimal(10_000), Decimal("10000.01")], [False, True]))
+    deposits, fees = [None, Decimal("9999.99"), Decimal(10_000)], [None, Decimal(10_000), Decimal("10000.01")]
+    terms = list(product([None, -1, 6, 7], deposits, fees, [False, True]))
     cases = dict(enumerate(product([None, 0, 1, 2], values, [None, *terms])))
     awards = spark.createDataFrame(
         [(number, f"T{number}", bids, value, value is None) for number, (bids, value, _) in cases.items()],
-        "internal_id long, tender_id string, bids_received int, contract_value_inr decimal(18,2), value_is_suspect boolean",
+        "internal_id long, tender_id string, bids_received int, "
+        "contract_value_inr decimal(18,2), value_is_suspect boolean",
     )
     notices = spark.createDataFrame(
         [(f"T{number}", *term) for number, (_, _, term) in cases.items() if term],
-        "tender_id string, bid_window_days int, emd_inr decimal(18,2), tender_fee_inr decimal(18,2), has_corrigendum boolean",
+        "tender_id string, bid_window_days int, emd_inr decimal(18,2), "
+        "tender_fee_inr decimal(18,2), has_corrigendum boolean",
     )
 
     flagged = flags.with_flags(awards, notices).collect()
@@ -96,7 +107,7 @@ def test_every_combination_of_flag_inputs(spark):
             "f_single_bid": None if bids is None else bids == 1,
             "f_zero_bid": None if bids is None else bids == 0,
             "f_short_window": window in (-1, 6),
-            "f_low_emd": False if deposit is None else None if value is None else value == 2_000_000 and deposit < 10_000,
+            "f_low_emd": deposit is not None and (None if value is None else value == 2_000_000 and deposit < 10_000),
             "f_high_fee": None if fee is None else fee > 10_000,
             "f_corrigendum": amended,
         }

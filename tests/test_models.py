@@ -62,8 +62,8 @@ def test_held_out_labels_influence_nothing(spark, tmp_path, model, field, labels
     def predict(flip_test_labels):
         sides = {number: (number + (flip_test_labels and number % 5 == 0)) % 2 for number in range(60)}
         awards = [
-            award(number, title=["Guards", "Bridge"][number % 2], org_name=f"Board {number % 2}", **{field: labels[side]})
-            for number, side in sides.items()
+            award(n, title=["Guards", "Bridge"][n % 2], org_name=f"Board {n % 2}", **{field: labels[side]})
+            for n, side in sides.items()
         ]
         return predictions(model, spark, write_snapshot(tmp_path / str(flip_test_labels), awards=awards))
 

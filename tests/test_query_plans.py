@@ -32,12 +32,16 @@ def test_only_needed_raw_columns_are_read(spark, odd_dir, plan):
 
 
 @pytest.mark.parametrize("row_group_bytes", [0, snapshot.ROW_GROUP_BYTES], ids=["large", "small"])
-def test_the_award_fact_takes_one_shuffle_per_input_and_one_to_de_duplicate(spark, odd_dir, plan, monkeypatch, row_group_bytes):
+def test_the_award_fact_takes_one_shuffle_per_input_and_one_to_de_duplicate(
+    spark, odd_dir, plan, monkeypatch, row_group_bytes
+):
     monkeypatch.setattr(snapshot, "ROW_GROUP_BYTES", row_group_bytes)
     assert len(re.findall(r"\(\d+\) \w*Exchange", plan(model.fact_award(spark, odd_dir)))) == 3
 
 
-@pytest.mark.parametrize("query", [model.fact_award, model.notice_collapse, vendors.vendor_top_awards, units.state_top_awards])
+@pytest.mark.parametrize(
+    "query", [model.fact_award, model.notice_collapse, vendors.vendor_top_awards, units.state_top_awards]
+)
 def test_every_ranking_window_is_cut_down_before_its_shuffle(spark, odd_dir, plan, query):
     text = plan(query(spark, odd_dir))
     assert len(re.findall(r"row_number\(\), \d+, Partial", text)) == len(re.findall(r"\(\d+\) Window\n", text)) > 0

@@ -34,7 +34,8 @@ DRILL_DOWNS = [
 def test_a_drill_down_for_one_is_its_part_of_the_answer_for_all(spark, sample_release, report, key):
     everything = report(spark, sample_release).collect()
     ((chosen, _),) = Counter(row[key] for row in everything).most_common(1)
-    assert bag(report(spark, sample_release, **{key: chosen})) == Counter(row for row in everything if row[key] == chosen)
+    its_part = Counter(row for row in everything if row[key] == chosen)
+    assert bag(report(spark, sample_release, **{key: chosen})) == its_part
 
 
 @pytest.mark.parametrize(
@@ -77,7 +78,8 @@ def test_search_terms_may_come_in_any_order_and_are_literal(spark, odd_release):
 
 
 def test_rankings_honour_their_filters(spark, sample_release):
-    psus = organisations.org_scorecard(spark, sample_release, rank_by="n_awards", min_awards=5, govt_levels="psu", limit=4)
+    options = {"rank_by": "n_awards", "min_awards": 5, "govt_levels": "psu", "limit": 4}
+    psus = organisations.org_scorecard(spark, sample_release, **options)
     assert bag(psus.select("rank_by", "govt_level")) == {("n_awards", "psu"): 4}
     unknown = central.central_ranking(spark, sample_release, rank_by="awards", org_types="Unknown", limit=2)
     assert bag(unknown.select("org_type")) == {("Unknown",): 2}
@@ -101,7 +103,8 @@ def test_vendor_shares_count_the_vendors_beyond_the_limit(spark, tmp_path):
 
 def test_profile_cards(spark, tmp_path):
     in_delhi = award(1, org_name="NCT of Delhi", value="25000000")
-    half_disclosed = [award(n, org_name="Grid", portal_type="central", value=value) for n, value in ((2, "5000000"), (3, ""))]
+    values = {2: "5000000", 3: ""}
+    half_disclosed = [award(n, org_name="Grid", portal_type="central", value=value) for n, value in values.items()]
     source = write_snapshot(tmp_path, awards=[in_delhi, *half_disclosed])
 
     def card(report, *columns):
@@ -117,7 +120,8 @@ def test_the_anomaly_list_explains_and_filters(spark, odd_dir, odd_release):
     listed = anomalies.anomaly_list(spark, odd_release)
     expected(odd_dir).check("export_anomalies_csv", listed.drop("explanation"))
     assert all(row.explanation.endswith("counted in totals") == row.in_totals for row in listed.collect())
-    assert {row.raw_value for row in anomalies.anomaly_list(spark, odd_release, only_sequence=True).collect()} == {"12345678"}
+    with_sequence = anomalies.anomaly_list(spark, odd_release, only_sequence=True)
+    assert {row.raw_value for row in with_sequence.collect()} == {"12345678"}
 
 
 @pytest.fixture(params=["odd", "sample"])

@@ -33,7 +33,8 @@ def groups_in_order(rows):
 def test_top_per_group_equals_sorting_each_group(lopsided, limit):
     ranked = top_per_group(lopsided, ["key"], [F.desc("score"), "id"], limit).select("key", "rank_no", "id")
     groups = groups_in_order(lopsided)
-    assert bag(ranked) == {(key, rank, row_id): 1 for key in groups for rank, row_id in enumerate(groups[key][:limit], 1)}
+    wanted = [(key, rank, row_id) for key, ids in groups.items() for rank, row_id in enumerate(ids[:limit], 1)]
+    assert bag(ranked) == dict.fromkeys(wanted, 1)
 
 
 def test_best_per_group(lopsided):
@@ -51,7 +52,8 @@ def test_leaderboards_put_nulls_last(spark, limit):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(lopsided, how):
     lookup = lopsided.where("id < 5000").groupBy("key").agg(F.max("id").alias("last"))
-    assert bag(skew.salted_join(lopsided, lookup, "key", row_id="id", how=how)) == bag(lopsided.join(lookup, "key", how))
+    salted = skew.salted_join(lopsided, lookup, "key", row_id="id", how=how)
+    assert bag(salted) == bag(lopsided.join(lookup, "key", how))
 
 
 def test_hot_keys_beyond_the_broadcast_bound_still_join(lopsided, monkeypatch):

@@ -17,12 +17,16 @@ from tests.compare import bag
 from tests.odd_rows import odd_snapshot_rows
 
 
+def as_stored(cell):
+    return cell.isoformat() if isinstance(cell, datetime) else cell
+
+
 def write_database(path, feed, captures, *statements) -> str:
     tables = {f"{feed}_listings": [one.listing for one in captures], f"{feed}_details": [one.page for one in captures]}
     with closing(sqlite3.connect(path)) as database:
         for table, rows in tables.items():
             columns = RAW_SCHEMAS[table].names
-            cells = [[str(row[name]) if name == "scraped_at" and row[name] else row[name] for name in columns] for row in rows if row]
+            cells = [[as_stored(row[name]) for name in columns] for row in rows if row]
             database.execute(f"CREATE TABLE {table} (internal_id INTEGER PRIMARY KEY, {', '.join(columns[1:])})")
             database.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})", cells)
         database.executescript(";".join(statements))
@@ -35,7 +39,10 @@ def test_an_import_is_an_exact_copy_however_often_it_runs(spark, tmp_path):
     original = Snapshot(spark, write_snapshot(tmp_path / "original", **rows))
     files = {
         "award_files": [write_database(tmp_path / f"awards #{n}?.db", "award", rows["awards"][n::2]) for n in range(2)],
-        "notice_files": [write_database(tmp_path / "notices.db", "notice", rows["notices"]), write_database(tmp_path / "empty.db", "notice", [])],
+        "notice_files": [
+            write_database(tmp_path / "notices.db", "notice", rows["notices"]),
+            write_database(tmp_path / "empty.db", "notice", []),
+        ],
     }
     before = [file.read_bytes() for file in sorted(tmp_path.glob("*.db*"))]
 
@@ -61,7 +68,7 @@ def test_one_file_is_cut_into_slices_however_sparse_its_ids_are(spark, tmp_path)
 
 
 def test_the_scrapers_own_names_are_understood(spark, tmp_path):
-    renames = ["ALTER TABLE award_listings RENAME listing_year TO year", "ALTER TABLE award_listings RENAME TO aoc_tenders"]
+    renames = [f"ALTER TABLE award_listings RENAME {change}" for change in ("listing_year TO year", "TO aoc_tenders")]
     file = write_database(tmp_path / "awards.db", "award", [award(1, listing_year="2019")], *renames)
     assert read_sqlite_tables(spark, {"award_listings": [file]})["award_listings"].first().listing_year == 2019
 

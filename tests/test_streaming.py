@@ -56,7 +56,8 @@ def run_with_a_crash(pages, tmp_path):
 def test_streamed_awards_equal_the_fact(spark, odd_dir, pages, run_with_a_crash):
     stored = run_with_a_crash(lambda inbox, output: follow.follow_awards(spark, inbox, odd_dir, output))
     with_page = {page["internal_id"] for page in pages}
-    n_pages = Counter(row["kept_id"] for row in expected(odd_dir).rows("award_dedup") if row["internal_id"] in with_page)
+    copies = expected(odd_dir).rows("award_dedup")
+    n_pages = Counter(row["kept_id"] for row in copies if row["internal_id"] in with_page)
     facts = [{**row, "n_pages": n_pages[row["internal_id"]]} for row in expected(odd_dir).rows("fact_award")]
     assert bag(stored) == columns_of([row for row in facts if row["has_detail"]], stored.columns)
 
@@ -69,13 +70,15 @@ def test_each_risky_award_raises_one_alert(spark, odd_dir, run_with_a_crash):
     risky = [row for row in flagged if row["risk_score"] >= 5 and staged[row["internal_id"]]["has_detail"]]
 
     assert len(risky) > 20
-    assert Counter((kept_id[row.internal_id], row.risk_score) for row in alerts) == columns_of(risky, ["internal_id", "risk_score"])
+    alerted = Counter((kept_id[row.internal_id], row.risk_score) for row in alerts)
+    assert alerted == columns_of(risky, ["internal_id", "risk_score"])
     assert all(row[name] == staged[row.internal_id][name] for row in alerts for name in AWARD_IDENTITY)
 
 
 def test_pages_are_counted_once_under_their_own_day(spark, pages, run_with_a_crash):
     days = run_with_a_crash(lambda inbox, output: follow.follow_intake(spark, inbox, output))
-    assert dict(days.select("scrape_day", "n_pages").collect()) == Counter(page["scraped_at"] and page["scraped_at"].date() for page in pages)
+    scrape_days = [page["scraped_at"] and page["scraped_at"].date() for page in pages]
+    assert dict(days.select("scrape_day", "n_pages").collect()) == Counter(scrape_days)
 
 
 def test_a_file_that_is_years_late_still_counts_with_its_faults(spark, tmp_path):
