@@ -16,14 +16,25 @@ from pyspark.sql import functions as F
 from bidsift.linkage import clusters, entities, similar
 from bidsift.models import awards
 from bidsift.plans import audit, build, ingest, maintenance, model
-from bidsift.reports import anomalies, central, organisations, overview, search, states, units, vendors
+from bidsift.reports import (
+    adhoc,
+    anomalies,
+    central,
+    organisations,
+    overview,
+    reliability,
+    search,
+    states,
+    units,
+    vendors,
+)
 from bidsift.session import get_session
 from bidsift.sources.csv_files import export_csv
 from bidsift.streaming import follow
 
 _MODULES = (
     ingest, build, maintenance, audit, follow, model, overview, search, vendors, organisations, states, central, units,
-    anomalies, clusters, similar, entities, awards,
+    anomalies, reliability, adhoc, clusters, similar, entities, awards,
 )
 _AUDITS = (audit.audit_release, audit.release_checks)
 _NUMBER_TYPES = {"int": int, "float": float, "tuple[int, int]": int}

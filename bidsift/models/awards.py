@@ -1,20 +1,27 @@
-"""Three models over the award fact. Each returns every award with its label, split and prediction."""
+"""Three models over the award fact, each of which returns every award with its label, split and prediction."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.models.examples import categories, make_examples, training_rows, with_prediction, words
+from bidsift.functions.numbers import percentage
+from bidsift.models.examples import N_FEATURES, categories, make_examples, training_rows, with_prediction, words
+from bidsift.operators import measures
+from bidsift.operators.dimensions import with_org_name
 from bidsift.plans.tables import Tables
 
 LEARNED_TYPES = ("Works", "Goods", "Services")
 MAX_ITERATIONS = 20
 # The ridge penalty counts as this many examples, so a buyer or vendor needs evidence to move an estimate.
 PRIOR_EXAMPLES = 10
+# Unseen words count as this many in all. Adding one per hash slot would drown the rarer types' own words.
+PRIOR_WORDS = 1_000
 
 
 def single_bid_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +63,45 @@ def tender_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_prediction(examples, "predicted_type", F.lit((seen_types or LEARNED_TYPES)[0]))
 
     types = F.lit(seen_types)
-    model = NaiveBayes(labelCol="target").fit(training_rows(examples, F.array_position(types, F.col("label")) - 1))
+    train = training_rows(examples, F.array_position(types, F.col("label")) - 1)
+    model = NaiveBayes(labelCol="target", smoothing=PRIOR_WORDS / N_FEATURES).fit(train)
     return with_prediction(model.transform(examples), "predicted_type", F.get(types, F.col("prediction").cast("int")))
 
 
 def undisclosed_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typical value in rupees for an award of its kind, to size what buyers leave undisclosed.
+    """A typical value in rupees for an award of its kind, whether or not its buyer disclosed one.
 
     A ridge regression of the logarithm of clean values, held within the range that it has seen. The estimate
-    is a median, so sums of estimates understate totals. With nothing to learn from it is null.
+    is a median, so add it up with ``disclosure_gap`` rather than by hand. With nothing to learn from it is null.
+    """
+    estimates = _estimate_values(Tables.open(spark, data_dir).fact_award)
+    return with_prediction(estimates, "estimated_value_inr", F.col("estimate"))
+
+
+def disclosure_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roughly how much of each organisation's spending its published total leaves out.
+
+    Adds up the value model's estimates for the awards without a usable value. Medians understate a sum, so
+    they are scaled by the factor that makes them add up to the true total of the held-out awards.
     """
+    tables = Tables.open(spark, data_dir)
+    estimates = _estimate_values(tables.fact_award, keep=["org_id", "contract_value_inr", "value_is_suspect"])
+    (scale,) = estimates.where(F.col("split") == "test").agg(F.sum("label") / F.sum("estimate")).first()
+
+    undisclosed = F.when(F.col("value_is_suspect"), F.col("estimate") * (scale or 1.0)).otherwise(0)
+    missing = F.round(F.sum(undisclosed))
+    gaps = estimates.where(F.isnotnull("org_id")).groupBy("org_id").agg(
+        F.count("*").alias("n_awards"),
+        F.count_if("value_is_suspect").alias("n_undisclosed"),
+        measures.disclosed_value().alias("total_value"),
+        missing.alias("estimated_gap_inr"),
+        percentage(missing, missing + F.zeroifnull(measures.disclosed_value())).alias("estimated_gap_pct"),
+    )
+    return with_org_name(gaps, tables.org_names, "org_name").select("org_id", "org_name", *gaps.columns[1:])
+
+
+def _estimate_values(awards: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The awards as examples, each with an ``estimate`` in whole rupees."""
     context = categories(
         org="org_id",
         vendor="vendor_id",
@@ -75,16 +111,15 @@ def undisclosed_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
         bids=F.ceil(F.log2("bids_received")),
     )
     label = F.when(F.col("value_quality") == "clean", F.col("contract_value_inr"))
-    tokens = F.concat(words("title", "description"), context)
-    examples = make_examples(Tables.open(spark, data_dir).fact_award, label, tokens)
+    examples = make_examples(awards, label, F.concat(words("title", "description"), context), keep)
     train = training_rows(examples, F.log("label"))
     n_train, lowest, highest = train.agg(F.count("*"), F.min("target"), F.max("target")).first()
     if lowest == highest:
-        return with_prediction(examples, "estimated_value_inr", F.round(F.exp(F.lit(lowest))))
+        return examples.withColumn("estimate", F.round(F.exp(F.lit(lowest))))
 
     model = LinearRegression(solver="l-bfgs", **_ridge_settings(n_train)).fit(train)
     bounded = F.least(F.greatest("score", F.lit(lowest)), F.lit(highest))
-    return with_prediction(_with_score(examples, model), "estimated_value_inr", F.round(F.exp(bounded)))
+    return _with_score(examples, model).withColumn("estimate", F.round(F.exp(bounded)))
 
 
 def _with_score(examples: DataFrame, model: LogisticRegressionModel | LinearRegressionModel) -> DataFrame:

@@ -6,6 +6,8 @@ size of a model whatever the size of the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +28,16 @@ def categories(**values: Column | str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def make_examples(awards: DataFrame, label: Column, tokens: Column) -> DataFrame:
-    """Store ``internal_id``, ``label``, ``split`` and ``features`` for every award.
+def make_examples(awards: DataFrame, label: Column, tokens: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Store ``internal_id``, ``label``, ``split``, ``features`` and the columns to ``keep`` for every award.
 
     One labelled award in five is held out as ``test`` and never learned from.
     """
-    split = (
-        F.when(F.isnull("label"), "unlabelled").when(F.col("internal_id") % TEST_ONE_IN == 0, "test").otherwise("train")
-    )
-    described = awards.select("internal_id", label.alias("label"), tokens.alias("tokens")).withColumn("split", split)
+    held_out = F.col("internal_id") % TEST_ONE_IN == 0
+    split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
+    described = awards.select("internal_id", *keep, label.alias("label"), tokens.alias("tokens"))
     hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="tokens", outputCol="features")
-    return materialize(hashing.transform(described).drop("tokens"), "examples")
+    return materialize(hashing.transform(described.withColumn("split", split)).drop("tokens"), "examples")
 
 
 def training_rows(examples: DataFrame, target: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField
 
 from bidsift.operators import crosswalk, dedup, facts, staging
 from bidsift.operators.tallies import labelled
-from bidsift.session import side_by_side
+from bidsift.session import materialize, side_by_side
 from bidsift.sources.csv_files import read_register_csv
 from bidsift.sources.release import write_table
 from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES
@@ -71,19 +71,23 @@ def merge_delivery(table: UpsertTable, listings: DataFrame, details: DataFrame,
     New awards are inserted, and a better copy replaces the stored one; only those rows are written. A
     delivery that comes again, whole or after a stop, therefore changes nothing.
     """
-    arrivals = dedup.keep_best_captures(staging.stage_awards(listings, details))
-    arrivals = facts.with_award_facts(arrivals).withColumn("first_delivery", F.lit(delivery))
+    captures = facts.with_award_facts(dedup.keep_best_captures(staging.stage_awards(listings, details)))
+    arrivals = captures.selectExpr("award_key", *facts.AWARD_FACT_COLUMNS).withColumn("first_delivery", F.lit(delivery))
     version = table.version()
-    if version is not None:
-        stored = table.read().select(
-            "award_key",
-            dedup.capture_preference().alias("stored_preference"),
-            F.col("first_delivery").alias("stored_delivery"),
-        )
-        arrivals = (
-            arrivals.join(stored, "award_key", "left")
-            .where(F.isnull("stored_delivery") | (dedup.capture_preference() < F.col("stored_preference")))
-            .withColumn("first_delivery", F.coalesce("stored_delivery", "first_delivery"))
-        )
-    changes = arrivals.selectExpr("award_key", *facts.AWARD_FACT_COLUMNS, "first_delivery")
-    table.upsert(changes, 0 if version is None else version + 1)
+    if version is None:
+        table.upsert(arrivals, 0)
+    else:
+        table.upsert(_new_or_better(materialize(arrivals, "delivery"), table.read()), version + 1)
+
+
+def _new_or_better(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    # The semi-join lets Spark broadcast a small delivery's keys, so that the table is scanned but not shuffled.
+    rivals = stored.join(arrivals, "award_key", "left_semi").select(
+        "award_key", dedup.capture_preference().alias("rival"), F.col("first_delivery").alias("rival_delivery")
+    )
+    return (
+        arrivals.join(rivals, "award_key", "left")
+        .where(F.isnull("rival") | (dedup.capture_preference() < F.col("rival")))
+        .withColumn("first_delivery", F.coalesce("rival_delivery", "first_delivery"))
+        .drop("rival", "rival_delivery")
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, wraps
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,14 @@ from bidsift.sources.snapshot import Snapshot
 
 MODEL_TABLES = ("dim_org", "dim_vendor", "fact_award", "fact_tender", "flag_award")
 
+_RECIPES: dict[str, Callable[[Tables], DataFrame]] = {}
+
 
 def publishable(recipe: Callable[[Tables], DataFrame]) -> cached_property[DataFrame]:
     """Makes a recipe a property that reads the release's table of that name if there is one."""
-
-    @wraps(recipe)
-    def read_or_derive(tables: Tables) -> DataFrame:
-        name = recipe.__name__
-        return tables.release.read(name) if tables.release.has(name) else recipe(tables)
-
-    return cached_property(read_or_derive)
+    name = recipe.__name__
+    _RECIPES[name] = recipe
+    return cached_property(lambda tables: tables.release.read(name) if tables.release.has(name) else recipe(tables))
 
 
 class Tables:
@@ -44,9 +42,14 @@ class Tables:
         """The tables of a folder that holds a raw snapshot, a published release, or both."""
         return cls(Snapshot(spark, data_dir), Release(spark, data_dir))
 
+    @staticmethod
+    def names() -> list[str]:
+        """The names of all tables that can be published."""
+        return list(_RECIPES)
+
     def derive(self, name: str) -> DataFrame:
         """A publishable table computed afresh from its inputs, even if the release has an earlier one."""
-        return getattr(Tables, name).func.__wrapped__(self)
+        return _RECIPES[name](self)
 
     # Staging and model
 

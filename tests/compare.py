@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from bidsift.sources.schemas import RAW_SCHEMAS
 from bidsift.specifications import Specifications
 
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def bag(rows: DataFrame) -> Counter:
     """The rows without their order."""
@@ -60,9 +62,10 @@ class Expected:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
     def check(self, name: str, actual: DataFrame) -> None:
-        """Assert the same columns and exactly the same rows."""
+        """Assert the same columns of the same types, and exactly the same rows."""
         result = self.result(name)
-        assert actual.columns == result.columns
+        types = (str(kind).lower() for kind in result.types)
+        assert actual.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in zip(result.columns, types)]
         found, specified = bag(actual), Counter(result.fetchall())
         assert (list(found - specified)[:3], list(specified - found)[:3]) == ([], [])
 

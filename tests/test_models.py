@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
 
-from bidsift.models.awards import LEARNED_TYPES, single_bid_model, tender_type_imputation, undisclosed_value_model
+from bidsift.models.awards import (
+    LEARNED_TYPES,
+    disclosure_gap,
+    single_bid_model,
+    tender_type_imputation,
+    undisclosed_value_model,
+)
 from tests.builders import NO_PAGE, award, write_snapshot
 from tests.compare import expected
 
@@ -89,3 +96,18 @@ def test_answers_without_anything_to_learn_from(spark, tmp_path):
 def test_a_single_example_is_enough_for_a_valid_answer(spark, tmp_path, model):
     predicted = predictions(model, spark, write_snapshot(tmp_path, awards=[award(1), award(6, blob=NO_PAGE)]))
     assert all(map(IS_VALID[model], predicted.values()))
+
+
+def test_the_disclosure_gap_recovers_values_that_were_hidden(spark, tmp_path):
+    draw = random.Random(4)
+    sizes = {"Bridge": 5_000_000, "Stationery": 40_000}
+    titles = [draw.choice(list(sizes)) for _ in range(6_000)]
+    values = [round(sizes[title] * draw.lognormvariate(0, 0.7)) for title in titles]
+    hidden = set(range(0, len(values), 3))
+    awards = [award(n, title=titles[n], value="" if n in hidden else str(value)) for n, value in enumerate(values)]
+    source = write_snapshot(tmp_path, awards=[*awards, award(-1, org_name="Open Board")])
+
+    gaps = {row.org_name: row for row in disclosure_gap(spark, source).collect()}
+    assert gaps["Odisha"].n_undisclosed == len(hidden)
+    assert gaps["Odisha"].estimated_gap_inr == pytest.approx(sum(values[n] for n in hidden), rel=0.1)
+    assert gaps["Open Board"][2:] == (1, 0, 500_000, 0, 0)

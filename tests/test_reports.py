@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from bidsift.reports import anomalies, central, organisations, search, states, units, vendors
+from bidsift.reports import adhoc, anomalies, central, organisations, search, states, units, vendors
 from tests.builders import award, write_snapshot
 from tests.compare import bag, expected
 
@@ -166,3 +166,15 @@ def test_quantiles_are_own_amounts_within_one_percent_in_rank(spark, source_and_
             assert row[name] in own
             assert sum(value < row[name] for value in own) <= (share + 0.01) * len(own)
             assert sum(value <= row[name] for value in own) >= (share - 0.01) * len(own)
+
+
+def test_sql_runs_on_a_release_and_on_a_snapshot_alike(spark, odd_dir, odd_release):
+    statement = "SELECT risk_score, count(*) AS n_awards FROM Fact_Award JOIN flag_award USING (internal_id) GROUP BY 1"
+    for folder in (odd_release, odd_dir):
+        expected(odd_dir).check("sum_risk", adhoc.run_sql(spark, folder, statement))
+
+
+def test_only_a_whole_result_is_handed_to_pandas(spark):
+    assert len(adhoc.to_pandas(spark.range(3), max_rows=3)) == 3
+    with pytest.raises(ValueError, match="more than 3 rows"):
+        adhoc.to_pandas(spark.range(4), max_rows=3)
