@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("bidsift").setLevel(logging.INFO)
     try:
         result = function(get_session(), **arguments)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
     result = _ordered(result, order)
@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
         output = command.add_argument_group("output")
-        output.add_argument("--csv", metavar="DIR", help="write the whole result as CSV, replacing that folder")
+        output.add_argument("--csv", metavar="DIR", help="write the whole result as CSV, replacing an earlier export")
         output.add_argument("--show", metavar="N", type=int, default=40, help="rows to print (default: 40)")
         output.add_argument("--order-by", metavar="COLUMN[:desc]", nargs="+", default=[])
     return parser

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from bidsift.operators.ranking import best_per_group
 from bidsift.operators.skew import salted_join
 
+# A bid window under this many days is short, and a tender fee above this amount is high.
 SHORT_WINDOW_DAYS = 7
 HIGH_FEE_RUPEES = 10_000
-# A bidder's deposit (EMD) is low if it is under 1/200, or 0.5%, of a contract above this value.
+# A bidder's deposit (EMD) is low if it is under this share of a contract above this value.
+LOW_EMD_SHARE = Decimal("0.005")
 LOW_EMD_CONTRACT_RUPEES = 1_000_000
-LOW_EMD_DIVISOR = 200
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def with_flags(awards: DataFrame, collapsed_notices: DataFrame, tender_counts: D
 
 def _flag_rules() -> dict[str, Column]:
     bids, value, deposit = F.col("bids_received"), F.col("contract_value_inr"), F.col("emd_inr")
-    thin_deposit = (value > LOW_EMD_CONTRACT_RUPEES) & (deposit * LOW_EMD_DIVISOR < value)
+    thin_deposit = (value > LOW_EMD_CONTRACT_RUPEES) & (deposit < value * LOW_EMD_SHARE)
     return {
         "f_single_bid": bids == 1,
         "f_zero_bid": bids == 0,

@@ -1,7 +1,7 @@
 """One function for each table of the data set.
 
 ``data_dir`` is a raw snapshot, from which the table is derived, or a published release, from which it is
-read. See ``bidsift.plans.tables`` for what follows from what.
+read. ``source_dir`` is always a raw snapshot. See ``bidsift.plans.tables`` for what follows from what.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bidsift.operators import dedup, facts, marts, staging
 from bidsift.operators.tallies import labelled
 from bidsift.plans.tables import Tables
+from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES
 from bidsift.sources.snapshot import Snapshot
 
 
@@ -37,14 +38,15 @@ def contract_value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stg_award(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every capture of an award, joined to its page and typed. Re-scrapes are still there."""
-    return Tables.open(spark, data_dir).stg_award.drop(*staging.UNCLEANED_NAME_COLUMNS)
+def stg_award(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every capture of an award, typed, beside the blob that it was read from. Re-scrapes are still there."""
+    listings, details = Snapshot(spark, source_dir).read_feed(AWARD_TABLES)
+    return staging.stage_awards(listings, details).drop(*staging.UNCLEANED_NAME_COLUMNS)
 
 
-def stg_tender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every capture of a tender notice, joined to its page and typed."""
-    return Tables.open(spark, data_dir).stg_tender
+def stg_tender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every capture of a tender notice, typed, beside the blob that it was read from."""
+    return staging.stage_notices(*Snapshot(spark, source_dir).read_feed(NOTICE_TABLES))
 
 
 def org_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:

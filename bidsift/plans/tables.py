@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.operators import crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, skew, staging
@@ -51,15 +51,15 @@ class Tables:
         """A publishable table computed afresh from its inputs, even if the release has an earlier one."""
         return _RECIPES[name](self)
 
-    # Staging and model
+    # Staging and model. The blobs stay in the snapshot: they are half of all bytes, and nothing later needs them.
 
     @publishable
     def stg_award(self) -> DataFrame:
-        return staging.stage_awards(*self.snapshot.read_feed(AWARD_TABLES))
+        return staging.stage_awards(*self.snapshot.read_feed(AWARD_TABLES)).drop("raw_json")
 
     @publishable
     def stg_tender(self) -> DataFrame:
-        return staging.stage_notices(*self.snapshot.read_feed(NOTICE_TABLES))
+        return staging.stage_notices(*self.snapshot.read_feed(NOTICE_TABLES)).drop("raw_json")
 
     @publishable
     def dim_org(self) -> DataFrame:
@@ -250,14 +250,14 @@ class Tables:
             return vendors.join(self.vendor_company.drop("name_raw"), "vendor_id", "left")
         return crosswalk.look_up_companies(self.dim_vendor, self.company_match_keys)
 
-    def with_flags(self, awards: DataFrame, org_id: str | None = None) -> DataFrame:
+    def with_flags(self, awards: DataFrame, org_id: Column | str | None = None) -> DataFrame:
         """Add their flags and ``risk_score`` to any rows of ``fact_award``.
 
         If all the rows belong to one organisation, naming it saves reading the flags of the others.
         """
         if not self.release.has("flag_award"):
             return self._work_out_flags(awards)
-        published = self.flag_award if org_id is None else self.flag_award.where(F.col("org_id") == org_id)
+        published = self.flag_award if org_id is None else self.flag_award.where(F.col("org_id").eqNullSafe(org_id))
         return awards.join(published.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
 
     def _work_out_flags(self, awards: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def vendor_search(
     """The vendors whose name holds the keyword, shortest and so closest name first, with their key figures."""
     tables = Tables.open(spark, data_dir)
     closest = _closest_names(tables.dim_vendor, "name_raw", "vendor_id", keyword, wildcards, limit)
-    return closest.join(tables.sum_vendor, "vendor_id", "left").select(
+    return closest.join(tables.sum_vendor, "vendor_id").select(
         "rank_no", "vendor_id", "name_raw", "address_raw", "n_awards", "total_value", "single_bid_pct", "n_orgs"
     )
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.functions import keys
 from bidsift.functions.numbers import crore
+from bidsift.functions.text import clean_text
 from bidsift.operators.ranking import top_per_group
 from bidsift.operators.tallies import labelled
 from bidsift.plans.tables import Tables
@@ -40,8 +42,13 @@ def top_procuring_units(
 def state_top_awards(spark: SparkSession, data_dir: str, *, state: str | None = None, limit: int = 300) -> DataFrame:
     """The largest awards of a state and of each procuring unit in it. A rank beyond the limit is null."""
     tables = Tables.open(spark, data_dir)
-    largest = _largest_at_both_levels(narrowed(tables.awards_in_states, "state", state), "state", "unit", limit)
-    return for_display(tables.with_flags(largest)).select(
+    awards, org_id = narrowed(tables.awards_in_states, "state", state), None
+    if state is not None:
+        # The state is also the buyer of its awards, and published facts are sorted by buyer.
+        org_id = keys.org_id(clean_text(F.lit(state)))
+        awards = awards.where(F.col("org_id").eqNullSafe(org_id))
+    largest = _largest_at_both_levels(awards, "state", "unit", limit)
+    return for_display(tables.with_flags(largest, org_id)).select(
         "internal_id", "state", "unit", F.col("rank_in_parent").alias("rank_in_state"), "rank_in_unit", *LISTED_COLUMNS
     )
 

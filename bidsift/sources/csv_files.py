@@ -44,8 +44,9 @@ def export_csv(rows: DataFrame, path: str) -> None:
     """Write any result as a folder of CSV files in place of an earlier export.
 
     Sorted rows keep their order across the files, taken by name. Null is written as an empty cell and
-    empty text as ``""``.
+    empty text as ``""``. Raises ``FileExistsError`` for a folder that holds anything else.
     """
+    Location(rows.sparkSession, path).require_replaceable(".csv")
     rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
 
 

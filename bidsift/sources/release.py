@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.session import side_by_side
+from bidsift.sources.scans import Scans
 from bidsift.sources.schemas import SourceError
 from bidsift.sources.storage import Location
 
@@ -39,6 +40,7 @@ ROW_ORDER = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of an earlier table, and return them as read from the new files."""
+    Location(rows.sparkSession, path).require_replaceable(".parquet")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -49,7 +51,7 @@ class Release:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Location(spark, str(path))
-        self._scans: dict[str, DataFrame] = {}
+        self._scans = Scans(lambda table: spark.read.parquet(self.location(table).uri))
 
     def location(self, table: str) -> Location:
         return (self.folder / "staging" if table in STAGING_TABLES else self.folder) / f"{table}.parquet"
@@ -61,8 +63,6 @@ class Release:
         """A published table. Raises ``SourceError`` if it is absent or half written."""
         if not self.has(table):
             raise SourceError(f"table {table} is not published in {self.folder.uri}")
-        if table not in self._scans:
-            self._scans[table] = self.spark.read.parquet(self.location(table).uri)
         return self._scans[table]
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:

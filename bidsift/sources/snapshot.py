@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bidsift.session import side_by_side, spread
 from bidsift.sources.csv_files import read_register_csv
+from bidsift.sources.scans import Scans
 from bidsift.sources.schemas import PERSONAL_COLUMNS, RAW_SCHEMAS, SourceError, check_schema
 from bidsift.sources.storage import Location
 
@@ -23,7 +25,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str, register_csv: str | None = None) -> None:
         self.spark = spark
         self.folder = Location(spark, str(path))
-        self._scans = {"company_register": read_register_csv(spark, register_csv)} if register_csv else {}
+        self._scans = Scans(self._scan)
+        if register_csv:
+            self._scans["company_register"] = read_register_csv(spark, register_csv)
 
     def location(self, table: str) -> Location:
         return self.folder / f"{table}.parquet"
@@ -33,13 +37,6 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """The table's declared columns, without personal data. Raises ``SourceError`` if any are missing."""
-        if table not in self._scans:
-            if not self.has(table):
-                raise SourceError(f"table {table} is missing: there is nothing at {self.location(table).uri}")
-            rows = self.spark.read.parquet(self.location(table).uri)
-            check_schema(table, rows.schema)
-            columns = [name for name in RAW_SCHEMAS[table].names if name not in PERSONAL_COLUMNS]
-            self._scans[table] = rows if rows.columns == columns else rows.select(columns)
         return self._scans[table]
 
     def read_for_parsing(self, table: str) -> DataFrame:
@@ -56,3 +53,15 @@ class Snapshot:
     def read_feed(self, tables: Sequence[str]) -> list[DataFrame]:
         """``read_for_parsing`` for several tables, whose files are listed and checked side by side."""
         return side_by_side(self.spark, self.read_for_parsing, tables)
+
+    def _scan(self, table: str) -> DataFrame:
+        files = self.location(table)
+        if not files.exists():
+            raise SourceError(f"table {table} is missing: there is nothing at {files.uri}")
+        try:
+            rows = self.spark.read.parquet(files.uri)
+        except AnalysisException as error:
+            raise SourceError(f"table {table} has no readable Parquet files at {files.uri}") from error
+        check_schema(table, rows.schema)
+        columns = [name for name in RAW_SCHEMAS[table].names if name not in PERSONAL_COLUMNS]
+        return rows if rows.columns == columns else rows.select(columns)

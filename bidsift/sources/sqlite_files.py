@@ -74,8 +74,9 @@ def _typed(table: str, field: StructField) -> Column:
     text = F.col(field.name).cast("string")
     if isinstance(field.dataType, StringType):
         return text.alias(field.name)
-    value = text.try_cast(field.dataType)
-    complaint = F.concat(F.lit(f"{table}.{field.name} is not a {field.dataType.simpleString()}: "), text)
+    # Some writers store whole numbers as reals, which SQLite prints as "2015.0".
+    value = F.regexp_replace(text, r"\.0\z", "").try_cast(field.dataType)
+    complaint = F.concat(F.lit(f"{table}.{field.name} cannot be read as {field.dataType.simpleString()}: "), text)
     return F.when(value.isNull() & (text != ""), F.raise_error(complaint)).otherwise(value).alias(field.name)
 
 

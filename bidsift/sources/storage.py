@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = "{part-*SUFFIX,_SUCCESS,_temporary,__magic*,.*.crc}"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -52,6 +54,19 @@ class Location:
         entries = files.listStatus(path) if files.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def require_replaceable(self, suffix: str) -> None:
+        """Raise ``FileExistsError`` unless overwriting would replace nothing but an earlier output of this kind."""
+        files, path = self._resolve()
+        if not files.exists(path):
+            return
+        if files.isFile(path):
+            replaceable = self.name.endswith(suffix)
+        else:
+            own = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_SPARK_OUTPUT.replace("SUFFIX", suffix))
+            replaceable = len(files.listStatus(path, own)) == len(files.listStatus(path))
+        if not replaceable:
+            raise FileExistsError(f"{self.uri} holds more than an earlier output and is not overwritten")
+
     def touch(self) -> None:
         files, path = self._resolve()
         files.create(path).close()

@@ -94,6 +94,7 @@ def test_the_register_may_come_as_csv(spark, odd_dir, odd_release, tmp_path):
     ("damage", "message"),
     [
         (lambda file: file.unlink(), "table notice_listings is missing"),
+        (lambda file: (file.unlink(), file.mkdir()), "table notice_listings has no readable Parquet files"),
         (lambda file: pq.write_table(pq.read_table(file).drop(["title"]), file), "column title is missing"),
         (
             lambda file: pq.write_table(pq.read_table(file).set_column(0, "internal_id", [["1"]]), file),

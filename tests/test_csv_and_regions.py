@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from bidsift.plans import ingest
 from bidsift.reports import anomalies, states
 from bidsift.sources.csv_files import export_csv, read_export, read_register_csv
+from bidsift.sources.release import write_table
 from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
 from tests.builders import company
 from tests.compare import bag, expected, exported
@@ -48,6 +49,14 @@ def test_typed_values_survive_and_replace_an_earlier_export(spark, tmp_path):
     assert bag(read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
 
 
+def test_a_folder_with_other_contents_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for write in (export_csv, write_table):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.csv"]
+
+
 def test_exported_anomalies_are_in_order_across_files(spark, odd_dir, odd_release, tmp_path):
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.enabled", "false")

@@ -36,8 +36,8 @@ def test_null_equals_null_but_not_empty_text(spark, tmp_path):
     assert kept_ids(spark, write_snapshot(tmp_path, awards=[*captures, same_amount_in_other_words])) == [1, 3, 4]
 
 
-def test_de_duplicating_twice_drops_nothing_more(spark, odd_release):
-    once = dedup.keep_best_captures(model.stg_award(spark, odd_release))
+def test_de_duplicating_twice_drops_nothing_more(spark, odd_dir):
+    once = dedup.keep_best_captures(model.stg_award(spark, odd_dir))
     assert dedup.keep_best_captures(once).count() == once.count()
 
 

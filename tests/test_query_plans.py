@@ -49,7 +49,11 @@ def test_every_ranking_window_is_cut_down_before_its_shuffle(spark, odd_dir, pla
 
 def test_a_drill_down_pushes_its_id_into_the_scan(spark, odd_release, plan):
     assert "EqualTo(vendor_id,abc)" in plan(vendors.vendor_top_awards(spark, odd_release, vendor_id="abc"))
-    assert plan(organisations.org_flagged_awards(spark, odd_release, org_id="abc")).count("EqualTo(org_id,abc)") == 2
+    for awards_with_flags in (
+        organisations.org_flagged_awards(spark, odd_release, org_id="abc"),
+        units.state_top_awards(spark, odd_release, state="Odisha"),
+    ):
+        assert len(re.findall(r"PushedFilters: .*Equal\w+\(org_id,\w+\)", plan(awards_with_flags))) == 2
 
 
 def test_overview_reports_on_a_release_read_summaries_only(spark, odd_release, plan):

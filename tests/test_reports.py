@@ -38,6 +38,13 @@ def test_a_drill_down_for_one_is_its_part_of_the_answer_for_all(spark, sample_re
     assert bag(report(spark, sample_release, **{key: chosen})) == its_part
 
 
+@pytest.mark.parametrize("state", ["Odisha", "odisha", "Telangana", "", " &amp; ", "Grid Power Ltd||"])
+def test_oddly_spelt_states_can_be_drilled_into(spark, odd_dir, odd_release, state):
+    wanted = [tuple(row.values()) for row in expected(odd_dir).rows("state_top_awards") if row["state"] == state]
+    assert wanted
+    assert bag(units.state_top_awards(spark, odd_release, state=state)) == Counter(wanted)
+
+
 @pytest.mark.parametrize(
     ("report", "options"),
     [

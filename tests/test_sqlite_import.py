@@ -67,10 +67,12 @@ def test_one_file_is_cut_into_slices_however_sparse_its_ids_are(spark, tmp_path)
     assert listings.rdd.getNumPartitions() == 8
 
 
-def test_the_scrapers_own_names_are_understood(spark, tmp_path):
+def test_the_scrapers_own_names_and_loose_types_are_understood(spark, tmp_path):
+    awards = [award(number, listing_year=year) for number, year in enumerate(["2019", 2019.0, ""])]
     renames = [f"ALTER TABLE award_listings RENAME {change}" for change in ("listing_year TO year", "TO aoc_tenders")]
-    file = write_database(tmp_path / "awards.db", "award", [award(1, listing_year="2019")], *renames)
-    assert read_sqlite_tables(spark, {"award_listings": [file]})["award_listings"].first().listing_year == 2019
+    file = write_database(tmp_path / "awards.db", "award", awards, *renames)
+    listings = read_sqlite_tables(spark, {"award_listings": [file]})["award_listings"]
+    assert [row.listing_year for row in listings.collect()] == [2019, 2019, None]
 
 
 @pytest.mark.parametrize(
