@@ -12,6 +12,8 @@ strangers in the join's condition, so that they are never emitted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from bidsift.session import materialize, spread
 # Trigrams are hashed to this many codes, which bounds their broadcast counts. A collision only adds candidates.
 TRIGRAM_CODES = 2**18
 MASKS = ("mask0", "mask1", "mask2", "mask3")
+MEMBER_COLUMNS = ("id", "size", "slack", *MASKS)
 MAX_SPLITS = 4
 # Shuffling one more bucket entry costs about as much as comparing this many masks.
 COMPARISONS_PER_ENTRY = 60
@@ -38,6 +41,7 @@ def overlapping_pairs(
     own_trigrams: Column,
     left_slack: Column,
     right_slack: Column,
+    finer_buckets: Callable[[DataFrame], DataFrame] | None = None,
     comparisons_per_entry: float = COMPARISONS_PER_ENTRY,
 ) -> DataFrame:
     """Pairs of different texts, ``left`` and ``right``, that include every pair within both slacks.
@@ -45,6 +49,9 @@ def overlapping_pairs(
     ``texts`` has a unique column ``text`` and is read several times, so it should be stored. The three
     expressions are over its columns, and the slacks may also use ``size``, the number of a text's trigrams.
     A null slack keeps a text off that side.
+
+    No split can part a large family of texts that are all within each other's slack. A caller that wants
+    only some of those pairs passes ``finer_buckets``, which gives each such ``text`` new ``bucket`` rows.
     """
     texts = texts.withColumn("id", F.xxhash64("text"))
     sides = F.array(_side(True, left_slack), _side(False, right_slack))
@@ -53,6 +60,10 @@ def overlapping_pairs(
     profiles = materialize(_profiles(described), "trigram-profiles")
 
     entries, crowded = _bucket_entries(profiles, comparisons_per_entry)
+    if finer_buckets and not crowded.isEmpty():
+        families = entries.join(crowded, "bucket", "left_semi").select("is_left", *MEMBER_COLUMNS).distinct()
+        families = materialize(families.join(texts.select("id", "text"), "id"), "text-families")
+        entries = stack([entries.join(crowded, "bucket", "left_anti"), finer_buckets(spread(families, "id"))])
     left = entries.where("is_left").select("bucket", *_member("left"))
     right = entries.where(~F.col("is_left")).select("bucket", *_member("right"))
     pairs = (
@@ -133,7 +144,7 @@ def _crowded_buckets(entries: DataFrame, comparisons_per_entry: float) -> DataFr
 
 
 def _member(side: str) -> list[Column]:
-    return [F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "slack", *MASKS)]
+    return [F.col(name).alias(f"{side}_{name}") for name in MEMBER_COLUMNS]
 
 
 def _may_be_within_slack(own: str, other: str) -> Column:

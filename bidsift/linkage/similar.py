@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def edit_pairs(texts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFra
     slack = F.when(edits > 0, edits * TRIGRAMS_PER_EDIT)
     # Marking both ends gives short texts more trigrams to be told apart by, at the same slack.
     marked = trigrams(F.concat(F.lit("^^"), "text", F.lit("$$")))
-    candidates = overlapping_pairs(texts, marked, F.when(F.col("is_left"), slack), F.when(F.col("is_right"), slack))
+    slacks = F.when(F.col("is_left"), slack), F.when(F.col("is_right"), slack)
+    candidates = overlapping_pairs(texts, marked, *slacks, finer_buckets=partial(_by_deletions, max_edits))
     measured = candidates.withColumn("distance", F.levenshtein("left", "right", max_edits))
     return measured.where(F.col("distance").between(1, allowed(F.greatest(F.length("left"), F.length("right")))))
 
@@ -91,3 +94,18 @@ def fuzzy_company_candidates(
         .join(companies, "match_key")
         .select("vendor_id", "match_key", "vendor_match_key", "cin", "namesakes", "distance")
     )
+
+
+def _by_deletions(max_edits: int, texts: DataFrame) -> DataFrame:
+    """One ``bucket`` for each way to delete up to ``max_edits`` characters from a ``text``.
+
+    Texts within that many edits always share one, and hardly any others do. At hundreds of buckets per
+    text this is worthwhile only for families such as "Ganesh Works 1", "Ganesh Works 2" and so on.
+    """
+    variants = texts.withColumn("position", F.lit(1))
+    for _ in range(max_edits):
+        # The position after the last character stands for deleting nothing.
+        positions = F.explode(F.sequence("position", F.length("text") + 1))
+        variants = variants.withColumn("position", positions)
+        variants = variants.withColumn("text", F.overlay("text", F.lit(""), "position", 1))
+    return variants.withColumn("bucket", F.xxhash64("text")).drop("text", "position")

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build alone generates more classes than the default of 100, and reports share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = "{part-*SUFFIX,_SUCCESS,_temporary,__magic*,.*.crc}"
+# What Spark and its committers leave in an output folder beside the part files.
+_BOOKKEEPING = "_*,.*.crc,.spark-staging-*"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Location:
         if files.isFile(path):
             replaceable = self.name.endswith(suffix)
         else:
-            own = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_SPARK_OUTPUT.replace("SUFFIX", suffix))
+            own = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{{part-*{suffix},{_BOOKKEEPING}}}")
             replaceable = len(files.listStatus(path, own)) == len(files.listStatus(path))
         if not replaceable:
             raise FileExistsError(f"{self.uri} holds more than an earlier output and is not overwritten")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import cache
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from bidsift.sources.schemas import RAW_SCHEMAS
 from bidsift.specifications import Specifications
 
-SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def bag(rows: DataFrame) -> Counter:
@@ -49,6 +50,7 @@ class Expected:
     def __init__(self, source_dir: str, *further_folders: Path) -> None:
         self.specifications = Specifications(*further_folders)
         self.database = duckdb.connect()
+        self._one_at_a_time = Lock()
         for table in RAW_SCHEMAS:
             self.database.execute(f"CREATE VIEW {table} AS FROM '{source_dir}/{table}.parquet'")
 
@@ -62,11 +64,13 @@ class Expected:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
     def check(self, name: str, actual: DataFrame) -> None:
-        """Assert the same columns of the same types, and exactly the same rows."""
-        result = self.result(name)
-        types = (str(kind).lower() for kind in result.types)
-        assert actual.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in zip(result.columns, types)]
-        found, specified = bag(actual), Counter(result.fetchall())
+        """Assert the same columns of the same types, and exactly the same rows. Threads may call this at once."""
+        found = bag(actual)
+        with self._one_at_a_time:
+            result = self.result(name)
+            types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+            columns, specified = list(zip(result.columns, types)), Counter(result.fetchall())
+        assert actual.dtypes == columns
         assert (list(found - specified)[:3], list(specified - found)[:3]) == ([], [])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from fractions import Fraction
 from functools import partial
 from hashlib import md5
@@ -96,3 +97,20 @@ def test_edit_pairs_miss_nothing(spark, names, splitting):
     wanted = [(a, b, distance) for a, b, distance in measured if 1 <= distance <= min(2, max(len(a), len(b)) // 8)]
     assert {distance for _, _, distance in wanted} == {1, 2}
     assert bag(similar.edit_pairs(texts, max_edits=2, chars_per_edit=8)) == dict.fromkeys(wanted, 1)
+
+
+def test_a_large_family_of_names_is_not_paired_all_with_all(spark, monkeypatch):
+    draw = random.Random(8)
+    endings = sorted({"".join(draw.choices(string.ascii_lowercase, k=4)) for _ in range(700)})
+    rows = [(f"ganesh engineering works {ending}", True, True) for ending in endings]
+    texts = materialize(spark.createDataFrame(rows, "text string, is_left boolean, is_right boolean"), "names")
+    candidates = []
+
+    def watched_join(*arguments, **options):
+        candidates.append(overlap.overlapping_pairs(*arguments, **options))
+        return candidates[0]
+
+    monkeypatch.setattr(similar, "overlapping_pairs", watched_join)
+    n_true_pairs = sum(edit_distance(*pair) <= 2 for pair in combinations(endings, 2))
+    assert similar.edit_pairs(texts, max_edits=2, chars_per_edit=10).count() == 2 * n_true_pairs
+    assert candidates[0].count() < len(endings) ** 2 / 10

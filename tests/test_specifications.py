@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -13,24 +14,35 @@ from tests.compare import expected
 
 SPECIFIED = {name: function for name, function in commands().items() if name in Specifications()}
 READ_A_RELEASE = [name for name, function in SPECIFIED.items() if "data_dir" in inspect.signature(function).parameters]
+CASES = [*((name, "odd_snapshot") for name in SPECIFIED), *((name, "sample_release") for name in READ_A_RELEASE)]
 
 
 @pytest.fixture(scope="module")
-def release_with_map(sample_dir, sample_release, tmp_path_factory) -> str:
-    folder = shutil.copytree(sample_release, tmp_path_factory.mktemp("served") / "release")
-    shutil.copy(f"{sample_dir}/map_regions.parquet", folder)
-    return str(folder)
+def comparisons(request, spark, odd_dir, sample_dir, sample_release, tmp_path_factory) -> dict[tuple, Future]:
+    """The outcome of each selected case. They run several at a time, as each one keeps only one core busy."""
+    release_with_map = shutil.copytree(sample_release, tmp_path_factory.mktemp("served") / "release")
+    shutil.copy(f"{sample_dir}/map_regions.parquet", release_with_map)
+    inputs = {
+        "odd_snapshot": (expected(odd_dir), odd_dir),
+        "sample_release": (expected(sample_dir), str(release_with_map)),
+    }
 
+    def compare(name: str, data: str) -> None:
+        specified, folder = inputs[data]
+        specified.check(name, SPECIFIED[name](spark, folder))
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_derived_from_odd_raw_rows(spark, odd_dir, name):
-    assert expected(odd_dir).rows(name), "the odd rows should exercise every query"
-    expected(odd_dir).check(name, SPECIFIED[name](spark, odd_dir))
+    selected = [test.callspec.params["case"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
 
 
-@pytest.mark.parametrize("name", READ_A_RELEASE)
-def test_read_from_a_published_release(spark, sample_dir, release_with_map, name):
-    expected(sample_dir).check(name, SPECIFIED[name](spark, release_with_map))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_returns_what_its_specification_says(comparisons, case):
+    comparisons[case].result()
+
+
+def test_the_odd_rows_exercise_every_query(odd_dir):
+    assert [name for name in SPECIFIED if not expected(odd_dir).rows(name)] == []
 
 
 def test_a_statement_stands_alone(odd_dir):
