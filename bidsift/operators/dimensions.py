@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions import keys, labels
 from bidsift.functions.evaluation import evaluated_once
+from bidsift.operators.skew import salted_join
 
 TYPES_THAT_NAME_A_LEVEL = ("Central", "State", "PSU", "Bank")
 PORTALS_THAT_NAME_A_LEVEL = ("central", "state")
@@ -89,13 +90,17 @@ def vendor_dimension(captures: DataFrame) -> DataFrame:
     return vendors.select(F.md5("name_norm").alias("vendor_id"), "name_raw", "name_norm", "address_raw", address_hash)
 
 
-def with_org_name(rows: DataFrame, orgs: DataFrame, alias: str) -> DataFrame:
+def with_org_name(
+    rows: DataFrame, orgs: DataFrame, alias: str, org_sizes: DataFrame | None = None, row_id: str = "internal_id"
+) -> DataFrame:
     """Add the name of each row's ``org_id``, or null.
 
-    Spark broadcasts the names while their measured size allows it, and otherwise splits the
-    partitions of large buyers.
+    Where one buyer can have very many of the rows, pass ``org_sizes`` to spread them by ``row_id``.
     """
-    return rows.join(orgs.select("org_id", F.col("org_name_raw").alias(alias)), "org_id", "left")
+    names = orgs.select("org_id", F.col("org_name_raw").alias(alias))
+    if org_sizes is None:
+        return rows.join(names, "org_id", "left")
+    return salted_join(rows, names, "org_id", row_id=row_id, how="left", counts=org_sizes)
 
 
 def _with_key(spellings: DataFrame, key: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Best rows overall and per group, without ever gathering a whole group in one task.
 
-All three filter on ``row_number``, which Spark turns into a group limit before the shuffle: each
-task sends on only its own best rows of a group, however large the group is.
+Spark turns a filter on ``row_number``, up to 1,000, into a group limit before the shuffle: each task
+sends on only its own best rows of a group, however large the group is.
 """
 
 from __future__ import annotations

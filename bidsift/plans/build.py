@@ -58,6 +58,7 @@ QUALITY = Stage("quality", [("dq_report",)], needs=MODEL_TABLES)
 STATE = Stage("state", [("state_award",), ("sum_state", "sum_state_unit")], needs=("fact_award",))
 CENTRAL = Stage("central", [("central_award",), ("sum_central", "sum_central_unit")], needs=("fact_award", "dim_org"))
 REGISTER = Stage("register", [("vendor_company",)], needs=("dim_vendor",))
+LATER_STAGES = (MARTS, QUALITY, STATE, CENTRAL, REGISTER)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,11 @@ class Build:
 
     def later_stages(self) -> list[Stage]:
         """The stages that follow the core. That of the register is among them only if there is a register."""
-        return [MARTS, QUALITY, STATE, CENTRAL] + ([REGISTER] if self.snapshot.has("company_register") else [])
+        return [stage for stage in LATER_STAGES if stage is not REGISTER or self.snapshot.has("company_register")]
+
+    def has_begun(self, stage: Stage) -> bool:
+        """Whether the release has any table of the stage, even a half-written one."""
+        return any(self.release.location(table).exists() for table in stage.tables)
 
     def check_sources(self, stages: Sequence[Stage] = ()) -> None:
         """Fail on a missing raw table or column now, before anything is overwritten."""
@@ -117,6 +122,9 @@ class Build:
         self.publish(STAGING_TABLES)
         self.run(CORE)
         self.run(*later_stages)
+        for stage in LATER_STAGES:
+            if stage not in later_stages and self.has_begun(stage):
+                log.warning("stage %s was not rebuilt and still describes the earlier model", stage.name)
 
     def row_counts(self, labels: dict[str, str]) -> DataFrame:
         """``metric`` and ``v``: the published rows of each table, under the label given for it."""

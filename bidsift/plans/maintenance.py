@@ -1,7 +1,7 @@
 """Jobs that change a release that is already published.
 
-The last three replace model tables only. Run the later stages of the build afterwards to bring the
-summaries up to date.
+All but the refresh replace model tables only. Run the later stages of the build afterwards to bring
+the summaries up to date.
 """
 
 from __future__ import annotations
@@ -37,16 +37,18 @@ class VerificationError(RuntimeError):
     """A rebuilt table is unsound and was not swapped in."""
 
 
-def refresh_release(spark: SparkSession, source_dir: str, release_dir: str) -> DataFrame:
+def refresh_release(
+    spark: SparkSession, source_dir: str, release_dir: str, *, register_csv: str | None = None
+) -> DataFrame:
     """Rebuild a release in place from a newer snapshot, and count the keys each model table gained and lost.
 
-    Later stages that the release has are rebuilt too, so that no summary describes the old model. The
-    counts compare with what is published when the call begins.
+    Later stages that the release has are rebuilt too: its quality report in the full form, and its
+    crosswalk if there is a register. The counts compare with what is published when the call begins.
     """
-    build = Build.open(spark, source_dir, release_dir)
+    build = Build.open(spark, source_dir, release_dir, register_csv)
     release = build.release
     before = materialize(_model_keys(release, "rows_before"), "keys-before-refresh")
-    build.rebuild([s for s in build.later_stages() if any(release.location(table).exists() for table in s.tables)])
+    build.rebuild([stage for stage in build.later_stages() if build.has_begun(stage)])
 
     old, new = F.col("rows_before"), F.col("rows_after")
     return (

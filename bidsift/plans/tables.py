@@ -117,7 +117,7 @@ class Tables:
 
     @publishable
     def sum_value_anomaly(self) -> DataFrame:
-        return marts.value_anomalies(self.fact_award, self.org_names)
+        return marts.value_anomalies(self.fact_award, self.org_names, self.org_sizes)
 
     @publishable
     def dq_report(self) -> DataFrame:
@@ -200,6 +200,13 @@ class Tables:
         """At least ``org_id`` and ``org_name_raw`` of ``dim_org``."""
         return self.dim_org if self.release.has("dim_org") else dimensions.org_display_names(self.org_name_keys)
 
+    @cached_property
+    def org_sizes(self) -> DataFrame:
+        """Roughly how many awards each organisation has."""
+        if self.release.has("fact_award"):
+            return skew.key_counts(self.fact_award, "org_id")
+        return self.org_name_keys.groupBy("org_id").agg(F.sum("n_listings").alias("n_rows"))
+
     @cached_property
     def org_totals(self) -> DataFrame:
         """At least the id and the figures of ``sum_org``."""

@@ -9,6 +9,7 @@ from bidsift.functions import keys
 from bidsift.functions.numbers import crore
 from bidsift.functions.text import clean_text
 from bidsift.operators.ranking import top_per_group
+from bidsift.operators.skew import salted_join
 from bidsift.operators.tallies import labelled
 from bidsift.plans.tables import Tables
 from bidsift.reports.common import for_display, largest_first, matching, narrowed
@@ -58,7 +59,8 @@ def central_top_awards(spark: SparkSession, data_dir: str, *, org_id: str | None
     tables = Tables.open(spark, data_dir)
     awards = narrowed(tables.awards_with_sub_unit, "org_id", org_id)
     largest = _largest_at_both_levels(awards, "org_id", "sub_unit", limit)
-    of_central_bodies = largest.join(tables.central_org_ids, "org_id", "left_semi")
+    sizes = narrowed(tables.org_sizes, "org_id", org_id)
+    of_central_bodies = salted_join(largest, tables.central_org_ids, "org_id", row_id="internal_id", counts=sizes)
     return for_display(tables.with_flags(of_central_bodies, org_id)).select(
         "internal_id", "org_id", "sub_unit", F.col("rank_in_parent").alias("rank_in_org"), "rank_in_unit",
         *LISTED_COLUMNS,

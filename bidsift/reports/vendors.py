@@ -94,7 +94,7 @@ def vendor_top_buyers(
     tables = Tables.open(spark, data_dir)
     pairs = marts.by_org_and_vendor(narrowed(tables.fact_award, "vendor_id", vendor_id))
     buyers = top_per_group(pairs, ["vendor_id"], [F.desc("awards"), F.asc_nulls_last("org_id")], limit)
-    return with_org_name(buyers, tables.org_names, "organisation").select(
+    return _with_buyer(buyers, tables, vendor_id).select(
         "vendor_id", "rank_no", "org_id", "organisation", "awards",
         crore("stated_value").alias("value_cr"), crore("disclosed_value").alias("disclosed_cr"),
     )
@@ -106,7 +106,7 @@ def vendor_top_awards(
     """A vendor's largest awards."""
     tables = Tables.open(spark, data_dir)
     largest = top_per_group(narrowed(tables.fact_award, "vendor_id", vendor_id), ["vendor_id"], largest_first(), limit)
-    return for_display(with_org_name(largest, tables.org_names, "organisation")).select(
+    return for_display(_with_buyer(largest, tables, vendor_id)).select(
         "vendor_id", "rank_no", "internal_id", "award_year", "title", "organisation", "value_cr", "bids", "portal_id"
     )
 
@@ -154,3 +154,9 @@ def repeat_single_bid_winners(
         "cin",
         "is_dead",
     )
+
+
+def _with_buyer(ranked: DataFrame, tables: Tables, vendor_id: str | None) -> DataFrame:
+    """Add ``organisation``. One vendor's list is short, but in all lists together a buyer may be everywhere."""
+    org_sizes = tables.org_sizes if vendor_id is None else None
+    return with_org_name(ranked, tables.org_names, "organisation", org_sizes, row_id="vendor_id")
