@@ -11,11 +11,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsift.functions.evaluation import evaluated_once
 from bidsift.functions.keys import CHAIN_SEPARATOR
 from bidsift.functions.labels import state_name
 from bidsift.functions.numbers import percentage
 from bidsift.functions.text import squeeze
 from bidsift.operators import measures
+from bidsift.operators.tallies import labelled
 
 
 def is_central() -> Column:
@@ -23,10 +25,19 @@ def is_central() -> Column:
     return F.col("portal_type") == "central"
 
 
+def is_in_state() -> Column:
+    """Whether a staged award comes from a state portal and has the page that names its unit."""
+    return (F.col("portal_type") == "state") & F.col("has_detail")
+
+
+def with_state(captures: DataFrame) -> DataFrame:
+    """Add the ``state`` and procuring ``unit``, which mean something only where ``is_in_state``."""
+    return captures.withColumns({"state": state_name("org_name_listed"), "unit": squeeze("unit_text")})
+
+
 def place_in_states(captures: DataFrame) -> DataFrame:
     """The staged state-portal awards that have a page, with their ``state`` and procuring ``unit``."""
-    on_state_portal = captures.where((F.col("portal_type") == "state") & F.col("has_detail"))
-    return on_state_portal.withColumns({"state": state_name("org_name_listed"), "unit": squeeze("unit_text")})
+    return with_state(captures.where(is_in_state()))
 
 
 def with_sub_unit(listings: DataFrame) -> DataFrame:
@@ -52,16 +63,32 @@ def by_central_org(awards_with_sub_unit: DataFrame, orgs: DataFrame) -> DataFram
     return orgs.select("org_id", F.col("org_name_raw").alias("org_name"), "org_type").join(totals, "org_id")
 
 
-def central_unit_totals(awards_with_sub_unit: DataFrame) -> DataFrame:
-    """Awards, value, competition and vendors per sub-unit. Deeper chains are not added to their parents."""
-    in_sub_units = awards_with_sub_unit.where(is_central() & F.isnotnull("org_id") & F.isnotnull("sub_unit"))
-    return in_sub_units.groupBy("org_id", "sub_unit").agg(*_unit_figures())
-
-
 def by_central_unit(awards_with_sub_unit: DataFrame, orgs: DataFrame) -> DataFrame:
-    """``central_unit_totals`` with each body's name."""
-    names = orgs.select("org_id", F.col("org_name_raw").alias("org_name"))
-    return names.join(central_unit_totals(awards_with_sub_unit), "org_id")
+    """Awards, value, competition and vendors per sub-unit. Deeper chains are not added to their parents."""
+    totals = awards_with_sub_unit.where(F.isnotnull("sub_unit")).groupBy("org_id", "sub_unit").agg(*_unit_figures())
+    return orgs.select("org_id", F.col("org_name_raw").alias("org_name")).join(totals, "org_id")
+
+
+def all_units(state_units: DataFrame, central_units: DataFrame) -> DataFrame:
+    """Both unit summaries as one, keyed by ``portal``, ``parent`` (a state or an ``org_id``) and ``unit``."""
+    return labelled("portal", {
+        "state": state_units.withColumnRenamed("state", "parent"),
+        "central": central_units.withColumnsRenamed({"org_id": "parent", "sub_unit": "unit"}).drop("org_name"),
+    })
+
+
+def by_unit(kept_captures: DataFrame) -> DataFrame:
+    """``all_units`` in a single pass over de-duplicated captures."""
+    parent = F.when(is_in_state(), F.col("state")).otherwise(F.col("org_id"))
+    unit = F.when(is_in_state(), F.col("unit")).otherwise(F.col("sub_unit"))
+    return (
+        with_state(with_sub_unit(kept_captures))
+        .withColumn("unit", evaluated_once(unit))
+        .where(F.isnotnull("unit"))
+        .withColumn("parent", evaluated_once(parent))
+        .groupBy(F.col("portal_type").alias("portal"), "parent", "unit")
+        .agg(*_unit_figures())
+    )
 
 
 def _body_figures(unit: str) -> list[Column]:

@@ -110,16 +110,19 @@ def by_risk_score(flags: DataFrame) -> DataFrame:
     return flags.groupBy("risk_score").agg(F.count("*").alias("n_awards"))
 
 
-def overview(awards: DataFrame, notices: DataFrame, vendors: DataFrame, orgs: DataFrame) -> DataFrame:
-    """The headline numbers in one row. Of the last three tables only the rows are counted."""
+def overview(awards: DataFrame, notices: DataFrame, orgs: DataFrame) -> DataFrame:
+    """The headline numbers in one row. Of the last two tables only the rows are counted.
+
+    De-duplication keeps every spelling of a winner, so the awards name every vendor of the dimension.
+    """
     parts = stack([
         awards.agg(
             F.count("*").alias("total_awards"),
+            F.count_distinct("vendor_id").alias("total_vendors"),
             measures.disclosed_value().alias("total_value"),
             measures.single_bid_count().alias("n_single_bid"),
         ),
         notices.agg(F.count("*").alias("total_tenders")),
-        vendors.agg(F.count("*").alias("total_vendors")),
         orgs.agg(F.count("*").alias("total_orgs")),
     ])
     figures = ("total_awards", "total_tenders", "total_vendors", "total_orgs", "total_value", "n_single_bid")

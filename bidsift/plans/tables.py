@@ -109,7 +109,7 @@ class Tables:
 
     @publishable
     def sum_overview(self) -> DataFrame:
-        return marts.overview(self.fact_award, self.notice_ids, self.dim_vendor, self.org_names)
+        return marts.overview(self.fact_award, self.notice_ids, self.org_names)
 
     @publishable
     def sum_value_quality(self) -> DataFrame:
@@ -213,18 +213,11 @@ class Tables:
         return self.sum_org if self.release.has("sum_org") else marts.org_totals(self.fact_award)
 
     @cached_property
-    def central_org_ids(self) -> DataFrame:
-        """The ``org_id`` of every body in ``sum_central``."""
-        if self.release.has("sum_central"):
-            return self.sum_central.select("org_id")
-        return self.fact_award.where(hierarchy.is_central()).select("org_id").distinct()
-
-    @cached_property
-    def central_unit_totals(self) -> DataFrame:
-        """At least the keys and the figures of ``sum_central_unit``."""
-        if self.release.has("sum_central_unit"):
-            return self.sum_central_unit
-        return hierarchy.central_unit_totals(self.awards_with_sub_unit)
+    def unit_totals(self) -> DataFrame:
+        """``sum_state_unit`` and ``sum_central_unit`` as one table; see ``hierarchy.all_units``."""
+        if self.release.has("fact_award"):
+            return hierarchy.all_units(self.sum_state_unit, self.sum_central_unit)
+        return hierarchy.by_unit(self._kept_captures)
 
     @cached_property
     def awards_in_states(self) -> DataFrame:

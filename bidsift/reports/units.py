@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from bidsift.functions import keys
 from bidsift.functions.numbers import crore
 from bidsift.functions.text import clean_text
+from bidsift.operators.hierarchy import is_central
 from bidsift.operators.ranking import top_per_group
 from bidsift.operators.skew import salted_join
-from bidsift.operators.tallies import labelled
 from bidsift.plans.tables import Tables
 from bidsift.reports.common import for_display, largest_first, matching, narrowed
+from bidsift.session import materialize
 
 # What a listed award shows, and the facts that these columns and its flags are worked out from.
 LISTED_COLUMNS = ("award_year", "title", "winner", "value_cr", "bids", "risk_score", "portal_id")
@@ -26,17 +27,10 @@ def top_procuring_units(
     spark: SparkSession, data_dir: str, *, parent: str | None = None, keyword: str | None = None, limit: int = 500
 ) -> DataFrame:
     """The busiest offices of each ``parent``, which is a state's name or a central body's ``org_id``."""
-    tables = Tables.open(spark, data_dir)
-    figures = ["awards", crore("total_value").alias("value_cr"), "single_bid_pct", "n_vendors"]
-    units = labelled("portal", {
-        "state": tables.sum_state_unit.select(F.col("state").alias("parent"), "unit", *figures),
-        "central": tables.central_unit_totals.select(
-            F.col("org_id").alias("parent"), F.col("sub_unit").alias("unit"), *figures
-        ),
-    })
-    chosen = matching(narrowed(units, "parent", parent), "unit", keyword)
-    return top_per_group(chosen, ["portal", "parent"], [F.desc("awards"), "unit"], limit).select(
-        "portal", "parent", "rank_no", "unit", "awards", "value_cr", "single_bid_pct", "n_vendors"
+    units = matching(narrowed(Tables.open(spark, data_dir).unit_totals, "parent", parent), "unit", keyword)
+    return top_per_group(units, ["portal", "parent"], [F.desc("awards"), "unit"], limit).select(
+        "portal", "parent", "rank_no", "unit", "awards", crore("total_value").alias("value_cr"), "single_bid_pct",
+        "n_vendors",
     )
 
 
@@ -57,10 +51,18 @@ def state_top_awards(spark: SparkSession, data_dir: str, *, state: str | None =
 def central_top_awards(spark: SparkSession, data_dir: str, *, org_id: str | None = None, limit: int = 300) -> DataFrame:
     """The largest awards of a central body, on any portal, and of each of its sub-units."""
     tables = Tables.open(spark, data_dir)
-    awards = narrowed(tables.awards_with_sub_unit, "org_id", org_id)
-    largest = _largest_at_both_levels(awards, "org_id", "sub_unit", limit)
-    sizes = narrowed(tables.org_sizes, "org_id", org_id)
-    of_central_bodies = salted_join(largest, tables.central_org_ids, "org_id", row_id="internal_id", counts=sizes)
+    # Central awards without a sub-unit compete as one office, so every central body has a winner in some office.
+    office = F.when(is_central(), F.coalesce("sub_unit", F.lit("")))
+    awards = narrowed(tables.awards_with_sub_unit, "org_id", org_id).withColumn("office", office)
+    winners = materialize(_largest_at_both_levels(awards, "org_id", "office", limit), "largest-awards")
+    central_bodies = winners.where(F.isnotnull("office")).select("org_id").distinct()
+
+    in_sub_unit = F.col("office") != ""
+    listed = winners.where(in_sub_unit | F.isnotnull("rank_in_parent")).withColumns({
+        "sub_unit": F.when(in_sub_unit, F.col("office")),
+        "rank_in_unit": F.when(in_sub_unit, F.col("rank_in_unit")),
+    })
+    of_central_bodies = salted_join(listed, central_bodies, "org_id", row_id="internal_id")
     return for_display(tables.with_flags(of_central_bodies, org_id)).select(
         "internal_id", "org_id", "sub_unit", F.col("rank_in_parent").alias("rank_in_org"), "rank_in_unit",
         *LISTED_COLUMNS,

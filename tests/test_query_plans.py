@@ -20,8 +20,11 @@ def plan(capsys):
     return explain
 
 
-def test_a_filter_on_parsed_fields_does_not_parse_blobs_twice(spark, odd_dir, plan):
-    assert plan(search.award_search(spark, odd_dir)).count("from_json") == 1
+@pytest.mark.parametrize(
+    "query", [search.award_search, model.sum_overview, vendors.vendor_leaderboard, units.top_procuring_units]
+)
+def test_blobs_are_parsed_once_even_if_their_fields_are_filtered_on(spark, odd_dir, plan, query):
+    assert plan(query(spark, odd_dir)).count("from_json") == 1
 
 
 def test_only_needed_raw_columns_are_read(spark, odd_dir, plan):

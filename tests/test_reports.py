@@ -102,6 +102,15 @@ def test_an_award_can_lead_its_unit_without_ranking_in_its_state(spark, tmp_path
     assert set(bag(ranks)) == {(9000, 1, 1), (8500, 2, None), (8000, None, 2), (200, None, 1)}
 
 
+def test_one_small_central_award_makes_a_body_central(spark, tmp_path):
+    listed = [("Grid", "org", 9000), ("Grid", "central", 200), ("Rail||North", "org", 8000)]
+    listed += [("Port", "central", 7000), ("Port||Dock", "central", 300)]
+    awards = [award(value, org_name=name, portal_type=portal, value=str(value)) for name, portal, value in listed]
+    largest = units.central_top_awards(spark, write_snapshot(tmp_path, awards=awards), limit=1)
+    ranks = largest.select("internal_id", "sub_unit", "rank_in_org", "rank_in_unit")
+    assert set(bag(ranks)) == {(9000, None, 1, None), (7000, None, 1, None), (300, "Dock", None, 1)}
+
+
 def test_vendor_shares_count_the_vendors_beyond_the_limit(spark, tmp_path):
     source = write_snapshot(tmp_path, awards=[award(n, winner=name) for n, name in enumerate(["Aa", "Aa", "Bb", None])])
     leader = organisations.org_top_vendors(spark, source, limit=1).select("rank_no", "vendor", "share_pct")
