@@ -30,16 +30,20 @@ def whole_number(text: Column | str) -> Column:
     return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).try_cast("int")
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """What a clock at UTC shows at a zoned time, as a time without zone, whatever the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def portal_time(text: Column | str) -> Column:
     """A portal's wall-clock time, whatever the session's time zone.
 
     Spark's tolerant parser only makes zoned times and would move those that fall into a
-    daylight-saving gap, so the text is read as UTC and then counted from a zoneless epoch.
+    daylight-saving gap, so the text is read as UTC.
     """
     trimmed = F.trim(text)
     instant = F.try_to_timestamp(F.concat(trimmed, F.lit("Z")), F.lit(PORTAL_TIME_FORMAT + "X"))
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.when(trimmed.rlike(PORTAL_TIME_SHAPE), wall_clock)
+    return F.when(trimmed.rlike(PORTAL_TIME_SHAPE), utc_wall_clock(instant))
 
 
 def register_date(text: Column | str) -> Column:

@@ -40,7 +40,9 @@ class Tables:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Tables:
         """The tables of a folder that holds a raw snapshot, a published release, or both."""
-        return cls(Snapshot(spark, data_dir), Release(spark, data_dir))
+        release = Release(spark, data_dir)
+        release.require_settled()
+        return cls(Snapshot(spark, data_dir), release)
 
     @staticmethod
     def names() -> list[str]:

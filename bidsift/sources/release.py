@@ -88,12 +88,18 @@ class Release:
 
     def finish_swaps(self) -> None:
         """Carry out approved swaps, including one that was stopped between two of its renames."""
-        for run in (self.folder / "swaps").children():
-            if not (run / "APPROVED").exists():
-                continue
-            for new in (run / "new").children():
-                live = self.folder / new.name
-                self._scans.pop(new.name.removesuffix(".parquet"), None)
-                if live.exists():
-                    live.move_to(run / "old" / new.name)
-                new.move_to(live)
+        for run, new in self._unfinished_swaps():
+            live = self.folder / new.name
+            self._scans.pop(new.name.removesuffix(".parquet"), None)
+            if live.exists():
+                live.move_to(run / "old" / new.name)
+            new.move_to(live)
+
+    def require_settled(self) -> None:
+        """Raise ``SourceError`` while a swap is half done, when old and new tables do not fit together."""
+        if self._unfinished_swaps():
+            raise SourceError(f"a swap in {self.folder.uri} is unfinished; if its job has stopped, run that job again")
+
+    def _unfinished_swaps(self) -> list[tuple[Location, Location]]:
+        approved = (run for run in (self.folder / "swaps").children() if (run / "APPROVED").exists())
+        return [(run, new) for run in approved for new in (run / "new").children()]

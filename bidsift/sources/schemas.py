@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from bidsift.functions.parsing import utc_wall_clock
 
 
 class SourceError(ValueError):
@@ -50,15 +64,26 @@ SCRAPED_TABLES = AWARD_TABLES + NOTICE_TABLES
 PERSONAL_COLUMNS = ("email_addr",)
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise ``SourceError`` naming every declared column that is absent or of another type."""
-    types = {field.name: field.dataType for field in found}
-    faults = []
+def as_declared(table: str, rows: DataFrame) -> DataFrame:
+    """Exactly the declared columns and types of a raw table, without personal data.
+
+    Whole numbers of another width are converted, and zoned times are taken at UTC. Raises ``SourceError``
+    naming every column that is absent or of any other type.
+    """
+    found = {field.name: field.dataType for field in rows.schema}
+    columns, faults = {}, []
     for field in RAW_SCHEMAS[table]:
-        if field.name not in types:
-            faults.append(f"column {field.name} is missing")
-        elif types[field.name] != field.dataType:
-            expected, actual = field.dataType.simpleString(), types[field.name].simpleString()
-            faults.append(f"column {field.name} is {actual} instead of {expected}")
+        name, declared, actual = field.name, field.dataType, found.get(field.name)
+        if actual is None:
+            faults.append(f"column {name} is missing")
+        elif actual == declared:
+            columns[name] = name
+        elif isinstance(actual, IntegralType) and isinstance(declared, IntegralType):
+            columns[name] = F.col(name).cast(declared)
+        elif isinstance(actual, TimestampType) and isinstance(declared, TimestampNTZType):
+            columns[name] = utc_wall_clock(name).alias(name)
+        else:
+            faults.append(f"column {name} is {actual.simpleString()} instead of {declared.simpleString()}")
     if faults:
         raise SourceError(f"table {table}: {'; '.join(faults)}")
+    return rows.select([column for name, column in columns.items() if name not in PERSONAL_COLUMNS])

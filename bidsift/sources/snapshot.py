@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidsift.session import side_by_side, spread
 from bidsift.sources.csv_files import read_register_csv
 from bidsift.sources.scans import Scans
-from bidsift.sources.schemas import PERSONAL_COLUMNS, RAW_SCHEMAS, SourceError, check_schema
+from bidsift.sources.schemas import SourceError, as_declared
 from bidsift.sources.storage import Location
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -62,6 +62,4 @@ class Snapshot:
             rows = self.spark.read.parquet(files.uri)
         except AnalysisException as error:
             raise SourceError(f"table {table} has no readable Parquet files at {files.uri}") from error
-        check_schema(table, rows.schema)
-        columns = [name for name in RAW_SCHEMAS[table].names if name not in PERSONAL_COLUMNS]
-        return rows if rows.columns == columns else rows.select(columns)
+        return as_declared(table, rows)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from bidsift.plans import build
 from bidsift.sources.csv_files import export_csv
 from bidsift.sources.release import Release
-from bidsift.sources.schemas import SourceError
-from tests.builders import EMAIL, award, notice, write_snapshot
+from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
+from bidsift.sources.snapshot import Snapshot
+from tests.builders import EMAIL, SCRAPED, award, notice, write_snapshot
 from tests.compare import published
 
 
@@ -90,6 +92,15 @@ def test_the_register_may_come_as_csv(spark, odd_dir, odd_release, tmp_path):
     assert published(tmp_path / "release")["vendor_company"] == published(odd_release)["vendor_company"]
 
 
+def test_other_writers_widths_zones_and_extra_columns_are_read_as_declared(spark, tmp_path):
+    zoned = pa.array([SCRAPED], pa.timestamp("us", "UTC"))
+    written = {"extra": [1], "details_json": ["{}"], "scraped_at": zoned, "internal_id": pa.array([7], pa.int32())}
+    pq.write_table(pa.table(written), tmp_path / "award_details.parquet")
+    details = Snapshot(spark, tmp_path).read("award_details")
+    assert details.schema == RAW_SCHEMAS["award_details"]
+    assert details.collect() == [(7, SCRAPED, "{}")]
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [

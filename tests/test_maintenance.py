@@ -9,8 +9,10 @@ import pytest
 
 from bidsift.operators import flags
 from bidsift.plans import build, maintenance
+from bidsift.plans.tables import Tables
 from bidsift.session import materialize
 from bidsift.sources.release import Release
+from bidsift.sources.schemas import SourceError
 from bidsift.sources.storage import Location
 from tests.builders import SCRAPED, award, notice, write_snapshot
 from tests.compare import bag, published
@@ -109,5 +111,7 @@ def test_a_swap_stopped_between_renames_is_finished_by_the_next_job(spark, tmp_p
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Location, "move_to", move_or_stop)
         release.swap_in(replacements)
+    with pytest.raises(SourceError, match="unfinished"):
+        Tables.open(spark, str(tmp_path))
     Release(spark, tmp_path).finish_swaps()
     assert published(tmp_path) == {"one": {(1,): 1}, "two": {(1,): 1}}
