@@ -21,7 +21,7 @@ from bidsift.linkage.clusters import usable_address
 from bidsift.linkage.components import with_component
 from bidsift.linkage.similar import edit_pairs
 from bidsift.operators.ranking import best_per_group
-from bidsift.operators.skew import salted_join
+from bidsift.operators.skew import hot_keys, salted_join
 from bidsift.plans.tables import Tables
 from bidsift.session import materialize
 
@@ -163,7 +163,7 @@ def _merges(firms: DataFrame, mentions: DataFrame) -> DataFrame:
     partner_traits = traits.toDF("partner_key", "kind", "trait").withColumn("shared", F.col("kind"))
     trait_counts = firms.select("firm_key", F.col("mentions").alias("n_rows"))
     compared = (
-        salted_join(traits, candidates, "firm_key", row_id="trait", counts=trait_counts)
+        salted_join(traits, candidates, "firm_key", row_id="trait", hot=hot_keys(trait_counts))
         .join(partner_traits, ["partner_key", "kind", "trait"], "left")
         .groupBy("firm_key", "partner_key", "distance", "partner")
         .agg(F.collect_set("shared").alias("shared"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions.evaluation import evaluated_once
-from bidsift.operators.skew import salted_join
+from bidsift.operators.skew import hot_keys, salted_join
 from bidsift.operators.tallies import stack
 from bidsift.session import materialize, spread
 
@@ -67,7 +67,7 @@ def overlapping_pairs(
     left = entries.where("is_left").select("bucket", *_member("left"))
     right = entries.where(~F.col("is_left")).select("bucket", *_member("right"))
     pairs = (
-        salted_join(left, right, "bucket", row_id="left_id", counts=crowded)
+        salted_join(left, right, "bucket", row_id="left_id", hot=hot_keys(crowded))
         .where(_may_be_within_slack("left", "right") & _may_be_within_slack("right", "left"))
         .where(F.col("left_id") != F.col("right_id"))
         .select("left_id", "right_id")

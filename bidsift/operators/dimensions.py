@@ -91,16 +91,16 @@ def vendor_dimension(captures: DataFrame) -> DataFrame:
 
 
 def with_org_name(
-    rows: DataFrame, orgs: DataFrame, alias: str, org_sizes: DataFrame | None = None, row_id: str = "internal_id"
+    rows: DataFrame, orgs: DataFrame, alias: str, hot_orgs: DataFrame | None = None, row_id: str = "internal_id"
 ) -> DataFrame:
     """Add the name of each row's ``org_id``, or null.
 
-    Where one buyer can have very many of the rows, pass ``org_sizes`` to spread them by ``row_id``.
+    Where one buyer can have very many of the rows, pass ``hot_orgs`` to spread them by ``row_id``.
     """
     names = orgs.select("org_id", F.col("org_name_raw").alias(alias))
-    if org_sizes is None:
+    if hot_orgs is None:
         return rows.join(names, "org_id", "left")
-    return salted_join(rows, names, "org_id", row_id=row_id, how="left", counts=org_sizes)
+    return salted_join(rows, names, "org_id", row_id=row_id, how="left", hot=hot_orgs)
 
 
 def _with_key(spellings: DataFrame, key: Column) -> DataFrame:

@@ -60,15 +60,15 @@ def collapse_notices(notices: DataFrame) -> DataFrame:
     )
 
 
-def with_flags(awards: DataFrame, collapsed_notices: DataFrame, tender_counts: DataFrame | None = None) -> DataFrame:
+def with_flags(awards: DataFrame, collapsed_notices: DataFrame, hot_tenders: DataFrame | None = None) -> DataFrame:
     """Add ``FLAG_COLUMNS`` and ``risk_score`` to awards, using each award's notice where there is one.
 
     A flag is null where the data cannot tell; the score adds the weights of true flags and is never null.
-    Placeholder tender ids are shared by very many awards, so the link is salted, by ``tender_counts``
+    Placeholder tender ids are shared by very many awards, so the link is salted, by ``hot_tenders``
     if given (see ``salted_join``).
     """
     terms = collapsed_notices.drop("internal_id")
-    linked = salted_join(awards, terms, "tender_id", row_id="internal_id", how="left", counts=tender_counts)
+    linked = salted_join(awards, terms, "tender_id", row_id="internal_id", how="left", hot=hot_tenders)
     score = sum(F.when(F.col(flag.column), flag.weight).otherwise(0) for flag in SCORED_FLAGS)
     return linked.withColumns(_flag_rules()).withColumn("risk_score", score)
 

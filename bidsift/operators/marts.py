@@ -137,10 +137,10 @@ def by_value_quality(awards: DataFrame) -> DataFrame:
     return awards.groupBy("value_quality").agg(F.count("*").alias("n"), measures.stated_value().alias("sum_value"))
 
 
-def value_anomalies(awards: DataFrame, orgs: DataFrame, org_sizes: DataFrame) -> DataFrame:
+def value_anomalies(awards: DataFrame, orgs: DataFrame, hot_orgs: DataFrame) -> DataFrame:
     """Every award whose value is implausible or looks like a placeholder, with the value as it was printed."""
     anomalies = awards.where(F.col("value_quality").isin(*values.ANOMALY_TIERS))
-    return with_org_name(anomalies, orgs, "org_name", org_sizes).select(
+    return with_org_name(anomalies, orgs, "org_name", hot_orgs).select(
         "internal_id",
         "value_quality",
         "portal_id",

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.operators.ranking import Order, top_per_group
+from bidsift.session import shuffle_partitions
 
-ROWS_PER_LANE = 2_000
-MAX_LANES = 16_384
-# Bounds what is broadcast. A key that is not among this many largest holds under 0.1% of the rows.
-MAX_HOT_KEYS = 1_000
+LANES_PER_PARTITION = 16
+# Splitting fewer rows than this would copy lookup rows for nothing.
+_SHORTEST_LANE = 16
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -20,25 +20,34 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
 
 
+def hot_keys(counts: DataFrame) -> DataFrame:
+    """Of some ``key_counts``, the keys that overfill a lane, each with the number of lanes that it needs.
+
+    A lane is a fixed part of an average shuffle partition. There are fewer hot keys than lanes at any size of
+    the data, so they can always be broadcast.
+    """
+    total = counts.select(F.sum("n_rows")).scalar()
+    lanes = F.ceil(F.col("n_rows") / F.greatest(total / _all_lanes(counts), F.lit(_SHORTEST_LANE)))
+    return counts.withColumn("_lanes", lanes).where(F.col("_lanes") > 1).drop("n_rows")
+
+
+def _all_lanes(rows: DataFrame) -> int:
+    return LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "inner", counts: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
     """Join many rows to a lookup with few rows per key, when either side may be too large to broadcast.
 
-    The rows of a frequent key are dealt into lanes by a hash of ``row_id``, and its lookup rows are repeated
+    The rows of a hot key are dealt into lanes by a hash of ``row_id``, and its lookup rows are repeated
     once per lane. Other keys are not repeated, and rows with a null key are scattered. The result equals
-    a plain inner or left join. ``counts`` (see ``key_counts``) only sizes the lanes, so an estimate
-    from a cheaper source will do.
+    a plain inner or left join. ``hot`` (see ``hot_keys``) only sizes the lanes, so an estimate from
+    a cheaper source will do.
     """
-    hot = F.broadcast(
-        (key_counts(rows, key) if counts is None else counts)
-        .where(F.col("n_rows") > ROWS_PER_LANE)
-        .orderBy(F.desc("n_rows"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col("n_rows") / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes"))
-    )
+    hot = F.broadcast(hot_keys(key_counts(rows, key)) if hot is None else hot)
     lanes = F.coalesce("_lanes", F.lit(1))
-    row_lane = F.pmod(F.xxhash64(row_id), F.when(F.isnull(key), MAX_LANES).otherwise(lanes))
+    row_lane = F.pmod(F.xxhash64(row_id), F.when(F.isnull(key), _all_lanes(rows)).otherwise(lanes))
     dealt = rows.join(hot, key, "left").withColumn("_lane", row_lane).drop("_lanes")
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     repeated = lookup.join(hot, key, "left").withColumn("_lane", every_lane).drop("_lanes")
@@ -61,7 +70,7 @@ def first_peers(rows: DataFrame, key: str, *, row_id: str, order: Order, limit:
     groups = leaders.join(counts.where(F.col("n_rows") > 1), key)
     others = F.filter("peers", lambda peer: peer[row_id] != F.col(row_id))
     return (
-        salted_join(rows, groups, key, row_id=row_id, counts=counts)
+        salted_join(rows, groups, key, row_id=row_id, hot=hot_keys(counts))
         .withColumns({"n_peers": F.col("n_rows") - 1, "peers": F.slice(others, 1, limit)})
         .drop("n_rows")
     )

@@ -119,7 +119,7 @@ class Tables:
 
     @publishable
     def sum_value_anomaly(self) -> DataFrame:
-        return marts.value_anomalies(self.fact_award, self.org_names, self.org_sizes)
+        return marts.value_anomalies(self.fact_award, self.org_names, self.hot_orgs)
 
     @publishable
     def dq_report(self) -> DataFrame:
@@ -188,10 +188,10 @@ class Tables:
         return flags.collapse_notices(self.fact_tender)
 
     @cached_property
-    def tender_counts(self) -> DataFrame:
-        """Roughly how many awards bear each tender id."""
+    def hot_tenders(self) -> DataFrame:
+        """The tender ids that very many awards bear."""
         awards = self.fact_award if self.release.has("fact_award") else self.snapshot.read("award_listings")
-        return skew.key_counts(awards, "tender_id")
+        return skew.hot_keys(skew.key_counts(awards, "tender_id"))
 
     @cached_property
     def org_name_keys(self) -> DataFrame:
@@ -203,11 +203,11 @@ class Tables:
         return self.dim_org if self.release.has("dim_org") else dimensions.org_display_names(self.org_name_keys)
 
     @cached_property
-    def org_sizes(self) -> DataFrame:
-        """Roughly how many awards each organisation has."""
+    def hot_orgs(self) -> DataFrame:
+        """The organisations that have very many awards."""
         if self.release.has("fact_award"):
-            return skew.key_counts(self.fact_award, "org_id")
-        return self.org_name_keys.groupBy("org_id").agg(F.sum("n_listings").alias("n_rows"))
+            return skew.hot_keys(skew.key_counts(self.fact_award, "org_id"))
+        return skew.hot_keys(self.org_name_keys.groupBy("org_id").agg(F.sum("n_listings").alias("n_rows")))
 
     @cached_property
     def org_totals(self) -> DataFrame:
@@ -263,7 +263,7 @@ class Tables:
         return awards.join(published.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
 
     def _work_out_flags(self, awards: DataFrame) -> DataFrame:
-        return flags.with_flags(awards, self.notice_collapse, self.tender_counts)
+        return flags.with_flags(awards, self.notice_collapse, self.hot_tenders)
 
     @cached_property
     def _kept_captures(self) -> DataFrame:

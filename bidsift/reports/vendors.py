@@ -158,5 +158,5 @@ def repeat_single_bid_winners(
 
 def _with_buyer(ranked: DataFrame, tables: Tables, vendor_id: str | None) -> DataFrame:
     """Add ``organisation``. One vendor's list is short, but in all lists together a buyer may be everywhere."""
-    org_sizes = tables.org_sizes if vendor_id is None else None
-    return with_org_name(ranked, tables.org_names, "organisation", org_sizes, row_id="vendor_id")
+    hot_orgs = tables.hot_orgs if vendor_id is None else None
+    return with_org_name(ranked, tables.org_names, "organisation", hot_orgs, row_id="vendor_id")

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 import bidsift
 
@@ -70,6 +70,10 @@ def materialize_all(frames: dict[str, DataFrame]) -> list[DataFrame]:
     return side_by_side(spark, lambda purpose: materialize(frames[purpose], purpose), frames)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Stored rows dealt over all cores, if they lie in too few files to keep the cores busy with costly work."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
@@ -82,6 +86,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` that sends the function's code along. A task holds a whole group, so groups must be bounded."""
+    cloudpickle.register_pickle_by_value(bidsift)
+    return groups.applyInArrow(lambda table: function(table), schema)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item at the same time, so that no job's last tasks leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -65,11 +65,12 @@ def risk_alert_job(
 ) -> StreamJob:
     """Append one alert for each award that reaches the score, when its first page arrives.
 
-    The notices are stored once at the start, because every batch reads them.
+    The notices and the hot tender ids are stored once at the start, because every batch reads them.
     """
     captures = facts.with_value_tiers(staging.stage_award_pages(pages, listings))
     notices = materialize(collapsed_notices, "alert-notices")
-    scored = flags.with_flags(captures, notices, skew.key_counts(listings, "tender_id"))
+    hot_tenders = materialize(skew.hot_keys(skew.key_counts(listings, "tender_id")), "hot-tenders")
+    scored = flags.with_flags(captures, notices, hot_tenders)
     alerts = scored.where(F.col("risk_score") >= min_score).select(
         *dedup.AWARD_IDENTITY, "risk_score", "internal_id", dedup.award_key().alias("award_key")
     )

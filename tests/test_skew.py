@@ -56,11 +56,11 @@ def test_a_salted_join_equals_a_plain_one(lopsided, how):
     assert bag(salted) == bag(lopsided.join(lookup, "key", how))
 
 
-def test_hot_keys_beyond_the_broadcast_bound_still_join(lopsided, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 2)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
-    lookup = lopsided.groupBy("key").agg(F.max("id").alias("last"))
-    assert bag(skew.salted_join(lopsided, lookup, "key", row_id="id")) == bag(lopsided.join(lookup, "key"))
+@pytest.mark.parametrize("scale", [1_000, 10**9])
+def test_a_key_is_hot_by_its_share_of_a_partition_at_any_size(spark, scale):
+    n_rows = F.when(F.col("id") == 0, 5_000 * scale).otherwise(scale)
+    hot = skew.hot_keys(spark.range(5_001).withColumn("n_rows", n_rows))
+    assert bag(hot) == {(0, skew.LANES_PER_PARTITION * 8 // 2): 1}
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark):
