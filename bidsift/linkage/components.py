@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from bidsift.operators.skew import salted_join
 from bidsift.session import Batches, map_batches, materialize
 
+EDGES_PER_TASK_SETTING = "spark.bidsift.edgesPerTask"
 EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For every ``node`` on an edge, the smallest node of its ``component``. An edge is a row of two string ids."""
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
+    """For every ``node`` on an edge, the smallest node of its ``component``. An edge is a row of two ids.
+
+    ``edges_per_task`` bounds a task's memory and defaults to the setting ``spark.bidsift.edgesPerTask``.
+    """
+    edges_per_task = edges_per_task or int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(EDGES_PER_TASK)))
     edges = edges.toDF("a", "b")
+    id_type = edges.schema["a"].dataType.simpleString()
     passes = []
     while True:
         edges = materialize(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        contracted = map_batches(edges.repartition(tasks, "a", "b"), _contract, "node string, component string")
+        contracted = map_batches(edges.repartition(tasks, "a", "b"), _contract, f"node {id_type}, component {id_type}")
         if tasks == 1:
             break
         # A node has at most one stand-in per task.
@@ -51,15 +57,21 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _contract(batches: Batches) -> Batches:
-    edges = list(batches)
-    ends = pa.chunked_array([batch[side] for side in ("a", "b") for batch in edges], pa.string())
-    nodes = ends.unique().sort()
-    a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    smallest = np.arange(len(nodes))
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of some numbered nodes, the smallest that the edges from ``a`` to ``b`` connect it with."""
+    smallest = np.arange(n_nodes)
     while (smallest[a] != smallest[b]).any():
         # Hang the larger of each edge's two roots under the smaller, then flatten the trees.
         np.minimum.at(smallest, np.maximum(smallest[a], smallest[b]), np.minimum(smallest[a], smallest[b]))
         while (smallest != smallest[smallest]).any():
             smallest = smallest[smallest]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(smallest)})
+    return smallest
+
+
+def _contract(batches: Batches) -> Batches:
+    edges = list(batches)
+    if edges:
+        ends = pa.chunked_array([batch[side] for side in ("a", "b") for batch in edges])
+        nodes = ends.unique().sort()
+        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(smallest_reachable(a, b, len(nodes)))})
