@@ -69,6 +69,10 @@ class Ragged:
         """Rows ``groups[i]`` up to ``groups[i + 1]`` run together as row ``i``."""
         return Ragged(self.values, self.bounds[groups])
 
+    def ending_in(self, value: int) -> Ragged:
+        """The same rows with one more value each."""
+        return Ragged(np.insert(self.values, self.bounds[1:], value), self.bounds + np.arange(len(self.bounds)))
+
     def to_binary(self) -> pa.Array:
         return self._large_binary().cast(pa.binary())
 

@@ -27,13 +27,9 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), or_empty("text"), *more)
 
 
-def fold() -> Column:
-    """The fold of a document, from 0 to 4, by the CRC-32 of its id as text. A null id is in no fold."""
-    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
-
-
 def in_fold(number: int) -> Column:
-    return fold().eqNullSafe(number)
+    """Whether a document is in one of five folds, by the CRC-32 of its id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(number)
 
 
 def doc_key() -> Column:

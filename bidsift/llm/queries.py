@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidsift.llm.block_naming import exact_duplicates
-from bidsift.llm.corpus import read_table
+from bidsift.llm.corpus import doc_key, in_fold, read_table
+from bidsift.llm.extraction import extract_main_text
 from bidsift.llm.jaccard_join import JaccardJoin
+from bidsift.llm.language_model import score_documents
+from bidsift.llm.packing import pack_documents
+from bidsift.llm.pieces import encode_pieces
+from bidsift.llm.quality import fit_quality_model, score_quality
+from bidsift.llm.token_counts import count_tokens
 from bidsift.llm.url_filter import judge_urls, rule_table
 
 URL_RULES = (
@@ -15,6 +22,12 @@ URL_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
+QUALITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 0, 1
+# Below one half, because losing a good document costs more than keeping a doubtful one.
+QUALITY_THRESHOLD = 0.3
+PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -27,6 +40,53 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, corpus_dir, "pages"), rule_table(spark, URL_RULES)).drop("url")
 
 
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's likelihood under a hidden Markov model of four fifths of the corpus."""
+    return score_documents(read_table(spark, corpus_dir, "documents"), held_out=in_fold(LANGUAGE_TEST_FOLD))
+
+
 def exact_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's group of texts that differ in white space only, and the one that stays."""
     return exact_duplicates(read_table(spark, corpus_dir, "documents")).drop("identity", "doc_key")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's quality, as learnt from the labels of four fifths of the corpus."""
+    docs, labels = (read_table(spark, corpus_dir, table) for table in ("documents", "labels"))
+    return judge_quality(docs, labels).drop("doc_key")
+
+
+def main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every page's article as plain text."""
+    return extract_main_text(read_table(spark, corpus_dir, "pages"))
+
+
+def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens that mirror the corpus's sources."""
+    return packing_manifest(read_table(spark, corpus_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's tokens, and how much of it fits in 512."""
+    return count_tokens(read_table(spark, corpus_dir, "documents"), COUNTING_TOKENIZER, budget=512)
+
+
+def piece_encodings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, checked against the original library and decoded again."""
+    return encode_pieces(read_table(spark, corpus_dir, "documents"), PIECE_MODEL)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row's ``score`` and whether it is ``predicted`` good, by a model that never saw the ``held_out`` labels."""
+    held_out = in_fold(QUALITY_TEST_FOLD)
+    model = fit_quality_model(docs, labels.where(~held_out))
+    scored = score_quality(docs, model, keep=["doc_id", held_out.alias("held_out"), doc_key().alias("doc_key")])
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, "n_passages", "key_passage", "doc_key")
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed pieces with a checksum in place of their ids."""
+    pieces = pack_documents(docs, PACKING_TOKENIZER, END_ID, window=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")

@@ -26,6 +26,11 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(listed.cast("array<struct<verdict: string, host: string, path: string>>")))
 
 
+def url_host(url: str) -> Column:
+    """The host of the URLs in a column; see ``judge_urls``."""
+    return _lower(F.regexp_extract(or_empty(url), _URL_PARTS, 1))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, its ``host`` and ``path``, the deciding ``rule`` and ``verdict``.
 
@@ -43,13 +48,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     # At most one entry per label and per character of the longest rule.
     host_depths, path_lengths = listed.agg(F.collect_set("host_depth"), F.collect_set("path_length")).first()
 
-    host, path = (F.regexp_extract(or_empty("url"), _URL_PARTS, part) for part in (1, 2))
+    host, path = url_host("url"), F.regexp_extract(or_empty("url"), _URL_PARTS, 2)
     # URLs that agree as far as any rule looks are expanded and judged once, however many they are.
     stem = F.struct(
         F.substring_index("host", ".", -max(host_depths, default=1)).alias("host"),
         F.substring("path", 1, max(path_lengths, default=0)).alias("path"),
     )
-    parsed = pages.select("page_id", "url", _lower(host).alias("host"), path.alias("path")).withColumn("stem", stem)
+    parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("stem", stem)
     expressions = _expressions(parsed.select("stem").distinct(), host_depths, path_lengths, prefix_bytes)
 
     hits = look_up(expressions, listed.select("prefix", "rule_digest", "ruling"), "prefix", row_id="stem")
