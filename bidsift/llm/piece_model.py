@@ -6,7 +6,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 # The model kinds and piece kinds of SentencePiece's published protobuf schema.
@@ -71,6 +71,9 @@ class PieceModel:
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+        if self.kind == UNIGRAM and self.byte_fallback:
+            # A byte's name in a text is cut in two, or it would be taken for that byte.
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
         restored = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*restored, decoders.Strip(" ", left=int(self.strips_first_marker))])
         return tokenizer
@@ -105,13 +108,13 @@ class PieceModel:
         return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
 
     def _unigram(self) -> models.Unigram:
-        """The library would find any piece's name in a text, so other than normal pieces are put out of reach.
+        """The library would find a control piece's name in a text, so it gets a space, which no normalised text has.
 
-        No space is left after normalising, and a byte's name scores worse than its letters.
+        Unknown characters are priced by the lowest score, to which only normal pieces may contribute.
         """
-        hopeless = min(piece.score for piece in self.pieces) * len("<0x00>") - 1
+        lowest = min(piece.score for piece in self.pieces if piece.kind == NORMAL)
         entries = [
-            (piece.text, piece.score) if piece.kind == NORMAL else (piece.text + " " * (piece.kind != BYTE), hopeless)
+            (piece.text, piece.score) if piece.kind == NORMAL else (piece.text + " " * (piece.kind != BYTE), lowest)
             for piece in self.pieces
         ]
         return models.Unigram(entries, self._unknown_id(), self.byte_fallback)
