@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import cache
 
@@ -12,33 +13,41 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from bidsift.functions.evaluation import evaluated_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# Drawn anew in every process, so that no blob can hold it.
+_SEAL = uuid.uuid4().hex
+# The next number with a fraction or an exponent that lies outside strings, and all that precedes it.
+_NEXT_REAL_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*[,\]}])"
+)
 
 
 def read_fields(details: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``is_valid`` and, for each column name in ``fields``, the text of that key in ``details_json``.
+    """Add ``is_valid`` and, for each column name in ``fields``, the text of that top-level key in ``details_json``.
 
-    A blob is valid if it is exactly one complete JSON object. All fields of any other blob are null.
+    A blob is valid if it is exactly one complete JSON object. All fields of any other blob are null. A value that is
+    not a string is given as JSON text, with its numbers as they are written.
     """
     envelope, page, columns = _page_reader(tuple(fields.items()))
     parsed = details.withColumn("_envelope", envelope).withColumn("_page", page)
     return parsed.select(*details.columns, *columns)
 
 
-def as_written(field: str, key: str) -> Column:
-    """A field's text, with the digits that the blob has where the JSON reader made "1.25E7" of 12500000.0."""
-    literal = F.regexp_extract("details_json", rf'"{key}"\s*:\s*(-?[0-9]+\.[0-9]+)\s*[,}}]', 1)
-    return F.coalesce(F.when(F.col(field).contains("E"), F.nullif(literal, F.lit(""))), field)
-
-
 @cache
 def _page_reader(fields: tuple[tuple[str, str], ...]) -> tuple[Column, Column, list[Column]]:
-    page_type = StructType([StructField(key, StringType()) for _, key in fields])
-    envelope_type = StructType([StructField("items", ArrayType(page_type)), StructField("broken", StringType())])
-    # Spark stops reading at the end of the first object. Inside a list, whatever follows it is an error.
-    wrapped = F.concat(F.lit('{"items":['), "details_json", F.lit(",null]}"))
+    page_type = StructType([StructField(key, StringType()) for key in (*(key for _, key in fields), _SEAL)])
+    envelope_type = StructType([StructField(_SEAL, ArrayType(page_type)), StructField("broken", StringType())])
+    # The reader would make "1.25E7" of 12500000.0, so such numbers pass through it as sealed strings.
+    blob = F.regexp_replace("details_json", _NEXT_REAL_NUMBER, f'$1"{_SEAL}$2\\{_SEAL}"')
+    # Spark stops reading at the end of the first object. A blob is whole only if the sealed object comes right next.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), blob, F.lit(f',{{"{_SEAL}":""}}]}}'))
     envelope = evaluated_once(F.from_json(wrapped, envelope_type, _STRICT_JSON))
 
-    items = F.col("_envelope.items")
-    page = F.when(F.isnull("_envelope.broken") & (F.array_size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
-    texts = [F.col("_page")[key].alias(name) for name, key in fields]
+    items = F.col("_envelope")[_SEAL]
+    page = F.when(F.isnull("_envelope.broken") & F.get(items, 1)[_SEAL].isNotNull(), F.get(items, 0))
+    texts = [_unsealed(F.col("_page")[key]).alias(name) for name, key in fields]
     return envelope, page, [F.isnotnull("_page").alias("is_valid"), *texts]
+
+
+def _unsealed(text: Column) -> Column:
+    return F.when(text.contains(_SEAL), F.regexp_replace(text, f'"?{_SEAL}"?', "")).otherwise(text)

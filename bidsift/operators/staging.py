@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions.parsing import amount, portal_time, whole_number
 from bidsift.functions.text import clean_text, repair_url, trim_to_null
-from bidsift.operators.pages import as_written, read_fields
+from bidsift.operators.pages import read_fields
 
 # The labels of the fields on the portals' detail pages.
 AWARD_PAGE_FIELDS = {
@@ -150,7 +150,7 @@ def _award_page_columns() -> dict[str, Column]:
         "bids_received": whole_number("bids_text"),
         "winner_name_raw": clean_text("winner_text"),
         "winner_addr_raw": clean_text("address_text"),
-        "contract_value_raw": as_written("value_text", AWARD_PAGE_FIELDS["value_text"]),
+        "contract_value_raw": F.col("value_text"),
         "published_at": portal_time("published_text"),
         "contract_at": portal_time("contract_date_text"),
         "raw_json": F.col("details_json"),
@@ -164,8 +164,8 @@ def _notice_page_columns() -> dict[str, Column]:
         "product_subcat": clean_text("subcategory_text"),
         "work_description": clean_text("description_text"),
         "location": clean_text("location_text"),
-        "emd_inr": amount(as_written("emd_text", NOTICE_PAGE_FIELDS["emd_text"])),
-        "tender_fee_inr": amount(as_written("fee_text", NOTICE_PAGE_FIELDS["fee_text"])),
+        "emd_inr": amount("emd_text"),
+        "tender_fee_inr": amount("fee_text"),
         "page_epublished_at": portal_time("published_text"),
         "doc_dl_start_at": portal_time("download_start_text"),
         "doc_dl_end_at": portal_time("download_end_text"),

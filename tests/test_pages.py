@@ -23,6 +23,11 @@ def test_fields_of_valid_blobs(spark):
         '{"Ref. No. (s)": "\\u20b9 \\"5\\""}': '₹ "5"',
         ' {"x": {"Ref. No. (s)": "inner"}, "Ref. No. (s)": 12}\n': "12",
         '{"Ref. No. (s)": true}': "true",
+        '{"Ref. No. (s)": 12345678.0}': "12345678.0",
+        '{"a": 1.5, "Ref. No. (s)": -1.50e+400 }': "-1.50e+400",
+        '{"Ref. No. (s)": [12345678.0, "2.50", {"b": 3}]}': '[12345678.0,"2.50",{"b":3}]',
+        '{"Ref. No. (s)": "5000 RUPEES", "x": {"Ref. No. (s)": 1.5}}': "5000 RUPEES",
+        '{"Ref. No. (s)": "\\": 1.5,"}': '": 1.5,',
         '{"Ref. No. (s)": null}': None,
         '{"ref. no. (s)": "other case", "broken": "x", "items": []}': None,
         "{}": None,
@@ -35,6 +40,7 @@ def test_anything_but_one_complete_object_is_invalid(spark):
     blobs = [
         None, "", " ", "null", "5", '"text"', "[]", f"[{whole}]", "<html>", whole[:-1], whole[:-1] + ', "b":',
         whole[:-1] + ",}", whole + " x", whole + "}", whole + "]}", whole + whole, f"{whole},{whole}",
+        whole + ",null]} trailing", whole + '],"x":[0', "{1.5: 2}", '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.5}',
         whole.replace('"', "'"), '{"Ref. No. (s)": NaN}', '{"Ref. No. (s)": "a\tb"}',
     ]
     assert read(spark, blobs) == dict.fromkeys(blobs, (False, None))
@@ -42,18 +48,19 @@ def test_anything_but_one_complete_object_is_invalid(spark):
 
 def test_randomly_damaged_blobs_read_as_in_a_strict_parser(spark):
     draw = random.Random(3)
-    sound = json.dumps({"a": "x, y", KEY: 'R/"1"', "b": [1, {"c": None}], "d": "z"})
+    values = ('R/"1" E', 12345678.0, -2.5e-9, 17)
+    sound = [json.dumps({"a": {KEY: 1.5}, KEY: value, "b": [1, 0.25, {"c": None}], "d": "x, y"}) for value in values]
 
     def damaged():
-        blob = sound
+        blob = draw.choice(sound)
         for _ in range(draw.randint(1, 2)):
             at = draw.randrange(len(blob))
-            blob = blob[:at] + draw.choice(["", *'{}[]",:\\ \tx1']) + blob[at + draw.randint(0, 1):]
+            blob = blob[:at] + draw.choice(["", *'{}[]",:\\ \tx10.e-']) + blob[at + draw.randint(0, 1):]
         return blob
 
     def strictly(blob):
         try:
-            return True, json.loads(blob).get(KEY)
+            return True, json.loads(blob, parse_float=str, parse_int=str).get(KEY)
         except (ValueError, AttributeError):
             return False, None
 
