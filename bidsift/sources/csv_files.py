@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from bidsift.session import side_by_side
 from bidsift.sources.schemas import PERSONAL_COLUMNS, RAW_SCHEMAS, SourceError
 from bidsift.sources.storage import Location
 
@@ -22,6 +25,7 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+# More than the declared header takes. A file with a longer first line is refused for its header.
 HEADER_BYTES = 1024
 
 
@@ -29,15 +33,16 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw company register from a CSV file or a folder of them, without the e-mail column.
 
     Reading fails on a file whose header is not the declared one. Cells may hold line breaks, so each
-    file is read by one task: deliver a very large register as several files with the same line ends.
+    file is read by one task: deliver a very large register as several files. Each file's lines end as its header does.
     """
     declared = RAW_SCHEMAS["company_register"]
     header = StructType([StructField(field.name.upper(), field.dataType) for field in declared])
-    # Left to detect Windows line ends itself, Spark would also rewrite those inside cells.
-    windows_header = re.search(rb'STATEMENT"?\r\n', _first_file(spark, path).head(HEADER_BYTES))
-    line_ends = {"lineSep": "\r\n"} if windows_header else {}
-    rows = _read(spark, path, header, columnPruning="false", **line_ends)
-    return rows.toDF(*declared.names).drop(*PERSONAL_COLUMNS)
+    # Left to detect line ends itself, Spark would also rewrite those inside cells.
+    files, by_line_end = _data_files(spark, path), defaultdict(list)
+    for file, line_end in zip(files, side_by_side(spark, _line_end, files)):
+        by_line_end[line_end].append(file.uri)
+    parts = (_read(spark, uris, header, columnPruning="false", lineSep=end) for end, uris in by_line_end.items())
+    return reduce(DataFrame.union, parts).toDF(*declared.names).drop(*PERSONAL_COLUMNS)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -56,14 +61,19 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return _read(spark, path, schema, mode="FAILFAST", nullValue=uuid.uuid4().hex)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def _read(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
     # With enforceSchema off, Spark compares each file's header with the schema and fails if they differ.
     return spark.read.options(**CSV_DIALECT, **options).csv(path, schema, multiLine=True, enforceSchema=False)
 
 
-def _first_file(spark: SparkSession, path: str) -> Location:
+def _line_end(file: Location) -> str:
+    found = re.search(rb"\r\n|\r|\n", file.head(HEADER_BYTES))
+    return found[0].decode() if found else "\n"
+
+
+def _data_files(spark: SparkSession, path: str) -> list[Location]:
     place = Location(spark, path)
     files = [place] if place.is_file() else [file for file in place.children() if not file.name.startswith(("_", "."))]
     if not files:
         raise SourceError(f"there are no CSV files at {path}")
-    return files[0]
+    return files

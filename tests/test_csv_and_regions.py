@@ -33,6 +33,15 @@ def write_register(path, companies, header=REGISTER_COLUMNS, line_end="\r\n", en
     return str(path)
 
 
+@pytest.mark.parametrize("line_ends", [("\r\n", "\n"), ("\n", "\r\n"), ("\r", "\n")])
+def test_files_with_different_line_ends_load_unchanged_in_either_order(spark, tmp_path, line_ends):
+    names = ["X\r\nY", "X\nY", "plain"]
+    for number, line_end in enumerate(line_ends):
+        write_register(tmp_path / f"{number}.csv", [company("U1", name) for name in names], line_end=line_end)
+    loaded = read_register_csv(spark, str(tmp_path)).select("company_name", REGISTER_COLUMNS[-1])
+    assert bag(loaded) == {(name, None): 2 for name in names}
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(AWKWARD_TEXTS)], "a string, n int, z string")
     export_csv(rows, str(tmp_path))
