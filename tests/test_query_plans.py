@@ -9,6 +9,7 @@ import pytest
 from bidsift.plans import model
 from bidsift.reports import organisations, overview, search, units, vendors
 from bidsift.sources import snapshot
+from tests.compare import expected
 
 
 @pytest.fixture
@@ -40,6 +41,7 @@ def test_the_award_fact_takes_one_shuffle_per_input_and_one_to_de_duplicate(
 ):
     monkeypatch.setattr(snapshot, "ROW_GROUP_BYTES", row_group_bytes)
     assert len(re.findall(r"\(\d+\) \w*Exchange", plan(model.fact_award(spark, odd_dir)))) == 3
+    expected(odd_dir).check("fact_award", model.fact_award(spark, odd_dir))
 
 
 @pytest.mark.parametrize(
@@ -50,6 +52,10 @@ def test_every_ranking_window_is_cut_down_before_its_shuffle(spark, odd_dir, pla
     assert len(re.findall(r"row_number\(\), \d+, Partial", text)) == len(re.findall(r"\(\d+\) Window\n", text)) > 0
 
 
+def test_a_long_ranking_is_cut_down_before_its_shuffle_too(spark, odd_release, plan):
+    assert plan(vendors.vendor_top_awards(spark, odd_release, limit=5_000)).count("row_number(), 5000, Partial") == 2
+
+
 def test_a_drill_down_pushes_its_id_into_the_scan(spark, odd_release, plan):
     assert "EqualTo(vendor_id,abc)" in plan(vendors.vendor_top_awards(spark, odd_release, vendor_id="abc"))
     for awards_with_flags in (
