@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,14 @@ SCRAPER_COLUMN_NAMES = {"listing_year": "year"}
 _SLICE_FIELDS = ("source_table", "path", "statement", "fault")
 
 
+def mounted_path(location: str) -> str:
+    """The absolute path of a file name or ``file:`` URI. Raises ``SourceError`` for any other file system."""
+    parts = urlparse(str(location))
+    if parts.scheme not in ("", "file"):
+        raise SourceError(f"SQLite cannot open {location}; use a mount that all executors share")
+    return parts.path if parts.scheme else str(Path(location).absolute())
+
+
 def read_sqlite_tables(
     spark: SparkSession, files: Mapping[str, Sequence[str]], rows_per_slice: int = ROWS_PER_SLICE
 ) -> dict[str, DataFrame]:
@@ -46,7 +55,7 @@ def read_sqlite_tables(
         if not paths:
             raise SourceError(f"no database file is given for table {table}")
     wanted = [
-        {"source_table": table, "columns": RAW_SCHEMAS[table].names, "path": str(Path(path).absolute())}
+        {"source_table": table, "columns": RAW_SCHEMAS[table].names, "path": mounted_path(path)}
         for table, paths in files.items()
         for path in paths
     ]

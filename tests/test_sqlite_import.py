@@ -102,3 +102,8 @@ def test_a_cell_of_the_wrong_type_is_not_silently_lost(spark, tmp_path):
     file = write_database(tmp_path / "awards.db", "award", [award(1, listing_year="last year")])
     with pytest.raises(Exception, match="listing_year.*last year"):
         read_sqlite_tables(spark, {"award_listings": [file]})["award_listings"].collect()
+
+
+def test_a_file_on_another_file_system_is_refused_clearly(spark):
+    with pytest.raises(SourceError, match="SQLite cannot open hdfs:///awards.db"):
+        read_sqlite_tables(spark, {"award_listings": ["hdfs:///awards.db"]})
