@@ -66,8 +66,7 @@ def audit_release(spark: SparkSession, release_dir: str, *, known_junk: Sequence
     """Run every check over the published files and list each as PASS or FAIL. Nothing is written.
 
     A missing or unreadable table fails the checks that need it and no others. ``known_junk`` adds a check
-    that these portal ids are listed as junk. The tier rule itself is tried on its truth table as well,
-    and gets a row only if it is broken.
+    that these portal ids are listed as junk. The tier rule itself is tried on its truth table as well.
     """
     release = Release(spark, release_dir)
     checks: dict[str, Check] = {
@@ -90,8 +89,7 @@ def audit_release(spark: SparkSession, release_dir: str, *, known_junk: Sequence
             n_checked, ok = 0, False
         return {"check_name": name, "n_checked": n_checked, "ok": ok, "result": "PASS" if ok else "FAIL"}
 
-    outcomes = [row for row in side_by_side(spark, run, checks) if row["check_name"] != "tier_rule" or not row["ok"]]
-    return spark.createDataFrame(pa.Table.from_pylist(outcomes))
+    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, run, checks)))
 
 
 def _all_rows(rows: DataFrame, condition: Column) -> DataFrame:

@@ -41,7 +41,7 @@ def test_missing_and_corrupt_files_fail_only_the_checks_that_need_them(spark, od
     for file in Path(folder, "flag_award.parquet").glob("part-*"):
         file.write_bytes(b"not Parquet")
     report = audit.audit_release(spark, str(folder))
-    assert report.count() == 6
+    assert report.count() == 7
     assert failed(report) == {"tiers_present", "flags_match_awards", "score_never_null"}
 
 
