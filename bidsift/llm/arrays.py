@@ -69,6 +69,12 @@ class Ragged:
         """Rows ``groups[i]`` up to ``groups[i + 1]`` run together as row ``i``."""
         return Ragged(self.values, self.bounds[groups])
 
+    def cut(self, size: int) -> Ragged:
+        """The rows cut into parts of ``size`` values, and a shorter last one. An empty row stays one part."""
+        n_parts = np.maximum(1, -(-self.lengths // size))
+        starts = np.repeat(self.bounds[:-1], n_parts) + places(n_parts) * size
+        return Ragged(self.values, np.append(starts, len(self.values)))
+
     def ending_in(self, value: int) -> Ragged:
         """The same rows with one more value each."""
         return Ragged(np.insert(self.values, self.bounds[1:], value), self.bounds + np.arange(len(self.bounds)))

@@ -125,14 +125,13 @@ def _blocks(batch: pa.RecordBatch, block_bytes: int) -> pa.RecordBatch:
     dense = texts.where(~is_space(texts.values))
     widths = np.maximum(1, -(-dense.lengths // block_bytes))
     owners, positions = np.repeat(np.arange(len(batch)), widths), places(widths)
-    starts = dense.bounds[owners] + positions * block_bytes
     heads = pa.array(owners, mask=positions > 0)
     return pa.record_batch(
         {
             "doc_key": batch["doc_key"].take(owners),
             "position": positions,
             "width": widths[owners],
-            "content": Ragged(dense.values, np.append(starts, len(dense.values))).to_binary(),
+            "content": dense.cut(block_bytes).to_binary(),
             "n_chars": pc.utf8_length(batch["text"]).cast(pa.int32()).take(heads),
             "digest": pa.array([sha256(text).digest() for text in dense], pa.binary()).take(heads),
         }

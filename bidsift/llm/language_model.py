@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import Ragged, places, slices
+from bidsift.llm.arrays import Ragged, slices
 from bidsift.llm.corpus import texts_of
 from bidsift.llm.hmm import HiddenMarkov
 from bidsift.llm.words import Words
@@ -32,7 +32,7 @@ TRAINING_STRETCH = 512
 _END_WORD = 0
 _RARE_SYMBOL = 0
 _BLOCK_ROWS = 64
-_SEED_STAYS = 0.9
+_SEED_PHRASE, _SEED_STAYS = 16, 0.9
 
 
 def score_documents(
@@ -137,12 +137,9 @@ def _summed_counts(encoded: DataFrame, count: Callable[[Ragged, HiddenMarkov], N
 def _count_partition(count: Callable[[Ragged, HiddenMarkov], None], shape: tuple, batches: Batches) -> Batches:
     counts = HiddenMarkov(np.zeros(shape))
     for batch in slices(batches, "symbols", 1 << 19):
-        texts = Ragged.of(batch["symbols"], "<u2")
-        n_stretches = -(-texts.lengths // TRAINING_STRETCH)
-        starts = np.repeat(texts.bounds[:-1], n_stretches) + places(n_stretches) * TRAINING_STRETCH
-        count(Ragged(texts.values, np.append(starts, len(texts.values))), counts)
-    blocks = {first: counts.table[first : first + _BLOCK_ROWS].astype("<f4") for first in range(0, shape[0], _BLOCK_ROWS)}
-    yield _as_batch({first: block for first, block in blocks.items() if block.any()})
+        count(Ragged.of(batch["symbols"], "<u2").cut(TRAINING_STRETCH), counts)
+    blocks = {first: counts.table[first : first + _BLOCK_ROWS] for first in range(0, shape[0], _BLOCK_ROWS)}
+    yield _as_batch({first: block.astype("<f4") for first, block in blocks.items() if block.any()})
 
 
 def _add_blocks(batches: Batches) -> Batches:
@@ -159,11 +156,11 @@ def _as_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def _add_seed_counts(stretches: Ragged, counts: HiddenMarkov) -> None:
-    """Break the symmetry of the states: each stretch goes to the state that its most frequent common word picks."""
-    n_symbols, owners = len(counts.emissions), stretches.owners()
-    uses, n_uses = np.unique(owners * n_symbols + stretches.values, return_counts=True)
+    """Break the symmetry of the states: each short phrase goes to the state that its most frequent word picks."""
+    phrases, n_symbols = stretches.cut(_SEED_PHRASE), len(counts.emissions)
+    uses, n_uses = np.unique(phrases.owners() * n_symbols + phrases.values, return_counts=True)
     users, symbols = np.divmod(uses, n_symbols)
-    favourites = np.zeros(len(stretches), np.int64)
+    favourites = np.zeros(len(phrases), np.int64)
     np.maximum.at(favourites, users, n_uses * (symbols != _RARE_SYMBOL) * n_symbols + symbols)
     np.add.at(counts.emissions, (symbols, favourites[users] % n_symbols % counts.n_states), n_uses.astype(float))
 
