@@ -8,6 +8,9 @@ There are few trigrams, so those buckets grow with the data. A crowded bucket is
 capped: each member moves on to one smaller bucket for every trigram that could be the next shared one,
 given the slack that it has left. Within a bucket, bit masks of the trigrams turn away nearly all
 strangers in the join's condition, so that they are never emitted.
+
+Further splits cannot part a family of texts that share one long stem. What is still crowded after a few is
+therefore handed to the caller, who knows which of its members can really be partners.
 """
 
 from __future__ import annotations
@@ -18,17 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions.evaluation import evaluated_once
-from bidsift.operators.skew import hot_keys, salted_join
+from bidsift.operators.skew import hot_keys, key_counts, salted_join
 from bidsift.operators.tallies import stack
 from bidsift.session import materialize, spread
 
 # Trigrams are hashed to this many codes, which bounds their broadcast counts. A collision only adds candidates.
 TRIGRAM_CODES = 2**18
 MASKS = ("mask0", "mask1", "mask2", "mask3")
-MEMBER_COLUMNS = ("id", "size", "slack", *MASKS)
+MEMBER_COLUMNS = ("id", "size", "slack", "spare", *MASKS)
 MAX_SPLITS = 4
 # Shuffling one more bucket entry costs about as much as comparing this many masks.
 COMPARISONS_PER_ENTRY = 60
+# Every lane of a bucket gets a copy of all its right members.
+SHORTEST_LANE = 2_000
 
 
 def trigrams(text: Column | str) -> Column:
@@ -41,17 +46,19 @@ def overlapping_pairs(
     own_trigrams: Column,
     left_slack: Column,
     right_slack: Column,
-    finer_buckets: Callable[[DataFrame], DataFrame] | None = None,
+    finer_buckets: Callable[[DataFrame], DataFrame],
+    may_pair: Column | None = None,
     comparisons_per_entry: float = COMPARISONS_PER_ENTRY,
 ) -> DataFrame:
-    """Pairs of different texts, ``left`` and ``right``, that include every pair within both slacks.
+    """Candidate pairs of different texts, ``left`` and ``right``, that are within both slacks.
 
-    ``texts`` has a unique column ``text`` and is read several times, so it should be stored. The three
+    ``texts`` has a unique column ``text`` and is read several times, so it should be stored. The first three
     expressions are over its columns, and the slacks may also use ``size``, the number of a text's trigrams.
     A null slack keeps a text off that side.
 
-    No split can part a large family of texts that are all within each other's slack. A caller that wants
-    only some of those pairs passes ``finer_buckets``, which gives each such ``text`` new ``bucket`` rows.
+    ``finer_buckets`` gives new ``bucket`` rows to the entries of families, which have their ``text`` and the
+    slack that they have ``spare``. ``may_pair`` is a further condition on ``left_size``, ``right_size`` and
+    ``most_shared``, an upper bound of the shared trigrams.
     """
     texts = texts.withColumn("id", F.xxhash64("text"))
     sides = F.array(_side(True, left_slack), _side(False, right_slack))
@@ -60,15 +67,20 @@ def overlapping_pairs(
     profiles = materialize(_profiles(described), "trigram-profiles")
 
     entries, crowded = _bucket_entries(profiles, comparisons_per_entry)
-    if finer_buckets and not crowded.isEmpty():
-        families = entries.join(crowded, "bucket", "left_semi").select("is_left", *MEMBER_COLUMNS).distinct()
-        families = materialize(families.join(texts.select("id", "text"), "id"), "text-families")
-        entries = stack([entries.join(crowded, "bucket", "left_anti"), finer_buckets(spread(families, "id"))])
+    if not crowded.isEmpty():
+        families = entries.join(crowded, "bucket", "left_semi").drop("rest").join(texts.select("id", "text"), "id")
+        finer = finer_buckets(spread(materialize(families, "text-families"), "id")).withColumn("spare", F.col("slack"))
+        finer = materialize(finer.select("bucket", "is_left", *MEMBER_COLUMNS), "finer-entries")
+        entries = stack([entries.join(crowded, "bucket", "left_anti"), finer])
+        crowded = key_counts(finer.where("is_left"), "bucket")
     left = entries.where("is_left").select("bucket", *_member("left"))
     right = entries.where(~F.col("is_left")).select("bucket", *_member("right"))
+    left_lacking, right_lacking = _lacking("left", "right"), _lacking("right", "left")
     pairs = (
-        salted_join(left, right, "bucket", row_id="left_id", hot=hot_keys(crowded))
-        .where(_may_be_within_slack("left", "right") & _may_be_within_slack("right", "left"))
+        salted_join(left, right, "bucket", row_id="left_id", hot=hot_keys(crowded, SHORTEST_LANE))
+        .where((left_lacking <= F.col("left_slack")) & (right_lacking <= F.col("right_slack")))
+        .withColumn("most_shared", F.least(F.col("left_size") - left_lacking, F.col("right_size") - right_lacking))
+        .where(F.lit(True) if may_pair is None else may_pair)
         .where(F.col("left_id") != F.col("right_id"))
         .select("left_id", "right_id")
         .distinct()
@@ -147,8 +159,11 @@ def _member(side: str) -> list[Column]:
     return [F.col(name).alias(f"{side}_{name}") for name in MEMBER_COLUMNS]
 
 
-def _may_be_within_slack(own: str, other: str) -> Column:
-    """Each bit that only one's own mask has stands for at least one trigram that the other text lacks."""
+def _lacking(own: str, other: str) -> Column:
+    """The fewest of its trigrams that the other text lacks.
+
+    Each bit that only its own mask has stands for one. Where partners first meet, so does each trigram it skipped.
+    """
     own_bits = (F.col(f"{own}_{mask}").bitwiseAND(F.bitwise_not(f"{other}_{mask}")) for mask in MASKS)
-    lacking = F.greatest(sum(map(F.bit_count, own_bits)), F.col(f"{own}_size") - F.col(f"{other}_size"))
-    return lacking <= F.col(f"{own}_slack")
+    skipped = F.col(f"{own}_slack") - F.col(f"{own}_spare")
+    return F.greatest(sum(map(F.bit_count, own_bits)), skipped, F.col(f"{own}_size") - F.col(f"{other}_size"))

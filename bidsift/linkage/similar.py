@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from bidsift.functions.evaluation import evaluated_once
 from bidsift.linkage.overlap import overlapping_pairs, trigrams
 from bidsift.operators import crosswalk
+from bidsift.operators.skew import key_counts, salted_join
 from bidsift.operators.tallies import stack
 from bidsift.plans.tables import Tables
 from bidsift.session import materialize, materialize_all
 
 TRIGRAMS_PER_EDIT = 3
+ANCHOR_CHARS = 5
 # Keeps floating-point error from taking one off a slack that is exactly a whole number.
 _EPSILON = 1e-6
 
@@ -27,7 +29,10 @@ def jaccard_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     # The left text is the one with fewer trigrams, and can therefore afford to have fewer unshared.
     smaller_slack = F.floor(size * (1 - threshold) / (1 + threshold) + _EPSILON)
     larger_slack = F.floor(size * (1 - threshold) + _EPSILON)
-    candidates = overlapping_pairs(texts, trigrams("text"), smaller_slack, larger_slack)
+    left_size, right_size = F.col("left_size"), F.col("right_size")
+    may_pair = (left_size <= right_size) & _could_reach(threshold, F.col("most_shared"), left_size + right_size)
+    by_sizes = partial(_by_sizes, threshold)
+    candidates = overlapping_pairs(texts, trigrams("text"), smaller_slack, larger_slack, by_sizes, may_pair)
 
     n_own, n_other = F.array_size("own"), F.array_size("other")
     shared = F.array_size(F.array_intersect("own", "other"))
@@ -55,7 +60,7 @@ def edit_pairs(texts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFra
     # Marking both ends gives short texts more trigrams to be told apart by, at the same slack.
     marked = trigrams(F.concat(F.lit("^^"), "text", F.lit("$$")))
     slacks = F.when(F.col("is_left"), slack), F.when(F.col("is_right"), slack)
-    candidates = overlapping_pairs(texts, marked, *slacks, finer_buckets=partial(_by_deletions, max_edits))
+    candidates = overlapping_pairs(texts, marked, *slacks, finer_buckets=partial(_by_anchors, max_edits))
     measured = candidates.withColumn("distance", F.levenshtein("left", "right", max_edits))
     return measured.where(F.col("distance").between(1, allowed(F.greatest(F.length("left"), F.length("right")))))
 
@@ -96,16 +101,56 @@ def fuzzy_company_candidates(
     )
 
 
-def _by_deletions(max_edits: int, texts: DataFrame) -> DataFrame:
-    """One ``bucket`` for each way to delete up to ``max_edits`` characters from a ``text``.
+def _could_reach(threshold: float, shared: Column, both_sizes: Column) -> Column:
+    return shared * (1 + threshold) + _EPSILON >= both_sizes * threshold
 
-    Texts within that many edits always share one, and hardly any others do. At hundreds of buckets per
-    text this is worthwhile only for families such as "Ganesh Works 1", "Ganesh Works 2" and so on.
+
+def _by_sizes(threshold: float, entries: DataFrame) -> DataFrame:
+    """Divide each bucket by the sizes of both partners.
+
+    A text has skipped its rarer trigrams to get here, and enters only for the sizes at which the remaining ones
+    would be enough. In a family those are the common stem, so the texts that still meet are partners.
+    """
+    size, other_size, is_left = F.col("size"), F.col("other_size"), F.col("is_left")
+    farthest = F.when(is_left, F.ceil(size / threshold)).otherwise(F.floor(size * threshold)).cast("int")
+    return (
+        entries.withColumn("other_size", F.explode(F.sequence(size, farthest)))
+        .where(_could_reach(threshold, size - F.col("slack") + F.col("spare"), size + other_size))
+        .withColumn("bucket", F.xxhash64("bucket", F.least(size, other_size), F.greatest(size, other_size)))
+    )
+
+
+def _by_anchors(max_edits: int, entries: DataFrame) -> DataFrame:
+    """Buckets for families such as "Ganesh Works 1", "Ganesh Works 2"; for two edits, a few per character of a text.
+
+    A text's anchor is its piece that is rarest among the families. If a partner holds the anchor unchanged, the two
+    meet on that piece. Otherwise each has an edit inside its own anchor, and they meet on what is left of them after
+    deletions, of which one must then fall there.
     """
-    variants = texts.withColumn("position", F.lit(1))
-    for _ in range(max_edits):
+    texts = entries.drop("bucket", "spare").distinct()
+    last_start = F.greatest(F.length("text") - ANCHOR_CHARS + 1, F.lit(1))
+    pieces = texts.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+    pieces = pieces.withColumn("piece", F.substring("text", F.col("start"), ANCHOR_CHARS)).drop("text")
+    counted = salted_join(pieces.select("id", "start", "piece"), key_counts(pieces, "piece"), "piece", row_id="id")
+    rarest = counted.groupBy("id").agg(F.min(F.struct("n_rows", "start", "piece")).alias("anchor"))
+    anchored = texts.join(materialize(rarest, "anchors"), "id")
+    return stack([
+        anchored.withColumn("bucket", F.xxhash64("anchor.piece", "is_left")),
+        pieces.withColumn("bucket", F.xxhash64("piece", ~F.col("is_left"))),
+        _with_deletions(anchored, max_edits).withColumn("bucket", F.xxhash64("text")),
+    ])
+
+
+def _with_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``text`` without at most one character of its anchor, and without up to ``max_edits - 1`` others."""
+
+    def without_one_of(rows: DataFrame, positions: Column) -> DataFrame:
         # The position after the last character stands for deleting nothing.
-        positions = F.explode(F.sequence("position", F.length("text") + 1))
-        variants = variants.withColumn("position", positions)
-        variants = variants.withColumn("text", F.overlay("text", F.lit(""), "position", 1))
-    return variants.withColumn("bucket", F.xxhash64("text")).drop("text", "position")
+        rows = rows.withColumn("position", F.explode(F.array_union(positions, F.array(F.length("text") + 1))))
+        return rows.withColumn("text", F.overlay("text", F.lit(""), "position", 1))
+
+    start = F.col("anchor.start")
+    variants = without_one_of(texts, F.sequence(start, start + ANCHOR_CHARS - 1)).withColumn("position", F.lit(1))
+    for _ in range(max_edits - 1):
+        variants = without_one_of(variants, F.sequence("position", F.length("text") + 1))
+    return variants

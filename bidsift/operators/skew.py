@@ -11,8 +11,6 @@ from bidsift.operators.ranking import Order, top_per_group
 from bidsift.session import shuffle_partitions
 
 LANES_PER_PARTITION = 16
-# Splitting fewer rows than this would copy lookup rows for nothing.
-_SHORTEST_LANE = 16
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -20,14 +18,14 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
 
 
-def hot_keys(counts: DataFrame) -> DataFrame:
+def hot_keys(counts: DataFrame, shortest_lane: int = 16) -> DataFrame:
     """Of some ``key_counts``, the keys that overfill a lane, each with the number of lanes that it needs.
 
     A lane is a fixed part of an average shuffle partition. There are fewer hot keys than lanes at any size of
-    the data, so they can always be broadcast.
+    the data, so they can always be broadcast. Each lane costs a copy of the key's lookup rows, hence a shortest one.
     """
     total = counts.select(F.sum("n_rows")).scalar()
-    lanes = F.ceil(F.col("n_rows") / F.greatest(total / _all_lanes(counts), F.lit(_SHORTEST_LANE)))
+    lanes = F.ceil(F.col("n_rows") / F.greatest(total / _all_lanes(counts), F.lit(shortest_lane)))
     return counts.withColumn("_lanes", lanes).where(F.col("_lanes") > 1).drop("n_rows")
 
 

@@ -12,9 +12,9 @@ from itertools import combinations, pairwise
 import pytest
 
 from bidsift.linkage import clusters, overlap, similar
-from bidsift.linkage.components import connected_components
+from bidsift.linkage.components import EDGES_PER_TASK_SETTING, connected_components
 from bidsift.session import materialize
-from tests.compare import bag
+from tests.compare import bag, expected
 
 
 def smallest_reachable(edges) -> dict[str, str]:
@@ -99,18 +99,55 @@ def test_edit_pairs_miss_nothing(spark, names, splitting):
     assert bag(similar.edit_pairs(texts, max_edits=2, chars_per_edit=8)) == dict.fromkeys(wanted, 1)
 
 
-def test_a_large_family_of_names_is_not_paired_all_with_all(spark, monkeypatch):
-    draw = random.Random(8)
-    endings = sorted({"".join(draw.choices(string.ascii_lowercase, k=4)) for _ in range(700)})
-    rows = [(f"ganesh engineering works {ending}", True, True) for ending in endings]
-    texts = materialize(spark.createDataFrame(rows, "text string, is_left boolean, is_right boolean"), "names")
-    candidates = []
+@pytest.fixture
+def candidates(monkeypatch) -> list:
+    """Receives the candidate pairs of each join."""
+    found = []
 
     def watched_join(*arguments, **options):
-        candidates.append(overlap.overlapping_pairs(*arguments, **options))
-        return candidates[0]
+        found.append(materialize(overlap.overlapping_pairs(*arguments, **options), "candidates"))
+        return found[-1]
 
     monkeypatch.setattr(similar, "overlapping_pairs", watched_join)
+    return found
+
+
+def test_a_large_family_of_names_is_not_paired_all_with_all(spark, candidates):
+    draw = random.Random(8)
+    endings = sorted({"".join(draw.choices(string.ascii_lowercase, k=4)) for _ in range(700)})
+    rows = [(f"ganesh engineering works {ending}", True, True) for ending in endings]
+    texts = materialize(spark.createDataFrame(rows, "text string, is_left boolean, is_right boolean"), "names")
     n_true_pairs = sum(edit_distance(*pair) <= 2 for pair in combinations(endings, 2))
     assert similar.edit_pairs(texts, max_edits=2, chars_per_edit=10).count() == 2 * n_true_pairs
     assert candidates[0].count() < len(endings) ** 2 / 10
+
+
+def test_a_stem_with_short_and_long_endings_gives_few_more_candidates_than_pairs(spark, candidates):
+    draw, stem = random.Random(9), "ganesh engineering works "
+    names = sorted({stem + "".join(draw.choices(string.ascii_lowercase, k=size)) for size in [4] * 100 + [7] * 1_500})
+    grams = [{name[at : at + 3] for at in range(len(name) - 2)} for name in names]
+    n_true_pairs = sum(17 * len(one & other) >= 7 * (len(one) + len(other)) for one, other in combinations(grams, 2))
+    texts = materialize(spark.createDataFrame(zip(names), "text string"), "names")
+    assert similar.jaccard_pairs(texts, 0.7).count() == n_true_pairs > 1_000
+    assert candidates[0].count() < 3 * n_true_pairs
+
+
+def test_a_family_member_has_buckets_in_proportion_to_its_length(spark):
+    draw = random.Random(10)
+    rows = [(size, "".join(draw.choices(string.ascii_lowercase, k=size)), True) for size in (30, 300, 3_000)]
+    buckets = similar._by_anchors(2, spark.createDataFrame(rows, "id long, text string, is_left boolean"))
+    assert all(n_buckets <= 7 * size for size, n_buckets in buckets.groupBy("id").count().collect())
+
+
+@pytest.mark.parametrize("query", [similar.similar_vendor_names, similar.fuzzy_company_candidates])
+def test_name_queries_give_the_same_rows_if_every_bucket_is_a_family(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(overlap, "MAX_SPLITS", 0)
+    monkeypatch.setattr(similar, "overlapping_pairs", partial(overlap.overlapping_pairs, comparisons_per_entry=0))
+    expected(sample_dir).check(query.__name__, query(spark, sample_dir))
+
+
+@pytest.mark.parametrize("query", [clusters.vendor_address_clusters, clusters.vendor_name_clusters])
+def test_clusters_are_the_same_if_the_graph_needs_many_tasks(spark, sample_dir, query):
+    session = spark.newSession()
+    session.conf.set(EDGES_PER_TASK_SETTING, "8")
+    expected(sample_dir).check(query.__name__, query(session, sample_dir))
