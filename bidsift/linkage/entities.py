@@ -2,8 +2,8 @@
 
 1. A winner text that lists several firms is cut into those firms.
 2. Spellings that differ only in case, accents, spacing, legal form or scraping debris get one firm key.
-3. Firm keys a slip or two apart are weighed: how close they are, whether they share an address or a buyer,
-   and whether the better established one is a registered company.
+3. Firm keys a slip or two apart are weighed: how close they are, whether they share an address or a small buyer,
+   and whether the better established one is a registered company. Other addresses or initials count against them.
 4. A firm key with enough evidence joins its one best partner. A registered name never joins another, so
    no chain of slips can merge two registered companies.
 """
@@ -14,30 +14,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidsift.functions.evaluation import evaluated_once
-from bidsift.functions.keys import LEGAL_FORM_WORDS, without_words
 from bidsift.functions.parsing import AMOUNT_TYPE
 from bidsift.functions.text import ENTITY_DEBRIS, squeeze
 from bidsift.linkage.clusters import usable_address
 from bidsift.linkage.components import with_component
+from bidsift.linkage.firm_names import firm_key, initials_and_numbers, listed_firms
 from bidsift.linkage.similar import edit_pairs
 from bidsift.operators.ranking import best_per_group
-from bidsift.operators.skew import hot_keys, salted_join
+from bidsift.operators.skew import hot_keys, key_counts, salted_join
 from bidsift.plans.tables import Tables
 from bidsift.session import materialize
 
-FIRM_NOISE_WORDS = ("m s", "messrs", "the", "and", *LEGAL_FORM_WORDS)
 NO_WINNER_KEYS = ("na", "nil", "none", "null", "notapplicable", "notavailable")
-ACCENTED_LETTERS, PLAIN_LETTERS = "àáâäãåçèéêëìíîïñòóôöõùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
-FIRM_SEPARATOR = r"(?i) ?[,;] ?| (?:in )?(?:jv|joint venture|consortium) with "
 # What cleaning leaves in names: entity debris in capitals, and no-break spaces.
 LEFTOVER_DEBRIS = rf"(?i){ENTITY_DEBRIS}|\xA0"
-_NOISE_PATTERNS = tuple(phrase.replace(" ", " +") for phrase in FIRM_NOISE_WORDS)
 
 MAX_EDITS = 2
 CHARS_PER_EDIT = 6
-# No single piece of evidence is enough, however close the names are.
-EVIDENCE_POINTS = {"one_edit": 2, "two_edits": 1, "same_address": 2, "same_buyer": 1, "registered": 1}
+# No single piece of evidence is enough, however close the names are, and either objection outweighs all the rest.
+EVIDENCE_POINTS = {
+    "one_edit": 2, "two_edits": 1, "same_address": 2, "same_buyer": 1, "registered": 1,
+    "other_address": -2, "other_initials": -4,
+}
 POINTS_TO_MERGE = 3
+# A buyer says something about two names only if few firms have it, in number and as a share of all firms.
+SMALL_BUYER_FIRMS, SMALL_BUYER_SHARE = 200, 0.25
 
 
 def vendor_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def vendor_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     entity's name, and ``evidence`` says why a differently spelt firm was taken for the entity.
     """
     tables = Tables.open(spark, source_dir)
-    mentions = materialize(firm_mentions(tables.fact_award), "firm-mentions")
-    firms = resolve_firms(mentions, tables.companies)
+    registered = materialize(registered_firms(tables.companies), "registered-firms")
+    mentions = materialize(firm_mentions(tables.fact_award, registered), "firm-mentions")
+    firms = resolve_firms(mentions, registered)
     return share_awards(salted_join(mentions, firms, "firm_key", row_id="internal_id"))
 
 
@@ -64,27 +66,28 @@ def entity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def firm_key(name: Column | str) -> Column:
-    """A firm's name as letters and digits of any script, without noise words; null if nothing is left."""
-    lower = F.lower(name)
-    unaccented = F.when(F.octet_length(name) > F.length(name), F.translate(lower, ACCENTED_LETTERS, PLAIN_LETTERS))
-    words = F.regexp_replace(unaccented.otherwise(lower), r"[^ \p{L}\p{M}\p{N}]+", " ")
-    return F.replace(without_words(words, _NOISE_PATTERNS), F.lit(" "), F.lit(""))
-
+def registered_firms(companies: DataFrame) -> DataFrame:
+    """Each ``firm_key`` of the register, with its ``cin`` if only one company has it."""
+    return companies.groupBy(firm_key("company_name").alias("firm_key")).agg(
+        F.lit(True).alias("registered"), F.when(F.min("cin") == F.max("cin"), F.min("cin")).alias("cin")
+    )
 
-def firm_mentions(awards: DataFrame) -> DataFrame:
-    """One row for each firm that an award names, with ``firm_name`` and ``firm_key``.
 
-    A text is a list only if each firm in it has several words, so that "Sharma, Gupta & Co" stays whole.
-    """
-    winner = F.col("winner")
-    pieces = F.filter(F.split(winner, FIRM_SEPARATOR), lambda piece: firm_key(piece).isNotNull())
-    is_list = (F.array_size("pieces") > 1) & F.forall("pieces", lambda piece: piece.contains(" "))
-    firms = F.when(is_list, F.col("pieces")).otherwise(F.array(winner))
+def firm_mentions(awards: DataFrame, registered: DataFrame) -> DataFrame:
+    """One row for each firm that an award names, with ``firm_name`` and ``firm_key``."""
+    winners = awards.select(
+        "internal_id",
+        "vendor_id",
+        "org_id",
+        squeeze(F.regexp_replace("winner_name_raw", LEFTOVER_DEBRIS, " ")).alias("winner"),
+        usable_address("winner_addr_raw").alias("address"),
+        F.when(~F.col("value_is_suspect"), F.col("contract_value_inr")).alias("disclosed_value"),
+    )
+    winners = materialize(winners, "winners")
+    lists = listed_firms(winners, registered.select("firm_key"))
     return (
-        awards.withColumn("winner", evaluated_once(squeeze(F.regexp_replace("winner_name_raw", LEFTOVER_DEBRIS, " "))))
-        .withColumn("pieces", evaluated_once(F.when(winner.rlike(FIRM_SEPARATOR), pieces)))
-        .select("*", F.posexplode(firms).alias("position", "firm_name"))
+        salted_join(winners, lists, "winner", row_id="internal_id", how="left")
+        .select("*", F.posexplode(F.coalesce("firms", F.array("winner"))).alias("position", "firm_name"))
         .select(
             "internal_id",
             "vendor_id",
@@ -93,23 +96,23 @@ def firm_mentions(awards: DataFrame) -> DataFrame:
             "firm_name",
             evaluated_once(firm_key("firm_name")).alias("firm_key"),
             # The address on a joint award is taken to be that of the firm named first.
-            F.when(F.col("position") == 0, usable_address("winner_addr_raw")).alias("address"),
-            F.when(~F.col("value_is_suspect"), F.col("contract_value_inr")).alias("disclosed_value"),
+            F.when(F.col("position") == 0, F.col("address")).alias("address"),
+            "disclosed_value",
         )
         .where(~F.col("firm_key").isin(*NO_WINNER_KEYS))
     )
 
 
-def resolve_firms(mentions: DataFrame, companies: DataFrame) -> DataFrame:
+def resolve_firms(mentions: DataFrame, registered: DataFrame) -> DataFrame:
     """For each ``firm_key`` in the stored mentions: ``entity_id``, ``entity_name``, ``cin`` and ``evidence``."""
-    spellings = mentions.groupBy("firm_key", "firm_name").count()
+    spellings = mentions.groupBy("firm_key", "firm_name").agg(
+        F.count("*").alias("count"), F.count("address").alias("addresses")
+    )
     firms = spellings.groupBy("firm_key").agg(
         F.sum("count").alias("mentions"),
+        (F.sum("addresses") > 0).alias("has_address"),
         F.min_by("firm_name", F.struct(F.negative("count"), "firm_name")).alias("usual_name"),
     )
-    registered = companies.groupBy(firm_key("company_name").alias("firm_key")).agg(
-        F.lit(True).alias("registered"), F.when(F.min("cin") == F.max("cin"), F.min("cin")).alias("cin")
-    )
     firms = firms.join(registered, "firm_key", "left").fillna({"registered": False})
     firms = materialize(firms.withColumn("firm_id", F.md5("firm_key")), "firms")
 
@@ -146,12 +149,23 @@ def _standing() -> Column:
     return F.struct("registered", "mentions", "firm_key")
 
 
+def _telling_traits(mentions: DataFrame, n_firms: int) -> DataFrame:
+    """Each firm's addresses and small buyers, as ``kind`` and ``trait``. A whole state buys from everyone."""
+    traits = mentions.unpivot("firm_key", ["address", "org_id"], "kind", "trait").dropna().distinct()
+    buyers = traits.where(F.col("kind") == "org_id")
+    small = key_counts(buyers, "trait").where(F.col("n_rows") <= min(SMALL_BUYER_FIRMS, SMALL_BUYER_SHARE * n_firms))
+    telling = salted_join(buyers, small.select("trait"), "trait", row_id="firm_key")
+    return traits.where(F.col("kind") == "address").unionByName(telling)
+
+
 def _merges(firms: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each ``firm_key`` that is taken for a better established ``partner_key``, with the ``evidence``."""
     names = firms.select(
         F.col("firm_key").alias("text"), (~F.col("registered")).alias("is_left"), F.lit(True).alias("is_right")
     )
-    standings = firms.select("firm_key", _standing())
+    # A name with an address never joins one without, which could lead on to a firm at another address.
+    initials = initials_and_numbers("usual_name").alias("initials")
+    standings = firms.select("firm_key", F.struct("registered", "has_address", "mentions", "firm_key", initials))
     candidates = (
         edit_pairs(names, MAX_EDITS, CHARS_PER_EDIT)
         .toDF("firm_key", "partner_key", "distance")
@@ -159,21 +173,25 @@ def _merges(firms: DataFrame, mentions: DataFrame) -> DataFrame:
         .join(standings.toDF("partner_key", "partner"), "partner_key")
         .where(F.col("own") < F.col("partner"))
     )
-    traits = mentions.unpivot("firm_key", ["address", "org_id"], "kind", "trait").distinct()
+    traits = materialize(_telling_traits(mentions, firms.count()), "firm-traits")
     partner_traits = traits.toDF("partner_key", "kind", "trait").withColumn("shared", F.col("kind"))
     trait_counts = firms.select("firm_key", F.col("mentions").alias("n_rows"))
     compared = (
         salted_join(traits, candidates, "firm_key", row_id="trait", hot=hot_keys(trait_counts))
         .join(partner_traits, ["partner_key", "kind", "trait"], "left")
-        .groupBy("firm_key", "partner_key", "distance", "partner")
+        .groupBy("firm_key", "partner_key", "distance", "own", "partner")
         .agg(F.collect_set("shared").alias("shared"))
     )
+    same_address = F.array_contains("shared", "address")
+    own_initials, partner_initials = F.col("own.initials"), F.col("partner.initials")
     findings = {
         "one_edit": F.col("distance") == 1,
         "two_edits": F.col("distance") == 2,
-        "same_address": F.array_contains("shared", "address"),
+        "same_address": same_address,
         "same_buyer": F.array_contains("shared", "org_id"),
         "registered": F.col("partner.registered"),
+        "other_address": F.col("own.has_address") & F.col("partner.has_address") & ~same_address,
+        "other_initials": (own_initials != partner_initials) & (own_initials != "") & (partner_initials != ""),
     }
     weighed = compared.withColumns({
         "points": sum(F.when(holds, EVIDENCE_POINTS[name]).otherwise(0) for name, holds in findings.items()),

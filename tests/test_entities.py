@@ -16,10 +16,10 @@ from tests.compare import expected
 ELSEWHERE = {"address": "9 Far Street", "org_name": "Telangana"}
 CASES = {
     "usual": award(1, winner="Kovira Menal Builders Pvt Ltd"),
-    "usual again": award(2, winner="Kovira Menal Builders Pvt Ltd"),
+    "usual again": award(2, winner="Kovira Menal Builders Pvt Ltd", org_name="Harbour Trust"),
     "noisy": award(3, winner="M. S. KOVIRA\xa0MÉNAL &AMP; BUILDERS (P) LTD", **ELSEWHERE),
     "slip at the address": award(4, winner="Kovira Menla Builders", org_name="Assam"),
-    "slip with the buyer": award(5, winner="Kovira Menal Buildrs", address="NA"),
+    "slip with the buyer": award(5, winner="Kovira Menal Buildrs", address="NA", org_name="Harbour Trust"),
     "slip of a stranger": award(6, winner="Kovixa Menal Builders", address="7 Other Lane", org_name="Goa"),
     "registered": award(7, winner="Tazumi Rofel Pumps"),
     "registered lookalike": award(8, winner="Tazumi Rofal Pumps"),
@@ -30,6 +30,24 @@ CASES = {
     "other script": award(13, winner="M/s जल निगम"),
     "placeholder": award(14, winner="N.A."),
 }
+LOOK_ALIKES = {
+    "Rajesh Kumar": "1 East Lane", "Rakesh Kumar": "2 West Lane", "Ramesh Kumar": "3 North Lane", "Rajesh Kumari": "NA",
+    "A K Construction": "4 Family Yard", "S K Construction": "4 Family Yard",
+}
+LISTS = {
+    "Sharma Builders, New Delhi": ["Sharma Builders"],
+    "M/s Alpha Infra Ltd and M/s Beta Works Ltd": ["M/s Alpha Infra Ltd", "M/s Beta Works Ltd"],
+    "Alpha Infra Ltd - Beta Works Ltd (JV)": ["Alpha Infra Ltd", "Beta Works Ltd"],
+    "Zentrovia, Alpha Infra Ltd": ["Alpha Infra Ltd", "Zentrovia"],
+    "Alpha Infra Ltd, Pune; Belo Dux": ["Alpha Infra Ltd", "Belo Dux"],
+    "M/s Lorsan and Tibro Ltd": ["M/s Lorsan and Tibro Ltd"],
+    "M/s Verma, Bose and Company": ["M/s Verma, Bose and Company"],
+    "Kumar, Suresh": ["Kumar, Suresh"],
+}
+CASES |= {
+    name: award(number, winner=name, address=LOOK_ALIKES.get(name, "NA"))
+    for number, name in enumerate([*LOOK_ALIKES, *LISTS], 20)
+}
 REGISTER = [
     company("U1", "TAZUMI ROFEL PUMPS LIMITED"), company("U1", "TAZUMI ROFEL PUMPS LIMITED"),
     company("U2", "TAZUMI ROFAL PUMPS LLP"), company("U3", "BELO DUX LTD"), company("U4", "BELO DUX LLP"),
@@ -58,6 +76,14 @@ def test_a_close_name_alone_merges_nothing(winners):
     assert winners["slip of a stranger"][0].entity_id != winners["usual"][0].entity_id
 
 
+def test_look_alike_firms_of_one_buyer_stay_apart(winners):
+    assert len({winners[name][0].entity_id for name in LOOK_ALIKES}) == len(LOOK_ALIKES)
+
+
+def test_a_piece_of_a_winner_text_needs_evidence_to_be_a_firm(winners):
+    assert {text: sorted(row.firm_name for row in winners[text]) for text in LISTS} == LISTS
+
+
 def test_registered_companies_stay_apart_even_with_a_name_between_them(winners):
     cins = [winners[case][0].cin for case in ("registered", "registered lookalike", "between lookalikes")]
     assert cins == ["U1", "U2", "U1"]
@@ -114,6 +140,10 @@ def test_known_firms_are_recovered_from_noisy_names(spark, tmp_path):
         )
         for number, firm in truth.items()
     ]
+    # Different firms one letter from the first sixty, with the same small buyer but an address of their own.
+    for firm, name in enumerate(firms[:60]):
+        truth[-1 - firm] = -1 - firm
+        awards.append(award(-1 - firm, winner=f"Y{name[1:]}", address=f"{firm} Hill Road", org_name=f"Board {firm % 20}"))
     winners = entities.vendor_entity_resolution(spark, write_snapshot(tmp_path, awards=awards))
     resolved = dict(winners.select("internal_id", "entity_id").collect())
 
