@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.linkage import clusters, entities, similar
+from bidsift.linkage import clusters, entities, notices, similar
 from bidsift.models import awards
-from bidsift.plans import audit, build, ingest, maintenance, model
+from bidsift.plans import audit, build, corrections, ingest, maintenance, model, serving
 from bidsift.reports import (
     adhoc,
     anomalies,
@@ -33,8 +33,8 @@ from bidsift.sources.csv_files import export_csv
 from bidsift.streaming import follow
 
 _MODULES = (
-    ingest, build, maintenance, audit, follow, model, overview, search, vendors, organisations, states, central, units,
-    anomalies, reliability, adhoc, clusters, similar, entities, awards,
+    ingest, build, serving, maintenance, corrections, audit, follow, model, overview, search, vendors, organisations,
+    states, central, units, anomalies, reliability, adhoc, clusters, similar, entities, notices, awards,
 )
 _AUDITS = (audit.audit_release, audit.release_checks)
 _NUMBER_TYPES = {"int": int, "float": float, "tuple[int, int]": int}

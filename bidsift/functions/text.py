@@ -54,13 +54,18 @@ def contains_keyword(text: Column | str, keyword: str, *, wildcards: bool = Fals
     return F.contains(haystack, needle)
 
 
-def contains_all_terms(fields: Sequence[str], keywords: str, *, wildcards: bool = False) -> Column:
-    """Whether every white-space separated term occurs in at least one of the fields."""
-    terms = keywords.split()
+def search_terms(keywords: str) -> list[str]:
+    """The distinct terms between white space. Raises ``ValueError`` if there are none."""
+    terms = list(dict.fromkeys(keywords.split()))
     if not terms:
         raise ValueError("a search needs at least one keyword")
+    return terms
+
+
+def contains_all_terms(fields: Sequence[str], keywords: str, *, wildcards: bool = False) -> Column:
+    """Whether every term occurs in at least one of the fields."""
 
     def occurs(term: str) -> Column:
         return reduce(operator.or_, (contains_keyword(field, term, wildcards=wildcards) for field in fields))
 
-    return reduce(operator.and_, map(occurs, terms))
+    return reduce(operator.and_, map(occurs, search_terms(keywords)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidsift.linkage.components import with_component
 from bidsift.operators import dimensions
 from bidsift.operators.skew import salted_join
-from bidsift.plans.tables import Tables
+from bidsift.plans.tables import Tables, VendorTables
 from bidsift.session import materialize, materialize_all, spread
 
 # Anything shorter is a placeholder such as "NA" or "-".
@@ -28,7 +28,7 @@ def usable_address(address: str) -> Column:
 
 def vendor_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor's network of firms that ever gave the same address, named after its smallest vendor id."""
-    tables = Tables.open(spark, data_dir)
+    tables = VendorTables.open(spark, data_dir)
     addresses = dimensions.winner_spellings(tables.stg_award).select(
         F.md5("name_norm").alias("vendor_id"), usable_address("winner_addr_raw").alias("address")
     )

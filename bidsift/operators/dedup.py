@@ -35,7 +35,12 @@ def capture_preference() -> Column:
 
 def keep_best_captures(captures: DataFrame) -> DataFrame:
     """The preferred capture of each award, with its ``award_key``."""
-    return best_per_group(captures.withColumn("award_key", award_key()), ["award_key"], [capture_preference()])
+    return best_of_copies(captures.withColumn("award_key", award_key()))
+
+
+def best_of_copies(keyed_captures: DataFrame) -> DataFrame:
+    """The preferred capture for each ``award_key``."""
+    return best_per_group(keyed_captures, ["award_key"], [capture_preference()])
 
 
 def trace_copies(captures: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def org_name_keys(award_listings: DataFrame, notice_listings: DataFrame) -> Data
 
 
 def org_display_names(name_keys: DataFrame) -> DataFrame:
-    """``org_id`` and ``org_name_raw`` as in the dimension, without reading the notices' pages."""
-    return name_keys.groupBy("org_id").agg(F.min("top_name").alias("org_name_raw"))
+    """``org_id`` and ``org_name_raw`` as in the dimension, and ``n_listings``, without reading the notices' pages."""
+    return name_keys.groupBy("org_id").agg(
+        F.min("top_name").alias("org_name_raw"), F.sum("n_listings").alias("n_listings")
+    )
 
 
 def org_dimension(award_listings: DataFrame, notices: DataFrame) -> DataFrame:

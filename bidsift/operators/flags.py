@@ -44,6 +44,7 @@ SCORED_FLAGS = (
 FLAG_COLUMNS = (
     "f_single_bid", "f_zero_bid", "f_value_suspect", "f_short_window", "f_low_emd", "f_high_fee", "f_corrigendum",
 )
+NOTICE_TERMS = ("bid_window_days", "emd_inr", "tender_fee_inr", "has_corrigendum")
 FLAG_TABLE_COLUMNS = ("internal_id", "tender_id", "org_id", "vendor_id", *FLAG_COLUMNS, "risk_score")
 
 
@@ -55,22 +56,25 @@ def has_tender_id() -> Column:
 def collapse_notices(notices: DataFrame) -> DataFrame:
     """One notice per tender id, so that a link cannot multiply awards: with a page, published first, smallest id."""
     order = [F.desc("has_detail"), F.asc_nulls_last("epublished_at"), "internal_id"]
-    return best_per_group(notices.where(has_tender_id()), ["tender_id"], order).select(
-        "tender_id", "internal_id", "bid_window_days", "emd_inr", "tender_fee_inr", "has_corrigendum"
-    )
+    best = best_per_group(notices.where(has_tender_id()), ["tender_id"], order)
+    return best.select("tender_id", "internal_id", *NOTICE_TERMS)
 
 
 def with_flags(awards: DataFrame, collapsed_notices: DataFrame, hot_tenders: DataFrame | None = None) -> DataFrame:
-    """Add ``FLAG_COLUMNS`` and ``risk_score`` to awards, using each award's notice where there is one.
+    """Add ``FLAG_COLUMNS`` and ``risk_score`` to awards, using each award's notice where there is one."""
+    return with_score(with_notice_terms(awards, collapsed_notices, hot_tenders))
 
-    A flag is null where the data cannot tell; the score adds the weights of true flags and is never null.
-    Placeholder tender ids are shared by very many awards, so the link is salted, by ``hot_tenders``
-    if given (see ``salted_join``).
-    """
+
+def with_notice_terms(rows: DataFrame, collapsed_notices: DataFrame, hot_tenders: DataFrame | None = None) -> DataFrame:
+    """Add the ``NOTICE_TERMS`` by tender id. Very many awards share placeholder ids, so the link is salted."""
     terms = collapsed_notices.drop("internal_id")
-    linked = salted_join(awards, terms, "tender_id", row_id="internal_id", how="left", hot=hot_tenders)
+    return salted_join(rows, terms, "tender_id", row_id="internal_id", how="left", hot=hot_tenders)
+
+
+def with_score(awards_with_terms: DataFrame) -> DataFrame:
+    """Add the flags, which are null where the data cannot tell, and the sum of the true ones' weights."""
     score = sum(F.when(F.col(flag.column), flag.weight).otherwise(0) for flag in SCORED_FLAGS)
-    return linked.withColumns(_flag_rules()).withColumn("risk_score", score)
+    return awards_with_terms.withColumns(_flag_rules()).withColumn("risk_score", score)
 
 
 def _flag_rules() -> dict[str, Column]:

@@ -33,13 +33,13 @@ def by_month(awards: DataFrame) -> DataFrame:
     return months.agg(F.count("contract_at").alias("n_awards")).where(F.col("n_awards") > 0)
 
 
-def by_org_and_vendor(awards: DataFrame) -> DataFrame:
-    """Additive totals per buyer and vendor, null ids included.
+def by_org_and_vendor(awards: DataFrame, *names: str) -> DataFrame:
+    """Additive totals per buyer and vendor, null ids included, with any columns of their ``names``.
 
     From here distinct counts are plain counts, and a large buyer or vendor is spread over as many groups
     as it has partners.
     """
-    return awards.groupBy("org_id", "vendor_id").agg(
+    return awards.groupBy("org_id", "vendor_id", *names).agg(
         F.count("*").alias("awards"),
         measures.single_bid_count().alias("single_bids"),
         measures.disclosed_count().alias("disclosed"),

@@ -6,6 +6,7 @@ The long lists of expressions are built once per process, as each one costs call
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -88,10 +89,13 @@ def stage_awards(listings: DataFrame, details: DataFrame) -> DataFrame:
     return _complete_awards(_with_page(listings, type_award_pages(details)))
 
 
-def stage_award_pages(details: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per raw award page that has a listing, as in ``stage_awards``. The pages may be a stream."""
+def stage_award_pages(details: DataFrame, listings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per raw award page that has a listing, as in ``stage_awards``, with any ``carried`` listing columns.
+
+    The pages may be a stream. They are the hashed side of the join, so listings in buckets are only scanned.
+    """
     pages = type_award_pages(details).withColumn("has_detail", F.lit(True))
-    return _complete_awards(pages.join(listings, "internal_id"))
+    return _complete_awards(pages.hint("shuffle_hash").join(listings, "internal_id"), carried)
 
 
 def stage_notices(listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -112,9 +116,9 @@ def _with_page(listings: DataFrame, pages: DataFrame) -> DataFrame:
     return listings.join(pages, "internal_id", "left").withColumn("has_detail", F.isnotnull("has_detail"))
 
 
-def _complete_awards(captures: DataFrame) -> DataFrame:
+def _complete_awards(captures: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     typed = type_award_listings(captures).withColumn("ref_no", trim_to_null(F.coalesce("page_ref_no", "ref_no")))
-    return typed.selectExpr(*STAGED_AWARD_COLUMNS, *UNCLEANED_NAME_COLUMNS)
+    return typed.selectExpr(*STAGED_AWARD_COLUMNS, *UNCLEANED_NAME_COLUMNS, *carried)
 
 
 @cache

@@ -2,14 +2,16 @@
 
 Every job reads the raw snapshot in ``source_dir``, writes to ``release_dir`` and returns a short report
 counted in the written files. Without a ``release_dir`` it makes a trial release in scratch space.
-Each table is overwritten from its inputs, so a job that was stopped is simply run again.
+Each table is overwritten from its inputs, so a job that was stopped is simply run again. From its first write to its
+last the release is marked as unfinished, and reports refuse it.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from bidsift.operators.tallies import labelled, row_counts
 from bidsift.plans.tables import MODEL_TABLES, Tables
 from bidsift.session import scratch_dir, side_by_side
 from bidsift.sources.release import STAGING_TABLES, Release
-from bidsift.sources.schemas import SCRAPED_TABLES
+from bidsift.sources.schemas import AWARD_TABLES, SCRAPED_TABLES
 from bidsift.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -41,32 +43,46 @@ CONTROL_COLUMNS = {
 
 @dataclass(frozen=True)
 class Stage:
-    """Tables that are published together. Those of one step are independent and written side by side."""
+    """Tables that are published together, from the published tables that it ``needs`` and from raw ``sources``.
+
+    Those of one step are independent and written side by side.
+    """
 
     name: str
     steps: Sequence[Sequence[str]]
     needs: Sequence[str] = ()
+    sources: Sequence[str] = ()
 
     @property
     def tables(self) -> list[str]:
         return [table for step in self.steps for table in step]
 
 
-CORE = Stage("core", [("dim_org", "dim_vendor", "fact_award", "fact_tender"), ("flag_award",)])
-MARTS = Stage("marts", [tuple(CONTROL_COLUMNS)], needs=MODEL_TABLES)
-QUALITY = Stage("quality", [("dq_report",)], needs=MODEL_TABLES)
-STATE = Stage("state", [("state_award",), ("sum_state", "sum_state_unit")], needs=("fact_award",))
-CENTRAL = Stage("central", [("central_award",), ("sum_central", "sum_central_unit")], needs=("fact_award", "dim_org"))
-REGISTER = Stage("register", [("vendor_company",)], needs=("dim_vendor",))
-LATER_STAGES = (MARTS, QUALITY, STATE, CENTRAL, REGISTER)
+CORE = Stage("core", [MODEL_TABLES[:-1], ("flag_award",)], sources=SCRAPED_TABLES)
+BRIEF = Stage("brief", [("dq_report",)], MODEL_TABLES)
+MARTS = Stage("marts", [tuple(CONTROL_COLUMNS)], MODEL_TABLES)
+QUALITY = Stage("quality", [("dq_report",)], MODEL_TABLES)
+STATE = Stage("state", [("state_award", "regions"), ("sum_state", "sum_state_unit")], ("fact_award",), AWARD_TABLES)
+CENTRAL = Stage(
+    "central", [("central_award",), ("sum_central", "sum_central_unit")], ("fact_award", "dim_org"), ("award_listings",)
+)
+REGISTER = Stage("register", [("vendor_company",)], ("dim_vendor",), ("company_register",))
+# The store sits out the first step, in which the two maps are written.
+DRILLDOWN = Stage(
+    "drilldown", [(), ("awards_by_org",), ("awards_by_vendor",)], (*MODEL_TABLES, "state_award", "central_award")
+)
+SEARCH = Stage("search", [("word_index",)], ("fact_award", "fact_tender"))
+DATA_STAGES = (CORE, MARTS, QUALITY, STATE, CENTRAL, REGISTER)
+CORRECTION_TABLES = ("correction_log", "award_note")
 
 
 @dataclass(frozen=True)
 class Build:
-    """Publishes tables from one snapshot into one release."""
+    """Publishes tables from one snapshot into one release. Staging is used only if this very build wrote it."""
 
     snapshot: Snapshot
     release: Release
+    has_staged: bool = False
 
     @classmethod
     def open(
@@ -79,52 +95,72 @@ class Build:
     @property
     def tables(self) -> Tables:
         """The tables as the release stands now."""
-        return Tables(self.snapshot, self.release)
+        return Tables(self.snapshot, self.release, use_staging=self.has_staged)
 
-    def later_stages(self) -> list[Stage]:
-        """The stages that follow the core. That of the register is among them only if there is a register."""
-        return [stage for stage in LATER_STAGES if stage is not REGISTER or self.snapshot.has("company_register")]
+    def published_stages(self) -> list[Stage]:
+        """The core, and the stages that the release has or had begun to write."""
+        state = self.release.state
+        later = [MARTS, BRIEF if state.brief_report else QUALITY, STATE, CENTRAL, REGISTER, DRILLDOWN, SEARCH]
+        return [CORE, *(stage for stage in later if stage.name in state.unfinished or self._present(stage.tables))]
 
-    def has_begun(self, stage: Stage) -> bool:
-        """Whether the release has any table of the stage, even a half-written one."""
-        return any(self.release.location(table).exists() for table in stage.tables)
-
-    def check_sources(self, stages: Sequence[Stage] = ()) -> None:
+    def check_sources(self, stages: Sequence[Stage]) -> None:
         """Fail on a missing raw table or column now, before anything is overwritten."""
-        sources = [*SCRAPED_TABLES, *(["company_register"] if REGISTER in stages else [])]
-        side_by_side(self.release.spark, self.snapshot.read, sources)
+        side_by_side(self.release.spark, self.snapshot.read, [table for stage in stages for table in stage.sources])
 
-    def publish(self, names: Sequence[str]) -> None:
+    def publish(self, names: Sequence[str], brief_report: bool = False) -> None:
         """Derive and write tables that do not depend on each other."""
         tables = self.tables
 
         def write(name: str) -> None:
-            self.release.write(name, tables.derive(name))
+            is_brief = brief_report and name == "dq_report"
+            self.release.write(name, quality.build_report(tables.model) if is_brief else tables.derive(name))
             log.info("published %s", self.release.location(name).uri)
 
         side_by_side(self.release.spark, write, names)
 
-    def run(self, *stages: Stage) -> None:
-        """Publish stages side by side, after any model tables that they need and the release lacks."""
-        needed = {table for stage in stages for table in stage.needs}
-        for step in CORE.steps:
-            self.publish([table for table in step if table in needed and not self.release.has(table)])
-
-        def run_steps(stage: Stage) -> None:
-            for step in stage.steps:
-                self.publish(step)
-
-        side_by_side(self.release.spark, run_steps, stages)
-
-    def rebuild(self, later_stages: Sequence[Stage] = ()) -> None:
-        """Store both staging tables, so that each blob is parsed once; publish the core, then the later stages."""
-        self.check_sources(later_stages)
+    def publish_stages(self, stages: Sequence[Stage], skip: Sequence[str] = ()) -> None:
+        """Publish the first steps of all the stages side by side, then their second steps, and so on."""
+        for steps in zip_longest(*(stage.steps for stage in stages), fillvalue=()):
+            self.publish([table for step in steps for table in step if table not in skip], BRIEF in stages)
+
+    def run(self, stage: Stage) -> None:
+        """Publish one later stage: first any model tables that it needs and lacks, last the stages built on it."""
+        if CORE.name in self.release.state.unfinished:
+            self.release.require_settled()
+        lacking = [table for table in CORE.tables if table in stage.needs and not self.release.has(table)]
+        dependants = [later for later in self.published_stages() if set(later.needs) & set(stage.tables)]
+        self.check_sources([stage, CORE] if lacking else [stage])
+        with self.release.writing(*(each.name for each in (stage, *dependants))):
+            if stage is QUALITY:
+                self.release.note(brief_report=False)
+            self.publish_stages([CORE], skip=[table for table in CORE.tables if table not in lacking])
+            self.publish_stages([stage])
+            self.publish_stages(dependants)
+
+    def rebuild(self, later_stages: Sequence[Stage] = (), refresh_baseline: str | None = None) -> None:
+        """Store both staging tables, so that each blob is parsed once; publish the core, then the later stages.
+
+        Any other tables describe the earlier model, and are retired.
+        """
+        stages = [CORE, *later_stages]
+        self.check_sources(stages)
+        earlier = {table for stage in self.published_stages() for table in (*stage.tables, *CORRECTION_TABLES)}
+        outdated = self._present(sorted(earlier.difference(*(stage.tables for stage in stages))))
+        self.release.note(
+            unfinished=[stage.name for stage in stages], brief_report=BRIEF in stages, refresh_baseline=refresh_baseline
+        )
+        if outdated:
+            with self.release.swapping(retire=outdated):
+                log.warning("retiring %s, which describe the earlier model", ", ".join(outdated))
         self.publish(STAGING_TABLES)
-        self.run(CORE)
-        self.run(*later_stages)
-        for stage in LATER_STAGES:
-            if stage not in later_stages and self.has_begun(stage):
-                log.warning("stage %s was not rebuilt and still describes the earlier model", stage.name)
+        staged = replace(self, has_staged=True)
+        staged.publish_stages([CORE])
+        staged.publish_stages(later_stages)
+        self.release.note(unfinished=[], refresh_baseline=None)
+
+    def _present(self, tables: Sequence[str]) -> list[str]:
+        """Those of the tables that the release has, even half written."""
+        return [table for table in tables if self.release.location(table).exists()]
 
     def row_counts(self, labels: dict[str, str]) -> DataFrame:
         """``metric`` and ``v``: the published rows of each table, under the label given for it."""
@@ -136,12 +172,13 @@ def build_release(
 ) -> DataFrame:
     """Publish the whole data set and list each table with its stage and number of rows.
 
-    The company crosswalk is built from ``register_csv`` or the snapshot's register, and skipped without one.
+    The company crosswalk is built from ``register_csv`` or the snapshot's register, and skipped without one. The
+    map's region names, the drill-down store and any search index are written too, but not listed.
     """
     build = Build.open(spark, source_dir, release_dir, register_csv)
-    later_stages = build.later_stages()
-    build.rebuild(later_stages)
-    stage_of = {table: stage.name for stage in (CORE, *later_stages) for table in stage.tables}
+    stages = [stage for stage in DATA_STAGES if stage is not REGISTER or build.snapshot.has("company_register")]
+    build.rebuild([*stages[1:], DRILLDOWN, *(stage for stage in build.published_stages() if stage is SEARCH)])
+    stage_of = {table: stage.name for stage in stages for table in stage.tables if table != "regions"}
     return build.row_counts({table: table for table in stage_of}).select(
         F.col("metric").alias("table_name"), look_up("metric", stage_of).alias("stage"), F.col("v").alias("n_rows")
     )
@@ -150,8 +187,8 @@ def build_release(
 def build_core_model(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
     """Publish the two dimensions, the two facts and the flags, with a short ``dq_report`` that is also returned."""
     build = Build.open(spark, source_dir, release_dir)
-    build.rebuild()
-    return build.release.write("dq_report", quality.build_report(build.tables.model))
+    build.rebuild([BRIEF])
+    return build.release.read("dq_report")
 
 
 def build_summary_marts(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that change a release that is already published.
 
-All but the refresh replace model tables only. Run the later stages of the build afterwards to bring
-the summaries up to date.
+All but the refresh replace model tables only, and retire the serving copies. Run the later stages of the build
+afterwards to bring the summaries and those copies up to date.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from bidsift.operators import facts, flags, quality, remap, staging
 from bidsift.operators.tallies import labelled, names, stack
 from bidsift.plans.build import Build
-from bidsift.session import materialize
+from bidsift.session import materialize, scratch_dir
 from bidsift.sources.release import Release
 from bidsift.sources.schemas import AWARD_TABLES
 from bidsift.sources.snapshot import Snapshot
+from bidsift.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +43,21 @@ def refresh_release(
 ) -> DataFrame:
     """Rebuild a release in place from a newer snapshot, and count the keys each model table gained and lost.
 
-    Later stages that the release has are rebuilt too: its quality report in the full form, and its
-    crosswalk if there is a register. The counts compare with what is published when the call begins.
+    Every stage that the release has is rebuilt, so it ends as a first build of those stages would. If one of them
+    lacks its source, such as the crosswalk a register, the refresh is refused before anything is written. The earlier
+    keys are kept in shared scratch space, where the rerun of a stopped refresh finds them again.
     """
     build = Build.open(spark, source_dir, release_dir, register_csv)
-    release = build.release
-    before = materialize(_model_keys(release, "rows_before"), "keys-before-refresh")
-    build.rebuild([stage for stage in build.later_stages() if build.has_begun(stage)])
+    release, stages = build.release, build.published_stages()
+    build.check_sources(stages)
+    baseline = release.state.refresh_baseline
+    if baseline is None:
+        baseline = scratch_dir(spark, "keys-before-refresh")
+        _model_keys(release, "rows_before").write.parquet(baseline)
+    elif not Location(spark, baseline).exists():
+        raise SourceError(f"the keys from before the stopped refresh have gone from {baseline}; run a build instead")
+    before = spark.read.parquet(baseline)
+    build.rebuild(stages[1:], baseline)
 
     old, new = F.col("rows_before"), F.col("rows_after")
     return (
@@ -82,8 +91,7 @@ def rebuild_flags(spark: SparkSession, release_dir: str) -> DataFrame:
 
     Raises ``VerificationError``, and leaves the old table, unless every award has one row with a score.
     """
-    release = Release(spark, release_dir)
-    release.finish_swaps()
+    release = _settled(spark, release_dir)
     awards = release.read("fact_award")
     flagged = flags.with_flags(awards, flags.collapse_notices(release.read("fact_tender")))
 
@@ -100,8 +108,7 @@ def remap_orgs(spark: SparkSession, release_dir: str) -> DataFrame:
     Needs no raw data. Returns the new dimension with the number of old organisations, awards, notices and
     flag rows behind each organisation.
     """
-    release = Release(spark, release_dir)
-    release.finish_swaps()
+    release = _settled(spark, release_dir)
     old_orgs = release.read("dim_org")
     merged = materialize(remap.merge_orgs(old_orgs), "merged-orgs")
     crosswalk = remap.org_crosswalk(old_orgs)
@@ -122,8 +129,7 @@ def backfill_portal_ids(spark: SparkSession, source_dir: str, release_dir: str)
     The published rows decide which awards there are, so dropped copies do not come back. Returns the
     number of rows in all, and with each kind of identifier.
     """
-    snapshot, release = Snapshot(spark, source_dir), Release(spark, release_dir)
-    release.finish_swaps()
+    snapshot, release = Snapshot(spark, source_dir), _settled(spark, release_dir)
     awards = release.read("fact_award").drop(*PORTAL_ID_COLUMNS)
     captures = staging.stage_awards(*snapshot.read_feed(AWARD_TABLES))
     widened = facts.with_portal_ids(awards.join(captures.select("internal_id", "ref_no"), "internal_id", "left"))
@@ -137,6 +143,13 @@ def backfill_portal_ids(spark: SparkSession, source_dir: str, release_dir: str)
     return stack([published.agg(F.lit("rows").alias("metric"), F.count("*").alias("v")), kinds])
 
 
+def _settled(spark: SparkSession, release_dir: str) -> Release:
+    release = Release(spark, release_dir)
+    release.finish_swaps()
+    release.require_settled()
+    return release
+
+
 def _require_one_row_per_award(awards: DataFrame, rows: DataFrame) -> None:
     unpaired = quality.unpaired_ids(awards, rows).first()["n_unpaired"]
     if unpaired:

@@ -8,12 +8,21 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.operators import crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, skew, staging
-from bidsift.sources.release import Release
+from bidsift.functions import keys
+from bidsift.operators import (
+    crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, serving, skew, staging,
+)
+from bidsift.session import materialize
+from bidsift.sources.regions import regions_in_snapshot
+from bidsift.sources.release import STAGING_TABLES, Release
 from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES
 from bidsift.sources.snapshot import Snapshot
 
 MODEL_TABLES = ("dim_org", "dim_vendor", "fact_award", "fact_tender", "flag_award")
+VENDOR_FACTS = (
+    "internal_id", "has_detail", "scraped_at", "org_name_raw", "winner_name_raw", "winner_addr_raw",
+    "contract_value_raw", "contract_at", "bids_received",
+)
 
 _RECIPES: dict[str, Callable[[Tables], DataFrame]] = {}
 
@@ -22,7 +31,7 @@ def publishable(recipe: Callable[[Tables], DataFrame]) -> cached_property[DataFr
     """Makes a recipe a property that reads the release's table of that name if there is one."""
     name = recipe.__name__
     _RECIPES[name] = recipe
-    return cached_property(lambda tables: tables.release.read(name) if tables.release.has(name) else recipe(tables))
+    return cached_property(lambda tables: tables.release.read(name) if tables.is_published(name) else recipe(tables))
 
 
 class Tables:
@@ -30,12 +39,14 @@ class Tables:
 
     A table that the release has published is read. Any other is derived from the tables before it, down
     to the raw snapshot if need be. The same report therefore runs on a published release, where it reads
-    a summary, and on a raw snapshot, where Spark prunes the derivation to the columns it needs.
+    a summary, and on a raw snapshot, where Spark prunes the derivation to the columns it needs. Without
+    ``use_staging`` the release's staging tables are passed over, as they may stem from another snapshot.
     """
 
-    def __init__(self, snapshot: Snapshot, release: Release) -> None:
+    def __init__(self, snapshot: Snapshot, release: Release, use_staging: bool = True) -> None:
         self.snapshot = snapshot
         self.release = release
+        self._use_staging = use_staging
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Tables:
@@ -49,6 +60,9 @@ class Tables:
         """The names of all tables that can be published."""
         return list(_RECIPES)
 
+    def is_published(self, name: str) -> bool:
+        return (self._use_staging or name not in STAGING_TABLES) and self.release.has(name)
+
     def derive(self, name: str) -> DataFrame:
         """A publishable table computed afresh from its inputs, even if the release has an earlier one."""
         return _RECIPES[name](self)
@@ -119,7 +133,7 @@ class Tables:
 
     @publishable
     def sum_value_anomaly(self) -> DataFrame:
-        return marts.value_anomalies(self.fact_award, self.org_names, self.hot_orgs)
+        return marts.value_anomalies(self.fact_award, *self.org_directory)
 
     @publishable
     def dq_report(self) -> DataFrame:
@@ -156,6 +170,26 @@ class Tables:
     def vendor_company(self) -> DataFrame:
         return crosswalk.exact_matches(crosswalk.look_up_companies(self.dim_vendor, self.company_match_keys))
 
+    @publishable
+    def regions(self) -> DataFrame:
+        return regions_in_snapshot(self.snapshot)
+
+    # Copies for serving
+
+    @publishable
+    def awards_by_org(self) -> DataFrame:
+        model = {name: getattr(self, name) for name in ("fact_award", "flag_award", "dim_org", "dim_vendor")}
+        awards = serving.served_awards(model, self.state_award, self.central_award)
+        return serving.sharded(awards, "org_id", self.fact_award.count())
+
+    @publishable
+    def awards_by_vendor(self) -> DataFrame:
+        return serving.sharded(self.awards_by_org, "vendor_id", self.awards_by_org.count())
+
+    @publishable
+    def word_index(self) -> DataFrame:
+        return serving.word_index({"award": self.fact_award, "notice": self.fact_tender})
+
     # Views that are never published. Each takes the cheapest way that the folder allows.
 
     @property
@@ -166,21 +200,21 @@ class Tables:
     @cached_property
     def award_listings(self) -> DataFrame:
         """The listing columns of ``stg_award``, for which no page has to be parsed."""
-        if self.release.has("stg_award"):
+        if self.is_published("stg_award"):
             return self.stg_award
         return staging.type_award_listings(self.snapshot.read_for_parsing("award_listings"))
 
     @cached_property
     def notice_listings(self) -> DataFrame:
         """The listing columns of ``stg_tender``, for which no page has to be parsed."""
-        if self.release.has("stg_tender"):
+        if self.is_published("stg_tender"):
             return self.stg_tender
         return staging.type_notice_listings(self.snapshot.read_for_parsing("notice_listings"))
 
     @cached_property
     def notice_ids(self) -> DataFrame:
         """The ``tender_id`` of every row of ``fact_tender``."""
-        notices = self.fact_tender if self.release.has("fact_tender") else self.snapshot.read("notice_listings")
+        notices = self.fact_tender if self.is_published("fact_tender") else self.snapshot.read("notice_listings")
         return notices.select("tender_id")
 
     @cached_property
@@ -189,9 +223,9 @@ class Tables:
 
     @cached_property
     def hot_tenders(self) -> DataFrame:
-        """The tender ids that very many awards bear."""
-        awards = self.fact_award if self.release.has("fact_award") else self.snapshot.read("award_listings")
-        return skew.hot_keys(skew.key_counts(awards, "tender_id"))
+        """The tender ids that very many awards bear. They only size the salts, so a part of the rows is counted."""
+        awards = self.fact_award if self.is_published("fact_award") else self.snapshot.read("award_listings")
+        return skew.hot_keys(skew.key_counts(awards.where(F.xxhash64("internal_id") % 32 == 0), "tender_id"))
 
     @cached_property
     def org_name_keys(self) -> DataFrame:
@@ -200,38 +234,39 @@ class Tables:
     @cached_property
     def org_names(self) -> DataFrame:
         """At least ``org_id`` and ``org_name_raw`` of ``dim_org``."""
-        return self.dim_org if self.release.has("dim_org") else dimensions.org_display_names(self.org_name_keys)
+        return self.dim_org if self.is_published("dim_org") else dimensions.org_display_names(self.org_name_keys)
 
     @cached_property
-    def hot_orgs(self) -> DataFrame:
-        """The organisations that have very many awards."""
-        if self.release.has("fact_award"):
-            return skew.hot_keys(skew.key_counts(self.fact_award, "org_id"))
-        return skew.hot_keys(self.org_name_keys.groupBy("org_id").agg(F.sum("n_listings").alias("n_rows")))
+    def org_directory(self) -> tuple[DataFrame, DataFrame]:
+        """``org_names``, and the organisations with very many awards. From raw tables both come from one pass."""
+        if self.is_published("fact_award"):
+            return self.org_names, skew.hot_keys(skew.key_counts(self.fact_award, "org_id"))
+        orgs = materialize(dimensions.org_display_names(self.org_name_keys), "org-directory")
+        return orgs, skew.hot_keys(orgs.select("org_id", F.col("n_listings").alias("n_rows")))
 
     @cached_property
     def org_totals(self) -> DataFrame:
         """At least the id and the figures of ``sum_org``."""
-        return self.sum_org if self.release.has("sum_org") else marts.org_totals(self.fact_award)
+        return self.sum_org if self.is_published("sum_org") else marts.org_totals(self.fact_award)
 
     @cached_property
     def unit_totals(self) -> DataFrame:
         """``sum_state_unit`` and ``sum_central_unit`` as one table; see ``hierarchy.all_units``."""
-        if self.release.has("fact_award"):
+        if self.is_published("fact_award"):
             return hierarchy.all_units(self.sum_state_unit, self.sum_central_unit)
         return hierarchy.by_unit(self._kept_captures)
 
     @cached_property
     def awards_in_states(self) -> DataFrame:
         """The rows of ``fact_award`` that ``state_award`` places, with ``state`` and ``unit``."""
-        if self.release.has("fact_award"):
+        if self.is_published("fact_award"):
             return self.fact_award.join(self.state_award, "internal_id")
         return hierarchy.place_in_states(self._kept_captures)
 
     @cached_property
     def awards_with_sub_unit(self) -> DataFrame:
         """All rows of ``fact_award`` with the ``sub_unit`` from ``central_award``, or null."""
-        if self.release.has("fact_award"):
+        if self.is_published("fact_award"):
             return self.fact_award.join(self.central_award, "internal_id", "left")
         return hierarchy.with_sub_unit(self._kept_captures)
 
@@ -247,17 +282,35 @@ class Tables:
     @cached_property
     def vendors_with_company(self) -> DataFrame:
         """Every vendor's id and name with the columns of its ``vendor_company`` row, or nulls."""
-        if self.release.has("vendor_company"):
+        if self.is_published("vendor_company"):
             vendors = self.dim_vendor.select("vendor_id", "name_raw")
             return vendors.join(self.vendor_company.drop("name_raw"), "vendor_id", "left")
         return crosswalk.look_up_companies(self.dim_vendor, self.company_match_keys)
 
+    def awards_of(self, key: str, value: str | None = None) -> DataFrame:
+        """The awards with one value of ``org_id`` or ``vendor_id``, or all awards.
+
+        From a drill-down store they come with ``serving.SERVED_COLUMNS``, and one value costs one shard.
+        """
+        table = {"org_id": "awards_by_org", "vendor_id": "awards_by_vendor"}[key]
+        if value is None:
+            return self.release.read(table) if self.is_served else self.fact_award
+        awards = self.release.read_shard(table, value) if self.is_served else self.fact_award
+        return awards.where(F.col(key) == value)
+
+    @cached_property
+    def is_served(self) -> bool:
+        """Whether the folder has a drill-down store."""
+        return self.is_published("awards_by_org") and self.is_published("awards_by_vendor")
+
     def with_flags(self, awards: DataFrame, org_id: Column | str | None = None) -> DataFrame:
-        """Add their flags and ``risk_score`` to any rows of ``fact_award``.
+        """Add their flags and ``risk_score`` to any rows of ``fact_award``, unless they have them.
 
         If all the rows belong to one organisation, naming it saves reading the flags of the others.
         """
-        if not self.release.has("flag_award"):
+        if "risk_score" in awards.columns:
+            return awards
+        if not self.is_published("flag_award"):
             return self._work_out_flags(awards)
         published = self.flag_award if org_id is None else self.flag_award.where(F.col("org_id").eqNullSafe(org_id))
         return awards.join(published.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
@@ -268,3 +321,28 @@ class Tables:
     @cached_property
     def _kept_captures(self) -> DataFrame:
         return facts.with_award_facts(dedup.keep_best_captures(self.stg_award))
+
+
+class VendorTables(Tables):
+    """The tables for reports that need both the vendors and their awards.
+
+    From a raw snapshot the pages are parsed once, into a narrow stored table from which both follow. The award fact
+    then has only the ``VENDOR_FACTS``, the ids and the value columns.
+    """
+
+    @cached_property
+    def stg_award(self) -> DataFrame:
+        if self.is_published("stg_award"):
+            return self._narrowed(self.release.read("stg_award"))
+        return materialize(self._narrowed(self.derive("stg_award")), "vendor-captures")
+
+    @cached_property
+    def fact_award(self) -> DataFrame:
+        if self.is_published("fact_award"):
+            return self.release.read("fact_award")
+        ids = {"org_id": keys.org_id("org_name_raw"), "vendor_id": keys.vendor_id("winner_name_raw")}
+        return facts.with_value_tiers(dedup.best_of_copies(self.stg_award).withColumns(ids))
+
+    @staticmethod
+    def _narrowed(captures: DataFrame) -> DataFrame:
+        return captures.select(dedup.award_key().alias("award_key"), *VENDOR_FACTS)

@@ -12,7 +12,7 @@ from bidsift.functions.numbers import crore, is_whole_lakh, percentage, rupee_la
 from bidsift.operators import measures
 from bidsift.operators.dimensions import GOVT_LEVELS
 from bidsift.operators.ranking import leaderboards, top_per_group
-from bidsift.plans.tables import Tables
+from bidsift.plans.tables import Tables, VendorTables
 from bidsift.reports.common import choose, for_display, narrowed, riskiest_first
 
 ORG_RANKINGS = ("single_bid_pct", "hhi_count", "hhi_value", "n_awards", "total_value")
@@ -72,9 +72,10 @@ def org_flag_counts(spark: SparkSession, data_dir: str, *, org_id: str | None =
 
 def org_top_vendors(spark: SparkSession, data_dir: str, *, org_id: str | None = None, limit: int = 50) -> DataFrame:
     """An organisation's most frequent winners, with their share of all its awards that name a vendor."""
-    tables = Tables.open(spark, data_dir)
-    awards = narrowed(tables.fact_award, "org_id", org_id).where(F.isnotnull("vendor_id"))
-    totals = awards.groupingSets([["org_id", "vendor_id"], ["org_id"]], "org_id", "vendor_id").agg(
+    tables = VendorTables.open(spark, data_dir)
+    awards = tables.awards_of("org_id", org_id).dropna(subset=["org_id", "vendor_id"])
+    pair = ["org_id", "vendor_id", *["vendor_name"] * tables.is_served]
+    totals = awards.groupingSets([pair, ["org_id"]], *pair).agg(
         F.count("*").alias("awards"),
         crore(measures.stated_value()).alias("value_cr"),
         crore(measures.disclosed_value()).alias("disclosed_cr"),
@@ -84,8 +85,11 @@ def org_top_vendors(spark: SparkSession, data_dir: str, *, org_id: str | None =
     leaders = top_per_group(totals, ["org_id"], [F.desc("awards"), F.asc_nulls_first("vendor_id")], limit + 1)
     share = percentage(F.col("awards"), F.max("awards").over(Window.partitionBy("org_id")))
     winners = leaders.withColumns({"share_pct": share, "rank_no": F.col("rank_no") - 1})
-    return winners.join(tables.dim_vendor, "vendor_id").select(
-        "org_id", "rank_no", "vendor_id", F.col("name_raw").alias("vendor"), "awards", "share_pct", "value_cr",
+    winners = winners.where(F.isnotnull("vendor_id"))
+    if not tables.is_served:
+        winners = winners.join(tables.dim_vendor.withColumnRenamed("name_raw", "vendor_name"), "vendor_id")
+    return winners.select(
+        "org_id", "rank_no", "vendor_id", F.col("vendor_name").alias("vendor"), "awards", "share_pct", "value_cr",
         "disclosed_cr", "single_bid_pct",
     )
 
@@ -95,7 +99,7 @@ def org_flagged_awards(
 ) -> DataFrame:
     """An organisation's riskiest awards, marking values that are an exact number of lakh."""
     tables = Tables.open(spark, data_dir)
-    awards = narrowed(tables.fact_award, "org_id", org_id)
+    awards = tables.awards_of("org_id", org_id).where(F.isnotnull("org_id"))
     flagged = tables.with_flags(awards, org_id).where(F.col("risk_score") >= min_score)
     return for_display(top_per_group(flagged, ["org_id"], riskiest_first(), limit)).select(
         "org_id", "rank_no", "internal_id", "title", "value_cr", "bids", "risk_score",

@@ -1,7 +1,8 @@
 """Finding awards, notices, vendors and organisations.
 
 Keywords are literal and case does not matter; with ``wildcards``, ``%`` and ``_`` work as in SQL.
-Names are looked up after the limit, for the listed rows only.
+Literal searches use the release's word index if it has one. Lists are ranked on a few columns, and texts and
+names are looked up after the limit, for the listed rows only.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from bidsift.functions.text import contains_all_terms, contains_keyword
 from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.flags import SCORED_FLAGS
-from bidsift.operators.ranking import top
-from bidsift.plans.tables import Tables
+from bidsift.operators.ranking import Order, top
+from bidsift.operators.serving import SEARCHED_TEXTS, records_with_terms
+from bidsift.plans.tables import Tables, VendorTables
 from bidsift.reports.common import choose, for_display, largest_first, matching, riskiest_first
 
 
@@ -37,14 +39,22 @@ def red_flag_explorer(
     required = [known[column] for column in choose("flag", flags, known)]
     tables = Tables.open(spark, data_dir)
 
-    awards = tables.fact_award.where(F.col("award_year").between(*years))
-    if org_keyword and org_keyword.strip():
+    awards = tables.awards_of("org_id").where(F.col("award_year").between(*years))
+    if tables.is_served:
+        awards = matching(awards, "org_name", org_keyword)
+    elif org_keyword and org_keyword.strip():
         awards = awards.join(matching(tables.org_names, "org_name_raw", org_keyword), "org_id", "left_semi")
     awards = tables.with_flags(awards).where(F.col("risk_score") >= min_score)
     for flag in required:
         awards = awards.where(flag.column)
 
-    listed = with_org_name(top(awards, riskiest_first(), limit), tables.org_names, "organisation")
+    listed = top(awards, riskiest_first(), limit)
+    if tables.is_served:
+        listed = listed.withColumnRenamed("org_name", "organisation")
+    else:
+        if tables.is_published("fact_award"):
+            listed = _fetched(listed.select("internal_id", "rank_no", "risk_score"), tables.fact_award)
+        listed = with_org_name(listed, tables.org_names, "organisation")
     partial_view = F.lit(any(flag.needs_notice for flag in required)).alias("partial_view")
     return for_display(listed).select(
         "rank_no", "internal_id", "award_year", "title", "organisation", "winner", "value_cr", "bids", "risk_score",
@@ -57,9 +67,8 @@ def award_search(
 ) -> DataFrame:
     """The largest awards that have every keyword in their title or description."""
     tables = Tables.open(spark, data_dir)
-    hits = tables.fact_award.where(contains_all_terms(["title", "description"], keywords, wildcards=wildcards))
-    listed = with_org_name(top(hits, largest_first(), limit), tables.org_names, "organisation")
-    return for_display(listed).select(
+    largest = _best_matches(tables, "award", keywords, wildcards, largest_first(), limit)
+    return for_display(with_org_name(largest, tables.org_names, "organisation")).select(
         "rank_no", "internal_id", "award_year", "title", "organisation", "winner", "value_cr", "portal_id"
     )
 
@@ -69,8 +78,8 @@ def notice_search(
 ) -> DataFrame:
     """The newest notices that have every keyword in their title or work description."""
     tables = Tables.open(spark, data_dir)
-    hits = tables.fact_tender.where(contains_all_terms(["title", "work_description"], keywords, wildcards=wildcards))
-    newest = top(hits, [F.desc_nulls_last("epublished_at"), "internal_id"], limit)
+    order = [F.desc_nulls_last("epublished_at"), "internal_id"]
+    newest = _best_matches(tables, "notice", keywords, wildcards, order, limit)
     return with_org_name(newest, tables.org_names, "organisation").select(
         "rank_no",
         "internal_id",
@@ -87,7 +96,7 @@ def vendor_search(
     spark: SparkSession, data_dir: str, *, keyword: str = "infra", wildcards: bool = False, limit: int = 50
 ) -> DataFrame:
     """The vendors whose name holds the keyword, shortest and so closest name first, with their key figures."""
-    tables = Tables.open(spark, data_dir)
+    tables = VendorTables.open(spark, data_dir)
     closest = _closest_names(tables.dim_vendor, "name_raw", "vendor_id", keyword, wildcards, limit)
     return closest.join(tables.sum_vendor, "vendor_id").select(
         "rank_no", "vendor_id", "name_raw", "address_raw", "n_awards", "total_value", "single_bid_pct", "n_orgs"
@@ -106,5 +115,19 @@ def org_search(
     )
 
 
+def _best_matches(tables: Tables, feed: str, keywords: str, wildcards: bool, order: Order, limit: int) -> DataFrame:
+    records = tables.fact_award if feed == "award" else tables.fact_tender
+    # A wildcard can stand for a space, and so reach across indexed words.
+    if wildcards or not tables.is_published("word_index"):
+        return top(records.where(contains_all_terms(SEARCHED_TEXTS[feed], keywords, wildcards=wildcards)), order, limit)
+    found = records_with_terms(tables.release.read_shard("word_index", feed), keywords)
+    return _fetched(top(records.join(found, "internal_id"), order, limit).select("internal_id", "rank_no"), records)
+
+
+def _fetched(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of a limited list. Spark then carries only the ranking columns through the shuffles before it."""
+    return stored.join(F.broadcast(listed), "internal_id")
+
+
 def _closest_names(rows: DataFrame, name: str, key: str, keyword: str, wildcards: bool, limit: int) -> DataFrame:
     return top(rows.where(contains_keyword(name, keyword, wildcards=wildcards)), [F.length(name), key], limit)

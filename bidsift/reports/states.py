@@ -13,7 +13,7 @@ from bidsift.operators.ranking import leaderboards
 from bidsift.operators.tallies import stack
 from bidsift.plans.tables import Tables
 from bidsift.reports.common import choose, narrowed
-from bidsift.sources.regions import regions_in_geojson, regions_in_snapshot
+from bidsift.sources.regions import regions_in_geojson
 
 STATE_RANKINGS = ("single_bid_pct", "awards", "total_value", "n_vendors")
 CHARTED_STATES = 15
@@ -40,12 +40,12 @@ def state_profile(spark: SparkSession, data_dir: str, *, state: str | None = Non
 def region_rollup(spark: SparkSession, data_dir: str, *, boundary_file: str | None = None) -> DataFrame:
     """State figures per map region, for a choropleth.
 
-    Regions come from the GeoJSON ``boundary_file``, or else the folder's ``map_regions`` table. Those
+    Regions come from the GeoJSON ``boundary_file``, or else from the release or snapshot itself. Those
     without awards stay with null figures, and states that the map lacks have ``on_map`` false. Vendor
     counts cannot be added across states: see ``approx_region_vendors``.
     """
     tables = Tables.open(spark, data_dir)
-    mapped = regions_in_geojson(spark, boundary_file) if boundary_file else regions_in_snapshot(tables.snapshot)
+    mapped = regions_in_geojson(spark, boundary_file) if boundary_file else tables.regions
     states = tables.sum_state.where(F.isnotnull("state")).withColumn("region", region_name("state"))
     return stack([states, mapped.withColumn("on_map", F.lit(True))]).groupBy("region").agg(
         (F.count("on_map") > 0).alias("on_map"),

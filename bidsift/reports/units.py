@@ -15,11 +15,11 @@ from bidsift.plans.tables import Tables
 from bidsift.reports.common import for_display, largest_first, matching, narrowed
 from bidsift.session import materialize
 
-# What a listed award shows, and the facts that these columns and its flags are worked out from.
+# What a listed award shows, and the facts from which these columns follow, as far as the awards have them.
 LISTED_COLUMNS = ("award_year", "title", "winner", "value_cr", "bids", "risk_score", "portal_id")
 CARRIED_FACTS = (
     "internal_id", "tender_id", "award_year", "title", "winner_name_raw", "contract_value_inr", "value_is_suspect",
-    "bids_received", "portal_id",
+    "bids_received", "portal_id", "risk_score",
 )
 
 
@@ -37,12 +37,12 @@ def top_procuring_units(
 def state_top_awards(spark: SparkSession, data_dir: str, *, state: str | None = None, limit: int = 300) -> DataFrame:
     """The largest awards of a state and of each procuring unit in it. A rank beyond the limit is null."""
     tables = Tables.open(spark, data_dir)
-    awards, org_id = narrowed(tables.awards_in_states, "state", state), None
-    if state is not None:
-        # The state is also the buyer of its awards, and published facts are sorted by buyer.
-        org_id = keys.org_id(clean_text(F.lit(state)))
-        awards = awards.where(F.col("org_id").eqNullSafe(org_id))
-    largest = _largest_at_both_levels(awards, "state", "unit", limit)
+    # The state is also the buyer of its awards, and published awards are stored by buyer.
+    org_id = None if state is None else spark.range(1).select(keys.org_id(clean_text(F.lit(state)))).first()[0]
+    awards = tables.awards_of("org_id", org_id) if tables.is_served else tables.awards_in_states
+    if org_id is not None:
+        awards = awards.where(F.col("org_id") == org_id)
+    largest = _largest_at_both_levels(narrowed(awards, "state", state), "state", "unit", limit)
     return for_display(tables.with_flags(largest, org_id)).select(
         "internal_id", "state", "unit", F.col("rank_in_parent").alias("rank_in_state"), "rank_in_unit", *LISTED_COLUMNS
     )
@@ -73,9 +73,10 @@ def _largest_at_both_levels(awards: DataFrame, parent: str, unit: str, limit: in
     """Rank each award within its parent and within its unit in one pass, by entering it in both contests."""
     whole_parent = F.lit(None).cast("string")
     contests = F.explode(F.array_distinct(F.array(whole_parent, unit))).alias("contest")
-    entries = awards.select(parent, unit, *CARRIED_FACTS, contests)
+    carried = [fact for fact in CARRIED_FACTS if fact in awards.columns]
+    entries = awards.select(parent, unit, *carried, contests)
     winners = top_per_group(entries, [parent, "contest"], largest_first(), limit)
-    return winners.groupBy(parent, unit, *CARRIED_FACTS).agg(
+    return winners.groupBy(parent, unit, *carried).agg(
         F.min(F.when(F.isnull("contest"), F.col("rank_no"))).alias("rank_in_parent"),
         F.min(F.when(F.isnotnull("contest"), F.col("rank_no"))).alias("rank_in_unit"),
     )

@@ -12,7 +12,7 @@ from bidsift.operators import crosswalk, marts
 from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.ranking import leaderboards, top_per_group
 from bidsift.operators.skew import first_peers
-from bidsift.plans.tables import Tables
+from bidsift.plans.tables import Tables, VendorTables
 from bidsift.reports.common import PLAUSIBLE_YEARS, choose, for_display, largest_first, narrowed
 from bidsift.session import materialize
 
@@ -39,7 +39,7 @@ def vendor_leaderboard(
 
 def vendor_profile(spark: SparkSession, data_dir: str, *, vendor_id: str | None = None) -> DataFrame:
     """A vendor's card: name, address and key figures, with the total spelled out in crore."""
-    tables = Tables.open(spark, data_dir)
+    tables = VendorTables.open(spark, data_dir)
     return narrowed(tables.dim_vendor, "vendor_id", vendor_id).join(tables.sum_vendor, "vendor_id").select(
         "vendor_id", "name_raw", "address_raw", "n_awards", "total_value",
         rupee_label(F.col("total_value")).alias("total_value_label"), "single_bid_pct", "n_orgs",
@@ -60,7 +60,7 @@ def incorporation_timing(spark: SparkSession, data_dir: str, *, vendor_id: str |
 
     Awards before incorporation mostly point to an earlier firm of the same name, so this is context only.
     """
-    tables = Tables.open(spark, data_dir)
+    tables = VendorTables.open(spark, data_dir)
     companies = narrowed(tables.vendor_company, "vendor_id", vendor_id)
     companies = companies.where(crosswalk.is_unambiguous() & F.isnotnull("reg_date"))
     # However many awards a vendor has, it reaches the join with one row per day at most.
@@ -92,7 +92,8 @@ def vendor_top_buyers(
 ) -> DataFrame:
     """The organisations a vendor wins from most often. ``disclosed_cr`` leaves out the junk in ``value_cr``."""
     tables = Tables.open(spark, data_dir)
-    pairs = marts.by_org_and_vendor(narrowed(tables.fact_award, "vendor_id", vendor_id))
+    awards = tables.awards_of("vendor_id", vendor_id).where(F.isnotnull("vendor_id"))
+    pairs = marts.by_org_and_vendor(awards, *["org_name"] * tables.is_served)
     buyers = top_per_group(pairs, ["vendor_id"], [F.desc("awards"), F.asc_nulls_last("org_id")], limit)
     return _with_buyer(buyers, tables, vendor_id).select(
         "vendor_id", "rank_no", "org_id", "organisation", "awards",
@@ -105,7 +106,8 @@ def vendor_top_awards(
 ) -> DataFrame:
     """A vendor's largest awards."""
     tables = Tables.open(spark, data_dir)
-    largest = top_per_group(narrowed(tables.fact_award, "vendor_id", vendor_id), ["vendor_id"], largest_first(), limit)
+    awards = tables.awards_of("vendor_id", vendor_id).where(F.isnotnull("vendor_id"))
+    largest = top_per_group(awards, ["vendor_id"], largest_first(), limit)
     return for_display(_with_buyer(largest, tables, vendor_id)).select(
         "vendor_id", "rank_no", "internal_id", "award_year", "title", "organisation", "value_cr", "bids", "portal_id"
     )
@@ -136,7 +138,7 @@ def repeat_single_bid_winners(
     spark: SparkSession, data_dir: str, *, min_awards: int = 5, min_single_bid_pct: float = 80
 ) -> DataFrame:
     """Vendors that keep winning from one buyer without a rival bid, and whether they are live companies."""
-    tables = Tables.open(spark, data_dir)
+    tables = VendorTables.open(spark, data_dir)
     pairs = marts.by_org_and_vendor(tables.fact_award.where(F.isnotnull("org_id") & F.isnotnull("vendor_id")))
     # The window holds one row per buyer of a vendor, and the number of buyers does not grow with the data.
     pairs = pairs.withColumn("sole_buyer", F.count("*").over(Window.partitionBy("vendor_id")) == 1)
@@ -158,5 +160,7 @@ def repeat_single_bid_winners(
 
 def _with_buyer(ranked: DataFrame, tables: Tables, vendor_id: str | None) -> DataFrame:
     """Add ``organisation``. One vendor's list is short, but in all lists together a buyer may be everywhere."""
-    hot_orgs = tables.hot_orgs if vendor_id is None else None
-    return with_org_name(ranked, tables.org_names, "organisation", hot_orgs, row_id="vendor_id")
+    if tables.is_served:
+        return ranked.withColumnRenamed("org_name", "organisation")
+    orgs, hot_orgs = tables.org_directory if vendor_id is None else (tables.org_names, None)
+    return with_org_name(ranked, orgs, "organisation", hot_orgs, row_id="vendor_id")

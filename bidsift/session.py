@@ -64,6 +64,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``materialize`` in buckets of a key, so that later joins on it shuffle only their other side."""
+    spark, name = rows.sparkSession, f"bidsift_{uuid.uuid4().hex}"
+    n_buckets = shuffle_partitions(spark)
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, format="parquet", path=scratch_dir(spark, purpose))
+    stored = spark.table(name)
+    # Only the catalog can attach buckets to a scan. The table is external, so its files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_all(frames: dict[str, DataFrame]) -> list[DataFrame]:
     """``materialize`` several frames side by side, each under its purpose."""
     spark = next(iter(frames.values())).sparkSession

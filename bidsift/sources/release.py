@@ -1,16 +1,21 @@
 """A release: one folder that holds the published tables as ``<table>.parquet``.
 
-A release has one writer at a time. Beside the tables it may hold ``staging/``, the parsed captures of
-the last build, and ``swaps/``, the tables that maintenance jobs have replaced.
+A release has one writer at a time. Beside the tables it may hold ``staging/``, the parsed captures of the last build;
+``serving/``, copies of the facts laid out for look-ups; ``swaps/``, the tables that jobs have replaced or retired;
+and ``_build.json``, which says whether a build is under way.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidsift.session import side_by_side
 from bidsift.sources.scans import Scans
@@ -18,88 +23,180 @@ from bidsift.sources.schemas import SourceError
 from bidsift.sources.storage import Location
 
 STAGING_TABLES = ("stg_award", "stg_tender")
-
+SERVING_TABLES = ("awards_by_org", "awards_by_vendor", "word_index")
+_SUBFOLDERS = dict.fromkeys(STAGING_TABLES, "staging") | dict.fromkeys(SERVING_TABLES, "serving")
+# A table with this column gets one folder for each of its values.
+SHARD = "shard"
+_RETIRED = ".retired"
+
+# The order of rows across all files of a summary. A leading minus sorts downwards.
+TABLE_ORDER = {
+    "sum_year": ("award_year",),
+    "sum_month": ("award_year", "award_month"),
+    "sum_risk": ("risk_score",),
+    "sum_value_quality": ("-n",),
+    "sum_value_anomaly": ("value_quality", "-contract_value_inr"),
+    "sum_state": ("-awards",),
+    "sum_central": ("-awards",),
+}
 # The order of rows inside each file, which costs no shuffle. It makes the facts a fifth smaller and lets
-# a drill-down skip most of their pages; a small summary is one file and simply reads in order.
-ROW_ORDER = {
+# a look-up skip most of their pages.
+FILE_ORDER = {
     "fact_award": ("org_id", "vendor_id"),
     "flag_award": ("org_id", "vendor_id"),
     "fact_tender": ("org_id",),
     "dim_vendor": ("vendor_id",),
-    "sum_year": ("award_year",),
-    "sum_month": ("award_year", "award_month"),
-    "sum_risk": ("risk_score",),
-    "sum_value_quality": ("value_quality",),
-    "sum_value_anomaly": ("value_quality",),
-    "sum_state": ("state",),
     "sum_state_unit": ("state",),
-    "sum_central": ("org_name",),
     "sum_central_unit": ("org_id",),
+    "awards_by_org": (SHARD, "org_id", "vendor_id"),
+    "awards_by_vendor": (SHARD, "vendor_id", "org_id"),
+    "word_index": (SHARD, "word"),
 }
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of an earlier table, and return them as read from the new files."""
-    Location(rows.sparkSession, path).require_replaceable(".parquet")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = Location(rows.sparkSession, path)
+    folder.require_replaceable(".parquet")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if SHARD in rows.columns:
+        writer = writer.partitionBy(SHARD).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    if SHARD in rows.columns and not _shards(folder):
+        # No rows make no shards, and so no file that holds the schema.
+        return write_table(rows.drop(SHARD).limit(0), path)
+    return rows.sparkSession.read.schema(rows.drop(SHARD).schema).parquet(path, recursiveFileLookup=True)
+
+
+def _shards(table: Location) -> dict[str, Location]:
+    prefix = f"{SHARD}="
+    return {folder.name.removeprefix(prefix): folder for folder in table.children() if folder.name.startswith(prefix)}
+
+
+@dataclass(frozen=True)
+class BuildState:
+    """The stages being written, whether ``dq_report`` is the short one, and where a refresh keeps the old keys."""
+
+    unfinished: Sequence[str] = ()
+    brief_report: bool = False
+    refresh_baseline: str | None = None
 
 
 class Release:
-    """Reads, writes and swaps published tables. A table counts as published once its write has ended."""
+    """Reads, writes and swaps published tables. A table counts as published once its write has ended.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With a ``base``, the tables that this folder lacks are read from there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: Release | None = None) -> None:
         self.spark = spark
         self.folder = Location(spark, str(path))
-        self._scans = Scans(lambda table: spark.read.parquet(self.location(table).uri))
+        self._base = base
+        self._scans = Scans(lambda table: spark.read.parquet(self.location(table).uri, recursiveFileLookup=True))
 
     def location(self, table: str) -> Location:
-        return (self.folder / "staging" if table in STAGING_TABLES else self.folder) / f"{table}.parquet"
+        return (self.folder / _SUBFOLDERS[table] if table in _SUBFOLDERS else self.folder) / f"{table}.parquet"
 
     def has(self, table: str) -> bool:
-        return table in self._scans or self.location(table).is_complete()
+        return self._holds(table) or bool(self._base and self._base.has(table))
 
     def read(self, table: str) -> DataFrame:
         """A published table. Raises ``SourceError`` if it is absent or half written."""
-        if not self.has(table):
-            raise SourceError(f"table {table} is not published in {self.folder.uri}")
-        return self._scans[table]
+        if self._holds(table):
+            return self._scans[table]
+        if self._base:
+            return self._base.read(table)
+        raise SourceError(f"table {table} is not published in {self.folder.uri}")
+
+    def read_shard(self, table: str, key: str) -> DataFrame:
+        """The rows of the one shard whose name the key begins with. No other shard's files are even listed."""
+        for name, folder in _shards(self.location(table)).items():
+            if key.startswith(name):
+                return self.spark.read.parquet(folder.uri)
+        return self.read(table).limit(0)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish rows in place of an earlier table of that name, and return them as published."""
-        order = [column for column in ROW_ORDER.get(table, ()) if column in rows.columns]
         self._scans.pop(table, None)
-        self._scans[table] = write_table(rows.sortWithinPartitions(order) if order else rows, self.location(table).uri)
+        self._scans[table] = write_table(_in_stored_order(table, rows), self.location(table).uri)
         return self._scans[table]
 
-    def swap_in(self, tables: Mapping[str, DataFrame], verify: Callable[[Release], None] | None = None) -> None:
-        """Replace tables, all or none, by rows that may have been computed from those very tables.
-
-        The new tables are written beside the old ones and handed to ``verify``, which may raise. Until
-        then the release is untouched. The old tables are kept under ``swaps/<run>/old`` for rolling back.
+    @property
+    def state(self) -> BuildState:
+        file = self.folder / "_build.json"
+        try:
+            return BuildState(**json.loads(file.read_text())) if file.exists() else BuildState()
+        except json.JSONDecodeError:
+            # Its writer was stopped, and there is no telling at which stage.
+            return BuildState(unfinished=["core"])
+
+    def note(self, **changes: object) -> None:
+        """Change fields of the ``state``."""
+        (self.folder / "_build.json").write_text(json.dumps(asdict(replace(self.state, **changes))))
+
+    @contextmanager
+    def writing(self, *stages: str) -> Iterator[None]:
+        """Keep readers away while these stages are overwritten in place, and for good if the block is stopped."""
+        self.note(unfinished=sorted({*self.state.unfinished, *stages}))
+        yield
+        self.note(unfinished=[stage for stage in self.state.unfinished if stage not in stages])
+
+    @contextmanager
+    def swapping(self, retire: Iterable[str] = ()) -> Iterator[Release]:
+        """Replace tables, all or none, by those that the block writes to the release it is given.
+
+        That one lies beside this and is based on it. Until the block has ended without an error this release is
+        untouched. Replaced tables, and those to ``retire``, are kept under ``swaps/<run>/old`` for rolling back.
         """
         run = self.folder / "swaps" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        candidate = Release(self.spark, (run / "new").uri)
-        side_by_side(self.spark, lambda name: candidate.write(name, tables[name]), tables)
-        if verify:
-            verify(candidate)
+        yield Release(self.spark, (run / "new").uri, base=self)
+        for table in retire:
+            if self.location(table).exists():
+                (run / "new" / f"{table}{_RETIRED}").touch()
         (run / "APPROVED").touch()
         self.finish_swaps()
 
+    def swap_in(self, tables: Mapping[str, DataFrame], verify: Callable[[Release], None] | None = None) -> None:
+        """Swap in model tables unless ``verify`` raises. The serving copies would be out of date, and are retired."""
+        with self.swapping(retire=SERVING_TABLES) as candidate:
+            side_by_side(self.spark, lambda name: candidate.write(name, tables[name]), tables)
+            if verify:
+                verify(candidate)
+
     def finish_swaps(self) -> None:
         """Carry out approved swaps, including one that was stopped between two of its renames."""
         for run, new in self._unfinished_swaps():
-            live = self.folder / new.name
-            self._scans.pop(new.name.removesuffix(".parquet"), None)
+            table = new.name.rpartition(".")[0]
+            live = self.location(table)
+            self._scans.pop(table, None)
             if live.exists():
-                live.move_to(run / "old" / new.name)
-            new.move_to(live)
+                live.move_to(run / "old" / live.name)
+            new.move_to(run / new.name if new.name.endswith(_RETIRED) else live)
 
     def require_settled(self) -> None:
-        """Raise ``SourceError`` while a swap is half done, when old and new tables do not fit together."""
-        if self._unfinished_swaps():
-            raise SourceError(f"a swap in {self.folder.uri} is unfinished; if its job has stopped, run that job again")
+        """Raise ``SourceError`` while a swap or a build is half done, when old and new tables do not fit together."""
+        if self._unfinished_swaps() or self.state.unfinished:
+            raise SourceError(f"a job on {self.folder.uri} is unfinished; if it has stopped, run it again")
+
+    def _holds(self, table: str) -> bool:
+        return table in self._scans or self.location(table).is_complete()
 
     def _unfinished_swaps(self) -> list[tuple[Location, Location]]:
         approved = (run for run in (self.folder / "swaps").children() if (run / "APPROVED").exists())
-        return [(run, new) for run in approved for new in (run / "new").children()]
+        return [
+            (run, new)
+            for run in approved
+            for entry in (run / "new").children()
+            for new in (entry.children() if entry.name in _SUBFOLDERS.values() else [entry])
+        ]
+
+
+def _in_stored_order(table: str, rows: DataFrame) -> DataFrame:
+    if table in TABLE_ORDER:
+        return rows.orderBy(*map(_sort_key, TABLE_ORDER[table]))
+    order = [column for column in FILE_ORDER.get(table, ()) if column in rows.columns]
+    return rows.sortWithinPartitions(order) if order else rows
+
+
+def _sort_key(name: str) -> Column:
+    return F.desc(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)

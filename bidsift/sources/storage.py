@@ -9,7 +9,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What Spark and its committers leave in an output folder beside the part files.
-_BOOKKEEPING = "_*,.*.crc,.spark-staging-*"
+_BOOKKEEPING = "_*,.*.crc,.spark-staging-*,shard=*"
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,14 @@ class Location:
         with closing(files.open(path)) as stream:
             return bytes(stream.readNBytes(n_bytes))
 
+    def read_text(self) -> str:
+        return self.head(self.size()).decode()
+
+    def write_text(self, text: str) -> None:
+        files, path = self._resolve()
+        with closing(files.create(path)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()
@@ -69,8 +77,7 @@ class Location:
             raise FileExistsError(f"{self.uri} holds more than an earlier output and is not overwritten")
 
     def touch(self) -> None:
-        files, path = self._resolve()
-        files.create(path).close()
+        self.write_text("")
 
     def move_to(self, target: Location) -> None:
         """Rename to a place that is still free."""

@@ -1,7 +1,8 @@
 """The streaming jobs.
 
 They use the batch build's own expressions, and every aggregate in them is commutative, so batch
-boundaries, arrival order and restarts do not change a result.
+boundaries, arrival order and restarts do not change a result. Fixed tables are joined and stored in buckets
+once, when a job starts; a batch shuffles nothing but its own rows.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions import keys, labels
-from bidsift.operators import dedup, facts, flags, skew, staging
+from bidsift.operators import dedup, facts, flags, staging
 from bidsift.operators.tallies import stack
-from bidsift.session import materialize
+from bidsift.session import materialize_by
 from bidsift.streaming.runner import StreamJob
 
 CURRENT_AWARD_COLUMNS = (
@@ -26,6 +27,7 @@ def award_dedup_job(pages: DataFrame, listings: DataFrame, output_dir: str) -> S
 
     ``pages`` is a stream of raw award pages, and ``listings`` the fixed table of raw listings.
     """
+    listings = materialize_by(listings, "internal_id", "listings")
     captures = facts.with_award_facts(staging.stage_award_pages(pages, listings))
     awards = captures.groupBy(dedup.award_key().alias("award_key")).agg(
         F.min_by(F.struct(*CURRENT_AWARD_COLUMNS), dedup.capture_preference()).alias("best"),
@@ -63,14 +65,9 @@ def notice_staging_job(listings: DataFrame, pages: DataFrame, output_dir: str) -
 def risk_alert_job(
     pages: DataFrame, listings: DataFrame, collapsed_notices: DataFrame, output_dir: str, min_score: int = ALERT_SCORE
 ) -> StreamJob:
-    """Append one alert for each award that reaches the score, when its first page arrives.
-
-    The notices and the hot tender ids are stored once at the start, because every batch reads them.
-    """
-    captures = facts.with_value_tiers(staging.stage_award_pages(pages, listings))
-    notices = materialize(collapsed_notices, "alert-notices")
-    hot_tenders = materialize(skew.hot_keys(skew.key_counts(listings, "tender_id")), "hot-tenders")
-    scored = flags.with_flags(captures, notices, hot_tenders)
+    """Append one alert for each award that reaches the score, when its first page arrives."""
+    listings = materialize_by(flags.with_notice_terms(listings, collapsed_notices), "internal_id", "listings-with-terms")
+    scored = flags.with_score(facts.with_value_tiers(staging.stage_award_pages(pages, listings, flags.NOTICE_TERMS)))
     alerts = scored.where(F.col("risk_score") >= min_score).select(
         *dedup.AWARD_IDENTITY, "risk_score", "internal_id", dedup.award_key().alias("award_key")
     )

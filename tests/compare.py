@@ -41,7 +41,7 @@ def exported(folder: Path) -> list[dict[str, str]]:
 def published(release_dir: str | Path) -> dict[str, Counter]:
     """The rows of every table in a release, read without Spark."""
     tables = Path(release_dir).glob("*.parquet")
-    return {table.stem: Counter(duckdb.sql(f"FROM '{table}/*.parquet'").fetchall()) for table in tables}
+    return {table.stem: Counter(duckdb.sql(f"FROM '{table}/**/*.parquet'").fetchall()) for table in tables}
 
 
 class Expected:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -56,3 +57,10 @@ def odd_release(spark, odd_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("odd-release"))
     build_release(spark, odd_dir, folder)
     return folder
+
+
+@pytest.fixture(scope="session")
+def plain_release(odd_release, tmp_path_factory) -> str:
+    """``odd_release`` without its serving copies. Tests must not change it."""
+    folder = tmp_path_factory.mktemp("plain") / "release"
+    return str(shutil.copytree(odd_release, folder, ignore=shutil.ignore_patterns("serving")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidsift.plans import build
+from bidsift.reports.search import red_flag_explorer
 from bidsift.sources.csv_files import export_csv
 from bidsift.sources.release import Release
 from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
@@ -24,7 +26,7 @@ def contents(folder) -> dict[Path, bytes]:
 
 def test_a_release_has_all_tables_and_no_e_mail_address(odd_release):
     tables = published(odd_release)
-    assert len(tables) == 22
+    assert len(tables.keys() - {"regions"}) == 22
     assert EMAIL not in repr((tables, published(Path(odd_release) / "staging")))
 
 
@@ -57,6 +59,9 @@ def test_a_stopped_build_over_another_release_reruns_to_a_clean_one(
         patch.setattr(Release, "write", stop_halfway)
         build.build_release(spark, odd_dir, folder)
     assert not Release(spark, folder).has("flag_award")
+    for reader in (red_flag_explorer, partial(build.build_summary_marts, release_dir=folder)):
+        with pytest.raises(SourceError, match="unfinished"):
+            reader(spark, folder)
 
     build.build_release(spark, odd_dir, folder)
     assert published(folder) == published(odd_release)
@@ -77,6 +82,25 @@ def test_later_stages_read_the_published_model_and_leave_it_alone(spark, odd_rel
     assert published(folder) == {table: whole[table] for table in built}
 
 
+@pytest.mark.parametrize("job", [build.build_state_hierarchy, build.build_central_hierarchy])
+def test_a_hierarchy_comes_from_its_source_and_not_from_older_staging(spark, odd_release, tmp_path, job):
+    folder = str(shutil.copytree(odd_release, tmp_path / "release"))
+    with pytest.raises(SourceError, match="missing"):
+        job(spark, str(tmp_path / "nowhere"), folder)
+    Release(spark, folder).require_settled()
+    source = write_snapshot(tmp_path / "source", awards=[award(1), award(2, portal_type="central")])
+    assert job(spark, source, folder).where("metric LIKE '%award rows'").first().v == 1
+    assert published(f"{folder}/serving") != published(f"{odd_release}/serving")
+
+
+def test_a_build_retires_the_stages_that_it_does_not_rebuild(spark, odd_release, tmp_path):
+    folder = shutil.copytree(odd_release, tmp_path / "release")
+    build.build_core_model(spark, write_snapshot(tmp_path / "source", awards=[award(1)]), str(folder))
+    assert set(published(folder)) == {*build.CORE.tables, "dq_report"}
+    assert published(folder / "serving") == {}
+    assert red_flag_explorer(spark, str(folder), flags=[]).count() == 1
+
+
 def test_empty_sources_without_a_register_give_empty_tables_and_no_crosswalk(spark, tmp_path):
     inventory = build.build_release(spark, write_snapshot(tmp_path, companies=None)).collect()
     assert len(inventory) == 21

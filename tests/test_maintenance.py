@@ -46,13 +46,38 @@ def test_a_refresh_counts_changed_keys_and_leaves_nothing_old(spark, tmp_path):
     assert not old_files & set(Path(folder).rglob("part-*"))
 
 
+def test_a_stopped_refresh_of_a_core_model_reruns_to_the_report_and_folder_of_a_clean_one(spark, tmp_path, monkeypatch):
+    older = write_snapshot(tmp_path / "older", awards=[award(1)])
+    newer = write_snapshot(tmp_path / "newer", awards=[award(2), award(3)])
+    folder, fresh = tmp_path / "release", tmp_path / "fresh"
+    for source, target in ((older, folder), (newer, fresh)):
+        build.build_core_model(spark, source, str(target))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(flags, "with_flags", lambda *arguments: 1 / 0)
+        maintenance.refresh_release(spark, newer, str(folder))
+    with pytest.raises(SourceError, match="unfinished"):
+        maintenance.rebuild_flags(spark, str(folder))
+    assert ("fact_award", 1, 2, 2, 1) in bag(maintenance.refresh_release(spark, newer, str(folder)))
+    assert published(folder) == published(fresh)
+    assert Release(spark, folder).state == Release(spark, fresh).state
+    assert {entry.name for entry in folder.iterdir()} == {entry.name for entry in fresh.iterdir()}
+
+
+def test_a_refresh_that_would_leave_a_stale_crosswalk_is_refused(spark, release, odd_release, tmp_path):
+    with pytest.raises(SourceError, match="company_register is missing"):
+        maintenance.refresh_release(spark, write_snapshot(tmp_path / "newer", companies=None), release.folder.uri)
+    release.require_settled()
+    assert published(release.folder.uri) == published(odd_release)
+
+
 def test_flags_are_rebuilt_whatever_the_old_table_held(spark, release, odd_release):
     release.write("flag_award", spark.range(3))
     report = dict(maintenance.rebuild_flags(spark, release.folder.uri).collect())
     assert published(release.folder.uri) == published(odd_release)
     assert (report["rows"], report["risk_score NULL"]) == (release.read("fact_award").count(), 0)
     (kept,) = Path(release.folder.uri).glob("swaps/*/old")
-    assert published(kept) == {"flag_award": {(0,): 1, (1,): 1, (2,): 1}}
+    assert published(kept) == {"flag_award": {(0,): 1, (1,): 1, (2,): 1}, **published(f"{odd_release}/serving")}
 
 
 def test_flags_that_multiply_awards_are_not_swapped_in(spark, release, odd_release, monkeypatch):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from bidsift.linkage import clusters
 from bidsift.plans import model
 from bidsift.reports import organisations, overview, search, units, vendors
 from bidsift.sources import snapshot
@@ -56,15 +58,43 @@ def test_a_long_ranking_is_cut_down_before_its_shuffle_too(spark, odd_release, p
     assert plan(vendors.vendor_top_awards(spark, odd_release, limit=5_000)).count("row_number(), 5000, Partial") == 2
 
 
-def test_a_drill_down_pushes_its_id_into_the_scan(spark, odd_release, plan):
-    assert "EqualTo(vendor_id,abc)" in plan(vendors.vendor_top_awards(spark, odd_release, vendor_id="abc"))
+def test_without_a_store_a_drill_down_pushes_its_id_into_the_scan(spark, plain_release, plan):
+    assert "EqualTo(vendor_id,abc)" in plan(vendors.vendor_top_awards(spark, plain_release, vendor_id="abc"))
     for awards_with_flags in (
-        organisations.org_flagged_awards(spark, odd_release, org_id="abc"),
-        units.state_top_awards(spark, odd_release, state="Odisha"),
+        organisations.org_flagged_awards(spark, plain_release, org_id="abc"),
+        units.state_top_awards(spark, plain_release, state="Odisha"),
     ):
         assert len(re.findall(r"PushedFilters: .*Equal\w+\(org_id,\w+\)", plan(awards_with_flags))) == 2
 
 
+def test_without_a_store_the_explorer_shuffles_no_texts(spark, plain_release, plan):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = plan(search.red_flag_explorer(shuffling, plain_release))
+    before_the_limit = re.findall(r"\) Exchange\nInput .*", text[: text.index(") TakeOrderedAndProject\n")])
+    assert before_the_limit
+    assert "title" not in " ".join(before_the_limit)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        search.vendor_search, vendors.vendor_profile, vendors.incorporation_timing, vendors.repeat_single_bid_winners,
+        organisations.org_top_vendors, clusters.vendor_address_clusters,
+    ],
+)
+def test_vendor_reports_parse_once_with_their_stored_steps_included(spark, odd_dir, plan, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    plans.append(plan(query(spark, odd_dir)))
+    assert " ".join(plans).count("from_json") == 1
+
+
 def test_overview_reports_on_a_release_read_summaries_only(spark, odd_release, plan):
     for report in (overview.yearly_trend, overview.year_end_clustering, organisations.org_scorecard):
         assert "fact_award" not in plan(report(spark, odd_release))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -18,14 +17,9 @@ CASES = [*((name, "odd_snapshot") for name in SPECIFIED), *((name, "sample_relea
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, sample_dir, sample_release, tmp_path_factory) -> dict[tuple, Future]:
+def comparisons(request, spark, odd_dir, sample_dir, sample_release) -> dict[tuple, Future]:
     """The outcome of each selected case. They run several at a time, as each one keeps only one core busy."""
-    release_with_map = shutil.copytree(sample_release, tmp_path_factory.mktemp("served") / "release")
-    shutil.copy(f"{sample_dir}/map_regions.parquet", release_with_map)
-    inputs = {
-        "odd_snapshot": (expected(odd_dir), odd_dir),
-        "sample_release": (expected(sample_dir), str(release_with_map)),
-    }
+    inputs = {"odd_snapshot": (expected(odd_dir), odd_dir), "sample_release": (expected(sample_dir), sample_release)}
 
     def compare(name: str, data: str) -> None:
         specified, folder = inputs[data]

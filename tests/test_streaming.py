@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from bidsift.operators.dedup import AWARD_IDENTITY
+from bidsift.plans.tables import Tables
 from bidsift.streaming import follow, jobs
 from bidsift.streaming.runner import STATE_ON_DISK, read_inbox
 from tests.builders import award, notice, write_rows
@@ -124,3 +126,17 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path
     finally:
         query.stop()
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None] * len(STATE_ON_DISK)
+
+
+@pytest.mark.parametrize("with_notices", [False, True])
+def test_a_batch_shuffles_and_broadcasts_nothing_but_its_own_rows(spark, odd_dir, pages, tmp_path, capsys, with_notices):
+    tables = Tables.open(spark, odd_dir)
+    stream = read_inbox(spark, "award_details", deliver(tmp_path / "inbox", "award_details", pages))
+    fixed = [tables.snapshot.read("award_listings"), *[tables.notice_collapse] * with_notices]
+    query = (jobs.risk_alert_job if with_notices else jobs.award_dedup_job)(stream, *fixed, str(tmp_path / "out")).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"\w*Exchange", plan) == ["Exchange"] * 2
+    assert plan.count("Exchange hashpartitioning(internal_id") == 1
+    assert (plan.count("FileScan"), plan.count("Bucketed: true")) == (2, 1)
