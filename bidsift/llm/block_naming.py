@@ -42,7 +42,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 <<
     """
     if block_bytes < 1 or not 0 < lanes < 1 << 31:
         raise ValueError("block_bytes must be positive, and lanes between 1 and 2**31")
-    texts = texts_of(docs).select(doc_key().alias("doc_key"), "text")
+    texts = texts_of(docs).select(doc_key().alias("doc_key"), "text").sortWithinPartitions("doc_key")
     schema = f"{_UNITS}, n_chars int, digest binary, {_LEADER}"
     blocks = _sort_into_names(map_batches(texts, partial(_leading_blocks, block_bytes=block_bytes), schema), lanes)
     heads = blocks.where(F.col("position") == 0).select("doc_key", "n_chars", "digest", "row")
@@ -80,7 +80,8 @@ def _pairs(names: DataFrame) -> DataFrame:
     """The next level's units: each two adjacent names of a text, or its last name alone."""
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
     halved = [F.shiftright("position", 1).alias("position"), F.shiftright(F.col("width") + 1, 1).alias("width")]
-    return names.groupBy("doc_key", *halved).agg(F.concat_ws(",", left, right).cast("binary").alias("content"))
+    pairs = names.groupBy("doc_key", *halved).agg(F.concat_ws(",", left, right).cast("binary").alias("content"))
+    return pairs.sortWithinPartitions("content", "doc_key", "position")
 
 
 def _sort_into_names(units: DataFrame, lanes: int) -> DataFrame:
@@ -104,7 +105,8 @@ def _names(level: DataFrame) -> DataFrame:
 def _leading(batches: Batches) -> Batches:
     """Of equal units in a batch only the first keeps its content; the others follow that ``leader``.
 
-    A block that a third of all documents share thus reaches its sort once per batch.
+    A block that a third of all documents share thus reaches its sort once per batch. The input must be sorted, so that
+    a task that is repeated after the loss of an executor picks the same leaders.
     """
     for batch in batches:
         codes = batch["content"].dictionary_encode().indices.to_numpy()
