@@ -11,7 +11,8 @@ from html import unescape
 # Elements by their part in a page.
 CONTAINERS = frozenset("article div main section td".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-FURNITURE = frozenset("aside button dialog footer header menu nav object select svg template video audio".split())
+FURNITURE = frozenset("aside audio button dialog footer menu object select svg template video".split())
+LAYOUT = frozenset("form header nav".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = CONTAINERS | PROSE | frozenset(
     """address aside br caption center dd details dialog dl dt fieldset figcaption figure footer form header hgroup hr
@@ -21,7 +22,7 @@ BLOCKS = CONTAINERS | PROSE | frozenset(
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
 
-# Words in classes, ids and roles. Layout words also name wrappers, so an article inside those is still an article.
+# Words in classes, ids and roles. Layout also wraps whole pages, so main content inside it is still main content.
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog discussion disqus gdpr modal newsletter notice
@@ -30,8 +31,9 @@ FURNITURE_WORDS = frozenset(
 )
 LAYOUT_WORDS = frozenset("banner foot footer header masthead menu nav navbar navigation side sidebar widget".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class that begins with one of these tells of a state or a topic, not of what the element is.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+MAIN_WORDS = ARTICLE_WORDS | {"content", "main"}
+# Such a class tells of a state or a topic, not of what the element is.
+_QUALIFIED = re.compile(r"(?:category|has|is|no|tag|with|without)[-_].*|.*[-_](?:closed|enabled|free|open)")
 
 PATH_STEPS = 8
 PARENT_SHARE, ARTICLE_BONUS, MENU_LINK_SHARE = 0.5, 2.5, 0.7
@@ -55,17 +57,18 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{16,};?")
 
 @dataclass(frozen=True)
 class Kind:
-    """What a start tag says: its ``step`` in a path, whether it is an article, and whether its text is wanted."""
+    """What a start tag says: its ``step`` in a path, what content it announces, and whether its text is wanted."""
 
     step: str
     is_article: bool
+    is_main: bool
     standing: int
 
     @classmethod
     def of(cls, tag: str, attribute_text: str) -> Kind:
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
         names = {
-            key: [name for name in attributes.get(key, "").split() if _QUALIFIERS.isdisjoint(_words(name)[:1])]
+            key: [name for name in attributes.get(key, "").split() if not _QUALIFIED.fullmatch(name)]
             for key in ("class", "id", "role", "itemprop")
         }
         words = {word for listed in names.values() for name in listed for word in _words(name)}
@@ -73,9 +76,10 @@ class Kind:
         if tag in FURNITURE or is_hidden or words & FURNITURE_WORDS:
             standing = _DROPPED
         else:
-            standing = _IN_LAYOUT if tag == "form" or words & LAYOUT_WORDS else _KEPT
+            standing = _IN_LAYOUT if tag in LAYOUT or words & LAYOUT_WORDS else _KEPT
         labels = sorted({_SERIAL_NUMBER.sub("#", name) for name in names["class"] or names["id"]})
-        return cls(".".join([tag, *labels]), tag == "article" or bool(words & ARTICLE_WORDS), standing)
+        words.add(tag)
+        return cls(".".join([tag, *labels]), bool(words & ARTICLE_WORDS), bool(words & MAIN_WORDS), standing)
 
 
 @dataclass(eq=False)
@@ -157,7 +161,7 @@ class Page:
         if kind is None:
             kind = self._kinds[tag, attribute_text] = Kind.of(tag, attribute_text)
         _, container, standing, block_tag = self._open[-1]
-        if standing == _IN_LAYOUT and tag in ("article", "main"):
+        if standing == _IN_LAYOUT and tag in CONTAINERS and kind.is_main and not container.is_article:
             standing = _KEPT
         standing = max(standing, kind.standing)
         if tag in CONTAINERS and standing == _KEPT:

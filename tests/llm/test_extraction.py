@@ -32,7 +32,9 @@ def pages(spark, rows):
         ("<article><p>one<div class='ad-slot'>buy</div><p>two<form><label>mail</label></form></article>", "one\ntwo"),
         ("<article><p hidden>no<p style='display: none'>no<p>yes</article>", "yes"),
         ("<form><div class=layout-sidebar><main><p>wrapped</main></div>no</form>", "wrapped"),
-        ("<div class='post has-comments tag-social'><p>tagged</div>", "tagged"),
+        ("<div class=page-sidebar><div id=content>wrapped</div><div class=sidebar>no</div></div>", "wrapped"),
+        ("<nav>left open<article><header><div class=post-meta>by</div></header><p>text</article>", "text"),
+        ("<div class='post has-comments tag-social ads-enabled'><p>tagged</div>", "tagged"),
         ("<div><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul><ul><li>one<li>two</ul></div>", "one\ntwo"),
         ("<article><p><a href=x>All of it a link</a></article>", "All of it a link"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></article>", "a\nb\nc"),
