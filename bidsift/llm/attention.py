@@ -44,8 +44,8 @@ class GatedAttention:
     def untrained(cls, centre: np.ndarray, spread: np.ndarray) -> GatedAttention:
         """A model that gives every bag 0.5."""
         random = np.random.default_rng(0)
-        shapes = {"encoder": (len(centre), N_HIDDEN), "content": (N_HIDDEN, N_ATTENTION), "gate": (N_HIDDEN, N_ATTENTION)}
-        shapes["attention"] = (N_ATTENTION,)
+        branch = (N_HIDDEN, N_ATTENTION)
+        shapes = {"encoder": (len(centre), N_HIDDEN), "content": branch, "gate": branch, "attention": (N_ATTENTION,)}
         weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
         zeros = {"encoder_bias": np.zeros(N_HIDDEN), "output": np.zeros(N_HIDDEN), "output_bias": np.zeros(1)}
         return cls(centre, spread, weights | zeros)
@@ -90,8 +90,8 @@ class GatedAttention:
         by_product = np.outer(by_energy, weights["attention"])
         by_content = by_product * run.gate * (1 - run.content**2)
         by_gate = by_product * run.content * run.gate * (1 - run.gate)
-        by_encoded = by_pooled * run.attention[:, None] + by_content @ weights["content"].T + by_gate @ weights["gate"].T
-        by_encoded *= run.encoded > 0
+        through_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded = (by_pooled * run.attention[:, None] + through_attention) * (run.encoded > 0)
         return {
             "encoder": run.inputs.T @ by_encoded,
             "encoder_bias": by_encoded.sum(axis=0),

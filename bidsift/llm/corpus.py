@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.operators.skew import salted_join
+from bidsift.operators.skew import hot_keys, salted_join
 from bidsift.session import materialize
 
 BROADCAST_SETTING = "spark.bidsift.llm.broadcastBytes"
@@ -37,18 +37,20 @@ def doc_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str, how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join that leaves wide rows where they are if it can.
 
     The lookup is stored and measured. Up to ``spark.bidsift.llm.broadcastBytes`` it is broadcast, and beyond
-    that both sides are shuffled, with hot keys salted. The result is the same.
+    that both sides are shuffled by ``salted_join``. The result is the same.
     """
     lookup = materialize(lookup, "lookup")
     row_bytes = sum(_FIELD_BYTES + F.octet_length(or_empty(column)) for column in lookup.columns)
     measured = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     if measured <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, row_id=row_id, how=how)
+    return salted_join(rows, lookup, key, row_id=row_id, how=how, hot=hot)
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -57,8 +59,12 @@ def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     ``decisions`` has a ``doc_key`` for each row. Rows that agree in id and text stay once if any of them is kept.
     """
     rulings = decisions.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
-    exceptions = rulings.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows")
+    exceptions = materialize(rulings.where(~F.col("kept") | (F.col("n_rows") > 1)), "exceptions")
     rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
-    judged = look_up(rows, exceptions, "doc_key", row_id="row", how="left")
-    repeated = judged.where("kept").groupBy("doc_key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
-    return judged.where(F.isnull("kept")).select("row").union(repeated.select("row")).select("row.*")
+    rows = rows.withColumn("spelt_out", F.col("row").cast("string"))
+    hot = hot_keys(exceptions.drop("kept"))
+    judged = look_up(rows, exceptions.drop("n_rows"), "doc_key", row_id="spelt_out", how="left", hot=hot)
+    kept = judged.where(F.isnull("kept")).select("row")
+    if not exceptions.where("kept").isEmpty():
+        kept = kept.union(judged.where("kept").groupBy("doc_key").agg(F.min_by("row", "spelt_out")).drop("doc_key"))
+    return kept.select("row.*")

@@ -91,7 +91,7 @@ class JaccardJoin:
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """Every ``row`` with its ``n_shingles``, and with its ``shingles`` and their ``digest`` if it may have links."""
+        """Every ``row`` with its ``n_shingles``, and if it may have links, its ``shingles`` and their ``digest``."""
         share = min(1.0, _SIEVE_MARGIN * float(1 - self._space.threshold))
         counted = map_batches(self._texts, partial(_sieve, self._width, share), "doc_id long, shingle long")
         sole = counted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")

@@ -57,9 +57,9 @@ def score_documents(
 
     scoring = partial(_score, model, np.log10(vocabulary.unigram))
     schema = "row long, doc_id long, held_out boolean, n_tokens long, base_score double, score double"
-    scored = map_batches(encoded.drop("rare_words"), scoring, schema).join(vocabulary.spell_rare(encoded), "row", "left")
+    scored = map_batches(encoded.drop("rare_words"), scoring, schema)
     spelling = F.coalesce("spelling", F.lit(0.0))
-    return scored.select(
+    return scored.join(vocabulary.spell_rare(encoded), "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -84,9 +84,15 @@ class Vocabulary:
         tallies = map_batches(texts.select("text", "held_out"), _tally, "word long, n_train long, n_rows long")
         counts = tallies.groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_rows").alias("n_rows"))
         counts = materialize(counts, "word-counts")
-        n_tokens, n_words = counts.agg(F.sum("n_train"), F.count_if(F.col("n_train") > 0)).fillna(0).first()
+        magnitude = F.floor(F.log2("n_train")).alias("magnitude")
+        levels = counts.where(F.col("n_train") > 0).groupBy(magnitude).agg(F.sum("n_train"), F.count("*")).collect()
         # Words seen once stay rare, so that the model learns how often each state brings a new word.
-        common = counts.where(F.col("n_train") > 1).orderBy(F.desc("n_train"), "word").limit(n_common).toArrow()
+        n_tokens, n_words, least_count = 0, 0, 2
+        for level, level_tokens, level_words in sorted(levels, reverse=True):
+            least_count = max(2, 2**level) if n_words < n_common else least_count
+            n_tokens, n_words = n_tokens + level_tokens, n_words + level_words
+        frequent = counts.where(F.col("n_train") >= least_count)
+        common = frequent.orderBy(F.desc("n_train"), "word").limit(n_common).toArrow()
         masses = common["n_train"].to_numpy() + PSEUDO_COUNT
         rare_mass = n_tokens + PSEUDO_COUNT * (n_words + 1) - masses.sum()
         return cls(counts, n_tokens, common["word"].to_numpy(), np.append(rare_mass, masses))
@@ -125,7 +131,7 @@ def train(encoded: DataFrame, unigram: np.ndarray, n_states: int, n_iterations:
 
 
 def _summed_counts(encoded: DataFrame, count: Callable[[Ragged, HiddenMarkov], None], shape: tuple) -> HiddenMarkov:
-    """The tasks' tables are added up block by block, so no task or collector receives more than one whole table each."""
+    """The partitions' tables are added up block by block in many tasks, and only their sum is collected."""
     schema = "first_row long, counts binary"
     blocks = map_batches(encoded.select("symbols"), partial(_count_partition, count, shape), schema)
     totals = np.zeros(shape)

@@ -89,7 +89,8 @@ class PieceCodec:
         words = [word[1:] for word in spaced_words]
         rebuilt = (encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False))
         original = self._original.encode(words, num_threads=1)
-        return Ragged.of_lists([own if own == other else [*own, _MISMATCH] for own, other in zip(rebuilt, original)], "i4")
+        checked = [own if own == other else [*own, _MISMATCH] for own, other in zip(rebuilt, original)]
+        return Ragged.of_lists(checked, "i4")
 
 
 def _as_text(data: bytes) -> str:

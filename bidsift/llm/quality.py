@@ -42,7 +42,8 @@ def fit_quality_model(
     if not chosen:
         return GatedAttention.untrained(np.zeros(N_FEATURES), np.ones(N_FEATURES))
     wanted = docs.sparkSession.createDataFrame(pa.table({"row": chosen}))
-    sample = bags.join(F.broadcast(wanted), "row").toArrow().sort_by([("doc_id", "ascending"), ("features", "ascending")])
+    sample = bags.join(F.broadcast(wanted), "row").toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("features", "ascending")])
     features = [bag.reshape(-1, N_FEATURES) for bag in Ragged.of(sample["features"], "<f4")]
     return GatedAttention.fit(features, sample["label"].to_numpy(), n_steps)
 

@@ -63,7 +63,7 @@ def main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens that mirror the corpus's sources."""
-    return packing_manifest(read_table(spark, corpus_dir, "documents"))
+    return pack_with_checksums(read_table(spark, corpus_dir, "documents")).drop("ids")
 
 
 def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", predicted, "n_passages", "key_passage", "doc_key")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids."""
+def pack_with_checksums(docs: DataFrame) -> DataFrame:
+    """The pieces of sequences of 2,048 tokens, each with the CRC-32 of its ``ids``."""
     pieces = pack_documents(docs, PACKING_TOKENIZER, END_ID, window=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")

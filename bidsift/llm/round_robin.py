@@ -53,8 +53,8 @@ class Phase:
                 free = free - taken
                 total = (deficit + np.cumsum(free) * share) // ONE
                 taken = total - np.append(0, total[:-1])
-            positions = served[queue] + total - taken
-            yield np.column_stack([positions, self.first_window + first + np.arange(n_rounds), self.room - free])[taken > 0]
+            positions, windows = served[queue] + total - taken, self.first_window + first + np.arange(n_rounds)
+            yield np.column_stack([positions, windows, self.room - free])[taken > 0]
             start = served[queue] + int(total[-1])
 
     def _round_serving(self, queue: int, position: int) -> int:

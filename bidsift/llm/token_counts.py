@@ -29,6 +29,7 @@ from bidsift.llm.words import is_space
 from bidsift.session import Batches, map_batches
 
 _REMEMBERED_PAIRS = 1 << 19
+_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 512, keep_prefixes: bool = False) -> DataFrame:
@@ -174,8 +175,9 @@ class PrefixCounter:
 
 def _require_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
-    extras += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
+    extras = [model.get(name) for name in _MODEL_EXTRAS]
+    for token in definition["added_tokens"]:
+        extras += [token["single_word"], token["lstrip"], token["rstrip"], re.search(r"\s", token["content"])]
     extras += [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("prefix counts need a plain byte-level BPE tokenizer")

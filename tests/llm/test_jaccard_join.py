@@ -63,7 +63,8 @@ def components_by_brute_force(rows, width, threshold):
             groups[row] = merged
     firsts = [min(group, key=lambda row: (id_order(rows[row][0]), row)) for group in groups]
     return Counter(
-        (rows[row][0], len(sets[row]), rows[first][0], len(groups[row]), row == first) for row, first in enumerate(firsts)
+        (rows[row][0], len(sets[row]), rows[first][0], len(groups[row]), row == first)
+        for row, first in enumerate(firsts)
     )
 
 

@@ -53,7 +53,9 @@ def test_expected_counts_are_those_over_all_paths(model):
 
 def test_training_improves_the_likelihood_alike_on_any_partitioning(spark):
     draw = random.Random(1)
-    walks = [[draw.choice([1, 2] if step // 6 % 2 else [3, 4]) for step in range(draw.randint(1, 60))] for _ in range(300)]
+    walks = [
+        [draw.choice([1, 2] if step // 6 % 2 else [3, 4]) for step in range(draw.randint(1, 60))] for _ in range(300)
+    ]
     sequences = Ragged.of_lists(walks, "<u2")
     encoded = spark.createDataFrame(pa.table({"symbols": sequences.to_binary()}))
     seeded, whole, parted = (
@@ -77,7 +79,8 @@ def test_counts_and_base_scores_of_odd_rows_however_many_words_are_broadcast(spa
         + (sum(math.log10((counts[token] + 0.5) / mass) for token in own),)
         for (doc_id, _), own, held_out in zip(rows, tokens, is_held_out)
     ]
-    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, n_iterations=1, n_common=n_common).collect()
+    docs = documents(spark, rows)
+    found = score_documents(docs, F.col("doc_id") % 3 == 0, n_iterations=1, n_common=n_common).collect()
     for row, reference in zip(*(sorted(own, key=lambda row: (id_order(row[0]), row[2])) for own in (found, wanted))):
         assert row[:6] == pytest.approx(reference)
         assert -math.inf < row.score < 0

@@ -75,7 +75,9 @@ def test_every_id_of_odd_rows_lies_in_one_piece_of_a_full_sequence(spark):
     )
     encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for _, text in rows]
     assert found == Counter(
-        (doc_id, source, len(ids), *token) for (doc_id, _), source, ids in zip(rows, sources, encoded) for token in enumerate(ids)
+        (doc_id, source, len(ids), *token)
+        for (doc_id, _), source, ids in zip(rows, sources, encoded)
+        for token in enumerate(ids)
     )
     whole_texts = pack_documents(docs.repartition(5), PACKING_TOKENIZER, 1, 100, max_queues=3, word_by_word=False)
     assert bag(whole_texts) == bag(pieces)

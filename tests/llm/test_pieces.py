@@ -64,10 +64,11 @@ def test_unigram_and_bpe_models_with_any_settings_encode_as_the_original(setting
 
 def test_odd_rows_encode_as_whole_texts_do_and_decode_again(spark, original):
     draw = random.Random(2)
-    runs_of_spaces = [f"{start}{' ' * width}{end}" for width in range(70) for start in ("", "a") for end in ("", "the", "日")]
-    rows = with_odd_rows([*scraps(draw, 3_000), *runs_of_spaces, prose(draw, 200_000)])
+    indents = [start + " " * width + end for width, start, end in product(range(70), ("", "a"), ("", "the", "日"))]
+    rows = with_odd_rows([*scraps(draw, 3_000), *indents, prose(draw, 200_000)])
     encoded = encode_pieces(documents(spark, rows), PIECE_MODEL)
-    for (doc_id, text), row, decoded in zip(rows, encoded.collect(), decode_pieces(encoded, PIECE_MODEL).collect(), strict=True):
+    texts = decode_pieces(encoded, PIECE_MODEL)
+    for (doc_id, text), row, decoded in zip(rows, encoded.collect(), texts.collect(), strict=True):
         ids = original.encode(text or "")
         assert row == (doc_id, ids, len(ids), True, "▁" not in (text or ""))
         assert decoded == (doc_id, original.decode(ids))

@@ -34,7 +34,7 @@ def test_each_stage_removes_its_own_faults_and_passes_all_else_on_unchanged(eith
     junk = [(100 + number, prose(draw, 100).upper().replace(" ", "!! ")) for number in range(20)]
     copies = [clean[0], clean[-2], (200, clean[2][1].replace(" ", "\t", 3)), *blanks[1:]]
     near_copies = [(300 + number, edited(draw, clean[3][1], 1) + " more") for number in range(5)]
-    write_labels(either_plan, tmp_path, [(row[0], 1) for row in clean[:40] + blanks] + [(row[0], 0) for row in junk[:12]])
+    write_labels(either_plan, tmp_path, [(row[0], int(row not in junk)) for row in (*clean[:40], *blanks, *junk[:12])])
 
     remaining = Counter([*clean, blanks[0], *junk, *copies, *near_copies])
     docs = original = documents(either_plan, list(remaining.elements()))

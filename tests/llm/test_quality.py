@@ -31,7 +31,8 @@ def test_gradients_match_finite_differences():
 
     for name, gradient in model.gradients(bags, labels).items():
         step = 1e-6 * random_numbers.normal(size=gradient.shape)
-        assert (loss_after(name, step) - loss_after(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
+        change = (loss_after(name, step) - loss_after(name, -step)) / 2
+        assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
 def test_passages_do_not_depend_on_the_texts_around_them():
@@ -75,5 +76,6 @@ def test_odd_rows_are_scored_by_text_alone_and_held_out_labels_have_no_effect(sp
 
 def test_without_labels_all_scores_are_one_half_and_without_rows_there_are_none(spark):
     no_labels = spark.createDataFrame([], LABELS)
-    assert [row.score for row in judge_quality(documents(spark, [(1, "a"), (2, None)]), no_labels).collect()] == [0.5] * 2
+    judged = judge_quality(documents(spark, [(1, "a"), (2, None)]), no_labels)
+    assert [row.score for row in judged.collect()] == [0.5, 0.5]
     assert judge_quality(documents(spark, []), no_labels).collect() == []

@@ -52,7 +52,11 @@ def test_colliding_prefixes_are_sorted_out_by_full_digests(either_plan):
     places = [place(draw.randint(1, 6), draw.randint(0, 6)) for _ in range(1_500)] + [("a.b", "/xy")] * 800
 
     def by_brute_force(host, path):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(suffix + prefix), len(suffix), verdict, suffix + prefix)
+            for verdict, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         *_, verdict, rule = max(fitting, default=("block", None))
         return host, path, rule, verdict
 
