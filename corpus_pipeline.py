@@ -7,14 +7,17 @@ agree in id and text are kept once at most, and an empty input gives an empty ou
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.llm.block_naming import exact_duplicates
 from bidsift.llm.corpus import keep_documents, read_table
 from bidsift.llm.jaccard_join import JaccardJoin
-from bidsift.llm.queries import judge_quality, packing_manifest
-from bidsift.session import materialize
+from bidsift.llm.queries import judge_quality, pack_with_checksums
+from bidsift.session import get_session, materialize
+from bidsift.sources.release import write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, each with the same mixture of sources."""
-    return packing_manifest(docs)
+    return pack_with_checksums(docs)
 
 
 STAGES = [
@@ -52,3 +55,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="receives the packed pieces as Parquet")
+    arguments = parser.parse_args()
+    write_table(run(get_session(), arguments.corpus_dir), arguments.output_dir)
