@@ -45,8 +45,8 @@ def award_notice_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("none")
     )
     notice = F.when(state != "ambiguous", F.coalesce("confirmed", "first"))
-    linked = by_id.join(_fitting_notices(awards, notices), "internal_id", "left").select(
-        *by_id.columns, state.alias("link_state"), *(notice[name].alias(name) for name in ("notice_id", *flags.NOTICE_TERMS))
+    linked = by_id.join(_fitting_notices(awards, notices), "internal_id", "left").withColumns(
+        {"link_state": state, **{name: notice[name] for name in ("notice_id", *flags.NOTICE_TERMS)}}
     )
     return flags.with_score(linked).select(
         "internal_id",
@@ -65,9 +65,9 @@ def _fitting_notices(awards: DataFrame, notices: DataFrame) -> DataFrame:
     offers = _look_ups(notices, ("epublished_at", "bid_end_at"), [same_id, F.lit("any"), F.when(~is_standard, "plain")])
     wants = _look_ups(awards, ("published_at", "closing_at"), [same_id, F.when(is_standard, "plain").otherwise("any")])
 
-    standing = [~F.col("has_detail"), F.isnull("epublished_at"), "epublished_at", F.col("internal_id").alias("notice_id")]
+    standing = [~F.col("has_detail"), F.isnull("epublished_at"), "epublished_at"]
     summaries = offers.groupBy("key").agg(
-        F.min(F.struct(*standing, *flags.NOTICE_TERMS)).alias("first"),
+        F.min(F.struct(*standing, F.col("internal_id").alias("notice_id"), *flags.NOTICE_TERMS)).alias("first"),
         F.min(own_id).alias("least_id"),
         F.max(own_id).alias("greatest_id"),
     )

@@ -9,7 +9,8 @@ WITH fits AS (
            AND a.tender_id <> n.tender_id) IS NOT TRUE
 ), links AS (
     SELECT internal_id,
-           if(bool_or(same_id), 'confirmed', if(count(DISTINCT notice_tender_id) > 1, 'ambiguous', 'recovered')) AS state,
+           if(bool_or(same_id), 'confirmed',
+              if(count(DISTINCT notice_tender_id) > 1, 'ambiguous', 'recovered')) AS state,
            if(state = 'ambiguous', NULL,
               first(notice_id ORDER BY NOT same_id, NOT has_detail, epublished_at NULLS LAST, notice_id)) AS notice_id
     FROM fits GROUP BY internal_id

@@ -16,7 +16,7 @@ from bidsift.operators.tallies import labelled, names, stack
 from bidsift.plans.build import Build
 from bidsift.session import materialize, scratch_dir
 from bidsift.sources.release import Release
-from bidsift.sources.schemas import AWARD_TABLES
+from bidsift.sources.schemas import AWARD_TABLES, SourceError
 from bidsift.sources.snapshot import Snapshot
 from bidsift.sources.storage import Location
 

@@ -66,7 +66,7 @@ def risk_alert_job(
     pages: DataFrame, listings: DataFrame, collapsed_notices: DataFrame, output_dir: str, min_score: int = ALERT_SCORE
 ) -> StreamJob:
     """Append one alert for each award that reaches the score, when its first page arrives."""
-    listings = materialize_by(flags.with_notice_terms(listings, collapsed_notices), "internal_id", "listings-with-terms")
+    listings = materialize_by(flags.with_notice_terms(listings, collapsed_notices), "internal_id", "alert-listings")
     scored = flags.with_score(facts.with_value_tiers(staging.stage_award_pages(pages, listings, flags.NOTICE_TERMS)))
     alerts = scored.where(F.col("risk_score") >= min_score).select(
         *dedup.AWARD_IDENTITY, "risk_score", "internal_id", dedup.award_key().alias("award_key")

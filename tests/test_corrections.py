@@ -55,7 +55,8 @@ def test_all_tables_follow_after_a_stop_and_a_repeat_changes_nothing(spark, rele
     assert bag(red_flag_explorer(spark, folder, flags=[])) == bag(red_flag_explorer(spark, releases["sound"], flags=[]))
     log = Release(spark, folder).read("correction_log").select("internal_id", "value_before", "value_after", "applied")
     assert set(bag(log)) == {
-        (1, Decimal("0.50"), 5_000_000, True), (2, 500_000, 500_000, True), (3, 500_000, None, True), (99, None, None, False),
+        (1, Decimal("0.50"), 5_000_000, True), (2, 500_000, 500_000, True),
+        (3, 500_000, None, True), (99, None, None, False),
     }
 
     assert bag(correct_release(folder, requests)) == remaining

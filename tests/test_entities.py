@@ -143,7 +143,8 @@ def test_known_firms_are_recovered_from_noisy_names(spark, tmp_path):
     # Different firms one letter from the first sixty, with the same small buyer but an address of their own.
     for firm, name in enumerate(firms[:60]):
         truth[-1 - firm] = -1 - firm
-        awards.append(award(-1 - firm, winner=f"Y{name[1:]}", address=f"{firm} Hill Road", org_name=f"Board {firm % 20}"))
+        seat = {"address": f"{firm} Hill Road", "org_name": f"Board {firm % 20}"}
+        awards.append(award(-1 - firm, winner=f"Y{name[1:]}", **seat))
     winners = entities.vendor_entity_resolution(spark, write_snapshot(tmp_path, awards=awards))
     resolved = dict(winners.select("internal_id", "entity_id").collect())
 

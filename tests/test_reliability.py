@@ -37,7 +37,8 @@ def test_only_awards_whose_pages_differ_are_listed_as_changed(spark, tmp_path):
 def test_contract_years_count_awards_and_months(spark, tmp_path):
     dates = ["01-Jan-2020 10:00 AM", "31-Jan-2020 10:00 AM", "31-Dec-2020 11:59 PM", "01-Jan-2021 12:00 AM", "NA"]
     awards = [award(number, dated=dated) for number, dated in enumerate([*dates, "01-Jan-1900 12:00 AM"])]
-    assert set(bag(overview.contract_years(spark, write_snapshot(tmp_path, awards=awards)))) == {(2020, 3, 2), (2021, 1, 1)}
+    years = overview.contract_years(spark, write_snapshot(tmp_path, awards=awards))
+    assert set(bag(years)) == {(2020, 3, 2), (2021, 1, 1)}
 
 
 def test_each_way_in_which_an_award_is_linked_to_a_notice(spark, tmp_path):

@@ -83,7 +83,8 @@ def test_a_bundle_is_ordered_across_files_and_serves_the_rankings(spark, odd_dir
         expected(odd_dir).check(report.__name__, report(spark, str(tmp_path)))
 
     files = sorted(Path(tmp_path, "sum_value_anomaly.parquet").glob("part-*"))
-    order = [(row["value_quality"], -row["contract_value_inr"]) for file in files for row in pq.read_table(file).to_pylist()]
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    order = [(row["value_quality"], -row["contract_value_inr"]) for row in rows]
     assert len(files) > 1
     assert order == sorted(order)
 

@@ -129,11 +129,12 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path
 
 
 @pytest.mark.parametrize("with_notices", [False, True])
-def test_a_batch_shuffles_and_broadcasts_nothing_but_its_own_rows(spark, odd_dir, pages, tmp_path, capsys, with_notices):
+def test_a_batch_exchanges_nothing_but_its_own_rows(spark, odd_dir, pages, tmp_path, capsys, with_notices):
     tables = Tables.open(spark, odd_dir)
     stream = read_inbox(spark, "award_details", deliver(tmp_path / "inbox", "award_details", pages))
     fixed = [tables.snapshot.read("award_listings"), *[tables.notice_collapse] * with_notices]
-    query = (jobs.risk_alert_job if with_notices else jobs.award_dedup_job)(stream, *fixed, str(tmp_path / "out")).start()
+    job = jobs.risk_alert_job if with_notices else jobs.award_dedup_job
+    query = job(stream, *fixed, str(tmp_path / "out")).start()
     query.awaitTermination()
     query.explain()
     plan = capsys.readouterr().out
