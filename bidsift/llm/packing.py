@@ -7,7 +7,7 @@ round-robin of ``round_robin`` for just the windows that its documents reach. To
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -15,15 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bidsift.llm.arrays import Ragged, slices
 from bidsift.llm.corpus import texts_of
 from bidsift.llm.round_robin import MAX_WINDOW, Phase, plan_phases, turns
-from bidsift.llm.word_cache import (
-    TOKENIZER_SLICE_BYTES, WordCache, cut_into_words, per_worker, read_vocabulary, use_threads,
-)
-from bidsift.llm.words import is_space
+from bidsift.llm.token_ids import with_token_ids
 from bidsift.session import Batches, map_batches, materialize, shuffle_partitions
 
 _BUCKET_TOKENS = 1 << 20
@@ -31,7 +27,6 @@ _FAN_IN_BITS = 14
 _PIECES = """
     doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
 """
-_PROBE_WORDS = ("Don't", " pack", "  12,345", " naïve", " words.", "\n\nTry", "\tagain!", " ")
 
 
 def pack_documents(
@@ -63,7 +58,8 @@ def pack_documents(
         raise ValueError(f"window must be between 1 and {MAX_WINDOW}, and the mixture must fit in max_queues")
     if any(share <= 0 for share in mixture.values()) or round(sum(mixture.values()), 9) > 1:
         raise ValueError("the shares of a mixture must be positive and add up to at most 1")
-    tokens, dtype = _tokenized(docs, tokenizer_file, end_id, word_by_word)
+    tokens, dtype = with_token_ids(texts_of(docs, F.col("source").cast("string")), tokenizer_file, end_id, word_by_word)
+    tokens = materialize(tokens, "token-ids")
 
     sizes = tokens.where(F.isnotnull("source")).groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
     own = dict(sizes.orderBy(~F.col("source").isin(list(mixture)), F.desc("n_tokens"), "source").take(max_queues))
@@ -90,47 +86,6 @@ def _weights(sources: Sequence[str | None], totals: Sequence[int], mixture: Mapp
     return [mixture.get(source, rest * total / unnamed) for source, total in zip(sources, totals)]
 
 
-def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, word_by_word: bool) -> tuple[DataFrame, str]:
-    """The stored documents with ``n_tokens`` and ``ids``, and the type of the ids: the narrowest that holds them."""
-    vocabulary = read_vocabulary(tokenizer_file)
-    build = partial(_Encoder, end_id=end_id, word_by_word=word_by_word)
-    dtype = build(vocabulary).dtype
-    texts = texts_of(docs, F.col("source").cast("string"))
-    encode = partial(_encode, per_worker(docs.sparkSession, vocabulary, build))
-    return materialize(map_batches(texts, encode, "doc_id long, source string, n_tokens long, ids binary"), "ids"), dtype
-
-
-class _Encoder:
-    def __init__(self, vocabulary: bytes, end_id: int, word_by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id, self._word_by_word = end_id, word_by_word
-        self.dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        self._cache = WordCache(self._ids, self.dtype)
-        whole, *apart = (
-            self._tokenizer.encode(text, add_special_tokens=False).ids for text in ("".join(_PROBE_WORDS), *_PROBE_WORDS)
-        )
-        if word_by_word and whole != sum(apart, []):
-            raise ValueError("this tokenizer cannot be applied word by word")
-
-    def encode(self, texts: Ragged) -> Ragged:
-        words, firsts = cut_into_words(texts, is_space(texts.values) & self._word_by_word)
-        return self._cache.results(words).joined(firsts).ending_in(self._end_id)
-
-    def _ids(self, words: list[str]) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return Ragged.of_lists([encoding.ids for encoding in encodings], self.dtype)
-
-
-def _encode(encoder: Callable[[], _Encoder], batches: Batches) -> Batches:
-    use_threads(1)
-    for batch in slices(batches, "text", TOKENIZER_SLICE_BYTES):
-        ids = encoder().encode(Ragged.of(batch["text"]))
-        columns = {"doc_id": batch["doc_id"], "source": batch["source"]}
-        yield pa.record_batch({**columns, "n_tokens": ids.lengths, "ids": ids.to_binary()})
-
-
 def _with_positions(queued: DataFrame, bits: int) -> DataFrame:
     """Add each document's ``position`` in its queue. Buckets are ranges of the order, so they do not affect it."""
     drawn = queued.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "n_tokens"), 1))

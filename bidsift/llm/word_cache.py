@@ -49,6 +49,13 @@ def use_threads(n_threads: int) -> None:
     os.environ["RAYON_NUM_THREADS"] = str(n_threads)
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space, or a comma or full stop right after a small ASCII letter."""
+    ends = is_space(data)
+    ends[1:] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return ends
+
+
 def cut_into_words(texts: Ragged, cuts: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Words that keep their leading white space, and the number of each text's first word.
 
