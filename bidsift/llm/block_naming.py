@@ -46,7 +46,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 <<
     schema = f"{_UNITS}, n_chars int, digest binary, {_LEADER}"
     blocks = _sort_into_names(map_batches(texts, partial(_leading_blocks, block_bytes=block_bytes), schema), lanes)
     heads = blocks.where(F.col("position") == 0).select("doc_key", "n_chars", "digest", "row")
-    members = materialize(heads.join(_identities(blocks, lanes), "doc_key"), "identities")
+    members = materialize(salted_join(heads, _identities(blocks, lanes), "doc_key", row_id="row"), "identities")
 
     doc_id = F.col("doc_key.doc_id")
     preference = F.struct(-F.col("n_chars"), doc_id.isNull(), doc_id.alias("doc_id"), "row")
@@ -97,7 +97,9 @@ def _sort_into_names(units: DataFrame, lanes: int) -> DataFrame:
 def _names(level: DataFrame) -> DataFrame:
     """All units of a stored level with their names. A follower takes its leader's."""
     leaders = level.where(F.isnotnull("name"))
-    followers = level.where(F.isnull("name")).drop("name").join(leaders.select("leader", "name").distinct(), "leader")
+    # The units of a repeated row are their own leaders, and add nothing.
+    followers = level.where(F.col("leader") != F.struct("doc_key", "position")).drop("name")
+    followers = followers.join(leaders.select("leader", "name").distinct(), "leader")
     columns = ["doc_key", "position", "width", "name"]
     return leaders.select(columns).union(followers.select(columns))
 

@@ -32,6 +32,8 @@ TRAINING_STRETCH = 512
 _END_WORD = 0
 _RARE_SYMBOL = 0
 _BLOCK_ROWS = 64
+# How much a task takes at once: of texts to count their words, and of symbols to train on and to score.
+_TALLY_BYTES, _TRAINING_BYTES, _SCORING_BYTES = 32 << 20, 1 << 19, 4 << 20
 _SEED_PHRASE, _SEED_STAYS = 16, 0.9
 
 
@@ -142,7 +144,7 @@ def _summed_counts(encoded: DataFrame, count: Callable[[Ragged, HiddenMarkov], N
 
 def _count_partition(count: Callable[[Ragged, HiddenMarkov], None], shape: tuple, batches: Batches) -> Batches:
     counts = HiddenMarkov(np.zeros(shape))
-    for batch in slices(batches, "symbols", 1 << 19):
+    for batch in slices(batches, "symbols", _TRAINING_BYTES):
         count(Ragged.of(batch["symbols"], "<u2").cut(TRAINING_STRETCH), counts)
     blocks = {first: counts.table[first : first + _BLOCK_ROWS] for first in range(0, shape[0], _BLOCK_ROWS)}
     yield _as_batch({first: block.astype("<f4") for first, block in blocks.items() if block.any()})
@@ -177,7 +179,7 @@ def _tokens(texts: pa.Array) -> Ragged:
 
 
 def _tally(batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in slices(batches, "text", _TALLY_BYTES):
         words, trained = [], []
         for part in slices([batch], "text"):
             tokens = _tokens(part["text"])
@@ -203,7 +205,7 @@ def _encode(common_words: np.ndarray, batches: Batches) -> Batches:
 
 
 def _score(model: HiddenMarkov, log10_unigram: np.ndarray, batches: Batches) -> Batches:
-    for batch in slices(batches, "symbols", 4 << 20):
+    for batch in slices(batches, "symbols", _SCORING_BYTES):
         texts = Ragged.of(batch["symbols"], "<u2")
         yield pa.record_batch(
             {
