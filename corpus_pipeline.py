@@ -17,7 +17,6 @@ from bidsift.llm.corpus import keep_documents, read_table
 from bidsift.llm.jaccard_join import JaccardJoin
 from bidsift.llm.queries import judge_quality, pack_with_checksums
 from bidsift.session import get_session, materialize
-from bidsift.sources.release import write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus_dir", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="receives the packed pieces as Parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    write_table(run(get_session(), arguments.corpus_dir), arguments.output_dir)
+    run(get_session(), arguments.corpus_dir).write.parquet(arguments.output_dir)
