@@ -56,10 +56,12 @@ def look_up(
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept``, with all their columns.
 
-    ``decisions`` has a ``doc_key`` for each row. Rows that agree in id and text stay once if any of them is kept.
+    ``decisions`` has a ``doc_key`` for each row. Of rows that agree in id and text, all, one or none may be kept.
     """
-    rulings = decisions.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
-    exceptions = materialize(rulings.where(~F.col("kept") | (F.col("n_rows") > 1)), "exceptions")
+    rulings = decisions.groupBy("doc_key").agg(
+        F.bool_or("kept").alias("kept"), F.bool_and("kept").alias("all_kept"), F.count("*").alias("n_rows")
+    )
+    exceptions = materialize(rulings.where("NOT all_kept").drop("all_kept"), "exceptions")
     rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
     rows = rows.withColumn("spelt_out", F.col("row").cast("string"))
     hot = hot_keys(exceptions.drop("kept"))
