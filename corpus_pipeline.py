@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: drop poor texts, then copies, then near copies, and pack the rest.
 
 Every stage takes the session, all that the stage before kept, and the corpus folder. The first three return some
-of their input rows unchanged. A null text counts as empty, rows with a null id are judged like any others, rows that
-agree in id and text are kept once at most, and an empty input gives an empty output.
+of their input rows unchanged. A null text counts as empty, rows with a null id are judged like any others,
+repeated rows are copies of each other, and an empty input gives an empty output.
 """
 
 from __future__ import annotations
