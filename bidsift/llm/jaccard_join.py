@@ -117,7 +117,7 @@ class JaccardJoin:
         return RegionJoin(self._space, all_links, self._task_load).edges(members)
 
     def _seed_regions(self, sets: DataFrame) -> DataFrame:
-        """Rows of ``region`` and ``set_id`` such that any two linked sets share a region."""
+        """Rows of ``region``, ``set_id`` and its ``n_rarer`` shingles, such that any two linked sets share a region."""
         held = map_batches(sets.select("set_id", "shingles"), _held_shingles, "set_id long, shingle long")
         census = held.groupBy("shingle").agg(F.count("*").alias("n_rows"), F.min("set_id").alias("region"))
         shared = materialize(census.where(F.col("n_rows") > 1), "shared-shingles")
@@ -127,9 +127,17 @@ class JaccardJoin:
         no_rarer = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("n_rows"), F.desc("region")))
         wanted = ties.withColumn("n_rarer", F.col("n_shingles") - no_rarer)
         wanted = wanted.where(F.col("n_rarer") <= self._space.slack(F.col("n_shingles")))
-        seeds = materialize(wanted.select(F.col("region").cast("string"), "set_id").distinct(), "seed-regions")
-        crowded = key_counts(seeds, "region").where(F.col("n_rows") > 1).select("region")
-        return salted_join(seeds, crowded, "region", row_id="set_id")
+        seeds = wanted.groupBy(F.col("region").cast("string").alias("region"), "set_id", "n_shingles")
+        seeds = materialize(seeds.agg(F.min("n_rarer").alias("n_rarer")), "seed-regions")
+
+        # Sets that first meet here share none of their rarer shingles, which even the smallest partner may not allow.
+        regions = seeds.groupBy("region").agg(F.count("*").alias("n_rows"), F.min("n_shingles").alias("smallest"))
+        most_shared, least_union = F.col("n_shingles") - F.col("n_rarer"), F.col("smallest") + F.col("n_rarer")
+        return (
+            salted_join(seeds, regions.where(F.col("n_rows") > 1), "region", row_id="set_id")
+            .where(self._space.linked(most_shared, least_union))
+            .select("region", "set_id", "n_rarer")
+        )
 
 
 def _counted(shingles: np.ndarray) -> np.ndarray:

@@ -20,9 +20,9 @@ from bidsift.session import map_groups, materialize
 # A set loads a task with its shingles and this much more, so that a task's matrix of pairs is bounded too.
 SET_LOAD = 512
 TASK_LOAD = 1 << 19
-_MEMBER = ("region", "set_id", "n_shingles", "shingles")
+_MEMBER = ("region", "set_id", "n_rarer", "n_shingles", "shingles")
 _LOCATED = """
-    region string, set_id long, n_shingles long, shingles binary,
+    region string, set_id long, n_rarer long, n_shingles long, shingles binary,
     cells array<long>, linked_pivots array<long>, family long
 """
 
@@ -40,7 +40,10 @@ class RegionJoin:
     task_load: int = TASK_LOAD
 
     def edges(self, members: DataFrame) -> DataFrame:
-        """Set ids ``a`` and ``b``, from rows of ``region``, ``set_id``, ``n_shingles`` and ``shingles``."""
+        """Set ids ``a`` and ``b``, from rows of ``region``, ``set_id``, ``n_shingles`` and ``shingles``.
+
+        Their ``n_rarer`` only guides the choice of pivots: the lower it is, the more typical a set is of its region.
+        """
         found = []
         while True:
             sizes = members.groupBy("region").agg(self._n_blocks(_load()).alias("n_blocks"))
@@ -66,7 +69,11 @@ class RegionJoin:
 
     def _located(self, members: DataFrame) -> DataFrame:
         """The members with their ``cells``, their ``linked_pivots``, and the ``family`` that those belong to."""
-        drawn = top_per_group(members, ["region"], [F.xxhash64("region", "set_id"), "set_id"], self.space.n_pivots)
+        # Typical sets are linked with most of a family, and random ones find the other families.
+        lot, n_typical = [F.xxhash64("region", "set_id"), "set_id"], self.space.n_pivots // 3
+        typical = top_per_group(members, ["region"], ["n_rarer", *lot], n_typical)
+        others = top_per_group(members, ["region"], lot, self.space.n_pivots - n_typical)
+        drawn = typical.union(others.withColumn("rank_no", F.col("rank_no") + n_typical))
         pivots = drawn.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         dealt = members.withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
         blocks = dealt.unionByName(pivots, allowMissingColumns=True).groupBy("region", "block")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from bidsift.llm.arrays import Ragged
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 # A split must leave at most this share of a region's pairs to compare. Each cell is then smaller than the region.
 WORTHWHILE_SHARE = 0.75
 # Shingles in more sets than this are counted by a matrix product, the others pair by pair.
@@ -26,13 +30,13 @@ class JaccardSpace:
     n_pivots: int = 6
     leaf_size: int = 24
 
-    def slack(self, size):
-        """How many elements of a set a linked set may lack. Works on arrays and on Spark columns."""
+    def slack(self, size: Numbers) -> Numbers:
+        """How many elements of a set a linked set may lack."""
         spare, whole = size * (self.threshold.denominator - self.threshold.numerator), self.threshold.denominator
         return (spare - spare % whole) / whole
 
-    def linked(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
-        return shared * np.int64(self.threshold.denominator) >= union * np.int64(self.threshold.numerator)
+    def linked(self, shared: Numbers, union: Numbers) -> Numbers:
+        return shared * self.threshold.denominator >= union * self.threshold.numerator
 
     def locate(self, sets: Ragged, pivots: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Which cells each set enters, and which pivots it is linked with. Linked sets always share a cell.
@@ -101,4 +105,4 @@ def _shared_among(sets: Ragged) -> np.ndarray:
         incidence = np.zeros((len(sets), width), np.float32)
         incidence[common_holders[first:stop], common[first:stop] - start] = 1
         shared += np.triu(incidence @ incidence.T, 1).astype(np.int32)
-    return shared
+    return shared.astype(np.int64)

@@ -96,7 +96,7 @@ def test_links_between_classes_and_members_spell_out_all_links(spark):
 def one_region(spark, texts):
     sets = shingle_sets(pa.array(texts), 5)
     columns = {"set_id": range(len(texts)), "n_shingles": sets.lengths, "shingles": sets.to_binary()}
-    return spark.createDataFrame(pa.table({"region": ["all"] * len(texts), **columns}))
+    return spark.createDataFrame(pa.table({"region": ["all"] * len(texts), "n_rarer": [0] * len(texts), **columns}))
 
 
 def test_pivots_alone_join_a_whole_corpus_exactly(spark):
@@ -115,5 +115,25 @@ def test_a_tight_family_is_connected_by_a_few_edges_per_member(spark):
     assert len(edges) <= 3_000 * space.n_pivots
 
 
+def test_a_loose_family_of_edited_copies_is_not_compared_all_with_all(spark, monkeypatch):
+    draw, tiled, tiles = random.Random(8), [], RegionJoin._tiles
+    original = prose(draw, 200).split()
+
+    def copy(number):
+        changed = draw.sample(range(5, 200, 5), 1 + number % 9 if number else 0)
+        return " ".join(f"own{number}" if place in changed else word for place, word in enumerate(original))
+
+    def watched_tiles(join, members):
+        tiled.append(tiles(join, members))
+        return tiled[-1]
+
+    monkeypatch.setattr(RegionJoin, "_tiles", watched_tiles)
+    rows = [(number, copy(number)) for number in range(600)]
+    found = JaccardJoin(documents(spark, rows), task_load=20_000).components().drop("doc_key")
+    assert bag(found) == components_by_brute_force(rows, 5, Fraction(4, 5))
+    assert tiled
+    assert sum(copies.count() for copies in tiled) < 2 * len(rows)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []

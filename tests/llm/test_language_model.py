@@ -81,8 +81,8 @@ def test_counts_and_base_scores_of_odd_rows_however_many_words_are_broadcast(spa
     ]
     docs = documents(spark, rows)
     found = score_documents(docs, F.col("doc_id") % 3 == 0, n_iterations=1, n_common=n_common).collect()
-    for row, reference in zip(*(sorted(own, key=lambda row: (id_order(row[0]), row[2])) for own in (found, wanted))):
-        assert row[:6] == pytest.approx(reference)
+    for row, counted in zip(*(sorted(own, key=lambda row: (id_order(row[0]), row[2])) for own in (found, wanted))):
+        assert row[:6] == pytest.approx(counted)
         assert -math.inf < row.score < 0
     assert len(found) == len(wanted)
 
