@@ -9,10 +9,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from bidsift.session import Batches
-
-SLICE_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Ragged:
@@ -112,13 +108,6 @@ def runs(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = stop
 
 
-def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches:
-    """The batches cut down to about ``size`` bytes of a column, which bounds a task's working memory."""
-    for batch in batches:
-        for first, stop in runs(Ragged.of(batch[column]).bounds, size):
-            yield batch.slice(first, stop - first)
-
-
 def mix(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit numbers. The constants are those of the SplitMix64 finaliser."""
     numbers = numbers ^ (numbers >> np.uint64(30))

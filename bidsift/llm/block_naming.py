@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import Ragged, places, slices
+from bidsift.llm.arrays import Ragged, places
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import doc_key, texts_of
 from bidsift.llm.words import is_space
 from bidsift.operators.skew import salted_join
-from bidsift.session import Batches, map_batches, materialize
+from bidsift.session import Batches, materialize
 
 _KEY = "struct<doc_id: long, text_hash: long>"
 _UNITS = f"doc_key {_KEY}, position long, width long, content binary"
@@ -44,7 +45,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 <<
         raise ValueError("block_bytes must be positive, and lanes between 1 and 2**31")
     texts = texts_of(docs).select(doc_key().alias("doc_key"), "text").sortWithinPartitions("doc_key")
     schema = f"{_UNITS}, n_chars int, digest binary, {_LEADER}"
-    blocks = _sort_into_names(map_batches(texts, partial(_leading_blocks, block_bytes=block_bytes), schema), lanes)
+    blocks = _sort_into_names(map_texts(texts, partial(_leading_blocks, block_bytes=block_bytes), schema), lanes)
     heads = blocks.where(F.col("position") == 0).select("doc_key", "n_chars", "digest", "row")
     members = materialize(salted_join(heads, _identities(blocks, lanes), "doc_key", row_id="row"), "identities")
 
@@ -67,7 +68,7 @@ def _identities(level: DataFrame, lanes: int) -> DataFrame:
     widest = level.agg(F.max("width")).first()[0] or 1
     levels = [_names(level)]
     for _ in range((widest - 1).bit_length()):
-        pairs = map_batches(_pairs(levels[-1].where(F.col("width") > 1)), _leading, f"{_UNITS}, {_LEADER}")
+        pairs = map_texts(_pairs(levels[-1].where(F.col("width") > 1)), _leading, f"{_UNITS}, {_LEADER}")
         levels.append(_names(_sort_into_names(pairs, lanes)))
     finished = (
         names.where(F.col("width") == 1).select("doc_key", F.concat_ws(":", F.lit(depth), "name").alias("identity"))

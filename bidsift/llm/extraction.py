@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import slices
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import look_up, or_empty
 from bidsift.llm.html_page import Page
 from bidsift.llm.url_filter import url_host
 from bidsift.operators.ranking import top_per_group
-from bidsift.session import Batches, map_batches
+from bidsift.session import Batches
 
 
 def host_paths(pages: DataFrame, max_paths: int = 3, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -29,7 +29,7 @@ def host_paths(pages: DataFrame, max_paths: int = 3, min_votes: int = 2, min_sha
     host may hold any share of the pages.
     """
     voters = pages.select(url_host("url").alias("host"), or_empty("html")).where(F.col("host") != "")
-    votes = map_batches(voters, _vote, "host string, path string").dropna().groupBy("host", "path").count()
+    votes = map_texts(voters, _vote, "host string, path string").dropna().groupBy("host", "path").count()
     leaders = top_per_group(votes.where(F.col("count") >= min_votes), ["host"], [F.desc("count"), "path"], max_paths)
     ranked = leaders.groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct("rank_no", "path", "count"))).alias("ranked"), F.max("count").alias("most")
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     )
     advised = look_up(rows, host_paths(pages) if paths is None else paths, "host", row_id="page_id", how="left")
     schema = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
-    return map_batches(advised, _extract, schema)
+    return map_texts(advised, _extract, schema)
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:

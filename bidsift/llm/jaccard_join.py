@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsift.linkage.components import with_component
-from bidsift.llm.arrays import Ragged, slices
+from bidsift.llm.arrays import Ragged
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import doc_key, look_up, texts_of
 from bidsift.llm.regions import TASK_LOAD, RegionJoin
 from bidsift.llm.shingles import shingle_sets
 from bidsift.llm.voronoi import JaccardSpace
 from bidsift.operators.skew import hot_keys, key_counts, salted_join
-from bidsift.session import Batches, map_batches, materialize
+from bidsift.session import Batches, materialize
 
 # The counted hash range is this many times the slack, to leave room for chance and for shared passages.
 _SIEVE_MARGIN = 1.6
@@ -93,14 +94,14 @@ class JaccardJoin:
     def _sets(self) -> DataFrame:
         """Every ``row`` with its ``n_shingles``, and if it may have links, its ``shingles`` and their ``digest``."""
         share = min(1.0, _SIEVE_MARGIN * float(1 - self._space.threshold))
-        counted = map_batches(self._texts, partial(_sieve, self._width, share), "doc_id long, shingle long")
+        counted = map_texts(self._texts, partial(_sieve, self._width, share), "doc_id long, shingle long")
         sole = counted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
         single_ids = key_counts(self._texts, "doc_id").where(F.col("n_rows") == 1)
         proofs = sole.groupBy("doc_id").agg(F.count("*").alias("n_sole")).join(single_ids, "doc_id", "left_semi")
 
         rows = look_up(self._texts.withColumn("doc_key", doc_key()), proofs, "doc_id", row_id="doc_key", how="left")
         schema = f"{rows.select('doc_id', 'doc_key').schema.toDDL()}, n_shingles long, digest binary, shingles binary"
-        sets = map_batches(rows, partial(_unproven_sets, self._width, self._space), schema)
+        sets = map_texts(rows, partial(_unproven_sets, self._width, self._space), schema)
         return materialize(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
     @cached_property
@@ -118,7 +119,7 @@ class JaccardJoin:
 
     def _seed_regions(self, sets: DataFrame) -> DataFrame:
         """Rows of ``region``, ``set_id`` and its ``n_rarer`` shingles, such that any two linked sets share a region."""
-        held = map_batches(sets.select("set_id", "shingles"), _held_shingles, "set_id long, shingle long")
+        held = map_texts(sets.select("set_id", "shingles"), _held_shingles, "set_id long, shingle long")
         census = held.groupBy("shingle").agg(F.count("*").alias("n_rows"), F.min("set_id").alias("region"))
         shared = materialize(census.where(F.col("n_rows") > 1), "shared-shingles")
         ranked = salted_join(held, shared, "shingle", row_id="set_id", hot=hot_keys(shared.drop("region")))

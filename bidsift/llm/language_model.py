@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import Ragged, slices
+from bidsift.llm.arrays import Ragged
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import texts_of
 from bidsift.llm.hmm import HiddenMarkov
 from bidsift.llm.words import Words
 from bidsift.operators.skew import hot_keys, salted_join
-from bidsift.session import Batches, map_batches, materialize
+from bidsift.session import Batches, materialize
 
 MAX_COMMON_WORDS = (1 << 16) - 1
 PSEUDO_COUNT = 0.5
@@ -32,8 +34,8 @@ TRAINING_STRETCH = 512
 _END_WORD = 0
 _RARE_SYMBOL = 0
 _BLOCK_ROWS = 64
-# How much a task takes at once: of texts to count their words, and of symbols to train on and to score.
-_TALLY_BYTES, _TRAINING_BYTES, _SCORING_BYTES = 32 << 20, 1 << 19, 4 << 20
+# How much a task takes at once: slices of text to count words in, and bytes of symbols to train on and to score.
+_TALLIED_SLICES, _TRAINING_BYTES, _SCORING_BYTES = 16, 1 << 19, 4 << 20
 _SEED_PHRASE, _SEED_STAYS = 16, 0.9
 
 
@@ -59,7 +61,7 @@ def score_documents(
 
     scoring = partial(_score, model, np.log10(vocabulary.unigram))
     schema = "row long, doc_id long, held_out boolean, n_tokens long, base_score double, score double"
-    scored = map_batches(encoded.drop("rare_words"), scoring, schema)
+    scored = map_texts(encoded.drop("rare_words"), scoring, schema)
     spelling = F.coalesce("spelling", F.lit(0.0))
     return scored.join(vocabulary.spell_rare(encoded), "row", "left").select(
         "doc_id",
@@ -83,7 +85,7 @@ class Vocabulary:
 
     @classmethod
     def count(cls, texts: DataFrame, n_common: int) -> Vocabulary:
-        tallies = map_batches(texts.select("text", "held_out"), _tally, "word long, n_train long, n_rows long")
+        tallies = map_texts(texts.select("text", "held_out"), _tally, "word long, n_train long, n_rows long")
         counts = tallies.groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_rows").alias("n_rows"))
         counts = materialize(counts, "word-counts")
         magnitude = F.floor(F.log2("n_train")).alias("magnitude")
@@ -107,7 +109,7 @@ class Vocabulary:
     def encode(self, texts: DataFrame) -> DataFrame:
         """Each stored ``row`` with its tokens as ``symbols``, and the ``rare_words`` among them."""
         schema = "doc_id long, held_out boolean, symbols binary, rare_words array<long>"
-        encoded = map_batches(texts, partial(_encode, self.common_words), schema)
+        encoded = map_texts(texts, partial(_encode, self.common_words), schema)
         return materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
 
     def spell_rare(self, encoded: DataFrame) -> DataFrame:
@@ -135,9 +137,9 @@ def train(encoded: DataFrame, unigram: np.ndarray, n_states: int, n_iterations:
 def _summed_counts(encoded: DataFrame, count: Callable[[Ragged, HiddenMarkov], None], shape: tuple) -> HiddenMarkov:
     """The partitions' tables are added up block by block in many tasks, and only their sum is collected."""
     schema = "first_row long, counts binary"
-    blocks = map_batches(encoded.select("symbols"), partial(_count_partition, count, shape), schema)
+    blocks = map_texts(encoded.select("symbols"), partial(_count_partition, count, shape), schema)
     totals = np.zeros(shape)
-    for first_row, counts in map_batches(blocks.repartition("first_row"), _add_blocks, schema).collect():
+    for first_row, counts in map_texts(blocks.repartition("first_row"), _add_blocks, schema).collect():
         totals[first_row : first_row + _BLOCK_ROWS] = np.frombuffer(counts).reshape(-1, shape[1])
     return HiddenMarkov(totals)
 
@@ -179,9 +181,10 @@ def _tokens(texts: pa.Array) -> Ragged:
 
 
 def _tally(batches: Batches) -> Batches:
-    for batch in slices(batches, "text", _TALLY_BYTES):
+    parts = slices(batches, "text")
+    for first in parts:
         words, trained = [], []
-        for part in slices([batch], "text"):
+        for part in chain([first], islice(parts, _TALLIED_SLICES - 1)):
             tokens = _tokens(part["text"])
             words.append(tokens.values)
             trained.append(tokens.values[~np.repeat(part["held_out"].to_numpy(zero_copy_only=False), tokens.lengths)])

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import Ragged, slices
+from bidsift.llm.arrays import Ragged
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import texts_of
 from bidsift.llm.round_robin import MAX_WINDOW, Phase, plan_phases, turns
 from bidsift.llm.token_ids import with_token_ids
-from bidsift.session import Batches, map_batches, materialize, shuffle_partitions
+from bidsift.session import Batches, materialize, shuffle_partitions
 
 _BUCKET_TOKENS = 1 << 20
 _FAN_IN_BITS = 14
@@ -69,7 +70,7 @@ def pack_documents(
     place = F.array_position(F.lit(list(own)).cast("array<string>"), F.col("source"))
     queued = tokens.withColumn("queue", F.when(place > 0, place - 1).otherwise(len(own)))
     n_buckets = max(max(totals) // _BUCKET_TOKENS, 4 * shuffle_partitions(docs.sparkSession))
-    return map_batches(_with_positions(queued, n_buckets.bit_length()), partial(_cut, phases, dtype), _PIECES)
+    return map_texts(_with_positions(queued, n_buckets.bit_length()), partial(_cut, phases, dtype), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bidsift.llm.arrays import SLICE_BYTES, Ragged, runs, slices
+from bidsift.llm.arrays import Ragged, runs
+from bidsift.llm.batches import SLICE_BYTES, map_texts, slices
 from bidsift.llm.corpus import texts_of
 from bidsift.llm.piece_model import MARKER, PieceModel
 from bidsift.llm.word_cache import (
     TOKENIZER_SLICE_BYTES, WordCache, cut_into_words, per_worker, read_vocabulary, use_threads,
 )
-from bidsift.session import Batches, map_batches
+from bidsift.session import Batches
 
 # Stands among the cached ids of a word on which the two libraries disagree.
 _MISMATCH = -1
@@ -38,7 +39,7 @@ def encode_pieces(docs: DataFrame, model_file: str, n_threads: int = 2) -> DataF
     may be null or repeated.
     """
     schema = "doc_id long, ids array<int>, n_tokens long, parity boolean, round_trip boolean"
-    return map_batches(texts_of(docs), partial(_encode, _codec(docs, model_file), n_threads), schema)
+    return map_texts(texts_of(docs), partial(_encode, _codec(docs, model_file), n_threads), schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -49,7 +50,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """
     ids = F.coalesce(F.array_compact("ids").cast("array<long>"), F.array())
     rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    return map_batches(rows, partial(_decode, _codec(encoded, model_file)), "doc_id long, text string")
+    return map_texts(rows, partial(_decode, _codec(encoded, model_file)), "doc_id long, text string")
 
 
 class PieceCodec:

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import Ragged, slices
+from bidsift.llm.arrays import Ragged
 from bidsift.llm.attention import GatedAttention
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import or_empty, texts_of
 from bidsift.llm.passages import N_FEATURES, passage_features
-from bidsift.session import Batches, map_batches, materialize
+from bidsift.session import Batches, materialize
 
 
 def fit_quality_model(
@@ -31,7 +32,7 @@ def fit_quality_model(
     targets = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").alias("label")).dropna()
     drawn = targets.join(texts.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(*lot).limit(max_documents)
     examples = texts.join(F.broadcast(drawn), "doc_id")
-    bags = map_batches(examples, _bags, "doc_id long, label double, n_passages long, features binary")
+    bags = map_texts(examples, _bags, "doc_id long, label double, n_passages long, features binary")
     bags = materialize(bags.withColumn("row", F.monotonically_increasing_id()), "training-bags")
 
     chosen, room = [], max_passages
@@ -56,7 +57,7 @@ def score_quality(docs: DataFrame, model: GatedAttention, keep: Sequence[Column
     """
     rows = docs.select(F.struct(*keep).alias("kept"), or_empty("text"))
     added = "score double, n_passages long, key_passage long, key_attention double"
-    scored = map_batches(rows, partial(_score, model), f"{rows.select('kept').schema.toDDL()}, {added}")
+    scored = map_texts(rows, partial(_score, model), f"{rows.select('kept').schema.toDDL()}, {added}")
     return scored.select("kept.*", *scored.columns[1:])
 
 

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.llm.arrays import SLICE_BYTES, Ragged, mix, octets, runs
+from bidsift.llm.arrays import Ragged, mix, octets, runs
+from bidsift.llm.batches import SLICE_BYTES, map_texts
 from bidsift.llm.corpus import or_empty
-from bidsift.session import Batches, map_batches
+from bidsift.session import Batches
 
 _SPAN_FIELDS = ("start", "other_start", "length")
 _SPANS = "array<struct<start: long, other_start: long, length: long>>"
@@ -114,7 +115,7 @@ def fingerprint_documents(
     rows = docs.select(F.struct(*keep).alias("kept"), or_empty("text"), *compared)
     added = (f", {name}_fingerprint string, near_{name} double, {name}_spans {_SPANS}" for name in others)
     schema = f"{rows.select('kept').schema.toDDL()}, fingerprint string" + "".join(added)
-    result = map_batches(rows, partial(_fingerprint, syncmers, list(others)), schema)
+    result = map_texts(rows, partial(_fingerprint, syncmers, list(others)), schema)
     return result.select("kept.*", *result.columns[1:])
 
 

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from bidsift.llm.arrays import SLICE_BYTES, Ragged, runs, slices
+from bidsift.llm.arrays import Ragged, runs
+from bidsift.llm.batches import SLICE_BYTES, map_texts, slices
 from bidsift.llm.corpus import texts_of
 from bidsift.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache, cut_into_words, per_worker, read_vocabulary
 from bidsift.llm.words import is_space
-from bidsift.session import Batches, map_batches
+from bidsift.session import Batches
 
 _REMEMBERED_PAIRS = 1 << 19
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -47,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 512, keep_p
     counter = per_worker(docs.sparkSession, vocabulary, PrefixCounter)
     schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long"
     schema += ", prefix_tokens array<int>" * keep_prefixes
-    return map_batches(texts_of(docs), partial(_count, counter, budget, keep_prefixes), schema)
+    return map_texts(texts_of(docs), partial(_count, counter, budget, keep_prefixes), schema)
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:

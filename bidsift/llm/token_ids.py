@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from bidsift.llm.arrays import Ragged, slices
+from bidsift.llm.arrays import Ragged
+from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.word_cache import (
     TOKENIZER_SLICE_BYTES, WordCache, cut_into_words, per_worker, read_vocabulary, use_threads, word_ends,
 )
-from bidsift.session import Batches, map_batches
+from bidsift.session import Batches
 
 # A text that a tokenizer must encode alike as a whole and word by word.
 _PROBE = "Don't pack  12,345 Naïve words.\n\nTry,\tagain... or e.g. stop! "
@@ -28,7 +29,7 @@ def with_token_ids(texts: DataFrame, tokenizer_file: str, end_id: int, word_by_w
     vocabulary, spark = read_vocabulary(tokenizer_file), texts.sparkSession
     build = partial(Encoder, end_id=end_id, word_by_word=word_by_word)
     schema = f"{texts.drop('text').schema.toDDL()}, n_tokens long, ids binary"
-    return map_batches(texts, partial(_encode, per_worker(spark, vocabulary, build)), schema), build(vocabulary).dtype
+    return map_texts(texts, partial(_encode, per_worker(spark, vocabulary, build)), schema), build(vocabulary).dtype
 
 
 class Encoder:

@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from bidsift.llm.arrays import Ragged, slices
+from bidsift.llm.arrays import Ragged
+from bidsift.llm.batches import slices
 from bidsift.llm.shingles import shingle_sets
 from bidsift.llm.word_cache import WordCache
 from bidsift.llm.words import Words
