@@ -163,7 +163,8 @@ def _merges(firms: DataFrame, mentions: DataFrame) -> DataFrame:
     names = firms.select(
         F.col("firm_key").alias("text"), (~F.col("registered")).alias("is_left"), F.lit(True).alias("is_right")
     )
-    # A name with an address never joins one without, which could lead on to a firm at another address.
+    # Among unregistered names, a slip is the rarer one. If it has an address it never joins a name without one,
+    # which could lead on to a firm at another address.
     initials = initials_and_numbers("usual_name").alias("initials")
     standings = firms.select("firm_key", F.struct("registered", "has_address", "mentions", "firm_key", initials))
     candidates = (
@@ -172,6 +173,7 @@ def _merges(firms: DataFrame, mentions: DataFrame) -> DataFrame:
         .join(standings.toDF("firm_key", "own"), "firm_key")
         .join(standings.toDF("partner_key", "partner"), "partner_key")
         .where(F.col("own") < F.col("partner"))
+        .where(F.col("partner.registered") | (F.col("own.mentions") <= F.col("partner.mentions")))
     )
     traits = materialize(_telling_traits(mentions, firms.count()), "firm-traits")
     partner_traits = traits.toDF("partner_key", "kind", "trait").withColumn("shared", F.col("kind"))
