@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -121,6 +122,7 @@ def test_regions_may_come_from_a_geojson_file(spark, odd_dir, odd_release, tmp_p
 
 def test_without_a_map_all_states_are_listed_as_off_it(spark, odd_dir, odd_release, tmp_path):
     with_awards = {(row["region"], False) for row in expected(odd_dir).rows("state_regions")}
-    for boundary_file in (None, str(tmp_path / "absent.geojson")):
-        regions = states.region_rollup(spark, odd_release, boundary_file=boundary_file)
+    unmapped = str(shutil.copytree(odd_release, tmp_path / "release", ignore=shutil.ignore_patterns("regions*")))
+    for folder, boundary_file in ((unmapped, None), (odd_release, str(tmp_path / "absent.geojson"))):
+        regions = states.region_rollup(spark, folder, boundary_file=boundary_file)
         assert set(bag(regions.select("region", "on_map"))) == with_awards
