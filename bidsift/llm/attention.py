@@ -53,8 +53,10 @@ class GatedAttention:
     @classmethod
     def fit(cls, bags: Sequence[np.ndarray], labels: np.ndarray, n_steps: int) -> GatedAttention:
         """Minimise cross-entropy with Adam. The same bags in the same order give the same model."""
-        instances = np.concatenate(bags)
-        model = cls.untrained(instances.mean(axis=0, dtype=float), instances.std(axis=0) + _LEAST_SPREAD)
+        n_instances = sum(map(len, bags))
+        centre = sum(bag.sum(axis=0, dtype=float) for bag in bags) / n_instances
+        variance = sum(((bag - centre) ** 2).sum(axis=0) for bag in bags) / n_instances
+        model = cls.untrained(centre, np.sqrt(variance) + _LEAST_SPREAD)
         random = np.random.default_rng(1)
         moments = {name: np.zeros((2, *weights.shape)) for name, weights in model.weights.items()}
         for step in range(1, n_steps + 1):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from bidsift.llm.arrays import Ragged, runs
 from bidsift.session import Batches, map_batches
 
-BATCH_BYTES = 7 << 20
+BATCH_BYTES = 4_000_000
 SLICE_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -28,7 +28,7 @@ _KEY = "struct<doc_id: long, text_hash: long>"
 _UNITS = f"doc_key {_KEY}, position long, width long, content binary"
 _LEADER = f"leader struct<doc_key: {_KEY}, position: long>"
 _RANK_BITS = 32
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 << 20) -> DataFrame:

@@ -42,10 +42,9 @@ def look_up(
 ) -> DataFrame:
     """An inner or left join that leaves wide rows where they are if it can.
 
-    The lookup is stored and measured. Up to ``spark.bidsift.llm.broadcastBytes`` it is broadcast, and beyond
-    that both sides are shuffled by ``salted_join``. The result is the same.
+    The lookup is measured first, so it should be stored. Up to ``spark.bidsift.llm.broadcastBytes`` it is broadcast,
+    and beyond that both sides are shuffled by ``salted_join``. The result is the same.
     """
-    lookup = materialize(lookup, "lookup")
     row_bytes = sum(_FIELD_BYTES + F.octet_length(or_empty(column)) for column in lookup.columns)
     measured = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     if measured <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):

@@ -18,7 +18,7 @@ from bidsift.llm.corpus import look_up, or_empty
 from bidsift.llm.html_page import Page
 from bidsift.llm.url_filter import url_host
 from bidsift.operators.ranking import top_per_group
-from bidsift.session import Batches
+from bidsift.session import Batches, materialize
 
 
 def host_paths(pages: DataFrame, max_paths: int = 3, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
@@ -51,7 +51,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), url_host("url").alias("host"), or_empty("html")
     )
-    advised = look_up(rows, host_paths(pages) if paths is None else paths, "host", row_id="page_id", how="left")
+    paths = materialize(host_paths(pages), "host-paths") if paths is None else paths
+    advised = look_up(rows, paths, "host", row_id="page_id", how="left")
     schema = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
     return map_texts(advised, _extract, schema)
 

@@ -97,7 +97,8 @@ class JaccardJoin:
         counted = map_texts(self._texts, partial(_sieve, self._width, share), "doc_id long, shingle long")
         sole = counted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
         single_ids = key_counts(self._texts, "doc_id").where(F.col("n_rows") == 1)
-        proofs = sole.groupBy("doc_id").agg(F.count("*").alias("n_sole")).join(single_ids, "doc_id", "left_semi")
+        proofs = sole.groupBy("doc_id").agg(F.count("*").alias("n_sole"))
+        proofs = materialize(proofs.join(single_ids, "doc_id", "left_semi"), "sole-shingles")
 
         rows = look_up(self._texts.withColumn("doc_key", doc_key()), proofs, "doc_id", row_id="doc_key", how="left")
         schema = f"{rows.select('doc_id', 'doc_key').schema.toDDL()}, n_shingles long, digest binary, shingles binary"
@@ -114,7 +115,7 @@ class JaccardJoin:
     def _edges(self, all_links: bool) -> DataFrame:
         sets = self._sets.where(F.isnotnull("digest")).select(F.col("row").alias("set_id"), "n_shingles", "shingles")
         distinct = look_up(sets, self._classes.select("set_id"), "set_id", row_id="set_id")
-        members = look_up(sets, self._seed_regions(distinct), "set_id", row_id="set_id")
+        members = look_up(sets, materialize(self._seed_regions(distinct), "members"), "set_id", row_id="set_id")
         return RegionJoin(self._space, all_links, self._task_load).edges(members)
 
     def _seed_regions(self, sets: DataFrame) -> DataFrame:

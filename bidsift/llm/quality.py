@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +45,9 @@ def fit_quality_model(
         return GatedAttention.untrained(np.zeros(N_FEATURES), np.ones(N_FEATURES))
     wanted = docs.sparkSession.createDataFrame(pa.table({"row": chosen}))
     sample = bags.join(F.broadcast(wanted), "row").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("features", "ascending")])
-    features = [bag.reshape(-1, N_FEATURES) for bag in Ragged.of(sample["features"], "<f4")]
-    return GatedAttention.fit(features, sample["label"].to_numpy(), n_steps)
+    order = pc.sort_indices(sample, [("doc_id", "ascending"), ("features", "ascending")]).to_numpy()
+    features = [np.frombuffer(sample["features"][row].as_buffer(), "<f4").reshape(-1, N_FEATURES) for row in order]
+    return GatedAttention.fit(features, sample["label"].to_numpy()[order], n_steps)
 
 
 def score_quality(docs: DataFrame, model: GatedAttention, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:

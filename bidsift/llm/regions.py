@@ -52,7 +52,7 @@ class RegionJoin:
                 return reduce(DataFrame.union, [self._joined(members), *found])
             members = look_up(members, large, "region", row_id="set_id", how="left")
             located = materialize(self._located(members.where(F.isnotnull("n_blocks"))), "located-sets")
-            located = look_up(located, self._outcomes(located), "region", row_id="set_id")
+            located = look_up(located, materialize(self._outcomes(located), "splits"), "region", row_id="set_id")
             tasks = members.where(F.isnull("n_blocks")).select(*_MEMBER).union(self._tiles(located.where("NOT splits")))
             to_pivots = located.select("set_id", F.explode("linked_pivots"))
             found.append(materialize(self._joined(tasks).union(to_pivots), "links"))
@@ -99,7 +99,7 @@ class RegionJoin:
         own = F.when(is_open, F.pmod(lot, n_open)).otherwise(n_open + F.pmod(lot, n_settled))
         partners = F.sequence(F.lit(0), n_open - 1 + F.when(is_open, n_settled).otherwise(0))
         return (
-            look_up(members, layout.where(n_open > 0), "region", row_id="set_id")
+            look_up(members, materialize(layout.where(n_open > 0), "tile-layouts"), "region", row_id="set_id")
             .withColumn("partner", F.explode(partners))
             .where((F.col("partner") != own) | (n_open + n_settled == 1))
             .withColumn("region", F.concat_ws(":", "region", F.least(own, "partner"), F.greatest(own, "partner")))

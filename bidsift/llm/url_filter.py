@@ -59,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
     hits = look_up(expressions, listed.select("prefix", "rule_digest", "ruling"), "prefix", row_id="stem")
     rulings = hits.where(F.col("digest") == F.col("rule_digest")).groupBy("stem").agg(F.max("ruling").alias("ruling"))
-    return look_up(parsed, rulings, "stem", row_id="page_id", how="left").select(
+    return look_up(parsed, materialize(rulings, "url-rulings"), "stem", row_id="page_id", how="left").select(
         "page_id", "url", "host", "path", "ruling.rule", F.coalesce("ruling.verdict", F.lit(default)).alias("verdict")
     )
 

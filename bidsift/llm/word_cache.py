@@ -18,7 +18,7 @@ from bidsift.llm.words import is_space
 Built = TypeVar("Built")
 
 # Larger slices repeat more of their words, so fewer have to be looked up.
-TOKENIZER_SLICE_BYTES = 8 << 20
+TOKENIZER_SLICE_BYTES = 4 << 20
 CACHE_BYTES = 64 << 20
 
 
