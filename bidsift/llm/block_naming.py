@@ -8,7 +8,7 @@ cannot collide; and no sort key is longer than a block, however long a text is.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -22,11 +22,12 @@ from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import doc_key, texts_of
 from bidsift.llm.words import is_space
 from bidsift.operators.skew import salted_join
-from bidsift.session import Batches, materialize
+from bidsift.session import Batches, materialize, scratch_dir
 
 _KEY = "struct<doc_id: long, text_hash: long>"
 _UNITS = f"doc_key {_KEY}, position long, width long, content binary"
 _LEADER = f"leader struct<doc_key: {_KEY}, position: long>"
+_BLOCKS = f"{_UNITS}, n_chars int, digest binary, {_LEADER}"
 _RANK_BITS = 32
 _SLICE_BYTES = 4 << 20
 
@@ -44,10 +45,9 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 <<
     if block_bytes < 1 or not 0 < lanes < 1 << 31:
         raise ValueError("block_bytes must be positive, and lanes between 1 and 2**31")
     texts = texts_of(docs).select(doc_key().alias("doc_key"), "text").sortWithinPartitions("doc_key")
-    schema = f"{_UNITS}, n_chars int, digest binary, {_LEADER}"
-    blocks = _sort_into_names(map_texts(texts, partial(_leading_blocks, block_bytes=block_bytes), schema), lanes)
-    heads = blocks.where(F.col("position") == 0).select("doc_key", "n_chars", "digest", "row")
-    members = materialize(salted_join(heads, _identities(blocks, lanes), "doc_key", row_id="row"), "identities")
+    levels = _name_levels(map_texts(texts, partial(_leading_blocks, block_bytes=block_bytes), _BLOCKS), lanes)
+    heads = levels.where("depth = 0 AND position = 0").select("doc_key", "n_chars", "digest", "row")
+    members = materialize(salted_join(heads, _identities(levels), "doc_key", row_id="row"), "identities")
 
     doc_id = F.col("doc_key.doc_id")
     preference = F.struct(-F.col("n_chars"), doc_id.isNull(), doc_id.alias("doc_id"), "row")
@@ -63,18 +63,27 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 <<
     )
 
 
-def _identities(level: DataFrame, lanes: int) -> DataFrame:
-    """For each ``doc_key``, the level at which its text became one name, and that name."""
-    widest = level.agg(F.max("width")).first()[0] or 1
-    levels = [_names(level)]
-    for _ in range((widest - 1).bit_length()):
-        pairs = map_texts(_pairs(levels[-1].where(F.col("width") > 1)), _leading, f"{_UNITS}, {_LEADER}")
-        levels.append(_names(_sort_into_names(pairs, lanes)))
-    finished = (
-        names.where(F.col("width") == 1).select("doc_key", F.concat_ws(":", F.lit(depth), "name").alias("identity"))
-        for depth, names in enumerate(levels)
-    )
-    return reduce(DataFrame.union, finished).distinct()
+def _name_levels(blocks: DataFrame, lanes: int) -> DataFrame:
+    """The named blocks and all levels of pairs above them, as one stored table that is partitioned by ``depth``.
+
+    One scan and one join then resolve every level, so the plan does not grow with the longest text.
+    """
+    spark = blocks.sparkSession
+    folder, named = scratch_dir(spark, "names"), _sort_into_names(blocks, lanes)
+    reader = spark.read.schema(f"{named.schema.toDDL()}, depth int")
+    named.write.parquet(f"{folder}/depth=0")
+    widest = reader.parquet(folder).agg(F.max("width")).first()[0] or 1
+    for depth in range((widest - 1).bit_length()):
+        unfinished = _names(reader.parquet(folder).where(F.col("depth") == depth)).where(F.col("width") > 1)
+        pairs = map_texts(_pairs(unfinished), _leading, f"{_UNITS}, {_LEADER}")
+        _sort_into_names(pairs, lanes).write.parquet(f"{folder}/depth={depth + 1}")
+    return reader.parquet(folder)
+
+
+def _identities(levels: DataFrame) -> DataFrame:
+    """For each ``doc_key``, the depth at which its text became one name, and that name."""
+    finished = _names(levels).where(F.col("width") == 1)
+    return finished.select("doc_key", F.concat_ws(":", "depth", "name").alias("identity")).distinct()
 
 
 def _pairs(names: DataFrame) -> DataFrame:
@@ -86,22 +95,22 @@ def _pairs(names: DataFrame) -> DataFrame:
 
 
 def _sort_into_names(units: DataFrame, lanes: int) -> DataFrame:
-    """Store the units with a ``name`` in place of their content: its lane, and its rank among the lane's contents."""
+    """The units with a ``name`` in place of their content: its lane, and its rank among the lane's contents."""
     leads = F.isnotnull("content")
     scattered = -1 - F.pmod(F.xxhash64("doc_key", "position", "leader"), F.lit(lanes))
     in_lanes = units.withColumn("lane", F.when(leads, F.pmod(F.xxhash64("content"), F.lit(lanes))).otherwise(scattered))
     rank = F.dense_rank().over(Window.partitionBy("lane").orderBy("content"))
     named = in_lanes.withColumn("name", F.when(F.col("lane") >= 0, F.shiftleft("lane", _RANK_BITS) + rank))
-    return materialize(named.drop("content", "lane").withColumn("row", F.monotonically_increasing_id()), "names")
+    return named.drop("content", "lane").withColumn("row", F.monotonically_increasing_id())
 
 
-def _names(level: DataFrame) -> DataFrame:
-    """All units of a stored level with their names. A follower takes its leader's."""
-    leaders = level.where(F.isnotnull("name"))
+def _names(levels: DataFrame) -> DataFrame:
+    """All units of some stored levels with their names. A follower takes its leader's."""
+    leaders = levels.where(F.isnotnull("name"))
     # The units of a repeated row are their own leaders, and add nothing.
-    followers = level.where(F.col("leader") != F.struct("doc_key", "position")).drop("name")
-    followers = followers.join(leaders.select("leader", "name").distinct(), "leader")
-    columns = ["doc_key", "position", "width", "name"]
+    followers = levels.where(F.col("leader") != F.struct("doc_key", "position")).drop("name")
+    followers = followers.join(leaders.select("depth", "leader", "name").distinct(), ["depth", "leader"])
+    columns = ["depth", "doc_key", "position", "width", "name"]
     return leaders.select(columns).union(followers.select(columns))
 
 
