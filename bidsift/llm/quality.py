@@ -16,7 +16,7 @@ from bidsift.llm.attention import GatedAttention
 from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import or_empty, texts_of
 from bidsift.llm.passages import N_FEATURES, passage_features
-from bidsift.session import Batches, materialize
+from bidsift.session import Batches, map_groups, materialize
 
 
 def fit_quality_model(
@@ -25,8 +25,9 @@ def fit_quality_model(
     """Learn from the texts of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     The model is fitted on a sample, drawn by a hash of the id: at most ``max_documents`` whole documents, and of
-    those as many as fit in ``max_passages``. These two bound all that is broadcast or collected. Null ids and null
-    labels are ignored, and several labels of one id are averaged. Without any, the model scores everything 0.5.
+    those as many as fit in ``max_passages``. These two bound all that is broadcast and the one task that fits; only
+    the weights come back from it. Null ids and null labels are ignored, and several labels of one id are averaged.
+    Without any, the model scores everything 0.5.
     """
     lot = [F.xxhash64("doc_id"), F.col("doc_id")]
     texts = texts_of(docs)
@@ -44,10 +45,10 @@ def fit_quality_model(
     if not chosen:
         return GatedAttention.untrained(np.zeros(N_FEATURES), np.ones(N_FEATURES))
     wanted = docs.sparkSession.createDataFrame(pa.table({"row": chosen}))
-    sample = bags.join(F.broadcast(wanted), "row").toArrow()
-    order = pc.sort_indices(sample, [("doc_id", "ascending"), ("features", "ascending")]).to_numpy()
-    features = [np.frombuffer(sample["features"][row].as_buffer(), "<f4").reshape(-1, N_FEATURES) for row in order]
-    return GatedAttention.fit(features, sample["label"].to_numpy()[order], n_steps)
+    sample = bags.join(F.broadcast(wanted), "row").groupBy()
+    fitted = map_groups(sample, partial(_fit, n_steps), "name string, shape array<long>, values array<double>")
+    arrays = {name: np.reshape(values, shape) for name, shape, values in fitted.collect()}
+    return GatedAttention(arrays.pop("centre"), arrays.pop("spread"), arrays)
 
 
 def score_quality(docs: DataFrame, model: GatedAttention, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
@@ -70,6 +71,17 @@ def _bags(batches: Batches) -> Batches:
         yield pa.record_batch({**columns, "n_passages": bags.lengths, "features": features})
 
 
+def _fit(n_steps: int, sample: pa.Table) -> pa.Table:
+    """One row for each array of the model. The bags are put in order first, so that a repeated task fits the same."""
+    order = pc.sort_indices(sample, [("doc_id", "ascending"), ("features", "ascending")]).to_numpy()
+    features = [np.frombuffer(sample["features"][row].as_buffer(), "<f4").reshape(-1, N_FEATURES) for row in order]
+    model = GatedAttention.fit(features, sample["label"].to_numpy()[order], n_steps)
+    arrays = {"centre": model.centre, "spread": model.spread, **model.weights}
+    return pa.Table.from_pylist(
+        [{"name": name, "shape": array.shape, "values": array.ravel()} for name, array in arrays.items()]
+    )
+
+
 def _score(model: GatedAttention, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         bags = passage_features(batch["text"])
