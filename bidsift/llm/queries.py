@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.llm.block_naming import exact_duplicates
 from bidsift.llm.corpus import doc_key, in_fold, read_table
+from bidsift.llm.divergence import SourceDivergence
 from bidsift.llm.extraction import extract_main_text
 from bidsift.llm.jaccard_join import JaccardJoin
 from bidsift.llm.language_model import score_documents
 from bidsift.llm.packing import pack_documents
 from bidsift.llm.pieces import encode_pieces
 from bidsift.llm.quality import fit_quality_model, score_quality
+from bidsift.llm.ranked_search import search_documents
+from bidsift.llm.secret_scan import BASE_RULES, INFERRED, find_secrets, learn_formats
 from bidsift.llm.token_counts import count_tokens
 from bidsift.llm.url_filter import judge_urls, rule_table
+from bidsift.operators.tallies import labelled
 
 URL_RULES = (
     ("block", "net", "/"),
@@ -76,6 +80,35 @@ def piece_encodings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return encode_pieces(read_table(spark, corpus_dir, "documents"), PIECE_MODEL)
 
 
+def benchmark_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, and so are likeliest to have leaked it."""
+    return search_documents(*(read_table(spark, corpus_dir, table) for table in ("documents", "benchmark")))
+
+
+def source_differences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every source of every language, its distance from each other one and its ten most overused terms."""
+    audit = SourceDivergence(read_table(spark, corpus_dir, "documents"))
+    parts = labelled("part", {"pair": audit.pairs(), "term": audit.terms()})
+    return parts.select("lang", "source", "part", "item", "value", "rank")
+
+
+def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's secrets counted by kind and spelt as ``kind:start:end``, with a digest of the rules' own."""
+    docs = read_table(spark, corpus_dir, "documents")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spelt(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    digest = F.sha2(spelt(F.filter("secrets", lambda secret: secret["kind"] != INFERRED)), 256)
+    return find_secrets(docs, learn_formats(docs)).select(
+        "doc_id", *map(counted, BASE_RULES), digest.alias("base_sha256"), spelt("secrets").alias("spans"),
+        counted(INFERRED),
+    )
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row's ``score`` and whether it is ``predicted`` good, by a model that never saw the ``held_out`` labels."""
     held_out = in_fold(QUALITY_TEST_FOLD)

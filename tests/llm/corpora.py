@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from collections.abc import Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.specifications import Specifications
+
 SYLLABLES = "ba de ki lo mu na pe ri so tu vé zü".split()
 ODD_TEXTS = [
     None, "", " ", " \t\r\n\x0b\x0c", "a", "A", "two words", " Two\x0bWORDS ", "two\xa0words", "ÉCOLE école ΟΔΟΣ İi",
@@ -17,9 +22,8 @@ ODD_TEXTS = [
     "<s> </s> <unk> <0x41>", "▁ marked▁ ▁▁ word", "a" * 700, "=" * 333, " " * 75 + "indented", "ha " * 400,
 ]
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = (
-    "doc_key row kept n_rows score held_out ids queue position host path rule stem shingle component_id _lane".split()
-)
+CLASHING_COLUMNS = """doc_key row kept n_rows score held_out ids queue position host path rule stem shingle component_id
+    _lane rank query term group n p value item secrets lot""".split()
 
 
 def prose(draw: random.Random, n_words: int, syllables: Sequence[str] = SYLLABLES) -> str:
@@ -66,3 +70,15 @@ def words_of(text: str | None) -> list[bytes]:
 
 def id_order(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0
+
+
+def terms_of(text: str | None, pattern: str) -> list[str]:
+    return re.findall(pattern, (text or "").encode().lower().decode())
+
+
+def specified(name: str, corpus_dir: str) -> Counter:
+    """The rows that a SQL specification gives on a corpus folder."""
+    database = duckdb.connect()
+    for table in ("documents", "benchmark", "pages"):
+        database.execute(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
+    return Counter(database.sql(Specifications().statement(name)).fetchall())
