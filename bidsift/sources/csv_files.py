@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import re
 import uuid
 from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bidsift.session import side_by_side
+from bidsift.session import materialize, side_by_side
+from bidsift.sources.csv_records import HEADER_BYTES, fixed_splits, read_records
 from bidsift.sources.schemas import PERSONAL_COLUMNS, RAW_SCHEMAS, SourceError
 from bidsift.sources.storage import Location
 
@@ -25,24 +28,27 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-# More than the declared header takes. A file with a longer first line is refused for its header.
-HEADER_BYTES = 1024
 
 
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw company register from a CSV file or a folder of them, without the e-mail column.
+    """The raw company register from a CSV file or a folder of them, stored without the e-mail column.
 
-    Reading fails on a file whose header is not the declared one. Cells may hold line breaks, so each
-    file is read by one task: deliver a very large register as several files. Each file's lines end as its header does.
+    A large file is read by many tasks, line breaks in cells notwithstanding. Each file's lines end as its header does.
+    Raises ``SourceError`` for a file whose header is not the declared one.
     """
-    declared = RAW_SCHEMAS["company_register"]
-    header = StructType([StructField(field.name.upper(), field.dataType) for field in declared])
-    # Left to detect line ends itself, Spark would also rewrite those inside cells.
-    files, by_line_end = _data_files(spark, path), defaultdict(list)
+    declared, files, by_line_end = RAW_SCHEMAS["company_register"], _data_files(spark, path), defaultdict(list)
     for file, line_end in zip(files, side_by_side(spark, _line_end, files)):
         by_line_end[line_end].append(file.uri)
-    parts = (_read(spark, uris, header, columnPruning="false", lineSep=end) for end, uris in by_line_end.items())
-    return reduce(DataFrame.union, parts).toDF(*declared.names).drop(*PERSONAL_COLUMNS)
+
+    def parsed(line_end: str) -> DataFrame:
+        headers, records = read_records(spark, by_line_end[line_end], line_end)
+        for file, header in headers.items():
+            if next(csv.reader([header.lower()])) != declared.names:
+                raise SourceError(f"the CSV header of {file} is not the register's: {header}")
+        return records.select(F.from_csv("record", declared.toDDL(), CSV_DIALECT).alias("cells")).select("cells.*")
+
+    with fixed_splits(spark):
+        return materialize(reduce(DataFrame.union, map(parsed, by_line_end)).drop(*PERSONAL_COLUMNS), "register")
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -58,12 +64,9 @@ def export_csv(rows: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that ``export_csv`` wrote, exactly. Reading fails on a row that does not fit the schema."""
     # Empty cells are null whatever the marker is; a marker that no text equals keeps "" from being null too.
-    return _read(spark, path, schema, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-
-
-def _read(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
+    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     # With enforceSchema off, Spark compares each file's header with the schema and fails if they differ.
-    return spark.read.options(**CSV_DIALECT, **options).csv(path, schema, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema, multiLine=True, enforceSchema=False)
 
 
 def _line_end(file: Location) -> str:
