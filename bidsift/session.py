@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql.datasource import DataSource
 
 import bidsift
 
@@ -18,12 +19,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 
+# The most keys that a look-up spells out in its filter.
+LISTED_KEYS = 512
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Up to these sizes a ranking is cut down before its shuffle, and a list of keys skips Parquet pages one by one.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
+    # A look-up names its files, and so few are not worth a job of their own to list.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A build alone generates more classes than the default of 100, and reports share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation doubles the time to build a plan.
@@ -104,6 +112,12 @@ def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], sc
     return groups.applyInArrow(lambda table: function(table), schema)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Register a Python data source, and send its code along."""
+    cloudpickle.register_pickle_by_value(bidsift)
+    spark.dataSource.register(source)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item at the same time, so that no job's last tasks leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -1,24 +1,28 @@
-"""Raw tables out of the scrapers' SQLite files, read in parallel and without a server.
+"""Raw tables out of the scrapers' SQLite files, as a Spark data source that needs no server.
 
-Tasks open the files read-only, so the files must lie on a mount that every executor sees under the same
-path. Each table is cut into slices of equally many rows, so one huge file keeps all executors busy.
+The files are opened read-only, and must lie on a mount that the driver and every executor see under the same path.
+Each table is cut into ranges of rowids, so one huge file keeps all executors busy. Comparisons with constants are
+handed to SQLite, and those on a primary key also narrow the ranges.
 """
 
 from __future__ import annotations
 
+import json
+import operator
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import partial
+from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from bidsift.session import Batches, map_batches, materialize
+from bidsift.session import Batches, register_source, side_by_side
 from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
 
 ROWS_PER_SLICE = 200_000
@@ -33,7 +37,11 @@ SCRAPER_TABLE_NAMES = {
 }
 SCRAPER_COLUMN_NAMES = {"listing_year": "year"}
 
-_SLICE_FIELDS = ("source_table", "path", "statement", "fault")
+# How many rowids are looked at from each end of a range to judge how densely it is filled.
+_PROBED_ROWS = 64
+_SIGNS = {"=": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+
+Comparison = tuple[str, str, int | str]
 
 
 def mounted_path(location: str) -> str:
@@ -45,46 +53,107 @@ def mounted_path(location: str) -> str:
 
 
 def read_sqlite_tables(
-    spark: SparkSession, files: Mapping[str, Sequence[str]], rows_per_slice: int = ROWS_PER_SLICE
+    spark: SparkSession,
+    files: Mapping[str, Sequence[str]],
+    rows_per_slice: int = ROWS_PER_SLICE,
+    where: Sequence[Comparison] = (),
 ) -> dict[str, DataFrame]:
     """For each raw table named in ``files``, its rows from all the files listed for it, as declared.
 
-    Raises ``SourceError`` before any rows are read if a file, a table or a column is missing.
+    ``where`` lists comparisons that SQLite applies, such as ``("internal_id", ">", 5000)``: any of a whole number, or
+    the equality of a text. Raises ``SourceError`` before any rows are read if a file, a table or a column is missing.
     """
-    for table, paths in files.items():
-        if not paths:
-            raise SourceError(f"no database file is given for table {table}")
-    wanted = [
-        {"source_table": table, "columns": RAW_SCHEMAS[table].names, "path": mounted_path(path)}
-        for table, paths in files.items()
-        for path in paths
-    ]
-    requests = spark.createDataFrame(pa.Table.from_pylist(wanted))
-    slice_schema = ", ".join(f"{name} string" for name in _SLICE_FIELDS)
-    slices = materialize(map_batches(requests, partial(_plan_slices, rows_per_slice), slice_schema), "sqlite-slices")
-
-    per_table = slices.groupBy("source_table").agg(F.count("*").alias("n"), F.min("fault").alias("fault")).collect()
-    faults = sorted(row.fault for row in per_table if row.fault)
-    if faults:
+    paths = {table: list(map(mounted_path, listed)) for table, listed in files.items()}
+    if faults := sorted(fault for table in paths for fault in _faults(table, paths[table], where)):
         raise SourceError("; ".join(faults))
-    n_slices = {row.source_table: row.n for row in per_table}
-    return {table: _read_table(slices, table, n_slices[table]) for table in files}
+    register_source(spark, SqliteSource)
+
+    def read(table: str) -> DataFrame:
+        # These are options, not pushed filters: Spark 4.1 would keep those for later queries on the same DataFrame.
+        request = {"table": table, "paths": paths[table], "rows_per_slice": rows_per_slice, "comparisons": where}
+        cells = spark.read.load(format=SqliteSource.name(), request=json.dumps(request))
+        for name, sign, value in where:
+            cells = cells.where(_SIGNS[sign](F.col(name), value))
+        return cells.select(*(_typed(table, field) for field in RAW_SCHEMAS[table]))
+
+    return dict(zip(paths, side_by_side(spark, read, paths)))
+
+
+class SqliteSource(datasource.DataSource):
+    """One declared table from some files: whole numbers as such, and all else as text."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "bidsift_sqlite"
+
+    def schema(self) -> StructType:
+        fields = RAW_SCHEMAS[json.loads(self.options["request"])["table"]]
+        return StructType([field if _is_whole(field) else StructField(field.name, StringType()) for field in fields])
+
+    def reader(self, schema: StructType) -> SliceReader:
+        return SliceReader(**json.loads(self.options["request"]), schema=schema)
+
+
+@dataclass
+class Slice(datasource.InputPartition):
+    path: str
+    statement: str
+    constants: list[int | str]
+
+
+@dataclass
+class SliceReader(datasource.DataSourceReader):
+    table: str
+    paths: list[str]
+    rows_per_slice: int
+    comparisons: Sequence[Comparison]
+    schema: StructType
 
+    def partitions(self) -> list[Slice]:
+        return [piece for path in self.paths for piece in self._slices(path)]
 
-def _read_table(slices: DataFrame, table: str, n_slices: int) -> DataFrame:
-    schema = RAW_SCHEMAS[table]
-    tasks = slices.where(F.col("source_table") == table).repartition(n_slices)
-    as_bytes = ", ".join(f"{name} binary" for name in schema.names)
-    cells = map_batches(tasks, partial(_read_slices, schema.names), as_bytes)
-    return cells.select(*(_typed(table, field) for field in schema))
+    def read(self, partition: Slice | None) -> Batches:
+        if partition is None:
+            return
+        schema = to_arrow_schema(self.schema)
+        with _open(partition.path) as database:
+            database.text_factory = bytes
+            cursor = database.execute(partition.statement, partition.constants)
+            while rows := cursor.fetchmany(ROWS_PER_FETCH):
+                yield pa.record_batch(list(map(self._column, schema, zip(*rows))), schema)
+
+    def _slices(self, path: str) -> list[Slice]:
+        with _open(path) as database:
+            table, columns, key = _locate(database, self.table)
+            on_key = [f"rowid {sign} {value:d}" for name, sign, value in self.comparisons if columns[name] == key]
+            ranges = _ranges(database, table, " AND ".join(on_key) or "true", self.rows_per_slice)
+        tests = "".join(
+            f" AND CAST({columns[name]} AS {'TEXT' if isinstance(value, str) else 'INTEGER'}) {sign} ? COLLATE BINARY"
+            for name, sign, value in self.comparisons
+        )
+        cells = ", ".join(f"CAST({name} AS TEXT)" for name in columns.values())
+        statement = f"SELECT {cells} FROM {table} WHERE rowid BETWEEN ? AND ?{tests}"
+        return [Slice(path, statement, [*ends, *(value for *_, value in self.comparisons)]) for ends in ranges]
+
+    def _column(self, field: pa.Field, cells: Sequence[bytes | None]) -> pa.Array:
+        if not pa.types.is_integer(field.type):
+            return pa.array(cells, pa.binary()).view(pa.string())
+        try:
+            # Some writers store whole numbers as reals, which SQLite prints as "2015.0".
+            return pa.array([int(cell.removesuffix(b".0")) if cell else None for cell in cells], field.type)
+        except (ValueError, OverflowError) as error:
+            raise ValueError(f"{self.table}.{field.name} cannot be read as a whole number: {error}") from error
+
+
+def _is_whole(field: StructField) -> bool:
+    return isinstance(field.dataType, IntegralType)
 
 
 def _typed(table: str, field: StructField) -> Column:
-    text = F.col(field.name).cast("string")
-    if isinstance(field.dataType, StringType):
-        return text.alias(field.name)
-    # Some writers store whole numbers as reals, which SQLite prints as "2015.0".
-    value = F.regexp_replace(text, r"\.0\z", "").try_cast(field.dataType)
+    text = F.col(field.name)
+    if _is_whole(field) or isinstance(field.dataType, StringType):
+        return text
+    value = text.try_cast(field.dataType)
     complaint = F.concat(F.lit(f"{table}.{field.name} cannot be read as {field.dataType.simpleString()}: "), text)
     return F.when(value.isNull() & (text != ""), F.raise_error(complaint)).otherwise(value).alias(field.name)
 
@@ -93,48 +162,62 @@ def _open(path: str) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True))
 
 
-def _plan_slices(rows_per_slice: int, requests: Batches) -> Batches:
-    schema = pa.schema([(name, pa.string()) for name in _SLICE_FIELDS])
-    for request in (row for batch in requests for row in batch.to_pylist()):
+def _faults(table: str, paths: Sequence[str], where: Sequence[Comparison]) -> Iterator[str]:
+    types = {field.name: field.dataType for field in RAW_SCHEMAS[table]}
+    for name, sign, value in where:
+        kind, signs = (StringType, ["="]) if isinstance(value, str) else (IntegralType, _SIGNS)
+        if not isinstance(types.get(name), kind) or sign not in signs:
+            yield f"table {table} cannot be filtered by {name} {sign} {value!r}"
+    if not paths:
+        yield f"no database file is given for table {table}"
+    for path in paths:
         try:
-            with _open(request["path"]) as database:
-                statements = _statements(database, request["source_table"], request["columns"], rows_per_slice)
-                planned = [{**request, "statement": statement} for statement in statements]
+            with _open(path) as database:
+                database.execute(f"SELECT rowid FROM {_locate(database, table)[0]} LIMIT 1")
         except (sqlite3.Error, LookupError) as error:
-            planned = [{**request, "fault": f"{request['path']}: {error}"}]
-        yield pa.RecordBatch.from_pylist(planned, schema)
-
+            yield f"{path}: {error}"
 
-def _statements(database: sqlite3.Connection, table: str, columns: list[str], rows_per_slice: int) -> Iterator[str]:
-    """SELECT statements that together return each row of the table once, with every cell as text."""
-    stored_table, stored_columns = _locate(database, table, columns)
-    select = f"SELECT {', '.join(f'CAST({name} AS TEXT)' for name in stored_columns)} FROM {stored_table}"
-    next_start = f"SELECT rowid FROM {stored_table} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
-    start = -(2**63)
-    while following := database.execute(next_start, (start, rows_per_slice)).fetchone():
-        yield f"{select} WHERE rowid >= {start} AND rowid < {following[0]}"
-        start = following[0]
-    yield f"{select} WHERE rowid >= {start}"
 
-
-def _locate(database: sqlite3.Connection, table: str, columns: list[str]) -> tuple[str, list[str]]:
-    """The names that this file has for a declared table and its columns."""
+def _locate(database: sqlite3.Connection, table: str) -> tuple[str, dict[str, str], str | None]:
+    """The names that this file has for a declared table and its columns, and the column that is its rowid."""
     for stored_table in (table, SCRAPER_TABLE_NAMES.get(table, table)):
-        listed = database.execute("SELECT name FROM pragma_table_info(?)", (stored_table,))
-        present = {name.lower() for (name,) in listed}
-        if present:
-            stored = {name: name if name in present else SCRAPER_COLUMN_NAMES.get(name) for name in columns}
-            missing = [name for name in columns if stored[name] not in present]
-            if missing:
+        listed = database.execute("SELECT lower(name), upper(type), pk FROM pragma_table_info(?)", (stored_table,))
+        if present := {name: (kind, is_key) for name, kind, is_key in listed}:
+            names = RAW_SCHEMAS[table].names
+            stored = {name: name if name in present else SCRAPER_COLUMN_NAMES.get(name) for name in names}
+            if missing := [name for name in names if stored[name] not in present]:
                 raise LookupError(f"table {table} lacks column {', '.join(missing)}")
-            return stored_table, list(stored.values())
+            # Any other primary key has an index of its own.
+            indexed = database.execute("SELECT 1 FROM pragma_index_list(?) WHERE origin = 'pk'", (stored_table,))
+            keys = [] if indexed.fetchone() else [name for name in present if present[name] == ("INTEGER", 1)]
+            return stored_table, stored, next(iter(keys), None)
     raise LookupError(f"table {table} is missing")
 
 
-def _read_slices(columns: list[str], slices: Batches) -> Batches:
-    for piece in (row for batch in slices for row in batch.to_pylist()):
-        with _open(piece["path"]) as database:
-            database.text_factory = bytes
-            cursor = database.execute(piece["statement"])
-            while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                yield pa.record_batch([pa.array(cells, pa.binary()) for cells in zip(*rows)], names=columns)
+def _ranges(database: sqlite3.Connection, table: str, condition: str, rows_per_slice: int) -> list[tuple[int, int]]:
+    """Ranges of rowids that together hold all rows which meet the condition, each about ``rows_per_slice`` of them.
+
+    Ranges are halved for as long as they look too full, judged by a few rowids at either end, and small neighbours are
+    joined again. That takes some seeks per slice, however many rows there are and however sparse their ids.
+    """
+
+    def probe(where: str, direction: str) -> list[int]:
+        found = database.execute(f"SELECT rowid FROM {table} WHERE {where} ORDER BY 1 {direction} LIMIT {_PROBED_ROWS}")
+        return [rowid for (rowid,) in found]
+
+    ranges, n_gathered, waiting = [], rows_per_slice, [condition]
+    while waiting:
+        first, last = probe(waiting[-1], "ASC"), probe(waiting.pop(), "DESC")
+        if not first:
+            continue
+        low, high, n_rows = first[0], last[0], len(first)
+        if n_rows == _PROBED_ROWS:
+            n_rows = n_rows * (high - low + 1) // (min(first[-1] - low, high - last[-1]) + 1)
+        if n_rows > rows_per_slice:
+            middle = (low + high) // 2
+            waiting += [f"rowid BETWEEN {middle + 1} AND {high}", f"rowid BETWEEN {low} AND {middle}"]
+        elif n_gathered + n_rows <= rows_per_slice:
+            ranges[-1], n_gathered = (ranges[-1][0], high), n_gathered + n_rows
+        else:
+            ranges, n_gathered = [*ranges, (low, high)], n_rows
+    return ranges

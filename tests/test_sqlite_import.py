@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import sqlite3
 from contextlib import closing
 from datetime import datetime
@@ -9,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from bidsift.plans import ingest
+from bidsift.sources import sqlite_files
 from bidsift.sources.schemas import RAW_SCHEMAS, SCRAPED_TABLES, SourceError
 from bidsift.sources.snapshot import Snapshot
 from bidsift.sources.sqlite_files import read_sqlite_tables
@@ -67,6 +69,41 @@ def test_one_file_is_cut_into_slices_however_sparse_its_ids_are(spark, tmp_path)
     assert listings.rdd.getNumPartitions() == 8
 
 
+@pytest.mark.parametrize("id_bits", [20, 62], ids=["dense", "scattered"])
+def test_slices_are_planned_without_walking_the_rows(id_bits):
+    ids, steps = random.Random(id_bits).sample(range(2**id_bits), 300_000), []
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("CREATE TABLE pages (id INTEGER PRIMARY KEY)")
+        database.executemany("INSERT INTO pages VALUES (?)", zip(sorted(ids)))
+        database.set_progress_handler(lambda: steps.append(100), 100)
+        ranges = sqlite_files._ranges(database, "pages", "true", 50_000)
+    sizes = [sum(low <= number <= high for number in ids) for low, high in ranges]
+    assert sum(sizes) == len(ids)
+    assert len(sizes) <= 16 and max(sizes) < 80_000
+    assert sum(steps) < len(ids) / 10
+
+
+def test_filters_reach_sqlite_and_those_on_the_key_spare_whole_slices(spark, tmp_path):
+    awards = [award(number, portal_type=["state", "central", None][number % 3]) for number in range(40)]
+    file = write_database(tmp_path / "awards.db", "award", [*awards, award(40, listing_year="unreadable")])
+
+    def listings(*where):
+        return read_sqlite_tables(spark, {"award_listings": [file]}, 5, where)["award_listings"]
+
+    late = listings(("internal_id", ">", 33), ("internal_id", "<", 41), ("portal_type", "=", "central"))
+    assert sorted(row.internal_id for row in late.collect()) == [34, 37]
+    assert late.rdd.getNumPartitions() == 2
+    assert listings(("internal_id", "<", 0)).collect() == []
+    with pytest.raises(SourceError, match="cannot be filtered"):
+        listings(("title", "; DROP", "x"))
+
+
+def test_a_filter_in_one_query_does_not_reach_the_next(spark, tmp_path):
+    file = write_database(tmp_path / "awards.db", "award", [award(1), award(2)])
+    listings = read_sqlite_tables(spark, {"award_listings": [file]})["award_listings"]
+    assert (listings.where("internal_id > 1").count(), listings.count()) == (1, 2)
+
+
 def test_the_scrapers_own_names_and_loose_types_are_understood(spark, tmp_path):
     awards = [award(number, listing_year=year) for number, year in enumerate(["2019", 2019.0, ""])]
     renames = [f"ALTER TABLE award_listings RENAME {change}" for change in ("listing_year TO year", "TO aoc_tenders")]
