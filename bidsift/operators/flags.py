@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsift.operators.bloom import BloomFilter
 from bidsift.operators.ranking import best_per_group
 from bidsift.operators.skew import salted_join
 
@@ -71,6 +72,19 @@ def with_notice_terms(rows: DataFrame, collapsed_notices: DataFrame, hot_tenders
     return salted_join(rows, terms, "tender_id", row_id="internal_id", how="left", hot=hot_tenders)
 
 
+def with_sifted_terms(
+    stored: DataFrame, collapsed_notices: DataFrame, notice_ids: BloomFilter, hot_tenders: DataFrame | None = None
+) -> DataFrame:
+    """``with_notice_terms`` for awards that are stored in buckets of their id, most of which have no notice.
+
+    Only the ids of those that pass the filter are shuffled to the notices, and their terms come back to the buckets.
+    """
+    candidates = notice_ids.sift(stored.where(has_tender_id()).select("internal_id", "tender_id"))
+    terms = collapsed_notices.drop("internal_id")
+    links = salted_join(candidates, terms, "tender_id", row_id="internal_id", hot=hot_tenders)
+    return stored.join(links.drop("tender_id"), "internal_id", "left")
+
+
 def with_score(awards_with_terms: DataFrame) -> DataFrame:
     """Add the flags, which are null where the data cannot tell, and the sum of the true ones' weights."""
     score = sum(F.when(F.col(flag.column), flag.weight).otherwise(0) for flag in SCORED_FLAGS)

@@ -47,6 +47,25 @@ def with_sub_unit(listings: DataFrame) -> DataFrame:
     return listings.withColumn("sub_unit", F.when(is_central(), squeeze(below_body)))
 
 
+def with_places(awards: DataFrame, state_award: DataFrame | None, central_award: DataFrame | None) -> DataFrame:
+    """Add ``state``, ``unit`` and ``sub_unit`` from the maps, and as ``in_state`` and ``in_centre`` which has a row."""
+    maps = (("in_state", state_award, ("state", "unit")), ("in_centre", central_award, ("sub_unit",)))
+    for marker, places, columns in maps:
+        if places is None:
+            awards = awards.withColumns({**dict.fromkeys(columns, F.lit(None).cast("string")), marker: F.lit(False)})
+        else:
+            awards = awards.join(places.withColumn(marker, F.lit(True)), "internal_id", "left")
+    return awards
+
+
+def maps_of(placed: DataFrame) -> list[DataFrame]:
+    """The rows of ``state_award`` and ``central_award`` for awards that name their own places."""
+    return [
+        placed.where(is_in_state()).select("internal_id", "state", "unit"),
+        placed.where(is_central()).select("internal_id", "sub_unit"),
+    ]
+
+
 def by_state(state_awards: DataFrame) -> DataFrame:
     """Awards, disclosure, value, competition, units and vendors per state."""
     return state_awards.groupBy("state").agg(*_body_figures("unit"))

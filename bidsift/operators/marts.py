@@ -13,6 +13,8 @@ from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.flags import SCORED_FLAGS
 from bidsift.operators.tallies import stack, tally
 
+HEADLINE_FIGURES = ("total_awards", "total_tenders", "total_vendors", "total_orgs", "total_value", "n_single_bid")
+
 
 def by_year(awards: DataFrame) -> DataFrame:
     """Awards, disclosed value and single bids per listing year."""
@@ -48,10 +50,11 @@ def by_org_and_vendor(awards: DataFrame, *names: str) -> DataFrame:
     )
 
 
-def by_vendor(awards: DataFrame) -> DataFrame:
+def by_vendor(awards: DataFrame, vendors: DataFrame | None) -> DataFrame:
     """Awards, disclosed value, single-bid share and number of buyers per vendor.
 
-    De-duplication keeps every spelling of a winner, so the smallest one here is the dimension's name.
+    ``vendors`` may be None for awards straight from the captures. De-duplication keeps every spelling of a winner, so
+    until an award is removed the smallest one here is the dimension's name.
     """
     totals = awards.groupBy("vendor_id").agg(
         F.min("winner_name_raw").alias("vendor_name"),
@@ -61,7 +64,10 @@ def by_vendor(awards: DataFrame) -> DataFrame:
         measures.single_bid_pct().alias("single_bid_pct"),
         F.count_distinct("org_id").alias("n_orgs"),
     )
-    return totals.where(F.col("n_awards") > 0)
+    if vendors is None:
+        return totals.where(F.col("n_awards") > 0)
+    names = vendors.select("vendor_id", F.col("name_raw").alias("vendor_name"))
+    return names.join(totals.drop("vendor_name"), "vendor_id")
 
 
 def org_totals(awards: DataFrame) -> DataFrame:
@@ -110,23 +116,29 @@ def by_risk_score(flags: DataFrame) -> DataFrame:
     return flags.groupBy("risk_score").agg(F.count("*").alias("n_awards"))
 
 
-def overview(awards: DataFrame, notices: DataFrame, orgs: DataFrame) -> DataFrame:
-    """The headline numbers in one row. Of the last two tables only the rows are counted.
+def overview(awards: DataFrame, notices: DataFrame, orgs: DataFrame, vendors: DataFrame | None) -> DataFrame:
+    """The headline numbers in one row. Of the last three tables only the rows are counted.
 
-    De-duplication keeps every spelling of a winner, so the awards name every vendor of the dimension.
+    ``vendors`` may be None for awards straight from the captures, which name every vendor of the dimension.
     """
-    parts = stack([
-        awards.agg(
-            F.count("*").alias("total_awards"),
-            F.count_distinct("vendor_id").alias("total_vendors"),
-            measures.disclosed_value().alias("total_value"),
-            measures.single_bid_count().alias("n_single_bid"),
-        ),
-        notices.agg(F.count("*").alias("total_tenders")),
-        orgs.agg(F.count("*").alias("total_orgs")),
-    ])
-    figures = ("total_awards", "total_tenders", "total_vendors", "total_orgs", "total_value", "n_single_bid")
-    return parts.agg(*(F.max(name).alias(name) for name in figures)).withColumns({
+    named_vendors = [F.count_distinct("vendor_id").alias("total_vendors")] if vendors is None else []
+    counted = {"total_tenders": notices, "total_orgs": orgs, "total_vendors": vendors}
+    counts = (rows.agg(F.count("*").alias(name)) for name, rows in counted.items() if rows is not None)
+    parts = stack([awards.agg(*award_totals(), *named_vendors), *counts])
+    return with_headline_labels(parts.agg(*(F.max(name).alias(name) for name in HEADLINE_FIGURES)))
+
+
+def award_totals() -> list[Column]:
+    """The headline figures that add up over awards."""
+    return [
+        F.count("*").alias("total_awards"),
+        measures.disclosed_value().alias("total_value"),
+        measures.single_bid_count().alias("n_single_bid"),
+    ]
+
+
+def with_headline_labels(figures: DataFrame) -> DataFrame:
+    return figures.withColumns({
         "single_bid_pct": percentage(F.col("n_single_bid"), F.col("total_awards")),
         "total_value_label": rupee_label(F.col("total_value")),
     })
@@ -139,8 +151,13 @@ def by_value_quality(awards: DataFrame) -> DataFrame:
 
 def value_anomalies(awards: DataFrame, orgs: DataFrame, hot_orgs: DataFrame) -> DataFrame:
     """Every award whose value is implausible or looks like a placeholder, with the value as it was printed."""
-    anomalies = awards.where(F.col("value_quality").isin(*values.ANOMALY_TIERS))
-    return with_org_name(anomalies, orgs, "org_name", hot_orgs).select(
+    return anomalies_among(with_org_name(awards, orgs, "org_name", hot_orgs))
+
+
+def anomalies_among(named_awards: DataFrame, *carried: str) -> DataFrame:
+    """``value_anomalies`` of awards that have their ``org_name``, with any ``carried`` columns."""
+    return named_awards.where(F.col("value_quality").isin(*values.ANOMALY_TIERS)).select(
+        *carried,
         "internal_id",
         "value_quality",
         "portal_id",

@@ -33,49 +33,70 @@ def notice_links(awards: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def _model_tallies(model: Mapping[str, DataFrame], further: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    basic = {
+def _metrics(brief: bool) -> dict[str, dict[str, Column]]:
+    """For each model table, the conditions whose rows the short or the full report counts."""
+    tier = F.col("value_quality")
+    tiers = {
+        "vq_junk_magnitude": tier == "junk_magnitude",
+        "vq_junk_sequence": tier == "junk_sequence",
+        "vq_review": tier == "review",
+        "vq_suspect": tier == "suspect_placeholder",
+        "value_excluded": F.col("value_is_suspect"),
+    }
+    return {
         "fact_award": {
             "rows": every_row(),
             "has_detail": F.col("has_detail"),
             "misaligned_scrape": F.col("misaligned_scrape"),
             "null_value": F.isnull("contract_value_inr"),
             "null_bids": F.isnull("bids_received"),
+            **({"value_suspect": F.col("value_is_suspect")} if brief else tiers),
         },
         "fact_tender": {
             "rows": every_row(),
             "has_detail": F.col("has_detail"),
             "short_window": F.col("bid_window_days") < SHORT_WINDOW_DAYS,
         },
-        "flag_award": {"single_bid": F.col("f_single_bid")},
+        "flag_award": {
+            "single_bid": F.col("f_single_bid"),
+            **({} if brief else {"rows": every_row(), "zero_bid": F.col("f_zero_bid")}),
+        },
         "dim_vendor": {"rows": every_row()},
         "dim_org": {"rows": every_row()},
     }
-    return labelled("tbl", {name: tally(model[name], {**basic[name], **further.get(name, {})}) for name in basic})
+
+
+def _model_tallies(model: Mapping[str, DataFrame], brief: bool) -> DataFrame:
+    return labelled("tbl", {name: tally(model[name], conditions) for name, conditions in _metrics(brief).items()})
 
 
 def build_report(model: Mapping[str, DataFrame]) -> DataFrame:
     """The short report that ends a build of the five model tables: ``tbl``, ``metric`` and ``v``."""
-    return _model_tallies(model, {"fact_award": {"value_suspect": F.col("value_is_suspect")}})
+    return _model_tallies(model, brief=True)
 
 
 def transparency_report(model: Mapping[str, DataFrame]) -> DataFrame:
     """The full report on the five model tables, which adds the value tiers and the links to notices."""
-    tier = F.col("value_quality")
-    further = {
-        "fact_award": {
-            "vq_junk_magnitude": tier == "junk_magnitude",
-            "vq_junk_sequence": tier == "junk_sequence",
-            "vq_review": tier == "review",
-            "vq_suspect": tier == "suspect_placeholder",
-            "value_excluded": F.col("value_is_suspect"),
-        },
-        "flag_award": {"rows": every_row(), "zero_bid": F.col("f_zero_bid")},
-    }
     linked = notice_links(model["fact_award"], model["fact_tender"]).select(
         F.lit("fact_award").alias("tbl"), F.lit("matched_to_notice").alias("metric"), F.col("matched").alias("v")
     )
-    return stack([_model_tallies(model, further), linked])
+    return stack([_model_tallies(model, brief=False), linked])
+
+
+def shifted_report(report: DataFrame, signed: DataFrame) -> DataFrame:
+    """Either report after a change of awards, from their signed rows with flags and ``has_notice``."""
+    conditions = {
+        (table, metric): holds
+        for brief in (True, False)
+        for table in ("fact_award", "flag_award")
+        for metric, holds in _metrics(brief)[table].items()
+    }
+    shifts = (
+        F.struct(F.lit(table), F.lit(metric), F.sum(F.when(holds, F.col("sign"))))
+        for (table, metric), holds in {**conditions, ("fact_award", "matched_to_notice"): F.col("has_notice")}.items()
+    )
+    shift = signed.agg(F.array(*shifts).alias("shifts")).select(F.inline("shifts")).toDF("tbl", "metric", "by")
+    return report.join(shift, ["tbl", "metric"], "left").withColumn("v", F.col("v") + F.zeroifnull("by")).drop("by")
 
 
 def flag_report(flags: DataFrame) -> DataFrame:

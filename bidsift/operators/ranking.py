@@ -1,7 +1,7 @@
 """Best rows overall and per group, without ever gathering a whole group in one task.
 
 Spark turns a filter on ``row_number`` into a group limit before the shuffle: each task sends on only its own best
-rows of a group, however large the group is. The session's threshold for that is raised where a limit needs it.
+rows of a group, however large the group is. Limits above 1,000 need the threshold in ``SESSION_SETTINGS``.
 """
 
 from __future__ import annotations
@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 RANKING_LANES = 256
-_GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _numbered(rows: DataFrame, group: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
-    settings = rows.sparkSession.conf
-    if limit > int(settings.get(_GROUP_LIMIT_THRESHOLD)):
-        settings.set(_GROUP_LIMIT_THRESHOLD, limit)
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 

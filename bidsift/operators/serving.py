@@ -1,18 +1,16 @@
-"""Copies of the facts that are laid out for look-ups: awards by buyer or vendor, and an index of words."""
+"""Copies of the facts that are laid out for look-ups: awards by buyer, by vendor and by risk."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.functions.text import search_terms
 from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.flags import FLAG_COLUMNS
 from bidsift.operators.skew import hot_keys, key_counts, salted_join
-from bidsift.operators.tallies import labelled
-from bidsift.sources.release import SHARD
+from bidsift.sources.layouts import SHARD
 
 SERVED_FACTS = (
     "portal_type", "portal_id", "award_year", "title", "winner_name_raw", "contract_at", "contract_value_inr",
@@ -22,16 +20,19 @@ SERVED_COLUMNS = (
     "internal_id", "org_id", "org_name", "vendor_id", "vendor_name", "state", "unit", "sub_unit", *SERVED_FACTS,
     *FLAG_COLUMNS, "risk_score",
 )
-SEARCHED_TEXTS = {"award": ("title", "description"), "notice": ("title", "work_description")}
-ROWS_PER_SHARD = 1_000_000
-# A word's records are listed in blocks of neighbouring ids, so that no list outgrows a row.
-_BLOCK_BITS = 16
+EXPLORED_COLUMNS = (
+    "internal_id", "org_name", "portal_id", "award_year", "title", "winner_name_raw", "contract_value_inr",
+    "bids_received", *FLAG_COLUMNS, "risk_score",
+)
+# Where one tier of a risk score ends and the next begins, in rupees.
+VALUE_BANDS = (10**5, 10**6, 10**7, 10**8)
+TIERS_PER_SCORE = len(VALUE_BANDS) + 1
 
 
 def served_awards(model: Mapping[str, DataFrame], state_award: DataFrame, central_award: DataFrame) -> DataFrame:
     """Every award with its flags, the names of its buyer and vendor, and its place in either hierarchy."""
     awards = model["fact_award"].select("internal_id", "org_id", "vendor_id", *SERVED_FACTS)
-    hot_orgs, hot_vendors = (hot_keys(key_counts(awards, key)) for key in ("org_id", "vendor_id"))
+    hot_orgs, hot_vendors = hot_parties(awards)
     vendors = model["dim_vendor"].select("vendor_id", F.col("name_raw").alias("vendor_name"))
     named = with_org_name(awards, model["dim_org"], "org_name", hot_orgs)
     return (
@@ -43,42 +44,22 @@ def served_awards(model: Mapping[str, DataFrame], state_award: DataFrame, centra
     )
 
 
-def sharded(awards: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Gather the rows into shards named by the first digits of an id, of which larger tables use more.
-
-    Ids are digests, so shards hold equally many of them. Spark splits the shard of a very large buyer or vendor.
-    """
-    n_digits = max(1, -(-(n_rows // ROWS_PER_SHARD).bit_length() // 4))
-    return awards.withColumn(SHARD, F.substring(key, 1, n_digits)).hint("rebalance", SHARD)
+def hot_parties(awards: DataFrame) -> list[DataFrame]:
+    """The ``hot_keys`` among the buyers and among the vendors of stored awards."""
+    return [hot_keys(key_counts(awards, key)) for key in ("org_id", "vendor_id")]
 
 
-def word_index(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """For each ``feed`` and ``word``, the ``internal_ids`` of the records that hold it, in rows of bounded length.
+def value_band() -> Column:
+    """How many of the ``VALUE_BANDS`` an award's stated value reaches. An unknown value reaches none."""
+    return sum(F.when(F.col("contract_value_inr") >= bound, 1).otherwise(0) for bound in VALUE_BANDS)
 
-    Words are what lies between ordinary spaces in the lower-cased ``SEARCHED_TEXTS``. None is dropped or shortened.
-    """
 
-    def postings(feed: str) -> DataFrame:
-        words = F.split(F.concat_ws(" ", *map(F.lower, SEARCHED_TEXTS[feed])), " ")
-        return feeds[feed].select("internal_id", F.explode(F.array_remove(F.array_distinct(words), "")).alias("word"))
+def risk_tier() -> Column:
+    """A number that grows with the risk score, and within one score with the stated value."""
+    return F.col("risk_score") * TIERS_PER_SCORE + value_band()
 
-    return (
-        labelled("feed", {feed: postings(feed) for feed in feeds})
-        .groupBy("feed", "word", F.shiftright("internal_id", _BLOCK_BITS).alias("block"))
-        .agg(F.sort_array(F.collect_list("internal_id")).alias("internal_ids"))
-        .select("feed", "word", "internal_ids", F.col("feed").alias(SHARD))
-    )
 
-
-def records_with_terms(index: DataFrame, keywords: str) -> DataFrame:
-    """The ``internal_id`` of each indexed record that holds every term. A term has no space, so it lies in one word."""
-    terms = search_terms(keywords)
-    found = F.array(*(F.when(F.contains("word", F.lower(F.lit(term))), term) for term in terms))
-    return (
-        index.select(F.explode(F.array_compact(found)).alias("term"), "internal_ids")
-        .select("term", F.explode("internal_ids").alias("internal_id"))
-        .groupBy("internal_id")
-        .agg(F.collect_set("term").alias("terms"))
-        .where(F.size("terms") == len(terms))
-        .select("internal_id")
-    )
+def in_risk_tiers(flagged: DataFrame, orgs: DataFrame, hot_orgs: DataFrame) -> DataFrame:
+    """What the explorer filters on and shows of each award, with its ``risk_tier`` as its shard."""
+    named = with_org_name(flagged, orgs, "org_name", hot_orgs)
+    return named.select(*EXPLORED_COLUMNS, risk_tier().alias(SHARD))

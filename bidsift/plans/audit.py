@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from bidsift.functions.values import ANOMALY_TIERS, JUNK_TIERS, TIER_TRUTH_TABLE
 from bidsift.operators import facts, quality
 from bidsift.operators.tallies import labelled
-from bidsift.plans.build import Build, Stage
+from bidsift.plans.build import Stage, building
 from bidsift.session import scratch_dir, side_by_side
-from bidsift.sources.release import Release, write_table
+from bidsift.sources.release import Release
 from bidsift.sources.schemas import SCRAPED_TABLES, SourceError
 from bidsift.sources.snapshot import Snapshot
+from bidsift.sources.storage import write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +58,8 @@ def validate_sources(spark: SparkSession, source_dir: str, quarantine_dir: str |
 
 def release_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Would this snapshot make a sound release? Publishes the audited tables on trial and audits them."""
-    build = Build.open(spark, source_dir)
-    build.run(AUDITED_TABLES)
+    with building(spark, source_dir) as build:
+        build.run(AUDITED_TABLES)
     return audit_release(spark, build.release.folder.uri)
 
 

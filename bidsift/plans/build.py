@@ -2,14 +2,15 @@
 
 Every job reads the raw snapshot in ``source_dir``, writes to ``release_dir`` and returns a short report
 counted in the written files. Without a ``release_dir`` it makes a trial release in scratch space.
-Each table is overwritten from its inputs, so a job that was stopped is simply run again. From its first write to its
-last the release is marked as unfinished, and reports refuse it.
+A job publishes one new version of the release. Reports get the old one until it is complete, and a job that was stopped
+is simply run again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import zip_longest
 
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions.text import look_up
-from bidsift.operators import crosswalk, quality
+from bidsift.operators import corrections, crosswalk, facts, quality
 from bidsift.operators.tallies import labelled, row_counts
-from bidsift.plans.tables import MODEL_TABLES, Tables
-from bidsift.session import scratch_dir, side_by_side
-from bidsift.sources.release import STAGING_TABLES, Release
+from bidsift.plans.tables import AWARD_MAPS, MODEL_TABLES, STAGING_TABLES, Tables
+from bidsift.session import materialize, scratch_dir, side_by_side
+from bidsift.sources.layouts import SHARDS_SETTING, shards_for
+from bidsift.sources.release import Draft, Release
 from bidsift.sources.schemas import AWARD_TABLES, SCRAPED_TABLES
 from bidsift.sources.snapshot import Snapshot
 
@@ -67,100 +69,112 @@ CENTRAL = Stage(
     "central", [("central_award",), ("sum_central", "sum_central_unit")], ("fact_award", "dim_org"), ("award_listings",)
 )
 REGISTER = Stage("register", [("vendor_company",)], ("dim_vendor",), ("company_register",))
-# The store sits out the first step, in which the two maps are written.
-DRILLDOWN = Stage(
-    "drilldown", [(), ("awards_by_org",), ("awards_by_vendor",)], (*MODEL_TABLES, "state_award", "central_award")
-)
-SEARCH = Stage("search", [("word_index",)], ("fact_award", "fact_tender"))
+# The store and the tallies sit out the first step, in which the two maps are written.
+DRILLDOWN = Stage("drilldown", [(), ("awards_by_org",), ("awards_by_vendor",)], (*MODEL_TABLES, *AWARD_MAPS))
+UPKEEP = Stage("upkeep", [(), (), ("notice_terms", "award_tallies")], ("fact_award", "fact_tender", *AWARD_MAPS))
+SEARCH = Stage("search", [("word_index",), ("word_grams",)], ("fact_award", "fact_tender"))
+RISK = Stage("risk", [("awards_by_risk",)], ("fact_award", "flag_award", "dim_org"))
 DATA_STAGES = (CORE, MARTS, QUALITY, STATE, CENTRAL, REGISTER)
-CORRECTION_TABLES = ("correction_log", "award_note")
+# The tables of later stages that come from raw sources, and so do not follow the model.
+SOURCED_TABLES = (*AWARD_MAPS, "regions", "vendor_company")
+
+
+@contextmanager
+def building(
+    spark: SparkSession, source_dir: str, release_dir: str | None = None, register_csv: str | None = None
+) -> Iterator[Build]:
+    """A build whose tables become the release's next version if the block ends without an error."""
+    with Release(spark, release_dir or scratch_dir(spark, "release")).next_version() as draft:
+        yield Build(Snapshot(spark, source_dir, register_csv), draft)
 
 
 @dataclass(frozen=True)
 class Build:
-    """Publishes tables from one snapshot into one release. Staging is used only if this very build wrote it."""
+    """Writes tables from one snapshot into one draft. Staging is used only if this very build wrote it."""
 
     snapshot: Snapshot
-    release: Release
+    release: Draft
     has_staged: bool = False
 
-    @classmethod
-    def open(
-        cls, spark: SparkSession, source_dir: str, release_dir: str | None = None, register_csv: str | None = None
-    ) -> Build:
-        release = Release(spark, release_dir or scratch_dir(spark, "release"))
-        release.finish_swaps()
-        return cls(Snapshot(spark, source_dir, register_csv), release)
-
     @property
     def tables(self) -> Tables:
-        """The tables as the release stands now."""
+        """The tables as the draft stands now."""
         return Tables(self.snapshot, self.release, use_staging=self.has_staged)
 
     def published_stages(self) -> list[Stage]:
-        """The core, and the stages that the release has or had begun to write."""
-        state = self.release.state
-        later = [MARTS, BRIEF if state.brief_report else QUALITY, STATE, CENTRAL, REGISTER, DRILLDOWN, SEARCH]
-        return [CORE, *(stage for stage in later if stage.name in state.unfinished or self._present(stage.tables))]
+        """The stages after the core that the release has."""
+        report = BRIEF if self.release.manifest.brief_report else QUALITY
+        later = [MARTS, report, STATE, CENTRAL, REGISTER, DRILLDOWN, UPKEEP, SEARCH, RISK]
+        return [stage for stage in later if any(map(self.release.has, stage.tables))]
 
     def check_sources(self, stages: Sequence[Stage]) -> None:
-        """Fail on a missing raw table or column now, before anything is overwritten."""
+        """Fail on a missing raw table or column now, before anything is written."""
         side_by_side(self.release.spark, self.snapshot.read, [table for stage in stages for table in stage.sources])
 
-    def publish(self, names: Sequence[str], brief_report: bool = False) -> None:
+    def publish(self, names: Sequence[str]) -> None:
         """Derive and write tables that do not depend on each other."""
-        tables = self.tables
+        tables, manifest = self.tables, self.release.manifest
+        if names and not manifest.tables:
+            manifest.n_shards = self.fitting_shards()
 
         def write(name: str) -> None:
-            is_brief = brief_report and name == "dq_report"
+            is_brief = manifest.brief_report and name == "dq_report"
             self.release.write(name, quality.build_report(tables.model) if is_brief else tables.derive(name))
-            log.info("published %s", self.release.location(name).uri)
+            log.info("wrote %s", name)
 
         side_by_side(self.release.spark, write, names)
 
+    def fitting_shards(self) -> int:
+        """The number of shards that the session asks for, or else one that suits the snapshot's larger feed."""
+        if chosen := self.release.spark.conf.get(SHARDS_SETTING, None):
+            return int(chosen)
+        feeds = filter(self.snapshot.has, ("award_listings", "notice_listings"))
+        sizes = side_by_side(self.release.spark, lambda table: self.snapshot.read(table).count(), feeds)
+        return shards_for(max(sizes, default=0))
+
     def publish_stages(self, stages: Sequence[Stage], skip: Sequence[str] = ()) -> None:
         """Publish the first steps of all the stages side by side, then their second steps, and so on."""
+        if BRIEF in stages or QUALITY in stages:
+            self.release.manifest.brief_report = BRIEF in stages
         for steps in zip_longest(*(stage.steps for stage in stages), fillvalue=()):
-            self.publish([table for step in steps for table in step if table not in skip], BRIEF in stages)
+            self.publish([table for step in steps for table in step if table not in skip])
 
     def run(self, stage: Stage) -> None:
         """Publish one later stage: first any model tables that it needs and lacks, last the stages built on it."""
-        if CORE.name in self.release.state.unfinished:
-            self.release.require_settled()
         lacking = [table for table in CORE.tables if table in stage.needs and not self.release.has(table)]
-        dependants = [later for later in self.published_stages() if set(later.needs) & set(stage.tables)]
         self.check_sources([stage, CORE] if lacking else [stage])
-        with self.release.writing(*(each.name for each in (stage, *dependants))):
-            if stage is QUALITY:
-                self.release.note(brief_report=False)
-            self.publish_stages([CORE], skip=[table for table in CORE.tables if table not in lacking])
-            self.publish_stages([stage])
-            self.publish_stages(dependants)
-
-    def rebuild(self, later_stages: Sequence[Stage] = (), refresh_baseline: str | None = None) -> None:
+        self.publish_stages([CORE], skip=[table for table in CORE.tables if table not in lacking])
+        self.publish_stages([stage])
+        self.follow(stage.tables)
+
+    def follow(self, rewritten: Iterable[str]) -> None:
+        """Derive again the published stages that are built on any of these tables, so that none goes stale."""
+        outdated = [stage for stage in self.published_stages() if set(stage.needs) & set(rewritten)]
+        self.publish_stages(outdated, skip=SOURCED_TABLES)
+
+    def rebuild(self, later_stages: Sequence[Stage] = ()) -> None:
         """Store both staging tables, so that each blob is parsed once; publish the core, then the later stages.
 
-        Any other tables describe the earlier model, and are retired.
+        Of the earlier version only the accepted requests are carried over.
         """
-        stages = [CORE, *later_stages]
-        self.check_sources(stages)
-        earlier = {table for stage in self.published_stages() for table in (*stage.tables, *CORRECTION_TABLES)}
-        outdated = self._present(sorted(earlier.difference(*(stage.tables for stage in stages))))
-        self.release.note(
-            unfinished=[stage.name for stage in stages], brief_report=BRIEF in stages, refresh_baseline=refresh_baseline
-        )
-        if outdated:
-            with self.release.swapping(retire=outdated):
-                log.warning("retiring %s, which describe the earlier model", ", ".join(outdated))
+        self.check_sources([CORE, *later_stages])
+        self.release.clear()
         self.publish(STAGING_TABLES)
+        if self.release.base.has("correction_log"):
+            self._carry_requests_forward()
         staged = replace(self, has_staged=True)
         staged.publish_stages([CORE])
         staged.publish_stages(later_stages)
-        self.release.note(unfinished=[], refresh_baseline=None)
 
-    def _present(self, tables: Sequence[str]) -> list[str]:
-        """Those of the tables that the release has, even half written."""
-        return [table for table in tables if self.release.location(table).exists()]
+    def _carry_requests_forward(self) -> None:
+        earlier, captures = self.release.base, self.release.read("stg_award")
+        old_captures = earlier.read("stg_award") if earlier.has("stg_award") else None
+        entries = materialize(corrections.followed(earlier.read("correction_log"), old_captures, captures), "requests")
+        awards = facts.with_value_tiers(captures.join(entries, "internal_id", "left_semi"))
+        self.release.write("correction_log", corrections.with_outcomes(entries, materialize(awards, "named-awards")))
+        self.release.write("award_note", corrections.marks(self.release.read("correction_log")))
+        if n_lost := entries.where(F.isnull("internal_id")).count():
+            log.warning("%s accepted requests name awards that the snapshot lacks; they stay in the log", n_lost)
 
     def row_counts(self, labels: dict[str, str]) -> DataFrame:
         """``metric`` and ``v``: the published rows of each table, under the label given for it."""
@@ -173,11 +187,12 @@ def build_release(
     """Publish the whole data set and list each table with its stage and number of rows.
 
     The company crosswalk is built from ``register_csv`` or the snapshot's register, and skipped without one. The
-    map's region names, the drill-down store and any search index are written too, but not listed.
+    map's region names, the drill-down store, the tallies for later changes and any indexes are written but not listed.
     """
-    build = Build.open(spark, source_dir, release_dir, register_csv)
-    stages = [stage for stage in DATA_STAGES if stage is not REGISTER or build.snapshot.has("company_register")]
-    build.rebuild([*stages[1:], DRILLDOWN, *(stage for stage in build.published_stages() if stage is SEARCH)])
+    with building(spark, source_dir, release_dir, register_csv) as build:
+        stages = [stage for stage in DATA_STAGES if stage is not REGISTER or build.snapshot.has("company_register")]
+        indexes = [stage for stage in build.published_stages() if stage in (SEARCH, RISK)]
+        build.rebuild([*stages[1:], DRILLDOWN, UPKEEP, *indexes])
     stage_of = {table: stage.name for stage in stages for table in stage.tables if table != "regions"}
     return build.row_counts({table: table for table in stage_of}).select(
         F.col("metric").alias("table_name"), look_up("metric", stage_of).alias("stage"), F.col("v").alias("n_rows")
@@ -186,15 +201,15 @@ def build_release(
 
 def build_core_model(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
     """Publish the two dimensions, the two facts and the flags, with a short ``dq_report`` that is also returned."""
-    build = Build.open(spark, source_dir, release_dir)
-    build.rebuild([BRIEF])
+    with building(spark, source_dir, release_dir) as build:
+        build.rebuild([BRIEF])
     return build.release.read("dq_report")
 
 
 def build_summary_marts(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
     """Publish the nine summary marts from the published model, and list their rows and control totals."""
-    build = Build.open(spark, source_dir, release_dir)
-    build.run(MARTS)
+    with building(spark, source_dir, release_dir) as build:
+        build.run(MARTS)
 
     def reconcile(mart: str, column: str) -> DataFrame:
         total = F.zeroifnull(F.sum(F.col(column).cast("bigint")))
@@ -205,15 +220,15 @@ def build_summary_marts(spark: SparkSession, source_dir: str, release_dir: str |
 
 def dq_report(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
     """Publish and return the full transparency report, in place of the core build's short one."""
-    build = Build.open(spark, source_dir, release_dir)
-    build.run(QUALITY)
+    with building(spark, source_dir, release_dir) as build:
+        build.run(QUALITY)
     return build.release.read("dq_report")
 
 
 def build_state_hierarchy(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
     """Publish the map from awards to states and units with its two summaries, and count their rows."""
-    build = Build.open(spark, source_dir, release_dir)
-    build.run(STATE)
+    with building(spark, source_dir, release_dir) as build:
+        build.run(STATE)
     return build.row_counts(
         {"sum_state": "states", "state_award": "state_award rows", "sum_state_unit": "state+unit rows"}
     )
@@ -221,8 +236,8 @@ def build_state_hierarchy(spark: SparkSession, source_dir: str, release_dir: str
 
 def build_central_hierarchy(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
     """Publish the map from awards to central sub-units with its two summaries, and count their rows."""
-    build = Build.open(spark, source_dir, release_dir)
-    build.run(CENTRAL)
+    with building(spark, source_dir, release_dir) as build:
+        build.run(CENTRAL)
     return build.row_counts(
         {"sum_central": "central orgs", "central_award": "central_award rows", "sum_central_unit": "org+subunit rows"}
     )
@@ -232,6 +247,6 @@ def build_company_crosswalk(
     spark: SparkSession, source_dir: str, release_dir: str | None = None, *, register_csv: str | None = None
 ) -> DataFrame:
     """Publish the links from vendors to registered companies, and report how many vendors they cover."""
-    build = Build.open(spark, source_dir, release_dir, register_csv)
-    build.run(REGISTER)
+    with building(spark, source_dir, release_dir, register_csv) as build:
+        build.run(REGISTER)
     return crosswalk.coverage(build.release.read("dim_vendor"), build.release.read("vendor_company"))

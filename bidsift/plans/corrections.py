@@ -1,8 +1,8 @@
-"""Carrying accepted requests to correct, annotate or remove awards through a published release.
+"""Carrying accepted requests to correct, annotate or remove awards through a published release, and into later ones.
 
-The release gains two tables. ``correction_log`` has every request ever applied, with its outcome and the award's value
-before and after. ``award_note`` marks each remaining award that was corrected or annotated. A later build from the
-raw data retires both, so keep the requests and apply them again.
+The release gains two tables. ``correction_log`` has every request, with its outcome and the award's value before and
+after. ``award_note`` marks each remaining award that was corrected or annotated. Every later build into the same folder
+keeps the requests in force.
 """
 
 from __future__ import annotations
@@ -10,17 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.functions.keys import digest
-from bidsift.operators import facts
-from bidsift.operators.ranking import best_per_group
-from bidsift.plans.build import Build
-from bidsift.session import materialize, side_by_side
-from bidsift.sources.release import Release
-
-ACTIONS = ("remove", "correct", "annotate")
-AWARD_MAPS = ("state_award", "central_award")
-# What no request can affect.
-UNAFFECTED_TABLES = ("dim_org", "dim_vendor", "fact_tender", "vendor_company", "regions")
+from bidsift.functions import keys
+from bidsift.operators import corrections
+from bidsift.operators.corrections import ACTIONS, REQUEST_COLUMNS, corrects
+from bidsift.plans.build import building
+from bidsift.plans.changes import open_for_changes, replace_awards
+from bidsift.session import materialize
+from bidsift.sources.release import Draft, Release
 
 _REMAINING_AWARDS = """
     SELECT internal_id, action, contract_value_raw, previous_value_inr, contract_value_inr, value_quality, risk_score,
@@ -40,79 +36,88 @@ def apply_corrections(spark: SparkSession, release_dir: str, requests_path: str)
 def correct_release(release_dir: str, requests: DataFrame) -> DataFrame:
     """Apply requests, and list the remaining awards with their marks, values, scores and their buyers' totals.
 
-    A request has an ``internal_id``, an ``action`` and, optionally, a ``note``. To ``correct`` it needs a
-    ``corrected_text``, from which the award takes its amount and tier; the text as printed stays. Flags, summaries and
-    serving tables follow, and are all swapped in together. Requests that the log already has are skipped, so a job
-    can be repeated. Those for unknown or removed awards are only logged.
+    A request has an ``internal_id``, an ``action`` and, optionally, a ``note``, a ``request_id`` and a time
+    ``requested_at``. To ``correct`` it needs a ``corrected_text``, from which the award takes its amount and tier; the
+    text as printed stays. Flags, summaries and serving copies follow in one new version, for which only the files that
+    change are written. Requests for unknown or removed awards are only logged.
+
+    A request that equals a logged one in all its columns is skipped, so a job can be repeated. The exception is an
+    award's only correction in the table, if it has neither id nor time and was superseded: it restores its value.
 
     Raises ``ValueError``, and changes nothing, for an incomplete request or two new corrections of one award.
     """
-    build = Build.open(requests.sparkSession, release_dir, release_dir)
-    release = build.release
-    release.require_settled()
-    side_by_side(release.spark, release.read, ("fact_award", "flag_award", "sum_org"))
+    release = open_for_changes(requests.sparkSession, release_dir, "sum_org")
     fresh = _fresh_requests(release, requests)
     if not release.has("correction_log") or not fresh.isEmpty():
-        with release.swapping() as candidate:
-            _write_corrected_facts(release, candidate, fresh)
-            untouched = ("fact_award", *AWARD_MAPS, *UNAFFECTED_TABLES)
-            for stages in (build.published_stages()[:1], build.published_stages()[1:]):
-                Build(build.snapshot, candidate).publish_stages(stages, skip=untouched)
-
+        with release.next_version() as release:
+            _apply(release, fresh)
     tables = {"awards": "fact_award", "flags": "flag_award", "notes": "award_note", "orgs": "sum_org"}
     return release.spark.sql(_REMAINING_AWARDS, **{view: release.read(table) for view, table in tables.items()})
 
 
+def carry_corrections_forward(
+    spark: SparkSession, source_dir: str, release_dir: str, *, register_csv: str | None = None
+) -> DataFrame:
+    """Refresh a corrected release from a newer snapshot, and list what has become of each request.
+
+    A request follows its award to the capture that is now kept, its ``internal_id``. That is null if the snapshot
+    lacks the award; the request stays in the log, and applies again once the award is back.
+    """
+    with building(spark, source_dir, release_dir, register_csv) as build:
+        build.release.require("correction_log", "sum_org")
+        build.rebuild(build.published_stages())
+    read = build.release.read
+    log = read("correction_log")
+    buyers = read("stg_award").join(log, "internal_id", "left_semi").select("internal_id", keys.org_id("org_name_raw"))
+    orgs = read("sum_org").select("org_id", "n_awards", "total_value").toDF("org_id", "org_awards", "org_total_value")
+    awards = read("fact_award").select("internal_id", "contract_value_inr", "value_quality")
+    scored = awards.join(read("flag_award").select("internal_id", "risk_score"), "internal_id")
+    return (
+        log.join(scored.join(log, "internal_id", "left_semi"), "internal_id", "left")
+        .join(buyers.toDF("internal_id", "org_id").join(orgs, "org_id"), "internal_id", "left")
+        .select(
+            "old_internal_id", "action", "internal_id",
+            F.ifnull(F.col("internal_id") != F.col("old_internal_id"), F.lit(False)).alias("moved"),
+            F.isnotnull("value_quality").alias("is_published"),
+            "contract_value_inr", "value_quality", "risk_score", "org_awards", "org_total_value",
+        )
+    )
+
+
 def _fresh_requests(release: Release, requests: DataFrame) -> DataFrame:
-    """The distinct requests that are not in the log, each with a ``request_id``, checked and stored."""
-    texts = [
-        (F.col(name) if name in requests.columns else F.lit(None)).cast("string").alias(name)
-        for name in ("action", "corrected_text", "note")
-    ]
-    typed = requests.select(F.col("internal_id").cast("long"), *texts).distinct()
-    fresh = typed.withColumn("request_id", F.hex(digest(*typed.columns)))
+    """The distinct requests that are no repeats, as the log's next ``batch``, checked and stored."""
+    given = {name: F.col(name) if name in requests.columns else F.lit(None) for name in REQUEST_COLUMNS}
+    fresh = requests.select(*(given[name].cast(kind).alias(name) for name, kind in REQUEST_COLUMNS.items())).distinct()
+    fresh, batch = fresh.withColumn("request_key", F.hex(keys.digest(*REQUEST_COLUMNS))), 1
     if release.has("correction_log"):
-        fresh = fresh.join(release.read("correction_log"), "request_id", "left_anti")
-    fresh = materialize(fresh, "requests")
-
-    corrects = F.col("action") == "correct"
-    is_sound = F.isnotnull("internal_id") & F.col("action").isin(*ACTIONS) & (~corrects | F.isnotnull("corrected_text"))
-    if unsound := fresh.where(~is_sound.eqNullSafe(True)).drop("request_id").first():
+        log = release.read("correction_log")
+        sole = fresh.where(corrects()).groupBy("internal_id").count().where("count = 1")
+        unnamed = fresh.where(corrects() & F.isnull("request_id") & F.isnull("requested_at"))
+        in_force = corrections.corrections_in_force(log)
+        superseded = log.where("applied").join(in_force, "request_key", "left_anti")
+        restoring = corrections.without_removed(superseded, log).join(
+            unnamed.join(sole, "internal_id", "left_semi"), ["request_key", "internal_id"], "left_semi"
+        )
+        fresh = fresh.join(log.join(restoring, "request_key", "left_anti"), "request_key", "left_anti")
+        batch += log.agg(F.max("batch")).first()[0] or 0
+    logged = {"batch": F.lit(batch), "old_internal_id": F.col("internal_id"), "award_key": F.lit(None).cast("binary")}
+    fresh = materialize(fresh.withColumns(logged), "requests")
+
+    lacks_text = corrects() & F.isnull("corrected_text")
+    is_sound = F.isnotnull("internal_id") & F.col("action").isin(*ACTIONS) & ~lacks_text
+    if unsound := fresh.where(~is_sound.eqNullSafe(True)).select(*REQUEST_COLUMNS).first():
         raise ValueError(f"a request needs an id, an action among {ACTIONS}, and a text to correct: {unsound}")
-    if contested := fresh.where(corrects).groupBy("internal_id").count().where(F.col("count") > 1).first():
+    if contested := fresh.where(corrects()).groupBy("internal_id").count().where(F.col("count") > 1).first():
         raise ValueError(f"award {contested.internal_id} has more than one new correction")
     return fresh
 
 
-def _write_corrected_facts(release: Release, candidate: Release, requests: DataFrame) -> None:
-    removed = requests.where(F.col("action") == "remove")
-    corrections = requests.where(F.col("action") == "correct").select("internal_id", "corrected_text")
-    before = release.read("fact_award")
-    restated = before.join(removed, "internal_id", "left_anti").join(corrections, "internal_id", "left").withColumns({
-        "as_printed": F.col("contract_value_raw"),
-        "contract_value_raw": F.coalesce("corrected_text", "contract_value_raw"),
-    })
-    restated = facts.with_value_tiers(restated).withColumn("contract_value_raw", F.col("as_printed"))
-    after = candidate.write("fact_award", restated.select(*before.columns))
-    for table in filter(release.has, AWARD_MAPS):
-        candidate.write(table, release.read(table).join(removed, "internal_id", "left_anti"))
-
-    log = candidate.write("correction_log", _extended_log(release, requests, before, after))
-    marks = log.where("applied").join(after, "internal_id", "left_semi")
-    corrects = F.col("action") == "correct"
-    latest = best_per_group(marks, ["internal_id"], [F.desc(corrects), F.desc("batch"), "request_id"])
-    previous_value = F.when(corrects, F.col("value_before")).alias("previous_value_inr")
-    candidate.write("award_note", latest.select("internal_id", "action", previous_value, "corrected_text", "note"))
-
-
-def _extended_log(release: Release, requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The earlier log, and the new requests as its next ``batch``."""
-    entries = requests
-    for side, awards in (("before", before), ("after", after)):
-        values = awards.select("internal_id", "contract_value_inr", "value_quality")
-        entries = entries.join(values.toDF("internal_id", f"value_{side}", f"quality_{side}"), "internal_id", "left")
-    entries = entries.withColumn("applied", F.isnotnull("quality_before"))
-    if not release.has("correction_log"):
-        return entries.withColumn("batch", F.lit(1))
-    earlier = release.read("correction_log")
-    return earlier.unionByName(entries.withColumn("batch", F.lit((earlier.agg(F.max("batch")).first()[0] or 0) + 1)))
+def _apply(draft: Draft, requests: DataFrame) -> None:
+    named = draft.select(requests, "internal_id")
+    awards = draft.rows("fact_award", named)
+    entries = materialize(corrections.with_outcomes(requests, awards), "log-entries")
+    draft.patch("correction_log", draft.select(entries, "batch"), entries)
+    applied = draft.select(entries.where("applied"), "internal_id")
+    draft.patch("award_note", applied, corrections.marks(applied.of(draft.read("correction_log"))))
+    if changed := draft.select(entries.where(F.col("applied") & (F.col("action") != "annotate")), "internal_id"):
+        replace_awards(draft, changed, corrections.corrected(changed.of(awards), entries))

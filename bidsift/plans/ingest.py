@@ -12,10 +12,10 @@ from bidsift.operators import crosswalk, dedup, facts, staging
 from bidsift.operators.tallies import labelled
 from bidsift.session import materialize, side_by_side
 from bidsift.sources.csv_files import read_register_csv
-from bidsift.sources.release import write_table
 from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES
 from bidsift.sources.snapshot import Snapshot
 from bidsift.sources.sqlite_files import read_sqlite_tables
+from bidsift.sources.storage import write_table
 from bidsift.sources.upserts import UpsertTable
 
 

@@ -1,24 +1,22 @@
 """Jobs that change a release that is already published.
 
-All but the refresh replace model tables only, and retire the serving copies. Run the later stages of the build
-afterwards to bring the summaries and those copies up to date.
+Each writes a new version, in which the summaries and serving copies have followed the tables that it replaces.
 """
 
 from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.operators import facts, flags, quality, remap, staging
+from bidsift.operators import facts, quality, remap, staging
 from bidsift.operators.tallies import labelled, names, stack
-from bidsift.plans.build import Build
-from bidsift.session import materialize, scratch_dir
+from bidsift.plans.build import building
+from bidsift.session import materialize, side_by_side
 from bidsift.sources.release import Release
-from bidsift.sources.schemas import AWARD_TABLES, SourceError
-from bidsift.sources.snapshot import Snapshot
-from bidsift.sources.storage import Location
+from bidsift.sources.schemas import AWARD_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -43,25 +41,16 @@ def refresh_release(
 ) -> DataFrame:
     """Rebuild a release in place from a newer snapshot, and count the keys each model table gained and lost.
 
-    Every stage that the release has is rebuilt, so it ends as a first build of those stages would. If one of them
-    lacks its source, such as the crosswalk a register, the refresh is refused before anything is written. The earlier
-    keys are kept in shared scratch space, where the rerun of a stopped refresh finds them again.
+    Every stage that the release has is rebuilt, so it ends as a first build of those stages would, with any accepted
+    corrections still in force. If a stage lacks its source, such as the crosswalk a register, the refresh is refused
+    before anything is written. The new version uses no file of the old one; ``unused_files`` lists those.
     """
-    build = Build.open(spark, source_dir, release_dir, register_csv)
-    release, stages = build.release, build.published_stages()
-    build.check_sources(stages)
-    baseline = release.state.refresh_baseline
-    if baseline is None:
-        baseline = scratch_dir(spark, "keys-before-refresh")
-        _model_keys(release, "rows_before").write.parquet(baseline)
-    elif not Location(spark, baseline).exists():
-        raise SourceError(f"the keys from before the stopped refresh have gone from {baseline}; run a build instead")
-    before = spark.read.parquet(baseline)
-    build.rebuild(stages[1:], baseline)
+    with building(spark, source_dir, release_dir, register_csv) as build:
+        build.rebuild(build.published_stages())
 
     old, new = F.col("rows_before"), F.col("rows_after")
     return (
-        stack([before, _model_keys(release, "rows_after")])
+        stack([_model_keys(build.release.base, "rows_before"), _model_keys(build.release, "rows_after")])
         .groupBy("table_name", "key")
         .agg(F.count(old).alias("rows_before"), F.count(new).alias("rows_after"))
         .groupBy("table_name")
@@ -91,14 +80,12 @@ def rebuild_flags(spark: SparkSession, release_dir: str) -> DataFrame:
 
     Raises ``VerificationError``, and leaves the old table, unless every award has one row with a score.
     """
-    release = _settled(spark, release_dir)
-    awards = release.read("fact_award")
-    flagged = flags.with_flags(awards, flags.collapse_notices(release.read("fact_tender")))
-
-    def verify(candidate: Release) -> None:
-        _require_one_row_per_award(awards, candidate.read("flag_award").where(F.isnotnull("risk_score")))
-
-    release.swap_in({"flag_award": flagged.select(*flags.FLAG_TABLE_COLUMNS)}, verify)
+    with building(spark, release_dir, release_dir) as build:
+        release = build.release
+        release.require("fact_award", "fact_tender")
+        build.publish(["flag_award"])
+        _require_one_row_per_award(release.read("fact_award"), release.read("flag_award").dropna(subset="risk_score"))
+        build.follow(["flag_award"])
     return quality.flag_report(release.read("flag_award"))
 
 
@@ -108,12 +95,14 @@ def remap_orgs(spark: SparkSession, release_dir: str) -> DataFrame:
     Needs no raw data. Returns the new dimension with the number of old organisations, awards, notices and
     flag rows behind each organisation.
     """
-    release = _settled(spark, release_dir)
-    old_orgs = release.read("dim_org")
-    merged = materialize(remap.merge_orgs(old_orgs), "merged-orgs")
-    crosswalk = remap.org_crosswalk(old_orgs)
-    remapped = {table: remap.remap_org_ids(release.read(table), crosswalk) for table in TABLES_WITH_ORG_IDS}
-    release.swap_in({"dim_org": merged.drop("n_old_orgs"), **remapped})
+    with building(spark, release_dir, release_dir) as build:
+        release = build.release
+        merged = materialize(remap.merge_orgs(release.read("dim_org")), "merged-orgs")
+        crosswalk = remap.org_crosswalk(release.read("dim_org"))
+        tables = {table: remap.remap_org_ids(release.read(table), crosswalk) for table in TABLES_WITH_ORG_IDS}
+        tables["dim_org"] = merged.drop("n_old_orgs")
+        side_by_side(spark, lambda name: release.write(name, tables[name]), tables)
+        build.follow(tables)
     log.info("organisations: %s before, %s after", *merged.agg(F.sum("n_old_orgs"), F.count("*")).first())
 
     members = labelled("table", {table: release.read(table).select("org_id") for table in TABLES_WITH_ORG_IDS})
@@ -129,25 +118,29 @@ def backfill_portal_ids(spark: SparkSession, source_dir: str, release_dir: str)
     The published rows decide which awards there are, so dropped copies do not come back. Returns the
     number of rows in all, and with each kind of identifier.
     """
-    snapshot, release = Snapshot(spark, source_dir), _settled(spark, release_dir)
-    awards = release.read("fact_award").drop(*PORTAL_ID_COLUMNS)
-    captures = staging.stage_awards(*snapshot.read_feed(AWARD_TABLES))
-    widened = facts.with_portal_ids(awards.join(captures.select("internal_id", "ref_no"), "internal_id", "left"))
-    release.swap_in(
-        {"fact_award": widened.select(*facts.AWARD_FACT_COLUMNS)},
-        verify=lambda candidate: _require_one_row_per_award(awards, candidate.read("fact_award")),
-    )
+    with building(spark, source_dir, release_dir) as build:
+        release = build.release
+        awards = release.read("fact_award").drop(*PORTAL_ID_COLUMNS)
+        captures = staging.stage_awards(*build.snapshot.read_feed(AWARD_TABLES))
+        widened = facts.with_portal_ids(awards.join(captures.select("internal_id", "ref_no"), "internal_id", "left"))
+        release.write("fact_award", widened.select(*facts.AWARD_FACT_COLUMNS))
+        _require_one_row_per_award(awards, release.read("fact_award"))
+        build.follow(["fact_award"])
 
     published = release.read("fact_award")
     kinds = published.groupBy(F.col("portal_id_kind").alias("metric")).agg(F.count("*").alias("v"))
     return stack([published.agg(F.lit("rows").alias("metric"), F.count("*").alias("v")), kinds])
 
 
-def _settled(spark: SparkSession, release_dir: str) -> Release:
-    release = Release(spark, release_dir)
-    release.finish_swaps()
-    release.require_settled()
-    return release
+def roll_back(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Serve the version before the current one again, and list its tables."""
+    Release(spark, release_dir).roll_back()
+    return names(spark, "table_name", Release(spark, release_dir).manifest.tables)
+
+
+def unused_files(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The folders and files of earlier versions that can go once no report reads them and no roll-back is wanted."""
+    return spark.createDataFrame(pa.table({"path": pa.array(Release(spark, release_dir).unused(), pa.string())}))
 
 
 def _require_one_row_per_award(awards: DataFrame, rows: DataFrame) -> None:

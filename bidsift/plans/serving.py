@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.operators.serving import VALUE_BANDS, value_band
 from bidsift.operators.tallies import labelled
-from bidsift.plans.build import CORE, DRILLDOWN, MARTS, SEARCH, Build, Stage
+from bidsift.plans.build import CORE, DRILLDOWN, MARTS, RISK, SEARCH, Stage, building
+from bidsift.plans.tables import Tables
 from bidsift.session import side_by_side
-from bidsift.sources.release import TABLE_ORDER, Release
-from bidsift.sources.snapshot import Snapshot
+from bidsift.sources.layouts import LAYOUTS, Layout
+from bidsift.sources.release import Draft, Release
 
 BUNDLED_SUMMARIES = (*MARTS.tables, "sum_state", "sum_state_unit", "sum_central", "sum_central_unit", "dq_report")
 
@@ -22,16 +25,34 @@ def build_drilldown_store(spark: SparkSession, release_dir: str, store_dir: str
     A drill-down into one buyer or vendor then reads one shard and joins nothing. The store replaces the release's own,
     unless a ``store_dir`` is given; the award lists of the explorer, buyers, vendors and states run on that alone.
     """
-    return _publish(spark, DRILLDOWN, release_dir, store_dir).read("awards_by_org")
+    if store_dir is None:
+        return _publish(spark, DRILLDOWN, release_dir).read("awards_by_org")
+    with _copying(spark, release_dir, store_dir, DRILLDOWN.needs) as (tables, store):
+        store.write("awards_by_org", tables.derive("awards_by_org"))
+        store.write("awards_by_vendor", store.read("awards_by_org"))
+    return store.read("awards_by_org")
+
+
+def build_risk_index(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Store the awards in tiers of risk score and value, each sorted by year, and list the tiers.
+
+    The red-flag explorer then opens tiers from the top only until its list is full. Later builds and changes keep
+    the index up to date.
+    """
+    least_value = F.get(F.lit([0, *VALUE_BANDS]), value_band()).cast("long").alias("least_value")
+    return _publish(spark, RISK, release_dir).read("awards_by_risk").groupBy("risk_score", least_value).agg(
+        F.count("*").alias("n_awards"), F.min("award_year").alias("first_year"), F.max("award_year").alias("last_year")
+    )
 
 
 def build_search_index(spark: SparkSession, release_dir: str) -> DataFrame:
     """Index the words of all awards and notices, and list each word's number of records and its first and last id.
 
-    Keyword searches on the release then find their matches in the index. Later builds keep it up to date.
+    Keyword searches on the release then read only the shards of their terms' words and records. Later builds and
+    changes keep the index up to date.
     """
     ids = F.col("internal_ids")
-    return _publish(spark, SEARCH, release_dir, None).read("word_index").groupBy("feed", "word").agg(
+    return _publish(spark, SEARCH, release_dir).read("word_index").groupBy("feed", "word").agg(
         F.sum(F.size(ids)).alias("n_records"),
         F.min(F.array_min(ids)).alias("first_id"),
         F.max(F.array_max(ids)).alias("last_id"),
@@ -44,34 +65,37 @@ def publish_summary_bundle(spark: SparkSession, release_dir: str, bundle_dir: st
     The rankings and the map run on it, though it holds no facts and no register data. Returns each table's rows, and
     for an ordered table the values of its leading column in the first and the last stored row.
     """
-    source, bundle = _open(spark, release_dir, BUNDLED_SUMMARIES), Release(spark, bundle_dir)
-    if any(bundle.location(table).exists() for table in CORE.tables):
-        raise FileExistsError(f"{bundle_dir} holds a release; a bundle needs a folder of its own")
-    tables, names = source.tables, (*BUNDLED_SUMMARIES, "regions")
-    with bundle.writing("bundle"):
+    names = (*BUNDLED_SUMMARIES, "regions")
+    with _copying(spark, release_dir, bundle_dir, BUNDLED_SUMMARIES) as (tables, bundle):
         side_by_side(spark, lambda name: bundle.write(name, getattr(tables, name)), names)
     return labelled("table_name", {name: _extent(name, bundle.read(name)) for name in names})
 
 
-def _open(spark: SparkSession, release_dir: str, needed: Sequence[str], resumes: str | None = None) -> Build:
-    """A release that has the needed tables and in which no other stage than the resumed one is unfinished."""
-    build = Build.open(spark, release_dir, release_dir)
-    if list(build.release.state.unfinished) != [resumes]:
-        build.release.require_settled()
-    side_by_side(spark, build.release.read, needed)
-    return build
+def _publish(spark: SparkSession, stage: Stage, release_dir: str) -> Release:
+    with building(spark, release_dir, release_dir) as build:
+        build.release.require(*stage.needs)
+        build.run(stage)
+    return build.release
 
 
-def _publish(spark: SparkSession, stage: Stage, release_dir: str, target_dir: str | None) -> Release:
-    build = _open(spark, release_dir, stage.needs, resumes=stage.name)
-    if target_dir:
-        build = Build(Snapshot(spark, release_dir), Release(spark, target_dir, base=build.release))
-    build.run(stage)
-    return build.release
+@contextmanager
+def _copying(
+    spark: SparkSession, release_dir: str, target_dir: str, needed: Sequence[str]
+) -> Iterator[tuple[Tables, Draft]]:
+    """The tables of a release that has the needed ones, and an empty next version of a folder of copies."""
+    tables, target = Tables.open(spark, release_dir), Release(spark, target_dir)
+    tables.release.require(*needed)
+    if any(map(target.has, CORE.tables)):
+        raise FileExistsError(f"{target_dir} holds a release; copies need a folder of their own")
+    with target.next_version() as draft:
+        draft.clear()
+        draft.manifest.n_shards = tables.release.manifest.n_shards
+        yield tables, draft
 
 
 def _extent(name: str, stored: DataFrame) -> DataFrame:
-    leading = F.col(TABLE_ORDER[name][0].removeprefix("-")) if name in TABLE_ORDER else F.lit(None)
+    layout = LAYOUTS.get(name, Layout())
+    leading = F.col(layout.order[0].removeprefix("-")) if layout.ranked else F.lit(None)
     rows = stored.select(leading.cast("string").alias("value"), "_metadata.file_name", "_metadata.row_index")
     place = F.struct("file_name", "row_index")
     return rows.agg(

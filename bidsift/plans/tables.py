@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from bidsift.functions import keys
 from bidsift.operators import (
-    crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, serving, skew, staging,
+    corrections, crosswalk, dedup, dimensions, facts, flags, hierarchy, marts, quality, serving, skew, staging, upkeep,
+    word_index,
 )
+from bidsift.operators.bloom import BloomFilter
 from bidsift.session import materialize
 from bidsift.sources.regions import regions_in_snapshot
-from bidsift.sources.release import STAGING_TABLES, Release
+from bidsift.sources.release import Release
 from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES
 from bidsift.sources.snapshot import Snapshot
 
+STAGING_TABLES = ("stg_award", "stg_tender")
+AWARD_MAPS = ("state_award", "central_award")
 MODEL_TABLES = ("dim_org", "dim_vendor", "fact_award", "fact_tender", "flag_award")
 VENDOR_FACTS = (
     "internal_id", "has_detail", "scraped_at", "org_name_raw", "winner_name_raw", "winner_addr_raw",
@@ -51,9 +55,7 @@ class Tables:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Tables:
         """The tables of a folder that holds a raw snapshot, a published release, or both."""
-        release = Release(spark, data_dir)
-        release.require_settled()
-        return cls(Snapshot(spark, data_dir), release)
+        return cls(Snapshot(spark, data_dir), Release(spark, data_dir))
 
     @staticmethod
     def names() -> list[str]:
@@ -87,7 +89,7 @@ class Tables:
 
     @publishable
     def fact_award(self) -> DataFrame:
-        return self._kept_captures.selectExpr(*facts.AWARD_FACT_COLUMNS)
+        return self._as_ruled(corrections.corrected, self._kept_captures.selectExpr(*facts.AWARD_FACT_COLUMNS))
 
     @publishable
     def fact_tender(self) -> DataFrame:
@@ -95,6 +97,10 @@ class Tables:
 
     @publishable
     def flag_award(self) -> DataFrame:
+        is_stored = self.is_published("fact_award") and self.is_published("fact_tender")
+        if is_stored and (notice_ids := BloomFilter.of(self.fact_tender, "tender_id")):
+            linked = flags.with_sifted_terms(self.fact_award, self.notice_collapse, notice_ids, self.hot_tenders)
+            return flags.with_score(linked).selectExpr(*flags.FLAG_TABLE_COLUMNS)
         return self._work_out_flags(self.fact_award).selectExpr(*flags.FLAG_TABLE_COLUMNS)
 
     # Summaries
@@ -109,7 +115,7 @@ class Tables:
 
     @publishable
     def sum_vendor(self) -> DataFrame:
-        return marts.by_vendor(self.fact_award)
+        return marts.by_vendor(self.fact_award, self._if_published("dim_vendor"))
 
     @publishable
     def sum_org(self) -> DataFrame:
@@ -125,7 +131,7 @@ class Tables:
 
     @publishable
     def sum_overview(self) -> DataFrame:
-        return marts.overview(self.fact_award, self.notice_ids, self.org_names)
+        return marts.overview(self.fact_award, self.notice_ids, self.org_names, self._if_published("dim_vendor"))
 
     @publishable
     def sum_value_quality(self) -> DataFrame:
@@ -143,7 +149,8 @@ class Tables:
 
     @publishable
     def state_award(self) -> DataFrame:
-        return hierarchy.place_in_states(self.stg_award).select("internal_id", "state", "unit")
+        placed = hierarchy.place_in_states(self.stg_award).select("internal_id", "state", "unit")
+        return self._as_ruled(corrections.without_removed, placed)
 
     @publishable
     def sum_state(self) -> DataFrame:
@@ -156,7 +163,8 @@ class Tables:
     @publishable
     def central_award(self) -> DataFrame:
         central_listings = self.award_listings.where(hierarchy.is_central())
-        return hierarchy.with_sub_unit(central_listings).select("internal_id", "sub_unit")
+        placed = hierarchy.with_sub_unit(central_listings).select("internal_id", "sub_unit")
+        return self._as_ruled(corrections.without_removed, placed)
 
     @publishable
     def sum_central(self) -> DataFrame:
@@ -179,16 +187,33 @@ class Tables:
     @publishable
     def awards_by_org(self) -> DataFrame:
         model = {name: getattr(self, name) for name in ("fact_award", "flag_award", "dim_org", "dim_vendor")}
-        awards = serving.served_awards(model, self.state_award, self.central_award)
-        return serving.sharded(awards, "org_id", self.fact_award.count())
+        return serving.served_awards(model, self.state_award, self.central_award)
 
     @publishable
     def awards_by_vendor(self) -> DataFrame:
-        return serving.sharded(self.awards_by_org, "vendor_id", self.awards_by_org.count())
+        return self.awards_by_org
+
+    @publishable
+    def awards_by_risk(self) -> DataFrame:
+        return serving.in_risk_tiers(self.with_flags(self.fact_award), *self.org_directory)
 
     @publishable
     def word_index(self) -> DataFrame:
-        return serving.word_index({"award": self.fact_award, "notice": self.fact_tender})
+        return word_index.postings(word_index.word_uses({"award": self.fact_award, "notice": self.fact_tender}))
+
+    @publishable
+    def word_grams(self) -> DataFrame:
+        return word_index.dictionary(self.word_index.select(*word_index.WORD).distinct())
+
+    # What lets a change of awards cost only what it changes
+
+    @publishable
+    def notice_terms(self) -> DataFrame:
+        return self.notice_collapse
+
+    @publishable
+    def award_tallies(self) -> DataFrame:
+        return upkeep.tallies(hierarchy.with_places(self.fact_award, *map(self._if_published, AWARD_MAPS)))
 
     # Views that are never published. Each takes the cheapest way that the folder allows.
 
@@ -270,6 +295,18 @@ class Tables:
             return self.fact_award.join(self.central_award, "internal_id", "left")
         return hierarchy.with_sub_unit(self._kept_captures)
 
+    @cached_property
+    def awards_with_office(self) -> DataFrame:
+        """All rows of ``fact_award`` with their procuring unit or sub-unit as ``office``, or null."""
+        if self.is_served:
+            placed = self.awards_by_org
+        elif self.is_published("fact_award"):
+            placed = hierarchy.with_places(self.fact_award, self.state_award, self.central_award)
+        else:
+            placed = hierarchy.with_state(hierarchy.with_sub_unit(self._kept_captures))
+            placed = placed.withColumn("unit", F.when(hierarchy.is_in_state(), F.col("unit")))
+        return placed.withColumn("office", F.coalesce("unit", "sub_unit"))
+
     @cached_property
     def companies(self) -> DataFrame:
         """The typed register, which only a snapshot has."""
@@ -295,8 +332,7 @@ class Tables:
         table = {"org_id": "awards_by_org", "vendor_id": "awards_by_vendor"}[key]
         if value is None:
             return self.release.read(table) if self.is_served else self.fact_award
-        awards = self.release.read_shard(table, value) if self.is_served else self.fact_award
-        return awards.where(F.col(key) == value)
+        return self.release.look_up(table, [value]) if self.is_served else self.fact_award.where(F.col(key) == value)
 
     @cached_property
     def is_served(self) -> bool:
@@ -315,6 +351,13 @@ class Tables:
         published = self.flag_award if org_id is None else self.flag_award.where(F.col("org_id").eqNullSafe(org_id))
         return awards.join(published.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
 
+    def _if_published(self, name: str) -> DataFrame | None:
+        return self.release.read(name) if self.is_published(name) else None
+
+    def _as_ruled(self, rule: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        """Rows from the raw tables, after the requests that the release has accepted."""
+        return rule(rows, self.release.read("correction_log")) if self.is_published("correction_log") else rows
+
     def _work_out_flags(self, awards: DataFrame) -> DataFrame:
         return flags.with_flags(awards, self.notice_collapse, self.hot_tenders)
 

@@ -66,7 +66,8 @@ def org_profile(spark: SparkSession, data_dir: str, *, org_id: str | None = None
 def org_flag_counts(spark: SparkSession, data_dir: str, *, org_id: str | None = None) -> DataFrame:
     """How many of an organisation's awards carry each of the ``COUNTED_FLAGS``; zeros if it has no awards."""
     tables = Tables.open(spark, data_dir)
-    counts = tables.flag_award.groupBy("org_id").agg(*(F.count_if(f"f_{flag}").alias(flag) for flag in COUNTED_FLAGS))
+    flagged = tables.awards_of("org_id", org_id) if tables.is_served else tables.flag_award
+    counts = flagged.groupBy("org_id").agg(*(F.count_if(f"f_{flag}").alias(flag) for flag in COUNTED_FLAGS))
     return narrowed(tables.org_names.select("org_id"), "org_id", org_id).join(counts, "org_id", "left").fillna(0)
 
 

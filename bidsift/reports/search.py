@@ -1,8 +1,8 @@
 """Finding awards, notices, vendors and organisations.
 
 Keywords are literal and case does not matter; with ``wildcards``, ``%`` and ``_`` work as in SQL.
-Literal searches use the release's word index if it has one. Lists are ranked on a few columns, and texts and
-names are looked up after the limit, for the listed rows only.
+Literal searches use the release's word index if it has one, and the explorer its risk index. Lists are ranked on a few
+columns, and texts and names are looked up after the limit, for the listed rows only.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from bidsift.functions.text import contains_all_terms, contains_keyword
 from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.flags import SCORED_FLAGS
 from bidsift.operators.ranking import Order, top
-from bidsift.operators.serving import SEARCHED_TEXTS, records_with_terms
+from bidsift.operators.word_index import FEED_TABLES, SEARCHED_TEXTS
 from bidsift.plans.tables import Tables, VendorTables
 from bidsift.reports.common import choose, for_display, largest_first, matching, riskiest_first
+from bidsift.reports.indexed import keyword_matches, riskiest_matches
 
 
 def red_flag_explorer(
@@ -39,17 +40,23 @@ def red_flag_explorer(
     required = [known[column] for column in choose("flag", flags, known)]
     tables = Tables.open(spark, data_dir)
 
-    awards = tables.awards_of("org_id").where(F.col("award_year").between(*years))
-    if tables.is_served:
-        awards = matching(awards, "org_name", org_keyword)
-    elif org_keyword and org_keyword.strip():
-        awards = awards.join(matching(tables.org_names, "org_name_raw", org_keyword), "org_id", "left_semi")
-    awards = tables.with_flags(awards).where(F.col("risk_score") >= min_score)
-    for flag in required:
-        awards = awards.where(flag.column)
+    def wanted(flagged: DataFrame) -> DataFrame:
+        awards = flagged.where(F.col("award_year").between(*years) & (F.col("risk_score") >= min_score))
+        for flag in required:
+            awards = awards.where(flag.column)
+        return matching(awards, "org_name", org_keyword) if "org_name" in awards.columns else awards
+
+    if tables.is_published("awards_by_risk"):
+        least_score = max(min_score, sum(flag.weight for flag in required))
+        awards = riskiest_matches(tables.release, wanted, least_score, limit)
+    else:
+        awards = tables.awards_of("org_id")
+        if not tables.is_served and org_keyword and org_keyword.strip():
+            awards = awards.join(matching(tables.org_names, "org_name_raw", org_keyword), "org_id", "left_semi")
+        awards = wanted(tables.with_flags(awards))
 
     listed = top(awards, riskiest_first(), limit)
-    if tables.is_served:
+    if "org_name" in listed.columns:
         listed = listed.withColumnRenamed("org_name", "organisation")
     else:
         if tables.is_published("fact_award"):
@@ -116,12 +123,11 @@ def org_search(
 
 
 def _best_matches(tables: Tables, feed: str, keywords: str, wildcards: bool, order: Order, limit: int) -> DataFrame:
-    records = tables.fact_award if feed == "award" else tables.fact_tender
     # A wildcard can stand for a space, and so reach across indexed words.
     if wildcards or not tables.is_published("word_index"):
-        return top(records.where(contains_all_terms(SEARCHED_TEXTS[feed], keywords, wildcards=wildcards)), order, limit)
-    found = records_with_terms(tables.release.read_shard("word_index", feed), keywords)
-    return _fetched(top(records.join(found, "internal_id"), order, limit).select("internal_id", "rank_no"), records)
+        has_terms = contains_all_terms(SEARCHED_TEXTS[feed], keywords, wildcards=wildcards)
+        return top(getattr(tables, FEED_TABLES[feed]).where(has_terms), order, limit)
+    return top(keyword_matches(tables.release, feed, keywords, order, limit), order, limit)
 
 
 def _fetched(listed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def central_top_awards(spark: SparkSession, data_dir: str, *, org_id: str | None
     tables = Tables.open(spark, data_dir)
     # Central awards without a sub-unit compete as one office, so every central body has a winner in some office.
     office = F.when(is_central(), F.coalesce("sub_unit", F.lit("")))
-    awards = narrowed(tables.awards_with_sub_unit, "org_id", org_id).withColumn("office", office)
+    awards = tables.awards_of("org_id", org_id) if tables.is_served else tables.awards_with_sub_unit
+    awards = narrowed(awards, "org_id", org_id).withColumn("office", office)
     winners = materialize(_largest_at_both_levels(awards, "org_id", "office", limit), "largest-awards")
     central_bodies = winners.where(F.isnotnull("office")).select("org_id").distinct()
 

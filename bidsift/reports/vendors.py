@@ -12,6 +12,7 @@ from bidsift.operators import crosswalk, marts
 from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.ranking import leaderboards, top_per_group
 from bidsift.operators.skew import first_peers
+from bidsift.operators.tallies import labelled
 from bidsift.plans.tables import Tables, VendorTables
 from bidsift.reports.common import PLAUSIBLE_YEARS, choose, for_display, largest_first, narrowed
 from bidsift.session import materialize
@@ -64,7 +65,7 @@ def incorporation_timing(spark: SparkSession, data_dir: str, *, vendor_id: str |
     companies = narrowed(tables.vendor_company, "vendor_id", vendor_id)
     companies = companies.where(crosswalk.is_unambiguous() & F.isnotnull("reg_date"))
     # However many awards a vendor has, it reaches the join with one row per day at most.
-    days = tables.fact_award.groupBy("vendor_id", F.to_date("contract_at").alias("day")).count()
+    days = tables.awards_of("vendor_id", vendor_id).groupBy("vendor_id", F.to_date("contract_at").alias("day")).count()
 
     age, awards = F.datediff("day", "reg_date"), F.col("count")
     timing = companies.join(days, "vendor_id", "left").groupBy("vendor_id", "cin", "reg_date").agg(
@@ -79,11 +80,17 @@ def awards_over_time(
     spark: SparkSession, data_dir: str, *, entity_id: str | None = None, years: tuple[int, int] = PLAUSIBLE_YEARS
 ) -> DataFrame:
     """Awards per listing year for vendors and for organisations, or for the one with ``entity_id``."""
-    awards = Tables.open(spark, data_dir).fact_award.where(F.col("award_year").between(*years))
-    if entity_id is not None:
-        awards = awards.where((F.col("vendor_id") == entity_id) | (F.col("org_id") == entity_id))
-    parties = awards.select("award_year", F.col("vendor_id").alias("vendor"), F.col("org_id").alias("org"))
-    entities = narrowed(parties.unpivot("award_year", None, "entity_kind", "entity_id"), "entity_id", entity_id)
+    tables, kinds = Tables.open(spark, data_dir), {"vendor": "vendor_id", "org": "org_id"}
+    if entity_id is not None and tables.is_served:
+        entities = labelled("entity_kind", {kind: tables.awards_of(key, entity_id) for kind, key in kinds.items()})
+        entities = entities.withColumn("entity_id", F.lit(entity_id))
+    else:
+        awards = tables.fact_award
+        if entity_id is not None:
+            awards = awards.where((F.col("vendor_id") == entity_id) | (F.col("org_id") == entity_id))
+        parties = awards.select("award_year", *kinds.values()).toDF("award_year", *kinds)
+        entities = narrowed(parties.unpivot("award_year", None, "entity_kind", "entity_id"), "entity_id", entity_id)
+    entities = entities.where(F.col("award_year").between(*years))
     return entities.groupBy("entity_kind", "entity_id", "award_year").agg(F.count("*").alias("awards"))
 
 

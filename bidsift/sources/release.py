@@ -1,202 +1,277 @@
-"""A release: one folder that holds the published tables as ``<table>.parquet``.
+"""A release: published Parquet tables in versioned folders, behind one pointer file.
 
-A release has one writer at a time. Beside the tables it may hold ``staging/``, the parsed captures of the last build;
-``serving/``, copies of the facts laid out for look-ups; ``swaps/``, the tables that jobs have replaced or retired;
-and ``_build.json``, which says whether a build is under way.
+``CURRENT`` names a version, and ``versions/<version>/manifest.json`` says in which versions' folders each of its tables
+lies. A job writes only what it changes into a new version's folder, and then rewrites the pointer. No table is ever
+overwritten, renamed or deleted, so a reader keeps the whole version that it opened, and a stopped job changes nothing.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.session import side_by_side
+from bidsift.sources.layouts import LAYOUTS, SHARD, Layout, any_of, shard_of, shard_of_file
 from bidsift.sources.scans import Scans
 from bidsift.sources.schemas import SourceError
 from bidsift.sources.storage import Location
 
-STAGING_TABLES = ("stg_award", "stg_tender")
-SERVING_TABLES = ("awards_by_org", "awards_by_vendor", "word_index")
-_SUBFOLDERS = dict.fromkeys(STAGING_TABLES, "staging") | dict.fromkeys(SERVING_TABLES, "serving")
-# A table with this column gets one folder for each of its values.
-SHARD = "shard"
-_RETIRED = ".retired"
-
-# The order of rows across all files of a summary. A leading minus sorts downwards.
-TABLE_ORDER = {
-    "sum_year": ("award_year",),
-    "sum_month": ("award_year", "award_month"),
-    "sum_risk": ("risk_score",),
-    "sum_value_quality": ("-n",),
-    "sum_value_anomaly": ("value_quality", "-contract_value_inr"),
-    "sum_state": ("-awards",),
-    "sum_central": ("-awards",),
-}
-# The order of rows inside each file, which costs no shuffle. It makes the facts a fifth smaller and lets
-# a look-up skip most of their pages.
-FILE_ORDER = {
-    "fact_award": ("org_id", "vendor_id"),
-    "flag_award": ("org_id", "vendor_id"),
-    "fact_tender": ("org_id",),
-    "dim_vendor": ("vendor_id",),
-    "sum_state_unit": ("state",),
-    "sum_central_unit": ("org_id",),
-    "awards_by_org": (SHARD, "org_id", "vendor_id"),
-    "awards_by_vendor": (SHARD, "vendor_id", "org_id"),
-    "word_index": (SHARD, "word"),
-}
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet in place of an earlier table, and return them as read from the new files."""
-    folder = Location(rows.sparkSession, path)
-    folder.require_replaceable(".parquet")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if SHARD in rows.columns:
-        writer = writer.partitionBy(SHARD).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
-    if SHARD in rows.columns and not _shards(folder):
-        # No rows make no shards, and so no file that holds the schema.
-        return write_table(rows.drop(SHARD).limit(0), path)
-    return rows.sparkSession.read.schema(rows.drop(SHARD).schema).parquet(path, recursiveFileLookup=True)
-
-
-def _shards(table: Location) -> dict[str, Location]:
-    prefix = f"{SHARD}="
-    return {folder.name.removeprefix(prefix): folder for folder in table.children() if folder.name.startswith(prefix)}
-
 
 @dataclass(frozen=True)
-class BuildState:
-    """The stages being written, whether ``dq_report`` is the short one, and where a refresh keeps the old keys."""
+class StoredTable:
+    """A table's columns, and for each version that holds a part of it, the files there that later ones replaced."""
+
+    types: dict[str, str]
+    is_sharded: bool
+    parts: dict[str, list[str]]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
+
 
-    unfinished: Sequence[str] = ()
+@dataclass
+class Manifest:
+    """One version's tables and their common number of shards, and the batches of changes that it has seen."""
+
+    previous: str | None = None
+    n_shards: int = 1
     brief_report: bool = False
-    refresh_baseline: str | None = None
+    batches: Sequence[int] = ()
+    tables: dict[str, StoredTable] = field(default_factory=dict)
 
+    @classmethod
+    def read(cls, version_folder: Location) -> Manifest:
+        fields = json.loads((version_folder / "manifest.json").read_text())
+        return cls(**{**fields, "tables": {name: StoredTable(**table) for name, table in fields["tables"].items()}})
 
-class Release:
-    """Reads, writes and swaps published tables. A table counts as published once its write has ended.
 
-    With a ``base``, the tables that this folder lacks are read from there.
-    """
+@dataclass(frozen=True)
+class Selection:
+    """Some values of one or more columns, and the shards in which rows with them lie. False if there are none."""
+
+    values: DataFrame
+    shards: Sequence[int]
 
-    def __init__(self, spark: SparkSession, path: str, base: Release | None = None) -> None:
+    def __bool__(self) -> bool:
+        return bool(self.shards)
+
+    def of(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The selected rows, or with ``left_anti`` the others. Null equals null."""
+        names = self.values.columns
+        wanted = self.values.toDF(*(f"_wanted_{name}" for name in names))
+        return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names], how)
+
+
+class Release:
+    """The version of a release that was current when this object was made. An absent folder has no tables."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Location(spark, str(path))
-        self._base = base
-        self._scans = Scans(lambda table: spark.read.parquet(self.location(table).uri, recursiveFileLookup=True))
-
-    def location(self, table: str) -> Location:
-        return (self.folder / _SUBFOLDERS[table] if table in _SUBFOLDERS else self.folder) / f"{table}.parquet"
+        self.version = self._current_version()
+        self.manifest = Manifest.read(self._versions / self.version) if self.version else Manifest()
+        self._scans = Scans(self._scan)
 
     def has(self, table: str) -> bool:
-        return self._holds(table) or bool(self._base and self._base.has(table))
+        return table in self.manifest.tables
+
+    def require(self, *tables: str) -> None:
+        """Raise ``SourceError`` unless all the tables are published."""
+        for table in tables:
+            if not self.has(table):
+                raise SourceError(f"table {table} is not published in {self.folder.uri}")
+
+    def columns(self, table: str) -> list[str]:
+        return list(self._stored(table).types)
 
     def read(self, table: str) -> DataFrame:
-        """A published table. Raises ``SourceError`` if it is absent or half written."""
-        if self._holds(table):
-            return self._scans[table]
-        if self._base:
-            return self._base.read(table)
-        raise SourceError(f"table {table} is not published in {self.folder.uri}")
-
-    def read_shard(self, table: str, key: str) -> DataFrame:
-        """The rows of the one shard whose name the key begins with. No other shard's files are even listed."""
-        for name, folder in _shards(self.location(table)).items():
-            if key.startswith(name):
-                return self.spark.read.parquet(folder.uri)
-        return self.read(table).limit(0)
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Publish rows in place of an earlier table of that name, and return them as published."""
-        self._scans.pop(table, None)
-        self._scans[table] = write_table(_in_stored_order(table, rows), self.location(table).uri)
+        """A published table. Raises ``SourceError`` if there is none of that name."""
         return self._scans[table]
 
-    @property
-    def state(self) -> BuildState:
-        file = self.folder / "_build.json"
-        try:
-            return BuildState(**json.loads(file.read_text())) if file.exists() else BuildState()
-        except json.JSONDecodeError:
-            # Its writer was stopped, and there is no telling at which stage.
-            return BuildState(unfinished=["core"])
-
-    def note(self, **changes: object) -> None:
-        """Change fields of the ``state``."""
-        (self.folder / "_build.json").write_text(json.dumps(asdict(replace(self.state, **changes))))
+    def files(self, table: str, shards: Collection[int] | None = None) -> list[str]:
+        """The Parquet files of a table, for any reader. Of a sharded table, optionally just some shards."""
+        stored = self._stored(table)
+        if not stored.is_sharded:
+            pattern = "part-*"
+        elif shards is None:
+            pattern = "part-*" if self._layout(table).bucketed else "*/part-*"
+        else:
+            pattern = self._layout(table).file_pattern(shards)
+        return [
+            file
+            for version, replaced in stored.parts.items()
+            for file in (self._versions / version / table).matching(pattern)
+            if _short_name(file) not in replaced
+        ]
 
-    @contextmanager
-    def writing(self, *stages: str) -> Iterator[None]:
-        """Keep readers away while these stages are overwritten in place, and for good if the block is stopped."""
-        self.note(unfinished=sorted({*self.state.unfinished, *stages}))
-        yield
-        self.note(unfinished=[stage for stage in self.state.unfinished if stage not in stages])
+    def read_files(self, table: str, files: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored(table).schema).parquet(*files)
+
+    def shards_of(self, keys: Sequence[int] | Sequence[str]) -> set[int]:
+        """The shards of a few keys, worked out without a job."""
+        listed = self.spark.createDataFrame(pa.table({"key": pa.array(keys, None if keys else pa.int64())}))
+        return {shard for (shard,) in listed.select(shard_of("key", self.manifest.n_shards)).collect()}
+
+    def look_up(self, table: str, keys: Sequence[int] | Sequence[str]) -> DataFrame:
+        """The rows with a few values of the table's key. Only their shards are opened, and of those only some pages."""
+        rows = self.read_files(table, self.files(table, self.shards_of(keys)))
+        return rows.where(F.col(LAYOUTS[table].key).isin(*keys))
+
+    def select(self, rows: DataFrame, *columns: str, shard: Column | str | None = None) -> Selection:
+        """The values that any number of stored rows have in some columns.
+
+        Their shards follow from the first column, from the column named as ``shard``, or from that expression.
+        """
+        number = shard if isinstance(shard, Column) else shard_of(shard or columns[0], self.manifest.n_shards)
+        return Selection(rows.select(*columns), rows.agg(F.collect_set(number)).first()[0])
+
+    def rows(self, table: str, selection: Selection) -> DataFrame:
+        """The selected rows of a table, from just the shards that can hold them."""
+        return selection.of(self.read_files(table, self.files(table, selection.shards)))
+
+    def unused(self) -> list[str]:
+        """The folders and files of earlier versions and of stopped jobs that this version does not need."""
+        unused = []
+        for version in (folder for folder in self._versions.children() if folder.name < (self.version or "")):
+            for folder in version.children():
+                parts = self.manifest.tables[folder.name].parts if self.has(folder.name) else {}
+                if version.name in parts:
+                    unused += [file for file in _all_files(folder) if _short_name(file) in parts[version.name]]
+                else:
+                    unused.append(folder.absolute)
+        return unused
 
     @contextmanager
-    def swapping(self, retire: Iterable[str] = ()) -> Iterator[Release]:
-        """Replace tables, all or none, by those that the block writes to the release it is given.
+    def next_version(self) -> Iterator[Draft]:
+        """Publish what the block does to the draft, all at once, if it ends without an error.
 
-        That one lies beside this and is based on it. Until the block has ended without an error this release is
-        untouched. Replaced tables, and those to ``retire``, are kept under ``swaps/<run>/old`` for rolling back.
+        A release has one writer at a time: raises ``SourceError`` if another job has published in the meantime.
         """
-        run = self.folder / "swaps" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        yield Release(self.spark, (run / "new").uri, base=self)
-        for table in retire:
-            if self.location(table).exists():
-                (run / "new" / f"{table}{_RETIRED}").touch()
-        (run / "APPROVED").touch()
-        self.finish_swaps()
-
-    def swap_in(self, tables: Mapping[str, DataFrame], verify: Callable[[Release], None] | None = None) -> None:
-        """Swap in model tables unless ``verify`` raises. The serving copies would be out of date, and are retired."""
-        with self.swapping(retire=SERVING_TABLES) as candidate:
-            side_by_side(self.spark, lambda name: candidate.write(name, tables[name]), tables)
-            if verify:
-                verify(candidate)
-
-    def finish_swaps(self) -> None:
-        """Carry out approved swaps, including one that was stopped between two of its renames."""
-        for run, new in self._unfinished_swaps():
-            table = new.name.rpartition(".")[0]
-            live = self.location(table)
-            self._scans.pop(table, None)
-            if live.exists():
-                live.move_to(run / "old" / live.name)
-            new.move_to(run / new.name if new.name.endswith(_RETIRED) else live)
-
-    def require_settled(self) -> None:
-        """Raise ``SourceError`` while a swap or a build is half done, when old and new tables do not fit together."""
-        if self._unfinished_swaps() or self.state.unfinished:
-            raise SourceError(f"a job on {self.folder.uri} is unfinished; if it has stopped, run it again")
-
-    def _holds(self, table: str) -> bool:
-        return table in self._scans or self.location(table).is_complete()
-
-    def _unfinished_swaps(self) -> list[tuple[Location, Location]]:
-        approved = (run for run in (self.folder / "swaps").children() if (run / "APPROVED").exists())
-        return [
-            (run, new)
-            for run in approved
-            for entry in (run / "new").children()
-            for new in (entry.children() if entry.name in _SUBFOLDERS.values() else [entry])
-        ]
+        draft = Draft(self)
+        yield draft
+        if self._current_version() != self.version:
+            raise SourceError(f"another job has changed {self.folder.uri} in the meantime; run this one again")
+        (self._versions / draft.version / "manifest.json").write_text(json.dumps(asdict(draft.manifest), indent=1))
+        self._point_to(draft.version)
+
+    def roll_back(self) -> None:
+        """Serve the version before this one again. Raises ``SourceError`` if there is none, or none any more."""
+        if not self.manifest.previous or not (self._versions / self.manifest.previous / "manifest.json").exists():
+            raise SourceError(f"{self.folder.uri} has no earlier version")
+        self._point_to(self.manifest.previous)
+
+    @property
+    def _versions(self) -> Location:
+        return self.folder / "versions"
+
+    def _point_to(self, version: str) -> None:
+        (self.folder / "CURRENT").write_text(f"{version}\n")
+
+    def _current_version(self) -> str | None:
+        pointer = self.folder / "CURRENT"
+        if not pointer.exists():
+            return None
+        with suppress(Py4JJavaError):
+            if (text := pointer.read_text()).endswith("\n"):
+                return text.strip()
+        # Some file systems show a file while it is written. The pointer is then on its way to the newest whole version.
+        for version in reversed(self._versions.children()):
+            with suppress(Py4JJavaError, json.JSONDecodeError):
+                Manifest.read(version)
+                return version.name
+        return None
+
+    def _stored(self, table: str) -> StoredTable:
+        self.require(table)
+        return self.manifest.tables[table]
+
+    def _layout(self, table: str) -> Layout:
+        return LAYOUTS.get(table, Layout())
+
+    def _scan(self, table: str) -> DataFrame:
+        stored = self._stored(table)
+        folders = f"{self._versions.absolute}/{any_of(list(stored.parts))}/{table}"
+        rows = self._layout(table).scan(self.spark, folders, stored.schema, self.manifest.n_shards)
+        replaced = [file for files in stored.parts.values() for file in files]
+        return rows.where(~_file_of_row().isin(replaced)) if replaced else rows
+
+
+class Draft(Release):
+    """The next version of a release. It begins with the tables of its ``base``, and each may be changed once."""
+
+    def __init__(self, base: Release) -> None:
+        self.spark, self.folder, self.base = base.spark, base.folder, base
+        self.version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self.manifest = replace(base.manifest, previous=base.version, tables=dict(base.manifest.tables))
+        self._scans = Scans(self._scan)
+
+    def clear(self) -> None:
+        """Begin without tables."""
+        self.manifest.tables.clear()
+        self._scans.clear()
+
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Make the rows the whole table."""
+        self._add_part(table, rows, {})
+
+    def patch(self, table: str, selection: Selection, rows: DataFrame, shard: Column | None = None) -> None:
+        """Put the rows, which must be among the selected, in place of all selected ones. Other files stay as they are.
+
+        ``shard`` is the expression by which a table without a key is sharded.
+        """
+        if not self.has(table):
+            self.write(table, rows)
+        elif selection:
+            files = self._files_to_rewrite(table, selection)
+            merged = selection.of(self.read_files(table, files), "left_anti").union(rows.select(*self.columns(table)))
+            merged = merged if shard is None else merged.withColumn(SHARD, shard)
+            self._add_part(table, merged, self._parts_without(table, files))
+
+    def _files_to_rewrite(self, table: str, selection: Selection) -> list[str]:
+        """Shards of one file are taken whole, so that new rows make no small files. Larger ones are searched."""
+        files = self.files(table, selection.shards)
+        if self._layout(table).ranked or len(files) == len(set(map(shard_of_file, files))):
+            return files
+        holders = selection.of(self.read_files(table, files).withColumn("_file", _file_of_row()))
+        holding = set(holders.agg(F.collect_set("_file")).first()[0])
+        return [file for file in files if _short_name(file) in holding]
+
+    def _parts_without(self, table: str, files: Sequence[str]) -> dict[str, list[str]]:
+        """The parts of a table without some files. Patches of which nothing is left are forgotten."""
+        parts = {}
+        for version, earlier in self._stored(table).parts.items():
+            now = [_short_name(file) for file in files if f"/{version}/" in file]
+            folder, replaced = self._versions / version / table, earlier + now
+            if not (parts and now and set(map(_short_name, _all_files(folder))) <= set(replaced)):
+                parts[version] = replaced
+        return parts
+
+    def _add_part(self, table: str, rows: DataFrame, parts: dict[str, list[str]]) -> None:
+        layout = self._layout(table)
+        layout.write(rows, (self._versions / self.version / table).absolute, self.manifest.n_shards)
+        types = {name: kind for name, kind in rows.dtypes if name != SHARD}
+        is_sharded = bool(layout.key) or SHARD in rows.columns
+        self.manifest.tables[table] = StoredTable(types, is_sharded, {**parts, self.version: []})
+        self._scans.pop(table, None)
+
+
+def _all_files(folder: Location) -> list[str]:
+    return folder.matching("part-*") or folder.matching("*/part-*")
 
 
-def _in_stored_order(table: str, rows: DataFrame) -> DataFrame:
-    if table in TABLE_ORDER:
-        return rows.orderBy(*map(_sort_key, TABLE_ORDER[table]))
-    order = [column for column in FILE_ORDER.get(table, ()) if column in rows.columns]
-    return rows.sortWithinPartitions(order) if order else rows
+def _short_name(file: str) -> str:
+    """A file's folder and name. Spark makes the name unique to the job, and the folder tells the shards apart."""
+    return "/".join(file.split("/")[-2:])
 
 
-def _sort_key(name: str) -> Column:
-    return F.desc(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+def _file_of_row() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2)

@@ -6,10 +6,10 @@ from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What Spark and its committers leave in an output folder beside the part files.
-_BOOKKEEPING = "_*,.*.crc,.spark-staging-*,shard=*"
+_BOOKKEEPING = "_*,.*.crc,.spark-staging-*"
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,11 @@ class Location:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def absolute(self) -> str:
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)
@@ -63,6 +68,11 @@ class Location:
         entries = files.listStatus(path) if files.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a glob pattern, in name order."""
+        files, path = (self / pattern)._resolve()
+        return [entry.getPath().toString() for entry in files.globStatus(path) or []]
+
     def require_replaceable(self, suffix: str) -> None:
         """Raise ``FileExistsError`` unless overwriting would replace nothing but an earlier output of this kind."""
         files, path = self._resolve()
@@ -76,17 +86,13 @@ class Location:
         if not replaceable:
             raise FileExistsError(f"{self.uri} holds more than an earlier output and is not overwritten")
 
-    def touch(self) -> None:
-        self.write_text("")
-
-    def move_to(self, target: Location) -> None:
-        """Rename to a place that is still free."""
-        files, path = self._resolve()
-        _, destination = target._resolve()
-        files.mkdirs(destination.getParent())
-        if files.exists(destination) or not files.rename(path, destination):
-            raise OSError(f"cannot move {self.uri} to {target.uri}")
-
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet in place of an earlier table, and return them as read from the new files."""
+    Location(rows.sparkSession, path).require_replaceable(".parquet")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.operators.ranking import best_per_group
-from bidsift.sources.release import write_table
 from bidsift.sources.schemas import SourceError
-from bidsift.sources.storage import Location
+from bidsift.sources.storage import Location, write_table
 
 MIN_CHANGES_TO_COMPACT = 16
 

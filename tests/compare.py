@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cache
@@ -12,6 +13,7 @@ from threading import Lock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,20 @@ def exported(folder: Path) -> list[dict[str, str]]:
 
 
 def published(release_dir: str | Path) -> dict[str, Counter]:
-    """The rows of every table in a release, read without Spark."""
-    tables = Path(release_dir).glob("*.parquet")
-    return {table.stem: Counter(duckdb.sql(f"FROM '{table}/**/*.parquet'").fetchall()) for table in tables}
+    """The rows of every table in a release's current version, read without Spark or the library."""
+    versions = Path(release_dir, "versions")
+    manifest = versions / Path(release_dir, "CURRENT").read_text().strip() / "manifest.json"
+    tables = {}
+    for table, stored in json.loads(manifest.read_text())["tables"].items():
+        files = (
+            file
+            for version, replaced in stored["parts"].items()
+            for file in (versions / version / table).rglob("part-*")
+            if f"{file.parent.name}/{file.name}" not in replaced
+        )
+        rows = (row.values() for file in files for row in pq.ParquetFile(file).read().to_pylist())
+        tables[table] = Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in rows)
+    return tables
 
 
 class Expected:

@@ -1,17 +1,18 @@
 from __future__ import annotations
 
 import os
-import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from bidsift.plans.build import build_release
+from bidsift.plans import build
 from bidsift.session import get_session
+from bidsift.sources.layouts import SHARDS_SETTING
 from tests.builders import write_snapshot
 from tests.odd_rows import odd_snapshot_rows
+from tests.releases import copy_of
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +47,7 @@ def sample_dir() -> str:
 def sample_release(spark, sample_dir, tmp_path_factory) -> str:
     """The release built from ``sample_dir``. Tests must not change it."""
     folder = str(tmp_path_factory.mktemp("sample-release"))
-    build_release(spark, sample_dir, folder)
+    build.build_release(spark, sample_dir, folder)
     return folder
 
 
@@ -60,12 +61,21 @@ def odd_dir(tmp_path_factory) -> str:
 def odd_release(spark, odd_dir, tmp_path_factory) -> str:
     """The release built from ``odd_dir``. Tests must not change it."""
     folder = str(tmp_path_factory.mktemp("odd-release"))
-    build_release(spark, odd_dir, folder)
+    build.build_release(spark, odd_dir, folder)
     return folder
 
 
 @pytest.fixture(scope="session")
-def plain_release(odd_release, tmp_path_factory) -> str:
+def plain_release(spark, odd_release, tmp_path_factory) -> str:
     """``odd_release`` without its serving copies. Tests must not change it."""
-    folder = tmp_path_factory.mktemp("plain") / "release"
-    return str(shutil.copytree(odd_release, folder, ignore=shutil.ignore_patterns("serving")))
+    return copy_of(spark, odd_release, tmp_path_factory.mktemp("plain") / "release", build.DRILLDOWN.tables)
+
+
+@pytest.fixture(scope="session")
+def indexed_release(spark, sample_dir, tmp_path_factory) -> str:
+    """The release of ``sample_dir`` in 16 shards and with both indexes. Tests must not change it."""
+    folder, session = str(tmp_path_factory.mktemp("indexed-release")), spark.newSession()
+    session.conf.set(SHARDS_SETTING, "16")
+    with build.building(session, sample_dir, folder) as job:
+        job.rebuild([*build.DATA_STAGES[1:-1], build.DRILLDOWN, build.UPKEEP, build.SEARCH, build.RISK])
+    return folder

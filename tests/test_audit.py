@@ -13,6 +13,7 @@ from bidsift.plans import audit
 from bidsift.sources.release import Release
 from tests.builders import NO_PAGE, award, notice, write_snapshot
 from tests.compare import bag
+from tests.releases import copy_of, publish
 
 DAMAGE = {
     "tiers_present": ("sum_value_quality", lambda rows: rows.limit(4)),
@@ -32,13 +33,13 @@ def failed(report) -> set[str]:
 def test_each_check_catches_its_own_damage(spark, odd_release, tmp_path, check):
     folder = str(shutil.copytree(odd_release, tmp_path / "release"))
     table, change = DAMAGE[check]
-    Release(spark, folder).write(table, change(Release(spark, odd_release).read(table)))
+    publish(spark, folder, **{table: change(Release(spark, odd_release).read(table))})
     assert failed(audit.audit_release(spark, folder)) == {check}
 
 
 def test_missing_and_corrupt_files_fail_only_the_checks_that_need_them(spark, odd_release, tmp_path):
-    folder = shutil.copytree(odd_release, tmp_path / "release", ignore=shutil.ignore_patterns("sum_value_quality*"))
-    for file in Path(folder, "flag_award.parquet").glob("part-*"):
+    folder = copy_of(spark, odd_release, tmp_path / "release", ["sum_value_quality"])
+    for file in Path(folder).glob("versions/*/flag_award/part-*"):
         file.write_bytes(b"not Parquet")
     report = audit.audit_release(spark, str(folder))
     assert report.count() == 7

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,11 +12,12 @@ import pytest
 from bidsift.plans import build
 from bidsift.reports.search import red_flag_explorer
 from bidsift.sources.csv_files import export_csv
-from bidsift.sources.release import Release
+from bidsift.sources.release import Draft, Release
 from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
 from bidsift.sources.snapshot import Snapshot
 from tests.builders import EMAIL, SCRAPED, award, notice, write_snapshot
-from tests.compare import published
+from tests.compare import bag, published
+from tests.releases import copy_of
 
 
 def contents(folder) -> dict[Path, bytes]:
@@ -26,8 +26,9 @@ def contents(folder) -> dict[Path, bytes]:
 
 def test_a_release_has_all_tables_and_no_e_mail_address(odd_release):
     tables = published(odd_release)
-    assert len(tables.keys() - {"regions"}) == 22
-    assert EMAIL not in repr((tables, published(Path(odd_release) / "staging")))
+    unlisted = {"regions", *build.STAGING_TABLES, *build.DRILLDOWN.tables, *build.UPKEEP.tables}
+    assert len(tables.keys() - unlisted) == 22
+    assert EMAIL not in repr(tables)
 
 
 def test_every_id_in_a_fact_is_in_its_dimension(spark, odd_release):
@@ -46,22 +47,19 @@ def test_a_stopped_build_over_another_release_reruns_to_a_clean_one(
 ):
     folder = str(shutil.copytree(sample_release, tmp_path / "release"))
     sources = contents(odd_dir)
-    write = Release.write
+    write = Draft.write
 
     def stop_halfway(release, table, rows):
         if table != "flag_award":
             return write(release, table, rows)
         write(release, table, rows.limit(5))
-        Path(release.location(table).uri, "_SUCCESS").unlink()
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Release, "write", stop_halfway)
+        patch.setattr(Draft, "write", stop_halfway)
         build.build_release(spark, odd_dir, folder)
-    assert not Release(spark, folder).has("flag_award")
-    for reader in (red_flag_explorer, partial(build.build_summary_marts, release_dir=folder)):
-        with pytest.raises(SourceError, match="unfinished"):
-            reader(spark, folder)
+    assert published(folder) == published(sample_release)
+    assert bag(red_flag_explorer(spark, folder)) == bag(red_flag_explorer(spark, sample_release))
 
     build.build_release(spark, odd_dir, folder)
     assert published(folder) == published(odd_release)
@@ -69,15 +67,13 @@ def test_a_stopped_build_over_another_release_reruns_to_a_clean_one(
 
 
 def test_later_stages_read_the_published_model_and_leave_it_alone(spark, odd_release, tmp_path):
-    folder = tmp_path / "release"
-    for table in build.CORE.tables:
-        shutil.copytree(f"{odd_release}/{table}.parquet", folder / f"{table}.parquet")
-    model_files = contents(folder)
+    whole = published(odd_release)
+    folder = copy_of(spark, odd_release, tmp_path / "release", whole.keys() - build.CORE.tables)
+    model_files = contents(f"{folder}/versions")
 
     build.build_summary_marts(spark, str(tmp_path / "no-raw-tables"), str(folder))
     build.dq_report(spark, str(tmp_path / "no-raw-tables"), str(folder))
     assert model_files.items() <= contents(folder).items()
-    whole = published(odd_release)
     built = (*build.CORE.tables, *build.MARTS.tables, "dq_report")
     assert published(folder) == {table: whole[table] for table in built}
 
@@ -87,17 +83,16 @@ def test_a_hierarchy_comes_from_its_source_and_not_from_older_staging(spark, odd
     folder = str(shutil.copytree(odd_release, tmp_path / "release"))
     with pytest.raises(SourceError, match="missing"):
         job(spark, str(tmp_path / "nowhere"), folder)
-    Release(spark, folder).require_settled()
+    assert published(folder) == published(odd_release)
     source = write_snapshot(tmp_path / "source", awards=[award(1), award(2, portal_type="central")])
     assert job(spark, source, folder).where("metric LIKE '%award rows'").first().v == 1
-    assert published(f"{folder}/serving") != published(f"{odd_release}/serving")
+    assert published(folder)["awards_by_org"] != published(odd_release)["awards_by_org"]
 
 
 def test_a_build_retires_the_stages_that_it_does_not_rebuild(spark, odd_release, tmp_path):
     folder = shutil.copytree(odd_release, tmp_path / "release")
     build.build_core_model(spark, write_snapshot(tmp_path / "source", awards=[award(1)]), str(folder))
-    assert set(published(folder)) == {*build.CORE.tables, "dq_report"}
-    assert published(folder / "serving") == {}
+    assert set(published(folder)) == {*build.STAGING_TABLES, *build.CORE.tables, "dq_report"}
     assert red_flag_explorer(spark, str(folder), flags=[]).count() == 1
 
 

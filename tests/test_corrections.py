@@ -7,12 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from bidsift.operators import marts
-from bidsift.plans.build import build_release
-from bidsift.plans.corrections import correct_release
+from bidsift.operators import upkeep
+from bidsift.plans.build import build_core_model, build_release, build_summary_marts
+from bidsift.plans.corrections import carry_corrections_forward, correct_release
 from bidsift.reports.search import red_flag_explorer
 from bidsift.sources.release import Release
-from tests.builders import award, notice, write_snapshot
+from tests.builders import SCRAPED, award, notice, write_snapshot
 from tests.compare import bag, published
 
 REQUEST = "internal_id long, action string, corrected_text string, note string"
@@ -39,7 +39,7 @@ def folder(releases, tmp_path) -> str:
 def test_all_tables_follow_after_a_stop_and_a_repeat_changes_nothing(spark, releases, folder, monkeypatch):
     requests = spark.createDataFrame([*REQUESTS, REQUESTS[0], (99, "remove", None, None)], REQUEST)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(marts, "by_org", lambda *arguments: 1 / 0)
+        patch.setattr(upkeep, "figures", lambda *arguments: 1 / 0)
         correct_release(folder, requests)
     assert published(folder) == published(releases["faulty"])
 
@@ -50,7 +50,7 @@ def test_all_tables_follow_after_a_stop_and_a_repeat_changes_nothing(spark, rele
     }
     corrected, sound = published(folder), published(releases["sound"])
     assert {table for table in corrected if corrected[table] != sound.get(table)} == {
-        "fact_award", "correction_log", "award_note",
+        "stg_award", "fact_award", "correction_log", "award_note",
     }
     assert bag(red_flag_explorer(spark, folder, flags=[])) == bag(red_flag_explorer(spark, releases["sound"], flags=[]))
     log = Release(spark, folder).read("correction_log").select("internal_id", "value_before", "value_after", "applied")
@@ -70,3 +70,50 @@ def test_unusable_requests_change_nothing(spark, releases, folder, faulty):
     with pytest.raises(ValueError, match="request needs|more than one"):
         correct_release(folder, spark.createDataFrame([*REQUESTS, faulty], REQUEST))
     assert published(folder) == published(releases["faulty"])
+
+
+def test_a_correction_can_be_restored_and_a_named_request_never_applies_twice(spark, folder):
+    def corrected_to(*requests):
+        rows = spark.createDataFrame(requests, "corrected_text string, request_id string")
+        remaining = correct_release(folder, rows.selectExpr("*", "2 AS internal_id", "'correct' AS action"))
+        return remaining.where("internal_id = 2").first().contract_value_inr, len(published(folder)["correction_log"])
+
+    first, second = ("1000", None), ("2000", "ticket 7")
+    assert [corrected_to(request) for request in (first, second, first)] == [(1_000, 1), (2_000, 2), (1_000, 3)]
+    assert corrected_to(first) == corrected_to(second) == corrected_to(first, second) == (1_000, 3)
+
+
+def test_summaries_keep_the_dimensions_names_and_counts_after_removals(spark, tmp_path):
+    awards = [award(1, winner="ALPHA Builders"), award(2, winner="Alpha Builders"), award(3, winner="Once Only")]
+    source, folder = write_snapshot(tmp_path / "source", awards=awards), str(tmp_path / "release")
+    build_summary_marts(spark, source, folder)
+    correct_release(folder, spark.createDataFrame([(1, "remove"), (3, "remove")], ["internal_id", "action"]))
+    maintained, read = published(folder), Release(spark, folder).read
+    assert read("sum_overview").first().total_vendors == 2
+    assert [row.vendor_name for row in read("sum_vendor").collect()] == ["ALPHA Builders"]
+    build_summary_marts(spark, source, folder)
+    assert published(folder) == maintained
+
+
+def test_requests_follow_their_awards_through_refreshes(spark, folder, tmp_path):
+    def again(number, **changes):
+        return award(10 + number, tender_id=f"2021_PWD_{number}_1", scraped_at=SCRAPED.replace(month=6), **changes)
+
+    correct_release(folder, spark.createDataFrame(REQUESTS, REQUEST))
+    # The corrected award has a later copy, the annotated one has gone, and the removed one is back under a new id.
+    captures = [award(1, value=MISREAD), again(1, value=MISREAD), again(3)]
+    newer = write_snapshot(tmp_path / "newer", awards=captures, notices=[notice(1)], companies=None)
+    assert set(bag(carry_corrections_forward(spark, newer, folder))) == {
+        (1, "correct", 11, True, True, 5_000_000, "clean", 2, 1, 5_000_000),
+        (2, "annotate", None, False, False, None, None, None, None, None),
+        (3, "remove", 13, True, False, None, None, None, 1, 5_000_000),
+    }
+    assert {row[0] for row in published(folder)["state_award"]} == {1, 11}
+
+    newest = write_snapshot(tmp_path / "newest", awards=[*captures[1:], again(2)], companies=None)
+    build_core_model(spark, newest, folder)
+    assert set(published(folder)["award_note"]) == {
+        (11, "correct", Decimal("0.50"), "50,00,000", None), (12, "annotate", None, None, "checked"),
+    }
+    values = Release(spark, folder).read("fact_award").select("internal_id", "contract_value_inr")
+    assert dict(values.collect()) == {11: 5_000_000, 12: 500_000}

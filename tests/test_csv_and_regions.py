@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import csv
 import json
-import shutil
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from bidsift.plans import ingest
 from bidsift.reports import anomalies, states
 from bidsift.sources.csv_files import export_csv, read_export, read_register_csv
-from bidsift.sources.release import write_table
+from bidsift.sources.csv_records import fixed_splits, read_records
 from bidsift.sources.schemas import RAW_SCHEMAS, SourceError
+from bidsift.sources.storage import write_table
 from tests.builders import company
 from tests.compare import bag, expected, exported
 from tests.odd_rows import odd_snapshot_rows
+from tests.releases import copy_of
 
 PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "₹", "null", "\\N"]
 AWKWARD_TEXTS = [None, *sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})]
@@ -104,10 +105,40 @@ def test_register_cells_neither_shift_columns_nor_split_rows(spark, tmp_path, li
 def test_one_register_file_with_another_header_is_rejected(spark, tmp_path, header):
     write_register(tmp_path / "a.csv", [company("U1", "ALPHA")])
     write_register(tmp_path / "b.csv", [company("U2", "BETA")], header)
-    with pytest.raises(Py4JJavaError, match="CSV header"):
+    with pytest.raises(SourceError, match="CSV header"):
         read_register_csv(spark, str(tmp_path)).select("company_name").collect()
 
 
+def cut_every(spark, n_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_loads_unchanged_in_many_tasks(spark, tmp_path, line_end):
+    names = [*random.Random(1).sample(AWKWARD_TEXTS, 400), f'looks,"like",rows{line_end}' * 400, "x" * 7_000, "last"]
+    companies = [company(f"U{n}", name, registered_office_address=f"a{line_end}" * 9) for n, name in enumerate(names)]
+    file = write_register(tmp_path / "register.csv", companies, line_end=line_end)
+    register = read_register_csv(cut_every(spark, 3_001), file)
+    assert len(register.inputFiles()) > 10
+    assert bag(register.select("corporate_identification_number", "company_name", "registered_office_address")) == {
+        (f"U{n}", name or None, f"a{line_end}" * 9): 1 for n, name in enumerate(names)
+    }
+
+
+def test_stray_quotes_blank_lines_and_a_cut_off_cell_do_not_upset_the_borders(spark, tmp_path):
+    kinds = ['5" pipe,{}', '"two\nlines"x",{}', '{},"\n\n""\n"', 'a"b"c",""{}']
+    records = [*(random.Random(n).choice(kinds).format(n) for n in range(300)), '"never\nclosed']
+    (tmp_path / "odd.csv").write_text("\n".join(["head", "", *records]))
+    session = cut_every(spark, 499)
+    with fixed_splits(session):
+        headers, found = read_records(session, [str(tmp_path / "odd.csv")], "\n")
+        assert (list(headers.values()), bag(found)) == (["head"], {(record,): 1 for record in records})
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_missing_register_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="absent.csv"):
         read_register_csv(spark, str(tmp_path / "absent.csv"))
@@ -122,7 +153,7 @@ def test_regions_may_come_from_a_geojson_file(spark, odd_dir, odd_release, tmp_p
 
 def test_without_a_map_all_states_are_listed_as_off_it(spark, odd_dir, odd_release, tmp_path):
     with_awards = {(row["region"], False) for row in expected(odd_dir).rows("state_regions")}
-    unmapped = str(shutil.copytree(odd_release, tmp_path / "release", ignore=shutil.ignore_patterns("regions*")))
+    unmapped = copy_of(spark, odd_release, tmp_path / "release", ["regions"])
     for folder, boundary_file in ((unmapped, None), (odd_release, str(tmp_path / "absent.geojson"))):
         regions = states.region_rollup(spark, folder, boundary_file=boundary_file)
         assert set(bag(regions.select("region", "on_map"))) == with_awards

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import shutil
-from pathlib import Path
 
 import pytest
 
 from bidsift.operators import flags
 from bidsift.plans import build, maintenance
-from bidsift.plans.tables import Tables
-from bidsift.session import materialize
+from bidsift.reports.search import red_flag_explorer
 from bidsift.sources.release import Release
 from bidsift.sources.schemas import SourceError
-from bidsift.sources.storage import Location
 from tests.builders import SCRAPED, award, notice, write_snapshot
 from tests.compare import bag, published
+from tests.releases import publish, rederived
 
 
 @pytest.fixture
@@ -24,8 +22,9 @@ def release(spark, odd_release, tmp_path) -> Release:
     return Release(spark, shutil.copytree(odd_release, tmp_path / "release"))
 
 
-def alter(release, table, change):
-    release.write(table, materialize(change(release.read(table)), "altered"))
+def files_in_use(spark, folder) -> set[str]:
+    release = Release(spark, folder)
+    return {file for table in release.manifest.tables for file in release.files(table)}
 
 
 def test_a_refresh_counts_changed_keys_and_leaves_nothing_old(spark, tmp_path):
@@ -35,49 +34,59 @@ def test_a_refresh_counts_changed_keys_and_leaves_nothing_old(spark, tmp_path):
     newer = write_snapshot(tmp_path / "newer", awards=[first, rescraped, award(4), award(5)], notices=[notice(4)])
     folder, fresh = str(tmp_path / "release"), str(tmp_path / "fresh")
     for source, target in ((older, folder), (newer, fresh)):
-        build.Build.open(spark, source, target).rebuild([build.STATE])
-    old_files = set(Path(folder).rglob("part-*"))
+        with build.building(spark, source, target) as job:
+            job.rebuild([build.STATE])
+    old_files = files_in_use(spark, folder)
 
     assert set(bag(maintenance.refresh_release(spark, newer, folder))) == {
         ("dim_org", 2, 1, 0, 1), ("dim_vendor", 2, 1, 0, 1), ("fact_award", 2, 3, 3, 2), ("flag_award", 2, 3, 3, 2),
         ("fact_tender", 0, 1, 1, 0),
     }
     assert published(folder) == published(fresh)
-    assert not old_files & set(Path(folder).rglob("part-*"))
+    assert not old_files & files_in_use(spark, folder)
 
 
-def test_a_stopped_refresh_of_a_core_model_reruns_to_the_report_and_folder_of_a_clean_one(spark, tmp_path, monkeypatch):
+def test_a_refresh_serves_the_old_release_meanwhile_and_reruns_after_a_stop(spark, tmp_path, monkeypatch):
     older = write_snapshot(tmp_path / "older", awards=[award(1)])
     newer = write_snapshot(tmp_path / "newer", awards=[award(2), award(3)])
     folder, fresh = tmp_path / "release", tmp_path / "fresh"
     for source, target in ((older, folder), (newer, fresh)):
         build.build_core_model(spark, source, str(target))
 
+    def report_and_stop(awards):
+        assert [row.internal_id for row in red_flag_explorer(spark, str(folder), flags=[]).collect()] == [1]
+        raise ZeroDivisionError
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(flags, "with_flags", lambda *arguments: 1 / 0)
+        patch.setattr(flags, "with_score", report_and_stop)
         maintenance.refresh_release(spark, newer, str(folder))
-    with pytest.raises(SourceError, match="unfinished"):
-        maintenance.rebuild_flags(spark, str(folder))
     assert ("fact_award", 1, 2, 2, 1) in bag(maintenance.refresh_release(spark, newer, str(folder)))
     assert published(folder) == published(fresh)
-    assert Release(spark, folder).state == Release(spark, fresh).state
+    assert Release(spark, folder).manifest.brief_report
     assert {entry.name for entry in folder.iterdir()} == {entry.name for entry in fresh.iterdir()}
 
 
 def test_a_refresh_that_would_leave_a_stale_crosswalk_is_refused(spark, release, odd_release, tmp_path):
     with pytest.raises(SourceError, match="company_register is missing"):
         maintenance.refresh_release(spark, write_snapshot(tmp_path / "newer", companies=None), release.folder.uri)
-    release.require_settled()
     assert published(release.folder.uri) == published(odd_release)
 
 
 def test_flags_are_rebuilt_whatever_the_old_table_held(spark, release, odd_release):
-    release.write("flag_award", spark.range(3))
+    publish(spark, release.folder.uri, flag_award=spark.range(3).toDF("internal_id"))
     report = dict(maintenance.rebuild_flags(spark, release.folder.uri).collect())
     assert published(release.folder.uri) == published(odd_release)
     assert (report["rows"], report["risk_score NULL"]) == (release.read("fact_award").count(), 0)
-    (kept,) = Path(release.folder.uri).glob("swaps/*/old")
-    assert published(kept) == {"flag_award": {(0,): 1, (1,): 1, (2,): 1}, **published(f"{odd_release}/serving")}
+    maintenance.roll_back(spark, release.folder.uri)
+    assert published(release.folder.uri)["flag_award"] == {(0,): 1, (1,): 1, (2,): 1}
+
+
+def test_summaries_and_copies_follow_a_change_of_rule(spark, release, odd_release, tmp_path, monkeypatch):
+    monkeypatch.setattr(flags, "HIGH_FEE_RUPEES", 0)
+    maintenance.rebuild_flags(spark, release.folder.uri)
+    before, after = published(odd_release), published(release.folder.uri)
+    assert {"sum_flag", "sum_risk", "awards_by_org"} <= {table for table in before if before[table] != after[table]}
+    assert after == published(rederived(spark, odd_release, tmp_path / "afresh"))
 
 
 def test_flags_that_multiply_awards_are_not_swapped_in(spark, release, odd_release, monkeypatch):
@@ -85,12 +94,11 @@ def test_flags_that_multiply_awards_are_not_swapped_in(spark, release, odd_relea
     monkeypatch.setattr(flags, "collapse_notices", lambda notices: collapse(notices).union(collapse(notices)))
     with pytest.raises(maintenance.VerificationError):
         maintenance.rebuild_flags(spark, release.folder.uri)
-    release.finish_swaps()
     assert published(release.folder.uri) == published(odd_release)
 
 
 def test_backfill_restores_the_award_fact(spark, release, odd_dir, odd_release):
-    alter(release, "fact_award", lambda awards: awards.drop(*maintenance.PORTAL_ID_COLUMNS))
+    publish(spark, release.folder.uri, fact_award=release.read("fact_award").drop(*maintenance.PORTAL_ID_COLUMNS))
     report = dict(maintenance.backfill_portal_ids(spark, odd_dir, release.folder.uri).collect())
     assert published(release.folder.uri) == published(odd_release)
     assert report.pop("rows") == sum(report.values())
@@ -99,18 +107,15 @@ def test_backfill_restores_the_award_fact(spark, release, odd_dir, odd_release):
 
 @pytest.fixture
 def unmerged(spark, tmp_path) -> str:
-    release = Release(spark, tmp_path / "unmerged")
     orgs = [
         ("a", "Orissa", "orissa", None, "state"), ("b", "Odisha||Works", "odisha||works", "State", "state"),
         ("c", "odisha", "odisha", "PSU", "psu"), ("d", "Idle Board", "idle board", None, "other"),
     ]
     columns = "org_id string, org_name_raw string, name_norm string, org_type string, govt_level string"
-    release.write("dim_org", spark.createDataFrame(orgs, columns))
     rows = [(1, "a", "x"), (2, "b", "y"), (3, None, "z")]
     members = spark.createDataFrame(rows, "internal_id long, org_id string, note string")
-    for table in maintenance.TABLES_WITH_ORG_IDS:
-        release.write(table, members)
-    return release.folder.uri
+    tables = dict.fromkeys(maintenance.TABLES_WITH_ORG_IDS, members)
+    return publish(spark, tmp_path / "unmerged", dim_org=spark.createDataFrame(orgs, columns), **tables)
 
 
 def test_remapping_merges_spellings_and_rewrites_all_three_tables(spark, unmerged):
@@ -120,23 +125,3 @@ def test_remapping_merges_spellings_and_rewrites_all_three_tables(spark, unmerge
     new_id = merged["odisha"].org_id
     for table in maintenance.TABLES_WITH_ORG_IDS:
         assert published(unmerged)[table] == {(1, new_id, "x"): 1, (2, new_id, "y"): 1, (3, None, "z"): 1}
-
-
-@pytest.mark.parametrize("renames_before_stop", range(4))
-def test_a_swap_stopped_between_renames_is_finished_by_the_next_job(spark, tmp_path, monkeypatch, renames_before_stop):
-    release = Release(spark, tmp_path)
-    replacements = {table: release.write(table, spark.range(1)).selectExpr("id + 1 AS id") for table in ("one", "two")}
-    move_to, allowance = Location.move_to, iter(range(renames_before_stop))
-
-    def move_or_stop(source, target):
-        if next(allowance, None) is None:
-            raise KeyboardInterrupt
-        move_to(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Location, "move_to", move_or_stop)
-        release.swap_in(replacements)
-    with pytest.raises(SourceError, match="unfinished"):
-        Tables.open(spark, str(tmp_path))
-    Release(spark, tmp_path).finish_swaps()
-    assert published(tmp_path) == {"one": {(1,): 1}, "two": {(1,): 1}}

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from bidsift.linkage import clusters
 from bidsift.plans import model
+from bidsift.plans.tables import Tables
 from bidsift.reports import organisations, overview, search, units, vendors
 from bidsift.sources import snapshot
+from bidsift.sources.release import Release
 from tests.compare import expected
+from tests.releases import copy_of
 
 
 @pytest.fixture
@@ -67,13 +70,34 @@ def test_without_a_store_a_drill_down_pushes_its_id_into_the_scan(spark, plain_r
         assert len(re.findall(r"PushedFilters: .*Equal\w+\(org_id,\w+\)", plan(awards_with_flags))) == 2
 
 
-def test_without_a_store_the_explorer_shuffles_no_texts(spark, plain_release, plan):
+def test_without_a_store_the_explorer_shuffles_nothing(spark, plain_release, plan):
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     text = plan(search.red_flag_explorer(shuffling, plain_release))
-    before_the_limit = re.findall(r"\) Exchange\nInput .*", text[: text.index(") TakeOrderedAndProject\n")])
-    assert before_the_limit
-    assert "title" not in " ".join(before_the_limit)
+    assert ") Exchange" not in text[: text.index(") TakeOrderedAndProject\n")]
+
+
+def test_tables_with_a_row_per_award_join_without_a_shuffle_in_a_fresh_session(spark, indexed_release, tmp_path, plan):
+    folder = copy_of(spark, indexed_release, tmp_path / "release")
+    with Release(spark, folder).next_version() as draft:
+        one = draft.read("flag_award").orderBy("internal_id").limit(1)
+        draft.patch("flag_award", draft.select(one, "internal_id"), one)
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Tables.open(fresh, folder)
+    for joined in (tables.with_flags(tables.fact_award), tables.awards_in_states, tables.awards_with_sub_unit):
+        text = plan(joined)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+    assert tables.with_flags(tables.fact_award).count() == tables.fact_award.count()
+    assert not [table for table in fresh.catalog.listTables() if not table.isTemporary]
+
+
+def test_the_flags_of_stored_awards_shuffle_only_the_ids_that_pass_the_filter(spark, indexed_release, plan):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = plan(Tables.open(shuffling, indexed_release).derive("flag_award"))
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert "bids_received" not in " ".join(re.findall(r"\) Exchange\nInput .*", text))
 
 
 @pytest.mark.parametrize(

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from bidsift.operators import serving as layouts
 from bidsift.plans import serving
 from bidsift.reports import central, organisations, search, states, units, vendors
-from bidsift.sources.release import Release
+from bidsift.sources.release import Draft, Release
 from bidsift.sources.schemas import SourceError
 from tests.compare import bag, expected, published
+from tests.releases import publish
 
 ON_THE_STORE = [
     search.red_flag_explorer, organisations.org_flagged_awards, organisations.org_top_vendors,
@@ -38,39 +39,50 @@ def test_a_report_gives_its_rows_from_the_store_alone_and_without_any(spark, odd
         expected(odd_dir).check(report.__name__, report(spark, folder))
 
 
-def test_a_look_up_reads_a_small_part_of_a_large_store(spark, sample_dir, sample_release, tmp_path, monkeypatch):
-    monkeypatch.setattr(layouts, "ROWS_PER_SHARD", 100)
-    stored = serving.build_drilldown_store(spark, sample_release, str(tmp_path))
-    expected(sample_dir).check("served_awards", stored)
-    assert len(stored.inputFiles()) > 100
-    award = stored.where("risk_score > 0").dropna(subset=["org_id", "vendor_id"]).first()
-    for report, key in ((organisations.org_flagged_awards, "org_id"), (vendors.vendor_top_awards, "vendor_id")):
-        found = report(spark, str(tmp_path), **{key: award[key]})
-        assert len(found.inputFiles()) == 1
-        assert bag(found) == bag(report(spark, sample_release).where(f"{key} = '{award[key]}'"))
-        assert report(spark, str(tmp_path), **{key: "unknown"}).isEmpty()
-
-
-def test_a_half_written_store_is_refused_until_its_job_is_rerun(spark, store, plain_release, tmp_path, monkeypatch):
-    folder, shard = str(shutil.copytree(store, tmp_path / "store")), layouts.sharded
+@pytest.mark.parametrize(
+    ("report", "option", "key", "n_files"),
+    [
+        (organisations.org_flagged_awards, "org_id", "org_id", 1),
+        (vendors.vendor_top_awards, "vendor_id", "vendor_id", 1),
+        (organisations.org_flag_counts, "org_id", "org_id", 1),
+        (units.central_top_awards, "org_id", "org_id", 1),
+        (vendors.awards_over_time, "entity_id", "vendor_id", 2),
+        (vendors.awards_over_time, "entity_id", "org_id", 2),
+    ],
+)
+def test_a_look_up_reads_one_shard(spark, sample_dir, indexed_release, monkeypatch, report, option, key, n_files):
+    monkeypatch.setattr(units, "materialize", lambda rows, purpose: rows)
+    stored = Release(spark, indexed_release).read("awards_by_org")
+    assert len(stored.inputFiles()) == 16
+    chosen = stored.where("risk_score > 0").dropna(subset=["vendor_id", "sub_unit"]).orderBy("internal_id").first()[key]
+    found = report(spark, indexed_release, **{option: chosen})
+    assert len([file for file in found.inputFiles() if "/dim_org/" not in file]) == n_files
+    specified = [tuple(row.values()) for row in expected(sample_dir).rows(report.__name__) if row[option] == chosen]
+    assert bag(found) == Counter(specified) != {}
+    assert report(spark, indexed_release, **{option: "unknown"}).isEmpty()
+
+
+def test_a_half_written_store_is_never_served(
+    spark, odd_dir, store, plain_release, indexed_release, tmp_path, monkeypatch
+):
+    folder, write = str(shutil.copytree(store, tmp_path / "store")), Draft.write
     with monkeypatch.context() as patch, pytest.raises(KeyError):
-        patch.setattr(layouts, "sharded", lambda awards, key, n_rows: shard(awards, {"org_id": key}[key], n_rows))
-        serving.build_drilldown_store(spark, plain_release, folder)
-    with pytest.raises(SourceError, match="unfinished"):
-        search.red_flag_explorer(spark, folder)
-    serving.build_drilldown_store(spark, plain_release, folder)
-    assert published(f"{folder}/serving") == published(f"{store}/serving")
+        patch.setattr(Draft, "write", lambda draft, table, rows: write(draft, {"awards_by_org": table}[table], rows))
+        serving.build_drilldown_store(spark, indexed_release, folder)
+    assert published(folder) == published(store)
+    expected(odd_dir).check("served_awards", serving.build_drilldown_store(spark, plain_release, folder))
+    assert published(folder) == published(store)
 
 
 def test_searches_through_the_index_find_what_a_scan_finds(spark, odd_dir, plain_release, tmp_path):
     folder = str(shutil.copytree(plain_release, tmp_path / "release"))
     expected(odd_dir).check("indexed_words", serving.build_search_index(spark, folder))
-    assert published(folder) == published(plain_release)
+    expected(odd_dir).check("risk_tiers", serving.build_risk_index(spark, folder))
+    expected(odd_dir).check("red_flag_explorer", search.red_flag_explorer(spark, folder))
+    assert published(plain_release).items() <= published(folder).items()
     for keywords in ("ROAD road", "cable 0% e_g", "upkeep oa", "absent"):
         for report in (search.award_search, search.notice_search):
-            indexed = report(spark, folder, keywords=keywords)
-            assert bag(indexed) == bag(report(spark, plain_release, keywords=keywords))
-            assert any("word_index" in file for file in indexed.inputFiles())
+            assert bag(report(spark, folder, keywords=keywords)) == bag(report(spark, plain_release, keywords=keywords))
 
 
 def test_a_bundle_is_ordered_across_files_and_serves_the_rankings(spark, odd_dir, odd_release, tmp_path):
@@ -82,7 +94,7 @@ def test_a_bundle_is_ordered_across_files_and_serves_the_rankings(spark, odd_dir
     for report in ON_THE_BUNDLE:
         expected(odd_dir).check(report.__name__, report(spark, str(tmp_path)))
 
-    files = sorted(Path(tmp_path, "sum_value_anomaly.parquet").glob("part-*"))
+    files = sorted(Path(tmp_path).glob("versions/*/sum_value_anomaly/part-*"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     order = [(row["value_quality"], -row["contract_value_inr"]) for row in rows]
     assert len(files) > 1
@@ -93,6 +105,6 @@ def test_a_bundle_needs_a_finished_release_and_a_folder_of_its_own(spark, plain_
     folder = str(shutil.copytree(plain_release, tmp_path / "release"))
     with pytest.raises(FileExistsError):
         serving.publish_summary_bundle(spark, plain_release, folder)
-    Release(spark, folder).note(unfinished=["marts"])
-    with pytest.raises(SourceError, match="unfinished"):
+    publish(spark, folder, without=["sum_org"])
+    with pytest.raises(SourceError, match="sum_org is not published"):
         serving.publish_summary_bundle(spark, folder, str(tmp_path / "bundle"))
