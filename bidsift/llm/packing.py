@@ -1,6 +1,6 @@
 """Packing documents into full training sequences that each hold the target mixture of sources.
 
-Every source's documents form one queue of tokens, in an order that is shuffled by id but the same on any cluster.
+Every source's documents form one queue of tokens, in an order that is shuffled by a hash of id and content.
 A distributed prefix sum gives each document its place in the queue, and from there each task runs the deficit
 round-robin of ``round_robin`` for just the windows that its documents reach. Token ids are shuffled once.
 """
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from bidsift.llm.arrays import Ragged
 from bidsift.llm.batches import map_texts, slices
-from bidsift.llm.corpus import texts_of
-from bidsift.llm.round_robin import MAX_WINDOW, Phase, plan_phases, turns
+from bidsift.llm.corpus import look_up, texts_of
+from bidsift.llm.round_robin import Fork, Phase, plan_phases, turns
 from bidsift.llm.token_ids import with_token_ids
+from bidsift.operators.skew import hot_keys, key_counts, salted_join
 from bidsift.session import Batches, materialize, shuffle_partitions
 
 _BUCKET_TOKENS = 1 << 20
 _FAN_IN_BITS = 14
+_HASH_BITS = 63
 _PIECES = """
     doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
 """
@@ -36,7 +38,6 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     mixture: Mapping[str, float] | None = None,
-    max_queues: int = 64,
     word_by_word: bool = True,
 ) -> DataFrame:
     """Cut all documents, each followed by ``end_id``, into pieces that fill sequences of ``window`` tokens.
@@ -47,30 +48,32 @@ def pack_documents(
     window, so this suits a few large sources.
 
     ``mixture`` gives sources their target share of each window. The others divide the rest by their tokens, which by
-    default makes every window mirror the corpus. Once a source is used up the remaining ones fill its place. Named
-    sources and the largest others, ``max_queues`` in all, are controlled one by one; further sources and the null
-    source share one more queue.
+    default makes every window mirror the corpus. Once a source is used up the remaining ones fill its place. There may
+    be any number of sources, null among them, and each stays within a few tokens of its running target.
 
-    A null or empty text is the end id alone. Repeated rows and null ids are packed like any others, and an empty
-    table gives no pieces. Turn ``word_by_word`` off for a tokenizer whose tokens reach across the end of a word.
+    A null or empty text is the end id alone, and a very long one is held whole by one task. Repeated rows and null ids
+    are packed like any others, and an empty table gives no pieces. Turn ``word_by_word`` off for a tokenizer whose
+    tokens reach across the end of a word.
     """
     mixture = dict(mixture or {})
-    if not 0 < window <= MAX_WINDOW or len(mixture) > max_queues:
-        raise ValueError(f"window must be between 1 and {MAX_WINDOW}, and the mixture must fit in max_queues")
+    if window < 1:
+        raise ValueError("window must be positive")
     if any(share <= 0 for share in mixture.values()) or round(sum(mixture.values()), 9) > 1:
         raise ValueError("the shares of a mixture must be positive and add up to at most 1")
     tokens, dtype = with_token_ids(texts_of(docs, F.col("source").cast("string")), tokenizer_file, end_id, word_by_word)
-    tokens = materialize(tokens, "token-ids")
+    # Named sources are queues -1, -2 and so on. Any other is known by a hash, whose bits lead down the tree of forks.
+    place = F.array_position(F.lit(list(mixture)).cast("array<string>"), F.col("source"))
+    queue = F.when(place > 0, -place).otherwise(_drawn("source"))
+    tokens = materialize(tokens.withColumns({"queue": queue, "lot": _drawn("doc_id", "source", "ids")}), "token-ids")
 
-    sizes = tokens.where(F.isnotnull("source")).groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
-    own = dict(sizes.orderBy(~F.col("source").isin(list(mixture)), F.desc("n_tokens"), "source").take(max_queues))
-    totals = [*own.values(), (tokens.agg(F.sum("n_tokens")).first()[0] or 0) - sum(own.values())]
-    phases = plan_phases(totals, _weights([*own, None], totals, mixture), window)
+    sizes = materialize(tokens.groupBy("queue").agg(F.sum("n_tokens").alias("n_tokens")), "queue-sizes")
+    by_turn = dict(sizes.groupBy(F.least("queue", F.lit(0))).agg(F.sum("n_tokens")).collect())
+    totals = [by_turn.get(-number, 0) for number in (*range(1, len(mixture) + 1), 0)]
+    phases = plan_phases(totals, [*mixture.values(), max(0.0, round(1 - sum(mixture.values()), 9))], window)
 
-    place = F.array_position(F.lit(list(own)).cast("array<string>"), F.col("source"))
-    queued = tokens.withColumn("queue", F.when(place > 0, place - 1).otherwise(len(own)))
     n_buckets = max(max(totals) // _BUCKET_TOKENS, 4 * shuffle_partitions(docs.sparkSession))
-    return map_texts(_with_positions(queued, n_buckets.bit_length()), partial(_cut, phases, dtype), _PIECES)
+    placed = _with_positions(_with_copies_apart(tokens), _forks(sizes), n_buckets.bit_length())
+    return map_texts(placed, partial(_cut, phases, len(mixture), dtype), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -81,34 +84,64 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def _weights(sources: Sequence[str | None], totals: Sequence[int], mixture: Mapping[str, float]) -> list[float]:
-    unnamed = sum(total for source, total in zip(sources, totals) if source not in mixture) or 1
-    rest = max(0.0, round(1 - sum(mixture.values()), 9))
-    return [mixture.get(source, rest * total / unnamed) for source, total in zip(sources, totals)]
+def _drawn(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _HASH_BITS)
 
 
-def _with_positions(queued: DataFrame, bits: int) -> DataFrame:
-    """Add each document's ``position`` in its queue. Buckets are ranges of the order, so they do not affect it."""
-    drawn = queued.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "n_tokens"), 1))
-    rows = drawn.withColumn("bucket", F.shiftright("lot", 63 - bits))
-    placed = _prefix_sums(rows, [F.col("lot"), F.col("doc_id"), F.col("ids")], bits)
-    return placed.select(*queued.columns, "position")
+def _forks(sizes: DataFrame) -> DataFrame:
+    """For each unnamed ``queue`` the ``forks`` from the top down: the bits at which its hash parts from others."""
+    steps = sizes.where("queue >= 0").selectExpr("*", f"explode(sequence(0, {_HASH_BITS - 1})) AS bit").withColumns({
+        "node": F.expr("struct(-bit AS depth, shiftright(queue, bit + 1) AS path)"),
+        "is_first": F.bit_get("queue", "bit") == 0,
+    })
+    nodes = steps.groupBy("node").agg(
+        F.sum(F.when(F.col("is_first"), F.col("n_tokens"))).alias("first_tokens"), F.sum("n_tokens").alias("all_tokens")
+    )
+    met = salted_join(steps, nodes.where("first_tokens < all_tokens"), "node", row_id="queue")
+    fork = F.struct("node", F.struct("first_tokens", "all_tokens", "is_first").alias("fork"))
+    return materialize(met.groupBy("queue").agg(F.sort_array(F.collect_list(fork))["fork"].alias("forks")), "forks")
 
 
-def _prefix_sums(rows: DataFrame, order: list[Column], bits: int) -> DataFrame:
-    """The tokens before a row are those before it in its bucket, plus those before the bucket, found likewise."""
+def _with_copies_apart(tokens: DataFrame) -> DataFrame:
+    """Masses of identical rows would share one lot, and so one task. They are counted, and each copy draws anew."""
+    hot = F.broadcast(materialize(hot_keys(key_counts(tokens, "lot")), "hot-lots"))
+    if hot.isEmpty():
+        return tokens
+    masses = tokens.join(hot, "lot").groupBy(*tokens.columns, "_lanes").agg(F.count("*").alias("n_copies"))
+    lanes = masses.withColumn("lane", F.explode(F.sequence(F.lit(1), "_lanes")))
+    lanes = lanes.repartition(shuffle_partitions(tokens.sparkSession), "lot", "lane")
+    copies = lanes.withColumn("copy", F.explode(F.sequence("lane", "n_copies", "_lanes")))
+    redrawn = copies.withColumn("lot", _drawn("lot", "copy")).select(*tokens.columns)
+    return tokens.join(hot, "lot", "left_anti").unionByName(redrawn)
+
+
+def _with_positions(queued: DataFrame, forks: DataFrame, bits: int) -> DataFrame:
+    """Add each document's ``position`` in its queue, and the ``forks``. Buckets are ranges of the order."""
+    rows = queued.withColumn("bucket", F.shiftright("lot", _HASH_BITS - bits))
+    starts = look_up(_bucket_starts(rows, bits), forks, "queue", row_id="bucket", how="left")
+    return _prefix_sums(rows, ["lot", "doc_id", "ids"], starts).drop("lot", "bucket")
+
+
+def _prefix_sums(rows: DataFrame, order: list[str], starts: DataFrame | None) -> DataFrame:
+    """The tokens before a row are those before it in its bucket, plus those before the bucket."""
     in_bucket = Window.partitionBy("queue", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("position", F.sum("n_tokens").over(in_bucket) - F.col("n_tokens"))
-    if bits <= 0:
+    if starts is None:
         return placed
+    placed = placed.join(starts, ["queue", "bucket"])
+    return placed.withColumn("position", F.col("position") + F.col("bucket_start")).drop("bucket_start")
+
+
+def _bucket_starts(rows: DataFrame, bits: int) -> DataFrame:
+    """The tokens before each bucket, as the prefix sums of the buckets within coarser ones."""
     buckets = rows.groupBy("queue", F.col("bucket").alias("part")).agg(F.sum("n_tokens").alias("n_tokens"))
     buckets = buckets.withColumn("bucket", F.shiftright("part", _FAN_IN_BITS))
-    starts = _prefix_sums(buckets, [F.col("part")], bits - _FAN_IN_BITS).select("queue", "part", "position")
-    placed = placed.join(starts.toDF("queue", "bucket", "bucket_start"), ["queue", "bucket"])
-    return placed.withColumn("position", F.col("position") + F.col("bucket_start")).drop("bucket_start")
+    coarser = _bucket_starts(buckets, bits - _FAN_IN_BITS) if bits > _FAN_IN_BITS else None
+    starts = _prefix_sums(buckets, ["part"], coarser).select("queue", "part", "position")
+    return starts.toDF("queue", "bucket", "bucket_start")
 
 
-def _cut(phases: Sequence[Phase], dtype: str, batches: Batches) -> Batches:
+def _cut(phases: Sequence[Phase], n_named: int, dtype: str, batches: Batches) -> Batches:
     for batch in slices(batches, "ids"):
         ids = Ragged.of(batch["ids"], dtype)
         queues, begins = batch["queue"].to_numpy(), batch["position"].to_numpy()
@@ -116,7 +149,9 @@ def _cut(phases: Sequence[Phase], dtype: str, batches: Batches) -> Batches:
         gaps = np.flatnonzero((queues[1:] != queues[:-1]) | (begins[1:] != ends[:-1])) + 1
         pieces = []
         for first, stop in pairwise([0, *gaps, len(batch)]):
-            positions, windows, offsets = turns(phases, int(queues[first]), int(begins[first]), int(ends[stop - 1]))
+            queue = n_named if queues[first] >= 0 else -1 - int(queues[first])
+            forks = [Fork(**fork) for fork in batch["forks"][first].as_py() or ()]
+            positions, windows, offsets = turns(phases, queue, int(begins[first]), int(ends[stop - 1]), forks)
             cuts = np.union1d(begins[first:stop], positions[1:])
             turn = np.searchsorted(positions, cuts, "right") - 1
             row = first + np.searchsorted(begins[first:stop], cuts, "right") - 1

@@ -5,19 +5,44 @@ as many whole tokens as the deficit covers, and carries the fraction on to the n
 is all the room, so every window is full. Deficits are integers in units of ``1 / ONE`` token. The state after any
 number of rounds therefore follows exactly from one multiplication per queue, and a task resumes with the very
 deficits that a single sequential run would have carried there.
+
+A queue may itself be shared by any number of sources, through a tree of two-way round-robins that each carry a deficit
+of their own. A source needs to know only the ``Fork``s on its way down, never the other sources.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 
 ONE = 1 << 32
-# Rounds are run for this many tokens at once, which keeps deficits within 64 bits.
-MAX_WINDOW = 1 << 24
+# Products of token counts outgrow 64 bits, so arrays hold Python's own integers.
+Counts = TypeVar("Counts", int, np.ndarray)
+
+
+@dataclass(frozen=True)
+class Fork:
+    """One of two branches that take turns in proportion to their tokens, so that both run dry together."""
+
+    first_tokens: int
+    all_tokens: int
+    is_first: bool
+
+    def served(self, offered: Counts) -> Counts:
+        """How many of the fork's first tokens are this branch's. The remainder of the division is the deficit."""
+        to_first = (offered * self.first_tokens + self.all_tokens // 2) // self.all_tokens
+        return to_first if self.is_first else offered - to_first
+
+    def place(self, position: Counts) -> Counts:
+        """Where among the fork's tokens one of this branch's lies."""
+        if self.is_first:
+            return ((position + 1) * self.all_tokens - self.all_tokens // 2 - 1) // self.first_tokens
+        return (position * self.all_tokens + self.all_tokens // 2) // (self.all_tokens - self.first_tokens)
 
 
 @dataclass(frozen=True)
@@ -31,33 +56,22 @@ class Phase:
     deficits: Sequence[int]
     shares: Sequence[int]
 
-    def after(self, n_rounds: int) -> tuple[list[int], list[int]]:
+    def after(self, n_rounds: Counts) -> tuple[list[Counts], list[Counts]]:
         """The tokens served from each queue and its deficit, some rounds into the phase."""
         room, served, deficits = n_rounds * self.room, [], []
         for before, carried, share in zip(self.served, self.deficits, self.shares):
-            taken, deficit = divmod(carried + room * share, ONE)
-            room -= taken
-            served.append(before + taken)
-            deficits.append(deficit)
+            credit = carried + room * share
+            room = room - credit // ONE
+            served.append(before + credit // ONE)
+            deficits.append(credit % ONE)
         return served, deficits
 
-    def turns(self, queue: int, start: int, stop: int) -> Iterator[np.ndarray]:
-        """Rows of queue position, window and offset for the turns that serve any of a queue's tokens in a range."""
-        start, stop = max(start, self.served[queue]), min(stop, self.after(self.n_windows)[0][queue])
-        while start < stop:
-            first = self._round_serving(queue, start)
-            n_rounds = min(self._round_serving(queue, stop - 1) + 1 - first, MAX_WINDOW // self.room)
-            served, deficits = self.after(first)
-            free, taken = np.full(n_rounds, self.room), 0
-            for deficit, share in zip(deficits[: queue + 1], self.shares):
-                free = free - taken
-                total = (deficit + np.cumsum(free) * share) // ONE
-                taken = total - np.append(0, total[:-1])
-            positions, windows = served[queue] + total - taken, self.first_window + first + np.arange(n_rounds)
-            yield np.column_stack([positions, windows, self.room - free])[taken > 0]
-            start = served[queue] + int(total[-1])
-
-    def _round_serving(self, queue: int, position: int) -> int:
+    def turns(self, queue: int, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For some rounds, where the queue's turn begins and ends in the queue, and its offset in the window."""
+        (before, _), (after, _) = self.after(rounds), self.after(rounds + 1)
+        return before[queue], after[queue], sum(after[:queue], 0 * rounds) - sum(before[:queue])
+
+    def round_serving(self, queue: int, position: Counts) -> Counts:
         """Works back from the room that the queue needs to have been offered to the room that the first needs."""
         room = -((self.deficits[queue] - (position + 1 - self.served[queue]) * ONE) // self.shares[queue])
         for earlier in reversed(range(queue)):
@@ -87,11 +101,32 @@ def plan_phases(totals: Sequence[int], weights: Sequence[float], window: int) ->
     return phases
 
 
-def turns(phases: Sequence[Phase], queue: int, start: int, stop: int) -> np.ndarray:
-    """``Phase.turns`` over all phases, as three arrays."""
-    first = bisect_left(phases, start + 1, key=lambda phase: phase.served[queue]) - 1
-    last = bisect_left(phases, stop, key=lambda phase: phase.served[queue])
-    return np.concatenate([rows for phase in phases[first:last] for rows in phase.turns(queue, start, stop)]).T
+def turns(phases: Sequence[Phase], queue: int, start: int, stop: int, forks: Sequence[Fork] = ()) -> np.ndarray:
+    """Position, window and offset of the turns that serve a range of a queue's tokens, or of a source's below it."""
+
+    def own(offered: int) -> int:
+        return reduce(lambda n_tokens, fork: fork.served(n_tokens), forks, offered)
+
+    def in_queue(positions: np.ndarray) -> np.ndarray:
+        return reduce(lambda places, fork: fork.place(places), reversed(forks), positions.astype(object))
+
+    found = []
+    for phase in phases:
+        first, last = max(start, own(phase.served[queue])), min(stop, own(phase.after(phase.n_windows)[0][queue])) - 1
+        if first > last:
+            continue
+        earliest, latest = phase.round_serving(queue, in_queue(np.array([first, last])))
+        if latest - earliest <= last - first:
+            rounds = np.arange(earliest, latest + 1).astype(object)
+        else:
+            # A small source sits most rounds out.
+            rounds = np.unique(phase.round_serving(queue, in_queue(np.arange(first, last + 1))))
+        begins, ends, offsets = phase.turns(queue, rounds)
+        for fork in forks:
+            offered, begins, ends = ends - begins, fork.served(begins), fork.served(ends)
+            offsets = offsets if fork.is_first else offsets + offered - (ends - begins)
+        found.append(np.array([begins, phase.first_window + rounds, offsets], np.int64)[:, ends > begins])
+    return np.hstack(found)
 
 
 def _shares(weights: Sequence[float], waiting: Sequence[int]) -> list[int]:

@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidsift.llm.packing import assemble_sequences, pack_documents
 from bidsift.llm.piece_model import PieceModel
 from bidsift.llm.queries import PACKING_TOKENIZER, PIECE_MODEL
-from bidsift.llm.round_robin import ONE, plan_phases, turns
+from bidsift.llm.round_robin import ONE, Fork, plan_phases, turns
 from bidsift.llm.word_cache import read_vocabulary
 from tests.compare import bag
 from tests.llm.corpora import documents, prose, scraps, with_odd_rows
@@ -63,8 +64,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece_of_a_full_sequence(spark):
     draw, tokenizer = random.Random(1), Tokenizer.from_buffer(read_vocabulary(PACKING_TOKENIZER))
     rows = with_odd_rows([*scraps(draw, 400), prose(draw, 30_000)])
     sources = [draw.choice(["a", "a", "b", "c", "d", "", None]) for _ in rows]
-    docs = documents(spark, rows, sources)
-    pieces = pack_documents(docs, PACKING_TOKENIZER, end_id=1, window=100, max_queues=3)
+    docs, mixture = documents(spark, rows, sources), {"b": 0.4, "absent": 0.1}
+    pieces = pack_documents(docs, PACKING_TOKENIZER, end_id=1, window=100, mixture=mixture)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces).collect()}
     assert {len(sequences[number]) for number in range(len(sequences) - 1)} == {100}
 
@@ -79,7 +80,7 @@ def test_every_id_of_odd_rows_lies_in_one_piece_of_a_full_sequence(spark):
         for (doc_id, _), source, ids in zip(rows, sources, encoded)
         for token in enumerate(ids)
     )
-    whole_texts = pack_documents(docs.repartition(5), PACKING_TOKENIZER, 1, 100, max_queues=3, word_by_word=False)
+    whole_texts = pack_documents(docs.repartition(5), PACKING_TOKENIZER, 1, 100, mixture, word_by_word=False)
     assert bag(whole_texts) == bag(pieces)
 
 
@@ -100,6 +101,40 @@ def test_every_window_holds_the_mixture_until_a_source_runs_dry(spark, mixture):
         assert so_far == pytest.approx({source: (number + 1) * target for source, target in targets.items()}, abs=1.5)
 
 
+@pytest.mark.parametrize(("first_tokens", "all_tokens"), [(1, 2), (1, 9), (8, 9), (13, 40)])
+def test_a_fork_deals_tokens_as_a_carried_deficit_does(first_tokens, all_tokens):
+    deficit, dealt = all_tokens // 2, {True: [], False: []}
+    for place in range(all_tokens):
+        is_first, deficit = divmod(deficit + first_tokens, all_tokens)
+        dealt[bool(is_first)].append(place)
+    for is_first, places in dealt.items():
+        fork = Fork(first_tokens, all_tokens, is_first)
+        assert [fork.place(position) for position in range(fork.served(all_tokens))] == places
+        assert [fork.served(place) for place in places] == list(range(len(places)))
+
+
+def test_each_of_many_sources_stays_near_its_running_target(spark):
+    draw = random.Random(3)
+    sources = [*(f"s{number % 100}" for number in range(500)), None, "tiny"]
+    rows = [(number, prose(draw, 3 if source == "tiny" else 60)) for number, source in enumerate(sources)]
+    pieces = pack_documents(documents(spark, rows, sources), PACKING_TOKENIZER, 1).drop("ids").toPandas().fillna("null")
+    served = pieces.pivot_table("length", "sequence_id", "source", "sum", 0).cumsum().to_numpy()
+    targets = served.sum(axis=1, keepdims=True) * served[-1] / served[-1].sum()
+    assert served.shape[1] == 102 and len(served) > 30
+    assert np.abs(served - targets).max() < 2
+
+
+def test_rows_without_ids_and_masses_of_identical_rows_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None, f"{number:04d}") for number in range(2_000)] + [(7, "same")] * 4_000
+    pieces = pack_documents(documents(session, rows), PACKING_TOKENIZER, 1, window=64).drop("ids")
+    found = pieces.withColumn("task", F.spark_partition_id()).toPandas().sort_values(["sequence_id", "offset"])
+    assert (found.sequence_id * 64 + found.offset == found.length.cumsum() - found.length).all()
+    assert (found.start == 0).sum() == len(rows)
+    assert found.task.value_counts(normalize=True).max() < 0.3
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), PACKING_TOKENIZER, 1).collect() == []
 
