@@ -8,6 +8,9 @@ import numpy as np
 
 from bidsift.llm.arrays import Ragged, places
 
+# Training runs long sequences as stretches of this many symbols side by side. That changes the speed, not the counts.
+STRETCH = 512
+
 
 @dataclass(frozen=True)
 class HiddenMarkov:
@@ -50,14 +53,18 @@ class HiddenMarkov:
             prior = (joint / scale[:, None]) @ self.transitions
         return np.bincount(order[places(steps.lengths)], np.log10(scales), len(sequences))
 
-    def add_expected_counts(self, sequences: Ragged, counts: HiddenMarkov) -> None:
-        """The expectation step of Baum-Welch: forward and backward over non-empty sequences."""
-        _, steps = _in_lockstep(sequences)
+    def add_expected_counts(self, sequences: Ragged, counts: HiddenMarkov, stretch: int = STRETCH) -> None:
+        """The expectation step of Baum-Welch: forward and backward over whole non-empty sequences."""
+        stretches = sequences.cut(stretch)
+        order, steps = _in_lockstep(stretches)
+        is_first, is_last = (np.isin(ends, sequences.bounds) for ends in (stretches.bounds[:-1], stretches.bounds[1:]))
+        prior, exits = (vectors[order] for vectors in self._borders(stretches, is_first, is_last))
+        is_first, goes_on = is_first[order], ~is_last[order, None]
+
         spans = list(zip(steps.bounds[:-1].tolist(), steps.bounds[1:].tolist()))
         transitions, ones = self.transitions, np.ones((self.n_states, 1))
         scaled_emissions = self.emissions.take(steps.values, axis=0)
         posteriors = np.empty_like(scaled_emissions)
-        prior = self.start[None, :]
         for first, stop in spans:
             prior, emitted = prior[: stop - first], scaled_emissions[first:stop]
             emitted /= (prior * emitted) @ ones
@@ -65,14 +72,16 @@ class HiddenMarkov:
 
         onward, moves = np.empty((0, self.n_states)), np.zeros_like(transitions)
         for first, stop in reversed(spans):
-            continuing = slice(first, first + len(onward))
-            moves += posteriors[continuing].T @ onward
+            forward, ending = posteriors[first:stop], slice(len(onward), stop - first)
+            moves += forward[: ending.start].T @ onward
+            if ending.start < ending.stop:
+                moves += forward[ending].T @ (exits[ending] * goes_on[ending])
+                onward = np.vstack([onward, exits[ending]])
             backward = onward @ transitions.T
-            posteriors[continuing] *= backward
-            scaled_emissions[continuing] *= backward
-            onward = scaled_emissions[first:stop]
+            forward *= backward
+            onward = scaled_emissions[first:stop] * backward
 
-        counts.start[:] += posteriors[: len(sequences)].sum(axis=0)
+        counts.start[:] += posteriors[: len(stretches)][is_first].sum(axis=0)
         counts.transitions[:] += moves * transitions
         for state, weights in enumerate(np.ascontiguousarray(posteriors.T)):
             counts.emissions[:, state] += np.bincount(steps.values, weights, len(self.emissions))
@@ -86,6 +95,33 @@ class HiddenMarkov:
         emitted = self.emissions + np.outer(unigram, 1 + np.minimum(self.emissions, 1).sum(axis=0))
         return HiddenMarkov(np.vstack([moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0)]))
 
+    def _borders(self, stretches: Ragged, is_first: np.ndarray, is_last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, the forward vector with which it begins and the backward vector of what follows it.
+
+        Each stretch of a cut sequence is multiplied out into one matrix, through which both vectors pass in one step.
+        """
+        priors, exits = np.tile(self.start, (len(stretches), 1)), np.ones((len(stretches), self.n_states))
+        cut = np.flatnonzero(~(is_first & is_last))
+        if not len(cut):
+            return priors, exits
+        order, steps = _in_lockstep(stretches.take(cut))
+        # By the state reached, the state begun in, and the stretch.
+        products = np.repeat(np.eye(self.n_states)[:, :, None], len(cut), axis=2)
+        for symbols in steps:
+            running = products[:, :, : len(symbols)]
+            emitted = running * (self.emissions.take(symbols, axis=0).T / running.sum(axis=(0, 1)))[:, None]
+            running[:] = (self.transitions.T @ emitted.reshape(self.n_states, -1)).reshape(running.shape)
+        transfers = dict(zip(cut[order].tolist(), products.T))
+
+        continued = np.flatnonzero(~is_last).tolist()
+        for number in continued:
+            reached = priors[number] @ transfers[number]
+            priors[number + 1] = reached / reached.sum()
+        for number in reversed(continued):
+            ahead = transfers[number + 1] @ exits[number + 1]
+            exits[number] = ahead / (priors[number + 1] @ ahead)
+        return priors, exits
+
 
 def _in_lockstep(sequences: Ragged) -> tuple[np.ndarray, Ragged]:
     """The sequences from longest to shortest, and for each step the symbols of those that last so long."""

@@ -1,9 +1,10 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-Every token is counted, over all documents. The commonest words are the model's symbols, with an emission
-probability in each state. All others are emitted as one symbol for rare words and then drawn by their own counts.
-That second factor is the same in every state, so it leaves the forward recursion exact, and it comes from a join:
-the vocabulary can grow without bound while the broadcast model keeps its size. Words are known by 64-bit hashes.
+Every token is counted, over all documents. Each word that makes up a least share of the training tokens is a symbol,
+with an emission probability in each state. Words too rare to tell the states apart are emitted as one more symbol and
+then drawn by their own counts. That second factor is the same in every state, so it leaves the forward recursion
+exact, and it comes from a join: the vocabulary can grow without bound, while the model that tasks are sent has at most
+the inverse of that share in symbols. Words are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,20 +28,18 @@ from bidsift.llm.words import Words
 from bidsift.operators.skew import hot_keys, salted_join
 from bidsift.session import Batches, materialize
 
-MAX_COMMON_WORDS = (1 << 16) - 1
+MIN_SHARE = 5e-7
 PSEUDO_COUNT = 0.5
-# Training holds all forward values of a sequence, so it takes longer texts in stretches of this many tokens.
-TRAINING_STRETCH = 512
 _END_WORD = 0
 _RARE_SYMBOL = 0
 _BLOCK_ROWS = 64
 # How much a task takes at once: slices of text to count words in, and bytes of symbols to train on and to score.
-_TALLIED_SLICES, _TRAINING_BYTES, _SCORING_BYTES = 16, 1 << 19, 4 << 20
+_TALLIED_SLICES, _TRAINING_BYTES, _SCORING_BYTES = 16, 1 << 20, 8 << 20
 _SEED_PHRASE, _SEED_STAYS = 16, 0.9
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, n_states: int = 8, n_iterations: int = 3, n_common: int = MAX_COMMON_WORDS
+    docs: DataFrame, held_out: Column, n_states: int = 8, n_iterations: int = 3, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """Train on the rows that are not ``held_out``, and score all rows.
 
@@ -50,12 +49,13 @@ def score_documents(
     model as ``score``. Both treat all unseen words as one more word.
 
     Repeated rows count as often as they occur, ids play no part, and a null ``held_out`` means training. Without
-    training rows every word is unseen and both scores are 0. An empty table gives an empty result.
+    training rows every word is unseen and both scores are 0. A very long text is trained on and scored whole by one
+    task, and an empty table gives an empty result.
     """
-    if n_states < 1 or n_iterations < 0 or not 0 <= n_common <= MAX_COMMON_WORDS:
-        raise ValueError(f"n_states must be positive, n_iterations not negative, n_common at most {MAX_COMMON_WORDS}")
+    if n_states < 1 or n_iterations < 0 or min_share <= 0:
+        raise ValueError("n_states and min_share must be positive, and n_iterations not negative")
     texts = texts_of(docs, F.ifnull(held_out, F.lit(False)).alias("held_out"))
-    vocabulary = Vocabulary.count(texts, n_common)
+    vocabulary = Vocabulary.count(texts, min_share)
     encoded = vocabulary.encode(texts)
     model = train(encoded.where(~F.col("held_out")), vocabulary.unigram, n_states, n_iterations)
 
@@ -84,19 +84,14 @@ class Vocabulary:
     masses: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, n_common: int) -> Vocabulary:
+    def count(cls, texts: DataFrame, min_share: float) -> Vocabulary:
         tallies = map_texts(texts.select("text", "held_out"), _tally, "word long, n_train long, n_rows long")
         counts = tallies.groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_rows").alias("n_rows"))
         counts = materialize(counts, "word-counts")
-        magnitude = F.floor(F.log2("n_train")).alias("magnitude")
-        levels = counts.where(F.col("n_train") > 0).groupBy(magnitude).agg(F.sum("n_train"), F.count("*")).collect()
+        n_tokens, n_words = counts.agg(F.zeroifnull(F.sum("n_train")), F.count_if(F.col("n_train") > 0)).first()
         # Words seen once stay rare, so that the model learns how often each state brings a new word.
-        n_tokens, n_words, least_count = 0, 0, 2
-        for level, level_tokens, level_words in sorted(levels, reverse=True):
-            least_count = max(2, 2**level) if n_words < n_common else least_count
-            n_tokens, n_words = n_tokens + level_tokens, n_words + level_words
-        frequent = counts.where(F.col("n_train") >= least_count)
-        common = frequent.orderBy(F.desc("n_train"), "word").limit(n_common).toArrow()
+        frequent = counts.where(F.col("n_train") >= max(2, min_share * n_tokens)).drop("n_rows")
+        common = frequent.toArrow().sort_by([("n_train", "descending"), ("word", "ascending")])
         masses = common["n_train"].to_numpy() + PSEUDO_COUNT
         rare_mass = n_tokens + PSEUDO_COUNT * (n_words + 1) - masses.sum()
         return cls(counts, n_tokens, common["word"].to_numpy(), np.append(rare_mass, masses))
@@ -147,7 +142,7 @@ def _summed_counts(encoded: DataFrame, count: Callable[[Ragged, HiddenMarkov], N
 def _count_partition(count: Callable[[Ragged, HiddenMarkov], None], shape: tuple, batches: Batches) -> Batches:
     counts = HiddenMarkov(np.zeros(shape))
     for batch in slices(batches, "symbols", _TRAINING_BYTES):
-        count(Ragged.of(batch["symbols"], "<u2").cut(TRAINING_STRETCH), counts)
+        count(Ragged.of(batch["symbols"], "<u4"), counts)
     blocks = {first: counts.table[first : first + _BLOCK_ROWS] for first in range(0, shape[0], _BLOCK_ROWS)}
     yield _as_batch({first: block.astype("<f4") for first, block in blocks.items() if block.any()})
 
@@ -165,9 +160,9 @@ def _as_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"first_row": pa.array(list(blocks), pa.int64()), "counts": counts})
 
 
-def _add_seed_counts(stretches: Ragged, counts: HiddenMarkov) -> None:
+def _add_seed_counts(texts: Ragged, counts: HiddenMarkov) -> None:
     """Break the symmetry of the states: each short phrase goes to the state that its most frequent word picks."""
-    phrases, n_symbols = stretches.cut(_SEED_PHRASE), len(counts.emissions)
+    phrases, n_symbols = texts.cut(_SEED_PHRASE), len(counts.emissions)
     uses, n_uses = np.unique(phrases.owners() * n_symbols + phrases.values, return_counts=True)
     users, symbols = np.divmod(uses, n_symbols)
     favourites = np.zeros(len(phrases), np.int64)
@@ -201,7 +196,7 @@ def _encode(common_words: np.ndarray, batches: Batches) -> Batches:
             {
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
-                "symbols": Ragged(symbols.astype("<u2"), tokens.bounds).to_binary(),
+                "symbols": Ragged(symbols.astype("<u4"), tokens.bounds).to_binary(),
                 "rare_words": tokens.where(symbols == _RARE_SYMBOL).to_list(),
             }
         )
@@ -209,7 +204,7 @@ def _encode(common_words: np.ndarray, batches: Batches) -> Batches:
 
 def _score(model: HiddenMarkov, log10_unigram: np.ndarray, batches: Batches) -> Batches:
     for batch in slices(batches, "symbols", _SCORING_BYTES):
-        texts = Ragged.of(batch["symbols"], "<u2")
+        texts = Ragged.of(batch["symbols"], "<u4")
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("row", "doc_id", "held_out")},

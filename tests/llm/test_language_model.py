@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidsift.llm.arrays import Ragged
 from bidsift.llm.hmm import HiddenMarkov
-from bidsift.llm.language_model import score_documents, train
+from bidsift.llm.language_model import MIN_SHARE, Vocabulary, score_documents, train
 from tests.llm.corpora import documents, id_order, prose, with_odd_rows, words_of
 
 SEQUENCES = [[0], [1, 2, 3, 0, 1], [3, 3], [2, 0, 1], [1, 1]]
@@ -38,7 +38,8 @@ def test_the_forward_recursion_sums_over_all_paths(model):
     assert (10 ** model.log10_likelihoods(all_triples)).sum() == pytest.approx(1)
 
 
-def test_expected_counts_are_those_over_all_paths(model):
+@pytest.mark.parametrize("stretch", [1, 2, 512])
+def test_expected_counts_are_those_over_all_paths(model, stretch):
     wanted, found = HiddenMarkov.zeros(3, 4), HiddenMarkov.zeros(3, 4)
     for symbols in SEQUENCES:
         total = sum(chance for _, chance in paths(model, symbols))
@@ -47,16 +48,26 @@ def test_expected_counts_are_those_over_all_paths(model):
             for move in zip(states, states[1:]):
                 wanted.transitions[move] += chance / total
             np.add.at(wanted.emissions, (symbols, states), chance / total)
-    model.add_expected_counts(Ragged.of_lists(SEQUENCES, "u2"), found)
+    model.add_expected_counts(Ragged.of_lists(SEQUENCES, "u2"), found, stretch)
     assert found.table == pytest.approx(wanted.table)
 
 
+def test_long_texts_give_the_counts_of_an_uncut_pass(model):
+    draw = np.random.default_rng(1)
+    texts = Ragged.of_lists([draw.integers(4, size=length) for length in (2_000, 3, 512, 513, 1_024)], "u4")
+    uncut, found = HiddenMarkov.zeros(3, 4), HiddenMarkov.zeros(3, 4)
+    model.add_expected_counts(texts, uncut, stretch=2_000)
+    model.add_expected_counts(texts, found)
+    assert found.table == pytest.approx(uncut.table, rel=1e-9)
+    assert (found.start.sum(), found.transitions.sum()) == pytest.approx((5, len(texts.values) - 5))
+
+
 def test_training_improves_the_likelihood_alike_on_any_partitioning(spark):
     draw = random.Random(1)
     walks = [
         [draw.choice([1, 2] if step // 6 % 2 else [3, 4]) for step in range(draw.randint(1, 60))] for _ in range(300)
     ]
-    sequences = Ragged.of_lists(walks, "<u2")
+    sequences = Ragged.of_lists(walks, "<u4")
     encoded = spark.createDataFrame(pa.table({"symbols": sequences.to_binary()}))
     seeded, whole, parted = (
         train(encoded.repartition(n_parts), np.full(5, 0.2), 4, n_iterations)
@@ -66,8 +77,8 @@ def test_training_improves_the_likelihood_alike_on_any_partitioning(spark):
     assert whole.log10_likelihoods(sequences).sum() > 0.95 * seeded.log10_likelihoods(sequences).sum()
 
 
-@pytest.mark.parametrize("n_common", [0, 40, 60_000])
-def test_counts_and_base_scores_of_odd_rows_however_many_words_are_broadcast(spark, n_common):
+@pytest.mark.parametrize("min_share", [1, 0.005, 1e-9])
+def test_counts_and_base_scores_of_odd_rows_however_many_words_are_broadcast(spark, min_share):
     draw = random.Random(2)
     rows = with_odd_rows([prose(draw, size) for size in (5, 50, 50, 200, 200, 30_000)])
     tokens = [[*words_of(text), None] for _, text in rows]
@@ -80,13 +91,21 @@ def test_counts_and_base_scores_of_odd_rows_however_many_words_are_broadcast(spa
         for (doc_id, _), own, held_out in zip(rows, tokens, is_held_out)
     ]
     docs = documents(spark, rows)
-    found = score_documents(docs, F.col("doc_id") % 3 == 0, n_iterations=1, n_common=n_common).collect()
+    found = score_documents(docs, F.col("doc_id") % 3 == 0, n_iterations=1, min_share=min_share).collect()
     for row, counted in zip(*(sorted(own, key=lambda row: (id_order(row[0]), row[2])) for own in (found, wanted))):
         assert row[:6] == pytest.approx(counted)
         assert -math.inf < row.score < 0
     assert len(found) == len(wanted)
 
 
+def test_a_vocabulary_beyond_sixteen_bits_gives_every_word_its_own_emissions(spark):
+    text = " ".join(map(str, range(70_000)))
+    texts = documents(spark, [(1, text), (2, text)]).select("doc_id", "text", F.lit(False).alias("held_out"))
+    vocabulary = Vocabulary.count(texts, MIN_SHARE)
+    encoded = vocabulary.encode(texts).first()
+    assert (len(set(np.frombuffer(encoded.symbols, "<u4"))), encoded.rare_words) == (70_001, [])
+
+
 def test_states_learn_the_languages_and_beat_the_unigram_model_on_held_out_texts(spark):
     draw = random.Random(3)
     languages = (["ba", "de", "ki"], ["ox", "um", "yr"])
