@@ -7,6 +7,7 @@ or teaser outweighs a short article is thereby corrected by its siblings.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -17,36 +18,42 @@ from bidsift.llm.batches import map_texts, slices
 from bidsift.llm.corpus import look_up, or_empty
 from bidsift.llm.html_page import Page
 from bidsift.llm.url_filter import url_host
-from bidsift.operators.ranking import top_per_group
+from bidsift.operators.skew import salted_join
 from bidsift.session import Batches, materialize
 
 
-def host_paths(pages: DataFrame, max_paths: int = 3, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
-    """For each ``host`` its winning ``paths``, best first, with ties in alphabetical order.
+def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.001) -> DataFrame:
+    """For each ``host`` its winning ``paths``, by falling votes and then in alphabetical order.
 
-    A host may use several templates, so up to ``max_paths`` win if they have ``min_votes`` and ``min_share`` of the
-    first one's votes. Pages without a host or without text do not vote. Votes are counted before the shuffle, so a
-    host may hold any share of the pages.
+    A host may use any number of templates. Every path wins that at least half of the pages with text on it vote for,
+    if these are ``min_votes`` and ``min_share`` of the host's voters. Pages without a host or without text do not
+    vote. Votes are counted before the shuffle, so a host may hold any share of the pages.
     """
     voters = pages.select(url_host("url").alias("host"), or_empty("html")).where(F.col("host") != "")
-    votes = map_texts(voters, _vote, "host string, path string").dropna().groupBy("host", "path").count()
-    leaders = top_per_group(votes.where(F.col("count") >= min_votes), ["host"], [F.desc("count"), "path"], max_paths)
-    ranked = leaders.groupBy("host").agg(
-        F.sort_array(F.collect_list(F.struct("rank_no", "path", "count"))).alias("ranked"), F.max("count").alias("most")
+    ballots = map_texts(voters, _vote, "host string, key long, path string, n_pages long")
+    votes = ballots.groupBy("host", "key").agg(
+        F.min("path").alias("path"),
+        F.sum(F.when(F.isnotnull("path"), F.col("n_pages"))).alias("votes"),
+        F.sum("n_pages").alias("n_pages"),
     )
-    winners = F.filter("ranked", lambda entry: entry["count"] >= min_share * F.col("most"))
-    return ranked.select("host", winners["path"].alias("paths"))
+    votes = materialize(votes.dropna(), "path-votes")
+    turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
+    needed = F.greatest(F.lit(min_votes), F.col("n_pages") / 2, min_share * F.col("turnout"))
+    winners = salted_join(votes, turnout, "host", row_id="key").where(F.col("votes") >= needed)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_chars``.
 
     Blocks are joined by line feeds, with character references decoded and white space collapsed. ``path`` says where
-    the text was found, and ``by_consensus`` whether that is a winning path; a page that has none of them uses its own
-    best container. ``paths`` may be stored ``host_paths`` of an earlier crawl.
+    the text was found, and ``by_consensus`` whether that is a winning path. A page takes the one that scores best on
+    it, and without any its own best container. ``paths`` may be stored ``host_paths`` of an earlier crawl.
 
     Null or empty HTML, and a page of nothing but furniture, give the empty text. Broken markup is read as far as it
-    goes. Ids play no part, repeated rows each vote, and an empty table gives an empty result.
+    goes, and a very long page is held whole by one task. Ids play no part, repeated rows each vote, and an empty table
+    gives an empty result.
     """
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), url_host("url").alias("host"), or_empty("html")
@@ -64,16 +71,24 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
 
 def _vote(batches: Batches) -> Batches:
     for batch in slices(batches, "html"):
-        choices = (page.best() for page in _parsed(batch))
-        paths = pa.array([choice and choice.path for choice in choices], pa.string())
-        yield pa.record_batch({"host": batch["host"], "path": paths})
+        # A page spells out the path that it votes for, and gives just the keys of its others.
+        ballots: Counter[tuple[str, int, str | None]] = Counter()
+        for host, page in zip(batch["host"].to_pylist(), _parsed(batch)):
+            if choice := page.best():
+                keys = {container.key for container in page.containers if container.weight}
+                ballots.update((host, key, choice.path if key == choice.key else None) for key in keys)
+        if ballots:
+            hosts, keys, paths = map(list, zip(*ballots))
+            yield pa.record_batch({"host": hosts, "key": keys, "path": paths, "n_pages": list(ballots.values())})
 
 
 def _main_text(page: Page, winners: Sequence[str] | None) -> tuple[str, str | None, bool]:
-    for path in winners or ():
-        if containers := page.matching(path):
-            return page.text(containers), path, True
     own = page.best()
+    if present := [containers for containers in map(page.matching, winners or ()) if containers]:
+        chosen = max(present, key=lambda containers: sum(container.score for container in containers))
+        # A template too rare to win may have a teaser where the others have their text. Its article says so itself.
+        if not (own and own.article) or chosen[0].article or any(map(own.lies_in, chosen)):
+            return page.text(chosen), chosen[0].path, True
     return (page.text([own]), own.path, False) if own else ("", None, False)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from html import unescape
 CONTAINERS = frozenset("article div main section td".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 FURNITURE = frozenset("aside audio button dialog footer menu object select svg template video".split())
+ITEMS = frozenset("caption dd dt figcaption li td th".split())
 LAYOUT = frozenset("form header nav".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = CONTAINERS | PROSE | frozenset(
@@ -22,12 +24,13 @@ BLOCKS = CONTAINERS | PROSE | frozenset(
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
 
-# Words in classes, ids and roles. Layout also wraps whole pages, so main content inside it is still main content.
+# Words in classes, ids and roles. Only those for comments are final: layout also wraps whole pages, and the others
+# also name topics, so main content under them is still main content.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus gdpr modal newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing signup social sponsor
-    sponsored subscribe""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog discussion gdpr modal newsletter notice pager pagination popup promo
+    recommended related share sharing signup social sponsor sponsored subscribe""".split()
 )
 LAYOUT_WORDS = frozenset("banner foot footer header masthead menu nav navbar navigation side sidebar widget".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -35,9 +38,8 @@ MAIN_WORDS = ARTICLE_WORDS | {"content", "main"}
 # Such a class tells of a state or a topic, not of what the element is.
 _QUALIFIED = re.compile(r"(?:category|has|is|no|tag|with|without)[-_].*|.*[-_](?:closed|enabled|free|open)")
 
-PATH_STEPS = 8
-PARENT_SHARE, ARTICLE_BONUS, MENU_LINK_SHARE = 0.5, 2.5, 0.7
-_KEPT, _IN_LAYOUT, _DROPPED = range(3)
+PARENT_SHARE, ARTICLE_BONUS, DOUBT, MENU_LINK_SHARE = 0.5, 2.5, 0.1, 0.7
+_KEPT, _IN_LAYOUT, _IN_FURNITURE, _DROPPED = range(4)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -52,17 +54,23 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{4,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#\d{16,};?")
+# Eight digits are beyond Unicode already, and Python refuses to read very many.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
 class Kind:
-    """What a start tag says: its ``step`` in a path, what content it announces, and whether its text is wanted."""
+    """What a start tag says: its ``step`` in a path, what content it announces, and whether its text is wanted.
+
+    The id of an article, a section or a paragraph is mostly an anchor made from its title. It counts only towards the
+    ``standing_outside`` of articles, unless it names nothing but comments.
+    """
 
     step: str
     is_article: bool
     is_main: bool
-    standing: int
+    standing_inside: int
+    standing_outside: int
 
     @classmethod
     def of(cls, tag: str, attribute_text: str) -> Kind:
@@ -71,33 +79,66 @@ class Kind:
             key: [name for name in attributes.get(key, "").split() if not _QUALIFIED.fullmatch(name)]
             for key in ("class", "id", "role", "itemprop")
         }
-        words = {word for listed in names.values() for name in listed for word in _words(name)}
-        is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-        if tag in FURNITURE or is_hidden or words & FURNITURE_WORDS:
-            standing = _DROPPED
-        else:
-            standing = _IN_LAYOUT if tag in LAYOUT or words & LAYOUT_WORDS else _KEPT
-        labels = sorted({_SERIAL_NUMBER.sub("#", name) for name in names["class"] or names["id"]})
-        words.add(tag)
-        return cls(".".join([tag, *labels]), bool(words & ARTICLE_WORDS), bool(words & MAIN_WORDS), standing)
+        id_words, words = _words(names["id"]), _words([*names["class"], *names["role"], *names["itemprop"]])
+        is_anchor = tag in ("article", "section", *PROSE) and not id_words <= COMMENT_WORDS | MAIN_WORDS | CONTAINERS
+        outside = _standing(tag, words if is_anchor and tag == "article" else words | id_words)
+        # An article's own header holds its title and lead.
+        inside = _standing(tag.replace("header", "div"), (words if is_anchor else words | id_words) - {"header"})
+        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+            inside = outside = _DROPPED
+        labels = {_SERIAL_NUMBER.sub("#", name) for name in names["class"] or names["id"] * (tag != "article")}
+        words |= {tag, *id_words}
+        step, is_article = ".".join([tag, *sorted(labels)]), bool(words & ARTICLE_WORDS)
+        return cls(step, is_article, bool(words & MAIN_WORDS), _IN_LAYOUT if "meta" in words else inside, outside)
 
 
 @dataclass(eq=False)
 class Container:
-    """An element that could hold the article. Its ``path`` is the steps of the nearest containers down to it."""
+    """An element that could hold the article. Its ``path`` is the steps of all containers down to it.
+
+    ``key`` is the CRC-32 of that path, and ``article`` the nearest container around it, or itself, that announces one.
+    A doubtful container has a class that speaks against it: it scores less, and is no part of those around it.
+    """
 
     parent: Container | None
-    steps: tuple[str, ...]
-    is_article: bool
+    step: str
+    key: int
+    is_doubtful: bool = False
+    trust: float = 1.0
+    article: Container | None = None
     weight: float = 0.0
 
+    def child(self, kind: Kind, is_doubtful: bool) -> Container:
+        key, trust = path_key(f">{kind.step}", self.key), DOUBT if is_doubtful else self.trust
+        child = Container(self, kind.step, key, is_doubtful, trust)
+        child.article = child if kind.is_article else self.article
+        return child
+
     @property
     def path(self) -> str:
-        return ">".join(self.steps)
+        return ">".join(container.step for container in reversed(self._lineage(past_doubts=True)))
 
     @property
     def score(self) -> float:
-        return self.weight * (ARTICLE_BONUS if self.is_article else 1)
+        return self.weight * self.trust * (ARTICLE_BONUS if self.article is self else 1)
+
+    def lies_in(self, other: Container) -> bool:
+        """Whether this container's text is a part of the other's."""
+        return other in self._lineage()
+
+    def widened(self) -> Container:
+        """The ``article`` element around this container, which also has the title, or else the container itself."""
+        return next((whole for whole in self._lineage() if whole.step.partition(".")[0] == "article"), self)
+
+    def _lineage(self, past_doubts: bool = False) -> list[Container]:
+        lineage = [self]
+        while lineage[-1].parent and (past_doubts or not lineage[-1].is_doubtful):
+            lineage.append(lineage[-1].parent)
+        return lineage
+
+
+def path_key(path: str, key_so_far: int = 0) -> int:
+    return zlib.crc32(path.encode(), key_so_far)
 
 
 class Page:
@@ -108,7 +149,7 @@ class Page:
     """
 
     def __init__(self, html: str, kinds: dict[tuple[str, str], Kind] | None = None) -> None:
-        self.containers = [Container(None, ("body",), False)]
+        self.containers = [Container(None, "body", path_key("body"))]
         self.blocks: list[tuple[Container, str]] = []
         self._kinds = {} if kinds is None else kinds
         # Each open element's tag, container, standing, and the nearest block tag.
@@ -128,17 +169,18 @@ class Page:
                 self._add_text(text)
         self._end_block()
         for container in reversed(self.containers[1:]):
-            container.parent.weight += PARENT_SHARE * container.weight
+            container.parent.weight += 0 if container.is_doubtful else PARENT_SHARE * container.weight
 
     def best(self) -> Container | None:
         """The container that this page alone would choose, if it has any text."""
         best = max(self.containers, key=lambda container: container.score)
-        return best if best.score > 0 else None
+        return best.widened() if best.score > 0 else None
 
     def matching(self, path: str) -> list[Container]:
         """The containers on a path. Bare ``div`` and ``td`` elements are all alike, so of those only the best."""
-        found = [container for container in self.containers if container.path == path]
-        if found and found[0].steps[-1] in ("div", "td"):
+        key = path_key(path)
+        found = [container for container in self.containers if container.key == key]
+        if found and found[0].step in ("div", "td"):
             return [max(found, key=lambda container: container.score)]
         return found
 
@@ -146,7 +188,7 @@ class Page:
         """The blocks in and below some containers, one per line."""
         inside = set(containers)
         for container in self.containers:
-            if container.parent in inside:
+            if container.parent in inside and not container.is_doubtful:
                 inside.add(container)
         return "\n".join(text for container, text in self.blocks if container in inside)
 
@@ -161,11 +203,15 @@ class Page:
         if kind is None:
             kind = self._kinds[tag, attribute_text] = Kind.of(tag, attribute_text)
         _, container, standing, block_tag = self._open[-1]
-        if standing == _IN_LAYOUT and tag in CONTAINERS and kind.is_main and not container.is_article:
-            standing = _KEPT
-        standing = max(standing, kind.standing)
+        own, is_doubtful = kind.standing_inside if container.article else kind.standing_outside, False
+        if tag in CONTAINERS and kind.is_main and not container.article and max(standing, own) < _DROPPED:
+            # Against its own class, or furniture around it, only the element's name speaks up.
+            is_doubtful = tag in ("article", "main") and (own != _KEPT or standing == _IN_FURNITURE)
+            if is_doubtful or (own, standing) == (_KEPT, _IN_LAYOUT):
+                standing = own = _KEPT
+        standing = max(standing, own)
         if tag in CONTAINERS and standing == _KEPT:
-            container = Container(container, (*container.steps, kind.step)[-PATH_STEPS:], kind.is_article)
+            container = container.child(kind, is_doubtful)
             self.containers.append(container)
         self._open.append((tag, container, standing, tag if tag in BLOCKS else block_tag))
         self._n_open[tag] += 1
@@ -183,7 +229,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if self._open[-1][2] == _KEPT:
-            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+            text = unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self._texts.append(text)
             if self._n_open["a"]:
                 self._link_chars += len(text.strip())
@@ -192,11 +238,20 @@ class Page:
         if self._texts:
             _, container, _, block_tag = self._open[-1]
             text = " ".join("".join(self._texts).split())
-            if text and (block_tag in PROSE or self._link_chars < MENU_LINK_SHARE * len(text)):
+            may_be_link = block_tag in PROSE or (block_tag in ITEMS and container.article)
+            if text and (may_be_link or self._link_chars < MENU_LINK_SHARE * len(text)):
                 self.blocks.append((container, text))
                 container.weight += max(len(text) - self._link_chars, 1)
             self._texts, self._link_chars = [], 0
 
 
-def _words(name: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(name)]
+def _words(names: Sequence[str]) -> set[str]:
+    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+
+
+def _standing(tag: str, words: set[str]) -> int:
+    if tag in FURNITURE or words & COMMENT_WORDS:
+        return _DROPPED
+    if words & FURNITURE_WORDS:
+        return _IN_FURNITURE
+    return _IN_LAYOUT if tag in LAYOUT or words & LAYOUT_WORDS else _KEPT

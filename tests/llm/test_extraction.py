@@ -39,6 +39,10 @@ def pages(spark, rows):
         ("<article><p><a href=x>All of it a link</a></article>", "All of it a link"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></article>", "a\nb\nc"),
         ("</div></p><p>stray &#99999999999999999999; <a href='cut", "stray \N{REPLACEMENT CHARACTER}"),
+        (f"<p>&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\N{REPLACEMENT CHARACTER}"),
+        (f"<main><p>{LONG}</p><div class=related><article>teaser</article></div></main>", LONG.strip()),
+        (f"<article><p>short</p><section id=comments>{LONG}</section><article id=comment-7>no</article>", "short"),
+        ("<div class=cookie-content>We use cookies</div>", ""),
         ("<nav>menu</nav><div class=ad>buy</div><footer>foot</footer>", ""),
         ("<div>" * 30_000 + "deep" + "<a " * 30_000, "deep"),
     ],
@@ -68,6 +72,46 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_article(ei
     assert dict(host_paths(crawl).collect())["b.test"][0] == "body>div.w>div.item-#.q2"
 
 
+def test_no_part_of_an_article_is_lost_while_menus_and_comments_go(spark):
+    articles = {
+        f"<article><h1>Title</h1><div class=entry-content><p>{LONG}</div></article>": "Title",
+        f"<article><header class=entry-header><h1>Title</h1><p>Lead</p></header><p>{LONG}</article>": "Title\nLead",
+        f"<article id='share-price-falls'><h1>Title</h1><p>{LONG}</article>": "Title",
+        f"<article id='no-10-declines-comment' class='social-affairs'><h1>Title</h1><p>{LONG}</article>": "Title",
+        f"<article><h2 id=related-work>Others</h2><section id=discussion><p>Views</section><p>{LONG}": "Others\nViews",
+        f"<article><table><tr><td><a href=/f>France</a><td>67</table><ul><li><a href=/s>Spain</a></ul><p>{LONG}": (
+            "France\n67\nSpain"
+        ),
+    }
+    frame = "<header>Site</header><ul><li><a href=/>Home</a></ul>{}</article><div id=comments><p>Nice</div><footer>End"
+    rows = [(number, f"https://{number}.test/", frame.format(html)) for number, html in enumerate(articles)] * 3
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text", "by_consensus")
+    assert bag(found) == {(n, f"{head}\n{LONG.strip()}", True): 3 for n, head in enumerate(articles.values())}
+
+
+def test_a_teaser_on_the_leading_path_does_not_displace_the_article(spark):
+    plain, teased = f"<div class=lead>{LONG}</div>", f"<div class=lead>teaser</div><article>{LONG}</article>"
+    hosts = {"several": [plain] * 5 + [teased] * 4, "one": [plain] * 5 + [teased]}
+    rows = [(0, f"https://{host}.test/", html) for host in hosts for html in hosts[host]]
+    assert {row.text for row in extract_main_text(pages(spark, rows)).collect()} == {LONG.strip()}
+
+
+def test_the_vote_agrees_with_a_plain_count_for_any_number_of_templates_and_ties(spark):
+    draw, rows, votes, showings = random.Random(2), [], Counter(), Counter()
+    layouts = [(f"h{draw.randrange(12)}", draw.sample("abcdef", draw.randint(1, 3))) for _ in range(200)]
+    for host, classes in [*layouts, *(("even", [name]) for name in "edcba" * 2)]:
+        html = "".join(f"<div class={name}>{'x' if place else LONG}</div>" for place, name in enumerate(classes))
+        rows.append((0, f"https://{host}/", html))
+        votes[host, classes[0]] += 1
+        showings.update((host, name) for name in classes)
+    wanted = {}
+    for (host, name), n_votes in sorted(votes.items(), key=lambda entry: (-entry[1], entry[0])):
+        if n_votes >= max(2, showings[host, name] / 2):
+            wanted.setdefault(host, []).append(f"body>div.{name}")
+    assert dict(host_paths(pages(spark, rows)).collect()) == wanted
+    assert len(wanted["even"]) == 5
+
+
 def test_odd_rows(spark):
     long = "é" * 2_000_000
     rows = [(1, None, "<p>a"), (2, "x", None), (None, "http://h/", ""), *[(3, "http://h/", f"<p>{long}")] * 2]
