@@ -21,8 +21,6 @@ from bidsift.llm.word_cache import (
 )
 from bidsift.session import Batches
 
-# Stands among the cached ids of a word on which the two libraries disagree.
-_MISMATCH = -1
 _SLICE_IDS = SLICE_BYTES // 4
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -30,13 +28,12 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 def encode_pieces(docs: DataFrame, model_file: str, n_threads: int = 2) -> DataFrame:
     """One row per input row: ``doc_id``, the ``ids`` of its whole text, ``n_tokens``, and two checks.
 
-    ``parity`` says that the SentencePiece library gives the same ids for every word of the text, or for the text as
-    a whole where a model's pieces reach across words. ``round_trip`` says that the ids decode to the text again,
-    which they do not where the model normalises or the text holds the marker ``▁`` itself.
+    ``parity`` says that the SentencePiece library gives the same ids for the whole, uncut text. ``round_trip`` says
+    that the ids decode to the text again, which they do not where the model normalises or the text holds ``▁`` itself.
 
     Each task encodes its batches on ``n_threads`` threads; set ``spark.task.cpus`` to match. No begin or end ids
     are added, and a null or empty text has no ids. Rows are independent and nothing is shuffled, so document ids
-    may be null or repeated.
+    may be null or repeated. A very long text is held whole by one task, and an empty table gives an empty result.
     """
     schema = "doc_id long, ids array<int>, n_tokens long, parity boolean, round_trip boolean"
     return map_texts(texts_of(docs), partial(_encode, _codec(docs, model_file), n_threads), schema)
@@ -61,7 +58,7 @@ class PieceCodec:
         self._tokenizer = model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._splits_at_spaces = model.splits_at_spaces
-        self._cache = WordCache(self._checked_ids, "i4")
+        self._cache = WordCache(self._word_ids, "i4")
         self._surfaces = Ragged.of(pa.array([*map(model.surface, model.pieces), model.unknown_surface]))
         marked = [piece.text.startswith(MARKER) for piece in model.pieces]
         self._loses_space = np.array([*marked, False]) & model.strips_first_marker
@@ -73,9 +70,9 @@ class PieceCodec:
         # An empty word would get no marker, so a text's closing space stays with the word before it.
         cuts[spaced.bounds[1:] - 1] = False
         words, firsts = cut_into_words(spaced, cuts)
-        marked = self._cache.results(words).joined(firsts)
-        ids = marked.where(marked.values != _MISMATCH)
-        return ids, ids.lengths == marked.lengths
+        ids = self._cache.results(words).joined(firsts)
+        agrees = (own.tolist() == self._original.encode(text.as_py()) for own, text in zip(ids, texts))
+        return ids, np.fromiter(agrees, bool)
 
     def decode(self, ids: Ragged) -> pa.Array:
         outside = len(self._surfaces) - 1
@@ -86,12 +83,9 @@ class PieceCodec:
         skips = self._loses_space[first_pieces].astype(int)
         return pa.array([_as_text(text[skip:].tobytes()) for text, skip in zip(texts, skips)], pa.string())
 
-    def _checked_ids(self, spaced_words: list[str]) -> Ragged:
-        words = [word[1:] for word in spaced_words]
-        rebuilt = (encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False))
-        original = self._original.encode(words, num_threads=1)
-        checked = [own if own == other else [*own, _MISMATCH] for own, other in zip(rebuilt, original)]
-        return Ragged.of_lists(checked, "i4")
+    def _word_ids(self, spaced_words: list[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast([word[1:] for word in spaced_words], add_special_tokens=False)
+        return Ragged.of_lists([encoding.ids for encoding in encodings], "i4")
 
 
 def _as_text(data: bytes) -> str:

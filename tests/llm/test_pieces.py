@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from bidsift.llm import piece_model
+from bidsift.llm import piece_model, pieces
 from bidsift.llm.piece_model import PieceModel
 from bidsift.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from bidsift.llm.queries import PIECE_MODEL
@@ -96,6 +96,13 @@ def test_a_backend_that_departs_from_the_original_is_reported(monkeypatch):
     assert parity.tolist() == [True, False]
 
 
+def test_a_fault_in_cutting_texts_into_words_is_reported(monkeypatch):
+    cut = pieces.cut_into_words
+    monkeypatch.setattr(pieces, "cut_into_words", lambda texts, cuts: cut(texts, cuts | (texts.values == ord("h"))))
+    _, parity = PieceCodec(small_model(piece_model.BPE, 0, 1, 0, 0)).encode(pa.array(["a b", "a the b"]))
+    assert parity.tolist() == [True, False]
+
+
 def test_empty_tables(spark):
     assert decode_pieces(encode_pieces(documents(spark, []), PIECE_MODEL), PIECE_MODEL).collect() == []
 
