@@ -1,4 +1,4 @@
-"""Joining regions of any size exactly: Spark splits them around pivots until each fits in a task."""
+"""Joining regions of any size exactly: Spark splits them around pivots, or else by traits, until each fits a task."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bidsift.linkage.components import smallest_reachable
 from bidsift.llm.arrays import Ragged
 from bidsift.llm.corpus import look_up
+from bidsift.llm.traits import with_trait_cells
 from bidsift.llm.voronoi import WORTHWHILE_SHARE, JaccardSpace
 from bidsift.operators.ranking import top_per_group
 from bidsift.session import map_groups, materialize
@@ -51,8 +52,7 @@ class RegionJoin:
             if large.isEmpty():
                 return reduce(DataFrame.union, [self._joined(members), *found])
             members = look_up(members, large, "region", row_id="set_id", how="left")
-            located = materialize(self._located(members.where(F.isnotnull("n_blocks"))), "located-sets")
-            located = look_up(located, materialize(self._outcomes(located), "splits"), "region", row_id="set_id")
+            located = self._judged(self._located(members.where(F.isnotnull("n_blocks"))), try_traits=True)
             tasks = members.where(F.isnull("n_blocks")).select(*_MEMBER).union(self._tiles(located.where("NOT splits")))
             to_pivots = located.select("set_id", F.explode("linked_pivots"))
             found.append(materialize(self._joined(tasks).union(to_pivots), "links"))
@@ -79,14 +79,28 @@ class RegionJoin:
         blocks = dealt.unionByName(pivots, allowMissingColumns=True).groupBy("region", "block")
         return map_groups(blocks, partial(_locate_block, self.space), _LOCATED)
 
+    def _judged(self, located: DataFrame, try_traits: bool) -> DataFrame:
+        """Add each region's outcome. One that neither splits nor is mostly a family gets new cells from its traits."""
+        located = materialize(located, "located-sets")
+        outcomes, is_stuck = materialize(self._outcomes(located), "splits"), ~F.col("splits") & ~F.col("is_family")
+        judged = look_up(located, outcomes, "region", row_id="set_id")
+        if not try_traits or outcomes.where(is_stuck).isEmpty():
+            return judged
+        parted = with_trait_cells(judged.where(is_stuck).select(*located.columns), self.space)
+        return judged.where(~is_stuck).unionByName(self._judged(parted, try_traits=False))
+
     def _outcomes(self, located: DataFrame) -> DataFrame:
         """For each region, whether it ``splits`` to advantage, and the family whose inner links are not needed."""
         cells = located.select("region", F.explode("cells").alias("cell")).groupBy("region", "cell").count()
         after = cells.groupBy("region").agg(F.sum(F.pow("count", 2)).alias("after"))
         settled = F.lit(None).cast("long") if self.all_links else F.mode("family", True)
-        before = located.groupBy("region").agg(F.pow(F.count("*"), 2).alias("before"), settled.alias("settled_family"))
+        before = located.groupBy("region").agg(
+            F.pow(F.count("*"), 2).alias("before"),
+            settled.alias("settled_family"),
+            (2 * F.count("family") >= F.count("*")).alias("is_family"),
+        )
         splits = F.col("after") <= WORTHWHILE_SHARE * F.col("before")
-        return before.join(after, "region").select("region", splits.alias("splits"), "settled_family")
+        return before.join(after, "region").select("region", splits.alias("splits"), "settled_family", "is_family")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Regions that pivots cannot part, as one task for every two blocks of which at least one is not settled."""

@@ -35,6 +35,10 @@ class JaccardSpace:
         spare, whole = size * (self.threshold.denominator - self.threshold.numerator), self.threshold.denominator
         return (spare - spare % whole) / whole
 
+    def most_differences(self, size: int) -> int:
+        """In how many elements a set of at most this size can differ from a linked one."""
+        return int(size * (1 - self.threshold) / self.threshold)
+
     def linked(self, shared: Numbers, union: Numbers) -> Numbers:
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 

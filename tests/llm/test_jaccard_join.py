@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from bidsift.linkage.components import smallest_reachable
 from bidsift.llm.jaccard_join import JaccardJoin
 from bidsift.llm.regions import RegionJoin
 from bidsift.llm.shingles import shingle_sets
@@ -137,3 +138,26 @@ def test_a_loose_family_of_edited_copies_is_not_compared_all_with_all(spark, mon
 
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
+
+
+def test_pages_of_one_template_are_joined_exactly_from_a_part_of_their_pairs(spark, monkeypatch, record_property):
+    draw, task_sizes, joined = random.Random(9), [], RegionJoin._joined
+    texts = [" ".join(f"w{at}" + draw.choice("ab") * (at % 8 == 4) for at in range(200)) for _ in range(4_000)]
+    texts += [f"{texts[0]} {texts[1][:length]}" for length in range(20, 700, 40)]
+
+    def watched(join, members):
+        task_sizes.extend(size for _, size in members.groupBy("region").count().collect())
+        return joined(join, members)
+
+    monkeypatch.setattr(RegionJoin, "_joined", watched)
+    found = JaccardJoin(documents(spark, list(enumerate(texts))), 4, 0.85).components().orderBy("doc_id").collect()
+
+    sets = [shingles(text, 4) for text in texts]
+    every_shingle = list(frozenset().union(*sets))
+    held = np.array([[shingle in own for shingle in every_shingle] for own in sets], np.float32)
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    links = np.nonzero(100 * shared >= 85 * (sizes[:, None] + sizes - shared))
+    assert [row.component_id for row in found] == smallest_reachable(*links, len(texts)).tolist()
+    share_of_pairs = sum(size * (size - 1) for size in task_sizes) / (len(texts) * (len(texts) - 1))
+    record_property("copies_and_share_of_pairs", (sum(task_sizes), share_of_pairs))
+    assert share_of_pairs < 0.6
