@@ -38,7 +38,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024, lanes: int = 1 <<
     One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` of the text without
     white space, the text's ``identity`` within this input, and ``doc_key``. The row with the most code points
     stays, then that with the smallest id; a null id comes last. Null, empty and blank texts are one group.
-    Repeated rows all count, and only one of them is kept. An empty table gives an empty result.
+    Repeated rows all count, and only one of them is kept. An empty table gives an empty result. A very long text
+    is held whole only while it is cut into blocks, and costs one level of names for each doubling of its length.
 
     ``lanes`` is the number of sorts that can run independently. Neither it nor the block size affects the groups.
     """

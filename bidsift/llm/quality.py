@@ -55,7 +55,8 @@ def score_quality(docs: DataFrame, model: GatedAttention, keep: Sequence[Column
     """One row per input row: the columns to ``keep``, and a ``score`` from 0 to 1 that depends on the text alone.
 
     Of its ``n_passages``, number ``key_passage`` got the most attention, namely ``key_attention``. A null or blank
-    text is scored as one passage without words. Nothing is shuffled, so ids may be null or repeated.
+    text is scored as one passage without words. Nothing is shuffled, so ids may be null or repeated. A very long
+    text is held whole by one task, and an empty table gives an empty result.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), or_empty("text"))
     added = "score double, n_passages long, key_passage long, key_attention double"

@@ -109,6 +109,7 @@ def fingerprint_documents(
     ``compare_with`` maps names to further text columns. Each adds ``<name>_fingerprint``, its likeness to the
     text's as ``near_<name>``, and the ``<name>_spans`` that both texts share; see ``Syncmers.match``. A null or
     empty text has the empty fingerprint. Rows are independent and nothing is shuffled, so ids may be null or repeated.
+    A very long text is held whole by one task, and an empty table gives an empty result.
     """
     others = dict(compare_with or {})
     compared = (or_empty(column).alias(f"{name}_text") for name, column in others.items())

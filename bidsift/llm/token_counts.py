@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 512, keep_p
     ``longest_prefix_within`` to answer later questions from.
 
     No tokens are added, and a special token's string in a text counts as that token. A null or empty text has no
-    tokens. Rows are independent and nothing is shuffled, so ids may be null or repeated.
+    tokens. Rows are independent and nothing is shuffled, so ids may be null or repeated. A very long text is held
+    whole by one task, and an empty table gives an empty result.
     """
     vocabulary = read_vocabulary(tokenizer_file)
     _require_supported(json.loads(vocabulary))

@@ -41,6 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     subdomains if the URL's path starts with its own; a null path fits all paths, and a rule without a host or
     verdict fits nothing. The longest rule wins, then that with the longer host, then ``block``. Where none fits,
     ``rule`` is null and the verdict is ``default``. Ids play no part, so they may be null or repeated.
+    A very long URL is judged whole, and an empty table gives an empty result.
     """
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be one of {VERDICTS}, and prefix_bytes between 1 and 7")

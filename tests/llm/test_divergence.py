@@ -20,8 +20,8 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def corpus(spark, rows):
-    columns = {name: pa.array([row[at] for row in rows], pa.string()) for at, name in enumerate(("lang", "source", "text"))}
-    return with_clashing_columns(spark.createDataFrame(pa.table(columns)))
+    columns = [pa.array([row[at] for row in rows], pa.string()) for at in range(3)]
+    return with_clashing_columns(spark.createDataFrame(pa.table(columns, ["lang", "source", "text"])))
 
 
 def by_brute_force(rows, min_documents) -> tuple[Counter, Counter]:
@@ -40,7 +40,8 @@ def by_brute_force(rows, min_documents) -> tuple[Counter, Counter]:
     pairs, terms = Counter(), Counter()
     for lang, sources in groups.items():
         kept = [term for term, n in holders[lang].items() if n >= min_documents]
-        q, all_p = shares(sum(sources.values(), Counter()), kept), {name: shares(sources[name], kept) for name in sources}
+        q = shares(sum(sources.values(), Counter()), kept)
+        all_p = {name: shares(sources[name], kept) for name in sources}
         for source, p in all_p.items():
             others = [(name, sum(difference(p[t], r[t]) for t in kept)) for name, r in all_p.items() if name != source]
             overused = [(t, difference(p[t], q[t])) for t in kept if sources[source][t] and p[t] > q[t]]
@@ -57,7 +58,8 @@ def test_both_parts_equal_brute_force_however_the_matrix_is_tiled(either_plan):
         for _ in range(400)
     ]
     rows += [("en", "odd", text) for text in ODD_TEXTS] * 3 + [("en", "long", prose(draw, 200_000))]
-    rows += [("en", "mute", None), ("en", "mute too", "12"), ("rare", "a", "x"), ("rare", "b", "y"), ("alone", "a", "x")]
+    rows += [("en", "mute", None), ("en", "mute too", "12")]
+    rows += [("rare", "a", "x"), ("rare", "b", "y"), ("alone", "a", "x")]
     pairs, terms = by_brute_force(rows, min_documents=3)
     audit = SourceDivergence(corpus(either_plan, rows).repartition(4), min_documents=3)
     assert bag(audit.terms()) == terms

@@ -29,7 +29,7 @@ def write_labels(spark, folder, labels):
 def test_each_stage_removes_its_own_faults_and_passes_all_else_on_unchanged(either_plan, tmp_path):
     draw = random.Random(1)
     clean = [(number, prose(draw, draw.randint(150, 300))) for number in range(60)]
-    clean += [(None, prose(draw, 200)), (1, prose(draw, 200))]
+    clean += [(65, prose(draw, 150_000)), (None, prose(draw, 200)), (1, prose(draw, 200))]
     blanks = [(number, None) for number in range(70, 80)]
     junk = [(100 + number, prose(draw, 100).upper().replace(" ", "!! ")) for number in range(20)]
     copies = [clean[0], clean[-2], (200, clean[2][1].replace(" ", "\t", 3)), *blanks[1:]]

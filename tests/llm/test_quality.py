@@ -79,3 +79,33 @@ def test_without_labels_all_scores_are_one_half_and_without_rows_there_are_none(
     judged = judge_quality(documents(spark, [(1, "a"), (2, None)]), no_labels)
     assert [row.score for row in judged.collect()] == [0.5, 0.5]
     assert judge_quality(documents(spark, []), no_labels).collect() == []
+
+
+def test_features_and_scores_are_those_of_plain_loops():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["A1", "bb!", "éé", "x" * 30, "to", "be"], k=size)) for size in (1, 47, 49, 200)]
+    bags = passage_features(pa.array(texts))
+    model = GatedAttention.untrained(np.zeros(bags.values.shape[1]), np.ones(bags.values.shape[1]))
+    weights, byte_ranges = model.weights, (b"\x80\xff", b"az", b"AZ", b"09")
+    weights["output"] += np.linspace(-1, 1, len(weights["output"]))
+
+    for text, features, score in zip(texts, bags, model.forward(bags).scores):
+        words = text.split()
+        triples = [tuple(words[at - 2 : at + 1]) if at >= 2 else at for at in range(len(words))]
+        pooled = total = 0
+        for number, row in enumerate(features):
+            own = [at for at in range(len(words)) if at * len(features) // len(words) == number]
+            passage = [words[at] for at in own]
+            data = " ".join(passage).encode() + b" " * (own[-1] < len(words) - 1)
+            wanted = [
+                *(sum(low <= byte <= high for byte in data) / len(data) for low, high in byte_ranges),
+                len(own) / 48,
+                sum(passage.count(word) > 1 for word in passage) / len(own),
+                sum(triples.count(triples[at]) > 1 for at in own) / len(own),
+            ]
+            assert row[[1, 2, 3, 4, -3, -2, -1]] ** 2 == pytest.approx(wanted, abs=1e-6)
+            encoded = np.maximum(row @ weights["encoder"], 0)
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            attention = np.exp(gated @ weights["attention"])
+            pooled, total = pooled + attention * encoded, total + attention
+        assert score == pytest.approx(1 / (1 + np.exp(-pooled @ weights["output"] / total)))
