@@ -15,7 +15,7 @@ from bidsift.operators.skew import salted_join
 from bidsift.operators.tallies import labelled, stack
 from bidsift.plans.build import UPKEEP, building
 from bidsift.plans.tables import AWARD_MAPS, MODEL_TABLES
-from bidsift.session import materialize, side_by_side
+from bidsift.session import materialize_compactly, side_by_side
 from bidsift.sources.layouts import LAYOUTS
 from bidsift.sources.release import Draft, Release, Selection
 
@@ -110,7 +110,7 @@ class AwardChange:
         self.draft.patch(table, ids, upkeep.current(changed), shard)
 
     def _shift(self, table: str, summary: upkeep.AdditiveSummary) -> DataFrame:
-        shift = materialize(summary.shift(self.signed), f"{table}-shift")
+        shift = materialize_compactly(summary.shift(self.signed), f"{table}-shift")
         groups = self.draft.select(shift, *summary.keys)
         self.draft.patch(table, groups, summary.shifted(self.draft.rows(table, groups), shift))
         return shift
@@ -121,7 +121,7 @@ class AwardChange:
     def _retally(self) -> None:
         draft, shift = self.draft, self._shift("award_tallies", upkeep.TALLIES)
         tallies = draft.rows("award_tallies", draft.select(shift, *upkeep.OWNER))
-        figures = materialize(upkeep.figures(tallies), "figures")
+        figures = materialize_compactly(upkeep.figures(tallies), "figures")
         dimensions = {"org_id": "dim_org", "vendor_id": "dim_vendor"}
 
         def update(mart: str) -> None:
@@ -137,7 +137,7 @@ class AwardChange:
     def _reindex(self) -> None:
         draft, posting = self.draft, [*word_index.POSTING_BLOCK, "internal_id"]
         uses = upkeep.differences(word_index.word_uses({"award": self.signed}, "sign"), posting)
-        uses = materialize(uses, "changed-words")
+        uses = materialize_compactly(uses, "changed-words")
         if not (blocks := draft.select(uses, *word_index.POSTING_BLOCK)):
             return
         words = Selection(uses.select(*word_index.WORD), blocks.shards)
@@ -150,7 +150,7 @@ class AwardChange:
         remaining = upkeep.differences(stack([stored.select(*posting, F.lit(1).alias("sign")), uses]), posting)
         draft.patch("word_index", blocks, word_index.postings(remaining))
         come_and_gone = upkeep.differences(stack([before, in_use(1)]), word_index.WORD)
-        entries = materialize(word_index.dictionary(come_and_gone), "changed-grams")
+        entries = materialize_compactly(word_index.dictionary(come_and_gone), "changed-grams")
         draft.patch("word_grams", draft.select(entries, "gram", "tail", "word_id"), upkeep.current(entries))
 
 
@@ -163,7 +163,8 @@ def _signed_rows(release: Release, ids: Selection, awards: DataFrame) -> DataFra
     if set(PLACES) <= set(awards.columns):
         maps = hierarchy.maps_of(awards)
     new = hierarchy.with_places(awards.select(*facts.AWARD_FACT_COLUMNS), *maps)
-    rows = materialize(stack([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))]), "changed-awards")
+    rows = stack([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
+    rows = materialize_compactly(rows, "changed-awards")
 
     tenders, vendors = side_by_side(release.spark, lambda key: release.select(rows, key), ["tender_id", "vendor_id"])
     terms = release.rows("notice_terms", tenders).withColumn("has_notice", F.lit(True))
@@ -173,7 +174,7 @@ def _signed_rows(release: Release, ids: Selection, awards: DataFrame) -> DataFra
     hot_orgs, hot_vendors = serving.hot_parties(rows)
     named = with_org_name(scored, release.read("dim_org"), "org_name", hot_orgs)
     named = salted_join(named, names, "vendor_id", row_id="internal_id", how="left", hot=hot_vendors)
-    return materialize(named, "signed-awards")
+    return materialize_compactly(named, "signed-awards")
 
 
 def _checked(changes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def _checked(changes: DataFrame, stored: DataFrame) -> DataFrame:
     types = dict(stored.dtypes) | dict.fromkeys(texts, "string")
     missing = [name for name in types if name not in changes.columns]
     typed = (F.lit(None if name in missing else F.col(name)).cast(kind).alias(name) for name, kind in types.items())
-    changes = materialize(changes.select(*typed).distinct(), "changes")
+    changes = materialize_compactly(changes.select(*typed).distinct(), "changes")
 
     is_sound = F.isnotnull("internal_id") & F.col("change").isin(["withdraw"] if missing else list(CHANGES))
     per_award = changes.groupBy("internal_id").agg(((F.count("*") == 1) & (F.count_if(is_sound) == 1)).alias("ok"))

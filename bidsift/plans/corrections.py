@@ -15,7 +15,7 @@ from bidsift.operators import corrections
 from bidsift.operators.corrections import ACTIONS, REQUEST_COLUMNS, corrects
 from bidsift.plans.build import building
 from bidsift.plans.changes import open_for_changes, replace_awards
-from bidsift.session import materialize
+from bidsift.session import materialize_compactly
 from bidsift.sources.release import Draft, Release
 
 _REMAINING_AWARDS = """
@@ -101,7 +101,7 @@ def _fresh_requests(release: Release, requests: DataFrame) -> DataFrame:
         fresh = fresh.join(log.join(restoring, "request_key", "left_anti"), "request_key", "left_anti")
         batch += log.agg(F.max("batch")).first()[0] or 0
     logged = {"batch": F.lit(batch), "old_internal_id": F.col("internal_id"), "award_key": F.lit(None).cast("binary")}
-    fresh = materialize(fresh.withColumns(logged), "requests")
+    fresh = materialize_compactly(fresh.withColumns(logged), "requests")
 
     lacks_text = corrects() & F.isnull("corrected_text")
     is_sound = F.isnotnull("internal_id") & F.col("action").isin(*ACTIONS) & ~lacks_text
@@ -115,7 +115,7 @@ def _fresh_requests(release: Release, requests: DataFrame) -> DataFrame:
 def _apply(draft: Draft, requests: DataFrame) -> None:
     named = draft.select(requests, "internal_id")
     awards = draft.rows("fact_award", named)
-    entries = materialize(corrections.with_outcomes(requests, awards), "log-entries")
+    entries = materialize_compactly(corrections.with_outcomes(requests, awards), "log-entries")
     draft.patch("correction_log", draft.select(entries, "batch"), entries)
     applied = draft.select(entries.where("applied"), "internal_id")
     draft.patch("award_note", applied, corrections.marks(applied.of(draft.read("correction_log"))))

@@ -72,6 +72,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compactly(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` in as many files as the rows fill. If that is one, Spark plans no shuffles to group them."""
+    stored = materialize(rows.hint("rebalance"), purpose)
+    return stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+
+
 def materialize_by(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     """``materialize`` in buckets of a key, so that later joins on it shuffle only their other side."""
     spark, name = rows.sparkSession, f"bidsift_{uuid.uuid4().hex}"
