@@ -7,6 +7,7 @@ A search term has no space, so wherever it occurs it lies inside one word.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def holders(blocks: DataFrame) -> DataFrame:
 
 
 def in_all(blocks_by_term: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``internal_id`` of each record that is in the postings of every term."""
-    found = labelled("term", {term: holders(blocks) for term, blocks in blocks_by_term.items()})
-    terms = found.groupBy("internal_id").agg(F.count_distinct("term").alias("n_terms"))
-    return terms.where(F.col("n_terms") == len(blocks_by_term)).select("internal_id")
+    """The ``internal_id`` of each record that is in the postings of every term. The lists meet block by block."""
+    lists = [F.flatten(F.collect_list(F.when(F.col("term") == term, F.col("internal_ids")))) for term in blocks_by_term]
+    common = F.array_distinct(reduce(F.array_intersect, lists)).alias("internal_ids")
+    return holders(labelled("term", blocks_by_term).groupBy("block").agg(common))

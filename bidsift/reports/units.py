@@ -55,16 +55,20 @@ def central_top_awards(spark: SparkSession, data_dir: str, *, org_id: str | None
     office = F.when(is_central(), F.coalesce("sub_unit", F.lit("")))
     awards = tables.awards_of("org_id", org_id) if tables.is_served else tables.awards_with_sub_unit
     awards = narrowed(awards, "org_id", org_id).withColumn("office", office)
-    winners = materialize(_largest_at_both_levels(awards, "org_id", "office", limit), "largest-awards")
-    central_bodies = winners.where(F.isnotnull("office")).select("org_id").distinct()
+    winners = _largest_at_both_levels(awards, "org_id", "office", limit)
+    if org_id is not None and tables.is_served:
+        winners = winners.where(awards.where(is_central()).exists())
+    else:
+        winners = materialize(winners, "largest-awards")
+        central_bodies = winners.where(F.isnotnull("office")).select("org_id").distinct()
+        winners = salted_join(winners, central_bodies, "org_id", row_id="internal_id")
 
     in_sub_unit = F.col("office") != ""
     listed = winners.where(in_sub_unit | F.isnotnull("rank_in_parent")).withColumns({
         "sub_unit": F.when(in_sub_unit, F.col("office")),
         "rank_in_unit": F.when(in_sub_unit, F.col("rank_in_unit")),
     })
-    of_central_bodies = salted_join(listed, central_bodies, "org_id", row_id="internal_id")
-    return for_display(tables.with_flags(of_central_bodies, org_id)).select(
+    return for_display(tables.with_flags(listed, org_id)).select(
         "internal_id", "org_id", "sub_unit", F.col("rank_in_parent").alias("rank_in_org"), "rank_in_unit",
         *LISTED_COLUMNS,
     )

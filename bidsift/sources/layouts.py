@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 # Rows with this column get one folder for each of its values.
 SHARD = "shard"
+# A further column in the files of an addressed table, which readers of the table do not see.
+ADDRESS = "_address"
 SHARDS_SETTING = "spark.bidsift.shards"
 MAX_SHARDS = 1 << 16
 # A shard with more rows, such as that of a very large buyer, has several files, and a change rewrites only one.
 ROWS_PER_FILE = 1_000_000
 # Sharded tables are sorted, and small pages let a look-up skip most of a file.
-ROWS_PER_PAGE = 2_000
+ROWS_PER_PAGE = 1_000
+_ID_BITS = 47
 _SHARD_IN_PATH = re.compile(rf"(?:/{SHARD}=(\d+)/[^/]*|_(\d+)\.c\d+[^/]*)$")
 
 
@@ -27,21 +30,24 @@ class Layout:
     """Shards by a hash of the ``key``, and files sorted by it and then by ``order``. A leading minus sorts downwards.
 
     The shards of a ``bucketed`` table are Spark's buckets, so such tables join on their key without a shuffle. That
-    needs a key without hot values. In a ``ranked`` table the order holds across all files.
+    needs a key without hot values. In a ``ranked`` table the order holds across all files. An ``addressed`` table also
+    stores each row's ``address``.
     """
 
     key: str | None = None
     order: Sequence[str] = ()
     bucketed: bool = False
     ranked: bool = False
+    addressed: bool = False
 
     def write(self, rows: DataFrame, path: str, n_shards: int) -> None:
         """Write the rows into a new folder."""
         if self.ranked:
             rows.orderBy(*map(_sort_key, self.order)).write.parquet(path)
         elif self.bucketed:
-            name = _passing_name()
-            writer = rows.repartition(n_shards, self.key).write.options(**_file_limits())
+            name, rows = _passing_name(), rows.repartition(n_shards, self.key)
+            rows = rows.withColumn(ADDRESS, address(self.key, n_shards)) if self.addressed else rows
+            writer = rows.write.options(**_file_limits())
             writer.bucketBy(n_shards, self.key).sortBy(self.key).saveAsTable(name, format="parquet", path=path)
             rows.sparkSession.sql(f"DROP TABLE {name}")
         elif self.key or SHARD in rows.columns:
@@ -72,9 +78,9 @@ class Layout:
         return f"{SHARD}={any_of(list(map(str, shards)))}/part-*"
 
 
-_BY_ID = Layout("internal_id", bucketed=True)
 LAYOUTS = {
-    **dict.fromkeys(("fact_award", "flag_award", "state_award", "central_award", "fact_tender"), _BY_ID),
+    **dict.fromkeys(("fact_award", "fact_tender"), Layout("internal_id", bucketed=True, addressed=True)),
+    **dict.fromkeys(("flag_award", "state_award", "central_award"), Layout("internal_id", bucketed=True)),
     "dim_vendor": Layout("vendor_id"),
     "sum_vendor": Layout("vendor_id"),
     "sum_year": Layout(order=["award_year"], ranked=True),
@@ -98,7 +104,7 @@ LAYOUTS = {
 
 def shards_for(n_rows: int) -> int:
     """A power of two that balances the number of shards against their size, and keeps each near one file."""
-    wanted = max(math.isqrt(n_rows // ROWS_PER_PAGE), n_rows // ROWS_PER_FILE, 1)
+    wanted = max(math.isqrt(n_rows // 2 // ROWS_PER_PAGE), n_rows // ROWS_PER_FILE, 1)
     return min(1 << (wanted - 1).bit_length(), MAX_SHARDS)
 
 
@@ -107,6 +113,11 @@ def shard_of(key: str, n_shards: int) -> Column:
     return F.pmod(F.hash(key), F.lit(n_shards))
 
 
+def address(key: str, n_shards: int) -> Column:
+    """A whole-number key behind its shard. All files span the same keys, but an address lies in the range of one."""
+    return F.shiftleft(shard_of(key, n_shards).cast("long"), _ID_BITS) + F.pmod(key, F.lit(1 << _ID_BITS))
+
+
 def shard_of_file(path: str) -> int | None:
     found = _SHARD_IN_PATH.search(path)
     return int(found[1] or found[2]) if found else None

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
@@ -19,7 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.sources.layouts import LAYOUTS, SHARD, Layout, any_of, shard_of, shard_of_file
+from bidsift.sources.layouts import ADDRESS, LAYOUTS, SHARD, Layout, address, any_of, shard_of, shard_of_file
 from bidsift.sources.scans import Scans
 from bidsift.sources.schemas import SourceError
 from bidsift.sources.storage import Location
@@ -113,18 +113,23 @@ class Release:
             if _short_name(file) not in replaced
         ]
 
-    def read_files(self, table: str, files: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored(table).schema).parquet(*files)
-
-    def shards_of(self, keys: Sequence[int] | Sequence[str]) -> set[int]:
-        """The shards of a few keys, worked out without a job."""
-        listed = self.spark.createDataFrame(pa.table({"key": pa.array(keys, None if keys else pa.int64())}))
-        return {shard for (shard,) in listed.select(shard_of("key", self.manifest.n_shards)).collect()}
+    def read_files(self, table: str, files: Sequence[str], *further_fields: str) -> DataFrame:
+        return self.spark.read.schema(", ".join([self._stored(table).schema, *further_fields])).parquet(*files)
 
     def look_up(self, table: str, keys: Sequence[int] | Sequence[str]) -> DataFrame:
         """The rows with a few values of the table's key. Only their shards are opened, and of those only some pages."""
-        rows = self.read_files(table, self.files(table, self.shards_of(keys)))
-        return rows.where(F.col(LAYOUTS[table].key).isin(*keys))
+        if not keys:
+            return self.read_files(table, [])
+        layout, listed = LAYOUTS[table], self.spark.createDataFrame(pa.table({"key": keys}))
+
+        def of_keys(function: Callable[[str, int], Column]) -> list[int]:
+            return [value for (value,) in listed.select(function("key", self.manifest.n_shards)).collect()]
+
+        files = self.files(table, set(of_keys(shard_of)))
+        if not layout.addressed:
+            return self.read_files(table, files).where(_is_among(layout.key, keys))
+        rows = self.read_files(table, files, f"{ADDRESS} bigint").where(_is_among(ADDRESS, of_keys(address)))
+        return rows.where(_is_among(layout.key, keys)).drop(ADDRESS)
 
     def select(self, rows: DataFrame, *columns: str, shard: Column | str | None = None) -> Selection:
         """The values that any number of stored rows have in some columns.
@@ -264,6 +269,13 @@ class Draft(Release):
         self._scans.pop(table, None)
 
 
+def _is_among(column: str, values: Sequence[int] | Sequence[str]) -> Column:
+    if isinstance(values[0], str):
+        return F.col(column).isin(*values)
+    # Hundreds of numbers reach the JVM far sooner as one text.
+    return F.expr(f"{column} IN ({', '.join(f'{value:d}L' for value in values)})")
+
+
 def _all_files(folder: Location) -> list[str]:
     return folder.matching("part-*") or folder.matching("*/part-*")
 

@@ -52,7 +52,7 @@ def published(release_dir: str | Path) -> dict[str, Counter]:
             for file in (versions / version / table).rglob("part-*")
             if f"{file.parent.name}/{file.name}" not in replaced
         )
-        rows = (row.values() for file in files for row in pq.ParquetFile(file).read().to_pylist())
+        rows = (row.values() for file in files for row in pq.ParquetFile(file).read(stored["types"]).to_pylist())
         tables[table] = Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in rows)
     return tables
 

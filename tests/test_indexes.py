@@ -31,9 +31,9 @@ def opened(monkeypatch) -> dict[str, set[str]]:
         files[table].update(release.files(table))
         return read(release, table)
 
-    def watched_read_files(release, table, chosen):
+    def watched_read_files(release, table, chosen, *fields):
         files[table].update(chosen)
-        return read_files(release, table, chosen)
+        return read_files(release, table, chosen, *fields)
 
     monkeypatch.setattr(Release, "read", watched_read)
     monkeypatch.setattr(Release, "read_files", watched_read_files)

@@ -50,8 +50,7 @@ def test_a_report_gives_its_rows_from_the_store_alone_and_without_any(spark, odd
         (vendors.awards_over_time, "entity_id", "org_id", 2),
     ],
 )
-def test_a_look_up_reads_one_shard(spark, sample_dir, indexed_release, monkeypatch, report, option, key, n_files):
-    monkeypatch.setattr(units, "materialize", lambda rows, purpose: rows)
+def test_a_look_up_reads_one_shard(spark, sample_dir, indexed_release, report, option, key, n_files):
     stored = Release(spark, indexed_release).read("awards_by_org")
     assert len(stored.inputFiles()) == 16
     chosen = stored.where("risk_score > 0").dropna(subset=["vendor_id", "sub_unit"]).orderBy("internal_id").first()[key]
