@@ -238,7 +238,10 @@ class Draft(Release):
         elif selection:
             files = self._files_to_rewrite(table, selection)
             merged = selection.of(self.read_files(table, files), "left_anti").union(rows.select(*self.columns(table)))
-            merged = merged if shard is None else merged.withColumn(SHARD, shard)
+            if shard is not None:
+                merged = merged.withColumn(SHARD, shard)
+            elif not (self._stored(table).is_sharded or self._layout(table).ranked):
+                merged = merged.hint("rebalance")
             self._add_part(table, merged, self._parts_without(table, files))
 
     def _files_to_rewrite(self, table: str, selection: Selection) -> list[str]:

@@ -51,7 +51,7 @@ def test_every_table_ends_as_if_derived_afresh(spark, indexed_release, tmp_path)
     assert Release(spark, folder).version == stored.version
 
 
-def test_one_request_rewrites_one_file_of_a_table_at_most_and_a_note_no_fact(spark, indexed_release, tmp_path):
+def test_one_request_rewrites_only_its_own_files_and_a_note_no_fact(spark, indexed_release, tmp_path):
     folder = copy_of(spark, indexed_release, tmp_path / "release")
     awards = Release(spark, folder).read("awards_by_org").dropna(subset=["unit", "vendor_id"])
     request = awards.where("NOT value_is_suspect").selectExpr("min(internal_id) AS internal_id", "7 AS corrected_text")
@@ -60,9 +60,10 @@ def test_one_request_rewrites_one_file_of_a_table_at_most_and_a_note_no_fact(spa
 
     correct_release(folder, request.withColumn("action", F.lit("correct")))
     written = last_written(folder)
-    assert written.pop("award_tallies") <= 3
+    assert written.pop("award_tallies") <= 3 and written.pop("awards_by_risk") <= 2
+    assert set(written.values()) == {1}
     for table in ("fact_award", "flag_award", "awards_by_org", "awards_by_vendor", "sum_vendor"):
-        assert (written[table], len(Release(spark, folder).files(table))) == (1, 16)
+        assert table in written and len(Release(spark, folder).files(table)) == 16
     assert not written.keys() & {"state_award", "word_index", "word_grams", "sum_month", "sum_central", "dim_vendor"}
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from bidsift.operators import upkeep
 from bidsift.plans.build import build_core_model, build_release, build_summary_marts
+from bidsift.plans.changes import change_release
 from bidsift.plans.corrections import carry_corrections_forward, correct_release
 from bidsift.reports.search import red_flag_explorer
 from bidsift.sources.release import Release
@@ -83,11 +84,13 @@ def test_a_correction_can_be_restored_and_a_named_request_never_applies_twice(sp
     assert corrected_to(first) == corrected_to(second) == corrected_to(first, second) == (1_000, 3)
 
 
-def test_summaries_keep_the_dimensions_names_and_counts_after_removals(spark, tmp_path):
+def test_removals_outlast_a_batch_and_leave_the_dimensions_names_and_counts(spark, tmp_path):
     awards = [award(1, winner="ALPHA Builders"), award(2, winner="Alpha Builders"), award(3, winner="Once Only")]
     source, folder = write_snapshot(tmp_path / "source", awards=awards), str(tmp_path / "release")
     build_summary_marts(spark, source, folder)
+    delivered_again = Release(spark, folder).read("fact_award").selectExpr("*", "'add' AS change")
     correct_release(folder, spark.createDataFrame([(1, "remove"), (3, "remove")], ["internal_id", "action"]))
+    change_release(folder, delivered_again, 1)
     maintained, read = published(folder), Release(spark, folder).read
     assert read("sum_overview").first().total_vendors == 2
     assert [row.vendor_name for row in read("sum_vendor").collect()] == ["ALPHA Builders"]
