@@ -13,7 +13,6 @@ import pytest
 from bidsift.llm.automata import Automaton
 from bidsift.llm.queries import secret_spans
 from bidsift.llm.secret_scan import INFERRED, find_secrets, learn_formats
-from tests.compare import bag
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 RULES = [
