@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from bidsift.operators import word_index
 from bidsift.plans import build
