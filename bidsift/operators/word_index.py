@@ -1,7 +1,8 @@
 """An index for substring search: a dictionary from trigrams to words, and postings from words to records.
 
 Words are what lies between ordinary spaces in the lower-cased ``SEARCHED_TEXTS``; none is dropped or shortened.
-A search term has no space, so wherever it occurs it lies inside one word.
+A search term has no space, so wherever it occurs it lies inside one word. Beside them, a narrow rank table per feed
+holds the records in tiers of what its searches sort by, so that a search for common words can stop early.
 """
 
 from __future__ import annotations
@@ -9,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.operators.tallies import labelled
+from bidsift.sources.layouts import SHARD
 
 FEED_TABLES = {"award": "fact_award", "notice": "fact_tender"}
+RANK_TABLES = {"award": "award_ranks", "notice": "notice_ranks"}
+RANKED_BY = {"award": "contract_value_inr", "notice": "epublished_at"}
 SEARCHED_TEXTS = {"award": ("title", "description"), "notice": ("title", "work_description")}
 WORD = ("word_id", "feed", "word")
 POSTING_BLOCK = (*WORD, "block")
@@ -23,6 +27,9 @@ GRAM_LENGTH = 3
 TAIL_LENGTH = 16
 # A word's records are listed in blocks of neighbouring ids, so that no list outgrows a row.
 _BLOCK_BITS = 16
+# Where the tiers of awards begin, in rupees, and the years between which each has a tier of notices.
+_VALUE_STEPS = tuple(lead * 10**power for power in range(4, 9) for lead in (1, 3))
+_FIRST_YEAR, _LAST_YEAR = 2000, 2050
 
 
 def word_uses(feeds: Mapping[str, DataFrame], *carried: str) -> DataFrame:
@@ -53,6 +60,18 @@ def dictionary(words: DataFrame) -> DataFrame:
     return placed.withColumn("gram", F.left("tail", F.lit(GRAM_LENGTH)))
 
 
+def rank_tier(feed: str) -> Column:
+    """A number that grows with a record's ``RANKED_BY``. Records without it are in the lowest tier."""
+    if feed == "award":
+        return sum(F.when(F.col(RANKED_BY[feed]) >= step, 1).otherwise(0) for step in _VALUE_STEPS)
+    return F.least(F.greatest(F.year(RANKED_BY[feed]), F.lit(_FIRST_YEAR)), F.lit(_LAST_YEAR)) - _FIRST_YEAR
+
+
+def ranks(feed: str, records: DataFrame) -> DataFrame:
+    """Each record's id and what its searches sort by, with its ``rank_tier`` as its shard."""
+    return records.select("internal_id", RANKED_BY[feed], rank_tier(feed).alias(SHARD))
+
+
 def holders(blocks: DataFrame) -> DataFrame:
     return blocks.select(F.explode("internal_ids").alias("internal_id"))
 

@@ -72,7 +72,9 @@ REGISTER = Stage("register", [("vendor_company",)], ("dim_vendor",), ("company_r
 # The store and the tallies sit out the first step, in which the two maps are written.
 DRILLDOWN = Stage("drilldown", [(), ("awards_by_org",), ("awards_by_vendor",)], (*MODEL_TABLES, *AWARD_MAPS))
 UPKEEP = Stage("upkeep", [(), (), ("notice_terms", "award_tallies")], ("fact_award", "fact_tender", *AWARD_MAPS))
-SEARCH = Stage("search", [("word_index",), ("word_grams",)], ("fact_award", "fact_tender"))
+SEARCH = Stage(
+    "search", [("word_index", "award_ranks", "notice_ranks"), ("word_grams",)], ("fact_award", "fact_tender")
+)
 RISK = Stage("risk", [("awards_by_risk",)], ("fact_award", "flag_award", "dim_org"))
 DATA_STAGES = (CORE, MARTS, QUALITY, STATE, CENTRAL, REGISTER)
 # The tables of later stages that come from raw sources, and so do not follow the model.

@@ -98,6 +98,7 @@ class AwardChange:
             "word_index": self._reindex,
             **{table: partial(self._copy, table, rows) for table, rows in copies.items()},
             "awards_by_risk": partial(self._copy, "awards_by_risk", self.signed, serving.risk_tier()),
+            "award_ranks": partial(self._copy, "award_ranks", self.signed, word_index.rank_tier("award")),
             **{mart: partial(self._shift, mart, summary) for mart, summary in upkeep.ADDITIVE_MARTS.items()},
             "sum_overview": partial(self._rewrite, "sum_overview", upkeep.shifted_overview),
             "dq_report": partial(self._rewrite, "dq_report", quality.shifted_report),

@@ -205,6 +205,14 @@ class Tables:
     def word_grams(self) -> DataFrame:
         return word_index.dictionary(self.word_index.select(*word_index.WORD).distinct())
 
+    @publishable
+    def award_ranks(self) -> DataFrame:
+        return word_index.ranks("award", self.fact_award)
+
+    @publishable
+    def notice_ranks(self) -> DataFrame:
+        return word_index.ranks("notice", self.fact_tender)
+
     # What lets a change of awards cost only what it changes
 
     @publishable

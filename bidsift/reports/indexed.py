@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,39 +15,64 @@ from bidsift.functions.text import contains_all_terms, search_terms
 from bidsift.operators import serving, word_index
 from bidsift.operators.ranking import Order
 from bidsift.operators.tallies import labelled
-from bidsift.operators.word_index import FEED_TABLES, GRAM_LENGTH, SEARCHED_TEXTS, TAIL_LENGTH
+from bidsift.operators.word_index import FEED_TABLES, GRAM_LENGTH, RANK_TABLES, SEARCHED_TEXTS, TAIL_LENGTH
 from bidsift.session import LISTED_KEYS
 from bidsift.sources.layouts import shard_of_file
 from bidsift.sources.release import Release
 
-_FIRST_TIERS = 16
+# How many tiers of each index are opened at first.
+_FIRST_RISK_TIERS, _FIRST_RANK_TIERS = 16, 3
+_WILDCARD = re.compile("[%_]")
 
 
-def keyword_matches(release: Release, feed: str, keywords: str, order: Order, limit: int) -> DataFrame:
-    """Records of a feed that hold every term, among which are the first ``limit`` in the given order.
+def keyword_matches(
+    release: Release, feed: str, keywords: str, order: Order, limit: int, wildcards: bool = False
+) -> DataFrame:
+    """Records of a feed that hold every term, among which are the first ``limit`` in the order of its rank table.
+
+    Each term, or each fragment between wildcards, leads through one shard of the dictionary to its words, and through
+    their shards of the postings to its records. If one fragment has few records, or all of them together do, these are
+    fetched by id and the terms are sought in their texts. Otherwise they are ranked without their texts, tier by tier,
+    and the best are fetched. Only wildcards between common fragments need the texts of the whole fact.
 
-    Each term leads through one shard of the dictionary to its words, and through their shards of the postings to its
-    records. If one term has few records, these are fetched by id and the other terms are sought in their texts.
-    Otherwise all postings are intersected and ranked without their texts, and the best are fetched. The driver sees
-    at most ``LISTED_KEYS`` words or ids per term; a term with more is handled by scans and joins, to the same result.
+    The driver sees at most ``LISTED_KEYS`` words or ids per fragment. More are handled by joins, to the same result.
     """
+    table, has_terms = FEED_TABLES[feed], contains_all_terms(SEARCHED_TEXTS[feed], keywords, wildcards=wildcards)
     typed = release.spark.createDataFrame(pa.table({"term": search_terms(keywords)}))
-    terms = {term for (term,) in typed.select(F.lower("term")).collect()}
-    words = _short_lists({term: _words_with(release, feed, term) for term in terms})
-    postings = {
-        term: (release.look_up("word_index", words[term]) if term in words else release.read("word_index")).where(
-            (F.col("feed") == feed) & F.col("word").contains(term)
-        )
-        for term in terms
-    }
-    table = FEED_TABLES[feed]
-    if rare := _short_lists({term: word_index.holders(postings[term]) for term in words}):
-        records = release.look_up(table, min(rare.values(), key=len))
-        return records.where(contains_all_terms(SEARCHED_TEXTS[feed], keywords))
-    records = release.read(table).join(word_index.in_all(postings), "internal_id", "left_semi")
-    if limit > LISTED_KEYS:
-        return records
-    return release.look_up(table, [row[0] for row in records.orderBy(*order).select("internal_id").take(limit)])
+    terms = {term.strip("%") if wildcards else term for (term,) in typed.select(F.lower("term")).collect()}
+    fragments = {part for term in terms for part in _WILDCARD.split(term) if part} if wildcards else terms
+
+    def fetched(ids: list[int]) -> DataFrame:
+        return release.look_up(table, ids).where(has_terms)
+
+    def holding(fragment: str, blocks: DataFrame) -> DataFrame:
+        return blocks.where((F.col("feed") == feed) & F.col("word").contains(fragment))
+
+    postings: dict[str, DataFrame] = {}
+    # A fragment shorter than a gram costs the whole dictionary, so it waits until no other has turned out rare.
+    short = {fragment for fragment in fragments if len(fragment) < GRAM_LENGTH}
+    for group in (fragments - short, short):
+        words = _short_lists({fragment: _words_with(release, feed, fragment) for fragment in group})
+        postings |= {fragment: holding(fragment, release.look_up("word_index", ids)) for fragment, ids in words.items()}
+        if rare := _short_lists({fragment: word_index.holders(postings[fragment]) for fragment in words}):
+            return fetched(min(rare.values(), key=len))
+
+    is_literal = fragments == terms
+    if is_literal:
+        postings |= {broad: holding(broad, release.read("word_index")) for broad in fragments - postings.keys()}
+    if not postings:
+        return release.read(table).where(has_terms)
+    candidates = word_index.in_all(postings).persist()
+    try:
+        if few := _short_lists({"all": candidates}):
+            return fetched(few["all"])
+        if not is_literal:
+            return release.read(table).where(has_terms)
+        if limit > LISTED_KEYS:
+            return release.read(table).join(candidates, "internal_id", "left_semi")
+        return release.look_up(table, _first_ranked(release, RANK_TABLES[feed], candidates, order, limit))
+    finally:
+        candidates.unpersist()
 
 
 def riskiest_matches(
@@ -54,26 +81,46 @@ def riskiest_matches(
     """Matching rows of the risk index, among which are the ``limit`` riskiest.
 
     All awards of a tier rank above all those of a lower one, so once the tiers from the top down hold ``limit``
-    matches, no other is opened. They are counted in runs of doubling length.
+    matches, no other is opened.
     """
-    files = defaultdict(list)
-    for file in release.files("awards_by_risk"):
-        files[shard_of_file(file)].append(file)
 
-    def matches(tiers: list[int]) -> DataFrame:
-        return matching(release.read_files("awards_by_risk", [file for tier in tiers for file in files[tier]]))
+    def matches(files: list[str]) -> DataFrame:
+        return matching(release.read_files("awards_by_risk", files))
 
-    waiting = sorted((tier for tier in files if tier >= least_score * serving.TIERS_PER_SCORE), reverse=True)
-    needed, n_lacking, step = [], limit, _FIRST_TIERS
-    while waiting and n_lacking > 0:
-        for tier, n_matches in sorted(matches(waiting[:step]).groupBy(serving.risk_tier()).count().collect())[::-1]:
+    needed, n_lacking = [], limit
+    for run in _runs_of_tiers(release, "awards_by_risk", _FIRST_RISK_TIERS, least_score * serving.TIERS_PER_SCORE):
+        if n_lacking <= 0:
+            break
+        counts = matches(list(chain(*run.values()))).groupBy(serving.risk_tier()).count()
+        for tier, n_matches in sorted(counts.collect(), reverse=True):
             if n_lacking > 0:
-                needed.append(tier)
+                needed += run[tier]
                 n_lacking -= n_matches
-        waiting, step = waiting[step:], 2 * step
     return matches(needed)
 
 
+def _first_ranked(release: Release, table: str, candidates: DataFrame, order: Order, limit: int) -> list[int]:
+    """The ids of the first ``limit`` candidates, from no more tiers of a rank table than it takes to find them."""
+    ids: list[int] = []
+    for run in _runs_of_tiers(release, table, _FIRST_RANK_TIERS):
+        if len(ids) >= limit:
+            break
+        ranked = release.read_files(table, list(chain(*run.values()))).join(candidates, "internal_id", "left_semi")
+        ids += [row.internal_id for row in ranked.orderBy(*order).take(limit - len(ids))]
+    return ids
+
+
+def _runs_of_tiers(release: Release, table: str, length: int, lowest: int = 0) -> Iterator[dict[int, list[str]]]:
+    """The files of each tier from the top down to the ``lowest``, in runs of doubling length."""
+    files = defaultdict(list)
+    for file in release.files(table):
+        files[shard_of_file(file)].append(file)
+    waiting = sorted((tier for tier in files if tier >= lowest), reverse=True)
+    while waiting:
+        yield {tier: files[tier] for tier in waiting[:length]}
+        waiting, length = waiting[length:], 2 * length
+
+
 def _words_with(release: Release, feed: str, term: str) -> DataFrame:
     """The ``word_id`` of at least the words that hold the term. One shorter than a gram may begin any gram."""
     has_gram = len(term) >= GRAM_LENGTH

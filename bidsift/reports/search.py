@@ -1,7 +1,7 @@
 """Finding awards, notices, vendors and organisations.
 
 Keywords are literal and case does not matter; with ``wildcards``, ``%`` and ``_`` work as in SQL.
-Literal searches use the release's word index if it has one, and the explorer its risk index. Lists are ranked on a few
+Keyword searches use the release's word index if it has one, and the explorer its risk index. Lists are ranked on a few
 columns, and texts and names are looked up after the limit, for the listed rows only.
 """
 
@@ -123,11 +123,10 @@ def org_search(
 
 
 def _best_matches(tables: Tables, feed: str, keywords: str, wildcards: bool, order: Order, limit: int) -> DataFrame:
-    # A wildcard can stand for a space, and so reach across indexed words.
-    if wildcards or not tables.is_published("word_index"):
+    if not tables.is_published("word_index"):
         has_terms = contains_all_terms(SEARCHED_TEXTS[feed], keywords, wildcards=wildcards)
         return top(getattr(tables, FEED_TABLES[feed]).where(has_terms), order, limit)
-    return top(keyword_matches(tables.release, feed, keywords, order, limit), order, limit)
+    return top(keyword_matches(tables.release, feed, keywords, order, limit, wildcards), order, limit)
 
 
 def _fetched(listed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -97,6 +97,7 @@ LAYOUTS = {
     "awards_by_risk": Layout(order=["award_year", "-contract_value_inr"]),
     "word_index": Layout("word_id", ["block"]),
     "word_grams": Layout("gram", ["tail"]),
+    **dict.fromkeys(("award_ranks", "notice_ranks"), Layout(order=["internal_id"])),
     "notice_terms": Layout("tender_id"),
     "award_tallies": Layout("owner", ["ledger", "unit", "partner"]),
 }

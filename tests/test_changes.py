@@ -60,7 +60,7 @@ def test_one_request_rewrites_only_its_own_files_and_a_note_no_fact(spark, index
 
     correct_release(folder, request.withColumn("action", F.lit("correct")))
     written = last_written(folder)
-    assert written.pop("award_tallies") <= 3 and written.pop("awards_by_risk") <= 2
+    assert written.pop("award_tallies") <= 3 and written.pop("awards_by_risk") <= 2 and written.pop("award_ranks") <= 2
     assert set(written.values()) == {1}
     for table in ("fact_award", "flag_award", "awards_by_org", "awards_by_vendor", "sum_vendor"):
         assert table in written and len(Release(spark, folder).files(table)) == 16

@@ -9,6 +9,7 @@ import pytest
 from bidsift.operators import word_index
 from bidsift.plans import build
 from bidsift.reports import indexed, search
+from bidsift.reports.common import largest_first
 from bidsift.session import side_by_side
 from bidsift.sources.release import Release
 from tests.compare import bag, expected
@@ -56,6 +57,12 @@ def test_searches_find_what_a_scan_finds(spark, indexed_release, unindexed, monk
         (search.award_search, {"keywords": "road zzzq"}),
         (search.notice_search, {"keywords": "ion 1"}),
         (search.notice_search, {"keywords": "र"}),
+        (search.award_search, {"keywords": "road repair", "limit": 4}),
+        (search.notice_search, {"keywords": "of road", "limit": 4}),
+        (search.award_search, {"keywords": "REP%r_ad", "wildcards": True}),
+        (search.award_search, {"keywords": "%road% of", "wildcards": True, "limit": 4}),
+        (search.award_search, {"keywords": "_ %", "wildcards": True}),
+        (search.notice_search, {"keywords": "ion_of \\", "wildcards": True}),
     ]
     assert disagreements(spark, indexed_release, unindexed, cases) == []
 
@@ -70,6 +77,49 @@ def test_a_rare_term_reads_one_file_in_sixteen(spark, indexed_release, unindexed
         assert (len(opened[table]), len(Release(spark, indexed_release).files(table))) == (1, 16)
 
 
+@pytest.mark.parametrize(("feed", "report"), [("award", search.award_search), ("notice", search.notice_search)])
+def test_common_terms_open_only_the_top_tiers(spark, indexed_release, unindexed, request, monkeypatch, feed, report):
+    monkeypatch.setattr(indexed, "LISTED_KEYS", 64)
+    scanned, opened = bag(report(spark, unindexed, keywords="of ion", limit=3)), request.getfixturevalue("opened")
+    assert bag(report(spark, indexed_release, keywords="of ion", limit=3)) == scanned != {}
+    ranks = word_index.RANK_TABLES[feed]
+    assert 0 < len(opened[ranks]) < len(Release(spark, indexed_release).files(ranks)) / 3
+    assert len(opened[word_index.FEED_TABLES[feed]]) <= 3
+
+
+@pytest.fixture(scope="module")
+def made_up_release(spark, tmp_path_factory) -> Release:
+    """Made-up awards in 16 shards: half are roads and half are wells, and three are both."""
+    value = "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN -5 ELSE (1 + 2 * (id % 2)) * pow(10, id % 11) END"
+    awards = spark.range(3_000).selectExpr(
+        "id AS internal_id",
+        "if(id % 2 = 0, 'Road', 'Well') || if(id = 8, ' near Zebra Gate', '') AS title",
+        "if(id % 1000 = 0, 'with a well', NULL) AS description",
+        f"CAST({value} AS decimal(18,2)) AS contract_value_inr",
+    )
+    with Release(spark, tmp_path_factory.mktemp("made-up")).next_version() as draft:
+        draft.manifest.n_shards = 16
+        draft.write("fact_award", awards)
+        draft.write("award_ranks", word_index.ranks("award", awards))
+        draft.write("word_index", word_index.postings(word_index.word_uses({"award": awards})))
+        draft.write("word_grams", word_index.dictionary(draft.read("word_index").select(*word_index.WORD).distinct()))
+    return draft
+
+
+@pytest.mark.parametrize(("keywords", "ids"), [("road well", [0, 1_000, 2_000]), ("ro%bra_g", [8]), ("zebra a", [8])])
+def test_few_matches_are_fetched_by_id_however_common_the_other_terms(made_up_release, opened, keywords, ids):
+    found = indexed.keyword_matches(made_up_release, "award", keywords, largest_first(), 300, wildcards=True)
+    assert sorted(row.internal_id for row in found.collect()) == ids
+    assert len(opened["fact_award"]) <= len(ids) and len(opened["word_grams"]) <= 2 and not opened["award_ranks"]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 700, 1_499])
+def test_the_early_stop_is_exact_across_tiers_ties_and_unknown_values(made_up_release, monkeypatch, limit):
+    monkeypatch.setattr(indexed, "LISTED_KEYS", 1_499)
+    roads = made_up_release.read("fact_award").where("title LIKE 'Road%'").orderBy(*largest_first()).limit(limit)
+    assert bag(indexed.keyword_matches(made_up_release, "award", "road", largest_first(), limit)) == bag(roads)
+
+
 def test_the_dictionary_has_every_place_of_a_word_and_stays_linear(spark):
     words = ["a", "é🙂\nx", "".join(map(str, range(10_000)))]
     entries = word_index.dictionary(spark.createDataFrame(list(enumerate(words)), ["word_id", "word"]))
