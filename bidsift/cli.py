@@ -28,6 +28,7 @@ from bidsift.reports import (
     states,
     units,
     vendors,
+    watchlist,
 )
 from bidsift.session import get_session
 from bidsift.sources.csv_files import export_csv
@@ -36,7 +37,7 @@ from bidsift.streaming import follow
 _MODULES = (
     ingest, build, serving, maintenance, changes, corrections, audit, follow, model, overview, search, vendors,
     organisations, states, central, units, purchases, anomalies, reliability, adhoc, clusters, similar, entities,
-    notices, awards,
+    notices, awards, watchlist,
 )
 _AUDITS = (audit.audit_release, audit.release_checks)
 _NUMBER_TYPES = {"int": int, "float": float, "tuple[int, int]": int}

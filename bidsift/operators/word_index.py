@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsift.operators.skew import salted_join
 from bidsift.operators.tallies import labelled
 from bidsift.sources.layouts import SHARD
 
@@ -81,3 +82,26 @@ def in_all(blocks_by_term: Mapping[str, DataFrame]) -> DataFrame:
     lists = [F.flatten(F.collect_list(F.when(F.col("term") == term, F.col("internal_ids")))) for term in blocks_by_term]
     common = F.array_distinct(reduce(F.array_intersect, lists)).alias("internal_ids")
     return holders(labelled("term", blocks_by_term).groupBy("block").agg(common))
+
+
+def matches_of(searches: DataFrame, entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``keywords`` and ``internal_id`` for each search and each record of one feed that holds all its terms.
+
+    ``searches`` has distinct ``keywords`` with their distinct lower-cased ``terms``. It is broadcast, so its size must
+    be bounded. Terms meet the dictionary's ``entries`` as beginnings of tails, and the posting ``blocks`` of their
+    words are united per term and intersected per search. No list is longer than a block, however common a term is.
+    """
+    terms = searches.select("keywords", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+    sought = terms.select("term", F.left("term", F.lit(TAIL_LENGTH)).alias("beginning")).distinct()
+    lengths = entries.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("tail"))))
+    beginnings = lengths.select("word_id", F.left("tail", "length").alias("beginning"))
+    words = beginnings.join(F.broadcast(sought), "beginning").select("word_id", "term").distinct()
+
+    holding = salted_join(blocks, words, "word_id", row_id="block").where(F.contains("word", "term"))
+    in_any_word = F.array_distinct(F.flatten(F.collect_list("internal_ids")))
+    united = holding.groupBy("term", "block").agg(in_any_word.alias("ids"))
+    lists = united.join(F.broadcast(terms), "term").groupBy("keywords", "n_terms", "block").agg(
+        F.collect_list("ids").alias("lists")
+    )
+    common = F.aggregate("lists", F.col("lists")[0], lambda kept, ids: F.array_intersect(kept, ids))
+    return lists.where(F.size("lists") == F.col("n_terms")).select("keywords", F.explode(common).alias("internal_id"))
