@@ -9,7 +9,7 @@ from bidsift.functions import keys
 from bidsift.functions.numbers import crore
 from bidsift.functions.text import clean_text
 from bidsift.operators.hierarchy import is_central
-from bidsift.operators.ranking import top_per_group
+from bidsift.operators.ranking import top, top_per_group
 from bidsift.operators.skew import salted_join
 from bidsift.plans.tables import Tables
 from bidsift.reports.common import for_display, largest_first, matching, narrowed
@@ -37,8 +37,7 @@ def top_procuring_units(
 def state_top_awards(spark: SparkSession, data_dir: str, *, state: str | None = None, limit: int = 300) -> DataFrame:
     """The largest awards of a state and of each procuring unit in it. A rank beyond the limit is null."""
     tables = Tables.open(spark, data_dir)
-    # The state is also the buyer of its awards, and published awards are stored by buyer.
-    org_id = None if state is None else spark.range(1).select(keys.org_id(clean_text(F.lit(state)))).first()[0]
+    org_id = None if state is None else _buyer_of(spark, state)
     awards = tables.awards_of("org_id", org_id) if tables.is_served else tables.awards_in_states
     if org_id is not None:
         awards = awards.where(F.col("org_id") == org_id)
@@ -74,6 +73,39 @@ def central_top_awards(spark: SparkSession, data_dir: str, *, org_id: str | None
     )
 
 
+def largest_awards(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str | None = None,
+    org_id: str | None = None,
+    unit: str | None = None,
+    limit: int = 300,
+) -> DataFrame:
+    """One list of the largest awards: of all buyers, of a state or an organisation, or of one ``unit`` in it.
+
+    No other office is ranked, so on a drill-down store this takes one pass over one shard, without a shuffle.
+    Raises ``ValueError`` for a unit without its state or organisation.
+    """
+    if unit is not None and state is None and org_id is None:
+        raise ValueError("a unit needs its state or its organisation")
+    tables, buyer = Tables.open(spark, data_dir), org_id if state is None else _buyer_of(spark, state)
+    if tables.is_served or (state is None and unit is None):
+        awards = tables.awards_of("org_id", buyer)
+    else:
+        awards = tables.awards_with_sub_unit if state is None else tables.awards_in_states
+    for column, value in {"state": state, "org_id": org_id, "sub_unit" if state is None else "unit": unit}.items():
+        if value is not None:
+            awards = awards.where(F.col(column) == value)
+    largest = tables.with_flags(top(awards, largest_first(), limit), buyer)
+    return for_display(largest).select("rank_no", "internal_id", *LISTED_COLUMNS)
+
+
+def _buyer_of(spark: SparkSession, state: str) -> str:
+    """A state is also the buyer of its awards, and published awards are stored by buyer."""
+    return spark.range(1).select(keys.org_id(clean_text(F.lit(state)))).first()[0]
+
+
 def _largest_at_both_levels(awards: DataFrame, parent: str, unit: str, limit: int) -> DataFrame:
     """Rank each award within its parent and within its unit in one pass, by entering it in both contests."""
     whole_parent = F.lit(None).cast("string")

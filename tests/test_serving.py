@@ -14,7 +14,7 @@ from bidsift.reports import central, organisations, search, states, units, vendo
 from bidsift.sources.release import Draft, Release
 from bidsift.sources.schemas import SourceError
 from tests.compare import bag, expected, published
-from tests.releases import publish
+from tests.releases import copy_of, publish
 
 ON_THE_STORE = [
     search.red_flag_explorer, organisations.org_flagged_awards, organisations.org_top_vendors,
@@ -61,6 +61,30 @@ def test_a_look_up_reads_one_shard(spark, sample_dir, indexed_release, report, o
     assert report(spark, indexed_release, **{option: "unknown"}).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("lists", "parent", "unit", "rank"),
+    [
+        ("state_top_awards", "state", "unit", "rank_in_state"),
+        ("central_top_awards", "org_id", "sub_unit", "rank_in_org"),
+    ],
+)
+def test_a_single_list_equals_its_part_of_all_lists(
+    spark, sample_dir, indexed_release, tmp_path, lists, parent, unit, rank
+):
+    rows = expected(sample_dir).rows(lists)
+    (chosen, office), _ = Counter((row[parent], row[unit]) for row in rows if row[unit]).most_common(1)[0]
+    own = [row for row in rows if row[parent] == chosen]
+    in_parent = {row[rank]: row["internal_id"] for row in own if row[rank]}
+    in_office = {row["rank_in_unit"]: row["internal_id"] for row in own if row[unit] == office and row["rank_in_unit"]}
+    for folder in (indexed_release, copy_of(spark, indexed_release, tmp_path / "plain", serving.DRILLDOWN.tables)):
+        for name, wanted in ((None, in_parent), (office, in_office)):
+            listed = units.largest_awards(spark, folder, unit=name, **{parent: chosen})
+            assert {row.rank_no: row.internal_id for row in listed.collect()} == wanted
+            assert folder != indexed_release or len(listed.inputFiles()) == 1
+    with pytest.raises(ValueError, match="needs its state"):
+        units.largest_awards(spark, indexed_release, unit=office)
+
+
 def test_a_half_written_store_is_never_served(
     spark, odd_dir, store, plain_release, indexed_release, tmp_path, monkeypatch
 ):
