@@ -38,6 +38,22 @@ def import_databases(
     return labelled("source_table", dict(zip(tables, side_by_side(spark, copy, tables))))
 
 
+def import_delivery(spark: SparkSession, delivery_dir: str, *, award_files: Sequence[str], after_id: int) -> DataFrame:
+    """Copy the award captures beyond an id out of SQLite files, into a new folder for ``apply_delivery``.
+
+    Where the id is a table's primary key, its earlier rows are not read. Returns each table's rows and ``last_id``.
+    Run it once a scrape has ended: a listing whose page is still to come would be delivered as an award without one.
+    """
+    tables = read_sqlite_tables(spark, dict.fromkeys(AWARD_TABLES, award_files), where=[("internal_id", ">", after_id)])
+    delivery = Snapshot(spark, delivery_dir)
+
+    def copy(table: str) -> DataFrame:
+        tables[table].write.parquet(delivery.location(table).uri)
+        return delivery.read(table).agg(F.count("*").alias("n_rows"), F.max("internal_id").alias("last_id"))
+
+    return labelled("source_table", dict(zip(tables, side_by_side(spark, copy, tables))))
+
+
 def _column_profile(field: StructField) -> Column:
     is_text = isinstance(field.dataType, StringType)
     return F.struct(

@@ -98,6 +98,18 @@ def test_filters_reach_sqlite_and_those_on_the_key_spare_whole_slices(spark, tmp
         listings(("title", "; DROP", "x"))
 
 
+def test_a_delivery_holds_the_later_captures_and_never_reads_the_earlier_ones(spark, tmp_path):
+    later = [award(number, title=f"Lot {number}") for number in (11, 12, 2**40)]
+    file = write_database(tmp_path / "awards.db", "award", [award(10, listing_year="unreadable"), *later])
+    folder, original = str(tmp_path / "delivery"), Snapshot(spark, write_snapshot(tmp_path / "original", awards=later))
+    report = ingest.import_delivery(spark, folder, award_files=[file], after_id=10)
+    assert set(bag(report)) == {("award_listings", 3, 2**40), ("award_details", 3, 2**40)}
+    for table in ("award_listings", "award_details"):
+        assert bag(Snapshot(spark, folder).read(table)) == bag(original.read(table))
+    nothing_new = ingest.import_delivery(spark, str(tmp_path / "next"), award_files=[file], after_id=2**40)
+    assert {row[1:] for row in bag(nothing_new)} == {(0, None)}
+
+
 def test_a_filter_in_one_query_does_not_reach_the_next(spark, tmp_path):
     file = write_database(tmp_path / "awards.db", "award", [award(1), award(2)])
     listings = read_sqlite_tables(spark, {"award_listings": [file]})["award_listings"]
