@@ -37,6 +37,7 @@ BASE_RULES = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 INFERRED = "inferred"
+MASK = "<redacted>"
 MAX_KINDS = 256
 _LONGEST_EXAMPLE = 256
 _ORDINARY = ""
@@ -117,6 +118,16 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 12)
     return map_texts(texts_of(docs), partial(_scan, formats, min_bits), schema)
 
 
+def redact_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 12, mask: str = MASK) -> DataFrame:
+    """The rows of ``docs`` with all their columns, and in each ``text`` the ``mask`` for what ``find_secrets`` lists.
+
+    Secrets that overlap or touch share one mask. Texts without secrets, null and empty ones included, stay as they are,
+    and a very long one is searched whole by one task. Nothing is shuffled, so ids play no part and repeated rows stay.
+    An empty table gives an empty result.
+    """
+    return map_texts(docs, partial(_redact, formats, min_bits, mask), docs.schema.toDDL())
+
+
 def base_spans(text: str) -> list[Span]:
     spans = (Span(kind, *match.span(1)) for kind, pattern in _PATTERNS.items() for match in pattern.finditer(text))
     return [span for span in spans if span.end - span.start >= BASE_RULES[span.kind][1]]
@@ -181,3 +192,20 @@ def _scan(formats: SecretFormats, min_bits: float, batches: Batches) -> Batches:
         found = {row: _secrets(text, formats, min_bits) for row, text in _worth_reading(batch["text"])}
         secrets = pa.array([found.get(row, []) for row in range(len(batch))], listed)
         yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": secrets})
+
+
+def _masked(text: str, secrets: list[tuple], mask: str) -> str:
+    gaps, masked_until = [], 0
+    for _, start, end, *_ in secrets:
+        if start > masked_until or not gaps:
+            gaps.append(text[masked_until:start])
+        masked_until = max(masked_until, end)
+    return mask.join([*gaps, text[masked_until:]])
+
+
+def _redact(formats: SecretFormats, min_bits: float, mask: str, batches: Batches) -> Batches:
+    for batch in slices(batches, "text"):
+        texts, place = batch["text"].to_pylist(), batch.schema.get_field_index("text")
+        for row, text in _worth_reading(batch["text"].fill_null("")):
+            texts[row] = _masked(text, _secrets(text, formats, min_bits), mask)
+        yield batch.set_column(place, batch.field(place), pa.array(texts, batch["text"].type))

@@ -7,12 +7,14 @@ import re
 import string
 from collections import Counter
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 
 from bidsift.llm.automata import Automaton
 from bidsift.llm.queries import secret_spans
-from bidsift.llm.secret_scan import INFERRED, find_secrets, learn_formats
+from bidsift.llm.secret_scan import INFERRED, MASK, find_secrets, learn_formats, redact_secrets
+from tests.compare import bag
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 RULES = [
@@ -105,6 +107,26 @@ def test_a_few_given_credentials_teach_a_format_that_the_corpus_never_labels(spa
     assert flagged.collect() == [(1, INFERRED, 0, 35, "demo")]
 
 
+def test_redaction_masks_just_the_listed_characters_and_keeps_all_rows_and_columns(spark):
+    draw = random.Random(7)
+    labelled = [f"é🙂 token={made_up(draw, *FORMATS[0])} and more" for _ in range(60)]
+    overlapping = [f"secret=X{'ab12' * 10}Y z", f"AKIA{'MADEUP' * 3}{'ab12' * 8}", made_up(draw, *FORMATS[0])]
+    rows = with_odd_rows([*labelled, *overlapping, f"{prose(draw, 200_000)} password: abcdefgh"])
+    docs = documents(spark, rows)
+    formats, masked = learn_formats(docs), {}
+    for number, secrets in find_secrets(documents(spark, list(enumerate(row[1] for row in rows))), formats).collect():
+        text, hidden = rows[number][1], {place for secret in secrets for place in range(secret.start, secret.end)}
+        runs = groupby(enumerate(text or ""), lambda entry: entry[0] in hidden)
+        masked[text] = text and "".join(MASK if is_hidden else "".join(dict(run).values()) for is_hidden, run in runs)
+    assert [masked[text] for text in overlapping] == [f"secret={MASK} z", MASK, MASK]
+
+    redacted = redact_secrets(docs, formats)
+    assert bag(redacted) == bag(documents(spark, [(doc_id, masked[text]) for doc_id, text in rows]))
+    assert find_secrets(redacted, formats).where("size(secrets) > 0").isEmpty()
+    assert [row.text for row in redact_secrets(documents(spark, [(1, None)]), formats).collect()] == [None]
+    assert redact_secrets(documents(spark, []), formats).collect() == []
+
+
 def test_an_empty_table_teaches_and_gives_nothing(spark):
     formats = learn_formats(documents(spark, []))
     assert (formats.kinds, find_secrets(documents(spark, []), formats).collect()) == ({}, [])
