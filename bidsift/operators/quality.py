@@ -83,6 +83,15 @@ def transparency_report(model: Mapping[str, DataFrame]) -> DataFrame:
     return stack([_model_tallies(model, brief=False), linked])
 
 
+def reported_links(report: DataFrame) -> DataFrame:
+    """``notice_links`` as a ``transparency_report`` has counted them."""
+    counts = report.where(F.col("tbl") == "fact_award")
+    return counts.agg(
+        F.max(F.when(F.col("metric") == "rows", F.col("v"))).alias("total_awards"),
+        F.max(F.when(F.col("metric") == "matched_to_notice", F.col("v"))).alias("matched"),
+    )
+
+
 def shifted_report(report: DataFrame, signed: DataFrame) -> DataFrame:
     """Either report after a change of awards, from their signed rows with flags and ``has_notice``."""
     conditions = {

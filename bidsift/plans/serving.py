@@ -90,6 +90,7 @@ def _copying(
     with target.next_version() as draft:
         draft.clear()
         draft.manifest.n_shards = tables.release.manifest.n_shards
+        draft.manifest.brief_report = tables.release.manifest.brief_report
         yield tables, draft
 
 

@@ -62,9 +62,15 @@ def year_end_clustering(spark: SparkSession, data_dir: str, *, years: tuple[int,
 
 
 def notice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many awards have a tender notice. Four of the flags can only ever be raised for these."""
+    """How many awards have a tender notice. Four of the flags can only ever be raised for these.
+
+    A release's full quality report has both counts and is kept current, so with it no fact is read.
+    """
     tables = Tables.open(spark, data_dir)
-    links = quality.notice_links(tables.fact_award, tables.notice_ids)
+    if tables.is_published("dq_report") and not tables.release.manifest.brief_report:
+        links = quality.reported_links(tables.dq_report)
+    else:
+        links = quality.notice_links(tables.fact_award, tables.notice_ids)
     return links.withColumn("matched_pct", F.try_divide(F.col("matched") * 100, "total_awards"))
 
 

@@ -9,8 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from bidsift.plans import serving
-from bidsift.reports import central, organisations, search, states, units, vendors
+from bidsift.plans import build, serving
+from bidsift.reports import central, organisations, overview, search, states, units, vendors
 from bidsift.sources.release import Draft, Release
 from bidsift.sources.schemas import SourceError
 from tests.compare import bag, expected, published
@@ -22,7 +22,7 @@ ON_THE_STORE = [
 ]
 ON_THE_BUNDLE = [
     states.region_rollup, states.state_ranking, central.central_ranking, vendors.vendor_leaderboard,
-    organisations.org_scorecard,
+    organisations.org_scorecard, overview.notice_coverage,
 ]
 
 
@@ -124,6 +124,13 @@ def test_a_bundle_is_ordered_across_files_and_serves_the_rankings(spark, odd_dir
     assert order == sorted(order)
 
 
+def test_coverage_is_counted_afresh_where_only_the_short_report_is_published(spark, odd_dir, plain_release, tmp_path):
+    folder = copy_of(spark, plain_release, tmp_path / "release")
+    with build.building(spark, folder, folder) as job:
+        job.publish_stages([build.BRIEF])
+    expected(odd_dir).check("notice_coverage", overview.notice_coverage(spark, folder))
+
+
 def test_a_bundle_needs_a_finished_release_and_a_folder_of_its_own(spark, plain_release, tmp_path):
     folder = str(shutil.copytree(plain_release, tmp_path / "release"))
     with pytest.raises(FileExistsError):
