@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidsift.linkage import clusters, entities, notices, similar
 from bidsift.models import awards
-from bidsift.plans import audit, build, changes, corrections, ingest, maintenance, model, serving
+from bidsift.plans import audit, build, changes, corrections, extension, ingest, maintenance, model, serving
 from bidsift.reports import (
     adhoc,
     anomalies,
@@ -35,9 +35,9 @@ from bidsift.sources.csv_files import export_csv
 from bidsift.streaming import follow
 
 _MODULES = (
-    ingest, build, serving, maintenance, changes, corrections, audit, follow, model, overview, search, vendors,
-    organisations, states, central, units, purchases, anomalies, reliability, adhoc, clusters, similar, entities,
-    notices, awards, watchlist,
+    ingest, build, serving, maintenance, extension, changes, corrections, audit, follow, model, overview, search,
+    vendors, organisations, states, central, units, purchases, anomalies, reliability, adhoc, clusters, similar,
+    entities, notices, awards, watchlist,
 )
 _AUDITS = (audit.audit_release, audit.release_checks)
 _NUMBER_TYPES = {"int": int, "float": float, "tuple[int, int]": int}

@@ -16,6 +16,7 @@ from bidsift.operators.skew import salted_join
 TYPES_THAT_NAME_A_LEVEL = ("Central", "State", "PSU", "Bank")
 PORTALS_THAT_NAME_A_LEVEL = ("central", "state")
 GOVT_LEVELS = ("central", "state", "psu", "bank", "other")
+WINNER_COLUMNS = ("winner_name_raw", "winner_addr_raw")
 
 
 def org_name_keys(award_listings: DataFrame, notice_listings: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def with_vendor_key(spellings: DataFrame) -> DataFrame:
 
 def winner_spellings(captures: DataFrame) -> DataFrame:
     """Each distinct pair of winner name and address whose name has a vendor key, as ``name_norm``."""
-    return with_vendor_key(captures.select("winner_name_raw", "winner_addr_raw").distinct())
+    return with_vendor_key(captures.select(*WINNER_COLUMNS).distinct())
 
 
 def vendor_dimension(captures: DataFrame) -> DataFrame:

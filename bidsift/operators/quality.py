@@ -92,20 +92,24 @@ def reported_links(report: DataFrame) -> DataFrame:
     )
 
 
-def shifted_report(report: DataFrame, signed: DataFrame) -> DataFrame:
-    """Either report after a change of awards, from their signed rows with flags and ``has_notice``."""
-    conditions = {
-        (table, metric): holds
-        for brief in (True, False)
-        for table in ("fact_award", "flag_award")
-        for metric, holds in _metrics(brief)[table].items()
-    }
+def shifted_report(report: DataFrame, signed: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """Either report after a change, from the signed awards with flags and ``has_notice``, and those of other tables."""
+    of_awards = {**_conditions("fact_award", "flag_award"), ("fact_award", "matched_to_notice"): F.col("has_notice")}
+    shift = stack([_shift(signed, of_awards), *(_shift(rows, _conditions(table)) for table, rows in others.items())])
+    return report.join(shift, ["tbl", "metric"], "left").withColumn("v", F.col("v") + F.zeroifnull("by")).drop("by")
+
+
+def _conditions(*tables: str) -> dict[tuple[str, str], Column]:
+    reports = [_metrics(brief) for brief in (True, False)]
+    return {(table, name): holds for report in reports for table in tables for name, holds in report[table].items()}
+
+
+def _shift(signed: DataFrame, conditions: Mapping[tuple[str, str], Column]) -> DataFrame:
     shifts = (
         F.struct(F.lit(table), F.lit(metric), F.sum(F.when(holds, F.col("sign"))))
-        for (table, metric), holds in {**conditions, ("fact_award", "matched_to_notice"): F.col("has_notice")}.items()
+        for (table, metric), holds in conditions.items()
     )
-    shift = signed.agg(F.array(*shifts).alias("shifts")).select(F.inline("shifts")).toDF("tbl", "metric", "by")
-    return report.join(shift, ["tbl", "metric"], "left").withColumn("v", F.col("v") + F.zeroifnull("by")).drop("by")
+    return signed.agg(F.array(*shifts).alias("shifts")).select(F.inline("shifts")).toDF("tbl", "metric", "by")
 
 
 def flag_report(flags: DataFrame) -> DataFrame:

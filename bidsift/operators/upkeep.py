@@ -7,7 +7,7 @@ as its tally has an award, and an owner's figures follow from its tallies withou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ from bidsift.operators.tallies import stack
 
 OWNER = ("owner", "ledger")
 TALLY = (*OWNER, "unit", "partner")
+# The key of each dimension with the ledgers whose owners it describes, and the headline figure that counts a table.
+_LEDGERS = {"dim_org": ("org_id", ["org", "central"]), "dim_vendor": ("vendor_id", ["vendor"])}
+_COUNTED_AS = {"fact_tender": "total_tenders", "dim_org": "total_orgs", "dim_vendor": "total_vendors"}
 
 
 @dataclass(frozen=True)
@@ -124,9 +127,37 @@ def figures(owners_tallies: DataFrame) -> DataFrame:
     return totals.withColumnRenamed("level", "unit")
 
 
-def shifted_overview(stored: DataFrame, signed: DataFrame) -> DataFrame:
+def redescribed_owners(signed: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """From the signed rows of some tables, each ``OWNER`` whose row in a dimension has changed."""
+    return [
+        signed[table].select(key, F.explode(F.lit(ledgers))).toDF(*OWNER)
+        for table, (key, ledgers) in _LEDGERS.items()
+        if table in signed
+    ]
+
+
+def shifted_overview(stored: DataFrame, signed: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """The headline row after a change of awards, and of any ``others`` among the notices and the dimensions."""
     totals = AdditiveSummary(lambda awards: awards.agg(*marts.award_totals()), [])
-    return marts.with_headline_labels(totals.shifted(stored.select(*marts.HEADLINE_FIGURES), totals.shift(signed)))
+    growth = (rows.agg(F.sum("sign").alias(_COUNTED_AS[table])) for table, rows in others.items())
+    shift = stack([totals.shift(signed), *growth])
+    return marts.with_headline_labels(totals.shifted(stored.select(*marts.HEADLINE_FIGURES), shift))
+
+
+def replacement(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The signed rows that turn the stored ones into the others, which may have further columns."""
+    sides = [stored.withColumn("sign", F.lit(-1)), rows.select(*stored.columns, F.lit(1).alias("sign"))]
+    return differences(stack(sides), stored.columns)
+
+
+def turnover(signed: DataFrame, key: str) -> DataFrame:
+    """One row with the number of keys that some ``differences`` add, change and remove."""
+    balance = F.col("balance")
+    return signed.groupBy(key).agg(F.sum("sign").alias("balance")).agg(
+        F.count_if(balance > 0).alias("n_added"),
+        F.count_if(balance == 0).alias("n_changed"),
+        F.count_if(balance < 0).alias("n_removed"),
+    )
 
 
 def differences(signed: DataFrame, columns: Sequence[str]) -> DataFrame:

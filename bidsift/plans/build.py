@@ -163,12 +163,13 @@ class Build:
         self.release.clear()
         self.publish(STAGING_TABLES)
         if self.release.base.has("correction_log"):
-            self._carry_requests_forward()
+            self.carry_requests_forward()
         staged = replace(self, has_staged=True)
         staged.publish_stages([CORE])
         staged.publish_stages(later_stages)
 
-    def _carry_requests_forward(self) -> None:
+    def carry_requests_forward(self) -> None:
+        """Point the earlier version's requests at the captures that the draft's staged awards keep."""
         earlier, captures = self.release.base, self.release.read("stg_award")
         old_captures = earlier.read("stg_award") if earlier.has("stg_award") else None
         entries = materialize(corrections.followed(earlier.read("correction_log"), old_captures, captures), "requests")

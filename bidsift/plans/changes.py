@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,20 +72,29 @@ def open_for_changes(spark: SparkSession, release_dir: str, *needed: str) -> Rel
 
 def replace_awards(draft: Draft, ids: Selection, awards: DataFrame) -> DataFrame:
     """Put the awards in place of those with the selected ids in every table, and return the signed rows of both."""
-    change = AwardChange(draft, _signed_rows(draft, ids, awards))
-    updates = [update for table, update in change.updates().items() if draft.has(table)]
-    side_by_side(draft.spark, lambda update: update(), updates)
-    return change.signed
+    rows = stack([old_rows(draft, ids), new_rows(draft, ids, awards)])
+    signed = materialize_compactly(described(draft, rows), "signed-awards")
+    AwardChange(draft, signed).apply()
+    return signed
 
 
 @dataclass(frozen=True)
 class AwardChange:
-    """The old and new rows of some awards, with all that any table shows of them, and how each table follows."""
+    """The old and new rows of some awards, with all that any table shows of them, and how each table follows.
+
+    ``others`` has the signed rows of the notice fact and of the dimensions, if the draft has changed these too.
+    """
 
     draft: Draft
     signed: DataFrame
+    others: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def updates(self) -> dict[str, Callable[[], None]]:
+    def apply(self, skip: Collection[str] = ()) -> None:
+        """Update the tables that the draft has, side by side."""
+        updates = [update for table, update in self._updates().items() if self.draft.has(table) and table not in skip]
+        side_by_side(self.draft.spark, lambda update: update(), updates)
+
+    def _updates(self) -> dict[str, Callable[[], None]]:
         """By the table that it needs, each update. They are independent, and the longest come first."""
         copies = {
             **dict.fromkeys(("fact_award", "flag_award", "awards_by_org", "awards_by_vendor"), self.signed),
@@ -99,35 +108,41 @@ class AwardChange:
             **{table: partial(self._copy, table, rows) for table, rows in copies.items()},
             "awards_by_risk": partial(self._copy, "awards_by_risk", self.signed, serving.risk_tier()),
             "award_ranks": partial(self._copy, "award_ranks", self.signed, word_index.rank_tier("award")),
+            "notice_ranks": self._rerank_notices,
             **{mart: partial(self._shift, mart, summary) for mart, summary in upkeep.ADDITIVE_MARTS.items()},
             "sum_overview": partial(self._rewrite, "sum_overview", upkeep.shifted_overview),
             "dq_report": partial(self._rewrite, "dq_report", quality.shifted_report),
         }
 
     def _copy(self, table: str, signed: DataFrame, shard: Column | None = None) -> None:
-        """Update a table with one row per award, for just the awards that change in its columns."""
+        """Update a table with one row per record, for just the records that change in its columns."""
         changed = upkeep.differences(signed, self.draft.columns(table))
         ids = self.draft.select(changed, "internal_id", shard=LAYOUTS[table].key if shard is None else shard)
         self.draft.patch(table, ids, upkeep.current(changed), shard)
 
+    def _rerank_notices(self) -> None:
+        if "fact_tender" in self.others:
+            self._copy("notice_ranks", self.others["fact_tender"], word_index.rank_tier("notice"))
+
     def _shift(self, table: str, summary: upkeep.AdditiveSummary) -> DataFrame:
         shift = materialize_compactly(summary.shift(self.signed), f"{table}-shift")
         groups = self.draft.select(shift, *summary.keys)
         self.draft.patch(table, groups, summary.shifted(self.draft.rows(table, groups), shift))
         return shift
 
-    def _rewrite(self, table: str, shifted: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        self.draft.write(table, shifted(self.draft.read(table), self.signed))
+    def _rewrite(self, table: str, shifted: Callable[..., DataFrame]) -> None:
+        self.draft.write(table, shifted(self.draft.read(table), self.signed, self.others))
 
     def _retally(self) -> None:
         draft, shift = self.draft, self._shift("award_tallies", upkeep.TALLIES)
-        tallies = draft.rows("award_tallies", draft.select(shift, *upkeep.OWNER))
+        outdated = stack([shift.select(*upkeep.OWNER), *upkeep.redescribed_owners(self.others)])
+        tallies = draft.rows("award_tallies", draft.select(outdated, *upkeep.OWNER))
         figures = materialize_compactly(upkeep.figures(tallies), "figures")
         dimensions = {"org_id": "dim_org", "vendor_id": "dim_vendor"}
 
         def update(mart: str) -> None:
             summary = upkeep.TALLIED_MARTS[mart]
-            touched = shift.where(F.col("ledger") == summary.ledger).withColumnRenamed("owner", summary.owner)
+            touched = outdated.where(F.col("ledger") == summary.ledger).withColumnRenamed("owner", summary.owner)
             owners, rows = draft.select(touched, summary.owner), summary.rows(figures)
             if summary.owner in dimensions:
                 rows = rows.join(draft.rows(dimensions[summary.owner], owners), summary.owner)
@@ -137,8 +152,9 @@ class AwardChange:
 
     def _reindex(self) -> None:
         draft, posting = self.draft, [*word_index.POSTING_BLOCK, "internal_id"]
-        uses = upkeep.differences(word_index.word_uses({"award": self.signed}, "sign"), posting)
-        uses = materialize_compactly(uses, "changed-words")
+        changed = {"fact_award": self.signed, **self.others}
+        feeds = {feed: changed[table] for feed, table in word_index.FEED_TABLES.items() if table in changed}
+        uses = materialize_compactly(upkeep.differences(word_index.word_uses(feeds, "sign"), posting), "changed-words")
         if not (blocks := draft.select(uses, *word_index.POSTING_BLOCK)):
             return
         words = Selection(uses.select(*word_index.WORD), blocks.shards)
@@ -155,27 +171,39 @@ class AwardChange:
         draft.patch("word_grams", draft.select(entries, "gram", "tail", "word_id"), upkeep.current(entries))
 
 
-def _signed_rows(release: Release, ids: Selection, awards: DataFrame) -> DataFrame:
-    """The stored and the new rows of the awards, each with its flags, its places and its parties' names."""
-    maps = [release.rows(table, ids) if release.has(table) else None for table in AWARD_MAPS]
-    scores = F.struct(*flags.FLAG_COLUMNS, "risk_score")
-    stored_flags = release.rows("flag_award", ids).select("internal_id", scores.alias("scores"))
-    old = hierarchy.with_places(release.rows("fact_award", ids), *maps).join(stored_flags, "internal_id")
-    if set(PLACES) <= set(awards.columns):
-        maps = hierarchy.maps_of(awards)
-    new = hierarchy.with_places(awards.select(*facts.AWARD_FACT_COLUMNS), *maps)
-    rows = stack([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
-    rows = materialize_compactly(rows, "changed-awards")
+def old_rows(release: Release, ids: Selection) -> DataFrame:
+    """The selected awards as they are stored, with their places, their ``scores`` and the sign -1."""
+    stored_flags = release.rows("flag_award", ids).select("internal_id", _scores().alias("scores"))
+    placed = hierarchy.with_places(release.rows("fact_award", ids), *_stored_maps(release, ids))
+    return placed.join(stored_flags, "internal_id").withColumn("sign", F.lit(-1))
+
+
+def new_rows(release: Release, ids: Selection, awards: DataFrame) -> DataFrame:
+    """Awards among the selected with the sign +1. Unless they name their own places, they get the release's."""
+    maps = hierarchy.maps_of(awards) if set(PLACES) <= set(awards.columns) else _stored_maps(release, ids)
+    return hierarchy.with_places(awards.select(*facts.AWARD_FACT_COLUMNS), *maps).withColumn("sign", F.lit(1))
 
+
+def described(release: Release, rows: DataFrame) -> DataFrame:
+    """``old_rows``, ``new_rows`` or both with their flags, and with their notices and parties' names in a release."""
+    rows = materialize_compactly(rows, "changed-awards")
     tenders, vendors = side_by_side(release.spark, lambda key: release.select(rows, key), ["tender_id", "vendor_id"])
     terms = release.rows("notice_terms", tenders).withColumn("has_notice", F.lit(True))
-    scored = flags.with_flags(rows, terms).withColumn("scores", F.coalesce("scores", scores))
+    scores = F.coalesce("scores", _scores()) if "scores" in rows.columns else _scores()
+    scored = flags.with_flags(rows, terms).withColumn("scores", scores)
     scored = scored.drop(*flags.FLAG_COLUMNS, "risk_score").select("*", "scores.*").drop("scores")
     names = release.rows("dim_vendor", vendors).select("vendor_id", F.col("name_raw").alias("vendor_name"))
     hot_orgs, hot_vendors = serving.hot_parties(rows)
     named = with_org_name(scored, release.read("dim_org"), "org_name", hot_orgs)
-    named = salted_join(named, names, "vendor_id", row_id="internal_id", how="left", hot=hot_vendors)
-    return materialize_compactly(named, "signed-awards")
+    return salted_join(named, names, "vendor_id", row_id="internal_id", how="left", hot=hot_vendors)
+
+
+def _stored_maps(release: Release, ids: Selection) -> list[DataFrame | None]:
+    return [release.rows(table, ids) if release.has(table) else None for table in AWARD_MAPS]
+
+
+def _scores() -> Column:
+    return F.struct(*flags.FLAG_COLUMNS, "risk_score")
 
 
 def _checked(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class Tables:
 
     @publishable
     def fact_award(self) -> DataFrame:
-        return self._as_ruled(corrections.corrected, self._kept_captures.selectExpr(*facts.AWARD_FACT_COLUMNS))
+        return self.as_ruled(corrections.corrected, self._kept_captures.selectExpr(*facts.AWARD_FACT_COLUMNS))
 
     @publishable
     def fact_tender(self) -> DataFrame:
@@ -150,7 +150,7 @@ class Tables:
     @publishable
     def state_award(self) -> DataFrame:
         placed = hierarchy.place_in_states(self.stg_award).select("internal_id", "state", "unit")
-        return self._as_ruled(corrections.without_removed, placed)
+        return self.as_ruled(corrections.without_removed, placed)
 
     @publishable
     def sum_state(self) -> DataFrame:
@@ -164,7 +164,7 @@ class Tables:
     def central_award(self) -> DataFrame:
         central_listings = self.award_listings.where(hierarchy.is_central())
         placed = hierarchy.with_sub_unit(central_listings).select("internal_id", "sub_unit")
-        return self._as_ruled(corrections.without_removed, placed)
+        return self.as_ruled(corrections.without_removed, placed)
 
     @publishable
     def sum_central(self) -> DataFrame:
@@ -359,13 +359,13 @@ class Tables:
         published = self.flag_award if org_id is None else self.flag_award.where(F.col("org_id").eqNullSafe(org_id))
         return awards.join(published.select("internal_id", *flags.FLAG_COLUMNS, "risk_score"), "internal_id")
 
-    def _if_published(self, name: str) -> DataFrame | None:
-        return self.release.read(name) if self.is_published(name) else None
-
-    def _as_ruled(self, rule: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    def as_ruled(self, rule: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
         """Rows from the raw tables, after the requests that the release has accepted."""
         return rule(rows, self.release.read("correction_log")) if self.is_published("correction_log") else rows
 
+    def _if_published(self, name: str) -> DataFrame | None:
+        return self.release.read(name) if self.is_published(name) else None
+
     def _work_out_flags(self, awards: DataFrame) -> DataFrame:
         return flags.with_flags(awards, self.notice_collapse, self.hot_tenders)
 

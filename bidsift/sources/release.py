@@ -157,12 +157,14 @@ class Release:
 
     @contextmanager
     def next_version(self) -> Iterator[Draft]:
-        """Publish what the block does to the draft, all at once, if it ends without an error.
+        """Publish what the block does to the draft, all at once, if it does anything and ends without an error.
 
         A release has one writer at a time: raises ``SourceError`` if another job has published in the meantime.
         """
         draft = Draft(self)
         yield draft
+        if self.version and not draft.is_changed:
+            return
         if self._current_version() != self.version:
             raise SourceError(f"another job has changed {self.folder.uri} in the meantime; run this one again")
         (self._versions / draft.version / "manifest.json").write_text(json.dumps(asdict(draft.manifest), indent=1))
@@ -219,6 +221,10 @@ class Draft(Release):
         self.manifest = replace(base.manifest, previous=base.version, tables=dict(base.manifest.tables))
         self._scans = Scans(self._scan)
 
+    @property
+    def is_changed(self) -> bool:
+        return self.manifest != replace(self.base.manifest, previous=self.base.version)
+
     def clear(self) -> None:
         """Begin without tables."""
         self.manifest.tables.clear()

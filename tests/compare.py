@@ -57,6 +57,12 @@ def published(release_dir: str | Path) -> dict[str, Counter]:
     return tables
 
 
+def differing_tables(one: str | Path, other: str | Path) -> set[str]:
+    """The tables in which two releases differ."""
+    own, others = published(one), published(other)
+    return {table for table in {*own, *others} if own.get(table) != others.get(table)}
+
+
 class Expected:
     """The specified results for one raw snapshot, each computed once by DuckDB."""
 

@@ -13,15 +13,10 @@ from bidsift.plans.changes import PLACES, change_release
 from bidsift.plans.corrections import correct_release
 from bidsift.sources.release import Release
 from tests.builders import award, write_snapshot
-from tests.compare import bag, published
+from tests.compare import bag, differing_tables
 from tests.releases import copy_of, last_written, rederived
 
 
-def differing_tables(one: str, other: str) -> set[str]:
-    own, others = published(one), published(other)
-    return {table for table in {*own, *others} if own.get(table) != others.get(table)}
-
-
 def test_every_table_ends_as_if_derived_afresh(spark, indexed_release, tmp_path):
     folder = copy_of(spark, indexed_release, tmp_path / "release")
     read, lot = Release(spark, folder).read, F.pmod(F.xxhash64("internal_id"), F.lit(10))
