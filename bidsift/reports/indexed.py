@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from bidsift.sources.release import Release
 
 # How many tiers of each index are opened at first.
 _FIRST_RISK_TIERS, _FIRST_RANK_TIERS = 16, 3
+# After how many pages of ``LISTED_KEYS`` candidates a wildcard search ranks further ones, or gives way to a scan.
+_VERIFIED_PAGES = (0, 2, 8)
 _WILDCARD = re.compile("[%_]")
 
 
@@ -33,9 +36,11 @@ def keyword_matches(
     Each term, or each fragment between wildcards, leads through one shard of the dictionary to its words, and through
     their shards of the postings to its records. If one fragment has few records, or all of them together do, these are
     fetched by id and the terms are sought in their texts. Otherwise they are ranked without their texts, tier by tier,
-    and the best are fetched. Only wildcards between common fragments need the texts of the whole fact.
+    and the best are fetched. With wildcards they are fetched page by page until enough of them match, and only a
+    pattern that rarely fits its common fragments needs the texts of the whole fact.
 
-    The driver sees at most ``LISTED_KEYS`` words or ids per fragment. More are handled by joins, to the same result.
+    The driver sees at most ``LISTED_KEYS`` words or ids per fragment or page. More are handled by joins or a scan, to
+    the same result.
     """
     table, has_terms = FEED_TABLES[feed], contains_all_terms(SEARCHED_TEXTS[feed], keywords, wildcards=wildcards)
     typed = release.spark.createDataFrame(pa.table({"term": search_terms(keywords)}))
@@ -66,11 +71,12 @@ def keyword_matches(
     try:
         if few := _short_lists({"all": candidates}):
             return fetched(few["all"])
-        if not is_literal:
-            return release.read(table).where(has_terms)
         if limit > LISTED_KEYS:
-            return release.read(table).join(candidates, "internal_id", "left_semi")
-        return release.look_up(table, _first_ranked(release, RANK_TABLES[feed], candidates, order, limit))
+            records = release.read(table)
+            return records.join(candidates, "internal_id", "left_semi") if is_literal else records.where(has_terms)
+        first = partial(_first_ranked, release, RANK_TABLES[feed], candidates, order)
+        ids = first(limit) if is_literal else _first_verified(first, lambda page: fetched(page).orderBy(*order), limit)
+        return release.read(table).where(has_terms) if ids is None else release.look_up(table, ids)
     finally:
         candidates.unpersist()
 
@@ -110,6 +116,22 @@ def _first_ranked(release: Release, table: str, candidates: DataFrame, order: Or
     return ids
 
 
+def _first_verified(
+    first: Callable[[int], list[int]], matching: Callable[[list[int]], DataFrame], limit: int
+) -> list[int] | None:
+    """The ids of the first ``limit`` candidates whose texts match, or None if the ``_VERIFIED_PAGES`` have too few."""
+    found: list[int] = []
+    for start, stop in pairwise(n_pages * LISTED_KEYS for n_pages in _VERIFIED_PAGES):
+        ids = first(stop)
+        for at in range(start, len(ids), LISTED_KEYS):
+            found += [row.internal_id for row in matching(ids[at : at + LISTED_KEYS]).take(limit - len(found))]
+            if len(found) == limit:
+                return found
+        if len(ids) < stop:
+            return found
+    return None
+
+
 def _runs_of_tiers(release: Release, table: str, length: int, lowest: int = 0) -> Iterator[dict[int, list[str]]]:
     """The files of each tier from the top down to the ``lowest``, in runs of doubling length."""
     files = defaultdict(list)

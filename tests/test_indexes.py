@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from bidsift.functions.text import contains_all_terms
 from bidsift.operators import word_index
 from bidsift.plans import build
 from bidsift.reports import indexed, search
@@ -120,6 +121,21 @@ def test_the_early_stop_is_exact_across_tiers_ties_and_unknown_values(made_up_re
     assert bag(indexed.keyword_matches(made_up_release, "award", "road", largest_first(), limit)) == bag(roads)
 
 
+@pytest.mark.parametrize(
+    ("pattern", "listed_keys", "needs_scan"),
+    [("ro_d", 4, False), ("a_well", 300, False), ("ad%ro", 400, False), ("a_well", 4, True)],
+)
+def test_wildcards_between_common_fragments_are_verified_from_the_top(
+    made_up_release, monkeypatch, pattern, listed_keys, needs_scan
+):
+    fits = contains_all_terms(word_index.SEARCHED_TEXTS["award"], pattern, wildcards=True)
+    scanned = made_up_release.read("fact_award").where(fits).orderBy(*largest_first()).take(4)
+    monkeypatch.setattr(indexed, "LISTED_KEYS", listed_keys)
+    found = indexed.keyword_matches(made_up_release, "award", pattern, largest_first(), 4, wildcards=True)
+    assert found.orderBy(*largest_first()).take(4) == scanned
+    assert (len(found.inputFiles()) > 4) == needs_scan
+
+
 def test_the_dictionary_has_every_place_of_a_word_and_stays_linear(spark):
     words = ["a", "é🙂\nx", "".join(map(str, range(10_000)))]
     entries = word_index.dictionary(spark.createDataFrame(list(enumerate(words)), ["word_id", "word"]))
