@@ -8,11 +8,12 @@ the tree dense enough for the test.
 
 from __future__ import annotations
 
+import json
 import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 # The characters of credentials, in the classes by which states move on. Hexadecimal letters have their own.
 CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-")
@@ -51,6 +52,13 @@ class Automaton:
         numbers, lengths = {state: number for number, state in enumerate(settled)}, list(map(len, examples)) or [0]
         return cls([dict(_moves(state, numbers)) for state in settled], min(lengths), max(lengths))
 
+    @classmethod
+    def from_json(cls, text: str) -> Automaton:
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     def bits(self, text: str) -> float:
         """The negative binary logarithm of the probability of a string over ``ALPHABET``."""
         total, state = 0.0, 0

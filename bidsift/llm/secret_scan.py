@@ -7,13 +7,12 @@ where another of its format stands bare.
 
 from __future__ import annotations
 
-import json
 import math
 import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from heapq import nsmallest
 from typing import NamedTuple
@@ -21,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.llm.automata import ALPHABET, Automaton
@@ -63,6 +62,25 @@ class SecretFormats:
     kinds: Mapping[str, Automaton]
     ordinary: Automaton
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> SecretFormats:
+        """The formats that ``to_table`` gave. Raises ``ValueError`` unless the table holds exactly one such model."""
+        rows = table.select("kind", "automaton").take(MAX_KINDS + 2)
+        kinds = {kind: Automaton.from_json(automaton) for kind, automaton in rows if kind is not None and automaton}
+        if _ORDINARY not in kinds or not len(rows) == len(kinds) <= MAX_KINDS + 1:
+            raise ValueError("the table needs one automaton for ordinary tokens and one for each kind of credential")
+        ordinary = kinds.pop(_ORDINARY)
+        return cls(kinds, ordinary)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per automaton, to be stored so that later corpora are scanned without being learnt from.
+
+        An automaton of few examples tells much about them, so keep the table as private as the corpus.
+        """
+        automata = {**self.kinds, _ORDINARY: self.ordinary}
+        spelt = [automaton.to_json() for automaton in automata.values()]
+        return spark.createDataFrame(pa.table({"kind": list(automata), "automaton": spelt}))
+
     def judge(self, token: str) -> tuple[str | None, float | None]:
         """The likeliest kind that has credentials of this length, and by how many bits it beats both other accounts.
 
@@ -93,7 +111,7 @@ def learn_formats(docs: DataFrame, credentials: DataFrame | None = None, max_exa
 
     def fitted(rows: DataFrame, suspects: SecretFormats | None) -> dict[str, Automaton]:
         fits = map_groups(rows.groupBy("kind"), partial(_fit, suspects), "kind string, automaton string")
-        return {kind: Automaton(**json.loads(automaton)) for kind, automaton in fits.take(MAX_KINDS + 2)}
+        return {kind: Automaton.from_json(automaton) for kind, automaton in fits.take(MAX_KINDS + 2)}
 
     kinds = fitted(sample, None)
     first_guess = SecretFormats(kinds, kinds.pop(_ORDINARY, Automaton.infer([])))
@@ -172,7 +190,7 @@ def _fit(suspects: SecretFormats | None, examples: pa.Table) -> pa.Table:
     if suspects:
         verdicts = zip(tokens, map(suspects.judge, tokens))
         tokens = [token for token, (kind, bits) in verdicts if not kind or bits <= _SURELY_ORDINARY_BITS]
-    return pa.table({"kind": examples["kind"][:1], "automaton": [json.dumps(asdict(Automaton.infer(tokens)))]})
+    return pa.table({"kind": examples["kind"][:1], "automaton": [Automaton.infer(tokens).to_json()]})
 
 
 def _secrets(text: str, formats: SecretFormats, min_bits: float) -> list[tuple]:

@@ -13,7 +13,7 @@ import pytest
 
 from bidsift.llm.automata import Automaton
 from bidsift.llm.queries import secret_spans
-from bidsift.llm.secret_scan import INFERRED, MASK, find_secrets, learn_formats, redact_secrets
+from bidsift.llm.secret_scan import INFERRED, MASK, SecretFormats, find_secrets, learn_formats, redact_secrets
 from tests.compare import bag
 from tests.llm.corpora import documents, prose, with_odd_rows
 
@@ -107,6 +107,21 @@ def test_a_few_given_credentials_teach_a_format_that_the_corpus_never_labels(spa
     assert flagged.collect() == [(1, INFERRED, 0, 35, "demo")]
 
 
+def test_stored_formats_find_bare_secrets_in_a_corpus_that_labels_none(spark, tmp_path):
+    draw = random.Random(8)
+    texts = [*(f"token={made_up(draw, *FORMATS[0])}" for _ in range(60)), *(harmless(draw) for _ in range(100))]
+    formats = learn_formats(documents(spark, list(enumerate(texts))))
+    formats.to_table(spark).write.parquet(str(tmp_path / "formats"))
+    stored = spark.read.parquet(str(tmp_path / "formats"))
+    restored, later = SecretFormats.from_table(stored), [(1, made_up(draw, *FORMATS[0])), (2, harmless(draw))]
+    assert restored == formats
+    flagged = find_secrets(documents(spark, later), restored).selectExpr("doc_id", "inline(secrets)").drop("bits")
+    assert flagged.collect() == [(1, INFERRED, 0, 35, "assign")]
+    for damaged in (stored.limit(0), stored.union(stored)):
+        with pytest.raises(ValueError, match="one automaton"):
+            SecretFormats.from_table(damaged)
+
+
 def test_redaction_masks_just_the_listed_characters_and_keeps_all_rows_and_columns(spark):
     draw = random.Random(7)
     labelled = [f"é🙂 token={made_up(draw, *FORMATS[0])} and more" for _ in range(60)]
