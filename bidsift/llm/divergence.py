@@ -23,6 +23,7 @@ from bidsift.session import Batches, map_groups, materialize
 
 WHOLE = 10**9
 PSEUDO_COUNT = 2
+_DIFFERENCE = "(p - q) * (p - q) div (p + q) AS value"
 
 
 class SourceDivergence:
@@ -95,10 +96,28 @@ class SourceDivergence:
     def terms(self, limit: int = 10) -> DataFrame:
         """For each ``lang`` and ``source``, as ``item`` the terms in which it most exceeds its language."""
         shares = self._cells.withColumn("q", _share(F.col("lang_n"), "lang_total")).where("p > q")
-        excess = shares.selectExpr("group.*", "term AS item", "(p - q) * (p - q) div (p + q) AS value")
+        excess = shares.selectExpr("group.*", "term AS item", _DIFFERENCE)
         leaders = top_per_group(excess, ["lang", "source"], [F.desc("value"), "item"], limit)
         return leaders.withColumnRenamed("rank_no", "rank")
 
+    def contrast(self, source: str, other: str, limit: int = 10) -> DataFrame:
+        """For each ``lang`` that has both sources, as ``item`` the terms that add most to their difference.
+
+        ``p`` and ``q`` are their shares. Terms that neither source has all add the same, and are not listed.
+        """
+
+        def side(name: str, share: str) -> tuple[DataFrame, DataFrame]:
+            is_own, blank = F.col("group.source") == name, _share(F.lit(0), "total").alias(f"blank_{share}")
+            cells = self._cells.where(is_own).select("group.lang", F.col("term").alias("item"), F.col("p").alias(share))
+            return cells, self._groups.where(is_own).select("group.lang", blank)
+
+        (own_cells, own_blanks), (other_cells, other_blanks) = side(source, "p"), side(other, "q")
+        either = own_cells.join(other_cells, ["lang", "item"], "outer")
+        shares = look_up(either, own_blanks.join(other_blanks, "lang"), "lang", row_id="item")
+        shares = shares.selectExpr("lang", "item", "ifnull(p, blank_p) AS p", "ifnull(q, blank_q) AS q")
+        priced = shares.selectExpr("*", _DIFFERENCE)
+        return top_per_group(priced, ["lang"], [F.desc("value"), "item"], limit).withColumnRenamed("rank_no", "rank")
+
 
 def difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)

@@ -68,6 +68,15 @@ def test_both_parts_equal_brute_force_however_the_matrix_is_tiled(either_plan):
     assert ("rare", "a", "b", 0, 1) in pairs
 
 
+def test_the_contrast_of_two_sources_accounts_for_their_difference(spark):
+    rows = [("en", "a", "x x x y w"), ("en", None, "y z z"), ("de", "a", "x"), (None, "a", "u v"), (None, "", None)]
+    audit = SourceDivergence(corpus(spark, rows), min_documents=1)
+    listed = sorted(audit.contrast("a", "").collect(), key=lambda row: (row.lang, row.rank))
+    assert [(row.lang, row.item) for row in listed] == [("", "u"), ("", "v"), *(("en", term) for term in "zxwy")]
+    assert [row.p > row.q for row in listed[2:]] == [False, True, True, False]
+    assert ("en", "a", "", sum(row.value for row in listed), 1) in by_brute_force(rows, min_documents=1)[0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     audit = SourceDivergence(corpus(spark, []))
     assert audit.pairs().collect() == audit.terms().collect() == []
