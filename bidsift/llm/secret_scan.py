@@ -53,6 +53,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -122,18 +123,21 @@ def learn_formats(docs: DataFrame, credentials: DataFrame | None = None, max_exa
     return SecretFormats(kinds, refitted.get(_ORDINARY, first_guess.ordinary))
 
 
-def find_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 12) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, formats: SecretFormats, min_bits: float = 12, whole_matches: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``secrets``, by ``start`` and then in the order of ``BASE_RULES``.
 
     Each has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and as ``format`` and ``bits`` what
     ``SecretFormats.judge`` makes of it. Every match of a rule is listed. Beside these, every token of 12 or more
     characters that is no plain word is judged, and listed as ``inferred`` if it reaches ``min_bits``.
+    An assignment's span is its value, or with ``whole_matches`` all from its keyword on. Only the value is judged.
 
     A null or empty text has no secrets, and a very long one is searched whole by one task. Rows are independent and
     nothing is shuffled, so ids may be null or repeated. An empty table gives an empty result.
     """
     schema = "doc_id long, secrets array<struct<kind string, start long, end long, format string, bits double>>"
-    return map_texts(texts_of(docs), partial(_scan, formats, min_bits), schema)
+    return map_texts(texts_of(docs), partial(_scan, formats, min_bits, whole_matches), schema)
 
 
 def redact_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 12, mask: str = MASK) -> DataFrame:
@@ -147,14 +151,15 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 12
 
 
 def base_spans(text: str) -> list[Span]:
-    spans = (Span(kind, *match.span(1)) for kind, pattern in _PATTERNS.items() for match in pattern.finditer(text))
+    matches = ((kind, match) for kind, pattern in _PATTERNS.items() for match in pattern.finditer(text))
+    spans = (Span(kind, *match.span(1), match.start()) for kind, match in matches)
     return [span for span in spans if span.end - span.start >= BASE_RULES[span.kind][1]]
 
 
 def _candidates(text: str, spans: list[Span]) -> Iterator[re.Match]:
     """The candidates that overlap none of the spans, each token ahead of its parts."""
     covered = bytearray(len(text))
-    for _, start, end in spans:
+    for _, start, end, _ in spans:
         covered[start:end] = b"\1" * (end - start)
     for token in _TOKEN.finditer(text):
         if _NO_PLAIN_WORD.search(token[0]):
@@ -176,7 +181,7 @@ def _examples(max_examples: int, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         for _, text in _worth_reading(batch["text"]):
             spans = base_spans(text)
-            for kind, start, end in (*spans, *(Span(_ORDINARY, *token.span()) for token in _candidates(text, spans))):
+            for kind, start, end, *_ in (*spans, *((_ORDINARY, *token.span()) for token in _candidates(text, spans))):
                 if end - start <= _LONGEST_EXAMPLE:
                     found[kind].add(text[start:end])
         for kind, tokens in found.items():
@@ -193,9 +198,12 @@ def _fit(suspects: SecretFormats | None, examples: pa.Table) -> pa.Table:
     return pa.table({"kind": examples["kind"][:1], "automaton": [Automaton.infer(tokens).to_json()]})
 
 
-def _secrets(text: str, formats: SecretFormats, min_bits: float) -> list[tuple]:
+def _secrets(text: str, formats: SecretFormats, min_bits: float, whole_matches: bool = False) -> list[tuple]:
     spans, listed_until = base_spans(text), 0
-    secrets = [(*span, *formats.judge(text[span.start : span.end])) for span in spans]
+    secrets = [
+        (kind, match_start if whole_matches else start, end, *formats.judge(text[start:end]))
+        for kind, start, end, match_start in spans
+    ]
     for candidate in _candidates(text, spans):
         kind, bits = formats.judge(candidate[0])
         if kind and bits >= min_bits and candidate.start() >= listed_until:
@@ -204,10 +212,10 @@ def _secrets(text: str, formats: SecretFormats, min_bits: float) -> list[tuple]:
     return sorted(secrets, key=lambda secret: secret[1])
 
 
-def _scan(formats: SecretFormats, min_bits: float, batches: Batches) -> Batches:
+def _scan(formats: SecretFormats, min_bits: float, whole_matches: bool, batches: Batches) -> Batches:
     listed = pa.list_(pa.struct(list(_SECRET_FIELDS.items())))
     for batch in slices(batches, "text"):
-        found = {row: _secrets(text, formats, min_bits) for row, text in _worth_reading(batch["text"])}
+        found = {row: _secrets(text, formats, min_bits, whole_matches) for row, text in _worth_reading(batch["text"])}
         secrets = pa.array([found.get(row, []) for row in range(len(batch))], listed)
         yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": secrets})
 

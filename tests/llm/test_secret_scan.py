@@ -42,7 +42,7 @@ def harmless(draw) -> str:
 
 def by_the_rules(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -72,6 +72,15 @@ def test_the_rules_find_what_their_patterns_say(spark, tmp_path):
     assert base_part(secret_spans(spark, str(tmp_path))) == expected
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f"é🙂 Token = '{'ab12' * 8}'"), (2, "password=short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spelt = {1: "assign:3:44,hex:12:44", 2: ""}
+    found = secret_spans(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256").collect()
+    assert sorted(found) == [(doc_id, spans, sha256(spans.encode()).hexdigest()) for doc_id, spans in spelt.items()]
+    assert redact_secrets(docs, learn_formats(docs)).where("doc_id = 1").first().text == f"é🙂 Token = '{MASK}'"
+
+
 def test_the_registered_scan_leaves_clean_documents_alone(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
     result = secret_spans(spark, sample_dir)
