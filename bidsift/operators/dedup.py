@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions.keys import digest
 from bidsift.operators.ranking import best_per_group
-from bidsift.operators.skew import salted_join
+from bidsift.operators.skew import identifies_rows, salted_join
 from bidsift.session import materialize
 
 # Captures that agree in all of these, null equal to null, are copies of one award.
@@ -43,6 +43,17 @@ def best_of_copies(keyed_captures: DataFrame) -> DataFrame:
     return best_per_group(keyed_captures, ["award_key"], [capture_preference()])
 
 
+def best_of_stored_copies(keyed_captures: DataFrame) -> DataFrame:
+    """``best_of_copies`` for captures that are stored in buckets of their id.
+
+    If every capture has an id of its own, only keys and ids are shuffled, and the wide rows stay in their buckets.
+    """
+    if not identifies_rows(keyed_captures, "internal_id"):
+        return best_of_copies(keyed_captures)
+    kept = best_of_copies(keyed_captures.select("award_key", "internal_id", "has_detail", "scraped_at"))
+    return keyed_captures.join(kept.select("internal_id").hint("shuffle_hash"), "internal_id", "left_semi")
+
+
 def trace_copies(captures: DataFrame) -> DataFrame:
     """For every capture, the capture that is kept in its place and the number of copies."""
     keyed = captures.select("internal_id", award_key().alias("award_key"), "has_detail", "scraped_at")

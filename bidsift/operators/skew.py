@@ -18,6 +18,11 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
 
 
+def identifies_rows(rows: DataFrame, row_id: str) -> bool:
+    """Whether a column is never null and has no value twice."""
+    return rows.groupBy(row_id).count().where(F.isnull(row_id) | (F.col("count") > 1)).isEmpty()
+
+
 def hot_keys(counts: DataFrame, shortest_lane: int = 16) -> DataFrame:
     """Of some ``key_counts``, the keys that overfill a lane, each with the number of lanes that it needs.
 

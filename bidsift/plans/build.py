@@ -113,6 +113,10 @@ class Build:
         """Fail on a missing raw table or column now, before anything is written."""
         side_by_side(self.release.spark, self.snapshot.read, [table for stage in stages for table in stage.sources])
 
+    def staged(self, table: str) -> DataFrame:
+        """A staging table from the snapshot, dealt so that it can be stored in the draft's shards as it is."""
+        return Tables(self.snapshot.in_buckets(self.release.manifest.n_shards), self.release).derive(table)
+
     def publish(self, names: Sequence[str]) -> None:
         """Derive and write tables that do not depend on each other."""
         tables, manifest = self.tables, self.release.manifest
@@ -121,7 +125,8 @@ class Build:
 
         def write(name: str) -> None:
             is_brief = manifest.brief_report and name == "dq_report"
-            self.release.write(name, quality.build_report(tables.model) if is_brief else tables.derive(name))
+            derive = self.staged if name in STAGING_TABLES else tables.derive
+            self.release.write(name, quality.build_report(tables.model) if is_brief else derive(name))
             log.info("wrote %s", name)
 
         side_by_side(self.release.spark, write, names)

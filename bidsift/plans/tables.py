@@ -371,7 +371,10 @@ class Tables:
 
     @cached_property
     def _kept_captures(self) -> DataFrame:
-        return facts.with_award_facts(dedup.keep_best_captures(self.stg_award))
+        if not self.is_published("stg_award"):
+            return facts.with_award_facts(dedup.keep_best_captures(self.stg_award))
+        keyed = self.stg_award.withColumn("award_key", dedup.award_key())
+        return facts.with_award_facts(dedup.best_of_stored_copies(keyed))
 
 
 class VendorTables(Tables):

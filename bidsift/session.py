@@ -21,6 +21,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # The most keys that a look-up spells out in its filter.
 LISTED_KEYS = 512
+# Ids and links are hexadecimal digests, which Spark's default codec leaves as long as they are.
+PARQUET_CODEC = "zstd"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

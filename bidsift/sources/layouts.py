@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.session import PARQUET_CODEC
+
 # Rows with this column get one folder for each of its values.
 SHARD = "shard"
 # A further column in the files of an addressed table, which readers of the table do not see.
@@ -43,20 +45,21 @@ class Layout:
     def write(self, rows: DataFrame, path: str, n_shards: int) -> None:
         """Write the rows into a new folder."""
         if self.ranked:
-            rows.orderBy(*map(_sort_key, self.order)).write.parquet(path)
+            rows.orderBy(*map(_sort_key, self.order)).write.parquet(path, compression=PARQUET_CODEC)
         elif self.bucketed:
             name, rows = _passing_name(), rows.repartition(n_shards, self.key)
             rows = rows.withColumn(ADDRESS, address(self.key, n_shards)) if self.addressed else rows
-            writer = rows.write.options(**_file_limits())
+            writer = rows.write.options(**_file_options())
             writer.bucketBy(n_shards, self.key).sortBy(self.key).saveAsTable(name, format="parquet", path=path)
             rows.sparkSession.sql(f"DROP TABLE {name}")
         elif self.key or SHARD in rows.columns:
             rows = rows.withColumn(SHARD, shard_of(self.key, n_shards)) if self.key else rows
             order = map(_sort_key, filter(None, (self.key, *self.order)))
-            writer = rows.hint("rebalance", SHARD).sortWithinPartitions(SHARD, *order).write.options(**_file_limits())
+            writer = rows.hint("rebalance", SHARD).sortWithinPartitions(SHARD, *order).write.options(**_file_options())
             writer.parquet(path, partitionBy=SHARD)
         else:
-            (rows.sortWithinPartitions(*self.order) if self.order else rows).write.parquet(path)
+            rows = rows.sortWithinPartitions(*self.order) if self.order else rows
+            rows.write.parquet(path, compression=PARQUET_CODEC)
 
     def scan(self, spark: SparkSession, folders: str, columns: str, n_shards: int) -> DataFrame:
         """The rows in the folders that an absolute glob pattern names."""
@@ -79,6 +82,7 @@ class Layout:
 
 
 LAYOUTS = {
+    **dict.fromkeys(("stg_award", "stg_tender"), Layout("internal_id", bucketed=True)),
     **dict.fromkeys(("fact_award", "fact_tender"), Layout("internal_id", bucketed=True, addressed=True)),
     **dict.fromkeys(("flag_award", "state_award", "central_award"), Layout("internal_id", bucketed=True)),
     "dim_vendor": Layout("vendor_id"),
@@ -129,8 +133,9 @@ def any_of(names: Sequence[str]) -> str:
     return names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
 
 
-def _file_limits() -> dict[str, int]:
-    return {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.page.row.count.limit": ROWS_PER_PAGE}
+def _file_options() -> dict[str, int | str]:
+    limits = {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.page.row.count.limit": ROWS_PER_PAGE}
+    return {**limits, "compression": PARQUET_CODEC}
 
 
 def _passing_name() -> str:

@@ -202,7 +202,9 @@ class Release:
         return self.manifest.tables[table]
 
     def _layout(self, table: str) -> Layout:
-        return LAYOUTS.get(table, Layout())
+        """How a stored table lies. One that was published without shards stays so until it is written whole."""
+        layout = LAYOUTS.get(table, Layout())
+        return Layout() if layout.key and not self._stored(table).is_sharded else layout
 
     def _scan(self, table: str) -> DataFrame:
         stored = self._stored(table)
@@ -232,7 +234,7 @@ class Draft(Release):
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._add_part(table, rows, {})
+        self._add_part(table, rows, LAYOUTS.get(table, Layout()), {})
 
     def patch(self, table: str, selection: Selection, rows: DataFrame, shard: Column | None = None) -> None:
         """Put the rows, which must be among the selected, in place of all selected ones. Other files stay as they are.
@@ -248,7 +250,7 @@ class Draft(Release):
                 merged = merged.withColumn(SHARD, shard)
             elif not (self._stored(table).is_sharded or self._layout(table).ranked):
                 merged = merged.hint("rebalance")
-            self._add_part(table, merged, self._parts_without(table, files))
+            self._add_part(table, merged, self._layout(table), self._parts_without(table, files))
 
     def _files_to_rewrite(self, table: str, selection: Selection) -> list[str]:
         """Shards of one file are taken whole, so that new rows make no small files. Larger ones are searched."""
@@ -269,8 +271,7 @@ class Draft(Release):
                 parts[version] = replaced
         return parts
 
-    def _add_part(self, table: str, rows: DataFrame, parts: dict[str, list[str]]) -> None:
-        layout = self._layout(table)
+    def _add_part(self, table: str, rows: DataFrame, layout: Layout, parts: dict[str, list[str]]) -> None:
         layout.write(rows, (self._versions / self.version / table).absolute, self.manifest.n_shards)
         types = {name: kind for name, kind in rows.dtypes if name != SHARD}
         is_sharded = bool(layout.key) or SHARD in rows.columns

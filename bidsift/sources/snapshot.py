@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ class Snapshot:
         self.spark = spark
         self.folder = Location(spark, str(path))
         self._scans = Scans(self._scan)
+        self._n_buckets = 0
         if register_csv:
             self._scans["company_register"] = read_register_csv(spark, register_csv)
 
@@ -39,6 +41,16 @@ class Snapshot:
         """The table's declared columns, without personal data. Raises ``SourceError`` if any are missing."""
         return self._scans[table]
 
+    def in_buckets(self, n_buckets: int) -> Snapshot:
+        """The same snapshot for a job that stores all it parses in this many buckets of the id.
+
+        If these keep all cores busy, the raw rows are dealt into them at once, and are not shuffled again to be joined
+        or written.
+        """
+        dealt = copy(self)
+        dealt._n_buckets = n_buckets
+        return dealt
+
     def read_for_parsing(self, table: str) -> DataFrame:
         """A raw table, on all cores.
 
@@ -47,6 +59,8 @@ class Snapshot:
         table is parsed where it is read, so that only the needed fields are ever shuffled.
         """
         rows, files = self.read(table), self.location(table)
+        if self._n_buckets >= self.spark.sparkContext.defaultParallelism:
+            return rows.repartition(self._n_buckets, rows.columns[0])
         is_large = files.exists() and files.size() >= self.spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
         return rows if is_large else spread(rows, rows.columns[0])
 

@@ -1,0 +1,94 @@
+"""Wide rows are dealt into their buckets once, and later jobs shuffle only keys and ids."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from bidsift.operators import dedup
+from bidsift.plans import build
+from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
+from bidsift.sources.release import Release
+from tests.builders import award, notice, write_snapshot
+from tests.compare import bag
+from tests.releases import publish
+
+IDS = range(1, 41)
+
+
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session in which every table counts as large."""
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set(SHARDS_SETTING, "4")
+    return large
+
+
+@pytest.fixture(scope="module")
+def source(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("source"), awards=[*map(award, IDS)], notices=[*map(notice, IDS)])
+
+
+@pytest.fixture(scope="module")
+def built(session, source, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("built"))
+    with build.building(session, source, folder) as job:
+        job.rebuild([build.MARTS, build.UPKEEP])
+    return folder
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """All frames that are written during the test."""
+    frames = []
+
+    def watched(write):
+        def watched_write(writer, *arguments, **options):
+            frames.append(writer._df)
+            write(writer, *arguments, **options)
+
+        return watched_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
+    return frames
+
+
+def wide_shuffles(frames, columns: str = "closing_at|doc_dl_end_at") -> list[str]:
+    """The shuffles that carry some columns, by default those that only whole awards and notices have."""
+    assert frames
+    explain = frames[0].sparkSession._jvm.PythonSQLUtils.explainString
+    # Spark drops a needless repartition only below a consumer, such as a write.
+    consumed = (rows.mapInArrow(lambda batches: batches, rows.schema) for rows in frames)
+    plans = " ".join(explain(rows._jdf.queryExecution(), "formatted") for rows in consumed)
+    return re.findall(rf"\) Exchange\nInput .*\b(?:{columns})#.*", plans)
+
+
+def test_a_build_shuffles_no_parsed_row(session, source, tmp_path, written):
+    build.build_core_model(session, source, str(tmp_path))
+    release = Release(session, tmp_path)
+    assert wide_shuffles(written) == []
+    assert release.read("fact_award").count() == release.read("fact_tender").count() == len(IDS)
+    assert [file.endswith(".zstd.parquet") for file in release.files("fact_award")] == [True] * 4
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3), (1, 2, 2), (1, 2, None)])
+def test_stored_copies_are_reduced_alike_whatever_their_ids(session, ids):
+    rows = [(number, key, True, None) for number, key in zip(ids, "aab")]
+    keyed = session.createDataFrame(rows, "internal_id long, award_key string, has_detail boolean, scraped_at date")
+    assert bag(dedup.best_of_stored_copies(keyed)) == bag(dedup.best_of_copies(keyed))
+
+
+def test_staging_that_was_published_without_buckets_can_still_be_read_and_patched(session, tmp_path, monkeypatch):
+    with monkeypatch.context() as earlier:
+        earlier.delitem(LAYOUTS, "stg_award")
+        publish(session, tmp_path, stg_award=session.range(3).toDF("internal_id").withColumn("title", F.lit("old")))
+    with Release(session, tmp_path).next_version() as draft:
+        changed = session.range(2, 4).toDF("internal_id").withColumn("title", F.lit("new"))
+        draft.patch("stg_award", draft.select(changed, "internal_id"), changed)
+    stored = Release(session, tmp_path).read("stg_award").distinct()
+    assert sorted(stored.collect()) == [(0, "old"), (1, "old"), (2, "new"), (3, "new")]
