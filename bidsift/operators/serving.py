@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidsift.operators.dimensions import with_org_name
 from bidsift.operators.flags import FLAG_COLUMNS
-from bidsift.operators.skew import hot_keys, key_counts, salted_join
+from bidsift.operators.skew import hot_keys, join_in_place, key_counts
 from bidsift.sources.layouts import SHARD
 
 SERVED_FACTS = (
@@ -32,11 +32,8 @@ TIERS_PER_SCORE = len(VALUE_BANDS) + 1
 def served_awards(model: Mapping[str, DataFrame], state_award: DataFrame, central_award: DataFrame) -> DataFrame:
     """Every award with its flags, the names of its buyer and vendor, and its place in either hierarchy."""
     awards = model["fact_award"].select("internal_id", "org_id", "vendor_id", *SERVED_FACTS)
-    hot_orgs, hot_vendors = hot_parties(awards)
-    vendors = model["dim_vendor"].select("vendor_id", F.col("name_raw").alias("vendor_name"))
-    named = with_org_name(awards, model["dim_org"], "org_name", hot_orgs)
     return (
-        salted_join(named, vendors, "vendor_id", row_id="internal_id", how="left", hot=hot_vendors)
+        with_party_names(awards, model["dim_org"], model["dim_vendor"])
         .join(model["flag_award"].select("internal_id", *FLAG_COLUMNS, "risk_score"), "internal_id", "left")
         .join(state_award, "internal_id", "left")
         .join(central_award, "internal_id", "left")
@@ -44,6 +41,14 @@ def served_awards(model: Mapping[str, DataFrame], state_award: DataFrame, centra
     )
 
 
+def with_party_names(stored: DataFrame, orgs: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Add ``org_name`` and ``vendor_name``, or nulls, to awards that are stored in buckets of their id."""
+    vendor_names = vendors.select("vendor_id", F.col("name_raw").alias("vendor_name"))
+    org_names = orgs.select("org_id", F.col("org_name_raw").alias("org_name"))
+    named = join_in_place(stored, org_names, "org_id", row_id="internal_id")
+    return join_in_place(named, vendor_names, "vendor_id", row_id="internal_id", keys=stored)
+
+
 def hot_parties(awards: DataFrame) -> list[DataFrame]:
     """The ``hot_keys`` among the buyers and among the vendors of stored awards."""
     return [hot_keys(key_counts(awards, key)) for key in ("org_id", "vendor_id")]

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.operators.ranking import Order, top_per_group
-from bidsift.session import shuffle_partitions
+from bidsift.session import broadcast_bytes, shuffle_partitions
 
 LANES_PER_PARTITION = 16
+_FIELD_BYTES = 16
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -57,6 +58,25 @@ def salted_join(
     return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
 
 
+def join_in_place(
+    stored: DataFrame, lookup: DataFrame, key: str, *, row_id: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """A left join that leaves wide rows, which are stored in buckets of ``row_id``, where they are.
+
+    The lookup is measured first, so it should be stored too. A small one is broadcast. To a large one only ids and keys
+    travel, and what they find comes back to the buckets. Rows without ids of their own are shuffled whole.
+    If the rows have been through such a join already, give them as stored for ``keys``, so that it is not repeated.
+    """
+    keys = (stored if keys is None else keys).select(row_id, key)
+    row_bytes = sum(_FIELD_BYTES + F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in lookup.columns)
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(stored.sparkSession):
+        return stored.join(F.broadcast(lookup), key, "left")
+    if not identifies_rows(keys, row_id):
+        return salted_join(stored, lookup, key, row_id=row_id, how="left")
+    found = salted_join(keys, lookup, key, row_id=row_id).drop(key)
+    return stored.join(found.hint("shuffle_hash"), row_id, "left")
+
+
 def first_peers(rows: DataFrame, key: str, *, row_id: str, order: Order, limit: int, show: Sequence[str]) -> DataFrame:
     """The rows that share their key with others, with ``n_peers`` and the first ``limit`` of these ``peers``.
 

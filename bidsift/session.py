@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -102,6 +103,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a table. It is negative if the session broadcasts none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Stored rows dealt over all cores, if they lie in too few files to keep the cores busy with costly work."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from bidsift.operators import dedup
+from bidsift.operators import dedup, skew
 from bidsift.plans import build
+from bidsift.plans.tables import Tables
 from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
 from bidsift.sources.release import Release
 from tests.builders import award, notice, write_snapshot
@@ -92,3 +93,18 @@ def test_staging_that_was_published_without_buckets_can_still_be_read_and_patche
         draft.patch("stg_award", draft.select(changed, "internal_id"), changed)
     stored = Release(session, tmp_path).read("stg_award").distinct()
     assert sorted(stored.collect()) == [(0, "old"), (1, "old"), (2, "new"), (3, "new")]
+
+
+def test_served_awards_get_their_names_in_their_buckets(session, built):
+    served = Tables.open(session, built).derive("awards_by_org")
+    assert wide_shuffles([served], "title") == []
+    assert served.dropna(subset=["org_name", "vendor_name"]).count() == len(IDS)
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3, 4), (1, 1, 3, 4), (None, 2, 3, 4)])
+def test_a_join_in_place_equals_a_left_join(spark, session, ids):
+    for each in (spark, session):
+        rows = each.createDataFrame(zip(ids, ["a", "b", "c", None]), "id long, key string")
+        lookup = each.createDataFrame([("a", 1), ("b", None), ("b", 2), (None, 3)], "key string, value int")
+        joined = skew.join_in_place(rows, lookup, "key", row_id="id")
+        assert bag(joined.select("key", "id", "value")) == bag(rows.join(lookup, "key", "left"))
