@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions import keys
-from bidsift.operators.skew import salted_join
+from bidsift.operators.skew import join_in_place
 
 
 def org_crosswalk(old_orgs: DataFrame) -> DataFrame:
@@ -28,6 +28,6 @@ def merge_orgs(old_orgs: DataFrame) -> DataFrame:
 
 
 def remap_org_ids(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The same rows and columns with new organisation ids. An id that the crosswalk lacks stays."""
-    looked_up = salted_join(rows, crosswalk, "org_id", row_id="internal_id", how="left")
+    """The same stored rows and columns with new organisation ids. An id that the crosswalk lacks stays."""
+    looked_up = join_in_place(rows, crosswalk, "org_id", row_id="internal_id")
     return looked_up.withColumn("org_id", F.coalesce("new_org_id", "org_id")).select(rows.columns)

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bidsift.operators import dedup, skew
-from bidsift.plans import build
+from bidsift.plans import build, maintenance
 from bidsift.plans.tables import Tables
 from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
 from bidsift.sources.release import Release
 from tests.builders import award, notice, write_snapshot
 from tests.compare import bag
-from tests.releases import publish
+from tests.releases import copy_of, publish
 
 IDS = range(1, 41)
 
@@ -108,3 +108,9 @@ def test_a_join_in_place_equals_a_left_join(spark, session, ids):
         lookup = each.createDataFrame([("a", 1), ("b", None), ("b", 2), (None, 3)], "key string, value int")
         joined = skew.join_in_place(rows, lookup, "key", row_id="id")
         assert bag(joined.select("key", "id", "value")) == bag(rows.join(lookup, "key", "left"))
+
+
+def test_merging_organisations_shuffles_no_fact(session, built, tmp_path, written):
+    report = maintenance.remap_orgs(session, copy_of(session, built, tmp_path / "release"))
+    assert wide_shuffles(written) == []
+    assert report.select("n_awards", "n_notices", "n_flags").collect() == [(len(IDS),) * 3]
