@@ -123,6 +123,12 @@ def address(key: str, n_shards: int) -> Column:
     return F.shiftleft(shard_of(key, n_shards).cast("long"), _ID_BITS) + F.pmod(key, F.lit(1 << _ID_BITS))
 
 
+def union_in_buckets(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """The rows of both by column name. If both lie in the same buckets, so does the result."""
+    # Spark sees that the buckets agree only if the first side's columns no longer bear their table's name.
+    return upper.toDF(*upper.columns).unionByName(lower, allowMissingColumns=True)
+
+
 def shard_of_file(path: str) -> int | None:
     found = _SHARD_IN_PATH.search(path)
     return int(found[1] or found[2]) if found else None

@@ -19,7 +19,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.sources.layouts import ADDRESS, LAYOUTS, SHARD, Layout, address, any_of, shard_of, shard_of_file
+from bidsift.sources.layouts import (
+    ADDRESS, LAYOUTS, SHARD, Layout, address, any_of, shard_of, shard_of_file, union_in_buckets,
+)
 from bidsift.sources.scans import Scans
 from bidsift.sources.schemas import SourceError
 from bidsift.sources.storage import Location
@@ -60,6 +62,7 @@ class Selection:
 
     values: DataFrame
     shards: Sequence[int]
+    has_nulls: bool = True
 
     def __bool__(self) -> bool:
         return bool(self.shards)
@@ -68,7 +71,9 @@ class Selection:
         """The selected rows, or with ``left_anti`` the others. Null equals null."""
         names = self.values.columns
         wanted = self.values.toDF(*(f"_wanted_{name}" for name in names))
-        return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names], how)
+        pairs = [(F.col(name), F.col(f"_wanted_{name}")) for name in names]
+        # Spark cannot use buckets for a null-safe comparison, and would shuffle the rows.
+        return rows.join(wanted, [own.eqNullSafe(its) if self.has_nulls else own == its for own, its in pairs], how)
 
 
 class Release:
@@ -137,10 +142,13 @@ class Release:
         Their shards follow from the first column, from the column named as ``shard``, or from that expression.
         """
         number = shard if isinstance(shard, Column) else shard_of(shard or columns[0], self.manifest.n_shards)
-        return Selection(rows.select(*columns), rows.agg(F.collect_set(number)).first()[0])
+        shards, *n_nulls = rows.agg(F.collect_set(number), *(F.count_if(F.isnull(name)) for name in columns)).first()
+        return Selection(rows.select(*columns), shards, any(n_nulls))
 
     def rows(self, table: str, selection: Selection) -> DataFrame:
         """The selected rows of a table, from just the shards that can hold them."""
+        if self._spans_all_buckets(table, selection):
+            return selection.of(self.read(table))
         return selection.of(self.read_files(table, self.files(table, selection.shards)))
 
     def unused(self) -> list[str]:
@@ -206,6 +214,9 @@ class Release:
         layout = LAYOUTS.get(table, Layout())
         return Layout() if layout.key and not self._stored(table).is_sharded else layout
 
+    def _spans_all_buckets(self, table: str, selection: Selection) -> bool:
+        return self._layout(table).bucketed and len(selection.shards) == self.manifest.n_shards > 1
+
     def _scan(self, table: str) -> DataFrame:
         stored = self._stored(table)
         folders = f"{self._versions.absolute}/{any_of(list(stored.parts))}/{table}"
@@ -244,14 +255,23 @@ class Draft(Release):
         if not self.has(table):
             self.write(table, rows)
         elif selection:
-            files = self._files_to_rewrite(table, selection)
-            merged = selection.of(self.read_files(table, files), "left_anti").union(rows.select(*self.columns(table)))
+            files, rows = self._files_to_rewrite(table, selection), rows.select(*self.columns(table))
+            if self._spans_all_buckets(table, selection) and len(files) == len(self.files(table)):
+                merged = self._merged_in_buckets(table, selection, rows)
+            else:
+                merged = selection.of(self.read_files(table, files), "left_anti").union(rows)
             if shard is not None:
                 merged = merged.withColumn(SHARD, shard)
             elif not (self._stored(table).is_sharded or self._layout(table).ranked):
                 merged = merged.hint("rebalance")
             self._add_part(table, merged, self._layout(table), self._parts_without(table, files))
 
+    def _merged_in_buckets(self, table: str, selection: Selection, rows: DataFrame) -> DataFrame:
+        """The whole table after a patch. The selection and the new rows go to the buckets, and no stored row moves."""
+        by_bucket = replace(selection, values=selection.values.hint("shuffle_hash"))
+        arriving = rows.repartition(self.manifest.n_shards, self._layout(table).key)
+        return union_in_buckets(arriving, by_bucket.of(self.read(table), "left_anti"))
+
     def _files_to_rewrite(self, table: str, selection: Selection) -> list[str]:
         """Shards of one file are taken whole, so that new rows make no small files. Larger ones are searched."""
         files = self.files(table, selection.shards)

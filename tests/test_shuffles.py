@@ -114,3 +114,11 @@ def test_merging_organisations_shuffles_no_fact(session, built, tmp_path, writte
     report = maintenance.remap_orgs(session, copy_of(session, built, tmp_path / "release"))
     assert wide_shuffles(written) == []
     assert report.select("n_awards", "n_notices", "n_flags").collect() == [(len(IDS),) * 3]
+
+
+def test_a_patch_of_every_bucket_shuffles_no_stored_row(session, built, tmp_path, written):
+    with Release(session, copy_of(session, built, tmp_path / "release")).next_version() as draft:
+        changed = draft.read("fact_award").where("internal_id > 10").withColumn("title", F.lit("Corrected"))
+        draft.patch("fact_award", draft.select(changed, "internal_id"), changed.where("internal_id > 15"))
+    assert wide_shuffles(written) == []
+    assert dict(draft.read("fact_award").groupBy("title").count().collect()) == {"Road repair": 10, "Corrected": 25}
