@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.operators import corrections, facts, flags, hierarchy, marts, quality, serving, upkeep, word_index
-from bidsift.operators.dimensions import with_org_name
-from bidsift.operators.skew import salted_join
+from bidsift.operators.skew import join_in_place
 from bidsift.operators.tallies import labelled, stack
 from bidsift.plans.build import UPKEEP, building
 from bidsift.plans.tables import AWARD_MAPS, MODEL_TABLES
 from bidsift.session import materialize_compactly, side_by_side
-from bidsift.sources.layouts import LAYOUTS
+from bidsift.sources.layouts import LAYOUTS, union_in_buckets
 from bidsift.sources.release import Draft, Release, Selection
 
 CHANGES = ("add", "replace", "withdraw")
@@ -45,7 +44,7 @@ def change_release(release_dir: str, changes: DataFrame, batch: int) -> DataFram
     release = open_for_changes(changes.sparkSession, release_dir, "sum_org", "sum_vendor", "sum_overview")
     if batch in release.manifest.batches:
         return release.spark.createDataFrame([], _REPORT)
-    changes = _checked(changes, release.read("fact_award"))
+    changes = _checked(changes, release)
     with release.next_version() as draft:
         awards = changes.where(F.col("change") != "withdraw").drop("change")
         if draft.has("correction_log"):
@@ -72,8 +71,8 @@ def open_for_changes(spark: SparkSession, release_dir: str, *needed: str) -> Rel
 
 def replace_awards(draft: Draft, ids: Selection, awards: DataFrame) -> DataFrame:
     """Put the awards in place of those with the selected ids in every table, and return the signed rows of both."""
-    rows = stack([old_rows(draft, ids), new_rows(draft, ids, awards)])
-    signed = materialize_compactly(described(draft, rows), "signed-awards")
+    sides = side_by_side(draft.spark, partial(described, draft), [old_rows(draft, ids), new_rows(draft, ids, awards)])
+    signed = draft.aligned(union_in_buckets(*sides), "signed-awards")
     AwardChange(draft, signed).apply()
     return signed
 
@@ -186,16 +185,14 @@ def new_rows(release: Release, ids: Selection, awards: DataFrame) -> DataFrame:
 
 def described(release: Release, rows: DataFrame) -> DataFrame:
     """``old_rows``, ``new_rows`` or both with their flags, and with their notices and parties' names in a release."""
-    rows = materialize_compactly(rows, "changed-awards")
+    rows = release.aligned(rows, "changed-awards")
     tenders, vendors = side_by_side(release.spark, lambda key: release.select(rows, key), ["tender_id", "vendor_id"])
-    terms = release.rows("notice_terms", tenders).withColumn("has_notice", F.lit(True))
+    terms = release.rows("notice_terms", tenders).drop("internal_id").withColumn("has_notice", F.lit(True))
     scores = F.coalesce("scores", _scores()) if "scores" in rows.columns else _scores()
-    scored = flags.with_flags(rows, terms).withColumn("scores", scores)
-    scored = scored.drop(*flags.FLAG_COLUMNS, "risk_score").select("*", "scores.*").drop("scores")
-    names = release.rows("dim_vendor", vendors).select("vendor_id", F.col("name_raw").alias("vendor_name"))
-    hot_orgs, hot_vendors = serving.hot_parties(rows)
-    named = with_org_name(scored, release.read("dim_org"), "org_name", hot_orgs)
-    return salted_join(named, names, "vendor_id", row_id="internal_id", how="left", hot=hot_vendors)
+    named = serving.with_party_names(rows, release.read("dim_org"), release.rows("dim_vendor", vendors))
+    linked = join_in_place(named, terms, "tender_id", row_id="internal_id", keys=rows)
+    scored = flags.with_score(linked).withColumn("scores", scores)
+    return scored.drop(*flags.FLAG_COLUMNS, "risk_score").select("*", "scores.*").drop("scores")
 
 
 def _stored_maps(release: Release, ids: Selection) -> list[DataFrame | None]:
@@ -206,13 +203,14 @@ def _scores() -> Column:
     return F.struct(*flags.FLAG_COLUMNS, "risk_score")
 
 
-def _checked(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def _checked(changes: DataFrame, release: Release) -> DataFrame:
     """The distinct changes in the types of the stored awards, stored themselves."""
     texts = ["change", *(name for name in PLACES if name in changes.columns)]
-    types = dict(stored.dtypes) | dict.fromkeys(texts, "string")
+    types = dict(release.read("fact_award").dtypes) | dict.fromkeys(texts, "string")
     missing = [name for name in types if name not in changes.columns]
     typed = (F.lit(None if name in missing else F.col(name)).cast(kind).alias(name) for name, kind in types.items())
-    changes = materialize_compactly(changes.select(*typed).distinct(), "changes")
+    changes = changes.select(*typed).repartition(release.manifest.n_shards, "internal_id")
+    changes = release.aligned(changes.distinct(), "changes")
 
     is_sound = F.isnotnull("internal_id") & F.col("change").isin(["withdraw"] if missing else list(CHANGES))
     per_award = changes.groupBy("internal_id").agg(((F.count("*") == 1) & (F.count_if(is_sound) == 1)).alias("ok"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.datasource import DataSource
 
 import bidsift
+from bidsift.sources.storage import Location
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -75,18 +76,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_compactly(rows: DataFrame, purpose: str) -> DataFrame:
-    """``materialize`` in as many files as the rows fill. If that is one, Spark plans no shuffles to group them."""
-    stored = materialize(rows.hint("rebalance"), purpose)
-    return stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+def materialize_compactly(rows: DataFrame, purpose: str, key: str | None = None, n_buckets: int = 1) -> DataFrame:
+    """``materialize`` for rows that may be a handful or very many.
+
+    Few rows are read back as one partition, so that Spark plans no shuffles to group them. Many rows are read back in
+    ``n_buckets`` of the ``key``, if there is one, so that it plans none to group or join them by that.
+    """
+    spark, path, in_buckets = rows.sparkSession, scratch_dir(rows.sparkSession, purpose), None
+    if key and n_buckets > 1:
+        in_buckets = _store_in_buckets(rows, path, key, n_buckets, compression=PARQUET_CODEC)
+    else:
+        rows.write.parquet(path, compression=PARQUET_CODEC)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    if Location(spark, path).size() <= broadcast_bytes(spark):
+        return stored.coalesce(1)
+    return stored if in_buckets is None else in_buckets
 
 
 def materialize_by(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     """``materialize`` in buckets of a key, so that later joins on it shuffle only their other side."""
+    return _store_in_buckets(rows, scratch_dir(rows.sparkSession, purpose), key, shuffle_partitions(rows.sparkSession))
+
+
+def _store_in_buckets(rows: DataFrame, path: str, key: str, n_buckets: int, **options: str) -> DataFrame:
     spark, name = rows.sparkSession, f"bidsift_{uuid.uuid4().hex}"
-    n_buckets = shuffle_partitions(spark)
     writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
-    writer.saveAsTable(name, format="parquet", path=scratch_dir(spark, purpose))
+    writer.saveAsTable(name, format="parquet", path=path, **options)
     stored = spark.table(name)
     # Only the catalog can attach buckets to a scan. The table is external, so its files outlive the entry.
     spark.sql(f"DROP TABLE {name}")

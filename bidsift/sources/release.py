@@ -19,6 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.session import materialize_compactly
 from bidsift.sources.layouts import (
     ADDRESS, LAYOUTS, SHARD, Layout, address, any_of, shard_of, shard_of_file, union_in_buckets,
 )
@@ -151,6 +152,10 @@ class Release:
             return selection.of(self.read(table))
         return selection.of(self.read_files(table, self.files(table, selection.shards)))
 
+    def aligned(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Rows with an ``internal_id``, stored in scratch space so that they meet the facts without a shuffle."""
+        return materialize_compactly(rows, purpose, "internal_id", self.manifest.n_shards)
+
     def unused(self) -> list[str]:
         """The folders and files of earlier versions and of stopped jobs that this version does not need."""
         unused = []

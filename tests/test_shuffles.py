@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bidsift.operators import dedup, skew
-from bidsift.plans import build, maintenance
+from bidsift.plans import build, changes, maintenance
 from bidsift.plans.tables import Tables
 from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
 from bidsift.sources.release import Release
@@ -122,3 +122,12 @@ def test_a_patch_of_every_bucket_shuffles_no_stored_row(session, built, tmp_path
         draft.patch("fact_award", draft.select(changed, "internal_id"), changed.where("internal_id > 15"))
     assert wide_shuffles(written) == []
     assert dict(draft.read("fact_award").groupBy("title").count().collect()) == {"Road repair": 10, "Corrected": 25}
+
+
+def test_a_large_batch_of_changes_stays_in_its_buckets(session, built, tmp_path, written):
+    folder = copy_of(session, built, tmp_path / "release")
+    uncontested = {"bids_received": F.lit(1), "change": F.lit("replace")}
+    batch = Release(session, folder).read("fact_award").where("internal_id > 10").withColumns(uncontested)
+    report = changes.change_release(folder, batch, 1)
+    assert wide_shuffles(written) == []
+    assert report.where("mart = 'sum_org'").select("n_awards", "n_single_bid").collect() == [(40, 30)]
