@@ -131,3 +131,9 @@ def test_a_large_batch_of_changes_stays_in_its_buckets(session, built, tmp_path,
     report = changes.change_release(folder, batch, 1)
     assert wide_shuffles(written) == []
     assert report.where("mart = 'sum_org'").select("n_awards", "n_single_bid").collect() == [(40, 30)]
+
+
+def test_a_refresh_shuffles_no_parsed_row(session, source, built, tmp_path, written):
+    report = maintenance.refresh_release(session, source, copy_of(session, built, tmp_path / "release"))
+    assert wide_shuffles(written) == []
+    assert report.select("n_added", "n_removed").distinct().collect() == [(0, 0)]
