@@ -178,7 +178,8 @@ class Build:
         earlier, captures = self.release.base, self.release.read("stg_award")
         old_captures = earlier.read("stg_award") if earlier.has("stg_award") else None
         entries = materialize(corrections.followed(earlier.read("correction_log"), old_captures, captures), "requests")
-        awards = facts.with_value_tiers(captures.join(entries, "internal_id", "left_semi"))
+        named = captures.select("internal_id", "contract_value_raw").join(entries, "internal_id", "left_semi")
+        awards = facts.with_value_tiers(named)
         self.release.write("correction_log", corrections.with_outcomes(entries, materialize(awards, "named-awards")))
         self.release.write("award_note", corrections.marks(self.release.read("correction_log")))
         if n_lost := entries.where(F.isnull("internal_id")).count():

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bidsift.operators import dedup, skew
-from bidsift.plans import build, changes, maintenance
+from bidsift.plans import build, changes, corrections, maintenance
 from bidsift.plans.tables import Tables
 from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
 from bidsift.sources.release import Release
@@ -137,3 +137,13 @@ def test_a_refresh_shuffles_no_parsed_row(session, source, built, tmp_path, writ
     report = maintenance.refresh_release(session, source, copy_of(session, built, tmp_path / "release"))
     assert wide_shuffles(written) == []
     assert report.select("n_added", "n_removed").distinct().collect() == [(0, 0)]
+
+
+def test_requests_follow_their_awards_without_a_copy_of_the_captures(session, source, built, tmp_path, written):
+    folder = copy_of(session, built, tmp_path / "release")
+    corrections.correct_release(folder, session.sql("SELECT 7L AS internal_id, 'annotate' AS action"))
+    written.clear()
+    with build.building(session, source, folder) as job:
+        job.carry_requests_forward()
+    assert not any("closing_at" in rows.columns for rows in written)
+    assert job.release.read("award_note").select("internal_id", "action").collect() == [(7, "annotate")]
