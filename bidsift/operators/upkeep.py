@@ -17,6 +17,7 @@ from bidsift.functions.numbers import percentage
 from bidsift.operators import marts, measures
 from bidsift.operators.hierarchy import is_central
 from bidsift.operators.tallies import stack
+from bidsift.sources.layouts import union_in_buckets
 
 OWNER = ("owner", "ledger")
 TALLY = (*OWNER, "unit", "partner")
@@ -147,7 +148,7 @@ def shifted_overview(stored: DataFrame, signed: DataFrame, others: Mapping[str,
 def replacement(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The signed rows that turn the stored ones into the others, which may have further columns."""
     sides = [stored.withColumn("sign", F.lit(-1)), rows.select(*stored.columns, F.lit(1).alias("sign"))]
-    return differences(stack(sides), stored.columns)
+    return differences(union_in_buckets(*sides), stored.columns)
 
 
 def turnover(signed: DataFrame, key: str) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from bidsift.functions import keys
 from bidsift.operators import corrections, crosswalk, dedup, dimensions, facts, flags, hierarchy, upkeep
+from bidsift.operators.skew import identifies_rows
 from bidsift.operators.tallies import labelled, stack
 from bidsift.plans.build import REGISTER, Build
 from bidsift.plans.changes import AwardChange, described, new_rows, old_rows, open_for_changes
 from bidsift.plans.tables import AWARD_MAPS, STAGING_TABLES
 from bidsift.session import materialize_compactly, side_by_side
+from bidsift.sources.layouts import union_in_buckets
 from bidsift.sources.release import Draft, Selection
 from bidsift.sources.schemas import AWARD_TABLES, NOTICE_TABLES, SourceError
 from bidsift.sources.snapshot import Snapshot
@@ -80,8 +82,8 @@ class Extension:
 
     def _stage(self, table: str) -> DataFrame:
         is_delivered = any(map(self.build.snapshot.has, _RAW_TABLES[table]))
-        arrived = self.build.tables.derive(table) if is_delivered else self.draft.read_files(table, [])
-        arrived = materialize_compactly(arrived.distinct(), f"delivered-{table}")
+        arrived = self.build.staged(table) if is_delivered else self.draft.read_files(table, [])
+        arrived = self.draft.aligned(arrived.distinct(), f"delivered-{table}")
         ids = arrived.groupBy("internal_id").count()
         if faulty := ids.where(F.isnull("internal_id") | (F.col("count") > 1)).first():
             raise SourceError(f"each capture in {_RAW_TABLES[table][0]} needs an id of its own: {faulty.internal_id}")
@@ -128,7 +130,11 @@ class Extension:
             touched = touched.union(moved.select("award_key"))
         keyed = draft.read("stg_award").withColumn("award_key", dedup.award_key())
         touched = materialize_compactly(touched.distinct(), "touched-awards")
-        copies = materialize_compactly(keyed.join(touched, "award_key", "left_semi"), "copies")
+        copies = keyed.join(touched, "award_key", "left_semi")
+        if identifies_rows(keyed, "internal_id"):
+            # Only keys and ids are shuffled, and the wide rows stay in their buckets.
+            copies = keyed.join(copies.select("internal_id").hint("shuffle_hash"), "internal_id", "left_semi")
+        copies = draft.aligned(copies, "copies")
 
         ids, placed = draft.select(copies, "internal_id"), hierarchy.with_state(hierarchy.with_sub_unit(copies))
         maps = dict(zip(AWARD_MAPS, hierarchy.maps_of(self.build.tables.as_ruled(corrections.without_removed, placed))))
@@ -141,20 +147,21 @@ class Extension:
         for table, shown in _SHOWN.items():
             changed = upkeep.differences(others[table], [_KEYS[table], *shown])
             referrers.append(draft.read("flag_award").join(changed, _KEYS[table], "left_semi").select("internal_id"))
-        ids = draft.select(materialize_compactly(stack(referrers).distinct(), "affected-awards"), "internal_id")
+        ids = draft.select(draft.aligned(stack(referrers).distinct(), "affected-awards"), "internal_id")
 
-        kept = facts.with_award_facts(dedup.best_of_copies(copies)).select(*facts.AWARD_FACT_COLUMNS)
+        kept = facts.with_award_facts(dedup.best_of_stored_copies(copies)).select(*facts.AWARD_FACT_COLUMNS)
         bystanders = draft.rows("fact_award", ids).join(copies, "internal_id", "left_anti")
-        awards = stack([self.build.tables.as_ruled(corrections.corrected, kept), bystanders])
+        awards = union_in_buckets(self.build.tables.as_ruled(corrections.corrected, kept), bystanders)
         sides = [(draft.base, old_rows(draft.base, ids)), (draft, new_rows(draft, ids, awards))]
-        signed = stack(side_by_side(draft.spark, lambda side: described(*side), sides))
-        return materialize_compactly(signed, "signed-awards")
+        signed = union_in_buckets(*side_by_side(draft.spark, lambda side: described(*side), sides))
+        return draft.aligned(signed, "signed-awards")
 
     def _exchange(self, table: str, selection: Selection | None, rows: DataFrame) -> DataFrame:
         """Put the rows in place of the selected ones, or of all. Those that are stored already are not written."""
         draft = self.draft
         stored = draft.read(table) if selection is None else draft.rows(table, selection)
-        signed = materialize_compactly(upkeep.replacement(stored, rows), f"{table}-changes")
+        store = materialize_compactly if table in _KEYS else draft.aligned
+        signed = store(upkeep.replacement(stored, rows), f"{table}-changes")
         draft.patch(table, draft.select(signed, _key(table)), upkeep.current(signed))
         return signed
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bidsift.operators import dedup, skew
-from bidsift.plans import build, changes, corrections, maintenance
+from bidsift.plans import build, changes, corrections, extension, maintenance
 from bidsift.plans.tables import Tables
 from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
 from bidsift.sources.release import Release
@@ -147,3 +147,11 @@ def test_requests_follow_their_awards_without_a_copy_of_the_captures(session, so
         job.carry_requests_forward()
     assert not any("closing_at" in rows.columns for rows in written)
     assert job.release.read("award_note").select("internal_id", "action").collect() == [(7, "annotate")]
+
+
+def test_a_large_delivery_shuffles_no_parsed_row(session, built, tmp_path, written):
+    folder, later = copy_of(session, built, tmp_path / "release"), range(41, 81)
+    delivery = write_snapshot(tmp_path / "delivery", awards=[*map(award, later)], notices=[*map(notice, later)])
+    extension.extend_release(session, delivery, folder)
+    assert wide_shuffles(written) == []
+    assert sorted(row.internal_id for row in Release(session, folder).read("fact_award").collect()) == [*IDS, *later]
