@@ -16,14 +16,17 @@ therefore handed to the caller, who knows which of its members can really be par
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsift.functions.evaluation import evaluated_once
 from bidsift.operators.skew import hot_keys, key_counts, salted_join
 from bidsift.operators.tallies import stack
-from bidsift.session import materialize, spread
+from bidsift.session import Batches, map_batches, materialize, spread
 
 # Trigrams are hashed to this many codes, which bounds their broadcast counts. A collision only adds candidates.
 TRIGRAM_CODES = 2**18
@@ -97,18 +100,19 @@ def _side(is_left: bool, slack: Column) -> Column:
 def _profiles(texts: DataFrame) -> DataFrame:
     """One row per text and side, with its masks and, as ``rest``, the rarest trigrams that buckets can need."""
     codes = F.transform("trigrams", lambda trigram: F.pmod(F.hash(trigram), F.lit(TRIGRAM_CODES)))
-    occurrences = texts.select("id", "text", "size", "sides", F.explode_outer(codes).alias("code"))
-    code = F.col("code")
-    rarity = occurrences.groupBy(code).agg((F.count("*") * TRIGRAM_CODES + code).alias("token"))
-
-    bit, word = F.expr("shiftleft(1L, code % 64)"), F.shiftright(code, 6) % len(MASKS)
-    masks = (F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(MASKS))
+    coded = texts.select("id", "size", "sides", F.coalesce(codes, F.array()).alias("codes"))
+    coded = materialize(coded, "trigram-codes")
+    counts = coded.select(F.explode("codes").alias("code")).groupBy("code").count().toArrow()
+    by_rarity = counts.sort_by([("count", "ascending"), ("code", "ascending")])["code"].to_numpy()
+    ranks = np.zeros(TRIGRAM_CODES, np.int32)
+    ranks[by_rarity] = np.arange(len(by_rarity))
+
+    fields = [coded.drop("codes").schema.toDDL(), "tokens array<bigint>", *(f"{name} bigint" for name in MASKS)]
     # All texts end in the same filler tokens, so that partners with very few shared trigrams survive splits.
     filler = F.sequence(F.lit(-1).cast("bigint"), F.lit(-1 - MAX_SPLITS))
     return (
-        occurrences.join(F.broadcast(rarity), "code", "left")
-        .groupBy("id", "text", "size", "sides")
-        .agg(F.concat(F.sort_array(F.collect_set("token")), filler).alias("tokens"), *masks)
+        map_batches(coded, partial(_ranked, ranks), ", ".join(fields))
+        .withColumn("tokens", F.concat("tokens", filler))
         .select("id", "size", "tokens", *MASKS, F.inline("sides"))
         .where(F.isnotnull("slack"))
         .withColumns({
@@ -120,6 +124,20 @@ def _profiles(texts: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(ranks: np.ndarray, batches: Batches) -> Batches:
+    """In place of each text's ``codes``, their distinct ranks in ascending order as ``tokens``, and their masks."""
+    for batch in batches:
+        codes = batch["codes"].flatten().to_numpy().astype(np.int64)
+        owners = np.repeat(np.arange(len(batch), dtype=np.int64), batch["codes"].value_lengths().to_numpy())
+        masks = np.zeros((len(MASKS), len(batch)), np.int64)
+        np.bitwise_or.at(masks, ((codes >> 6) % len(MASKS), owners), 1 << (codes % 64))
+        ordered = np.sort(owners * TRIGRAM_CODES + ranks[codes])
+        owners, tokens = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], TRIGRAM_CODES)
+        bounds = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
+        kept = {name: batch[name] for name in batch.schema.names if name != "codes"}
+        yield pa.record_batch({**kept, "tokens": pa.ListArray.from_arrays(bounds, tokens), **dict(zip(MASKS, masks))})
+
+
 def _bucket_entries(profiles: DataFrame, comparisons_per_entry: float) -> tuple[DataFrame, DataFrame]:
     """Every text's final buckets, and the left sizes of those that are still crowded after the last split."""
     settled = []

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from bidsift.linkage.similar import edit_pairs
 from bidsift.operators import dedup, skew
 from bidsift.plans import build, changes, corrections, extension, maintenance
 from bidsift.plans.tables import Tables
@@ -155,3 +156,12 @@ def test_a_large_delivery_shuffles_no_parsed_row(session, built, tmp_path, writt
     extension.extend_release(session, delivery, folder)
     assert wide_shuffles(written) == []
     assert sorted(row.internal_id for row in Release(session, folder).read("fact_award").collect()) == [*IDS, *later]
+
+
+def test_names_are_not_gathered_again_from_a_row_per_trigram(session, written):
+    # The names are made up.
+    rows = [("tavorin works", True, False), ("tavorim works", False, True), ("pelu", True, True), (None, True, True)]
+    pairs = edit_pairs(session.createDataFrame(rows, "text string, is_left boolean, is_right boolean"), 2, 6)
+    assert pairs.collect() == [("tavorin works", "tavorim works", 1)]
+    plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in written]
+    assert plans and not any("collect_set" in plan for plan in plans)
