@@ -1,6 +1,7 @@
 """Staging: every capture of an award or a notice as one flat, typed row. Nothing is dropped.
 
 Pages are parsed before they meet their listings, so that only the fields a job needs are shuffled.
+A job that stores all fields in buckets of the id gives ``n_buckets``, and listings and pages then meet in those.
 The long lists of expressions are built once per process, as each one costs calls into the JVM.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions.parsing import amount, portal_time, whole_number
 from bidsift.functions.text import clean_text, repair_url, trim_to_null
+from bidsift.operators.dealing import deal
 from bidsift.operators.pages import read_fields
 
 # The labels of the fields on the portals' detail pages.
@@ -74,19 +76,19 @@ def type_notice_listings(listings: DataFrame) -> DataFrame:
     return listings.withColumns(_notice_listing_columns())
 
 
-def type_award_pages(details: DataFrame) -> DataFrame:
+def type_award_pages(details: DataFrame, n_buckets: int = 0) -> DataFrame:
     """Raw award pages with ``is_valid``, the text of each field, and its cleaned or typed value."""
-    return read_fields(details, AWARD_PAGE_FIELDS).withColumns(_award_page_columns())
+    return _page_texts(details, AWARD_PAGE_FIELDS, n_buckets).withColumns(_award_page_columns())
 
 
-def type_notice_pages(details: DataFrame) -> DataFrame:
+def type_notice_pages(details: DataFrame, n_buckets: int = 0) -> DataFrame:
     """Raw notice pages with ``is_valid``, the text of each field, and its cleaned or typed value."""
-    return read_fields(details, NOTICE_PAGE_FIELDS).withColumns(_notice_page_columns())
+    return _page_texts(details, NOTICE_PAGE_FIELDS, n_buckets).withColumns(_notice_page_columns())
 
 
-def stage_awards(listings: DataFrame, details: DataFrame) -> DataFrame:
+def stage_awards(listings: DataFrame, details: DataFrame, n_buckets: int = 0) -> DataFrame:
     """One row per raw award listing, completed from its page if it has one."""
-    return _complete_awards(_with_page(listings, type_award_pages(details)))
+    return _complete_awards(_with_page(listings, type_award_pages(details, n_buckets), n_buckets))
 
 
 def stage_award_pages(details: DataFrame, listings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -98,9 +100,9 @@ def stage_award_pages(details: DataFrame, listings: DataFrame, carried: Sequence
     return _complete_awards(pages.hint("shuffle_hash").join(listings, "internal_id"), carried)
 
 
-def stage_notices(listings: DataFrame, details: DataFrame) -> DataFrame:
+def stage_notices(listings: DataFrame, details: DataFrame, n_buckets: int = 0) -> DataFrame:
     """One row per raw notice listing, completed from its page if it has one."""
-    captures = type_notice_listings(_with_page(listings, type_notice_pages(details)))
+    captures = type_notice_listings(_with_page(listings, type_notice_pages(details, n_buckets), n_buckets))
     times = {name: stated_time(name) for name in TWICE_STATED_TIMES}
     return captures.withColumns(times).selectExpr(*STAGED_NOTICE_COLUMNS)
 
@@ -110,7 +112,15 @@ def stated_time(name: str) -> Column:
     return F.coalesce(f"page_{name}", f"listed_{name}")
 
 
-def _with_page(listings: DataFrame, pages: DataFrame) -> DataFrame:
+def _page_texts(details: DataFrame, fields: dict[str, str], n_buckets: int) -> DataFrame:
+    pages = read_fields(details, fields)
+    return deal(pages, n_buckets, "internal_id", list(fields)) if n_buckets else pages
+
+
+def _with_page(listings: DataFrame, pages: DataFrame, n_buckets: int) -> DataFrame:
+    if n_buckets:
+        texts = [name for name, kind in listings.dtypes if kind == "string"]
+        listings = deal(listings, n_buckets, "internal_id", texts)
     # Both sides grow with the data, and compressed blobs look far smaller than they are: never broadcast.
     pages = pages.withColumn("has_detail", F.lit(True)).hint("merge")
     return listings.join(pages, "internal_id", "left").withColumn("has_detail", F.isnotnull("has_detail"))

@@ -83,11 +83,15 @@ SOURCED_TABLES = (*AWARD_MAPS, "regions", "vendor_company")
 
 @contextmanager
 def building(
-    spark: SparkSession, source_dir: str, release_dir: str | None = None, register_csv: str | None = None
+    spark: SparkSession, source_dir: str | Snapshot, release_dir: str | None = None, register_csv: str | None = None
 ) -> Iterator[Build]:
-    """A build whose tables become the release's next version if the block ends without an error."""
+    """A build whose tables become the release's next version if the block ends without an error.
+
+    A ``Snapshot`` in place of its folder is read as it is, with its own register.
+    """
+    snapshot = source_dir if isinstance(source_dir, Snapshot) else Snapshot(spark, source_dir, register_csv)
     with Release(spark, release_dir or scratch_dir(spark, "release")).next_version() as draft:
-        yield Build(Snapshot(spark, source_dir, register_csv), draft)
+        yield Build(snapshot, draft)
 
 
 @dataclass(frozen=True)
@@ -208,7 +212,7 @@ def build_release(
     )
 
 
-def build_core_model(spark: SparkSession, source_dir: str, release_dir: str | None = None) -> DataFrame:
+def build_core_model(spark: SparkSession, source_dir: str | Snapshot, release_dir: str | None = None) -> DataFrame:
     """Publish the two dimensions, the two facts and the flags, with a short ``dq_report`` that is also returned."""
     with building(spark, source_dir, release_dir) as build:
         build.rebuild([BRIEF])

@@ -15,7 +15,8 @@ from bidsift.operators import facts, quality, remap, staging
 from bidsift.operators.tallies import labelled, names, stack
 from bidsift.plans.build import building
 from bidsift.session import materialize, side_by_side
-from bidsift.sources.release import Release
+from bidsift.sources.layouts import union_in_buckets
+from bidsift.sources.release import Draft, Release
 from bidsift.sources.schemas import AWARD_TABLES
 
 log = logging.getLogger(__name__)
@@ -47,32 +48,23 @@ def refresh_release(
     """
     with building(spark, source_dir, release_dir, register_csv) as build:
         build.rebuild(build.published_stages())
-
-    old, new = F.col("rows_before"), F.col("rows_after")
-    return (
-        stack([_model_keys(build.release.base, "rows_before"), _model_keys(build.release, "rows_after")])
-        .groupBy("table_name", "key")
-        .agg(F.count(old).alias("rows_before"), F.count(new).alias("rows_after"))
-        .groupBy("table_name")
-        .agg(
-            F.sum(old).alias("rows_before"),
-            F.sum(new).alias("rows_after"),
-            F.count_if((old == 0) & (new > 0)).alias("n_added"),
-            F.count_if((old > 0) & (new == 0)).alias("n_removed"),
-        )
-    )
-
-
-def _model_keys(release: Release, marker: str) -> DataFrame:
-    """One marked row per key of each published model table, and an unmarked one so that empty tables show."""
-    blanks = {"key": F.lit(None).cast("string"), marker: F.lit(None).cast("boolean")}
-    unmarked = names(release.spark, "table_name", MODEL_KEYS).withColumns(blanks)
-    marked = (
-        release.read(table).select(F.lit(table), F.col(key).cast("string"), F.lit(True)).toDF(*unmarked.columns)
-        for table, key in MODEL_KEYS.items()
-        if release.has(table)
+    return labelled("table_name", {table: _key_changes(build.release, table) for table in MODEL_KEYS})
+
+
+def _key_changes(release: Draft, table: str) -> DataFrame:
+    """One row that compares a table's keys with the earlier version's. Keys in the same buckets are not shuffled."""
+    key, is_new = MODEL_KEYS[table], F.col("is_new")
+    keys = release.read(table).select(key, F.lit(True).alias("is_new"))
+    if release.base.has(table):
+        keys = union_in_buckets(keys, release.base.read(table).select(key, F.lit(False).alias("is_new")))
+    old, new = F.col("n_old"), F.col("n_new")
+    counts = keys.groupBy(key).agg(F.count_if(~is_new).alias("n_old"), F.count_if(is_new).alias("n_new"))
+    return counts.agg(
+        F.zeroifnull(F.sum(old)).alias("rows_before"),
+        F.zeroifnull(F.sum(new)).alias("rows_after"),
+        F.count_if(old == 0).alias("n_added"),
+        F.count_if(new == 0).alias("n_removed"),
     )
-    return stack([unmarked, *marked])
 
 
 def rebuild_flags(spark: SparkSession, release_dir: str) -> DataFrame:

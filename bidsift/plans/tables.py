@@ -73,11 +73,11 @@ class Tables:
 
     @publishable
     def stg_award(self) -> DataFrame:
-        return staging.stage_awards(*self.snapshot.read_feed(AWARD_TABLES)).drop("raw_json")
+        return staging.stage_awards(*self.snapshot.read_feed(AWARD_TABLES), self.snapshot.n_buckets).drop("raw_json")
 
     @publishable
     def stg_tender(self) -> DataFrame:
-        return staging.stage_notices(*self.snapshot.read_feed(NOTICE_TABLES)).drop("raw_json")
+        return staging.stage_notices(*self.snapshot.read_feed(NOTICE_TABLES), self.snapshot.n_buckets).drop("raw_json")
 
     @publishable
     def dim_org(self) -> DataFrame:

@@ -33,7 +33,7 @@ class Layout:
 
     The shards of a ``bucketed`` table are Spark's buckets, so such tables join on their key without a shuffle. That
     needs a key without hot values. In a ``ranked`` table the order holds across all files. An ``addressed`` table also
-    stores each row's ``address``.
+    stores each row's ``address``. A table that is only ``scanned`` needs no small pages, and compresses better without.
     """
 
     key: str | None = None
@@ -41,6 +41,7 @@ class Layout:
     bucketed: bool = False
     ranked: bool = False
     addressed: bool = False
+    scanned: bool = False
 
     def write(self, rows: DataFrame, path: str, n_shards: int) -> None:
         """Write the rows into a new folder."""
@@ -49,14 +50,14 @@ class Layout:
         elif self.bucketed:
             name, rows = _passing_name(), rows.repartition(n_shards, self.key)
             rows = rows.withColumn(ADDRESS, address(self.key, n_shards)) if self.addressed else rows
-            writer = rows.write.options(**_file_options())
+            writer = rows.write.options(**self._file_options())
             writer.bucketBy(n_shards, self.key).sortBy(self.key).saveAsTable(name, format="parquet", path=path)
             rows.sparkSession.sql(f"DROP TABLE {name}")
         elif self.key or SHARD in rows.columns:
             rows = rows.withColumn(SHARD, shard_of(self.key, n_shards)) if self.key else rows
             order = map(_sort_key, filter(None, (self.key, *self.order)))
-            writer = rows.hint("rebalance", SHARD).sortWithinPartitions(SHARD, *order).write.options(**_file_options())
-            writer.parquet(path, partitionBy=SHARD)
+            writer = rows.hint("rebalance", SHARD).sortWithinPartitions(SHARD, *order).write
+            writer.options(**self._file_options()).parquet(path, partitionBy=SHARD)
         else:
             rows = rows.sortWithinPartitions(*self.order) if self.order else rows
             rows.write.parquet(path, compression=PARQUET_CODEC)
@@ -80,9 +81,13 @@ class Layout:
             return f"part-*_{any_of([f'{shard:05d}' for shard in shards])}.*"
         return f"{SHARD}={any_of(list(map(str, shards)))}/part-*"
 
+    def _file_options(self) -> dict[str, int | str]:
+        pages = {} if self.scanned else {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        return {"maxRecordsPerFile": ROWS_PER_FILE, "compression": PARQUET_CODEC, **pages}
+
 
 LAYOUTS = {
-    **dict.fromkeys(("stg_award", "stg_tender"), Layout("internal_id", bucketed=True)),
+    **dict.fromkeys(("stg_award", "stg_tender"), Layout("internal_id", bucketed=True, scanned=True)),
     **dict.fromkeys(("fact_award", "fact_tender"), Layout("internal_id", bucketed=True, addressed=True)),
     **dict.fromkeys(("flag_award", "state_award", "central_award"), Layout("internal_id", bucketed=True)),
     "dim_vendor": Layout("vendor_id"),
@@ -139,11 +144,6 @@ def any_of(names: Sequence[str]) -> str:
     return names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
 
 
-def _file_options() -> dict[str, int | str]:
-    limits = {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.page.row.count.limit": ROWS_PER_PAGE}
-    return {**limits, "compression": PARQUET_CODEC}
-
-
 def _passing_name() -> str:
     return f"bidsift_{uuid.uuid4().hex}"
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from copy import copy
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidsift.session import side_by_side, spread
 from bidsift.sources.csv_files import read_register_csv
@@ -20,14 +21,19 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 class Snapshot:
     """Read-only access to the raw tables, each checked against its declared schema.
 
-    ``register_csv`` names CSV files that take the place of the folder's ``company_register`` table.
+    ``register_csv`` names CSV files that take the place of the folder's ``company_register`` table. Any
+    ``tables`` take the place of those with their names, so that a selection of captures can be built without a copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, register_csv: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, register_csv: str | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, str(path))
         self._scans = Scans(self._scan)
-        self._n_buckets = 0
+        self._scans.update({table: as_declared(table, rows) for table, rows in (tables or {}).items()})
+        self.n_buckets = 0
         if register_csv:
             self._scans["company_register"] = read_register_csv(spark, register_csv)
 
@@ -44,11 +50,11 @@ class Snapshot:
     def in_buckets(self, n_buckets: int) -> Snapshot:
         """The same snapshot for a job that stores all it parses in this many buckets of the id.
 
-        If these keep all cores busy, the raw rows are dealt into them at once, and are not shuffled again to be joined
-        or written.
+        If these keep all cores busy, they become ``n_buckets``: a row is shuffled once, into its bucket, and not again
+        to be joined or written.
         """
         dealt = copy(self)
-        dealt._n_buckets = n_buckets
+        dealt.n_buckets = n_buckets if n_buckets >= self.spark.sparkContext.defaultParallelism else 0
         return dealt
 
     def read_for_parsing(self, table: str) -> DataFrame:
@@ -56,11 +62,13 @@ class Snapshot:
 
         Parquet splits no finer than a row group, so a small table would be parsed by a few cores only.
         It is spread by its id, and the join of listings and pages then reuses that shuffle. A large
-        table is parsed where it is read, so that only the needed fields are ever shuffled.
+        table is parsed where it is read, so that only the needed fields are ever shuffled. On the way into
+        ``n_buckets``, only pages that too few tasks read are dealt before their blobs are parsed.
         """
         rows, files = self.read(table), self.location(table)
-        if self._n_buckets >= self.spark.sparkContext.defaultParallelism:
-            return rows.repartition(self._n_buckets, rows.columns[0])
+        if self.n_buckets:
+            is_crowded = "details_json" in rows.columns and not _is_read_widely(rows)
+            return rows.repartition(self.n_buckets, rows.columns[0]) if is_crowded else rows
         is_large = files.exists() and files.size() >= self.spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
         return rows if is_large else spread(rows, rows.columns[0])
 
@@ -77,3 +85,9 @@ class Snapshot:
         except AnalysisException as error:
             raise SourceError(f"table {table} has no readable Parquet files at {files.uri}") from error
         return as_declared(table, rows)
+
+
+def _is_read_widely(rows: DataFrame) -> bool:
+    """Whether a scan gives rows to at least half of the cores. The other feed is parsed at the same time."""
+    n_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return 2 * n_tasks >= rows.sparkSession.sparkContext.defaultParallelism

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from bidsift.linkage.similar import edit_pairs
 from bidsift.operators import dedup, skew
 from bidsift.plans import build, changes, corrections, extension, maintenance
-from bidsift.plans.tables import Tables
+from bidsift.plans.tables import STAGING_TABLES, Tables
 from bidsift.sources.layouts import LAYOUTS, SHARDS_SETTING
 from bidsift.sources.release import Release
+from bidsift.sources.schemas import SCRAPED_TABLES
+from bidsift.sources.snapshot import Snapshot
 from tests.builders import award, notice, write_snapshot
-from tests.compare import bag
+from tests.compare import bag, published
 from tests.releases import copy_of, publish
 
 IDS = range(1, 41)
@@ -140,6 +142,45 @@ def test_a_refresh_shuffles_no_parsed_row(session, source, built, tmp_path, writ
     assert report.select("n_added", "n_removed").distinct().collect() == [(0, 0)]
 
 
+def test_pages_in_several_files_are_shuffled_once_and_without_their_blobs(
+    session, odd_dir, odd_release, tmp_path, written
+):
+    for table in SCRAPED_TABLES:
+        Snapshot(session, odd_dir).read(table).repartition(3).write.parquet(f"{tmp_path}/raw/{table}.parquet")
+    written.clear()
+    with build.building(session, f"{tmp_path}/raw", f"{tmp_path}/release") as job:
+        job.publish(STAGING_TABLES)
+    assert wide_shuffles(written, "details_json|title|description_text") == []
+    assert len(wide_shuffles(written, "internal_id")) == len(SCRAPED_TABLES)
+    assert published(f"{tmp_path}/release") == {table: published(odd_release)[table] for table in STAGING_TABLES}
+
+
+def test_pages_in_one_row_group_are_shuffled_once_and_parsed_in_their_buckets(session, source, tmp_path, written):
+    with build.building(session, source, str(tmp_path)) as job:
+        job.publish(STAGING_TABLES)
+    assert len(wide_shuffles(written, "details_json")) == len(STAGING_TABLES)
+    assert len(wide_shuffles(written, "internal_id")) == len(SCRAPED_TABLES)
+
+
+def test_a_refresh_compares_the_ids_of_the_facts_in_their_buckets(session, built, tmp_path):
+    later = range(31, 51)
+    newer = write_snapshot(tmp_path / "newer", awards=[*map(award, later)], notices=[*map(notice, later)])
+    report = maintenance.refresh_release(session, newer, copy_of(session, built, tmp_path / "release"))
+    assert wide_shuffles([report], "internal_id|key") == []
+    assert set(bag(report)) == {
+        *((table, 1, 1, 0, 0) for table in ("dim_org", "dim_vendor")),
+        *((table, 40, 20, 10, 30) for table in ("fact_award", "fact_tender", "flag_award")),
+    }
+
+
+def test_a_refresh_counts_alike_when_the_number_of_buckets_changes(session, built, tmp_path):
+    wider, later = session.newSession(), range(31, 51)
+    wider.conf.set(SHARDS_SETTING, "8")
+    newer = write_snapshot(tmp_path / "newer", awards=[*map(award, later)])
+    report = maintenance.refresh_release(wider, newer, copy_of(session, built, tmp_path / "release"))
+    assert {("fact_award", 40, 20, 10, 30), ("fact_tender", 40, 0, 0, 40)} <= set(bag(report))
+
+
 def test_requests_follow_their_awards_without_a_copy_of_the_captures(session, source, built, tmp_path, written):
     folder = copy_of(session, built, tmp_path / "release")
     corrections.correct_release(folder, session.sql("SELECT 7L AS internal_id, 'annotate' AS action"))
